@@ -31,6 +31,8 @@ class Metric:
             ``pairwise_distances`` needs it.
         monotone: true if moving one coordinate away from the other vector never shortens the
             distance. A search can then skip far regions; otherwise it compares every pair.
+        additive: true if it only adds up or compares coordinate gaps, and so never rounds on
+            coarse data.
         score_decimals: decimals that sums of distances are rounded to, for a distance with few
             possible values whose equal sums must tie exactly.
     """
@@ -39,6 +41,7 @@ class Metric:
     arrays: Callable[[np.ndarray, np.ndarray], np.ndarray]
     column: Callable[[Column, Column], Column] | None = None
     monotone: bool = False
+    additive: bool = False
     score_decimals: int | None = None
 
 
@@ -66,6 +69,12 @@ def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.abs(gaps, out=gaps)
 
 
+def _manhattan(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    gaps = _gaps(a, b)
+    # The search passes 32-bit floats only where sums are exact in any order.
+    return gaps.sum(axis=0) if gaps.dtype == np.float32 else add_in_order(gaps)
+
+
 def _euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     gaps = a - b
     return np.sqrt(add_in_order(np.square(gaps, out=gaps)))
@@ -81,15 +90,17 @@ def _euclidean_column(a: Column, b: Column) -> Column:
 
 MANHATTAN = Metric(
     "manhattan",
-    arrays=lambda a, b: add_in_order(_gaps(a, b)),
+    arrays=_manhattan,
     column=lambda a, b: F.aggregate(_gap_columns(a, b), F.lit(0.0), lambda s, gap: s + gap),
     monotone=True,
+    additive=True,
 )
 CHEBYSHEV = Metric(
     "chebyshev",
     arrays=lambda a, b: _gaps(a, b).max(axis=0),
     column=lambda a, b: F.array_max(_gap_columns(a, b)),
     monotone=True,
+    additive=True,
 )
 EUCLIDEAN = Metric(
     "euclidean",

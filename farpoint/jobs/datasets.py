@@ -51,7 +51,5 @@ def quarantine_bad_rows(
     marked.where(~accepted).write.parquet(quarantine_path)
 
     rejected = table.sparkSession.read.schema(marked.schema).parquet(quarantine_path)
-    trimmed, _ = layout.parse(table)
-    return rejected.groupBy(F.coalesce(trimmed, F.lit("")).alias("id"), "reason").agg(
-        F.count("*").alias("n_rows")
-    )
+    trimmed = F.coalesce(layout.trimmed_id(table), F.lit(""))
+    return rejected.groupBy(trimmed.alias("id"), "reason").agg(F.count("*").alias("n_rows"))

@@ -7,6 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+# Wider vectors than this get proportionally smaller tiles, down to a sixteenth.
+_FULL_TILE_WIDTH = 16
+_BALANCING_WAVES = 4
+_MIN_WAVE_ROWS = 25_000
+
 
 @dataclass(frozen=True)
 class Limits:
@@ -16,14 +21,14 @@ class Limits:
         cores: tasks that the cluster runs at once.
         tile_rows: most points that a task searches at once; larger groups are cut into tiles.
         fan_out: most tiles that one cut makes; tiles that are still too large are cut again.
-        task_rows: rows to aim for in one task.
+        task_rows: most rows to aim for in one task.
         broadcast_bytes: largest table that is sent to every executor.
     """
 
     cores: int
-    tile_rows: int = 32_768
+    tile_rows: int = 131_072
     fan_out: int = 4_096
-    task_rows: int = 500_000
+    task_rows: int = 1_000_000
     broadcast_bytes: int = 32 * 2**20
 
     def __post_init__(self) -> None:
@@ -46,6 +51,11 @@ class Limits:
             broadcast_bytes=setting("broadcastBytes", cls.broadcast_bytes),
         )
 
+    def tile_rows_for(self, width: int) -> int:
+        """``tile_rows`` for vectors of this width, so that tiles take about the same memory."""
+        return max(4, self.tile_rows // min(16, max(1, math.ceil(width / _FULL_TILE_WIDTH))))
+
     def tasks_for(self, rows: int) -> int:
-        """Tasks for a compute-heavy stage over ``rows`` rows: whole waves that fill every core."""
-        return self.cores * max(1, math.ceil(rows / (self.task_rows * self.cores)))
+        """Tasks for a compute-heavy stage: whole waves, and several if that evens out the load."""
+        balancing = min(_BALANCING_WAVES, rows // (_MIN_WAVE_ROWS * self.cores))
+        return self.cores * max(1, balancing, math.ceil(rows / (self.task_rows * self.cores)))

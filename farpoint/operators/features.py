@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,28 +29,31 @@ class Layout:
     labelled: bool = True
     feature_columns: tuple[str, ...] | None = None
 
-    def parse(self, table: DataFrame) -> tuple[Column, Column]:
-        """The trimmed id and a struct of ``features`` and ``label``, each null where invalid."""
-        id_name = next((c for c in table.columns if c.lower() == self.id_column.lower()), None)
-        if id_name is None:
-            raise ValueError(f"no column named {self.id_column!r} among {table.columns}")
-        others = [name for name in table.columns if name != id_name]
-        label_name = others.pop() if self.labelled and others else None
+    def trimmed_id(self, table: DataFrame) -> Column:
+        """The id without spaces around it; null if nothing is left."""
+        return F.nullif(F.trim(named(self._id_name(table)).cast("string")), F.lit(""))
+
+    def parse(self, table: DataFrame) -> DataFrame:
+        """Add ``_id`` and ``_record``, a struct of ``features`` and ``label``; null if invalid."""
+        others = [name for name in table.columns if name != self._id_name(table)]
+        label_names = [others.pop()] if self.labelled and others else []
         feature_names = self.feature_columns or others
         if not feature_names:
             raise ValueError(f"no feature column among {table.columns}")
+        numbers = (parse_decimal(named(n).cast("string")) for n in [*feature_names, *label_names])
+        record = F.struct(
+            F.slice("_record", 1, len(feature_names)).alias("features"),
+            F.get("_record", len(feature_names)).alias("label"),
+        )
+        complete = is_usable(len(feature_names) + len(label_names), "_record")
+        parsed = table.withColumns({"_id": self.trimmed_id(table), "_record": F.array(*numbers)})
+        return parsed.withColumn("_record", F.when(complete, record))
 
-        def number(name: str) -> Column:
-            return parse_decimal(named(name).cast("string"))
-
-        def record(numbers: Column) -> Column:
-            features = F.slice(numbers, 1, len(feature_names)).alias("features")
-            label = F.get(numbers, len(feature_names)).alias("label")
-            return F.when(F.forall(numbers, lambda n: n.isNotNull()), F.struct(features, label))
-
-        numbers = F.array(*map(number, [*feature_names, *filter(None, [label_name])]))
-        trimmed = F.nullif(F.trim(named(id_name).cast("string")), F.lit(""))
-        return trimmed, F.transform(F.array(numbers), record)[0]
+    def _id_name(self, table: DataFrame) -> str:
+        for name in table.columns:
+            if name.lower() == self.id_column.lower():
+                return name
+        raise ValueError(f"no column named {self.id_column!r} among {table.columns}")
 
 
 def assemble_features(
@@ -64,14 +65,13 @@ def assemble_features(
     parsed count once, and an id whose valid rows differ is left out, since nothing says which one
     is right. With ``strict``, an invalid row or such a conflict fails the job instead.
     """
-    trimmed, record = layout.parse(table)
     ids = (
-        table.select(trimmed.alias("id"), record.alias("record"))
-        .groupBy("id")
+        layout.parse(table)
+        .groupBy(F.col("_id").alias("id"))
         .agg(
-            F.min("record").alias("record"),
-            F.max("record").alias("other"),
-            F.count_if(F.col("record").isNull()).alias("invalid"),
+            F.min("_record").alias("record"),
+            F.max("_record").alias("other"),
+            F.count_if(F.col("_record").isNull()).alias("invalid"),
         )
     )
     accepted = F.col("id").isNotNull() & (F.col("record") == F.col("other"))
@@ -91,14 +91,9 @@ def mark_bad_rows(table: DataFrame, layout: Layout = Layout()) -> DataFrame:
     The reason is ``missing_id``, ``bad_number``, ``conflicting_id`` or ``repeat``, whichever
     applies first, and null for the one row per id that is accepted.
     """
-    trimmed, record = layout.parse(table)
     # Stored, so that the row numbers cannot change between the two reads below.
-    rows = materialize(
-        table.withColumns(
-            {"_id": trimmed, "_record": record, "_row": F.monotonically_increasing_id()}
-        ),
-        "parsed",
-    )
+    numbered = layout.parse(table).withColumn("_row", F.monotonically_increasing_id())
+    rows = materialize(numbered, "parsed")
     repeated_ids = (
         rows.dropna(subset=["_id", "_record"])
         .groupBy("_id")
@@ -154,12 +149,7 @@ def assemble_transactions(table: DataFrame, order: Sequence[str] = ()) -> DataFr
         parse_decimal(amount).alias("amount"),
         *map(named, table.columns[3:]),
     )
-    checks = [
-        F.col("id").isNotNull(),
-        F.col("day_of_month").between(1, 31),
-        F.col("amount").isNotNull(),
-    ]
-    valid = typed.where(reduce(operator.and_, checks))
+    valid = typed.dropna(subset=["id", "amount"]).where(F.col("day_of_month").between(1, 31))
     return first_per_id(valid, [*order, "day_of_month", "amount"]).withColumn(
         "features", movement_vector()
     )

@@ -94,12 +94,23 @@ def knn_self_join(
     return search_groups(rows, by, replace(search, k=search.k + 1)).withColumns(others)
 
 
-def knn_across(points: DataFrame, side: str, search: Search, by: Sequence[str] = ()) -> DataFrame:
-    """Each point with its nearest points on the other ``side``, a boolean column, in one search."""
+def knn_across(
+    points: DataFrame,
+    side: str,
+    search: Search,
+    by: Sequence[str] = (),
+    within: Column | None = None,
+) -> DataFrame:
+    """Each point with its nearest points on the other ``side``, a boolean column, in one search.
+
+    Where ``within`` is not null, only the distances below it need to be the true smallest. That
+    saves most of the work for a point that already has a list to merge them into.
+    """
+    bound = math.inf if within is None else F.coalesce(within, F.lit(math.inf))
     asks = F.col("_asks")
     both_roles = points.withColumn("_asks", F.explode(F.array(F.lit(True), F.lit(False))))
-    carried = set(points.columns) - {*by, "id", "features"}
-    rows = with_roles(both_roles, asks, ~asks).withColumns(
+    carried = [name for name in points.columns if name not in {*by, "id", "features"}]
+    rows = with_roles(both_roles, asks, ~asks, bound).withColumns(
         {"_target_side": F.col(side) != asks, **{c: F.when(asks, F.col(c)) for c in carried}}
     )
     return search_groups(rows.drop("_asks"), [*by, "_target_side"], search).drop("_target_side")

@@ -78,7 +78,7 @@ def _top_ranked(scored: DataFrame, count: int, rows: int) -> DataFrame:
     # The lower 33 bits of this id count the rows of a partition.
     position = F.monotonically_increasing_id() % 2**33 + 1
     numbered = materialize(
-        contenders.repartitionByRange(Limits.of(scored).tasks_for(rows), *order)
+        contenders.repartitionByRange(1 + rows * 4 // Limits.of(scored).task_rows, *order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "score_rank": position}),
         "ranked",

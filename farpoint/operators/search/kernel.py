@@ -17,9 +17,12 @@ import numpy as np
 
 from farpoint.functions.distances import Metric
 
-_LEAF_ROWS = 48
-_MAX_DEPTH = 10
-_CACHE_VALUES = 65_536
+_LEAF_ROWS = 64
+_MAX_DEPTH = 11
+_BLOCK_BYTES = 2**20
+
+# Positions of some targets, positions of some queries, and the distances with one row per query.
+_Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -127,8 +130,8 @@ class PointIndex:
     """Finds the nearest targets of each query. Earlier targets win settled ties."""
 
     def __init__(self, targets: np.ndarray, search: Search) -> None:
-        count = targets.shape[1]
-        self.search = search
+        targets, count = _narrowed(targets, search.metric), targets.shape[1]
+        self.search, self.k = search, min(search.k, count)
         # Every leaf holds at least k targets, so a query's own leaf already fills its list.
         self.depth = min(_MAX_DEPTH, halvings(count, max(_LEAF_ROWS, 2 * search.k)))
         self.edges = np.arange(2**self.depth + 1) * count // 2**self.depth
@@ -141,54 +144,83 @@ class PointIndex:
             self.leaves = BoxIndex(np.vstack([lows, highs]), search)
 
     def match(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[Matches]:
-        """Each query's up to k nearest targets that are not beyond its bound, nearest first."""
-        k = min(self.search.k, self.order.size)
-        best = np.full((queries.shape[1], k), np.inf)
+        """Up to k targets per query, nearest first; those within its bound are the true nearest."""
+        homes = self._homes(queries)
+        # Queries that meet the same leaves should lie together in memory.
+        by_home = np.argsort(homes, kind="stable")
+        queries = _narrowed(queries, self.search.metric).take(by_home, axis=1)
+        radii = self.search.radius(bounds[by_home])
+        best = np.full((by_home.size, self.k), np.inf, np.result_type(queries, self.targets))
         owners = np.full(best.shape, self.order.size)
-        radii = self.search.radius(bounds)
-        for members, active, distances in self._candidates(queries, radii):
+        for members, active, distances in self._candidates(queries, homes[by_home], radii):
             merged = np.concatenate([best[active], distances], axis=1)
             if self.search.with_ids:
-                ranks = np.hstack([owners[active], np.broadcast_to(members, distances.shape)])
-                nearest = np.lexsort((ranks, merged))[:, :k]
-                owners[active] = np.take_along_axis(ranks, nearest, axis=1)
-                merged = np.take_along_axis(merged, nearest, axis=1)
+                rivals = np.hstack([owners[active], np.broadcast_to(members, distances.shape)])
+                merged, owners[active] = _nearest_with_owners(merged, rivals, self.k)
             else:
                 merged.sort(axis=1)
-            best[active] = merged[:, :k]
-            radii[active] = np.minimum(radii[active], self.search.radius(merged[:, k - 1]))
-        found = best <= bounds[:, None]
-        yield Matches(found.nonzero()[0], owners[found], best[found])
+            best[active] = merged[:, : self.k]
+            kth = merged[:, self.k - 1].astype(float)
+            radii[active] = np.minimum(radii[active], self.search.radius(kth))
+        yield Matches(by_home.repeat(self.k), owners.ravel(), best.ravel())
 
-    def _candidates(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple]:
-        """Distance blocks: each query against its own leaf, then against the others in reach."""
+    def _homes(self, queries: np.ndarray) -> np.ndarray:
         everyone = np.arange(queries.shape[1])
-        if not self.depth:
-            yield from self._blocks(queries, 0, everyone)
-            return
         node = np.ones_like(everyone)
         for _ in range(self.depth):
             node = 2 * node + (queries[self.axes[node], everyone] >= self.cuts[node])
-        home = node - 2**self.depth
-        for leaf, active in positions_by_value(home):
+        return node - 2**self.depth
+
+    def _candidates(
+        self, queries: np.ndarray, homes: np.ndarray, radii: np.ndarray
+    ) -> Iterator[_Block]:
+        """Each query against its own leaf, then against the other leaves still within reach."""
+        if not self.depth:
+            yield from self._blocks(queries, 0, np.arange(homes.size))
+            return
+        for leaf, active in positions_by_value(homes):
             yield from self._blocks(queries, leaf, active)
         for leaf, near in self.leaves.walk(queries, radii):
-            for members, active, distances in self._blocks(queries, leaf, near[home[near] != leaf]):
+            visitors = near[homes[near] != leaf]
+            for members, active, distances in self._blocks(queries, leaf, visitors):
                 closer = distances.min(axis=1) < radii[active]
                 if closer.any():
                     yield members, active[closer], distances[closer]
 
-    def _blocks(self, queries: np.ndarray, leaf: int, active: np.ndarray) -> Iterator[tuple]:
+    def _blocks(self, queries: np.ndarray, leaf: int, active: np.ndarray) -> Iterator[_Block]:
         """Distances from queries to one leaf, in blocks that fit the processor's cache."""
         members = slice(self.edges[leaf], self.edges[leaf + 1])
         targets = self.targets[:, members, None]
-        step = max(64, _CACHE_VALUES // targets.size)
+        step = max(64, _BLOCK_BYTES // targets.nbytes)
         for start in range(0, active.size, step):
             block = active[start : start + step]
             distances = self.search.metric.arrays(queries.take(block, axis=1)[:, None], targets)
             yield self.order[members], block, distances.T
 
 
+def _nearest_with_owners(
+    distances: np.ndarray, owners: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The k smallest distances of each row with their owners; the lowest owner wins a tie."""
+    if k == 1:
+        nearest = distances.min(axis=1, keepdims=True)
+        return nearest, np.where(distances == nearest, owners, owners.max()).min(1, keepdims=True)
+    first = np.lexsort((owners, distances))[:, :k]
+    return np.take_along_axis(distances, first, axis=1), np.take_along_axis(owners, first, axis=1)
+
+
+def _narrowed(vectors: np.ndarray, metric: Metric) -> np.ndarray:
+    """The vectors as 32-bit floats, which are twice as fast, if that cannot change any distance.
+
+    This holds for counts and sensor levels: whole sixteenths whose sums of gaps fit in 24 bits.
+    """
+    if metric.additive and vectors.shape[1] > _LEAF_ROWS:
+        steps = vectors * 16
+        if 2 * len(vectors) * np.abs(steps).max() <= 2**24 and (steps == np.rint(steps)).all():
+            return vectors.astype(np.float32)
+    return vectors
+
+
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value with the positions that hold it."""
     order = np.argsort(values, kind="stable")

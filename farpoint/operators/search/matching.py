@@ -28,7 +28,7 @@ from farpoint.operators.search.kernel import (
 )
 from farpoint.operators.skew import KEY
 
-# A row may be a query, a target or both. A query ignores targets beyond its bound.
+# A row may be a query, a target or both. Targets beyond its bound are of no use to a query.
 IS_QUERY = "_is_query"
 IS_TARGET = "_is_target"
 BOUND = "_bound"
@@ -36,39 +36,45 @@ BOUND = "_bound"
 IndexType = type[PointIndex] | type[BoxIndex]
 
 _KEEP = "_keep"
-_SAMPLES_PER_TILE = 128
+_SAMPLES_PER_TILE = 512
 _MIN_SLICE_QUERIES = 2_048
 _MAX_SLICES = 8_192
 
 
 class Load(NamedTuple):
-    """Estimated size of a search: its totals, and the most that any one group holds."""
+    """The size of a search, as estimated from one row in ``stride``.
+
+    Attributes:
+        rows, queries: totals.
+        most_queries, most_targets: the most that any one group holds.
+        tile_rows: how many targets of this width a task may hold.
+    """
 
     rows: int
     queries: int
     most_queries: int
     most_targets: int
-
-
-def sample_stride(tile_rows: int) -> int:
-    """Sampling one row in this many measures a tile's size to about a tenth."""
-    return max(1, tile_rows // _SAMPLES_PER_TILE)
+    tile_rows: int
+    stride: int
 
 
 def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     """Size up the groups from a sample; a computed group column is computed for the sample only."""
-    stride = sample_stride(Limits.of(rows).tile_rows)
-    groups = (
+    limits = Limits.of(rows)
+    stride = max(1, limits.tile_rows // _SAMPLES_PER_TILE)
+    *counts, width = (
         rows.where(skew.one_in(stride))
         .groupBy(*by)
         .agg(
             F.count("*").alias("_rows"),
             F.count_if(IS_QUERY).alias("_queries"),
             F.count_if(IS_TARGET).alias("_targets"),
+            F.max(F.size("features")).alias("_width"),
         )
+        .agg(F.sum("_rows"), F.sum("_queries"), *map(F.max, ("_queries", "_targets", "_width")))
+        .first()
     )
-    totals = groups.agg(F.sum("_rows"), F.sum("_queries"), F.max("_queries"), F.max("_targets"))
-    return Load(*(stride * (count or 0) for count in totals.first()))
+    return Load(*(stride * (n or 0) for n in counts), limits.tile_rows_for(width or 1), stride)
 
 
 def match_by_broadcast(
@@ -128,8 +134,9 @@ def match_by_shuffle(
             _KEEP: F.col(IS_QUERY) | F.lit(keep_targets),
         }
     )
-    fair_share = load.queries // min(tasks, _MAX_SLICES)
-    slice_queries = max(fair_share, min(_MIN_SLICE_QUERIES, limits.tile_rows))
+    # Every slice costs a copy of the targets, so slice no finer than the cores can make use of.
+    shares = min(tasks, _MAX_SLICES, max(2 * limits.cores, load.rows // limits.task_rows))
+    slice_queries = max(load.queries // shares, min(_MIN_SLICE_QUERIES, load.tile_rows))
     if load.most_queries >= 1.5 * slice_queries:
         keyed = _slice_hot_groups(keyed, slice_queries)
 
@@ -137,7 +144,7 @@ def match_by_shuffle(
     passed, names = rows.columns, [field.name for field in fields]
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in _pages(batches, limits.tile_rows):
+        for page in _pages(batches, load.tile_rows):
             columns = page.select(passed).columns + _match_page(page, search, index_type)
             yield pa.record_batch(columns, names=names).filter(page[_KEEP])
 

@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import smallest
@@ -26,9 +26,11 @@ from farpoint.limits import Limits
 from farpoint.operators import skew
 from farpoint.operators.search import matching
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
-from farpoint.operators.search.matching import BOUND, IS_QUERY, IS_TARGET
+from farpoint.operators.search.matching import BOUND, IS_QUERY, IS_TARGET, Load
 from farpoint.sources.scratch import materialize
 
+_SAMPLES_PER_CUT = 64
+
 
 def with_roles(
     rows: DataFrame, query: bool | Column, target: bool | Column, bound: float | Column = math.inf
@@ -46,14 +48,14 @@ def _search(
     rows: DataFrame, by: list[str], search: Search, level: int, keep_targets: bool = False
 ) -> DataFrame:
     load = matching.estimate_load(rows, by)
-    if load.most_targets <= Limits.of(rows).tile_rows:
+    if load.most_targets <= load.tile_rows:
         lane = _tile_lane(by) if level else None
         return matching.match_by_shuffle(
             rows, by, search, load, lane=lane, keep_targets=keep_targets
         )
 
     tile = f"_tile{level}"
-    tiled = _with_tile(rows, by, tile, load.most_targets)
+    tiled = _with_tile(rows, by, tile, load)
     home = materialize(_search(tiled, [*by, tile], search, level + 1, keep_targets=True), "tiles")
 
     was_cut = F.col(tile).isNotNull()
@@ -75,12 +77,14 @@ def _tile_lane(by: list[str]) -> Column:
     return F.hash(skew.group_key(group)).cast("bigint") + F.coalesce(tile, F.lit(0))
 
 
-def _with_tile(rows: DataFrame, by: list[str], tile: str, most_targets: int) -> DataFrame:
+def _with_tile(rows: DataFrame, by: list[str], tile: str, load: Load) -> DataFrame:
     """Add the tile that each row falls in; null in groups that need no cutting."""
-    limits = Limits.of(rows)
-    tile_rows = max(limits.tile_rows, math.ceil(2 * most_targets / limits.fan_out))
-    depth = halvings(most_targets, tile_rows / 2)
-    cuts = _sample_cuts(rows.where(IS_TARGET), by, tile_rows, depth)
+    fan_out = Limits.of(rows).fan_out
+    tile_rows = max(load.tile_rows, math.ceil(2 * load.most_targets / fan_out))
+    depth = halvings(load.most_targets, tile_rows / 2)
+    # Thinning the sample as groups grow bounds each group's sample by the fan-out.
+    stride = load.stride * math.ceil(load.most_targets / load.stride / fan_out / _SAMPLES_PER_CUT)
+    cuts = _sample_cuts(rows.where(IS_TARGET), by, stride, tile_rows, depth)
 
     node = F.col(tile)
     value, median = F.col("features")[F.col("_axes")[node]], F.col("_medians")[node]
@@ -94,19 +98,19 @@ def _with_tile(rows: DataFrame, by: list[str], tile: str, most_targets: int) ->
     return routed.drop("_axes", "_medians", "_hashes")
 
 
-def _sample_cuts(targets: DataFrame, by: list[str], tile_rows: int, max_depth: int) -> DataFrame:
-    """For each group above ``tile_rows``, median cuts that leave at most half of that in a tile.
-
-    The sampling rate falls as ``tile_rows`` grows, so a group's sample is bounded by the fan-out.
-    """
-    stride = matching.sample_stride(tile_rows)
+def _sample_cuts(
+    targets: DataFrame, by: list[str], stride: int, tile_rows: int, max_depth: int
+) -> DataFrame:
+    """For each group above ``tile_rows``, median cuts that leave at most half of that in a tile."""
     sample = targets.where(skew.one_in(stride)).select(
         *by, F.xxhash64("id").alias("_hash"), "features"
     )
+    if by:
+        size = F.count("*").over(Window.partitionBy(*by)) * stride
+        sample = sample.withColumn("_size", size).where(F.col("_size") > tile_rows)
 
     def cut(group: pa.Table) -> pa.Table:
-        size = group.num_rows * stride
-        depth = min(max_depth, halvings(size, tile_rows / 2)) if size > tile_rows else 0
+        depth = min(max_depth, halvings(group.num_rows * stride, tile_rows / 2))
         group = group.sort_by("_hash")
         flat = group["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         vectors = flat.reshape(group.num_rows, -1).T
@@ -124,7 +128,7 @@ def _sample_cuts(targets: DataFrame, by: list[str], tile_rows: int, max_depth: i
         F.lit(None).cast("array<double>").alias("_medians"),
         F.lit(None).cast("array<bigint>").alias("_hashes"),
     ).schema
-    return sample.groupBy(skew.group_key(by)).applyInArrow(cut, schema).where(F.size("_axes") > 1)
+    return sample.groupBy(*by).applyInArrow(cut, schema)
 
 
 def _tile_boxes(targets: DataFrame, by: list[str], tile: str) -> DataFrame:
@@ -146,7 +150,7 @@ def _visits(
     """One row per query and foreign tile that may hold a nearer target than its own tile did."""
     boxes = _tile_boxes(targets, by, tile)
     naming = replace(search, with_ids=True)
-    kth = F.coalesce(F.get("distances", search.k - 1), F.lit(math.inf))
+    kth = F.least(F.get("distances", search.k - 1), BOUND)
     # Boxes and queries share the id column, which for queries only serves to spread them.
     asking = queries.select(
         *by,
@@ -171,7 +175,7 @@ def _merge_lists(home: DataFrame, away: DataFrame, by: list[str], search: Search
     """Fold the lists from foreign tiles, at most one per tile, into each query's own list."""
     entries = F.arrays_zip("distances", "neighbor_ids") if search.with_ids else F.col("distances")
     found = (
-        away.where(F.size("distances") > 0)
+        away.where(F.get("distances", 0) <= F.col(BOUND))
         .groupBy(skew.group_key(by).alias(skew.KEY), "id")
         .agg(F.flatten(F.collect_list(entries)).alias("_away"))
     )

@@ -67,8 +67,9 @@ def fold_in(
         "distances", "distances_before"
     )
     members = align_cells(old, new, settings, pivots)
-    found = knn_across(members, "is_new", settings.search, ["pivot_id"])
     before = F.col("distances_before")
+    kth_before = F.get(before, settings.k - 1)
+    found = knn_across(members, "is_new", settings.search, ["pivot_id"], within=kth_before)
     pooled = F.coalesce(F.concat(before, "distances"), "distances")
     refreshed = {
         "touched": F.size("distances") > 0,

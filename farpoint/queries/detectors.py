@@ -16,7 +16,7 @@ from farpoint.queries import inputs
 from farpoint.settings import PivotSettings, Settings
 from farpoint.sources.csv_files import read_result, write_result
 from farpoint.sources.scratch import materialize, scratch_path
-from farpoint.sources.tables import read_table
+from farpoint.sources.tables import read_table, spread
 
 _VERDICT = ("ia", "classification")
 
@@ -92,7 +92,7 @@ def detect_per_sensor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def detect_event_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find unusual events by their value, their hour of day and their property ``k``."""
-    events = read_table(spark, sf_dir, "events")
+    events = spread(read_table(spark, sf_dir, "events"))
     stored_time = F.col("ts")
     if isinstance(events.schema["ts"].dataType, TimestampType):
         stored_time = F.to_utc_timestamp(stored_time, F.current_timezone())

@@ -70,8 +70,8 @@ def given_pivots(spark: SparkSession, folder: str) -> DataFrame:
 
 def movements(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """The first valid entry of each bank movement, as ``id``, ``features`` and ``columns``."""
-    typed = assemble_transactions(read_table(spark, folder, "bank_movements"), ["entry_no"])
-    return typed.select("id", "features", *columns)
+    entries = spread(read_table(spark, folder, "bank_movements"))
+    return assemble_transactions(entries, ["entry_no"]).select("id", "features", *columns)
 
 
 def stored_movements(spark: SparkSession, folder: str, *columns: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
 
@@ -18,4 +19,7 @@ def spread(scan: DataFrame) -> DataFrame:
     Such files often have a single row group, which only one task can read.
     """
     cores = Limits.of(scan).cores
-    return scan.repartition(cores) if len(scan.inputFiles()) < cores // 2 else scan
+    if len(scan.inputFiles()) >= cores // 2:
+        return scan
+    # Unlike ``repartition``, this does not sort first; a file's row order is repeatable anyway.
+    return scan.repartitionById(cores, (F.monotonically_increasing_id() % cores).cast("int"))
