@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 # The rounded Euclidean distance and the scores of bank movements keep this many decimals.
 DECIMALS = 9
 
+# Written out term by term, a distance runs as generated code; wider ones get too long to compile.
+_MAX_UNROLLED_WIDTH = 24
+
 
 @dataclass(frozen=True)
 class Metric:
@@ -27,8 +31,8 @@ class Metric:
         name: what reports and the command line call it.
         arrays: takes two broadcastable arrays whose first axis runs over the coordinates, and
             returns their distances with that axis gone.
-        column: the same distance between two ``array<double>`` columns. Only
-            ``pairwise_distances`` needs it.
+        column: the same distance between two ``array<double>`` columns, given their width if
+            it is known. Only ``pairwise_distances`` needs it.
         monotone: true if moving one coordinate away from the other vector never shortens the
             distance. A search can then skip far regions; otherwise it compares every pair.
         additive: true if it only adds up or compares coordinate gaps, and so never rounds on
@@ -39,7 +43,7 @@ class Metric:
 
     name: str
     arrays: Callable[[np.ndarray, np.ndarray], np.ndarray]
-    column: Callable[[Column, Column], Column] | None = None
+    column: Callable[[Column, Column, int | None], Column] | None = None
     monotone: bool = False
     additive: bool = False
     score_decimals: int | None = None
@@ -55,13 +59,9 @@ def add_in_order(terms: np.ndarray) -> np.ndarray:
 
 def round_half_up(value: Column, decimals: int) -> Column:
     """Round a non-negative double in binary arithmetic, exactly as the NumPy distances do."""
-    scale = 10.0**decimals
-
-    def floor(shifted: Column) -> Column:
-        return F.nanvl(shifted - shifted % 1.0, shifted)
-
-    # The one-element array makes Spark evaluate ``value`` once.
-    return F.transform(F.array(value * scale + 0.5), floor)[0] / scale
+    shifted = value * 10.0**decimals + 0.5
+    # ``floor`` stops at the largest bigint. Doubles beyond it are whole, and lose nothing to "- 1".
+    return F.greatest(F.floor(shifted).cast("double"), shifted - 1) / 10.0**decimals
 
 
 def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -80,32 +80,36 @@ def _euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(add_in_order(np.square(gaps, out=gaps)))
 
 
-def _gap_columns(a: Column, b: Column) -> Column:
-    return F.zip_with(a, b, lambda x, y: F.abs(x - y))
+def _fold_gaps(
+    a: Column, b: Column, width: int | None, step: Callable[[Column, Column], Column]
+) -> Column:
+    if width and width <= _MAX_UNROLLED_WIDTH:
+        return reduce(step, (F.abs(F.get(a, i) - F.get(b, i)) for i in range(width)), F.lit(0.0))
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.abs(x - y)), F.lit(0.0), step)
 
 
-def _euclidean_column(a: Column, b: Column) -> Column:
-    return F.sqrt(F.aggregate(_gap_columns(a, b), F.lit(0.0), lambda s, gap: s + gap * gap))
+def _euclidean_column(a: Column, b: Column, width: int | None) -> Column:
+    return F.sqrt(_fold_gaps(a, b, width, lambda total, gap: total + gap * gap))
 
 
 MANHATTAN = Metric(
     "manhattan",
     arrays=_manhattan,
-    column=lambda a, b: F.aggregate(_gap_columns(a, b), F.lit(0.0), lambda s, gap: s + gap),
+    column=lambda a, b, width: _fold_gaps(a, b, width, lambda total, gap: total + gap),
     monotone=True,
     additive=True,
 )
 CHEBYSHEV = Metric(
     "chebyshev",
     arrays=lambda a, b: _gaps(a, b).max(axis=0),
-    column=lambda a, b: F.array_max(_gap_columns(a, b)),
+    column=lambda a, b, width: _fold_gaps(a, b, width, lambda most, gap: F.greatest(most, gap)),
     monotone=True,
     additive=True,
 )
 EUCLIDEAN = Metric(
     "euclidean",
     arrays=lambda a, b: np.floor(_euclidean(a, b) * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS,
-    column=lambda a, b: round_half_up(_euclidean_column(a, b), DECIMALS),
+    column=lambda a, b, width: round_half_up(_euclidean_column(a, b, width), DECIMALS),
     monotone=True,
 )
 EUCLIDEAN_RAW = Metric("euclidean_raw", _euclidean, _euclidean_column, monotone=True)
@@ -129,7 +133,7 @@ def transaction_metric(
         bands = np.add(amount > near, amount >= far, dtype=np.int8)
         return days * day_weight + bands * (amount_weight / 2)
 
-    def column(a: Column, b: Column) -> Column:
+    def column(a: Column, b: Column, _width: int | None) -> Column:
         days, amount = F.abs(a[0] - b[0]), F.abs(a[1] - b[1])
         bands = (amount > near).cast("int") + (amount >= far).cast("int")
         return days * day_weight + bands * (amount_weight / 2)

@@ -13,8 +13,8 @@ NORMAL = "normal"
 
 def anomaly_index(distances: Column, decimals: int | None = None) -> Column:
     """The sum of an ascending list of distances, 0 if it is empty."""
-    total = F.aggregate(distances, F.lit(0.0), lambda so_far, distance: so_far + distance)
-    return total if decimals is None else round_half_up(total, decimals)
+    finish = None if decimals is None else lambda total: round_half_up(total, decimals)
+    return F.aggregate(distances, F.lit(0.0), lambda total, distance: total + distance, finish)
 
 
 def smallest(distances: Column, k: int) -> Column:

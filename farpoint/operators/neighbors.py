@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators.search.kernel import Search
-from farpoint.operators.search.matching import BOUND, match_by_broadcast
-from farpoint.operators.search.tiling import search_groups, with_roles
+from farpoint.operators.search.load import BOUND, IS_QUERY, IS_TARGET, estimate_load, with_roles
+from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle
+from farpoint.operators.search.tiling import search_groups
 from farpoint.sources.scratch import materialize
 
 __all__ = [
@@ -28,8 +29,11 @@ __all__ = [
     "knn_lookup",
     "knn_self_join",
     "merge_k_smallest",
+    "thin_copies",
 ]
 
+_ROLES = (IS_QUERY, IS_TARGET, BOUND)
+
 
 def knn_join(
     queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str] = ()
@@ -40,7 +44,7 @@ def knn_join(
     rows = with_roles(queries, True, False).unionByName(
         with_roles(targets.select(*by, "id", "features"), False, True), allowMissingColumns=True
     )
-    return search_groups(rows, by, search)
+    return search_groups(rows, by, search).drop(*_ROLES)
 
 
 def _join_with_mixed_ids(
@@ -87,11 +91,12 @@ def knn_self_join(
     """
     rows = with_roles(points, True if only is None else F.coalesce(only, F.lit(False)), True)
     if include_self:
-        return search_groups(rows, by, search)
+        return search_groups(rows, by, search).drop(*_ROLES)
     others = {"distances": F.slice("distances", 2, search.k)}
     if search.with_ids:
         others["neighbor_ids"] = F.slice(F.array_remove("neighbor_ids", F.col("id")), 1, search.k)
-    return search_groups(rows, by, replace(search, k=search.k + 1)).withColumns(others)
+    with_self = search_groups(rows, by, replace(search, k=search.k + 1))
+    return with_self.withColumns(others).drop(*_ROLES)
 
 
 def knn_across(
@@ -107,13 +112,23 @@ def knn_across(
     saves most of the work for a point that already has a list to merge them into.
     """
     bound = math.inf if within is None else F.coalesce(within, F.lit(math.inf))
-    asks = F.col("_asks")
-    both_roles = points.withColumn("_asks", F.explode(F.array(F.lit(True), F.lit(False))))
-    carried = [name for name in points.columns if name not in {*by, "id", "features"}]
-    rows = with_roles(both_roles, asks, ~asks, bound).withColumns(
-        {"_target_side": F.col(side) != asks, **{c: F.when(asks, F.col(c)) for c in carried}}
+    rows = with_roles(points, True, True, bound)
+    load = estimate_load(rows, by)
+    if load.fits:
+        return match_by_shuffle(rows, by, search, load, across=side).drop(*_ROLES)
+
+    # Each side needs its own tiles, so a point goes in twice: as a query and as a target.
+    asks = F.col(IS_QUERY)
+    twice = rows.withColumn(IS_QUERY, F.explode(F.lit([True, False]))).withColumns(
+        {IS_TARGET: ~asks, "_target_side": F.col(side) != asks}
     )
-    return search_groups(rows.drop("_asks"), [*by, "_target_side"], search).drop("_target_side")
+    return search_groups(twice, [*by, "_target_side"], search).drop("_target_side", *_ROLES)
+
+
+def thin_copies(targets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
+    """At most ``k`` copies of each vector: all that any list of k distances can take from them."""
+    rank = F.row_number().over(Window.partitionBy(*by, "features").orderBy("id"))
+    return targets.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
 
 
 def k_smallest(table: DataFrame, k: int, by: Sequence[str] = ("id",)) -> DataFrame:

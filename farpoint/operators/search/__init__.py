@@ -1,5 +1,6 @@
 """The exact neighbour search behind ``operators.neighbors``.
 
-``tiling`` cuts large groups into tiles and decides which tiles a query visits, ``matching`` brings
-queries and targets together in tasks, and ``kernel`` compares them inside one task.
+``tiling`` cuts large groups into tiles and decides which tiles a query visits, ``load`` measures
+groups and spreads them over tasks, ``matching`` brings queries and targets together, and ``kernel``
+compares them inside one task.
 """

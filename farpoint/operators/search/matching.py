@@ -8,16 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
-from farpoint.limits import Limits
 from farpoint.operators import skew
 from farpoint.operators.search.kernel import (
     BoxIndex,
@@ -26,56 +24,11 @@ from farpoint.operators.search.kernel import (
     Search,
     positions_by_value,
 )
+from farpoint.operators.search.load import BOUND, IS_COPY, IS_QUERY, IS_TARGET, Load, distribute
 from farpoint.operators.skew import KEY
 
-# A row may be a query, a target or both. Targets beyond its bound are of no use to a query.
-IS_QUERY = "_is_query"
-IS_TARGET = "_is_target"
-BOUND = "_bound"
-
 IndexType = type[PointIndex] | type[BoxIndex]
 
-_KEEP = "_keep"
-_SAMPLES_PER_TILE = 512
-_MIN_SLICE_QUERIES = 2_048
-_MAX_SLICES = 8_192
-
-
-class Load(NamedTuple):
-    """The size of a search, as estimated from one row in ``stride``.
-
-    Attributes:
-        rows, queries: totals.
-        most_queries, most_targets: the most that any one group holds.
-        tile_rows: how many targets of this width a task may hold.
-    """
-
-    rows: int
-    queries: int
-    most_queries: int
-    most_targets: int
-    tile_rows: int
-    stride: int
-
-
-def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
-    """Size up the groups from a sample; a computed group column is computed for the sample only."""
-    limits = Limits.of(rows)
-    stride = max(1, limits.tile_rows // _SAMPLES_PER_TILE)
-    *counts, width = (
-        rows.where(skew.one_in(stride))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.count_if(IS_QUERY).alias("_queries"),
-            F.count_if(IS_TARGET).alias("_targets"),
-            F.max(F.size("features")).alias("_width"),
-        )
-        .agg(F.sum("_rows"), F.sum("_queries"), *map(F.max, ("_queries", "_targets", "_width")))
-        .first()
-    )
-    return Load(*(stride * (n or 0) for n in counts), limits.tile_rows_for(width or 1), stride)
-
 
 def match_by_broadcast(
     queries: DataFrame,
@@ -118,64 +71,34 @@ def match_by_shuffle(
     search: Search,
     load: Load,
     index_type: IndexType = PointIndex,
-    lane: Column | None = None,
     keep_targets: bool = False,
+    across: str | None = None,
 ) -> DataFrame:
     """Match with one shuffle. The targets of each group must fit in a task; its queries need not.
 
-    Groups with consecutive ``lane`` numbers go to different tasks. The result holds the queries
-    and, with ``keep_targets``, also the rows that are only targets.
+    The result holds the queries and, with ``keep_targets``, also the rows that are only targets.
+    If ``across`` names a boolean column, a query only finds targets with the other value in it.
     """
-    limits = Limits.of(rows)
-    tasks = limits.tasks_for(load.rows)
-    keyed = rows.withColumn(KEY, skew.group_key(by)).withColumns(
-        {
-            "_lane": F.hash(KEY).cast("bigint") if lane is None else lane,
-            _KEEP: F.col(IS_QUERY) | F.lit(keep_targets),
-        }
-    )
-    # Every slice costs a copy of the targets, so slice no finer than the cores can make use of.
-    shares = min(tasks, _MAX_SLICES, max(2 * limits.cores, load.rows // limits.task_rows))
-    slice_queries = max(load.queries // shares, min(_MIN_SLICE_QUERIES, load.tile_rows))
-    if load.most_queries >= 1.5 * slice_queries:
-        keyed = _slice_hot_groups(keyed, slice_queries)
-
     fields = rows.schema.toNullable().fields + _result_fields(search, rows.schema["id"].dataType)
-    passed, names = rows.columns, [field.name for field in fields]
+    passed, names, page_queries = rows.columns, [field.name for field in fields], load.tile_rows
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for page in _pages(batches, load.tile_rows):
-            columns = page.select(passed).columns + _match_page(page, search, index_type)
-            yield pa.record_batch(columns, names=names).filter(page[_KEEP])
+        for page in _pages(batches, page_queries):
+            vectors, bounds = _Vectors(page["features"]), page[BOUND].to_numpy()
+            lists = _MatchLists(page.num_rows, page["id"] if search.with_ids else None)
+            for asking, members in _searches(page, across):
+                index = index_type(vectors.at(members), search)
+                lists.add(index.match(vectors.at(asking), bounds[asking]), asking, members)
+            answered = pa.record_batch(page.select(passed).columns + lists.columns(), names=names)
+            yield answered.filter(pc.invert(page[IS_COPY]) if keep_targets else page[IS_QUERY])
 
     return (
-        keyed.repartitionById(tasks, F.pmod("_lane", F.lit(tasks)).cast("int"))
+        distribute(rows, by, load)
         .sortWithinPartitions(KEY, F.desc(IS_TARGET), F.desc("id"))
         .mapInArrow(match, StructType(fields))
     )
 
 
-def _slice_hot_groups(keyed: DataFrame, slice_queries: int) -> DataFrame:
-    """Deal the queries of a hot group out to several slices, each with all its targets."""
-    hot = skew.hot_keys(keyed.where(IS_QUERY), slice_queries, "_slices")
-    own = skew.own_slice("_slices")
-    slices = F.when(F.col(IS_TARGET), skew.every_slice("_slices")).otherwise(F.array(own))
-    at_home = F.col("_slice") == own
-    return (
-        skew.with_slice_count(keyed, hot, "_slices")
-        .withColumn("_slice", F.explode(slices))
-        .withColumns(
-            {
-                KEY: F.concat_ws("/", KEY, "_slice"),
-                "_lane": F.col("_lane") * F.col("_slices") + F.col("_slice"),
-                IS_QUERY: F.col(IS_QUERY) & at_home,
-                _KEEP: F.col(_KEEP) & at_home,
-            }
-        )
-        .drop("_slice", "_slices")
-    )
-
-
 def _result_fields(search: Search, id_type: DataType) -> list[StructField]:
     fields = [StructField("distances", ArrayType(DoubleType()))]
     if search.with_ids:
@@ -197,25 +120,28 @@ def _pages(batches: Iterable[pa.RecordBatch], max_queries: int) -> Iterator[pa.R
             # More queries may follow: answer these now and hold on to the targets alone.
             yield held
             held = held.slice(0, targets)
-            for flag in (IS_QUERY, _KEEP):
+            for flag, value in ((IS_QUERY, False), (IS_COPY, True)):
                 position = held.schema.get_field_index(flag)
-                held = held.set_column(position, held.field(flag), pa.repeat(False, targets))
+                held = held.set_column(position, held.field(flag), pa.repeat(value, targets))
     if held is not None and held.num_rows:
         yield held
 
 
-def _match_page(page: pa.RecordBatch, search: Search, index_type: IndexType) -> list[pa.Array]:
-    vectors, bounds = _Vectors(page["features"]), page[BOUND].to_numpy()
-    is_query = page[IS_QUERY].to_numpy(zero_copy_only=False)
-    is_target = page[IS_TARGET].to_numpy(zero_copy_only=False)
-    lists = _MatchLists(page.num_rows, page["id"] if search.with_ids else None)
+def _searches(page: pa.RecordBatch, across: str | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of some queries, each time with the positions of their targets."""
+
+    def flags(name: str) -> np.ndarray:
+        return page[name].to_numpy(zero_copy_only=False)
+
+    is_query, is_target = flags(IS_QUERY), flags(IS_TARGET)
+    roles = [(is_query, is_target)]
+    if across:
+        roles = [(is_query & side, is_target & ~side) for side in (flags(across), ~flags(across))]
     for start, end in pairwise(_group_edges(page)):
-        asking = start + is_query[start:end].nonzero()[0]
-        members = start + is_target[start:end].nonzero()[0]
-        if asking.size and members.size:
-            index = index_type(vectors.at(members), search)
-            lists.add(index.match(vectors.at(asking), bounds[asking]), asking, members)
-    return lists.columns()
+        for asks, answers in roles:
+            asking, members = asks[start:end].nonzero()[0], answers[start:end].nonzero()[0]
+            if asking.size and members.size:
+                yield start + asking, start + members
 
 
 def _group_edges(page: pa.RecordBatch) -> list[int]:

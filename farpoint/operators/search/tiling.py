@@ -24,57 +24,44 @@ from pyspark.sql import functions as F
 from farpoint.functions.scores import smallest
 from farpoint.limits import Limits
 from farpoint.operators import skew
-from farpoint.operators.search import matching
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
-from farpoint.operators.search.matching import BOUND, IS_QUERY, IS_TARGET, Load
+from farpoint.operators.search.load import (
+    BOUND,
+    IS_QUERY,
+    IS_TARGET,
+    Load,
+    estimate_load,
+    with_roles,
+)
+from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle
 from farpoint.sources.scratch import materialize
 
 _SAMPLES_PER_CUT = 64
 
 
-def with_roles(
-    rows: DataFrame, query: bool | Column, target: bool | Column, bound: float | Column = math.inf
+def search_groups(
+    rows: DataFrame, by: Sequence[str], search: Search, keep_targets: bool = False
 ) -> DataFrame:
-    """Mark which rows look for neighbours and which can be found."""
-    return rows.withColumns({IS_QUERY: F.lit(query), IS_TARGET: F.lit(target), BOUND: F.lit(bound)})
-
-
-def search_groups(rows: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
     """The queries among ``rows`` (see ``with_roles``) with the nearest targets of their group."""
-    return _search(rows, list(by), search, level=0).drop(IS_QUERY, IS_TARGET, BOUND)
+    by, load = list(by), estimate_load(rows, by)
+    if load.fits:
+        return match_by_shuffle(rows, by, search, load, keep_targets=keep_targets)
 
-
-def _search(
-    rows: DataFrame, by: list[str], search: Search, level: int, keep_targets: bool = False
-) -> DataFrame:
-    load = matching.estimate_load(rows, by)
-    if load.most_targets <= load.tile_rows:
-        lane = _tile_lane(by) if level else None
-        return matching.match_by_shuffle(
-            rows, by, search, load, lane=lane, keep_targets=keep_targets
-        )
-
-    tile = f"_tile{level}"
+    tile = f"_tile{len(by)}"
     tiled = _with_tile(rows, by, tile, load)
-    home = materialize(_search(tiled, [*by, tile], search, level + 1, keep_targets=True), "tiles")
+    home = materialize(search_groups(tiled, [*by, tile], search, keep_targets=True), "tiles")
 
     was_cut = F.col(tile).isNotNull()
-    targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
-    visits = _visits(home.where(was_cut & F.col(IS_QUERY)), targets, by, tile, search)
-    away_rows = with_roles(visits, True, False, F.col(BOUND)).unionByName(
-        with_roles(targets, False, True)
-    )
-    away = _search(away_rows, [*by, tile], search, level + 1)
-
-    kept = home if keep_targets else home.where(IS_QUERY)
-    merged = _merge_lists(kept.where(was_cut), away, by, search)
-    return merged.unionByName(kept.where(~was_cut)).drop(tile)
-
+    kth = F.least(F.get("distances", search.k - 1), BOUND)
+    # Nothing is nearer than 0, so a mass of copies is done after the first pass.
+    may_improve = was_cut & F.col(IS_QUERY) & ((kth > 0) | search.settle_ties)
+    unsettled = home.where(may_improve).withColumn(BOUND, kth)
+    settled = home.where(~may_improve & (F.col(IS_QUERY) | keep_targets))
 
-def _tile_lane(by: list[str]) -> Column:
-    """Deals the tiles of a group out to consecutive tasks, which evens the load out."""
-    *group, tile = by
-    return F.hash(skew.group_key(group)).cast("bigint") + F.coalesce(tile, F.lit(0))
+    targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
+    visits = with_roles(_visits(unsettled, targets, by, tile, search), True, False, F.col(BOUND))
+    away = search_groups(visits.unionByName(with_roles(targets, False, True)), [*by, tile], search)
+    return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
 
 def _with_tile(rows: DataFrame, by: list[str], tile: str, load: Load) -> DataFrame:
@@ -150,7 +137,6 @@ def _visits(
     """One row per query and foreign tile that may hold a nearer target than its own tile did."""
     boxes = _tile_boxes(targets, by, tile)
     naming = replace(search, with_ids=True)
-    kth = F.least(F.get("distances", search.k - 1), BOUND)
     # Boxes and queries share the id column, which for queries only serves to spread them.
     asking = queries.select(
         *by,
@@ -158,15 +144,15 @@ def _visits(
         F.col("id").alias("_query"),
         F.hash("id").alias("id"),
         "features",
-        kth.alias(BOUND),
+        BOUND,
     )
-    reached = matching.match_by_broadcast(asking, boxes, by, naming, BoxIndex)
+    reached = match_by_broadcast(asking, boxes, by, naming, BoxIndex)
     if reached is None:
         rows = with_roles(asking, True, False, F.col(BOUND)).unionByName(
             with_roles(materialize(boxes, "boxes"), False, True), allowMissingColumns=True
         )
-        load = matching.estimate_load(rows, by)
-        reached = materialize(matching.match_by_shuffle(rows, by, naming, load, BoxIndex), "reach")
+        load = estimate_load(rows, by)
+        reached = materialize(match_by_shuffle(rows, by, naming, load, BoxIndex), "reach")
     foreign = F.explode(F.array_remove("neighbor_ids", F.col("_home")))
     return reached.select(*by, foreign.alias(tile), F.col("_query").alias("id"), "features", BOUND)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -12,7 +13,7 @@ from farpoint.limits import Limits
 
 KEY = "_key"
 
-_FIRST_LOOK_ROWS = 2_048
+_GUESSED_BYTES = {"array": 4_096, "string": 256}
 _MAX_HOT_KEYS = 65_536
 _SAMPLES_PER_SLICE = 64
 
@@ -29,14 +30,19 @@ def one_in(stride: int, row_id: str = "id") -> Column:
 
 
 def collect_if_small(table: DataFrame) -> pa.Table | None:
-    """The rows of ``table`` if they fit the broadcast limit, else ``None``."""
+    """The rows of ``table`` if they fit the broadcast limit, else ``None``.
+
+    Every fetch has a row limit: first from a generous guess at the size of a row, then from the
+    size of the rows seen.
+    """
     budget = Limits.of(table).broadcast_bytes
-    rows = table.limit(_FIRST_LOOK_ROWS + 1).toArrow()
-    if rows.num_rows > _FIRST_LOOK_ROWS:
-        if table.count() * rows.nbytes > budget * rows.num_rows:
-            return None
-        rows = table.toArrow()
-    return rows if rows.nbytes <= budget else None
+    row_bytes = sum(_GUESSED_BYTES.get(field.dataType.typeName(), 16) for field in table.schema)
+    limit = budget // row_bytes + 1
+    while (rows := table.limit(limit).toArrow()).nbytes <= budget:
+        if rows.num_rows < limit:
+            return rows
+        limit = math.ceil(1.1 * limit * budget / rows.nbytes)
+    return None
 
 
 def hot_keys(keyed: DataFrame, slice_rows: int, slices: str, row_id: str = "id") -> DataFrame:

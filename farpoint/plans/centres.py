@@ -38,22 +38,18 @@ def learn_pivots(
 
 def _fit(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, float]:
     """The centres with the size, distance and median of their cells, and the overall distance."""
+    width = centres.agg(F.max(F.size("features"))).first()[0] or 1
     # A quantile sketch keeps the state of a hot cell bounded, and is exact for ordinary cells.
-    axes = (
+    medians = (F.percentile_approx(F.get("features", axis), 0.5) for axis in range(width))
+    cells = (
         assign_cells(points, centres, MANHATTAN)
-        .select("pivot_id", "pivot_distance", F.posexplode("features").alias("axis", "value"))
-        .groupBy("pivot_id", "axis")
+        .groupBy("pivot_id")
         .agg(
             F.count("*").alias("n_points"),
             F.sum("pivot_distance").alias("total_distance"),
-            F.percentile_approx("value", 0.5).alias("value"),
+            F.array(*medians).alias("median"),
         )
     )
-    cells = axes.groupBy("pivot_id").agg(
-        F.max("n_points").alias("n_points"),
-        F.max("total_distance").alias("total_distance"),
-        F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("median"),
-    )
     fit = materialize(
         centres.join(cells, "pivot_id", "left")
         .fillna(0, ["n_points", "total_distance"])

@@ -14,7 +14,8 @@ from farpoint.sources.tables import read_table
 
 def pairwise_manhattan(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The Manhattan distance between the repeat readings of each site."""
-    return distances_within(inputs.stored_history(spark, sf_dir, "site_id"), MANHATTAN, ["site_id"])
+    points = inputs.stored_history(spark, sf_dir, "site_id")
+    return distances_within(points, MANHATTAN, ["site_id"], inputs.BANDS)
 
 
 def pairwise_euclidean_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,13 +27,13 @@ def pairwise_euclidean_raw(spark: SparkSession, sf_dir: str) -> DataFrame:
 def pairwise_chebyshev(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The largest band change from each old reading of a site to each new one."""
     old, new = inputs.stored_old_and_new(spark, sf_dir, "site_id")
-    return pairwise_distances(new, old, CHEBYSHEV, ["site_id"])
+    return pairwise_distances(new, old, CHEBYSHEV, ["site_id"], inputs.BANDS)
 
 
 def pairwise_euclidean(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The rounded Euclidean distance from each reading of the feed to the analyst's spectra."""
     spectra = inputs.given_pivots(spark, sf_dir).withColumnRenamed("pivot_id", "id")
-    return pairwise_distances(inputs.feed(spark, sf_dir), spectra, EUCLIDEAN)
+    return pairwise_distances(inputs.feed(spark, sf_dir), spectra, EUCLIDEAN, width=inputs.BANDS)
 
 
 def pairwise_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,8 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     """The Hadoop file system that serves ``path``, and ``path`` as that system takes it."""
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(context._jsc.hadoopConfiguration()), location
+    files = location.getFileSystem(context._jsc.hadoopConfiguration())
+    return files, files.makeQualified(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -23,6 +24,14 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    files, destination = hadoop_path(spark, target)
+    files.mkdirs(destination.getParent())
+    if files.exists(destination) or not files.rename(hadoop_path(spark, source)[1], destination):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def marking_writer(table: DataFrame) -> DataFrameWriter:
     """A writer that leaves the success marker last, even on clusters that turn markers off."""
     return table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")

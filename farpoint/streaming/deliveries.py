@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farpoint.sources.folders import hadoop_path, list_names
+from farpoint.sources.folders import list_names, move
 from farpoint.sources.scratch import scratch_path, scratch_scope
 from farpoint.sources.versions import Version, VersionedTable
 
@@ -91,12 +91,8 @@ def redeliver(archive: DataFrame) -> Iterator[str]:
     waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
     archive.withColumn("delivery", F.col("batch_no")).write.parquet(waiting, partitionBy="delivery")
     names = [name for name in list_names(spark, waiting) if name.startswith("delivery=")]
-    files, destination = hadoop_path(spark, inbox)
-    files.mkdirs(destination)
     for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-        source, target = (hadoop_path(spark, f"{folder}/{name}")[1] for folder in (waiting, inbox))
-        if not files.rename(source, target):
-            raise OSError(f"could not move {name} into {inbox}")
+        move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
         yield inbox
 
 

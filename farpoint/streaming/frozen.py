@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.scores import classification
 from farpoint.operators.features import usable_rows
+from farpoint.operators.neighbors import thin_copies
 from farpoint.operators.scoring import score_stats
 from farpoint.plans.incremental import score_against_history
 from farpoint.plans.pivot import build_cells, draw_pivots, score_in_cells
@@ -35,8 +36,9 @@ class FrozenScorer(DeliveryJob):
         self.width, self.settings = width, settings
         self.pivots = materialize(draw_pivots(history, settings), "pivots")
         scored = score_in_cells(history.select("id", "features"), settings, self.pivots)
-        self.members = materialize(scored.drop("distances"), "history")
-        self.threshold = score_stats(self.members, settings.sigmas).first().threshold
+        scored = materialize(scored.drop("distances"), "scores")
+        self.threshold = score_stats(scored, settings.sigmas).first().threshold
+        self.members = materialize(thin_copies(scored, settings.k, ["pivot_id"]), "history")
         self.scores = self.table("scores", ["arrival_no", "id"], "ia double, classification string")
 
     def apply(self, delivery: Delivery) -> None:
