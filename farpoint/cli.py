@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from dataclasses import fields, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,22 +20,30 @@ from farpoint.settings import PivotSettings, Settings, TwoPhaseSettings
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print its report or class counts."""
     options = vars(_parser().parse_args(argv))
-    defaults: Settings = options["settings"]
-    if "distance" in options:
-        options["metric"] = METRICS[options["distance"]]
-    chosen = {field.name: options[field.name] for field in fields(defaults) if field.name in options}
-    features = tuple(options["features"]) if options["features"] else None
-    layout = Layout(options["id_column"], not options["unlabelled"], features)
-    dataset = Dataset(options["dataset"], layout, options["strict"], options["multi_line"])
+    dataset, settings = _dataset(options), _settings(options)
     extras = {name: options[name] for name in ("batches", "fractions") if name in options}
 
     spark = SparkSession.builder.appName("farpoint").getOrCreate()
-    output = options["job"](spark, dataset, options["result"], replace(defaults, **chosen), **extras)
+    output = options["job"](spark, dataset, options["result"], settings, **extras)
     if "classification" in output.columns:
         output = output.groupBy("classification").count().orderBy("classification")
     output.show(100, truncate=False)
 
 
+def _dataset(options: dict) -> Dataset:
+    features = tuple(options["features"]) if options["features"] else None
+    layout = Layout(options["id_column"], not options["unlabelled"], features)
+    return Dataset(options["dataset"], layout, options["strict"], options["multi_line"])
+
+
+def _settings(options: dict) -> Settings:
+    defaults = options["settings"]
+    chosen = {name: options[name] for name in vars(defaults) if name in options}
+    if "distance" in options:
+        chosen["metric"] = METRICS[options["distance"]]
+    return replace(defaults, **chosen)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="farpoint", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

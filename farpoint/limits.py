@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
-# Wider vectors than this get proportionally smaller tiles, down to a sixteenth.
+# Wider vectors than this get proportionally smaller tiles.
 _FULL_TILE_WIDTH = 16
+_MAX_SHRINK = 16
 _BALANCING_WAVES = 4
 _MIN_WAVE_ROWS = 25_000
 
@@ -27,7 +28,7 @@ class Limits:
 
     cores: int
     tile_rows: int = 131_072
-    fan_out: int = 4_096
+    fan_out: int = 16_384
     task_rows: int = 1_000_000
     broadcast_bytes: int = 32 * 2**20
 
@@ -51,9 +52,12 @@ class Limits:
             broadcast_bytes=setting("broadcastBytes", cls.broadcast_bytes),
         )
 
-    def tile_rows_for(self, width: int) -> int:
-        """``tile_rows`` for vectors of this width, so that tiles take about the same memory."""
-        return max(4, self.tile_rows // min(16, max(1, math.ceil(width / _FULL_TILE_WIDTH))))
+    def for_width(self, width: int) -> Limits:
+        """These limits for vectors of this width, so that tasks take about the same memory."""
+        factor = min(_MAX_SHRINK, max(1, math.ceil(width / _FULL_TILE_WIDTH)))
+        return replace(
+            self, tile_rows=max(4, self.tile_rows // factor), fan_out=max(4, self.fan_out // factor)
+        )
 
     def tasks_for(self, rows: int) -> int:
         """Tasks for a compute-heavy stage: whole waves, and several if that evens out the load."""

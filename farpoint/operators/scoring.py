@@ -40,16 +40,16 @@ def classify(
     """
     thresholds = score_stats(scored, sigmas, by).select(*by, "threshold")
     if by:
-        judged = lookup_join(scored.drop("threshold"), thresholds, by)
+        compared = lookup_join(scored.drop("threshold"), thresholds, by)
     else:
-        judged = scored.withColumn("threshold", F.lit(thresholds.first()[0]).cast("double"))
-    return judged.withColumn(
+        compared = scored.withColumn("threshold", F.lit(thresholds.first()[0]).cast("double"))
+    return compared.withColumn(
         "classification", scores.classification(F.col("ia"), F.col("threshold"), anomaly_label)
     )
 
 
 def apply_refined_scores(local: DataFrame, refined: DataFrame) -> DataFrame:
-    """Replace ``ia`` for the ids in ``refined``; adds the old ``local_ia`` and a ``refined`` flag."""
+    """Replace ``ia`` for the ids in ``refined``; adds ``local_ia`` and a ``refined`` flag."""
     patches = refined.select("id", F.col("ia").alias("_patch"))
     patched = {
         "local_ia": F.col("ia"),

@@ -41,21 +41,21 @@ class Load:
     Attributes:
         rows, queries: totals.
         most_targets: the most that any one group holds.
-        tile_rows: how many targets of this width a task may hold.
+        limits: those for vectors of the width found.
         heaviest: ``KEY``, ``rows`` and ``queries`` of a bounded number of groups, largest first.
     """
 
     rows: int
     queries: int
     most_targets: int
-    tile_rows: int
+    limits: Limits
     stride: int
     heaviest: pa.Table
 
     @property
     def fits(self) -> bool:
         """Whether the targets of every group fit in a task."""
-        return self.most_targets <= self.tile_rows
+        return self.most_targets <= self.limits.tile_rows
 
 
 def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
@@ -79,7 +79,7 @@ def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     else:
         totals = groups.selectExpr(*(f"{how}({name})" for name, how in measures.items())).toArrow()
     *counts, width = (column[0].as_py() or 0 for column in totals.columns)
-    return Load(*counts, limits.tile_rows_for(width), stride, heaviest)
+    return Load(*counts, limits.for_width(width), stride, heaviest)
 
 
 def distribute(rows: DataFrame, by: Sequence[str], load: Load) -> DataFrame:
@@ -89,10 +89,9 @@ def distribute(rows: DataFrame, by: Sequence[str], load: Load) -> DataFrame:
     task would hold up the stage. A group with more than its share of the queries is sliced: each
     slice has its own key, a part of the queries, and all of the targets.
     """
-    limits = Limits.of(rows)
-    tasks = limits.tasks_for(load.rows)
+    tasks = load.limits.tasks_for(load.rows)
     keyed = rows.withColumn(KEY, skew.group_key(by))
-    heavy = _heavy_groups(load, limits)
+    heavy = _heavy_groups(load, tasks)
     if not heavy.num_rows:
         return keyed.withColumn(IS_COPY, F.lit(False)).repartition(tasks, KEY)
 
@@ -114,12 +113,12 @@ def distribute(rows: DataFrame, by: Sequence[str], load: Load) -> DataFrame:
     )
 
 
-def _heavy_groups(load: Load, limits: Limits) -> pa.Table:
+def _heavy_groups(load: Load, tasks: int) -> pa.Table:
     """The groups that fill a good part of a task, with their slices and their first task."""
-    tasks = limits.tasks_for(load.rows)
+    limits = load.limits
     # Every slice costs a copy of the targets, so slice no finer than the cores can make use of.
     shares = min(tasks, _MAX_HEAVY_GROUPS, max(2 * limits.cores, load.rows // limits.task_rows))
-    least_queries = min(_MIN_SLICE_QUERIES, load.tile_rows)
+    least_queries = min(_MIN_SLICE_QUERIES, limits.tile_rows)
     slice_queries = max(load.queries / shares, least_queries)
 
     sizes, queries = (load.heaviest[name].to_numpy() for name in ("rows", "queries"))

@@ -80,7 +80,8 @@ def match_by_shuffle(
     If ``across`` names a boolean column, a query only finds targets with the other value in it.
     """
     fields = rows.schema.toNullable().fields + _result_fields(search, rows.schema["id"].dataType)
-    passed, names, page_queries = rows.columns, [field.name for field in fields], load.tile_rows
+    passed, names = rows.columns, [field.name for field in fields]
+    page_queries = load.limits.tile_rows
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in _pages(batches, page_queries):

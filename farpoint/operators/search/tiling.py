@@ -22,7 +22,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import smallest
-from farpoint.limits import Limits
 from farpoint.operators import skew
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
 from farpoint.operators.search.load import (
@@ -66,8 +65,8 @@ def search_groups(
 
 def _with_tile(rows: DataFrame, by: list[str], tile: str, load: Load) -> DataFrame:
     """Add the tile that each row falls in; null in groups that need no cutting."""
-    fan_out = Limits.of(rows).fan_out
-    tile_rows = max(load.tile_rows, math.ceil(2 * load.most_targets / fan_out))
+    fan_out = load.limits.fan_out
+    tile_rows = max(load.limits.tile_rows, math.ceil(2 * load.most_targets / fan_out))
     depth = halvings(load.most_targets, tile_rows / 2)
     # Thinning the sample as groups grow bounds each group's sample by the fan-out.
     stride = load.stride * math.ceil(load.most_targets / load.stride / fan_out / _SAMPLES_PER_CUT)

@@ -77,6 +77,14 @@ def every_slice(slices: str) -> Column:
     return F.sequence(F.lit(0), F.col(slices) - 1)
 
 
+def cluster_by(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Shuffle the rows of each group into one task, or into several if the group is hot."""
+    keyed = rows.withColumn(KEY, group_key(by))
+    hot = hot_keys(keyed, Limits.of(rows).tile_rows, "_slices")
+    sliced = with_slice_count(keyed, hot, "_slices")
+    return sliced.repartition(KEY, own_slice("_slices")).drop(KEY, "_slices")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str = "id"
 ) -> DataFrame:

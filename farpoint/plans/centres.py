@@ -9,6 +9,7 @@ from farpoint.functions.distances import MANHATTAN
 from farpoint.functions.draws import DEFAULT_SEED, draw
 from farpoint.operators.cells import assign_cells
 from farpoint.operators.ranking import top_ranked
+from farpoint.operators.skew import cluster_by
 from farpoint.sources.scratch import materialize
 
 
@@ -27,22 +28,24 @@ def learn_pivots(
     points = points.select("id", "features")
     by_draw = points.withColumn("ia", -draw("pivot", seed))
     start = top_ranked(by_draw, count).select(F.col("score_rank").alias("pivot_id"), "features")
-    fit, total = _fit(points, start)
+    width = start.agg(F.max(F.size("features"))).first()[0] or 1
+    fit, total = _fit(points, start, width)
     while total > 0:
-        moved, moved_total = _fit(points, fit.select("pivot_id", F.col("median").alias("features")))
+        medians = fit.select("pivot_id", F.col("median").alias("features"))
+        moved, moved_total = _fit(points, medians, width)
         if not moved_total < (1 - tolerance) * total:
             break
         fit, total = moved, moved_total
     return fit.drop("median")
 
 
-def _fit(points: DataFrame, centres: DataFrame) -> tuple[DataFrame, float]:
+def _fit(points: DataFrame, centres: DataFrame, width: int) -> tuple[DataFrame, float]:
     """The centres with the size, distance and median of their cells, and the overall distance."""
-    width = centres.agg(F.max(F.size("features"))).first()[0] or 1
     # A quantile sketch keeps the state of a hot cell bounded, and is exact for ordinary cells.
+    # A sketch of one row is larger than the row, so cells are brought together first.
     medians = (F.percentile_approx(F.get("features", axis), 0.5) for axis in range(width))
     cells = (
-        assign_cells(points, centres, MANHATTAN)
+        cluster_by(assign_cells(points, centres, MANHATTAN), ["pivot_id"])
         .groupBy("pivot_id")
         .agg(
             F.count("*").alias("n_points"),

@@ -21,6 +21,10 @@ from farpoint.plans.pivot import draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
 from farpoint.sources.scratch import materialize
 
+_FOLD_DETAILS = ("pivot_id", "touched", "distances_before", "ia_before")
+# What every fold works out anew, and therefore ignores in the history.
+_DERIVED = (*_FOLD_DETAILS, "ia", "threshold", "classification")
+
 
 def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of ``batch`` whose id is new; a point sent twice must not be its own neighbour."""
@@ -63,9 +67,7 @@ def fold_in(
     ``distances_before`` and ``ia_before`` (null if new), and ``touched``: whether its cell holds
     both old and new points.
     """
-    old = history.drop("ia", "ia_before", "distances_before", "pivot_id").withColumnRenamed(
-        "distances", "distances_before"
-    )
+    old = history.drop(*_DERIVED).withColumnRenamed("distances", "distances_before")
     members = align_cells(old, new, settings, pivots)
     before = F.col("distances_before")
     kth_before = F.get(before, settings.k - 1)
@@ -97,8 +99,11 @@ def detect_incremental(
         keep_untouched: if false, old points whose cell got no new point are left out.
     """
     if history is None or history.isEmpty():
-        scored = score_in_cells(materialize(batch, "batch"), settings, pivots)
-        return store_and_classify(scored.withColumn("is_new", F.lit(True)), settings)
-    folded = fold_in(history, materialize(unseen(batch, history), "batch"), settings, pivots)
-    kept = folded if keep_untouched else folded.where(F.col("touched") | F.col("is_new"))
-    return store_and_classify(kept.drop("touched", "distances_before", "ia_before"), settings)
+        new = materialize(batch, "batch")
+        scored = score_in_cells(new, settings, pivots).withColumn("is_new", F.lit(True))
+    elif (new := materialize(unseen(batch, history), "batch")).isEmpty() and keep_untouched:
+        scored = score(history.drop(*_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
+    else:
+        folded = fold_in(history, new, settings, pivots)
+        scored = folded if keep_untouched else folded.where(F.col("touched") | F.col("is_new"))
+    return store_and_classify(scored.drop(*_FOLD_DETAILS), settings)

@@ -43,7 +43,7 @@ def sweep_k(
 def compare_distances(
     points: DataFrame, metrics: Sequence[Metric], settings: PivotSettings = PivotSettings()
 ) -> DataFrame:
-    """Threshold and confusion counts for each ``metric``, with the same pivots but its own cells."""
+    """Threshold and confusion counts for each ``metric``, whose cells share the pivots."""
     pivots = materialize(draw_pivots(points, settings), "pivots")
     runs = [
         score_in_cells(points, replace(settings, metric=metric), pivots).withColumn(
@@ -80,7 +80,7 @@ def sweep_pivot_fraction(
 def seed_stability(
     points: DataFrame, seeds: Sequence[int], settings: PivotSettings = PivotSettings()
 ) -> DataFrame:
-    """The points that any seed's pivots flag: ``n_flags``, and ``min_ia`` and ``max_ia`` over all."""
+    """The points that any seed's pivots flag: ``n_flags``, ``min_ia`` and ``max_ia``."""
     runs = _per_choice(points, "seed", seeds)
     pivots = select_pivots(runs, settings.pivot_fraction, F.col("seed"), ["seed"])
     scored = score_in_cells(runs, settings, pivots, ["seed"]).select("seed", "id", "ia")
@@ -99,7 +99,7 @@ def seed_stability(
 def sweep_refine_percent(
     points: DataFrame, choices: Sequence[int], settings: TwoPhaseSettings = TwoPhaseSettings()
 ) -> DataFrame:
-    """Threshold and confusion counts for each ``refine_percent``, rescoring each point only once."""
+    """Threshold and confusion counts for each ``refine_percent``, rescoring each point once."""
     local = materialize(score_in_blocks(points, settings), "local")
     shares = dict(zip(choices, in_top_fractions(local, [percent / 100 for percent in choices])))
     widest = shares[max(choices)]

@@ -57,7 +57,7 @@ def draw(purpose: str, seed: int = 18029682) -> str:
 
 def total(distances: str) -> str:
     """The sum of a list from left to right, as a double."""
-    return f"CASE WHEN len({distances}) > 0 THEN list_sum({distances})::DOUBLE ELSE 0 END"
+    return f"coalesce(list_sum({distances})::DOUBLE, 0)"
 
 
 def split(name: str, source: str, batches: int) -> str:
@@ -136,7 +136,7 @@ def final_online_scores(name: str, source: str) -> str:
 
 
 def block_scores(name: str, source: str, distance: str = EUCLIDEAN, block: str = "") -> str:
-    """Scores within the column ``block``, or else within random blocks, each row counting itself."""
+    """Scores within the column ``block``, or else within random blocks; a row counts itself."""
     random = f"{id_hash('block')} % (SELECT ceil(count(*) / 1000)::BIGINT FROM {source})"
     blocked = f"{name}_blocks"
     return f"""{blocked} AS (SELECT *, {block or random} AS block FROM {source}),
@@ -144,7 +144,7 @@ def block_scores(name: str, source: str, distance: str = EUCLIDEAN, block: str =
 
 
 def refined_scores(name: str, local: str, distance: str = EUCLIDEAN, percent: int = 10) -> str:
-    """``local`` with its top ``percent`` rescored: ``local_ia``, ``refined`` and the final ``ia``."""
+    """``local`` with its top ``percent`` rescored: ``local_ia``, ``refined`` and ``ia``."""
     return f"""{name}_top AS (
         SELECT id, features FROM {local}
         QUALIFY row_number() OVER (ORDER BY ia DESC, id) <= count(*) OVER () * {percent} // 100),
@@ -162,7 +162,7 @@ def two_phase_scores(name: str, source: str, distance: str = EUCLIDEAN, block: s
 
 
 def classes(name: str, scores: str, sigmas: str = "3", per: str = "") -> str:
-    """``scores`` with ``threshold``, ``flagged`` and ``classification``, optionally ``per`` group."""
+    """``scores`` with ``threshold``, ``flagged`` and ``classification``, maybe ``per`` group."""
     return f"""{name} AS (
         SELECT *, coalesce(ia > threshold, false) AS flagged,
             CASE WHEN flagged THEN 'anomaly' ELSE 'normal' END AS classification

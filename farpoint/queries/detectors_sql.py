@@ -35,7 +35,7 @@ DETECT_TWO_PHASE = sql.statement(
     "SELECT id, ia, refined, classification FROM result",
 )
 
-_ANY_WIDTH = "coalesce(list_sum(list_transform(a.features, lambda x, i: abs(x - b.features[i]))), 0)"
+_ANY_WIDTH = sql.total("list_transform(a.features, lambda x, i: abs(x - b.features[i]))")
 DETECT_CSV_FILES = sql.statement(
     tables.UPLOADED,
     f"""centres AS (

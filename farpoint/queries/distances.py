@@ -42,4 +42,5 @@ def pairwise_transaction(spark: SparkSession, sf_dir: str) -> DataFrame:
     patterns = watched.where(F.col("day_of_month").between(1, 31)).select(
         F.col("watch_id").alias("id"), movement_vector().alias("features")
     )
-    return pairwise_distances(inputs.movements(spark, sf_dir), usable_rows(patterns, 2), TRANSACTION)
+    movements = inputs.movements(spark, sf_dir)
+    return pairwise_distances(movements, usable_rows(patterns, 2), TRANSACTION)

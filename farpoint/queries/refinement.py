@@ -27,7 +27,8 @@ def approx_top_fraction(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def refine_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The most suspect tenth of the wide readings, with their block score and exact score."""
-    local = materialize(two_phase.score_in_blocks(inputs.stored_wide_points(spark, sf_dir)), "local")
+    points = inputs.stored_wide_points(spark, sf_dir)
+    local = materialize(two_phase.score_in_blocks(points), "local")
     return two_phase.refine_candidates(local).select("id", "local_ia", "ia")
 
 

@@ -52,7 +52,7 @@ def stream_admission_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def stream_score_against_history(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every usable row of the feed, judged against the history and its threshold."""
+    """Every usable row of the feed, scored against the history and its threshold."""
     history = inputs.stored_history(spark, sf_dir)
     scorer = FrozenScorer(spark, scratch_path(spark, "job"), BANDS, history)
     backfill(scorer, _feed(spark, sf_dir))

@@ -44,7 +44,7 @@ RESUME_STREAM_AFTER_STOP = sql.statement(
 STREAM_ADMISSION_REPORT = sql.statement(
     tables.HISTORY,
     tables.STREAMED,
-    f"""judged AS (
+    f"""fates AS (
         SELECT batch_no,
             CASE WHEN NOT {tables.usable(12)} THEN 'invalid'
                 WHEN id IN (SELECT id FROM history) THEN 'known'
@@ -55,7 +55,7 @@ STREAM_ADMISSION_REPORT = sql.statement(
         count(*) FILTER (fate = 'known') AS n_known,
         count(*) FILTER (fate = 'repeated') AS n_repeated,
         count(*) FILTER (fate = 'admitted') AS n_admitted
-    FROM judged GROUP BY batch_no""",
+    FROM fates GROUP BY batch_no""",
 )
 
 STREAM_SCORE_AGAINST_HISTORY = sql.statement(

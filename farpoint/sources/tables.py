@@ -14,12 +14,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal the rows of a scan over very few files out to all cores, ahead of costly per-row work.
+    """Deal a small scan of very few files out to all cores, ahead of costly per-row work.
 
-    Such files often have a single row group, which only one task can read.
+    Such files often have a single row group, which only one task can read. Any other scan is left
+    as it is.
     """
     cores = Limits.of(scan).cores
-    if len(scan.inputFiles()) >= cores // 2:
+    if scan.rdd.getNumPartitions() > cores or len(scan.inputFiles()) >= cores // 2:
         return scan
     # Unlike ``repartition``, this does not sort first; a file's row order is repeatable anyway.
     return scan.repartitionById(cores, (F.monotonically_increasing_id() % cores).cast("int"))

@@ -56,7 +56,7 @@ class AdmissionGate(DeliveryJob):
         )
         marked = lookup_join(delivery.rows, contested_ids, ["id"], row_id="arrival_no")
         marked = marked.withColumn("reason", reason)
-        # Admitted rows go last: a retry must judge the delivery without having seen its ids.
+        # Admitted rows go last: a retry must check the delivery without having seen its ids.
         self.quarantine.commit(delivery.version, marked.where(F.col("reason").isNotNull()))
         self.admitted.commit(delivery.version, marked.where(F.col("reason").isNull()))
 

@@ -44,7 +44,7 @@ class FrozenScorer(DeliveryJob):
     def apply(self, delivery: Delivery) -> None:
         if self.scores.has_reached(delivery.version):
             return
-        # The search tells rows apart by ``id``, which the arrival number does and a feed id doesn't.
+        # The search needs a unique ``id``, which here only the arrival number is.
         arrivals = usable_rows(delivery.rows, self.width).select(
             F.col("arrival_no").alias("id"), F.col("id").alias("reading"), "features"
         )

@@ -58,7 +58,7 @@ def test_search_stops_at_cell_borders(spark):
 
 def test_ties_go_to_the_greatest_pivot_however_pivots_are_searched(spark, regime):
     points = {key: [key % 15, key // 15] for key in range(225)}
-    names = ["", "z", "é", "￿", "\U0001f600"]
+    names = ["", "z", "é", "\uffff", "\U0001f600"]
     pivots = {f"{names[key % 5]}{key}": [key * 2 % 14, key // 7 * 2 % 12] for key in range(60)}
     table = points_frame(spark, pivots, "string", "pivot_id")
     assert by_id(assign_cells(points_frame(spark, points), table, MANHATTAN), "pivot_id") == {
@@ -76,7 +76,8 @@ def test_pivot_detector_equals_brute_force(spark, regime):
 @pytest.mark.parametrize("detect", [detect_pivot, two_phase.detect_two_phase, exact.detect_exact])
 def test_no_point_and_one_point(spark, detect):
     assert detect(points_frame(spark, {})).count() == 0
-    assert by_id(detect(points_frame(spark, {1: [4]})), "ia", "classification") == {1: (0, "normal")}
+    alone = detect(points_frame(spark, {1: [4]}))
+    assert by_id(alone, "ia", "classification") == {1: (0, "normal")}
 
 
 def test_a_batch_is_compared_with_the_history_only(spark):

@@ -35,7 +35,8 @@ def raw_table(spark, rows):
     ("parse", "cases"),
     [
         (parse_decimal, {" 1.50 ": 1.5, "-.5E+1": -5, "5.": 5, "1e-999": 0, "007": 7}),
-        (parse_decimal, dict.fromkeys(["", ".", "1e999", "inf", "12,5", "1d", "0x1p3", "1\n", "٣"])),
+        (parse_decimal, dict.fromkeys(["", ".", "1e999", "inf", "12,5"])),
+        (parse_decimal, dict.fromkeys(["1d", "0x1p3", "1\n", "\u0663"])),
         (parse_integer, {" +007 ": 7, "-9223372036854775808": -(2**63), "0" * 30 + "1": 1}),
         (parse_integer, dict.fromkeys(["9223372036854775808", "1.0", "1e3", "\t1", "-", "7th"])),
     ],

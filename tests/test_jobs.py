@@ -70,7 +70,8 @@ def test_update_command_starts_and_then_continues_a_result(spark, tmp_path, fold
 def test_two_phase_command_with_everything_rescored_is_exact(spark, dataset, folder):
     main(["two-phase", dataset, folder, "--refine-fraction", "1", "--block-rows", "20"])
     lists = brute_force.neighbor_lists(POINTS, 5, brute_force.euclidean_raw, include_self=True)
-    assert by_id(read_result(spark, folder, with_distances=False), "ia") == brute_force.scores(lists)
+    saved = read_result(spark, folder, with_distances=False)
+    assert by_id(saved, "ia") == brute_force.scores(lists)
 
 
 def test_transactions_command(spark, tmp_path, folder):

@@ -35,8 +35,8 @@ def clouds(draw, width=None):
 def test_distances_equal_brute_force_bit_for_bit(name, cloud, k):
     queries, targets = cloud
     found, _ = find(queries, targets, Search(k, METRICS[name]))
-    distance = getattr(brute_force, name)
-    assert found == [brute_force.nearest(q, targets.tolist(), k, distance) for q in queries.tolist()]
+    distance, others = getattr(brute_force, name), targets.tolist()
+    assert found == [brute_force.nearest(q, others, k, distance) for q in queries.tolist()]
 
 
 @settings(max_examples=25, deadline=None)
@@ -53,8 +53,8 @@ def test_settled_ties_go_to_the_earliest_targets(cloud, k):
     queries, targets = cloud
     _, owners = find(queries, targets, Search(k, MANHATTAN, with_ids=True, settle_ties=True))
     for query, found in zip(queries.tolist(), owners):
-        ranked = sorted((brute_force.manhattan(query, t), i) for i, t in enumerate(targets.tolist()))
-        assert found == [position for _, position in ranked[:k]]
+        distances = [brute_force.manhattan(query, target) for target in targets.tolist()]
+        assert found == sorted(range(len(distances)), key=distances.__getitem__)[:k]
 
 
 @settings(max_examples=25, deadline=None)

@@ -8,7 +8,7 @@ from farpoint.functions.distances import MANHATTAN, TRANSACTION
 from farpoint.operators import neighbors
 from farpoint.operators.neighbors import Search
 from tests import brute_force
-from tests.frames import by_id, frame, points_frame
+from tests.frames import by_id, frame, points_frame, tuples
 
 FIVE = Search(5, MANHATTAN)
 POINTS = brute_force.awkward_points(150)
@@ -73,8 +73,9 @@ def test_no_targets_give_empty_lists_and_no_queries_no_rows(spark, join):
     assert join(none, one, FIVE).count() == 0
 
 
-def test_across_sides(spark, set_limits):
-    set_limits(tileRows=32)
+@pytest.mark.parametrize("tile_rows", [32, 500])
+def test_across_sides(spark, set_limits, tile_rows):
+    set_limits(tileRows=tile_rows)
     table = points_frame(spark, POINTS).withColumn("late", F.col("id") >= 100)
     expected = {
         key: brute_force.nearest(v, [w for o, w in POINTS.items() if (o < 100) != (key < 100)], 5)
@@ -103,6 +104,20 @@ def test_copies_of_one_query_are_spread_over_the_cores(spark):
     assert max(sizes) <= 2 * 80_000 / min(16, spark.sparkContext.defaultParallelism)
 
 
+def test_a_hot_group_among_more_groups_than_the_estimate_lists(spark, set_limits):
+    set_limits(tileRows=500)
+    points = spark.range(31_000).selectExpr(
+        "id", "array(DOUBLE(id)) AS features", "LEAST(id DIV 2, 15000) AS pair"
+    )
+    found = neighbors.knn_self_join(points, Search(1, MANHATTAN), ["pair"])
+    assert tuples(found.groupBy("distances").count()) == [([1], 31_000)]
+
+
+def test_thinning_keeps_k_copies_of_each_vector(spark):
+    points = points_frame(spark, {1: [0], 2: [0], 3: [0], 4: [1]})
+    assert set(by_id(neighbors.thin_copies(points, 2), "features")) == {1, 2, 4}
+
+
 def test_vectors_of_unequal_length_are_an_error(spark):
     with pytest.raises(PythonException, match="same, nonzero length"):
         neighbors.knn_self_join(points_frame(spark, {1: [0], 2: [0, 1]}), FIVE).collect()

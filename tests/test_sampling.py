@@ -32,7 +32,7 @@ def test_sample_ignores_partitioning(spark, fraction):
 @pytest.mark.parametrize("batches", [1, 5, 10])
 def test_later_batches_weigh_a_tenth(spark, batches):
     split = sampling.split_weighted(spark.range(20_000), batches)
-    shares = {number: count / 20_000 for number, count in split.groupBy("batch_no").count().collect()}
+    shares = {batch: n / 20_000 for batch, n in split.groupBy("batch_no").count().collect()}
     expected = dict.fromkeys(range(batches), 0.1) | {0: (11 - batches) / 10}
     assert shares == pytest.approx(expected, abs=0.01)
 

@@ -1,5 +1,5 @@
 import math
-import statistics
+from statistics import mean, stdev
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,7 +64,8 @@ def test_top_fraction_breaks_ties_by_id_across_partitions(spark, set_limits, fra
     assert by_id(ranking.top_fraction(scored, fraction), "score_rank") == {
         key: rank for rank, key in enumerate(expected, 1)
     }
-    assert set(by_id(scored.where(ranking.in_top_fraction(scored, fraction)), "ia")) == set(expected)
+    chosen = scored.where(ranking.in_top_fraction(scored, fraction))
+    assert set(by_id(chosen, "ia")) == set(expected)
 
 
 @pytest.mark.parametrize("rows", [1, 7, 995, 200_000])
@@ -100,8 +101,8 @@ def test_sigma_clipping_stops_when_nothing_is_removed(spark):
     values = [1.0, 2.0] * 20 + [20.0, 1000.0]
     passes = classification.clip_threshold(scores_frame(spark, dict(enumerate(values)), "int"), 3)
     assert tuples(passes) == [
-        (number, n, pytest.approx(statistics.mean(values[:n]) + 3 * statistics.stdev(values[:n])), r)
-        for number, n, r in [(1, 42, 1), (2, 41, 1), (3, 40, 0)]
+        (number, n, pytest.approx(mean(values[:n]) + 3 * stdev(values[:n])), removed)
+        for number, n, removed in [(1, 42, 1), (2, 41, 1), (3, 40, 0)]
     ]
     assert tuples(classification.clip_threshold(scores_frame(spark, {}), 3)) == [(1, 0, None, 0)]
 

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
 from farpoint.operators import skew
@@ -27,6 +28,14 @@ def test_hot_keys_get_slices_in_proportion(spark):
     assert key == "hot" and 25 <= slices <= 35
 
 
+def test_clustering_keeps_light_groups_whole_and_splits_a_hot_one(spark, set_limits):
+    set_limits(tileRows=1_000)
+    rows = spark.range(900_000).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 100) AS cell")
+    placed = skew.cluster_by(rows, ["cell"]).selectExpr("*", "spark_partition_id() AS task")
+    spans = placed.groupBy("cell").agg(F.countDistinct("task").alias("tasks"), F.max("id"))
+    assert [row.cell for row in spans.where("tasks > 1").collect()] == [-1]
+
+
 def test_only_small_tables_are_collected(spark, set_limits):
     set_limits(broadcastBytes=100_000)
     assert skew.collect_if_small(spark.range(10)).num_rows == 10
@@ -39,6 +48,7 @@ def test_limits():
     limits = Limits(cores=8)
     assert limits.tasks_for(0) == 8
     assert limits.tasks_for(10**12) == 10**6
-    assert limits.tile_rows_for(96) * 6 <= limits.tile_rows_for(12) == limits.tile_rows
+    assert limits.for_width(12) == limits
+    assert limits.for_width(96).tile_rows * 6 <= limits.tile_rows
     with pytest.raises(ValueError):
         Limits(cores=8, fan_out=1)
