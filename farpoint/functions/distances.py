@@ -127,16 +127,19 @@ def transaction_metric(
     """
     if not 0 <= near < far or day_weight < 0 or amount_weight < 0:
         raise ValueError("bands must satisfy 0 <= near < far, and weights must not be negative")
+    # Counting in whole billionths makes 3 * 0.2 and 0.2 + 0.4 the same double as 0.6.
+    unit = 10.0**DECIMALS
+    day_cost, band_cost = (float(round(w * unit)) for w in (day_weight, amount_weight / 2))
 
     def arrays(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         days, amount = _gaps(a, b)
         bands = np.add(amount > near, amount >= far, dtype=np.int8)
-        return days * day_weight + bands * (amount_weight / 2)
+        return (days * day_cost + bands * band_cost) / unit
 
     def column(a: Column, b: Column, _width: int | None) -> Column:
         days, amount = F.abs(a[0] - b[0]), F.abs(a[1] - b[1])
         bands = (amount > near).cast("int") + (amount >= far).cast("int")
-        return days * day_weight + bands * (amount_weight / 2)
+        return (days * day_cost + bands * band_cost) / unit
 
     return Metric("transaction", arrays, column, monotone=True, score_decimals=DECIMALS)
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators.search.kernel import Search
-from farpoint.operators.search.load import BOUND, IS_QUERY, IS_TARGET, estimate_load, with_roles
-from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle
-from farpoint.operators.search.tiling import search_groups
+from farpoint.operators.search.load import ROLES, with_roles
+from farpoint.operators.search.matching import match_by_broadcast
+from farpoint.operators.search.tiling import search_across, search_groups
 from farpoint.sources.scratch import materialize
 
 __all__ = [
@@ -32,8 +32,6 @@ __all__ = [
     "thin_copies",
 ]
 
-_ROLES = (IS_QUERY, IS_TARGET, BOUND)
-
 
 def knn_join(
     queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str] = ()
@@ -44,7 +42,7 @@ def knn_join(
     rows = with_roles(queries, True, False).unionByName(
         with_roles(targets.select(*by, "id", "features"), False, True), allowMissingColumns=True
     )
-    return search_groups(rows, by, search).drop(*_ROLES)
+    return search_groups(rows, by, search).drop(*ROLES)
 
 
 def _join_with_mixed_ids(
@@ -71,9 +69,9 @@ def knn_lookup(
     queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str] = ()
 ) -> DataFrame:
     """``knn_join`` for targets that are usually few: no shuffle while they can be broadcast."""
-    found = match_by_broadcast(queries.withColumn(BOUND, F.lit(math.inf)), targets, by, search)
+    found = match_by_broadcast(with_roles(queries, True, False), targets, by, search)
     if found is not None:
-        return found.drop(BOUND)
+        return found.drop(*ROLES)
     return materialize(knn_join(queries, materialize(targets, "targets"), search, by), "nearest")
 
 
@@ -83,20 +81,23 @@ def knn_self_join(
     by: Sequence[str] = (),
     include_self: bool = False,
     only: Column | None = None,
+    enough: float | Column = 0.0,
 ) -> DataFrame:
     """Each point with its nearest points in the same table.
 
     An equal vector under another id always counts, at distance 0; the point itself counts only
     with ``include_self``. ``only`` restricts which points are returned, not which can be found.
+    A point stops looking once it has k points within ``enough``, whether they are nearest or not.
     """
-    rows = with_roles(points, True if only is None else F.coalesce(only, F.lit(False)), True)
+    asks = True if only is None else F.coalesce(only, F.lit(False))
+    rows = with_roles(points, asks, True, enough=enough)
     if include_self:
-        return search_groups(rows, by, search).drop(*_ROLES)
+        return search_groups(rows, by, search).drop(*ROLES)
     others = {"distances": F.slice("distances", 2, search.k)}
     if search.with_ids:
         others["neighbor_ids"] = F.slice(F.array_remove("neighbor_ids", F.col("id")), 1, search.k)
     with_self = search_groups(rows, by, replace(search, k=search.k + 1))
-    return with_self.withColumns(others).drop(*_ROLES)
+    return with_self.withColumns(others).drop(*ROLES)
 
 
 def knn_across(
@@ -112,17 +113,7 @@ def knn_across(
     saves most of the work for a point that already has a list to merge them into.
     """
     bound = math.inf if within is None else F.coalesce(within, F.lit(math.inf))
-    rows = with_roles(points, True, True, bound)
-    load = estimate_load(rows, by)
-    if load.fits:
-        return match_by_shuffle(rows, by, search, load, across=side).drop(*_ROLES)
-
-    # Each side needs its own tiles, so a point goes in twice: as a query and as a target.
-    asks = F.col(IS_QUERY)
-    twice = rows.withColumn(IS_QUERY, F.explode(F.lit([True, False]))).withColumns(
-        {IS_TARGET: ~asks, "_target_side": F.col(side) != asks}
-    )
-    return search_groups(twice, [*by, "_target_side"], search).drop("_target_side", *_ROLES)
+    return search_across(with_roles(points, True, True, bound), by, side, search).drop(*ROLES)
 
 
 def thin_copies(targets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:

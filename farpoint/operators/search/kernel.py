@@ -48,9 +48,24 @@ class Search:
         if self.k < 1 or not 0 <= self.slack < math.inf:
             raise ValueError(f"need k >= 1 and a finite slack >= 0, got {self.k} and {self.slack}")
 
-    def radius(self, kth: np.ndarray) -> np.ndarray:
+    def radius(self, kth: np.ndarray, enough: np.ndarray) -> np.ndarray:
         """The distance below which a target still matters, given the k-th distance so far."""
-        return np.nextafter(kth, np.inf) if self.settle_ties else kth / (1 + self.slack)
+        if self.settle_ties:
+            return np.nextafter(kth, np.inf)
+        return np.where(kth > enough, kth / (1 + self.slack), 0)
+
+
+class Queries(NamedTuple):
+    """Vectors that look for neighbours.
+
+    Attributes:
+        bounds: for each, the distance beyond which targets are of no use to it.
+        enough: for each, the k-th distance at which it stops looking for nearer targets.
+    """
+
+    vectors: np.ndarray
+    bounds: np.ndarray
+    enough: np.ndarray
 
 
 class Matches(NamedTuple):
@@ -120,9 +135,10 @@ class BoxIndex:
             elif node - self.first_leaf < self.count:
                 yield node - self.first_leaf, active
 
-    def match(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[Matches]:
+    def match(self, queries: Queries) -> Iterator[Matches]:
         """Every box that may hold a target nearer than the query's bound."""
-        for box, active in self.walk(queries, self.search.radius(bounds)):
+        radii = self.search.radius(queries.bounds, queries.enough)
+        for box, active in self.walk(queries.vectors, radii):
             yield Matches(active, np.full(active.size, box), np.zeros(active.size))
 
 
@@ -143,16 +159,17 @@ class PointIndex:
             highs = np.maximum.reduceat(self.targets, self.edges[:-1], axis=1)
             self.leaves = BoxIndex(np.vstack([lows, highs]), search)
 
-    def match(self, queries: np.ndarray, bounds: np.ndarray) -> Iterator[Matches]:
+    def match(self, queries: Queries) -> Iterator[Matches]:
         """Up to k targets per query, nearest first; those within its bound are the true nearest."""
-        homes = self._homes(queries)
+        homes = self._homes(queries.vectors)
         # Queries that meet the same leaves should lie together in memory.
         by_home = np.argsort(homes, kind="stable")
-        queries = _narrowed(queries, self.search.metric).take(by_home, axis=1)
-        radii = self.search.radius(bounds[by_home])
-        best = np.full((by_home.size, self.k), np.inf, np.result_type(queries, self.targets))
+        vectors = _narrowed(queries.vectors, self.search.metric).take(by_home, axis=1)
+        enough = queries.enough[by_home]
+        radii = self.search.radius(queries.bounds[by_home], enough)
+        best = np.full((by_home.size, self.k), np.inf, np.result_type(vectors, self.targets))
         owners = np.full(best.shape, self.order.size)
-        for members, active, distances in self._candidates(queries, homes[by_home], radii):
+        for members, active, distances in self._candidates(vectors, homes[by_home], radii):
             merged = np.concatenate([best[active], distances], axis=1)
             if self.search.with_ids:
                 rivals = np.hstack([owners[active], np.broadcast_to(members, distances.shape)])
@@ -161,7 +178,7 @@ class PointIndex:
                 merged.sort(axis=1)
             best[active] = merged[:, : self.k]
             kth = merged[:, self.k - 1].astype(float)
-            radii[active] = np.minimum(radii[active], self.search.radius(kth))
+            radii[active] = np.minimum(radii[active], self.search.radius(kth, enough[active]))
         yield Matches(by_home.repeat(self.k), owners.ravel(), best.ravel())
 
     def _homes(self, queries: np.ndarray) -> np.ndarray:

@@ -15,10 +15,12 @@ from farpoint.limits import Limits
 from farpoint.operators import skew
 from farpoint.operators.skew import KEY
 
-# A row may be a query, a target or both. Targets beyond its bound are of no use to a query.
+# A row may be a query, a target or both; ``kernel.Queries`` explains the other two columns.
 IS_QUERY = "_is_query"
 IS_TARGET = "_is_target"
 BOUND = "_bound"
+ENOUGH = "_enough"
+ROLES = (IS_QUERY, IS_TARGET, BOUND, ENOUGH)
 # Marks the extra copies of a target that the slices of a hot group get.
 IS_COPY = "_is_copy"
 
@@ -28,10 +30,14 @@ _MIN_SLICE_QUERIES = 2_048
 
 
 def with_roles(
-    rows: DataFrame, query: bool | Column, target: bool | Column, bound: float | Column = math.inf
+    rows: DataFrame,
+    query: bool | Column,
+    target: bool | Column,
+    bound: float | Column = math.inf,
+    enough: float | Column = 0.0,
 ) -> DataFrame:
     """Mark which rows look for neighbours and which can be found."""
-    return rows.withColumns({IS_QUERY: F.lit(query), IS_TARGET: F.lit(target), BOUND: F.lit(bound)})
+    return rows.withColumns(dict(zip(ROLES, map(F.lit, (query, target, bound, enough)))))
 
 
 @dataclass(frozen=True)
@@ -58,12 +64,17 @@ class Load:
         return self.most_targets <= self.limits.tile_rows
 
 
+def sample(rows: DataFrame, stride: int) -> DataFrame:
+    """About one row in ``stride``; the vector is hashed too, as groups may use the same ids."""
+    return rows.where(skew.one_in(stride, "id", "features"))
+
+
 def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     """Count a sample by group. A costly group column is only computed for that sample."""
     limits = Limits.of(rows)
     stride = max(1, limits.tile_rows // _SAMPLES_PER_TILE)
     groups = (
-        rows.where(skew.one_in(stride))
+        sample(rows, stride)
         .groupBy(skew.group_key(by).alias(KEY))
         .agg(
             (F.count("*") * stride).alias("rows"),
@@ -118,12 +129,12 @@ def _heavy_groups(load: Load, tasks: int) -> pa.Table:
     limits = load.limits
     # Every slice costs a copy of the targets, so slice no finer than the cores can make use of.
     shares = min(tasks, _MAX_HEAVY_GROUPS, max(2 * limits.cores, load.rows // limits.task_rows))
-    least_queries = min(_MIN_SLICE_QUERIES, limits.tile_rows)
-    slice_queries = max(load.queries / shares, least_queries)
+    slice_queries = max(load.queries / shares, min(_MIN_SLICE_QUERIES, limits.tile_rows))
+    heavy_rows = max(load.rows / tasks / 3, limits.tile_rows / 8)
 
     sizes, queries = (load.heaviest[name].to_numpy() for name in ("rows", "queries"))
     slices = np.maximum(1, np.rint(queries / slice_queries)).astype(np.int32)
-    is_heavy = (slices > 1) | (sizes >= max(load.rows / tasks / 3, least_queries))
+    is_heavy = (slices > 1) | (sizes >= heavy_rows)
     slices = slices[is_heavy]
     first_tasks = np.cumsum(slices, dtype=np.int32) - slices
     keys = load.heaviest[KEY].filter(is_heavy)

@@ -7,6 +7,7 @@ Spark rows: a task compares them in NumPy and hands back one short list per quer
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -21,10 +22,19 @@ from farpoint.operators.search.kernel import (
     BoxIndex,
     Matches,
     PointIndex,
+    Queries,
     Search,
     positions_by_value,
 )
-from farpoint.operators.search.load import BOUND, IS_COPY, IS_QUERY, IS_TARGET, Load, distribute
+from farpoint.operators.search.load import (
+    BOUND,
+    ENOUGH,
+    IS_COPY,
+    IS_QUERY,
+    IS_TARGET,
+    Load,
+    distribute,
+)
 from farpoint.operators.skew import KEY
 
 IndexType = type[PointIndex] | type[BoxIndex]
@@ -41,27 +51,25 @@ def match_by_broadcast(
     table = skew.collect_if_small(targets.select(skew.group_key(by).alias(KEY), "id", "features"))
     if table is None:
         return None
-    table = table.sort_by([("id", "descending")])
-    ids = table["id"].combine_chunks()
-    target_vectors = _Vectors(table["features"].combine_chunks())
-    indexes = {
-        key: (index_type(target_vectors.at(members), search), members)
-        for key, members in _positions_by_key(table[KEY].combine_chunks())
-    }
+    ordered = table.sort_by([("id", "descending")])
+    target_keys, target_ids, target_features = (c.combine_chunks() for c in ordered.columns)
     fields = _result_fields(search, targets.schema["id"].dataType)
 
     # Spark ships a large closure as a broadcast variable, once per executor.
     @F.arrow_udf(StructType(fields))
-    def match(keys: pa.Array, features: pa.Array, bounds: pa.Array) -> pa.Array:
-        vectors, limits = _Vectors(features), bounds.to_numpy()
-        lists = _MatchLists(len(keys), ids if search.with_ids else None)
-        for key, asking in _positions_by_key(keys):
-            if key in indexes:
-                index, members = indexes[key]
-                lists.add(index.match(vectors.at(asking), limits[asking]), asking, members)
-        return pa.StructArray.from_arrays(lists.columns(), [field.name for field in fields])
-
-    matched = queries.withColumn("_match", match(skew.group_key(by), "features", BOUND))
+    def match(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        members, target_vectors = dict(_positions_by_key(target_keys)), _Vectors(target_features)
+        index_of = cache(lambda key: index_type(target_vectors.at(members[key]), search))
+        for keys, features, bounds, enough in batches:
+            vectors = _Vectors(features)
+            lists = _MatchLists(len(keys), target_ids if search.with_ids else None)
+            for key, asking in _positions_by_key(keys):
+                if key in members:
+                    found = index_of(key).match(vectors.queries(asking, bounds, enough))
+                    lists.add(found, asking, members[key])
+            yield pa.StructArray.from_arrays(lists.columns(), [field.name for field in fields])
+
+    matched = queries.withColumn("_match", match(skew.group_key(by), "features", BOUND, ENOUGH))
     return matched.select("*", "_match.*").drop("_match")
 
 
@@ -85,11 +93,11 @@ def match_by_shuffle(
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page in _pages(batches, page_queries):
-            vectors, bounds = _Vectors(page["features"]), page[BOUND].to_numpy()
+            vectors, bounds, enough = _Vectors(page["features"]), page[BOUND], page[ENOUGH]
             lists = _MatchLists(page.num_rows, page["id"] if search.with_ids else None)
             for asking, members in _searches(page, across):
                 index = index_type(vectors.at(members), search)
-                lists.add(index.match(vectors.at(asking), bounds[asking]), asking, members)
+                lists.add(index.match(vectors.queries(asking, bounds, enough)), asking, members)
             answered = pa.record_batch(page.select(passed).columns + lists.columns(), names=names)
             yield answered.filter(pc.invert(page[IS_COPY]) if keep_targets else page[IS_QUERY])
 
@@ -170,6 +178,10 @@ class _Vectors:
             raise ValueError("vectors that are compared must have the same, nonzero length")
         return self.values[self.starts[rows] + np.arange(widths[0])[:, None]]
 
+    def queries(self, rows: np.ndarray, bounds: pa.Array, enough: pa.Array) -> Queries:
+        """These rows as queries, given two more columns of the same batch."""
+        return Queries(self.at(rows), bounds.to_numpy()[rows], enough.to_numpy()[rows])
+
 
 class _MatchLists:
     """Gathers the matches of many groups into Arrow columns with one list per row."""

@@ -18,6 +18,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,16 +27,20 @@ from farpoint.operators import skew
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
 from farpoint.operators.search.load import (
     BOUND,
+    ENOUGH,
     IS_QUERY,
     IS_TARGET,
+    ROLES,
     Load,
     estimate_load,
+    sample,
     with_roles,
 )
 from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle
 from farpoint.sources.scratch import materialize
 
 _SAMPLES_PER_CUT = 64
+_BYTES_PER_CUT = 20
 
 
 def search_groups(
@@ -52,17 +57,42 @@ def search_groups(
 
     was_cut = F.col(tile).isNotNull()
     kth = F.least(F.get("distances", search.k - 1), BOUND)
-    # Nothing is nearer than 0, so a mass of copies is done after the first pass.
-    may_improve = was_cut & F.col(IS_QUERY) & ((kth > 0) | search.settle_ties)
+    # A distance of 0 is always near enough, so a mass of copies is done after the first pass.
+    may_improve = was_cut & F.col(IS_QUERY) & ((kth > F.col(ENOUGH)) | search.settle_ties)
     unsettled = home.where(may_improve).withColumn(BOUND, kth)
     settled = home.where(~may_improve & (F.col(IS_QUERY) | keep_targets))
 
     targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
-    visits = with_roles(_visits(unsettled, targets, by, tile, search), True, False, F.col(BOUND))
+    visits = _visits(unsettled, targets, by, tile, search)
     away = search_groups(visits.unionByName(with_roles(targets, False, True)), [*by, tile], search)
     return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
 
+def search_across(rows: DataFrame, by: Sequence[str], side: str, search: Search) -> DataFrame:
+    """``search_groups`` for rows with both roles, each of which only finds the other ``side``."""
+    load = estimate_load(rows, by)
+    if load.fits:
+        return match_by_shuffle(rows, by, search, load, across=side)
+
+    def in_tiles(large: DataFrame) -> DataFrame:
+        # Each side needs its own tiles, so a row goes in twice: as a query and as a target.
+        asks = F.col(IS_QUERY)
+        twice = large.withColumn(IS_QUERY, F.explode(F.lit([True, False]))).withColumns(
+            {IS_TARGET: ~asks, "_target_side": F.col(side) != asks}
+        )
+        return search_groups(twice, [*by, "_target_side"], search).drop("_target_side")
+
+    oversized = load.heaviest.filter(pc.field("targets") > load.limits.tile_rows)
+    if oversized.num_rows == load.heaviest.num_rows:
+        return in_tiles(rows)
+    # Only some groups are too large, so spare the others the doubling.
+    is_large = skew.group_key(by).isin(oversized[skew.KEY].to_pylist())
+    stored = materialize(rows, "sides")
+    return in_tiles(stored.where(is_large)).unionByName(
+        search_across(stored.where(~is_large), by, side, search)
+    )
+
+
 def _with_tile(rows: DataFrame, by: list[str], tile: str, load: Load) -> DataFrame:
     """Add the tile that each row falls in; null in groups that need no cutting."""
     fan_out = load.limits.fan_out
@@ -77,7 +107,7 @@ def _with_tile(rows: DataFrame, by: list[str], tile: str, load: Load) -> DataFra
     upper = (value > median) | ((value == median) & (F.xxhash64("id") >= F.col("_hashes")[node]))
     child = F.when(node < F.size("_axes"), 2 * node + upper.cast("int")).otherwise(node)
 
-    routed = skew.lookup_join(rows, cuts, by)
+    routed = skew.lookup_join(rows, cuts, by, row_bytes=_BYTES_PER_CUT * 2**depth)
     routed = routed.withColumn(tile, F.when(F.col("_axes").isNotNull(), 1))
     for _ in range(depth):
         routed = routed.withColumn(tile, child)
@@ -88,14 +118,14 @@ def _sample_cuts(
     targets: DataFrame, by: list[str], stride: int, tile_rows: int, max_depth: int
 ) -> DataFrame:
     """For each group above ``tile_rows``, median cuts that leave at most half of that in a tile."""
-    sample = targets.where(skew.one_in(stride)).select(
-        *by, F.xxhash64("id").alias("_hash"), "features"
-    )
+    sampled = sample(targets, stride).select(*by, F.xxhash64("id").alias("_hash"), "features")
     if by:
         size = F.count("*").over(Window.partitionBy(*by)) * stride
-        sample = sample.withColumn("_size", size).where(F.col("_size") > tile_rows)
+        sampled = sampled.withColumn("_size", size).where(F.col("_size") > tile_rows)
 
     def cut(group: pa.Table) -> pa.Table:
+        if 2 * pc.count_distinct(group["_hash"]).as_py() < group.num_rows:
+            raise ValueError("ids must be unique within a group, or no cut can divide it")
         depth = min(max_depth, halvings(group.num_rows * stride, tile_rows / 2))
         group = group.sort_by("_hash")
         flat = group["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -108,13 +138,13 @@ def _sample_cuts(
         }
         return pa.table({name: group[name][:1] for name in by} | cuts)
 
-    schema = sample.select(
+    schema = sampled.select(
         *by,
         F.lit(None).cast("array<int>").alias("_axes"),
         F.lit(None).cast("array<double>").alias("_medians"),
         F.lit(None).cast("array<bigint>").alias("_hashes"),
     ).schema
-    return sample.groupBy(*by).applyInArrow(cut, schema)
+    return sampled.groupBy(*by).applyInArrow(cut, schema)
 
 
 def _tile_boxes(targets: DataFrame, by: list[str], tile: str) -> DataFrame:
@@ -143,17 +173,16 @@ def _visits(
         F.col("id").alias("_query"),
         F.hash("id").alias("id"),
         "features",
-        BOUND,
+        *ROLES,
     )
     reached = match_by_broadcast(asking, boxes, by, naming, BoxIndex)
     if reached is None:
-        rows = with_roles(asking, True, False, F.col(BOUND)).unionByName(
-            with_roles(materialize(boxes, "boxes"), False, True), allowMissingColumns=True
-        )
+        answering = with_roles(materialize(boxes, "boxes"), False, True)
+        rows = asking.unionByName(answering, allowMissingColumns=True)
         load = estimate_load(rows, by)
         reached = materialize(match_by_shuffle(rows, by, naming, load, BoxIndex), "reach")
     foreign = F.explode(F.array_remove("neighbor_ids", F.col("_home")))
-    return reached.select(*by, foreign.alias(tile), F.col("_query").alias("id"), "features", BOUND)
+    return reached.select(*by, foreign.alias(tile), F.col("_query").alias("id"), "features", *ROLES)
 
 
 def _merge_lists(home: DataFrame, away: DataFrame, by: list[str], search: Search) -> DataFrame:

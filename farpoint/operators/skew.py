@@ -13,7 +13,7 @@ from farpoint.limits import Limits
 
 KEY = "_key"
 
-_GUESSED_BYTES = {"array": 4_096, "string": 256}
+_GUESSED_BYTES = {"array": 1_024, "string": 256}
 _MAX_HOT_KEYS = 65_536
 _SAMPLES_PER_SLICE = 64
 
@@ -24,20 +24,20 @@ def group_key(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *(F.concat_ws(":", text, F.length(text)) for text in texts))
 
 
-def one_in(stride: int, row_id: str = "id") -> Column:
-    """A repeatable sample for sizing work: true for about one ``row_id`` in ``stride``."""
-    return F.pmod(F.xxhash64(row_id), F.lit(stride)) == 0
+def one_in(stride: int, *columns: str) -> Column:
+    """A repeatable sample for sizing work: about one value of ``columns`` in ``stride``."""
+    return F.pmod(F.xxhash64(*columns), F.lit(stride)) == 0
 
 
-def collect_if_small(table: DataFrame) -> pa.Table | None:
+def collect_if_small(table: DataFrame, row_bytes: int | None = None) -> pa.Table | None:
     """The rows of ``table`` if they fit the broadcast limit, else ``None``.
 
-    Every fetch has a row limit: first from a generous guess at the size of a row, then from the
-    size of the rows seen.
+    Every fetch has a row limit: first from ``row_bytes`` or else a generous guess at it, then from
+    the size of the rows seen.
     """
     budget = Limits.of(table).broadcast_bytes
-    row_bytes = sum(_GUESSED_BYTES.get(field.dataType.typeName(), 16) for field in table.schema)
-    limit = budget // row_bytes + 1
+    guess = sum(_GUESSED_BYTES.get(field.dataType.typeName(), 16) for field in table.schema)
+    limit = budget // (row_bytes or guess) + 1
     while (rows := table.limit(limit).toArrow()).nbytes <= budget:
         if rows.num_rows < limit:
             return rows
@@ -86,16 +86,20 @@ def cluster_by(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str = "id"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    row_id: str = "id",
+    row_bytes: int | None = None,
 ) -> DataFrame:
     """Left join to a table with one row per key, in which null keys match each other.
 
     A small ``lookup`` is broadcast. A large one is shuffled, with the rows of hot keys spread over
-    many tasks by ``row_id``.
+    many tasks by ``row_id``. Give ``row_bytes`` if the rows of ``lookup`` are unusually large.
     """
     keyed = rows.withColumn(KEY, group_key(on))
     lookup = lookup.withColumn(KEY, group_key(on)).drop(*on)
-    small = collect_if_small(lookup)
+    small = collect_if_small(lookup, row_bytes)
     if small is not None:
         local = rows.sparkSession.createDataFrame(small, lookup.schema)
         return keyed.join(F.broadcast(local), KEY, "left").drop(KEY)

@@ -1,9 +1,8 @@
-"""Scores against the whole table, or a whole group: exact, or within a guaranteed error."""
+"""Exact scores: against the whole table, or a whole group."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,18 +33,6 @@ def detect_exact(
     return store_and_classify(score_exact(points, settings, by, include_self), settings, by)
 
 
-def score_approximately(
-    points: DataFrame, slack: float, settings: Settings = Settings(), with_ids: bool = False
-) -> DataFrame:
-    """Like ``score_exact``, but every ``ia`` may be up to ``1 + slack`` times the exact score.
-
-    The distances are true distances to real points. The search merely skips every region that
-    could improve a list by no more than that factor, which saves most visits to other tiles.
-    """
-    search = replace(settings.search, slack=slack, with_ids=with_ids)
-    return score(knn_self_join(points, search), settings.metric)
-
-
 def top_outliers(points: DataFrame, count: int, settings: Settings = Settings()) -> DataFrame:
     """A short report: ``id``, ``score_rank`` and ``ia`` of the ``count`` highest exact scores."""
     top = score_exact(points, settings).orderBy(F.desc("ia"), "id").limit(count)

@@ -10,10 +10,9 @@ from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN
 from farpoint.jobs import detection, experiments
 from farpoint.operators.features import unambiguous_points, usable_rows
 from farpoint.operators.sampling import split_weighted
-from farpoint.plans import exact, peeling, pivot
-from farpoint.plans.classification import store_and_classify
+from farpoint.plans import approximate, exact, peeling, pivot
 from farpoint.queries import inputs
-from farpoint.settings import PivotSettings, Settings
+from farpoint.settings import PivotSettings
 from farpoint.sources.csv_files import read_result, write_result
 from farpoint.sources.scratch import materialize, scratch_path
 from farpoint.sources.tables import read_table, spread
@@ -120,10 +119,10 @@ def top_outliers_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_knn_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Neighbours for every wide reading whose score is sure to be within 10% of the exact one."""
     points = inputs.stored_wide_points(spark, sf_dir)
-    return exact.score_approximately(points, 0.1, with_ids=True).select("id", "neighbor_ids", "ia")
+    scored = approximate.score_approximately(points, 0.1, with_ids=True)
+    return scored.select("id", "neighbor_ids", "ia")
 
 
 def approx_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nearly the classes of ``detect_exact``, from a search that skips marginal regions."""
-    scored = exact.score_approximately(inputs.stored_history(spark, sf_dir), 0.25)
-    return store_and_classify(scored.select("id", "ia"), Settings()).select("id", "classification")
+    """Nearly the classes of ``detect_exact``, without searching crowded regions to the end."""
+    return approximate.detect_approximately(inputs.stored_history(spark, sf_dir)).drop("threshold")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farpoint.queries import inputs
 from farpoint.queries.inputs import BANDS
 from farpoint.sources.scratch import materialize, scratch_path
-from farpoint.sources.tables import read_table
+from farpoint.sources.tables import read_table, spread
 from farpoint.streaming import online
 from farpoint.streaming.admission import AdmissionGate
 from farpoint.streaming.cell_counts import CellCounter
@@ -71,12 +71,12 @@ def detect_movement_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each bank movement's exact score when it arrived and at the end, and its final class."""
     detector = MovementDetector(spark, scratch_path(spark, "job"))
     archive = read_table(spark, sf_dir, "bank_movements")
-    backfill(detector, archive.select(*detector.feed_schema.names))
+    backfill(detector, spread(archive.select(*detector.feed_schema.names)))
     return detector.result().drop("features")
 
 
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "point_feed")
+    return spread(read_table(spark, sf_dir, "point_feed"))
 
 
 def _detect_online(spark: SparkSession, sf_dir: str, *logs: online.Log) -> OnlineDetector:

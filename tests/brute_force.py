@@ -32,7 +32,7 @@ def euclidean(a, b):
 
 def transaction(a, b):
     gap = abs(a[1] - b[1])
-    return 0.2 * abs(a[0] - b[0]) + (0.0 if gap <= 50 else 0.8 if gap >= 2000 else 0.4)
+    return (abs(a[0] - b[0]) + (0 if gap <= 50 else 4 if gap >= 2000 else 2)) / 5
 
 
 def id_hash(purpose, key, seed=SEED):

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN, METRICS
 from farpoint.operators.cells import assign_cells
-from farpoint.plans import centres, exact, sweeps, two_phase
+from farpoint.plans import approximate, centres, exact, sweeps, two_phase
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.peeling import peel_outliers
 from farpoint.plans.pivot import detect_pivot
-from farpoint.settings import PivotSettings, TwoPhaseSettings
+from farpoint.settings import PivotSettings, Settings, TwoPhaseSettings
+from farpoint.sources.scratch import materialize
 from tests import brute_force
 from tests.frames import by_id, frame, points_frame, tuples
 
@@ -179,7 +180,7 @@ def test_approximate_scores_are_bounded_true_and_repeatable(spark, set_limits):
     set_limits(tileRows=32)
     table = points_frame(spark, POINTS)
     found, reordered = (
-        by_id(exact.score_approximately(rows, 0.1, with_ids=True), "ia", "neighbor_ids")
+        by_id(approximate.score_approximately(rows, 0.1, with_ids=True), "ia", "neighbor_ids")
         for rows in (table, table.orderBy(F.hash("id")))
     )
     assert found == reordered
@@ -189,6 +190,24 @@ def test_approximate_scores_are_bounded_true_and_repeatable(spark, set_limits):
         assert rough == sum(brute_force.manhattan(POINTS[key], POINTS[other]) for other in ids)
 
 
+@pytest.mark.parametrize("sigmas", [3, 0])
+def test_approximate_classes_are_exact_for_a_nearly_exact_threshold(spark, set_limits, sigmas):
+    set_limits(tileRows=8_000)
+    table = materialize(points_frame(spark, brute_force.awkward_points(20_000)), "points")
+    true = exact.detect_exact(table, Settings(sigmas=sigmas))
+    result = approximate.detect_approximately(table, Settings(sigmas=sigmas), 0.1, min_audit_rows=0)
+    threshold = result.first().threshold
+    assert threshold == pytest.approx(true.first().threshold, rel=0.02)
+    assert result.count() == 20_000
+    assert anomalies(result) == {key for key, ia in by_id(true, "ia").items() if ia > threshold}
+
+
+@pytest.mark.parametrize("points", [{}, {1: [0]}, dict.fromkeys(range(9), [1])])
+def test_approximate_detection_without_any_spread(spark, points):
+    result = approximate.detect_approximately(points_frame(spark, points))
+    assert by_id(result, "classification") == dict.fromkeys(points, "normal")
+
+
 def test_peeling_finds_the_hidden_outlier_and_then_stops(spark):
     table = points_frame(spark, GRID | {13: [5_000, 5_000]})
     peeled = peel_outliers(table, 5, PivotSettings(k=2, pivot_fraction=0))

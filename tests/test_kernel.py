@@ -4,13 +4,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farpoint.functions.distances import MANHATTAN, METRICS, TRANSACTION, Metric
-from farpoint.operators.search.kernel import BoxIndex, PointIndex, Search, median_cuts
+from farpoint.operators.search.kernel import BoxIndex, PointIndex, Queries, Search, median_cuts
 from tests import brute_force
 
 
-def find(queries, targets, search, bounds=None):
-    bounds = np.full(len(queries), np.inf) if bounds is None else bounds
-    (matches,) = PointIndex(targets.T, search).match(queries.T, bounds)
+def find(queries, targets, search, bound=np.inf, enough=0.0):
+    asking = Queries(queries.T, np.full(len(queries), bound), np.full(len(queries), enough))
+    (matches,) = PointIndex(targets.T, search).match(asking)
     order = np.argsort(matches.queries, kind="stable").reshape(len(queries), -1)
     return matches.distances[order].tolist(), matches.targets[order].tolist()
 
@@ -68,13 +68,21 @@ def test_slack_bounds_every_distance(cloud, slack):
 
 def test_distances_below_the_bound_are_complete():
     queries, targets = np.random.default_rng(0).normal(size=(2, 500, 3))
-    found, _ = find(queries, targets, Search(5, MANHATTAN), np.full(500, 0.6))
+    found, _ = find(queries, targets, Search(5, MANHATTAN), bound=0.6)
     exact, _ = find(queries, targets, Search(5, MANHATTAN))
     assert [[d for d in row if d < 0.6] for row in found] == [
         [d for d in row if d < 0.6] for row in exact
     ]
 
 
+def test_only_lists_that_end_near_enough_may_be_inexact():
+    queries, targets = np.random.default_rng(0).normal(size=(2, 500, 3))
+    found, _ = find(queries, targets, Search(5, MANHATTAN), enough=0.8)
+    exact, _ = find(queries, targets, Search(5, MANHATTAN))
+    assert found != exact
+    assert all(rough == true or rough[-1] <= 0.8 for rough, true in zip(found, exact))
+
+
 def test_a_distance_that_is_not_monotone_is_searched_in_full():
     def around_the_clock(a, b):
         gap = np.abs(a[0] - b[0])
@@ -106,9 +114,8 @@ def test_copies_are_halved_by_position():
 
 def test_boxes_within_reach_when_their_number_is_no_power_of_two():
     boxes = np.array([[0.0, 10.0, 20.0], [5.0, 15.0, 25.0]])
-    matches = BoxIndex(boxes, Search(1, MANHATTAN)).match(
-        np.array([[7.0, 7.0, 30.0]]), np.array([3.0, 3.5, np.inf])
-    )
+    queries = Queries(np.array([[7.0, 7.0, 30.0]]), np.array([3.0, 3.5, np.inf]), np.zeros(3))
+    matches = BoxIndex(boxes, Search(1, MANHATTAN)).match(queries)
     pairs = sorted((q, t) for found in matches for q, t in zip(found.queries, found.targets))
     assert pairs == [(0, 0), (1, 0), (1, 1), (2, 0), (2, 1), (2, 2)]
 

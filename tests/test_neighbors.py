@@ -73,15 +73,18 @@ def test_no_targets_give_empty_lists_and_no_queries_no_rows(spark, join):
     assert join(none, one, FIVE).count() == 0
 
 
-@pytest.mark.parametrize("tile_rows", [32, 500])
-def test_across_sides(spark, set_limits, tile_rows):
+@pytest.mark.parametrize("tile_rows", [16, 60, 500])
+def test_across_sides_when_all_some_or_no_groups_need_tiles(spark, set_limits, tile_rows):
     set_limits(tileRows=tile_rows)
-    table = points_frame(spark, POINTS).withColumn("late", F.col("id") >= 100)
-    expected = {
-        key: brute_force.nearest(v, [w for o, w in POINTS.items() if (o < 100) != (key < 100)], 5)
-        for key, v in POINTS.items()
+    table = points_frame(spark, POINTS).selectExpr("*", "id >= 100 AS late", "id % 5 = 0 AS cell")
+
+    def opposite(key):
+        mates = (other for other in POINTS if (other % 5 == 0) == (key % 5 == 0))
+        return [POINTS[other] for other in mates if (other >= 100) != (key >= 100)]
+
+    assert by_id(neighbors.knn_across(table, "late", FIVE, ["cell"]), "distances") == {
+        key: brute_force.nearest(vector, opposite(key), 5) for key, vector in POINTS.items()
     }
-    assert by_id(neighbors.knn_across(table, "late", FIVE), "distances") == expected
 
 
 def test_groups_that_span_arrow_batches_and_pages(spark, set_limits):
@@ -118,6 +121,13 @@ def test_thinning_keeps_k_copies_of_each_vector(spark):
     assert set(by_id(neighbors.thin_copies(points, 2), "features")) == {1, 2, 4}
 
 
+def test_a_mass_of_rows_with_one_id_is_an_error_not_an_endless_cut(spark, set_limits):
+    set_limits(tileRows=16)
+    copies = spark.range(100).selectExpr("1L AS id", "array(0D) AS features")
+    with pytest.raises(Exception, match="ids must be unique"):
+        neighbors.knn_self_join(copies, FIVE)
+
+
 def test_vectors_of_unequal_length_are_an_error(spark):
     with pytest.raises(PythonException, match="same, nonzero length"):
         neighbors.knn_self_join(points_frame(spark, {1: [0], 2: [0, 1]}), FIVE).collect()
