@@ -63,7 +63,7 @@ def search_groups(
     settled = home.where(~may_improve & (F.col(IS_QUERY) | keep_targets))
 
     targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
-    visits = _visits(unsettled, targets, by, tile, search)
+    visits = _visits(unsettled.withColumn(IS_TARGET, F.lit(False)), targets, by, tile, search)
     away = search_groups(visits.unionByName(with_roles(targets, False, True)), [*by, tile], search)
     return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
