@@ -6,14 +6,18 @@ expression for tables of pairs. Both add coordinates from left to right, so they
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farpoint.functions import screens
+
 # The rounded Euclidean distance and the scores of bank movements keep this many decimals.
 DECIMALS = 9
 
@@ -35,8 +39,10 @@ class Metric:
             it is known. Only ``pairwise_distances`` needs it.
         monotone: true if moving one coordinate away from the other vector never shortens the
             distance. A search can then skip far regions; otherwise it compares every pair.
-        additive: true if it only adds up or compares coordinate gaps, and so never rounds on
-            coarse data.
+        screen: a cheap estimate from queries, targets and radii that spares most calls of
+            ``arrays``; it returns ``None`` for vectors that it cannot handle.
+        band: gives a vector column a key such that vectors with one key are at distance 0, and
+            the nearest of them, from anywhere, are the first or the last in sort order.
         score_decimals: decimals that sums of distances are rounded to, for a distance with few
             possible values whose equal sums must tie exactly.
     """
@@ -45,7 +51,8 @@ class Metric:
     arrays: Callable[[np.ndarray, np.ndarray], np.ndarray]
     column: Callable[[Column, Column, int | None], Column] | None = None
     monotone: bool = False
-    additive: bool = False
+    screen: Callable[[np.ndarray, np.ndarray, np.ndarray], screens.Estimates | None] | None = None
+    band: Callable[[Column], Column] | None = None
     score_decimals: int | None = None
 
 
@@ -69,12 +76,6 @@ def _gaps(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.abs(gaps, out=gaps)
 
 
-def _manhattan(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    gaps = _gaps(a, b)
-    # The search passes 32-bit floats only where sums are exact in any order.
-    return gaps.sum(axis=0) if gaps.dtype == np.float32 else add_in_order(gaps)
-
-
 def _euclidean(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     gaps = a - b
     return np.sqrt(add_in_order(np.square(gaps, out=gaps)))
@@ -94,25 +95,27 @@ def _euclidean_column(a: Column, b: Column, width: int | None) -> Column:
 
 MANHATTAN = Metric(
     "manhattan",
-    arrays=_manhattan,
+    arrays=lambda a, b: add_in_order(_gaps(a, b)),
     column=lambda a, b, width: _fold_gaps(a, b, width, lambda total, gap: total + gap),
     monotone=True,
-    additive=True,
+    screen=screens.on_grid,
 )
 CHEBYSHEV = Metric(
     "chebyshev",
     arrays=lambda a, b: _gaps(a, b).max(axis=0),
     column=lambda a, b, width: _fold_gaps(a, b, width, lambda most, gap: F.greatest(most, gap)),
     monotone=True,
-    additive=True,
 )
 EUCLIDEAN = Metric(
     "euclidean",
     arrays=lambda a, b: np.floor(_euclidean(a, b) * 10.0**DECIMALS + 0.5) / 10.0**DECIMALS,
     column=lambda a, b, width: round_half_up(_euclidean_column(a, b, width), DECIMALS),
     monotone=True,
+    screen=screens.by_dot_product,
+)
+EUCLIDEAN_RAW = Metric(
+    "euclidean_raw", _euclidean, _euclidean_column, monotone=True, screen=screens.by_dot_product
 )
-EUCLIDEAN_RAW = Metric("euclidean_raw", _euclidean, _euclidean_column, monotone=True)
 
 METRICS = {metric.name: metric for metric in (MANHATTAN, EUCLIDEAN, CHEBYSHEV, EUCLIDEAN_RAW)}
 
@@ -127,21 +130,34 @@ def transaction_metric(
     """
     if not 0 <= near < far or day_weight < 0 or amount_weight < 0:
         raise ValueError("bands must satisfy 0 <= near < far, and weights must not be negative")
-    # Counting in whole billionths makes 3 * 0.2 and 0.2 + 0.4 the same double as 0.6.
-    unit = 10.0**DECIMALS
-    day_cost, band_cost = (float(round(w * unit)) for w in (day_weight, amount_weight / 2))
+    # Counting in whole fifths makes 3 * 0.2 and 0.2 + 0.4 the same double as 0.6.
+    weights = Fraction(str(day_weight)), Fraction(str(amount_weight)) / 2
+    unit = math.lcm(*(weight.denominator for weight in weights))
+    day_cost, step_cost = (float(weight * unit) for weight in weights)
 
     def arrays(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         days, amount = _gaps(a, b)
-        bands = np.add(amount > near, amount >= far, dtype=np.int8)
-        return (days * day_cost + bands * band_cost) / unit
+        steps = np.add(amount > near, amount >= far, dtype=np.int8)
+        return (days * day_cost + steps * step_cost) / float(unit)
 
     def column(a: Column, b: Column, _width: int | None) -> Column:
         days, amount = F.abs(a[0] - b[0]), F.abs(a[1] - b[1])
-        bands = (amount > near).cast("int") + (amount >= far).cast("int")
-        return (days * day_cost + bands * band_cost) / unit
-
-    return Metric("transaction", arrays, column, monotone=True, score_decimals=DECIMALS)
+        steps = (amount > near).cast("int") + (amount >= far).cast("int")
+        return (days * day_cost + steps * step_cost) / float(unit)
+
+    def band(vector: Column) -> Column:
+        # Dividing by a power of two never rounds, and adding 0 turns -0 into 0.
+        width = 2.0 ** (math.frexp(near)[1] - 1)
+        return F.struct(vector[0].alias("day"), (F.rint(vector[1] / width) + 0.0).alias("amount"))
+
+    return Metric(
+        "transaction",
+        arrays,
+        column,
+        monotone=True,
+        band=band if near >= 1 else None,
+        score_decimals=DECIMALS,
+    )
 
 
 TRANSACTION = transaction_metric()

@@ -22,6 +22,22 @@ def smallest(distances: Column, k: int) -> Column:
     return F.slice(F.sort_array(distances), 1, k)
 
 
+def nearest_entries(entries: Column, k: int) -> dict[str, Column]:
+    """The lists ``distances`` and ``neighbor_ids`` of the ``k`` nearest of some zipped entries.
+
+    Of equally near entries, the one with the greater id comes first.
+    """
+
+    def by_closeness(entry: Column) -> Column:
+        return F.struct((-entry["distances"]).alias("closeness"), entry["neighbor_ids"].alias("id"))
+
+    nearest = F.slice(F.sort_array(F.transform(entries, by_closeness), asc=False), 1, k)
+    return {
+        "distances": F.transform(nearest["closeness"], lambda closeness: -closeness),
+        "neighbor_ids": nearest["id"],
+    }
+
+
 def mean_score(score: Column) -> Column:
     """Aggregate: the mean, held within the scores' range so that equal scores never exceed it."""
     return F.least(F.greatest(F.avg(score), F.min(score)), F.max(score))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from farpoint.jobs.datasets import Dataset
 from farpoint.jobs.detection import update_result
 from farpoint.operators.evaluation import quality_metrics
 from farpoint.operators.sampling import sample_fraction, split_weighted
+from farpoint.parallel import side_by_side
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.two_phase import detect_two_phase
 from farpoint.settings import PivotSettings, TwoPhaseSettings
@@ -55,17 +57,22 @@ def run_samples(
     folder: str,
     settings: TwoPhaseSettings = TwoPhaseSettings(),
     fractions: Sequence[float] = DEFAULT_FRACTIONS,
+    parallelism: int = 1,
 ) -> DataFrame:
-    """Run the two-phase detector from nothing on nested samples, one line per ``fraction``."""
+    """Run the two-phase detector from nothing on nested samples, one line per ``fraction``.
+
+    With a ``parallelism`` above 1 the runs overlap, and ``seconds`` is the wait for each.
+    """
     points = dataset.points(spark)
-    lines = []
-    for fraction in fractions:
-        with scratch_scope(spark):
-            started = time.perf_counter()
-            sample = sample_fraction(points, fraction, settings.seed)
-            write_result(detect_two_phase(sample, settings), folder)
+    samples = (sample_fraction(points, fraction, settings.seed) for fraction in fractions)
+    runs = [partial(detect_two_phase, sample, settings) for sample in samples]
+    lines, started = [], time.perf_counter()
+    with scratch_scope(spark):
+        for result, fraction in zip(side_by_side(spark, runs, parallelism), fractions):
+            write_result(result, folder)
             saved = read_result(spark, folder, with_distances=False)
             lines.append(_line(saved, points, started, fraction=float(fraction)))
+            started = time.perf_counter()
     return spark.createDataFrame(pa.concat_tables(lines))
 
 
@@ -74,24 +81,34 @@ def online_versus_two_phase(
     online: PivotSettings = PivotSettings(),
     two_phase: TwoPhaseSettings = TwoPhaseSettings(),
     batches: int = DEFAULT_BATCHES,
+    parallelism: int = 1,
 ) -> DataFrame:
     """Is folding a batch in as good as starting over? One line per ``batch_no`` and ``detector``.
 
     After each batch, ``online`` has updated its result and ``two_phase`` has been run from nothing
-    on the same points. Nothing is saved.
+    on the same points. Nothing is saved. To compare ``seconds``, leave ``parallelism`` at 1.
     """
     spark = points.sparkSession
-    points = split_weighted(points, batches, online.seed)
-    lines, history = [], None
-    for number in range(batches):
-        started = time.perf_counter()
-        history = detect_incremental(history, points.where(F.col("batch_no") == number), online)
-        lines.append(_line(history, points, started, batch_no=number, detector="online"))
+    points, batch_no = split_weighted(points, batches, online.seed), F.col("batch_no")
+
+    def fold_in_all() -> pa.Table:
+        lines, history = [], None
+        with scratch_scope(spark):
+            for number in range(batches):
+                started = time.perf_counter()
+                history = detect_incremental(history, points.where(batch_no == number), online)
+                lines.append(_line(history, points, started, batch_no=number, detector="online"))
+        return pa.concat_tables(lines)
+
+    def start_over(number: int) -> pa.Table:
         with scratch_scope(spark):
             started = time.perf_counter()
-            result = detect_two_phase(points.where(F.col("batch_no") <= number), two_phase)
-            lines.append(_line(result, points, started, batch_no=number, detector="two_phase"))
-    return spark.createDataFrame(pa.concat_tables(lines))
+            result = detect_two_phase(points.where(batch_no <= number), two_phase)
+            return _line(result, points, started, batch_no=number, detector="two_phase")
+
+    runs = [fold_in_all, *(partial(start_over, number) for number in range(batches))]
+    report = pa.concat_tables(side_by_side(spark, runs, parallelism))
+    return spark.createDataFrame(report.sort_by("batch_no"))
 
 
 def _line(result: DataFrame, points: DataFrame, started: float, **run: object) -> pa.Table:

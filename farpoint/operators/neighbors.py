@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.search.kernel import Search
 from farpoint.operators.search.load import ROLES, with_roles
-from farpoint.operators.search.matching import match_by_broadcast
+from farpoint.operators.search.matching import match_by_broadcast, target_table
 from farpoint.operators.search.tiling import search_across, search_groups
 from farpoint.sources.scratch import materialize
 
@@ -69,10 +69,10 @@ def knn_lookup(
     queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str] = ()
 ) -> DataFrame:
     """``knn_join`` for targets that are usually few: no shuffle while they can be broadcast."""
-    found = match_by_broadcast(with_roles(queries, True, False), targets, by, search)
-    if found is not None:
-        return found.drop(*ROLES)
-    return materialize(knn_join(queries, materialize(targets, "targets"), search, by), "nearest")
+    side = target_table(targets, by)
+    if side.is_small:
+        return match_by_broadcast(with_roles(queries, True, False), side, by, search).drop(*ROLES)
+    return materialize(knn_join(queries, side.table, search, by), "nearest")
 
 
 def knn_self_join(
@@ -109,8 +109,8 @@ def knn_across(
 ) -> DataFrame:
     """Each point with its nearest points on the other ``side``, a boolean column, in one search.
 
-    Where ``within`` is not null, only the distances below it need to be the true smallest. That
-    saves most of the work for a point that already has a list to merge them into.
+    Where ``within`` is not null, only the distances below it are looked for, and the others may
+    come back infinite. That saves most of the work for a point that has a list to merge them into.
     """
     bound = math.inf if within is None else F.coalesce(within, F.lit(math.inf))
     return search_across(with_roles(points, True, True, bound), by, side, search).drop(*ROLES)

@@ -7,7 +7,6 @@ both end in one task, are out. Ties go to the smallest id throughout.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 import numpy as np
@@ -16,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
+from farpoint.operators.skew import one_in
 from farpoint.sources.scratch import materialize
 
 # ``percentile_approx`` is off by at most one rank in this many.
 _QUANTILE_ACCURACY = 10_000
+_SAMPLE_ROWS = 40_000
 
 
 def share_of(rows: int, fraction: float) -> int:
@@ -39,21 +40,9 @@ def top_ranked(scored: DataFrame, count: int) -> DataFrame:
 
 
 def in_top_fraction(scored: DataFrame, fraction: float) -> Column:
-    """A condition that holds for exactly the rows of ``top_fraction``, and so spares a join."""
-    return in_top_fractions(scored, [fraction])[0]
-
-
-def in_top_fractions(scored: DataFrame, fractions: Sequence[float]) -> list[Column]:
-    """``in_top_fraction`` for several fractions, from one sort of the scores."""
+    """A condition that holds for exactly the rows of ``top_fraction``, found without a shuffle."""
     rows = scored.count()
-    counts = [share_of(rows, fraction) for fraction in fractions]
-    conditions = {rows: F.lit(True), 0: F.lit(False)}
-    if ranks := [count for count in counts if count not in conditions]:
-        ranked = _top_ranked(scored.select("id", "ia"), max(ranks), rows)
-        for last in ranked.where(F.col("score_rank").isin(ranks)).collect():
-            tied = (F.col("ia") == last.ia) & (F.col("id") <= last.id)
-            conditions[last.score_rank] = (F.col("ia") > last.ia) | tied
-    return [conditions[count] for count in counts]
+    return _in_top(scored, share_of(rows, fraction), rows)
 
 
 def above_quantile(scored: DataFrame, fraction: float) -> DataFrame:
@@ -61,24 +50,57 @@ def above_quantile(scored: DataFrame, fraction: float) -> DataFrame:
 
     The cutoff is one of the scores, and its rank is off by at most 0.01% of the rows.
     """
-    cutoff = _score_near(scored, fraction)
+    sketch = -F.percentile_approx(-F.col("ia"), fraction, _QUANTILE_ACCURACY)
+    cutoff = F.lit(scored.agg(sketch).first()[0]).cast("double")
     return scored.where(F.col("ia") >= cutoff).withColumn("cutoff", cutoff)
 
 
-def _score_near(scored: DataFrame, fraction: float) -> Column:
-    sketch = -F.percentile_approx(-F.col("ia"), fraction, _QUANTILE_ACCURACY)
-    return F.lit(scored.agg(sketch).first()[0]).cast("double")
+def _in_top(scored: DataFrame, count: int, rows: int) -> Column:
+    """Find the row at rank ``count`` by closing in on it between two sampled rows.
+
+    Each pass scans two columns and leaves about a fiftieth of the rows, however many scores tie.
+    """
+    if not 0 < count < rows:
+        return F.lit(count > 0)
+    band, sortable = scored.select("ia", "id"), Limits.of(scored).tile_rows
+    while rows > sortable:
+        upper, lower = map(_down_to, _rows_around(band, count, rows))
+        to_upper, to_lower = band.agg(F.count_if(upper), F.count_if(lower)).first()
+        if rows in (to_upper, to_lower - to_upper):
+            raise ValueError("ids must be unique, or no rank can divide the rows")
+        if count <= to_upper:
+            band, rows = band.where(upper), to_upper
+        elif count <= to_lower:
+            band, rows, count = band.where(lower & ~upper), to_lower - to_upper, count - to_upper
+        else:
+            band, rows, count = band.where(~lower), rows - to_lower, count - to_lower
+    last = F.max_by(F.struct("ia", "id"), F.struct(-F.col("ia"), "id"))
+    return _down_to(band.orderBy(F.desc("ia"), "id").limit(count).agg(last).first()[0].asDict())
+
+
+def _rows_around(band: DataFrame, rank: int, rows: int) -> list[dict]:
+    """Two rows of a bounded sample that almost surely have the row at ``rank`` between them."""
+    sampled = band.where(one_in(math.ceil(rows / _SAMPLE_ROWS), "id", F.lit(rows)))
+    table = sampled.limit(2 * _SAMPLE_ROWS).toArrow()
+    middle, margin = table.num_rows * rank // rows, 2 * math.isqrt(table.num_rows)
+    places = [max(0, middle - margin), min(table.num_rows - 1, middle + margin)]
+    return table.sort_by([("ia", "descending"), ("id", "ascending")]).take(places).to_pylist()
+
+
+def _down_to(last: dict) -> Column:
+    tied = (F.col("ia") == last["ia"]) & (F.col("id") <= last["id"])
+    return (F.col("ia") > last["ia"]) | tied
 
 
 def _top_ranked(scored: DataFrame, count: int, rows: int) -> DataFrame:
     """Sort into ranges, number each range from 1, and add the sizes of the ranges before it."""
-    share = (count + 1) / max(1, rows) + 2 / _QUANTILE_ACCURACY
-    contenders = scored.where(F.col("ia") >= _score_near(scored, share)) if share < 1 else scored
+    ranges = 1 + 4 * min(count, rows) // Limits.of(scored).task_rows
     order = [F.desc("ia"), F.asc("id")]
     # The lower 33 bits of this id count the rows of a partition.
     position = F.monotonically_increasing_id() % 2**33 + 1
     numbered = materialize(
-        contenders.repartitionByRange(1 + rows * 4 // Limits.of(scored).task_rows, *order)
+        scored.where(_in_top(scored, count, rows))
+        .repartitionByRange(ranges, *order)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "score_rank": position}),
         "ranked",
@@ -91,6 +113,5 @@ def _top_ranked(scored: DataFrame, count: int, rows: int) -> DataFrame:
     return (
         numbered.join(F.broadcast(offsets), "_range")
         .withColumn("score_rank", F.col("_offset") + F.col("score_rank"))
-        .where(F.col("score_rank") <= count)
         .drop("_range", "_offset")
     )

@@ -48,14 +48,21 @@ def select_pivots(
     return drawn.unionByName(lowest.select(*by, "p.*").where(F.col("draw") >= fraction))
 
 
-def lowest_drawing_pivots(points: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``count`` pivots, or all points if there are fewer; ties go to the smallest id."""
+def low_drawing_pivots(points: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The pivots below some draw: at least ``count`` if there are, and about twice as many."""
     candidates = _pivot_candidates(points, seed, ())
-    # Only about twice the wanted number reaches the sort.
     fraction = (2 * count + 32) / max(1, points.count())
     while fraction < 1 and candidates.where(F.col("draw") < fraction).count() < count:
         fraction *= 2
-    return candidates.where(F.col("draw") < fraction).orderBy("draw", "pivot_id").limit(count)
+    return candidates.where(F.col("draw") < fraction)
+
+
+def lowest_drawing_pivots(points: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Exactly ``count`` pivots, or all points if there are fewer; ties go to the smallest id.
+
+    They pass through one task, so this is for counts like the square root of the table's size.
+    """
+    return low_drawing_pivots(points, count, seed).orderBy("draw", "pivot_id").limit(count)
 
 
 def _pivot_candidates(points: DataFrame, seed: int | Column, by: Sequence[str]) -> DataFrame:

@@ -1,0 +1,49 @@
+"""Shrink a large search before it is shuffled, for a distance that has bands.
+
+In a bank of any size, nearly every movement shares its day and its rough amount with k others.
+Counting per band settles those movements, and only the two ends of each band can be anyone's
+nearest neighbours. What is left to search grows with the range of the amounts, not with the rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from farpoint.operators.search.kernel import Search
+from farpoint.operators.search.load import IS_QUERY, IS_TARGET, with_roles
+from farpoint.operators.skew import lookup_join
+from farpoint.sources.scratch import materialize
+
+
+def split_by_bands(
+    rows: DataFrame, by: Sequence[str], search: Search
+) -> tuple[DataFrame, DataFrame]:
+    """The queries whose own band gives them k ``distances`` of 0, and the rows left to search."""
+    band = [*by, "_band"]
+    banded = rows.withColumn("_band", search.metric.band(F.col("features")))
+    targets = banded.where(IS_TARGET).select(*band, "id", "features")
+    ends = materialize(_band_ends(targets, band, search.k), "band-ends")
+
+    full_bands = ends.groupBy(*band).agg((F.count("*") >= search.k).alias("_full")).where("_full")
+    queries = lookup_join(banded.where(IS_QUERY), full_bands, band)
+    is_settled = F.col("_full").isNotNull()
+    settled = queries.where(is_settled).select(
+        *rows.columns, F.array_repeat(F.lit(0.0), search.k).alias("distances")
+    )
+    asking = queries.where(~is_settled).withColumn(IS_TARGET, F.lit(False))
+    left = asking.unionByName(with_roles(ends, False, True), allowMissingColumns=True)
+    return settled, materialize(left.select(*rows.columns), "sparse")
+
+
+def _band_ends(targets: DataFrame, band: list[str], k: int) -> DataFrame:
+    """The first and last ``k`` of each band. Spark drops the others before the shuffle."""
+
+    def first(*order: Column) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*band).orderBy(*order))
+        return targets.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
+
+    lowest, highest = first(F.asc("features"), F.asc("id")), first(F.desc("features"), F.desc("id"))
+    return lowest.unionByName(highest).distinct()

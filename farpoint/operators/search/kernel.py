@@ -17,11 +17,13 @@ import numpy as np
 
 from farpoint.functions.distances import Metric
 
-_LEAF_ROWS = 64
 _MAX_DEPTH = 11
-_BLOCK_BYTES = 2**20
+# A screen makes pairs cheap, so with one it pays to compare more of them at a time.
+_LEAF_ROWS, _SCREENED_LEAF_ROWS = 48, 192
+_BLOCK_VALUES, _SCREENED_BLOCK_VALUES = 2**17, 2**22
+_MIN_SCREENED_VALUES = 2**15
 
-# Positions of some targets, positions of some queries, and the distances with one row per query.
+# Positions of some queries, positions of their targets, and the distances with one row per query.
 _Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
@@ -69,7 +71,10 @@ class Queries(NamedTuple):
 
 
 class Matches(NamedTuple):
-    """Parallel arrays: the position of a query, the position of a target, and their distance."""
+    """Parallel arrays: the position of a query, the position of a target, and their distance.
+
+    An empty place in a query's list has the position after the last target.
+    """
 
     queries: np.ndarray
     targets: np.ndarray
@@ -127,7 +132,7 @@ class BoxIndex:
                 chosen = queries.take(active, axis=1)
                 closest = np.maximum(chosen, self.lows[:, node, None])
                 np.minimum(closest, self.highs[:, node, None], out=closest)
-                active = active[metric.arrays(chosen, closest) < radii[active]]
+                active = active[_within(metric.arrays(chosen, closest), radii[active])]
             if not active.size:
                 continue
             if node < self.first_leaf:
@@ -146,11 +151,12 @@ class PointIndex:
     """Finds the nearest targets of each query. Earlier targets win settled ties."""
 
     def __init__(self, targets: np.ndarray, search: Search) -> None:
-        targets, count = _narrowed(targets, search.metric), targets.shape[1]
-        self.search, self.k = search, min(search.k, count)
+        self.search, self.count = search, targets.shape[1]
+        self.k = min(search.k, self.count)
         # Every leaf holds at least k targets, so a query's own leaf already fills its list.
-        self.depth = min(_MAX_DEPTH, halvings(count, max(_LEAF_ROWS, 2 * search.k)))
-        self.edges = np.arange(2**self.depth + 1) * count // 2**self.depth
+        leaf_rows = _SCREENED_LEAF_ROWS if search.metric.screen else _LEAF_ROWS
+        self.depth = min(_MAX_DEPTH, halvings(self.count, max(leaf_rows, 2 * search.k)))
+        self.edges = np.arange(2**self.depth + 1) * self.count // 2**self.depth
         self.order, self.axes, medians = median_cuts(targets, self.depth)
         self.cuts = targets[self.axes, medians]
         self.targets = targets.take(self.order, axis=1)
@@ -159,27 +165,27 @@ class PointIndex:
             highs = np.maximum.reduceat(self.targets, self.edges[:-1], axis=1)
             self.leaves = BoxIndex(np.vstack([lows, highs]), search)
 
-    def match(self, queries: Queries) -> Iterator[Matches]:
-        """Up to k targets per query, nearest first; those within its bound are the true nearest."""
+    def match(self, queries: Queries) -> list[Matches]:
+        """k places per query, nearest first; those beyond its bound may stay empty, at infinity."""
         homes = self._homes(queries.vectors)
         # Queries that meet the same leaves should lie together in memory.
         by_home = np.argsort(homes, kind="stable")
-        vectors = _narrowed(queries.vectors, self.search.metric).take(by_home, axis=1)
-        enough = queries.enough[by_home]
+        vectors, enough = queries.vectors.take(by_home, axis=1), queries.enough[by_home]
         radii = self.search.radius(queries.bounds[by_home], enough)
-        best = np.full((by_home.size, self.k), np.inf, np.result_type(vectors, self.targets))
-        owners = np.full(best.shape, self.order.size)
-        for members, active, distances in self._candidates(vectors, homes[by_home], radii):
-            merged = np.concatenate([best[active], distances], axis=1)
-            if self.search.with_ids:
-                rivals = np.hstack([owners[active], np.broadcast_to(members, distances.shape)])
-                merged, owners[active] = _nearest_with_owners(merged, rivals, self.k)
-            else:
-                merged.sort(axis=1)
-            best[active] = merged[:, : self.k]
-            kth = merged[:, self.k - 1].astype(float)
-            radii[active] = np.minimum(radii[active], self.search.radius(kth, enough[active]))
-        yield Matches(by_home.repeat(self.k), owners.ravel(), best.ravel())
+        best = np.full((by_home.size, self.k), np.inf)
+        owners = np.full(best.shape, self.count)
+        for leaf, asking in self._visits(vectors, homes[by_home], radii):
+            for active, members, distances in self._compare(vectors, radii, leaf, asking):
+                merged = np.hstack([best[active], distances])
+                if self.search.with_ids:
+                    rivals = np.hstack([owners[active], np.broadcast_to(members, distances.shape)])
+                    merged, owners[active] = _nearest_with_owners(merged, rivals, self.k)
+                else:
+                    merged.sort(axis=1)
+                best[active] = merged[:, : self.k]
+                reach = self.search.radius(merged[:, self.k - 1], enough[active])
+                radii[active] = np.minimum(radii[active], reach)
+        return [Matches(by_home.repeat(self.k), owners.ravel(), best.ravel())]
 
     def _homes(self, queries: np.ndarray) -> np.ndarray:
         everyone = np.arange(queries.shape[1])
@@ -188,31 +194,53 @@ class PointIndex:
             node = 2 * node + (queries[self.axes[node], everyone] >= self.cuts[node])
         return node - 2**self.depth
 
-    def _candidates(
+    def _visits(
         self, queries: np.ndarray, homes: np.ndarray, radii: np.ndarray
-    ) -> Iterator[_Block]:
-        """Each query against its own leaf, then against the other leaves still within reach."""
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with its own queries, then each with the other queries still within reach."""
         if not self.depth:
-            yield from self._blocks(queries, 0, np.arange(homes.size))
+            yield 0, np.arange(homes.size)
             return
-        for leaf, active in positions_by_value(homes):
-            yield from self._blocks(queries, leaf, active)
+        yield from positions_by_value(homes)
         for leaf, near in self.leaves.walk(queries, radii):
-            visitors = near[homes[near] != leaf]
-            for members, active, distances in self._blocks(queries, leaf, visitors):
-                closer = distances.min(axis=1) < radii[active]
-                if closer.any():
-                    yield members, active[closer], distances[closer]
-
-    def _blocks(self, queries: np.ndarray, leaf: int, active: np.ndarray) -> Iterator[_Block]:
-        """Distances from queries to one leaf, in blocks that fit the processor's cache."""
-        members = slice(self.edges[leaf], self.edges[leaf + 1])
-        targets = self.targets[:, members, None]
-        step = max(64, _BLOCK_BYTES // targets.nbytes)
-        for start in range(0, active.size, step):
-            block = active[start : start + step]
-            distances = self.search.metric.arrays(queries.take(block, axis=1)[:, None], targets)
-            yield self.order[members], block, distances.T
+            yield leaf, near[homes[near] != leaf]
+
+    def _compare(
+        self, queries: np.ndarray, radii: np.ndarray, leaf: int, asking: np.ndarray
+    ) -> Iterator[_Block]:
+        """Distances to one leaf for the queries that gain by it, in blocks of bounded size."""
+        metric, span = self.search.metric, slice(self.edges[leaf], self.edges[leaf + 1])
+        members, targets = self.order[span], self.targets[:, span]
+        step = max(64, (_SCREENED_BLOCK_VALUES if metric.screen else _BLOCK_VALUES) // targets.size)
+        for start in range(0, asking.size, step):
+            block = asking[start : start + step]
+            chosen, reach = queries.take(block, axis=1), radii[block]
+            screened = metric.screen and block.size * targets.size >= _MIN_SCREENED_VALUES
+            if screened and (estimates := metric.screen(chosen, targets, reach)):
+                rows, columns = estimates.shortlist(self.k)
+                # Among copies nearly all pairs pass, and those are quicker to compare in bulk.
+                if 4 * rows.size < block.size * members.size:
+                    if rows.size:
+                        distances = metric.arrays(chosen.take(rows, 1), targets.take(columns, 1))
+                        yield self._as_block(block[rows], members[columns], distances)
+                    continue
+            distances = metric.arrays(chosen[:, None], targets[:, :, None])
+            gaining = _within(distances.min(axis=0), reach)
+            yield block[gaining], members, distances.T[gaining]
+
+    def _as_block(self, queries: np.ndarray, targets: np.ndarray, distances: np.ndarray) -> _Block:
+        """Pairs in the order of their query, laid out with one padded row per query."""
+        places = np.arange(queries.size) - np.searchsorted(queries, queries)
+        rows = np.cumsum(places == 0) - 1
+        shape = (rows[-1] + 1, places.max() + 1)
+        owners, padded = np.full(shape, self.count), np.full(shape, np.inf)
+        owners[rows, places], padded[rows, places] = targets, distances
+        return queries[places == 0], owners, padded
+
+
+def _within(distances: np.ndarray, radii: np.ndarray) -> np.ndarray:
+    """An infinite radius also takes in the distances that overflow."""
+    return (distances < radii) | np.isinf(radii)
 
 
 def _nearest_with_owners(
@@ -221,23 +249,12 @@ def _nearest_with_owners(
     """The k smallest distances of each row with their owners; the lowest owner wins a tie."""
     if k == 1:
         nearest = distances.min(axis=1, keepdims=True)
-        return nearest, np.where(distances == nearest, owners, owners.max()).min(1, keepdims=True)
+        tied = np.where(distances == nearest, owners, np.iinfo(owners.dtype).max)
+        return nearest, tied.min(axis=1, keepdims=True)
     first = np.lexsort((owners, distances))[:, :k]
     return np.take_along_axis(distances, first, axis=1), np.take_along_axis(owners, first, axis=1)
 
 
-def _narrowed(vectors: np.ndarray, metric: Metric) -> np.ndarray:
-    """The vectors as 32-bit floats, which are twice as fast, if that cannot change any distance.
-
-    This holds for counts and sensor levels: whole sixteenths whose sums of gaps fit in 24 bits.
-    """
-    if metric.additive and vectors.shape[1] > _LEAF_ROWS:
-        steps = vectors * 16
-        if 2 * len(vectors) * np.abs(steps).max() <= 2**24 and (steps == np.rint(steps)).all():
-            return vectors.astype(np.float32)
-    return vectors
-
-
 def positions_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each distinct value with the positions that hold it."""
     order = np.argsort(values, kind="stable")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, StructField, StructType
 
+from farpoint.limits import Limits
 from farpoint.operators import skew
 from farpoint.operators.search.kernel import (
     BoxIndex,
@@ -35,32 +36,36 @@ from farpoint.operators.search.load import (
     Load,
     distribute,
 )
-from farpoint.operators.skew import KEY
+from farpoint.operators.skew import KEY, SideTable
 
 IndexType = type[PointIndex] | type[BoxIndex]
 
 
+def target_table(targets: DataFrame, by: Sequence[str]) -> SideTable:
+    """The targets with the ``KEY`` of their group, checked against the broadcast limit."""
+    return skew.side_table(targets.select(*by, "id", "features", skew.group_key(by).alias(KEY)))
+
+
 def match_by_broadcast(
     queries: DataFrame,
-    targets: DataFrame,
+    targets: SideTable,
     by: Sequence[str],
     search: Search,
     index_type: IndexType = PointIndex,
-) -> DataFrame | None:
-    """Match without moving the queries; ``None`` if the targets are too large to broadcast."""
-    table = skew.collect_if_small(targets.select(skew.group_key(by).alias(KEY), "id", "features"))
-    if table is None:
-        return None
-    ordered = table.sort_by([("id", "descending")])
+) -> DataFrame:
+    """Match with a small ``target_table`` without moving the queries."""
+    ordered = targets.rows.select([KEY, "id", "features"]).sort_by([("id", "descending")])
     target_keys, target_ids, target_features = (c.combine_chunks() for c in ordered.columns)
-    fields = _result_fields(search, targets.schema["id"].dataType)
+    fields = _result_fields(search, targets.table.schema["id"].dataType)
+    width = pc.max(pc.list_value_length(target_features)).as_py() or 0
+    page_queries = Limits.of(queries).for_width(width).tile_rows
 
     # Spark ships a large closure as a broadcast variable, once per executor.
     @F.arrow_udf(StructType(fields))
     def match(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         members, target_vectors = dict(_positions_by_key(target_keys)), _Vectors(target_features)
         index_of = cache(lambda key: index_type(target_vectors.at(members[key]), search))
-        for keys, features, bounds, enough in batches:
+        for keys, features, bounds, enough in _gathered(batches, page_queries):
             vectors = _Vectors(features)
             lists = _MatchLists(len(keys), target_ids if search.with_ids else None)
             for key, asking in _positions_by_key(keys):
@@ -115,6 +120,19 @@ def _result_fields(search: Search, id_type: DataType) -> list[StructField]:
     return fields
 
 
+def _gathered(batches: Iterable[tuple[pa.Array, ...]], rows: int) -> Iterator[list[pa.Array]]:
+    """Join batches up to ``rows``, as a walk through a large index pays only for many queries."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += len(batch[0])
+        if size >= rows:
+            yield [pa.concat_arrays(column) for column in zip(*held)]
+            held, size = [], 0
+    if held:
+        yield [pa.concat_arrays(column) for column in zip(*held)]
+
+
 def _pages(batches: Iterable[pa.RecordBatch], max_queries: int) -> Iterator[pa.RecordBatch]:
     """Recut sorted batches so that each query shares a page with all targets of its group."""
     held = None
@@ -193,7 +211,7 @@ class _MatchLists:
     def add(self, found: Iterable[Matches], asking: np.ndarray, members: np.ndarray) -> None:
         """Take the matches of one group, whose queries and targets are at these positions."""
         for queries, targets, distances in found:
-            named = targets if self.target_ids is None else members[targets]
+            named = targets if self.target_ids is None else np.append(members, -1)[targets]
             self.parts.append(Matches(asking[queries], named, distances))
 
     def columns(self) -> list[pa.Array]:
@@ -203,5 +221,5 @@ class _MatchLists:
         offsets = np.searchsorted(queries[order], np.arange(self.rows + 1)).astype(np.int32)
         values = [pa.array(distances[order])]
         if self.target_ids is not None:
-            values.append(self.target_ids.take(targets[order]))
+            values.append(self.target_ids.take(pa.array(targets[order], mask=targets[order] < 0)))
         return [pa.ListArray.from_arrays(offsets, flat) for flat in values]

@@ -19,11 +19,12 @@ from dataclasses import replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.functions.scores import smallest
+from farpoint.functions.scores import nearest_entries, smallest
 from farpoint.operators import skew
+from farpoint.operators.search.bands import split_by_bands
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
 from farpoint.operators.search.load import (
     BOUND,
@@ -36,24 +37,36 @@ from farpoint.operators.search.load import (
     sample,
     with_roles,
 )
-from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle
+from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle, target_table
 from farpoint.sources.scratch import materialize
 
 _SAMPLES_PER_CUT = 64
 _BYTES_PER_CUT = 20
 
 
-def search_groups(
-    rows: DataFrame, by: Sequence[str], search: Search, keep_targets: bool = False
-) -> DataFrame:
+def search_groups(rows: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
     """The queries among ``rows`` (see ``with_roles``) with the nearest targets of their group."""
-    by, load = list(by), estimate_load(rows, by)
+    load = estimate_load(rows, by)
+    if search.metric.band and not load.fits and not search.with_ids:
+        settled, left = split_by_bands(rows, by, search)
+        return settled.unionByName(_search_tiles(left, list(by), search))
+    return _search_tiles(rows, list(by), search, load)
+
+
+def _search_tiles(
+    rows: DataFrame,
+    by: list[str],
+    search: Search,
+    load: Load | None = None,
+    keep_targets: bool = False,
+) -> DataFrame:
+    load = load or estimate_load(rows, by)
     if load.fits:
         return match_by_shuffle(rows, by, search, load, keep_targets=keep_targets)
 
     tile = f"_tile{len(by)}"
     tiled = _with_tile(rows, by, tile, load)
-    home = materialize(search_groups(tiled, [*by, tile], search, keep_targets=True), "tiles")
+    home = materialize(_search_tiles(tiled, [*by, tile], search, keep_targets=True), "tiles")
 
     was_cut = F.col(tile).isNotNull()
     kth = F.least(F.get("distances", search.k - 1), BOUND)
@@ -64,7 +77,7 @@ def search_groups(
 
     targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
     visits = _visits(unsettled.withColumn(IS_TARGET, F.lit(False)), targets, by, tile, search)
-    away = search_groups(visits.unionByName(with_roles(targets, False, True)), [*by, tile], search)
+    away = _search_tiles(visits.unionByName(with_roles(targets, False, True)), [*by, tile], search)
     return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
 
@@ -147,24 +160,36 @@ def _sample_cuts(
     return sampled.groupBy(*by).applyInArrow(cut, schema)
 
 
-def _tile_boxes(targets: DataFrame, by: list[str], tile: str) -> DataFrame:
-    """Each tile as a row: its number is the id, and its two corners are the features."""
+def _tile_boxes(targets: DataFrame, by: list[str], tile: str, search: Search) -> DataFrame:
+    """Each tile worth a visit as a row: its number is the id, and its corners are the features.
+
+    Of the many tiles that a mass of copies fills, one holds all that any list can take from them.
+    """
     sides = (
         targets.select(*by, tile, F.posexplode("features").alias("_axis", "_value"))
         .groupBy(*by, tile, "_axis")
-        .agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-        .groupBy(*by, tile)
+        .agg(
+            F.min("_value").alias("_low"),
+            F.max("_value").alias("_high"),
+            F.count("*").alias("_rows"),
+        )
+        .groupBy(*by, tile, "_rows")
         .agg(F.sort_array(F.collect_list(F.struct("_axis", "_low", "_high"))).alias("_sides"))
     )
-    corners = F.concat("_sides._low", "_sides._high")
-    return sides.select(*by, F.col(tile).alias("id"), corners.alias("features"))
+    low, high = F.col("_sides._low"), F.col("_sides._high")
+    replaceable = (low == high) & (F.col("_rows") >= search.k) & F.lit(not search.settle_ties)
+    return (
+        sides.groupBy(*by, F.concat(low, high).alias("features"), F.when(~replaceable, F.col(tile)))
+        .agg(F.min(tile).alias("id"))
+        .select(*by, "id", "features")
+    )
 
 
 def _visits(
     queries: DataFrame, targets: DataFrame, by: list[str], tile: str, search: Search
 ) -> DataFrame:
     """One row per query and foreign tile that may hold a nearer target than its own tile did."""
-    boxes = _tile_boxes(targets, by, tile)
+    boxes = target_table(_tile_boxes(targets, by, tile, search), by)
     naming = replace(search, with_ids=True)
     # Boxes and queries share the id column, which for queries only serves to spread them.
     asking = queries.select(
@@ -175,9 +200,10 @@ def _visits(
         "features",
         *ROLES,
     )
-    reached = match_by_broadcast(asking, boxes, by, naming, BoxIndex)
-    if reached is None:
-        answering = with_roles(materialize(boxes, "boxes"), False, True)
+    if boxes.is_small:
+        reached = match_by_broadcast(asking, boxes, by, naming, BoxIndex)
+    else:
+        answering = with_roles(boxes.table.drop(skew.KEY), False, True)
         rows = asking.unionByName(answering, allowMissingColumns=True)
         load = estimate_load(rows, by)
         reached = materialize(match_by_shuffle(rows, by, naming, load, BoxIndex), "reach")
@@ -195,15 +221,9 @@ def _merge_lists(home: DataFrame, away: DataFrame, by: list[str], search: Search
     )
     joined = home.withColumn(skew.KEY, skew.group_key(by)).join(found, [skew.KEY, "id"], "left")
     pooled = F.coalesce(F.concat(entries, "_away"), entries)
-    if not search.with_ids:
-        return joined.withColumn("distances", smallest(pooled, search.k)).drop(skew.KEY, "_away")
-
-    def by_closeness(entry: Column) -> Column:
-        return F.struct((-entry["distances"]).alias("closeness"), entry["neighbor_ids"].alias("id"))
-
-    nearest = F.slice(F.sort_array(F.transform(pooled, by_closeness), asc=False), 1, search.k)
-    lists = {
-        "distances": F.transform("_away.closeness", lambda closeness: -closeness),
-        "neighbor_ids": F.col("_away.id"),
-    }
-    return joined.withColumn("_away", nearest).withColumns(lists).drop(skew.KEY, "_away")
+    merged = joined.withColumns(
+        nearest_entries(pooled, search.k)
+        if search.with_ids
+        else {"distances": smallest(pooled, search.k)}
+    )
+    return merged.drop(skew.KEY, "_away")

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
+from farpoint.sources.scratch import materialize
 
 KEY = "_key"
 
@@ -24,13 +26,25 @@ def group_key(columns: Sequence[str]) -> Column:
     return F.concat_ws(",", *(F.concat_ws(":", text, F.length(text)) for text in texts))
 
 
-def one_in(stride: int, *columns: str) -> Column:
+def one_in(stride: int, *columns: str | Column) -> Column:
     """A repeatable sample for sizing work: about one value of ``columns`` in ``stride``."""
     return F.pmod(F.xxhash64(*columns), F.lit(stride)) == 0
 
 
-def collect_if_small(table: DataFrame, row_bytes: int | None = None) -> pa.Table | None:
-    """The rows of ``table`` if they fit the broadcast limit, else ``None``.
+class SideTable(NamedTuple):
+    """The other side of a join, with its ``rows`` at hand only if they may be broadcast."""
+
+    table: DataFrame
+    rows: pa.Table | None
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the measured size is within the broadcast limit."""
+        return self.rows is not None
+
+
+def side_table(table: DataFrame, row_bytes: int | None = None) -> SideTable:
+    """Measure ``table`` against the broadcast limit, and store it if one look does not see it all.
 
     Every fetch has a row limit: first from ``row_bytes`` or else a generous guess at it, then from
     the size of the rows seen.
@@ -38,11 +52,13 @@ def collect_if_small(table: DataFrame, row_bytes: int | None = None) -> pa.Table
     budget = Limits.of(table).broadcast_bytes
     guess = sum(_GUESSED_BYTES.get(field.dataType.typeName(), 16) for field in table.schema)
     limit = budget // (row_bytes or guess) + 1
-    while (rows := table.limit(limit).toArrow()).nbytes <= budget:
-        if rows.num_rows < limit:
-            return rows
+    rows = table.limit(limit).toArrow()
+    if rows.num_rows == limit or rows.nbytes > budget:
+        table = materialize(table, "side")
+    while rows.num_rows == limit and rows.nbytes <= budget:
         limit = math.ceil(1.1 * limit * budget / rows.nbytes)
-    return None
+        rows = table.limit(limit).toArrow()
+    return SideTable(table, rows if rows.nbytes <= budget else None)
 
 
 def hot_keys(keyed: DataFrame, slice_rows: int, slices: str, row_id: str = "id") -> DataFrame:
@@ -98,17 +114,16 @@ def lookup_join(
     many tasks by ``row_id``. Give ``row_bytes`` if the rows of ``lookup`` are unusually large.
     """
     keyed = rows.withColumn(KEY, group_key(on))
-    lookup = lookup.withColumn(KEY, group_key(on)).drop(*on)
-    small = collect_if_small(lookup, row_bytes)
-    if small is not None:
-        local = rows.sparkSession.createDataFrame(small, lookup.schema)
+    side = side_table(lookup.withColumn(KEY, group_key(on)).drop(*on), row_bytes)
+    if side.is_small:
+        local = rows.sparkSession.createDataFrame(side.rows, side.table.schema)
         return keyed.join(F.broadcast(local), KEY, "left").drop(KEY)
 
     hot = hot_keys(keyed, Limits.of(rows).task_rows, "_slices", row_id)
     spread = with_slice_count(keyed, hot, "_slices").withColumn(
         "_slice", own_slice("_slices", row_id)
     )
-    copied = with_slice_count(lookup, hot, "_slices").withColumn(
+    copied = with_slice_count(side.table, hot, "_slices").withColumn(
         "_slice", F.explode(every_slice("_slices"))
     )
     helpers = [KEY, "_slices", "_slice"]

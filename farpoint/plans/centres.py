@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN
-from farpoint.functions.draws import DEFAULT_SEED, draw
+from farpoint.functions.draws import DEFAULT_SEED
 from farpoint.operators.cells import assign_cells
 from farpoint.operators.ranking import top_ranked
+from farpoint.operators.sampling import low_drawing_pivots
 from farpoint.operators.skew import cluster_by
 from farpoint.sources.scratch import materialize
 
@@ -26,7 +27,9 @@ def learn_pivots(
     if not 0 < tolerance < 1:
         raise ValueError(f"tolerance must be between 0 and 1, got {tolerance}")
     points = points.select("id", "features")
-    by_draw = points.withColumn("ia", -draw("pivot", seed))
+    by_draw = low_drawing_pivots(points, count, seed).select(
+        F.col("pivot_id").alias("id"), (-F.col("draw")).alias("ia"), "features"
+    )
     start = top_ranked(by_draw, count).select(F.col("score_rank").alias("pivot_id"), "features")
     width = start.agg(F.max(F.size("features"))).first()[0] or 1
     fit, total = _fit(points, start, width)

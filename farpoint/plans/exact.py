@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from farpoint.operators.neighbors import knn_self_join
 from farpoint.operators.scoring import score
@@ -31,14 +30,3 @@ def detect_exact(
 ) -> DataFrame:
     """``score_exact`` with each group's own ``threshold`` and the ``classification``."""
     return store_and_classify(score_exact(points, settings, by, include_self), settings, by)
-
-
-def top_outliers(points: DataFrame, count: int, settings: Settings = Settings()) -> DataFrame:
-    """A short report: ``id``, ``score_rank`` and ``ia`` of the ``count`` highest exact scores."""
-    top = score_exact(points, settings).orderBy(F.desc("ia"), "id").limit(count)
-    ordered = F.sort_array(F.collect_list(F.struct(-F.col("ia"), "id", "ia")))
-    return (
-        top.agg(ordered.alias("entries"))
-        .select(F.posexplode("entries").alias("position", "entry"))
-        .select("entry.id", (F.col("position") + 1).alias("score_rank"), "entry.ia")
-    )

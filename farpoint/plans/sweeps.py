@@ -19,7 +19,7 @@ from farpoint.functions.scores import is_flagged, smallest
 from farpoint.operators.cells import assign_cells
 from farpoint.operators.evaluation import COUNTS, confusion_counts, confusion_matrix
 from farpoint.operators.neighbors import knn_across
-from farpoint.operators.ranking import in_top_fractions
+from farpoint.operators.ranking import in_top_fraction
 from farpoint.operators.sampling import select_pivots
 from farpoint.operators.scoring import classify, score
 from farpoint.plans.classification import store_and_classify
@@ -101,7 +101,7 @@ def sweep_refine_percent(
 ) -> DataFrame:
     """Threshold and confusion counts for each ``refine_percent``, rescoring each point once."""
     local = materialize(score_in_blocks(points, settings), "local")
-    shares = dict(zip(choices, in_top_fractions(local, [percent / 100 for percent in choices])))
+    shares = {percent: in_top_fraction(local, percent / 100) for percent in choices}
     widest = shares[max(choices)]
     exact = rescore(local, widest, settings).select(
         "id", "label", F.col("local_ia").alias("ia"), F.col("ia").alias("exact_ia")

@@ -10,7 +10,7 @@ from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN
 from farpoint.jobs import detection, experiments
 from farpoint.operators.features import unambiguous_points, usable_rows
 from farpoint.operators.sampling import split_weighted
-from farpoint.plans import approximate, exact, peeling, pivot
+from farpoint.plans import approximate, exact, peeling, pivot, pruning
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
 from farpoint.sources.csv_files import read_result, write_result
@@ -113,13 +113,13 @@ def peel_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_outliers_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hundred wide readings with the highest exact scores."""
-    return exact.top_outliers(inputs.stored_wide_points(spark, sf_dir), 100)
+    return pruning.top_outliers(inputs.stored_wide_points(spark, sf_dir), 100)
 
 
 def approx_knn_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Neighbours for every wide reading whose score is sure to be within 10% of the exact one."""
+    """Neighbours for every wide reading, with at least 95% of the scores within 10% of exact."""
     points = inputs.stored_wide_points(spark, sf_dir)
-    scored = approximate.score_approximately(points, 0.1, with_ids=True)
+    scored = approximate.score_in_overlapping_cells(points, slack=0.1, coverage=0.95)
     return scored.select("id", "neighbor_ids", "ia")
 
 

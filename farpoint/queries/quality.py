@@ -55,14 +55,14 @@ def learn_sigma_threshold(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sample_quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-phase detector's quality on 70, 80, 90 and 100% of the labelled data set."""
-    dataset = inputs.labelled_dataset(spark, sf_dir)
-    return experiments.run_samples(spark, dataset, scratch_path(spark, "result")).drop("seconds")
+    dataset, folder = inputs.labelled_dataset(spark, sf_dir), scratch_path(spark, "result")
+    return experiments.run_samples(spark, dataset, folder, parallelism=4).drop("seconds")
 
 
 def online_vs_two_phase_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """After each of five batches, the quality of updating beside that of starting over."""
     points = materialize(assemble_features(inputs.labelled_rows(spark, sf_dir)), "points")
-    return experiments.online_versus_two_phase(points).drop("seconds")
+    return experiments.online_versus_two_phase(points, parallelism=3).drop("seconds")
 
 
 def _saved_scores(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN
+from farpoint.parallel import side_by_side
 from farpoint.plans import comparisons, sweeps
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.incremental import fold_in
@@ -52,15 +53,19 @@ def seed_stability(spark: SparkSession, sf_dir: str) -> DataFrame:
 def compare_detectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings that the pivot detector, the two-phase detector or both flag."""
     points = inputs.stored_history(spark, sf_dir)
-    results = detect_pivot(points), detect_two_phase(points)
+    results = side_by_side(spark, [lambda: detect_pivot(points), lambda: detect_two_phase(points)])
     return comparisons.flagged_by_either(*results, "pivot", "two_phase")
 
 
 def incremental_vs_recompute(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The readings whose class depends on whether the feed is folded in or all is recomputed."""
     old, new = inputs.stored_old_and_new(spark, sf_dir)
-    folded = fold_in(materialize(score_in_cells(old), "scores"), new).select("id", "ia")
-    results = store_and_classify(folded, PivotSettings()), detect_pivot(old.unionByName(new))
+
+    def folded() -> DataFrame:
+        scored = fold_in(materialize(score_in_cells(old), "scores"), new)
+        return store_and_classify(scored.select("id", "ia"), PivotSettings())
+
+    results = side_by_side(spark, [folded, lambda: detect_pivot(old.unionByName(new))])
     flagged = comparisons.flagged_by_either(*results, "incremental", "recomputed")
     return flagged.where(F.col("flagged_by") != comparisons.BOTH)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN, METRICS
 from farpoint.operators.cells import assign_cells
-from farpoint.plans import approximate, centres, exact, sweeps, two_phase
+from farpoint.plans import approximate, centres, exact, pruning, sweeps, two_phase
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.peeling import peel_outliers
 from farpoint.plans.pivot import detect_pivot
@@ -171,7 +171,7 @@ def test_refine_until_stable_equals_rescoring_pass_by_pass(spark):
 
 def test_top_outliers_with_more_places_than_points(spark):
     scores = brute_force.scores(brute_force.neighbor_lists(GRID, 5))
-    assert by_id(exact.top_outliers(points_frame(spark, GRID), 100), "score_rank", "ia") == {
+    assert by_id(pruning.top_outliers(points_frame(spark, GRID), 100), "score_rank", "ia") == {
         key: (rank, scores[key]) for rank, key in enumerate(brute_force.highest(scores, 100), 1)
     }
 

@@ -48,6 +48,19 @@ def test_only_chosen_points_ask_but_all_can_be_found(spark, regime):
     assert by_id(found, "distances") == {key: lists[key] for key in range(30)}
 
 
+def test_bands_settle_crowded_movements_and_keep_the_ends_for_the_others(spark, set_limits):
+    set_limits(tileRows=200)
+    crowd = [[1 + key % 2, (key * 37 % 190 - 95) / 2] for key in range(400)]
+    edges = [-2047.5, -2046.5, -97.5, -96.5, -0.0, 96.0, 97.0, 2046.0, 1e18, 1e18 + 128, -1e308]
+    movements = dict(enumerate(crowd + [[day, amount] for day in (1, 3, 9) for amount in edges]))
+    table = points_frame(spark, movements).withColumn("month", F.when(F.col("id") % 9 == 0, 1))
+    found = neighbors.knn_self_join(table, Search(5, TRANSACTION), ["month"])
+    assert found.columns == [*table.columns, "distances"]
+    assert by_id(found, "distances") == brute_force.neighbor_lists(
+        movements, 5, brute_force.transaction, group=lambda key: key % 9 == 0
+    )
+
+
 def test_more_neighbors_than_a_tile_holds(spark, set_limits):
     set_limits(tileRows=16)
     found = neighbors.knn_self_join(points_frame(spark, POINTS), Search(40, MANHATTAN))

@@ -38,10 +38,11 @@ def test_clustering_keeps_light_groups_whole_and_splits_a_hot_one(spark, set_lim
 
 def test_only_small_tables_are_collected(spark, set_limits):
     set_limits(broadcastBytes=100_000)
-    assert skew.collect_if_small(spark.range(10)).num_rows == 10
-    assert skew.collect_if_small(spark.range(10_000)).num_rows == 10_000
-    assert skew.collect_if_small(spark.range(20_000)) is None
-    assert skew.collect_if_small(spark.range(2).selectExpr("repeat('x', 60000)")) is None
+    assert skew.side_table(spark.range(10)).rows.num_rows == 10
+    assert skew.side_table(spark.range(10_000)).rows.num_rows == 10_000
+    assert not skew.side_table(spark.range(2).selectExpr("repeat('x', 60000) AS text")).is_small
+    large = skew.side_table(spark.range(20_000))
+    assert not large.is_small and large.table.inputFiles() and large.table.count() == 20_000
 
 
 def test_limits():
