@@ -1,8 +1,8 @@
-"""Find outliers in a CSV data set by the distances to each row's nearest neighbours."""
+"""Find outliers in a data set or a feed by the distances to each row's nearest neighbours."""
 
 from __future__ import annotations
 
-import argparse
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -11,89 +11,91 @@ from pyspark.sql import DataFrame, SparkSession
 from farpoint.functions.distances import METRICS
 from farpoint.functions.draws import MAX_BATCHES
 from farpoint.jobs import detection, experiments
-from farpoint.jobs.datasets import Dataset
+from farpoint.jobs.datasets import Dataset, quarantine_bad_rows
 from farpoint.operators.features import Layout
 from farpoint.plans.two_phase import TRANSACTION_SETTINGS
 from farpoint.settings import PivotSettings, Settings, TwoPhaseSettings
+from farpoint.streaming.online import OnlineDetector, class_changes, quality
+
+Command = Callable[[SparkSession, Namespace], DataFrame]
+
+_MODEL_OPTIONS = {
+    "k": "neighbours per score",
+    "sigmas": "standard deviations between the mean score and the threshold",
+    "seed": "fixes every random choice",
+    "anomaly_label": "class name for anomalies",
+    "pivot_fraction": "share of the points that centre a cell",
+    "refine_fraction": "share of the points rescored against the whole table",
+    "block_rows": "points per block in the first phase",
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job that the command line names, and print its report or class counts."""
-    options = vars(_parser().parse_args(argv))
-    dataset, settings = _dataset(options), _settings(options)
-    extras = {name: options[name] for name in ("batches", "fractions") if name in options}
-
-    spark = SparkSession.builder.appName("farpoint").getOrCreate()
-    output = options["job"](spark, dataset, options["result"], settings, **extras)
+    options = _parser().parse_args(argv)
+    output = options.run(SparkSession.builder.appName("farpoint").getOrCreate(), options)
     if "classification" in output.columns:
         output = output.groupBy("classification").count().orderBy("classification")
     output.show(100, truncate=False)
 
 
-def _dataset(options: dict) -> Dataset:
-    features = tuple(options["features"]) if options["features"] else None
-    layout = Layout(options["id_column"], not options["unlabelled"], features)
-    return Dataset(options["dataset"], layout, options["strict"], options["multi_line"])
-
-
-def _settings(options: dict) -> Settings:
-    defaults = options["settings"]
-    chosen = {name: options[name] for name in vars(defaults) if name in options}
-    if "distance" in options:
-        chosen["metric"] = METRICS[options["distance"]]
-    return replace(defaults, **chosen)
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farpoint", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="farpoint", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(
-        name: str, job: Callable[..., DataFrame], settings: Settings, summary: str
-    ) -> argparse.ArgumentParser:
+    def command(name: str, run: Command, summary: str) -> ArgumentParser:
         sub = commands.add_parser(
-            name,
-            help=summary,
-            description=summary,
-            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+            name, help=summary, description=summary, formatter_class=ArgumentDefaultsHelpFormatter
         )
-        sub.set_defaults(job=job, settings=settings)
-        _add_input_options(sub)
+        sub.set_defaults(run=run)
+        return sub
+
+    def detector(
+        name: str, job: Callable[..., DataFrame], settings: Settings, summary: str
+    ) -> ArgumentParser:
+        sub = command(name, _detect, summary)
+        sub.set_defaults(job=job)
+        _add_dataset_options(sub, "folder for the CSV result")
         _add_model_options(sub, settings)
         return sub
 
-    pivot, two_phase = PivotSettings(), TwoPhaseSettings()
-    command("pivot", detection.run_pivot, pivot, "classify a data set within pivot cells")
-    command("update", detection.run_update, pivot, "fold a data set into a saved result")
-    command("two-phase", detection.run_two_phase, two_phase, "score in blocks, rescore suspects")
-    command(
-        "transactions", detection.run_transactions, TRANSACTION_SETTINGS, "classify bank movements"
-    )
-    command(
-        "online", experiments.run_online, pivot, "fold in batches and evaluate after each"
-    ).add_argument(
+    pivot, two_phase, bank = PivotSettings(), TwoPhaseSettings(), TRANSACTION_SETTINGS
+    detector("pivot", detection.run_pivot, pivot, "classify a data set within pivot cells")
+    detector("update", detection.run_update, pivot, "fold a data set into a saved result")
+    detector("two-phase", detection.run_two_phase, two_phase, "score in blocks, rescore suspects")
+    detector("transactions", detection.run_transactions, bank, "classify bank movements")
+
+    online = detector("online", experiments.run_online, pivot, "fold in batches, evaluating each")
+    online.add_argument(
         "--batches",
         type=int,
         choices=range(1, MAX_BATCHES + 1),
         default=experiments.DEFAULT_BATCHES,
         help="each batch after the first holds a tenth of the rows",
     )
-    command(
-        "samples", experiments.run_samples, two_phase, "evaluate two-phase runs on samples"
-    ).add_argument(
-        "--fractions",
-        type=float,
-        nargs="+",
-        default=experiments.DEFAULT_FRACTIONS,
-        help="sample sizes",
+    samples = detector("samples", experiments.run_samples, two_phase, "evaluate runs on samples")
+    samples.add_argument(
+        "--fractions", type=float, nargs="+", default=experiments.DEFAULT_FRACTIONS, help="sizes"
     )
+
+    evaluate = command("evaluate", _evaluate, "measure a saved result against the labels")
+    _add_dataset_options(evaluate, "folder of the saved CSV result")
+    quarantine = command("quarantine", _quarantine, "set aside the rows that cannot be used")
+    _add_dataset_options(quarantine, "new folder for the tables 'clean' and 'quarantine'")
+
+    stream = command("stream", _stream, "keep scores current as a feed's deliveries arrive")
+    stream.add_argument("inbox", help="folder in which the deliveries appear as Parquet files")
+    stream.add_argument("state", help="folder for the job's progress, result and logs")
+    stream.add_argument("--width", type=int, required=True, help="features in a usable row")
+    stream.add_argument("--every", help="keep running and look this often, as in '1 minute'")
+    _add_model_options(stream, pivot)
     return parser
 
 
-def _add_input_options(parser: argparse.ArgumentParser) -> None:
+def _add_dataset_options(parser: ArgumentParser, result_help: str) -> None:
     add = parser.add_argument
     add("dataset", help="CSV file or folder with a header")
-    add("result", help="folder for the CSV result")
+    add("result", help=result_help)
     add("--id-column", default=Layout.id_column, help="name of the id column, in any case")
     add("--features", nargs="+", help="feature columns, if not all but the id and the label")
     add("--unlabelled", action="store_true", help="the last column is a feature, not a label")
@@ -101,22 +103,53 @@ def _add_input_options(parser: argparse.ArgumentParser) -> None:
     add("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
 
-def _add_model_options(parser: argparse.ArgumentParser, settings: Settings) -> None:
-    described = {
-        "k": "neighbours per score",
-        "sigmas": "standard deviations between the mean score and the threshold",
-        "seed": "fixes every random choice",
-        "anomaly_label": "class name for anomalies",
-        "pivot_fraction": "share of the points that centre a cell",
-        "refine_fraction": "share of the points rescored against the whole table",
-        "block_rows": "points per block in the first phase",
-    }
-    for name, text in described.items():
-        if hasattr(settings, name):
-            default = getattr(settings, name)
+def _add_model_options(parser: ArgumentParser, defaults: Settings) -> None:
+    parser.set_defaults(defaults=defaults)
+    for name, text in _MODEL_OPTIONS.items():
+        if hasattr(defaults, name):
+            default = getattr(defaults, name)
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, type=type(default), default=default, help=text)
-    if settings.metric.name in METRICS:
+    if defaults.metric.name in METRICS:
         parser.add_argument(
-            "--distance", choices=METRICS, default=settings.metric.name, help="between vectors"
+            "--distance", choices=METRICS, default=defaults.metric.name, help="between vectors"
         )
+
+
+def _dataset(options: Namespace) -> Dataset:
+    features = tuple(options.features) if options.features else None
+    layout = Layout(options.id_column, not options.unlabelled, features)
+    return Dataset(options.dataset, layout, options.strict, options.multi_line)
+
+
+def _settings(options: Namespace) -> Settings:
+    chosen = {name: getattr(options, name) for name in _MODEL_OPTIONS if name in options}
+    if "distance" in options:
+        chosen["metric"] = METRICS[options.distance]
+    return replace(options.defaults, **chosen)
+
+
+def _detect(spark: SparkSession, options: Namespace) -> DataFrame:
+    extras = {name: getattr(options, name) for name in ("batches", "fractions") if name in options}
+    return options.job(spark, _dataset(options), options.result, _settings(options), **extras)
+
+
+def _evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
+    return experiments.evaluate_result(_dataset(options).points(spark), options.result)
+
+
+def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
+    dataset = _dataset(options)
+    tables = f"{options.result}/clean", f"{options.result}/quarantine"
+    rejected = quarantine_bad_rows(dataset.rows(spark), *tables, dataset.layout)
+    return rejected.groupBy("reason").sum("n_rows").toDF("reason", "n_rows").orderBy("reason")
+
+
+def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
+    logs = [class_changes, quality]
+    job = OnlineDetector(spark, options.state, options.width, _settings(options), logs)
+    if options.every:
+        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up(options.inbox)
+    return job.result()

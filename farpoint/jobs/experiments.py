@@ -22,13 +22,19 @@ from farpoint.parallel import side_by_side
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.two_phase import detect_two_phase
 from farpoint.settings import PivotSettings, TwoPhaseSettings
-from farpoint.sources.csv_files import read_result, write_result
+from farpoint.sources.csv_files import read_classes, write_result
 from farpoint.sources.scratch import scratch_scope
 
 DEFAULT_BATCHES = 5
 DEFAULT_FRACTIONS = (0.7, 0.8, 0.9, 1.0)
 
 
+def evaluate_result(points: DataFrame, folder: str) -> DataFrame:
+    """One row of counts and rates for the result saved in ``folder``, by the points' labels."""
+    classes = read_classes(points.sparkSession, folder)
+    return quality_metrics(classes.join(points.select("id", "label"), "id"))
+
+
 def run_online(
     spark: SparkSession,
     dataset: Dataset,
@@ -47,7 +53,8 @@ def run_online(
         with scratch_scope(spark):
             started = time.perf_counter()
             update_result(points.where(F.col("batch_no") == number), folder, settings)
-            lines.append(_line(read_result(spark, folder), points, started, batch_no=number))
+            seconds = time.perf_counter() - started
+            lines.append(_line(evaluate_result(points, folder), seconds, batch_no=number))
     return spark.createDataFrame(pa.concat_tables(lines))
 
 
@@ -70,8 +77,8 @@ def run_samples(
     with scratch_scope(spark):
         for result, fraction in zip(side_by_side(spark, runs, parallelism), fractions):
             write_result(result, folder)
-            saved = read_result(spark, folder, with_distances=False)
-            lines.append(_line(saved, points, started, fraction=float(fraction)))
+            seconds = time.perf_counter() - started
+            lines.append(_line(evaluate_result(points, folder), seconds, fraction=float(fraction)))
             started = time.perf_counter()
     return spark.createDataFrame(pa.concat_tables(lines))
 
@@ -97,24 +104,23 @@ def online_versus_two_phase(
             for number in range(batches):
                 started = time.perf_counter()
                 history = detect_incremental(history, points.where(batch_no == number), online)
-                lines.append(_line(history, points, started, batch_no=number, detector="online"))
+                seconds, quality = time.perf_counter() - started, quality_metrics(history)
+                lines.append(_line(quality, seconds, batch_no=number, detector="online"))
         return pa.concat_tables(lines)
 
     def start_over(number: int) -> pa.Table:
         with scratch_scope(spark):
             started = time.perf_counter()
             result = detect_two_phase(points.where(batch_no <= number), two_phase)
-            return _line(result, points, started, batch_no=number, detector="two_phase")
+            seconds, quality = time.perf_counter() - started, quality_metrics(result)
+            return _line(quality, seconds, batch_no=number, detector="two_phase")
 
     runs = [fold_in_all, *(partial(start_over, number) for number in range(batches))]
     report = pa.concat_tables(side_by_side(spark, runs, parallelism))
     return spark.createDataFrame(report.sort_by("batch_no"))
 
 
-def _line(result: DataFrame, points: DataFrame, started: float, **run: object) -> pa.Table:
+def _line(quality: DataFrame, seconds: float, **run: object) -> pa.Table:
     """The one report line of a run, computed now because the next run replaces its result."""
-    seconds = time.perf_counter() - started
-    if "label" not in result.columns:
-        result = result.select("id", "classification").join(points.select("id", "label"), "id")
     names = (F.lit(value).alias(name) for name, value in run.items())
-    return quality_metrics(result).select(*names, "*", F.lit(seconds).alias("seconds")).toArrow()
+    return quality.select(*names, "*", F.lit(seconds).alias("seconds")).toArrow()

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import is_flagged
+from farpoint.operators.ranking import running_totals
 
 COUNTS = ("tp", "tn", "fp", "fn")
 RATES = ("accuracy", "precision", "recall", "specificity", "f1")
@@ -52,6 +53,30 @@ def quality_metrics(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return with_rates(confusion_matrix(classified, by))
 
 
+def ranking_quality(scored: DataFrame) -> DataFrame:
+    """One row on how well ``ia`` orders a stored table, whatever the threshold.
+
+    ``roc_auc`` is the chance that an anomaly outscores a normal point, with ties as half.
+    ``average_precision`` is the mean, over the anomalies, of the precision of an alarm at their
+    score. Only labels 0 and 1 count, as ``n_normal`` and ``n_anomalies``; undefined means null.
+    """
+    anomalies, normal, caught, alarms = map(F.col, ("anomalies", "normal", "caught", "alarms"))
+    levels = (
+        scored.where(F.col("label").isin(0, 1))
+        .groupBy("ia")
+        .agg(F.sum("label").alias("anomalies"), F.sum(1 - F.col("label")).alias("normal"))
+    )
+    amounts = {"caught": anomalies, "alarms": anomalies + normal}
+    outscored = F.try_divide(F.sum(normal * (caught - anomalies / 2)), F.sum(normal))
+    precisions = F.sum(anomalies * (caught / alarms))
+    return running_totals(levels, [F.desc("ia")], amounts, scored.count()).agg(
+        F.coalesce(F.sum(anomalies), F.lit(0)).alias("n_anomalies"),
+        F.coalesce(F.sum(normal), F.lit(0)).alias("n_normal"),
+        F.try_divide(outscored, F.sum(anomalies)).alias("roc_auc"),
+        F.try_divide(precisions, F.sum(anomalies)).alias("average_precision"),
+    )
+
+
 def _rounded_ratio(numerator: Column, denominator: Column) -> Column:
     divisor = F.when(denominator > 0, 2 * denominator)
     return F.call_function("div", 2 * numerator + denominator, divisor)

@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.text import named, parse_decimal, parse_integer, truncate_to_int
 from farpoint.functions.vectors import is_usable
-from farpoint.operators.skew import lookup_join
+from farpoint.operators.skew import first_rows, lookup_join
 from farpoint.sources.scratch import materialize
 
 
@@ -121,9 +121,8 @@ def usable_rows(table: DataFrame, width: int) -> DataFrame:
 
 
 def first_per_id(table: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first row of each id. Spark drops later rows before the shuffle, so hot ids are cheap."""
-    rank = F.row_number().over(Window.partitionBy("id").orderBy(*order))
-    return table.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    """The first row of each id, however many it has."""
+    return first_rows(table, ["id"], order)
 
 
 def unambiguous_points(table: DataFrame, by: Sequence[str] = ()) -> DataFrame:

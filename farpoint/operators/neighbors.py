@@ -12,13 +12,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.functions.scores import smallest
 from farpoint.operators.search.kernel import Search
 from farpoint.operators.search.load import ROLES, with_roles
 from farpoint.operators.search.matching import match_by_broadcast, target_table
 from farpoint.operators.search.tiling import search_across, search_groups
+from farpoint.operators.skew import first_rows
 from farpoint.sources.scratch import materialize
 
 __all__ = [
@@ -118,27 +120,31 @@ def knn_across(
 
 def thin_copies(targets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``k`` copies of each vector: all that any list of k distances can take from them."""
-    rank = F.row_number().over(Window.partitionBy(*by, "features").orderBy("id"))
-    return targets.withColumn("_rank", rank).where(F.col("_rank") <= k).drop("_rank")
+    return first_rows(targets, [*by, "features"], ["id"], k)
 
 
 def k_smallest(table: DataFrame, k: int, by: Sequence[str] = ("id",)) -> DataFrame:
     """Reduce the ``distance`` rows of each key to ``distances``: its k smallest, ascending.
 
-    Nulls and NaN are skipped, and equal values are all kept. Spark applies the rank limit before
-    the shuffle, so a key with very many rows costs no more than any other.
+    Nulls and NaN are skipped, and equal values are all kept. Only k rows of a key leave each task,
+    so a key with very many rows costs no more than any other.
     """
-    distance = F.nanvl("distance", F.lit(None))
-    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.asc_nulls_last("distance")))
+    numbers = table.select(*by, F.nanvl("distance", F.lit(None)).alias("distance"))
     return (
-        table.select(*by, distance.alias("distance"))
-        .withColumn("_rank", rank)
-        .where(F.col("_rank") <= k)
+        first_rows(numbers, by, [F.asc_nulls_last("distance")], k)
         .groupBy(*by)
         .agg(F.sort_array(F.collect_list("distance")).alias("distances"))
     )
 
 
 def merge_k_smallest(partials: DataFrame, k: int, by: Sequence[str] = ("id",)) -> DataFrame:
-    """Merge the ``distances`` lists of each key, of which any may be empty, into one list of k."""
-    return k_smallest(partials.select(*by, F.explode_outer("distances").alias("distance")), k, by)
+    """Merge the ``distances`` lists of each key, of which any may be empty, into one list of k.
+
+    Only the k lists that start lowest can contribute, so a key may have any number of them.
+    """
+    lists = partials.select(*by, "distances", F.array_min("distances").alias("_start"))
+    return (
+        first_rows(lists, by, [F.asc_nulls_last("_start")], k)
+        .groupBy(*by)
+        .agg(smallest(F.flatten(F.collect_list("distances")), k).alias("distances"))
+    )

@@ -7,11 +7,12 @@ both end in one task, are out. Ties go to the smallest id throughout.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
@@ -55,6 +56,16 @@ def above_quantile(scored: DataFrame, fraction: float) -> DataFrame:
     return scored.where(F.col("ia") >= cutoff).withColumn("cutoff", cutoff)
 
 
+def running_totals(
+    table: DataFrame, order: Sequence[Column], amounts: dict[str, Column], rows: int
+) -> DataFrame:
+    """Add the sum of each of the ``amounts`` up to and including the row, for about ``rows``."""
+    ranged = materialize(_in_ranges(table, order, rows), "ranges")
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = {name: F.col(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
+    return ranged.join(_totals_before(ranged, amounts), "_range").withColumns(totals).drop("_range")
+
+
 def _in_top(scored: DataFrame, count: int, rows: int) -> Column:
     """Find the row at rank ``count`` by closing in on it between two sampled rows.
 
@@ -94,24 +105,27 @@ def _down_to(last: dict) -> Column:
 
 def _top_ranked(scored: DataFrame, count: int, rows: int) -> DataFrame:
     """Sort into ranges, number each range from 1, and add the sizes of the ranges before it."""
-    ranges = 1 + 4 * min(count, rows) // Limits.of(scored).task_rows
-    order = [F.desc("ia"), F.asc("id")]
+    top = scored.where(_in_top(scored, count, rows))
     # The lower 33 bits of this id count the rows of a partition.
     position = F.monotonically_increasing_id() % 2**33 + 1
-    numbered = materialize(
-        scored.where(_in_top(scored, count, rows))
-        .repartitionByRange(ranges, *order)
-        .sortWithinPartitions(*order)
-        .withColumns({"_range": F.spark_partition_id(), "score_rank": position}),
-        "ranked",
-    )
-    sizes = numbered.groupBy("_range").count().toArrow().sort_by("_range")
-    counts = sizes["count"].to_numpy()
-    offsets = scored.sparkSession.createDataFrame(
-        pa.table({"_range": sizes["_range"], "_offset": np.cumsum(counts) - counts})
-    )
+    ranged = _in_ranges(top, [F.desc("ia"), F.asc("id")], min(count, rows))
+    numbered = materialize(ranged.withColumn("score_rank", position), "ranked")
     return (
-        numbered.join(F.broadcast(offsets), "_range")
+        numbered.join(_totals_before(numbered, {"_offset": F.lit(1)}), "_range")
         .withColumn("score_rank", F.col("_offset") + F.col("score_rank"))
         .drop("_range", "_offset")
     )
+
+
+def _in_ranges(table: DataFrame, order: Sequence[Column], rows: int) -> DataFrame:
+    ranges = 1 + 4 * rows // Limits.of(table).task_rows
+    ordered = table.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return ordered.withColumn("_range", F.spark_partition_id())
+
+
+def _totals_before(ranged: DataFrame, amounts: dict[str, Column]) -> DataFrame:
+    """For each range, the sums over the earlier ones: one short row per task of the sort."""
+    sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+    totals = ranged.groupBy("_range").agg(*sums).toArrow().sort_by("_range")
+    before = {name: pc.subtract(pc.cumulative_sum(totals[name]), totals[name]) for name in amounts}
+    return ranged.sparkSession.createDataFrame(pa.table({"_range": totals["_range"], **before}))

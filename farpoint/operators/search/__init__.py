@@ -2,5 +2,5 @@
 
 ``tiling`` cuts large groups into tiles and decides which tiles a query visits, ``load`` measures
 groups and spreads them over tasks, ``matching`` brings queries and targets together, and ``kernel``
-compares them inside one task. ``bands`` shrinks a search among bank movements beforehand.
+compares them inside one task. ``thinning`` first drops the targets that cannot matter.
 """

@@ -64,9 +64,9 @@ class Load:
         return self.most_targets <= self.limits.tile_rows
 
 
-def sample(rows: DataFrame, stride: int) -> DataFrame:
+def is_sampled(stride: int) -> Column:
     """About one row in ``stride``; the vector is hashed too, as groups may use the same ids."""
-    return rows.where(skew.one_in(stride, "id", "features"))
+    return skew.one_in(stride, "id", "features")
 
 
 def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
@@ -74,7 +74,7 @@ def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     limits = Limits.of(rows)
     stride = max(1, limits.tile_rows // _SAMPLES_PER_TILE)
     groups = (
-        sample(rows, stride)
+        rows.where(is_sampled(stride))
         .groupBy(skew.group_key(by).alias(KEY))
         .agg(
             (F.count("*") * stride).alias("rows"),

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.scores import nearest_entries, smallest
 from farpoint.operators import skew
-from farpoint.operators.search.bands import split_by_bands
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
 from farpoint.operators.search.load import (
     BOUND,
@@ -34,10 +33,11 @@ from farpoint.operators.search.load import (
     ROLES,
     Load,
     estimate_load,
-    sample,
+    is_sampled,
     with_roles,
 )
 from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle, target_table
+from farpoint.operators.search.thinning import split_by_bands, without_spare_copies
 from farpoint.sources.scratch import materialize
 
 _SAMPLES_PER_CUT = 64
@@ -46,11 +46,33 @@ _BYTES_PER_CUT = 20
 
 def search_groups(rows: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
     """The queries among ``rows`` (see ``with_roles``) with the nearest targets of their group."""
+    by, load = list(by), estimate_load(rows, by)
+    if not load.fits and not search.settle_ties:
+        if search.metric.band and not search.with_ids:
+            settled, left = split_by_bands(rows, by, search)
+            return settled.unionByName(_search_tiles(left, by, search))
+        if (thinned := without_spare_copies(rows, by, search, load)) is not None:
+            return _search_tiles(thinned, by, search)
+    return _search_tiles(rows, by, search, load)
+
+
+def search_across(rows: DataFrame, by: Sequence[str], side: str, search: Search) -> DataFrame:
+    """``search_groups`` for rows with both roles, each of which only finds the other ``side``."""
     load = estimate_load(rows, by)
-    if search.metric.band and not load.fits and not search.with_ids:
-        settled, left = split_by_bands(rows, by, search)
-        return settled.unionByName(_search_tiles(left, list(by), search))
-    return _search_tiles(rows, list(by), search, load)
+    if not load.fits and not search.settle_ties:
+        if (thinned := without_spare_copies(rows, [*by, side], search, load)) is not None:
+            rows, load = thinned, estimate_load(thinned, by)
+    if load.fits:
+        return match_by_shuffle(rows, by, search, load, across=side)
+
+    # Each side needs its own tiles, so a row goes in twice: as a query and as a target.
+    asks = F.col(IS_QUERY)
+    twice = (
+        rows.withColumn(IS_QUERY, F.explode(F.lit([True, False])))
+        .where(asks | F.col(IS_TARGET))
+        .withColumns({IS_TARGET: ~asks, "_target_side": F.col(side) != asks})
+    )
+    return _search_tiles(twice, [*by, "_target_side"], search).drop("_target_side")
 
 
 def _search_tiles(
@@ -81,31 +103,6 @@ def _search_tiles(
     return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
 
-def search_across(rows: DataFrame, by: Sequence[str], side: str, search: Search) -> DataFrame:
-    """``search_groups`` for rows with both roles, each of which only finds the other ``side``."""
-    load = estimate_load(rows, by)
-    if load.fits:
-        return match_by_shuffle(rows, by, search, load, across=side)
-
-    def in_tiles(large: DataFrame) -> DataFrame:
-        # Each side needs its own tiles, so a row goes in twice: as a query and as a target.
-        asks = F.col(IS_QUERY)
-        twice = large.withColumn(IS_QUERY, F.explode(F.lit([True, False]))).withColumns(
-            {IS_TARGET: ~asks, "_target_side": F.col(side) != asks}
-        )
-        return search_groups(twice, [*by, "_target_side"], search).drop("_target_side")
-
-    oversized = load.heaviest.filter(pc.field("targets") > load.limits.tile_rows)
-    if oversized.num_rows == load.heaviest.num_rows:
-        return in_tiles(rows)
-    # Only some groups are too large, so spare the others the doubling.
-    is_large = skew.group_key(by).isin(oversized[skew.KEY].to_pylist())
-    stored = materialize(rows, "sides")
-    return in_tiles(stored.where(is_large)).unionByName(
-        search_across(stored.where(~is_large), by, side, search)
-    )
-
-
 def _with_tile(rows: DataFrame, by: list[str], tile: str, load: Load) -> DataFrame:
     """Add the tile that each row falls in; null in groups that need no cutting."""
     fan_out = load.limits.fan_out
@@ -131,7 +128,8 @@ def _sample_cuts(
     targets: DataFrame, by: list[str], stride: int, tile_rows: int, max_depth: int
 ) -> DataFrame:
     """For each group above ``tile_rows``, median cuts that leave at most half of that in a tile."""
-    sampled = sample(targets, stride).select(*by, F.xxhash64("id").alias("_hash"), "features")
+    sampled = targets.where(is_sampled(stride))
+    sampled = sampled.select(*by, F.xxhash64("id").alias("_hash"), "features")
     if by:
         size = F.count("*").over(Window.partitionBy(*by)) * stride
         sampled = sampled.withColumn("_size", size).where(F.col("_size") > tile_rows)
@@ -160,36 +158,24 @@ def _sample_cuts(
     return sampled.groupBy(*by).applyInArrow(cut, schema)
 
 
-def _tile_boxes(targets: DataFrame, by: list[str], tile: str, search: Search) -> DataFrame:
-    """Each tile worth a visit as a row: its number is the id, and its corners are the features.
-
-    Of the many tiles that a mass of copies fills, one holds all that any list can take from them.
-    """
+def _tile_boxes(targets: DataFrame, by: list[str], tile: str) -> DataFrame:
+    """Each tile as a row: its number is the id, and its two corners are the features."""
     sides = (
         targets.select(*by, tile, F.posexplode("features").alias("_axis", "_value"))
         .groupBy(*by, tile, "_axis")
-        .agg(
-            F.min("_value").alias("_low"),
-            F.max("_value").alias("_high"),
-            F.count("*").alias("_rows"),
-        )
-        .groupBy(*by, tile, "_rows")
+        .agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
+        .groupBy(*by, tile)
         .agg(F.sort_array(F.collect_list(F.struct("_axis", "_low", "_high"))).alias("_sides"))
     )
-    low, high = F.col("_sides._low"), F.col("_sides._high")
-    replaceable = (low == high) & (F.col("_rows") >= search.k) & F.lit(not search.settle_ties)
-    return (
-        sides.groupBy(*by, F.concat(low, high).alias("features"), F.when(~replaceable, F.col(tile)))
-        .agg(F.min(tile).alias("id"))
-        .select(*by, "id", "features")
-    )
+    corners = F.concat("_sides._low", "_sides._high")
+    return sides.select(*by, F.col(tile).alias("id"), corners.alias("features"))
 
 
 def _visits(
     queries: DataFrame, targets: DataFrame, by: list[str], tile: str, search: Search
 ) -> DataFrame:
     """One row per query and foreign tile that may hold a nearer target than its own tile did."""
-    boxes = target_table(_tile_boxes(targets, by, tile, search), by)
+    boxes = target_table(_tile_boxes(targets, by, tile), by)
     naming = replace(search, with_ids=True)
     # Boxes and queries share the id column, which for queries only serves to spread them.
     asking = queries.select(

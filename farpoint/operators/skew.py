@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins and reductions that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
@@ -31,6 +31,14 @@ def one_in(stride: int, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(stride)) == 0
 
 
+def first_rows(
+    table: DataFrame, by: Sequence[str], order: Sequence[str | Column], count: int = 1
+) -> DataFrame:
+    """The first ``count`` rows of each group. Spark drops the others before the shuffle."""
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
+    return table.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
+
+
 class SideTable(NamedTuple):
     """The other side of a join, with its ``rows`` at hand only if they may be broadcast."""
 
@@ -93,12 +101,13 @@ def every_slice(slices: str) -> Column:
     return F.sequence(F.lit(0), F.col(slices) - 1)
 
 
-def cluster_by(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Shuffle the rows of each group into one task, or into several if the group is hot."""
+def cluster_by(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Shuffle ``size`` rows so that a group lands in one task, or in several if it is hot."""
     keyed = rows.withColumn(KEY, group_key(by))
-    hot = hot_keys(keyed, Limits.of(rows).tile_rows, "_slices")
-    sliced = with_slice_count(keyed, hot, "_slices")
-    return sliced.repartition(KEY, own_slice("_slices")).drop(KEY, "_slices")
+    limits = Limits.of(rows)
+    sliced = with_slice_count(keyed, hot_keys(keyed, limits.tile_rows, "_slices"), "_slices")
+    tasks = limits.tasks_for(size)
+    return sliced.repartition(tasks, KEY, own_slice("_slices")).drop(KEY, "_slices")
 
 
 def lookup_join(
@@ -113,8 +122,15 @@ def lookup_join(
     A small ``lookup`` is broadcast. A large one is shuffled, with the rows of hot keys spread over
     many tasks by ``row_id``. Give ``row_bytes`` if the rows of ``lookup`` are unusually large.
     """
-    keyed = rows.withColumn(KEY, group_key(on))
     side = side_table(lookup.withColumn(KEY, group_key(on)).drop(*on), row_bytes)
+    return join_side_table(rows, side, on, row_id)
+
+
+def join_side_table(
+    rows: DataFrame, side: SideTable, on: Sequence[str], row_id: str = "id"
+) -> DataFrame:
+    """``lookup_join`` with a measured table that has the ``KEY`` of ``on`` for those columns."""
+    keyed = rows.withColumn(KEY, group_key(on))
     if side.is_small:
         local = rows.sparkSession.createDataFrame(side.rows, side.table.schema)
         return keyed.join(F.broadcast(local), KEY, "left").drop(KEY)

@@ -31,24 +31,25 @@ def learn_pivots(
         F.col("pivot_id").alias("id"), (-F.col("draw")).alias("ia"), "features"
     )
     start = top_ranked(by_draw, count).select(F.col("score_rank").alias("pivot_id"), "features")
-    width = start.agg(F.max(F.size("features"))).first()[0] or 1
-    fit, total = _fit(points, start, width)
+    rows = points.count()
+    width = len(points.first().features) if rows else 1
+    fit, total = _fit(points, start, rows, width)
     while total > 0:
         medians = fit.select("pivot_id", F.col("median").alias("features"))
-        moved, moved_total = _fit(points, medians, width)
+        moved, moved_total = _fit(points, medians, rows, width)
         if not moved_total < (1 - tolerance) * total:
             break
         fit, total = moved, moved_total
     return fit.drop("median")
 
 
-def _fit(points: DataFrame, centres: DataFrame, width: int) -> tuple[DataFrame, float]:
+def _fit(points: DataFrame, centres: DataFrame, rows: int, width: int) -> tuple[DataFrame, float]:
     """The centres with the size, distance and median of their cells, and the overall distance."""
     # A quantile sketch keeps the state of a hot cell bounded, and is exact for ordinary cells.
     # A sketch of one row is larger than the row, so cells are brought together first.
     medians = (F.percentile_approx(F.get("features", axis), 0.5) for axis in range(width))
     cells = (
-        cluster_by(assign_cells(points, centres, MANHATTAN), ["pivot_id"])
+        cluster_by(assign_cells(points, centres, MANHATTAN), ["pivot_id"], rows)
         .groupBy("pivot_id")
         .agg(
             F.count("*").alias("n_points"),

@@ -59,22 +59,21 @@ def sweep_pivot_fraction(
     points: DataFrame, choices: Sequence[float], settings: PivotSettings = PivotSettings()
 ) -> DataFrame:
     """``n_cells``, ``largest_cell`` and confusion counts for each ``pivot_fraction``."""
-    by = ["pivot_fraction"]
     runs = _per_choice(points, "pivot_fraction", choices)
-    pivots = select_pivots(runs, F.col("pivot_fraction"), settings.seed, by)
-    scored = score_in_cells(runs, settings, pivots, by).select(*by, "id", "pivot_id", "label", "ia")
-    summary = (
-        store_and_classify(scored, settings, by)
-        .groupBy(*by, "pivot_id")
-        .agg(F.count("*").alias("n_points"), *confusion_counts())
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n_cells"),
-            F.max("n_points").alias("largest_cell"),
-            *(F.sum(name).alias(name) for name in COUNTS),
-        )
+    pivots = select_pivots(runs, F.col("pivot_fraction"), settings.seed, ["pivot_fraction"])
+    return _cell_report(runs, pivots, "pivot_fraction", choices, settings)
+
+
+def compare_pivots(
+    points: DataFrame, choices: dict[str, DataFrame], settings: PivotSettings = PivotSettings()
+) -> DataFrame:
+    """The same report for each ``strategy``: a named table of pivots, all with one id type."""
+    tables = (
+        pivots.select(F.lit(name).alias("strategy"), "pivot_id", "features")
+        for name, pivots in choices.items()
     )
-    return _with_every_choice(summary, "pivot_fraction", choices)
+    names, pivots = list(choices), reduce(DataFrame.unionByName, tables)
+    return _cell_report(_per_choice(points, "strategy", names), pivots, "strategy", names, settings)
 
 
 def seed_stability(
@@ -169,6 +168,24 @@ def _report(scored: DataFrame, name: str, choices: Sequence, settings: Settings)
     return _with_every_choice(counts, name, choices)
 
 
+def _cell_report(
+    runs: DataFrame, pivots: DataFrame, name: str, choices: Sequence, settings: PivotSettings
+) -> DataFrame:
+    scored = score_in_cells(runs, settings, pivots, [name])
+    summary = (
+        store_and_classify(scored.select(name, "id", "pivot_id", "label", "ia"), settings, [name])
+        .groupBy(name, "pivot_id")
+        .agg(F.count("*").alias("n_points"), *confusion_counts())
+        .groupBy(name)
+        .agg(
+            F.count("*").alias("n_cells"),
+            F.max("n_points").alias("largest_cell"),
+            *(F.sum(count).alias(count) for count in COUNTS),
+        )
+    )
+    return _with_every_choice(summary, name, choices)
+
+
 def _with_every_choice(summary: DataFrame, name: str, choices: Sequence) -> DataFrame:
     """A run without points still gets its line, with zero counts."""
     lines = _per_choice(summary.sparkSession.range(1, numPartitions=1).select(), name, choices)

@@ -10,7 +10,7 @@ from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN
 from farpoint.jobs import detection, experiments
 from farpoint.operators.features import unambiguous_points, usable_rows
 from farpoint.operators.sampling import split_weighted
-from farpoint.plans import approximate, exact, peeling, pivot, pruning
+from farpoint.plans import approximate, exact, explanation, peeling, pivot, pruning
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
 from farpoint.sources.csv_files import read_result, write_result
@@ -105,6 +105,11 @@ def detect_event_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pivot.detect_pivot(points).select("id", *_VERDICT)
 
 
+def explain_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each anomalous reading, the bands in which it differs from its neighbours."""
+    return explanation.explain_outliers(inputs.stored_history(spark, sf_dir))
+
+
 def peel_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three layers of outliers: each is found once the stronger ones before it are removed."""
     peeled = peeling.peel_outliers(inputs.stored_history(spark, sf_dir), layers=3)

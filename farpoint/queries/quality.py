@@ -41,6 +41,11 @@ def quality_metrics(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.quality_metrics(materialize(classified, "result"))
 
 
+def ranking_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well the pivot detector's scores order the readings: ROC AUC and average precision."""
+    return evaluation.ranking_quality(_saved_scores(spark, sf_dir, "label"))
+
+
 def sweep_sigmas(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Misses against false alarms as the threshold rises from 0 to 6 sigmas in halves."""
     scored = _saved_scores(spark, sf_dir, "label")

@@ -43,6 +43,17 @@ QUALITY_METRICS = sql.statement(
     _SCORES, sql.classes("result", "scores"), sql.with_rates(f"SELECT {sql.COUNTS} FROM result")
 )
 
+RANKING_QUALITY = sql.statement(
+    _SCORES,
+    """anomalies AS (
+        SELECT avg((sign(a.ia - b.ia) + 1) / 2) FILTER (b.label = 0) AS outscored,
+            avg(b.label) FILTER (b.ia >= a.ia) AS precise
+        FROM scores a, scores b WHERE a.label = 1 AND b.label IN (0, 1) GROUP BY a.id)""",
+    """SELECT count(*) AS n_anomalies, (SELECT count(*) FROM scores WHERE label = 0) AS n_normal,
+        avg(outscored) AS roc_auc, avg(precise) AS average_precision
+    FROM anomalies""",
+)
+
 SWEEP_SIGMAS = sql.statement(
     _SCORES,
     "runs AS (SELECT ia, label, step / 2 AS sigmas FROM scores, range(13) steps(step))",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN
 from farpoint.parallel import side_by_side
 from farpoint.plans import comparisons, sweeps
+from farpoint.plans.centres import learn_pivots
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.incremental import fold_in
-from farpoint.plans.pivot import detect_pivot, score_in_cells
+from farpoint.plans.pivot import detect_pivot, draw_pivots, score_in_cells, square_root_pivots
 from farpoint.plans.two_phase import detect_two_phase
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
@@ -30,6 +33,17 @@ def sweep_pivot_fraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     return sweeps.sweep_pivot_fraction(_labelled(spark, sf_dir), [0.0005, 0.001, 0.01])
 
 
+def compare_pivot_strategies(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cell sizes and quality with random pivots, square-root pivots and learned centres."""
+    points, settings = _labelled(spark, sf_dir), PivotSettings()
+    strategies = {
+        "random": draw_pivots(points, settings),
+        "square_root": square_root_pivots(points, settings),
+        "learned": learn_pivots(points, math.ceil(points.count() * settings.pivot_fraction)),
+    }
+    return sweeps.compare_pivots(points, strategies)
+
+
 def sweep_refine_fraction(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The two-phase detector's threshold and quality with 0 to 10% of the points rescored."""
     return sweeps.sweep_refine_percent(_labelled(spark, sf_dir), [0, 1, 5, 10])

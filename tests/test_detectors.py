@@ -1,11 +1,12 @@
 import statistics
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN, METRICS
 from farpoint.operators.cells import assign_cells
-from farpoint.plans import approximate, centres, exact, pruning, sweeps, two_phase
+from farpoint.plans import approximate, centres, exact, explanation, pruning, sweeps, two_phase
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.peeling import peel_outliers
 from farpoint.plans.pivot import detect_pivot
@@ -176,6 +177,31 @@ def test_top_outliers_with_more_places_than_points(spark):
     }
 
 
+@pytest.mark.parametrize("count", [3, 150])
+def test_top_outliers_are_the_same_with_early_stops(spark, set_limits, count):
+    set_limits(tileRows=64)
+    scores = brute_force.scores(brute_force.neighbor_lists(POINTS, 5))
+    top = pruning.top_outliers(points_frame(spark, POINTS), count, prune_above=0)
+    assert by_id(top, "score_rank", "ia") == {
+        key: (rank, scores[key]) for rank, key in enumerate(brute_force.highest(scores, count), 1)
+    }
+
+
+@pytest.mark.parametrize(("pivot_fraction", "passes_audit"), [(0.01, True), (0.2, False)])
+def test_overlapping_cells_keep_their_promise_or_give_way(spark, pivot_fraction, passes_audit):
+    points = brute_force.awkward_points(6_000, width=6)
+    table = materialize(points_frame(spark, points), "points")
+    settings = PivotSettings(pivot_fraction=pivot_fraction)
+    rough = approximate.score_in_overlapping_cells(table, 0.05, 0.85, settings, audit_rows=500)
+    found, true = by_id(rough, "ia", "neighbor_ids"), by_id(exact.score_exact(table), "ia")
+    assert found.keys() == points.keys()
+    for key, (score, ids) in found.items():
+        assert len(set(ids) - {key}) == 5
+        assert score == sum(brute_force.manhattan(points[key], points[other]) for other in ids)
+    coverage = statistics.mean(found[key][0] <= 1.05 * score for key, score in true.items())
+    assert 0.85 <= coverage < 1 if passes_audit else coverage == 1
+
+
 def test_approximate_scores_are_bounded_true_and_repeatable(spark, set_limits):
     set_limits(tileRows=32)
     table = points_frame(spark, POINTS)
@@ -214,6 +240,27 @@ def test_peeling_finds_the_hidden_outlier_and_then_stops(spark):
     assert by_id(peeled, "round_no") == {13: 1, 12: 2}
 
 
+def test_explanations_name_the_feature_that_is_off(spark, set_limits):
+    set_limits(broadcastBytes=0)
+    points = dict.fromkeys(range(60), [1, 2, 3]) | {60: [1, 92, 13], 61: [-99, 2, 3]}
+    explained = explanation.explain_outliers(points_frame(spark, points), PivotSettings(k=2))
+    assert tuples(explained) == [(60, 200, [0, 180, 20], 2, 0.9), (61, 200, [200, 0, 0], 1, 1)]
+
+
+def test_each_set_of_pivots_is_reported_as_if_run_alone(spark):
+    choices = {"one": {1: [0, 0, 0]}, "three": {key: POINTS[key] for key in (0, 1, 2)}}
+    labelled = points_frame(spark, POINTS).withColumn("label", F.lit(1))
+    tables = {name: points_frame(spark, p, id_name="pivot_id") for name, p in choices.items()}
+
+    def line(name, pivots):
+        cells = {key: brute_force.cell(vector, pivots) for key, vector in POINTS.items()}
+        lists = brute_force.neighbor_lists(POINTS, 5, group=cells.get)
+        sizes, hits = Counter(cells.values()), len(brute_force.flagged(brute_force.scores(lists)))
+        return (name, len(sizes), max(sizes.values()), hits, 0, 0, len(POINTS) - hits)
+
+    assert tuples(sweeps.compare_pivots(labelled, tables)) == [line(*c) for c in choices.items()]
+
+
 def test_learned_pivots_beat_random_ones_and_sit_near_their_medians(spark):
     learned = centres.learn_pivots(points_frame(spark, POINTS), 6)
     rows = tuples(learned)

@@ -19,6 +19,11 @@ def write_csv(path, points, id_column="id"):
     return str(path)
 
 
+def printed_rows(capsys):
+    lines = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    return [line.replace("|", " ").split() for line in lines]
+
+
 @pytest.fixture
 def dataset(tmp_path):
     return write_csv(tmp_path / "data.csv", POINTS)
@@ -86,10 +91,34 @@ def test_transactions_command(spark, tmp_path, folder):
 def test_report_commands_print_a_line_per_run(spark, dataset, folder, capsys, command):
     name, *options = command.split()
     main([name, dataset, folder, *options])
-    lines = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    lines = printed_rows(capsys)
     assert len(lines) == 3 and "specificity" in lines[0]
 
 
+def test_evaluate_command_reads_a_saved_result(spark, dataset, folder, capsys):
+    main(["pivot", dataset, folder, "--pivot-fraction", "0"])
+    main(["evaluate", dataset, folder])
+    flagged = brute_force.flagged(brute_force.scores(brute_force.neighbor_lists(POINTS, 5)))
+    tp, tn, fp, fn = map(int, printed_rows(capsys)[-1][:4])
+    assert (tp, fp) == (len(flagged & OUTLIERS), len(flagged - OUTLIERS))
+    assert tp + tn + fp + fn == len(POINTS)
+
+
+def test_quarantine_command_counts_by_reason(spark, dataset, folder, capsys):
+    main(["quarantine", dataset, folder])
+    assert printed_rows(capsys) == [["reason", "n_rows"], ["bad_number", "1"]]
+    assert spark.read.parquet(f"{folder}/clean").count() == len(POINTS)
+
+
+def test_stream_command_takes_up_where_it_left_off(spark, tmp_path, folder, capsys):
+    inbox, columns = str(tmp_path / "inbox"), "arrival_no long, batch_no int, id long"
+    for batch_no in (1, 2):
+        rows = frame(spark, [(key, batch_no, key) for key in range(batch_no * 4)], columns)
+        rows.selectExpr("*", "array(DOUBLE(id)) AS features").write.parquet(f"{inbox}/{batch_no}")
+        main(["stream", inbox, folder, "--width", "1"])
+        assert printed_rows(capsys)[1:] == [["normal", str(batch_no * 4)]]
+
+
 def test_quarantine_keeps_every_row_in_one_of_two_tables(spark, tmp_path):
     rows = [(" a", "1", "0"), ("a", "1.0", "0"), ("b", "?", "0"), (None, "1", "0"), ("", "1", "0")]
     table = frame(spark, rows, "id string, x string, label string")

@@ -129,6 +129,29 @@ def test_a_hot_group_among_more_groups_than_the_estimate_lists(spark, set_limits
     assert tuples(found.groupBy("distances").count()) == [([1], 31_000)]
 
 
+def test_a_mass_of_copies_needs_no_tiles_and_is_spread_over_the_cores(spark, set_limits):
+    set_limits(tileRows=4_096)
+    points = spark.range(60_000).selectExpr("id", "array(DOUBLE(IF(id < 3, id + 1, 0))) features")
+    found = neighbors.knn_self_join(points, Search(5, MANHATTAN, with_ids=True))
+    assert not found.inputFiles()
+    others = F.size(F.array_except("neighbor_ids", F.array("id", F.lit(None))))
+    assert tuples(found.groupBy("distances", others).count()) == [
+        ([0, 0, 0, 0, 0], 5, 59_997),
+        ([1, 1, 1, 1, 1], 5, 1),
+        ([1, 1, 2, 2, 2], 5, 1),
+        ([1, 2, 3, 3, 3], 5, 1),
+    ]
+    sizes = [n for _, n in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 2 * 60_000 / min(16, spark.sparkContext.defaultParallelism)
+
+
+def test_copies_on_one_side_do_not_crowd_out_the_few_on_the_other(spark, set_limits):
+    set_limits(tileRows=64)
+    points = spark.range(300).selectExpr("id", "array(0D) AS features", "id < 2 AS late")
+    found = neighbors.knn_across(points, "late", FIVE)
+    assert tuples(found.groupBy("distances").count()) == [([0] * 2, 298), ([0] * 5, 2)]
+
+
 def test_thinning_keeps_k_copies_of_each_vector(spark):
     points = points_frame(spark, {1: [0], 2: [0], 3: [0], 4: [1]})
     assert set(by_id(neighbors.thin_copies(points, 2), "features")) == {1, 2, 4}
@@ -154,6 +177,6 @@ def test_k_smallest_keeps_equal_values_and_skips_non_numbers(spark):
 
 
 def test_merge_k_smallest_with_empty_lists(spark):
-    rows = [(1, [1, 4, 6]), (1, []), (1, [2, 4]), (2, [])]
+    rows = [(1, [1, 4, 6]), (1, []), (1, [2, 4]), (2, []), *((3, [9, n]) for n in range(8))]
     merged = neighbors.merge_k_smallest(frame(spark, rows, "id int, distances array<double>"), 3)
-    assert by_id(merged, "distances") == {1: [1, 2, 4], 2: []}
+    assert by_id(merged, "distances") == {1: [1, 2, 4], 2: [], 3: [0, 1, 2]}

@@ -68,6 +68,22 @@ def test_top_fraction_breaks_ties_by_id_across_partitions(spark, set_limits, fra
     assert set(by_id(chosen, "ia")) == set(expected)
 
 
+@pytest.mark.parametrize("fraction", [0.000004, 0.1, 0.999998])
+def test_closing_in_on_the_top_share_when_a_third_of_the_scores_tie(spark, set_limits, fraction):
+    set_limits(tileRows=1_000)
+    scored = spark.range(500_000).selectExpr("id", "IF(id % 3 = 0, 990D, id * 7919 % 1000) AS ia")
+    scores = {key: 990 if key % 3 == 0 else key * 7919 % 1000 for key in range(500_000)}
+    expected = brute_force.highest(scores, round(500_000 * fraction))
+    chosen = scored.where(ranking.in_top_fraction(scored, fraction))
+    assert tuples(chosen.agg(F.count("*"), F.sum("id"))) == [(len(expected), sum(expected))]
+
+
+def test_ranking_rows_with_one_id_is_an_error_not_an_endless_search(spark, set_limits):
+    set_limits(tileRows=16)
+    with pytest.raises(ValueError, match="ids must be unique"):
+        ranking.in_top_fraction(spark.range(100).selectExpr("1 AS id", "0D AS ia"), 0.5)
+
+
 @pytest.mark.parametrize("rows", [1, 7, 995, 200_000])
 def test_the_sketched_cutoff_is_a_score_near_the_wanted_rank(spark, rows):
     scored = spark.range(rows).withColumn("ia", F.floor(F.col("id") * 7919 % rows / 3) * 1.0)
@@ -83,6 +99,21 @@ def test_confusion_counts_with_missing_and_unknown_labels(spark):
     assert tuples(evaluation.confusion_matrix(classified)) == [(2, 1, 2, 4)]
 
 
+def test_ranking_quality_with_ties_across_ranges_and_unusable_labels(spark, set_limits):
+    set_limits(taskRows=200)
+    rows = [(n, float(n * n % 53), [0, 1, 0, 0, None, 2, 0][n % 7]) for n in range(300)]
+    anomalies, normal = ([ia for _, ia, label in rows if label == wanted] for wanted in (1, 0))
+    auc = mean((a > b) + (a == b) / 2 for a in anomalies for b in normal)
+    precision = mean(
+        sum(b >= a for b in anomalies) / sum(b >= a for b in anomalies + normal) for a in anomalies
+    )
+    scored = frame(spark, rows, "id int, ia double, label int")
+    assert tuples(evaluation.ranking_quality(scored)) == [
+        (len(anomalies), len(normal), pytest.approx(auc), pytest.approx(precision))
+    ]
+    assert tuples(evaluation.ranking_quality(scored.where("label = 2"))) == [(0, 0, None, None)]
+
+
 def test_rates_round_half_up_and_f1_uses_the_rounded_ones(spark):
     cases = {
         (2, 5, 1, 2): (70.0, 66.67, 50.0, 83.33, 57.14),

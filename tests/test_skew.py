@@ -31,7 +31,7 @@ def test_hot_keys_get_slices_in_proportion(spark):
 def test_clustering_keeps_light_groups_whole_and_splits_a_hot_one(spark, set_limits):
     set_limits(tileRows=1_000)
     rows = spark.range(900_000).selectExpr("id", "IF(id % 3 = 0, -1, id DIV 100) AS cell")
-    placed = skew.cluster_by(rows, ["cell"]).selectExpr("*", "spark_partition_id() AS task")
+    placed = skew.cluster_by(rows, ["cell"], 900_000).withColumn("task", F.spark_partition_id())
     spans = placed.groupBy("cell").agg(F.countDistinct("task").alias("tasks"), F.max("id"))
     assert [row.cell for row in spans.where("tasks > 1").collect()] == [-1]
 
