@@ -60,8 +60,11 @@ def _parser() -> ArgumentParser:
         return sub
 
     pivot, two_phase, bank = PivotSettings(), TwoPhaseSettings(), TRANSACTION_SETTINGS
-    detector("pivot", detection.run_pivot, pivot, "classify a data set within pivot cells")
-    detector("update", detection.run_update, pivot, "fold a data set into a saved result")
+    for sub in (
+        detector("pivot", detection.run_pivot, pivot, "classify a data set within pivot cells"),
+        detector("update", detection.run_update, pivot, "fold a data set into a saved result"),
+    ):
+        sub.add_argument("--pivots", help="Parquet table of cell centres: pivot_id and features")
     detector("two-phase", detection.run_two_phase, two_phase, "score in blocks, rescore suspects")
     detector("transactions", detection.run_transactions, bank, "classify bank movements")
 
@@ -78,6 +81,9 @@ def _parser() -> ArgumentParser:
         "--fractions", type=float, nargs="+", default=experiments.DEFAULT_FRACTIONS, help="sizes"
     )
 
+    learn = command("learn-pivots", _learn, "learn cell centres for the --pivots option")
+    _add_dataset_options(learn, "new folder for the Parquet table of centres")
+    _add_model_options(learn, pivot, only=("seed", "pivot_fraction"))
     evaluate = command("evaluate", _evaluate, "measure a saved result against the labels")
     _add_dataset_options(evaluate, "folder of the saved CSV result")
     quarantine = command("quarantine", _quarantine, "set aside the rows that cannot be used")
@@ -103,14 +109,16 @@ def _add_dataset_options(parser: ArgumentParser, result_help: str) -> None:
     add("--multi-line", action="store_true", help="allow line breaks inside quoted fields")
 
 
-def _add_model_options(parser: ArgumentParser, defaults: Settings) -> None:
+def _add_model_options(
+    parser: ArgumentParser, defaults: Settings, only: Sequence[str] = ()
+) -> None:
     parser.set_defaults(defaults=defaults)
     for name, text in _MODEL_OPTIONS.items():
-        if hasattr(defaults, name):
+        if name in (only or vars(defaults)):
             default = getattr(defaults, name)
             flag = "--" + name.replace("_", "-")
             parser.add_argument(flag, type=type(default), default=default, help=text)
-    if defaults.metric.name in METRICS:
+    if not only and defaults.metric.name in METRICS:
         parser.add_argument(
             "--distance", choices=METRICS, default=defaults.metric.name, help="between vectors"
         )
@@ -131,9 +139,17 @@ def _settings(options: Namespace) -> Settings:
 
 def _detect(spark: SparkSession, options: Namespace) -> DataFrame:
     extras = {name: getattr(options, name) for name in ("batches", "fractions") if name in options}
+    if getattr(options, "pivots", None):
+        extras["pivots"] = spark.read.parquet(options.pivots)
     return options.job(spark, _dataset(options), options.result, _settings(options), **extras)
 
 
+def _learn(spark: SparkSession, options: Namespace) -> DataFrame:
+    points = _dataset(options).points(spark)
+    learned = detection.save_learned_pivots(points, options.result, _settings(options))
+    return learned.describe("n_points", "total_distance")
+
+
 def _evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
     return experiments.evaluate_result(_dataset(options).points(spark), options.result)
 

@@ -12,6 +12,8 @@ _FULL_TILE_WIDTH = 16
 _MAX_SHRINK = 16
 _BALANCING_WAVES = 4
 _MIN_WAVE_ROWS = 25_000
+# Beyond this, shuffle blocks get too small to fetch well. Tasks page, so they may grow instead.
+_MAX_TASKS = 2**17
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,11 @@ class Limits:
             broadcast_bytes=setting("broadcastBytes", cls.broadcast_bytes),
         )
 
+    @property
+    def light_group_rows(self) -> int:
+        """A group of up to this many rows needs no care, however wide its vectors are."""
+        return self.tile_rows // (2 * _MAX_SHRINK)
+
     def for_width(self, width: int) -> Limits:
         """These limits for vectors of this width, so that tasks take about the same memory."""
         factor = min(_MAX_SHRINK, max(1, math.ceil(width / _FULL_TILE_WIDTH)))
@@ -62,4 +69,5 @@ class Limits:
     def tasks_for(self, rows: int) -> int:
         """Tasks for a compute-heavy stage: whole waves, and several if that evens out the load."""
         balancing = min(_BALANCING_WAVES, rows // (_MIN_WAVE_ROWS * self.cores))
-        return self.cores * max(1, balancing, math.ceil(rows / (self.task_rows * self.cores)))
+        needed = min(_MAX_TASKS, rows / self.task_rows)
+        return self.cores * max(1, balancing, math.ceil(needed / self.cores))

@@ -118,7 +118,8 @@ def _top_ranked(scored: DataFrame, count: int, rows: int) -> DataFrame:
 
 
 def _in_ranges(table: DataFrame, order: Sequence[Column], rows: int) -> DataFrame:
-    ranges = 1 + 4 * rows // Limits.of(table).task_rows
+    limits = Limits.of(table)
+    ranges = min(1 + 4 * rows // limits.task_rows, limits.tasks_for(rows))
     ordered = table.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
     return ordered.withColumn("_range", F.spark_partition_id())
 

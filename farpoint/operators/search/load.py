@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ ROLES = (IS_QUERY, IS_TARGET, BOUND, ENOUGH)
 IS_COPY = "_is_copy"
 
 _SAMPLES_PER_TILE = 512
-_MAX_HEAVY_GROUPS = 8_192
+_MAX_HEAVY_GROUPS = 65_536
 _MIN_SLICE_QUERIES = 2_048
 
 
@@ -46,9 +47,9 @@ class Load:
 
     Attributes:
         rows, queries: totals.
-        most_targets: the most that any one group holds.
+        most_targets: the most that any one group holds, if that is more than a tile.
         limits: those for vectors of the width found.
-        heaviest: ``KEY``, ``rows`` and ``queries`` of a bounded number of groups, largest first.
+        heaviest: ``KEY``, ``rows`` and ``queries`` of a bounded number of the largest groups.
     """
 
     rows: int
@@ -73,24 +74,27 @@ def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     """Count a sample by group. A costly group column is only computed for that sample."""
     limits = Limits.of(rows)
     stride = max(1, limits.tile_rows // _SAMPLES_PER_TILE)
-    groups = (
+    is_total = F.col(KEY).isNull()
+    counts = (
         rows.where(is_sampled(stride))
-        .groupBy(skew.group_key(by).alias(KEY))
+        .withColumn(KEY, skew.group_key(by))
+        .rollup(KEY)
         .agg(
             (F.count("*") * stride).alias("rows"),
             (F.count_if(IS_QUERY) * stride).alias("queries"),
             (F.count_if(IS_TARGET) * stride).alias("targets"),
             F.max(F.size("features")).alias("width"),
         )
+        .where(is_total | (F.col("rows") > limits.light_group_rows))
     )
-    heaviest = groups.orderBy(F.desc("rows"), KEY).limit(_MAX_HEAVY_GROUPS).toArrow()
-    measures = {"rows": "sum", "queries": "sum", "targets": "max", "width": "max"}
-    if heaviest.num_rows < _MAX_HEAVY_GROUPS:
-        totals = heaviest.group_by([]).aggregate(list(measures.items()))
-    else:
-        totals = groups.selectExpr(*(f"{how}({name})" for name, how in measures.items())).toArrow()
-    *counts, width = (column[0].as_py() or 0 for column in totals.columns)
-    return Load(*counts, limits.for_width(width), stride, heaviest)
+    listed = counts.orderBy(F.desc("rows"), KEY).limit(1 + _MAX_HEAVY_GROUPS).toArrow()
+    if not listed.num_rows:
+        return Load(0, 0, 0, limits, stride, listed)
+    (total,), heaviest = listed[:1].to_pylist(), listed[1:]
+    limits, most_targets = limits.for_width(total["width"]), pc.max(heaviest["targets"]).as_py()
+    if heaviest.num_rows == _MAX_HEAVY_GROUPS and heaviest["rows"][-1].as_py() > limits.tile_rows:
+        most_targets = counts.where(~is_total).agg(F.max("targets")).first()[0]
+    return Load(total["rows"], total["queries"], most_targets or 0, limits, stride, heaviest)
 
 
 def distribute(rows: DataFrame, by: Sequence[str], load: Load) -> DataFrame:
@@ -128,7 +132,7 @@ def _heavy_groups(load: Load, tasks: int) -> pa.Table:
     """The groups that fill a good part of a task, with their slices and their first task."""
     limits = load.limits
     # Every slice costs a copy of the targets, so slice no finer than the cores can make use of.
-    shares = min(tasks, _MAX_HEAVY_GROUPS, max(2 * limits.cores, load.rows // limits.task_rows))
+    shares = min(tasks, max(2 * limits.cores, load.rows // limits.task_rows))
     slice_queries = max(load.queries / shares, min(_MIN_SLICE_QUERIES, limits.tile_rows))
     heavy_rows = max(load.rows / tasks / 3, limits.tile_rows / 8)
 

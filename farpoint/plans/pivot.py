@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
@@ -24,6 +25,12 @@ def draw_pivots(points: DataFrame, settings: PivotSettings, by: Sequence[str] =
     return select_pivots(points, settings.pivot_fraction, settings.seed, by)
 
 
+def pivot_count(points: DataFrame, settings: PivotSettings) -> int:
+    """How many pivots the settings ask for: their share of the points, rounded up, or one."""
+    rows = points.count()
+    return min(rows, max(1, math.ceil(rows * Fraction(str(settings.pivot_fraction)))))
+
+
 def square_root_pivots(points: DataFrame, settings: PivotSettings) -> DataFrame:
     """``ceil(sqrt(n))`` random pivots, which stay few enough to broadcast on far larger tables."""
     rows = points.count()

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN, Metric, add_in_order
+from farpoint.jobs.detection import save_learned_pivots
 from farpoint.operators import cells, neighbors
 from farpoint.operators.neighbors import Search
 from farpoint.operators.scoring import score, upsert
 from farpoint.operators.skew import lookup_join
-from farpoint.plans import centres, incremental, pivot
+from farpoint.plans import incremental, pivot
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
 from farpoint.sources.scratch import materialize, scratch_path
@@ -144,8 +143,7 @@ def upsert_batch_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def learn_pivots(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One learned centre per thousand readings, stored in the shape of the given pivots."""
-    points = inputs.stored_history(spark, sf_dir)
-    return centres.learn_pivots(points, math.ceil(points.count() / 1000))
+    return save_learned_pivots(inputs.stored_history(spark, sf_dir), scratch_path(spark, "pivots"))
 
 
 def _history_and_fold(spark: SparkSession, sf_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,13 @@ from farpoint.plans import comparisons, sweeps
 from farpoint.plans.centres import learn_pivots
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.incremental import fold_in
-from farpoint.plans.pivot import detect_pivot, draw_pivots, score_in_cells, square_root_pivots
+from farpoint.plans.pivot import (
+    detect_pivot,
+    draw_pivots,
+    pivot_count,
+    score_in_cells,
+    square_root_pivots,
+)
 from farpoint.plans.two_phase import detect_two_phase
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
@@ -39,7 +43,7 @@ def compare_pivot_strategies(spark: SparkSession, sf_dir: str) -> DataFrame:
     strategies = {
         "random": draw_pivots(points, settings),
         "square_root": square_root_pivots(points, settings),
-        "learned": learn_pivots(points, math.ceil(points.count() * settings.pivot_fraction)),
+        "learned": learn_pivots(points, pivot_count(points, settings)),
     }
     return sweeps.compare_pivots(points, strategies)
 

@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 from farpoint.functions.scores import classification
 from farpoint.operators.features import usable_rows
 from farpoint.operators.neighbors import thin_copies
-from farpoint.operators.scoring import score_stats
+from farpoint.plans.classification import store_and_classify
 from farpoint.plans.incremental import score_against_history
 from farpoint.plans.pivot import build_cells, draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
-from farpoint.sources.scratch import materialize
-from farpoint.streaming.deliveries import READING_FEED, Delivery, DeliveryJob
+from farpoint.sources.scratch import materialize, scratch_scope
+from farpoint.sources.versions import VersionedTable
+from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, Delivery, DeliveryJob
 
 
 class FrozenScorer(DeliveryJob):
     """Scores every usable row against its cell of ``history`` and appends it to ``scores``.
 
-    The pivots, the cells and the threshold are those of the pivot detector on the history, and
-    never change. Late, repeated and known ids are scored like any other.
+    The pivots, the cells and the threshold are those of the pivot detector on the history. The
+    first start saves them, and later starts use those whatever ``history`` holds by then. Late,
+    repeated and known ids are scored like any other.
     """
 
     def __init__(
@@ -34,12 +36,25 @@ class FrozenScorer(DeliveryJob):
     ) -> None:
         super().__init__(spark, root, feed_schema)
         self.width, self.settings = width, settings
-        self.pivots = materialize(draw_pivots(history, settings), "pivots")
-        scored = score_in_cells(history.select("id", "features"), settings, self.pivots)
-        scored = materialize(scored.drop("distances"), "scores")
-        self.threshold = score_stats(scored, settings.sigmas).first().threshold
-        self.members = materialize(thin_copies(scored, settings.k, ["pivot_id"]), "history")
         self.scores = self.table("scores", ["arrival_no", "id"], "ia double, classification string")
+        id_type = history.schema["id"].dataType.simpleString()
+        cell = f"pivot_id {id_type}, features array<double>"
+        members = self.table("members", [], f"id {id_type}, {cell}")
+        pivots = self.table("pivots", [], f"{cell}, threshold double")
+        if not pivots.has_reached(BEFORE_THE_FEED):
+            with scratch_scope(spark):
+                self._freeze(history, members, pivots)
+        self.members, self.pivots = members.latest(), pivots.latest()
+        self.threshold = self.pivots.agg(F.max("threshold")).first()[0]
+
+    def _freeze(self, history: DataFrame, members: VersionedTable, pivots: VersionedTable) -> None:
+        settings = self.settings
+        drawn = draw_pivots(history, settings)
+        scored = score_in_cells(history.select("id", "features"), settings, drawn)
+        result = store_and_classify(scored.drop("distances"), settings)
+        members.commit(BEFORE_THE_FEED, thin_copies(result, settings.k, ["pivot_id"]))
+        threshold = result.select("threshold").limit(1).scalar()
+        pivots.commit(BEFORE_THE_FEED, drawn.withColumn("threshold", threshold))
 
     def apply(self, delivery: Delivery) -> None:
         if self.scores.has_reached(delivery.version):

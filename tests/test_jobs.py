@@ -72,6 +72,18 @@ def test_update_command_starts_and_then_continues_a_result(spark, tmp_path, fold
     assert by_id(read_result(spark, folder), "distances") == expected
 
 
+def test_learned_pivots_are_saved_for_the_pivot_command(spark, tmp_path, dataset, folder):
+    table = str(tmp_path / "pivots")
+    main(["learn-pivots", dataset, table, "--pivot-fraction", "0.02"])
+    main(["pivot", dataset, folder, "--pivots", table])
+    pivots = dict(spark.read.parquet(table).select("pivot_id", "features").collect())
+    cells = {key: brute_force.cell(vector, pivots) for key, vector in POINTS.items()}
+    assert len(pivots) == 3
+    assert by_id(read_result(spark, folder), "distances") == brute_force.neighbor_lists(
+        POINTS, 5, group=cells.get
+    )
+
+
 def test_two_phase_command_with_everything_rescored_is_exact(spark, dataset, folder):
     main(["two-phase", dataset, folder, "--refine-fraction", "1", "--block-rows", "20"])
     lists = brute_force.neighbor_lists(POINTS, 5, brute_force.euclidean_raw, include_self=True)

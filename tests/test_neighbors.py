@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from farpoint.functions.distances import MANHATTAN, TRANSACTION
 from farpoint.operators import neighbors
 from farpoint.operators.neighbors import Search
+from farpoint.operators.search import load
 from tests import brute_force
 from tests.frames import by_id, frame, points_frame, tuples
 
@@ -120,6 +121,15 @@ def test_copies_of_one_query_are_spread_over_the_cores(spark):
     assert max(sizes) <= 2 * 80_000 / min(16, spark.sparkContext.defaultParallelism)
 
 
+def test_an_oversized_group_that_is_not_among_the_listed_ones(spark, set_limits, monkeypatch):
+    set_limits(tileRows=32)
+    monkeypatch.setattr(load, "_MAX_HEAVY_GROUPS", 4)
+    rows = spark.range(1_050).selectExpr("id", "array(0D) AS features", "id DIV 100 AS cell")
+    rows = load.with_roles(rows, query=True, target=F.col("id") >= 990)
+    estimate = load.estimate_load(rows, ["cell"])
+    assert (estimate.rows, estimate.most_targets, estimate.fits) == (1_050, 50, False)
+
+
 def test_a_hot_group_among_more_groups_than_the_estimate_lists(spark, set_limits):
     set_limits(tileRows=500)
     points = spark.range(31_000).selectExpr(

@@ -48,7 +48,8 @@ def test_only_small_tables_are_collected(spark, set_limits):
 def test_limits():
     limits = Limits(cores=8)
     assert limits.tasks_for(0) == 8
-    assert limits.tasks_for(10**12) == 10**6
+    assert limits.tasks_for(10**11) == 10**5
+    assert limits.tasks_for(10**12) == limits.tasks_for(10**13) == 2**17
     assert limits.for_width(12) == limits
     assert limits.for_width(96).tile_rows * 6 <= limits.tile_rows
     with pytest.raises(ValueError):
