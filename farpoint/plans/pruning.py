@@ -26,10 +26,11 @@ def close_distance(points: DataFrame, rows: int, quantile: float, settings: Sett
 
     The whole table is denser than its pilot, so more than that share of its points are this close.
     """
-    share = max(_PILOT_SHARE, _MIN_PILOT_ROWS / rows)
-    pilot = score_exact(points.where(draw("pilot", settings.seed) < share), settings)
-    kth = F.get("distances", settings.k - 1)
-    return pilot.where(kth > 0).agg(F.percentile_approx(kth, quantile)).first()[0] or 0.0
+    lot, kth = draw("pilot", settings.seed), F.get("distances", settings.k - 1)
+    pilot = score_exact(points.where(lot < max(_PILOT_SHARE, _MIN_PILOT_ROWS / rows)), settings)
+    # A sketch would depend on the order in which tasks finish; this bounded sample does not.
+    measured = pilot.where(kth > 0).orderBy(lot, "id").limit(_MIN_PILOT_ROWS)
+    return measured.agg(F.percentile(kth, quantile)).first()[0] or 0.0
 
 
 def score_until_close(
