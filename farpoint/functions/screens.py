@@ -1,7 +1,7 @@
 """Cheap estimates of distances, with an error bound, that rule most pairs out of a search.
 
-Only the pairs that pass get their true distance, so a screen never changes a result. Matrices have
-one row per coordinate and one column per vector.
+Every pair that may matter passes and then gets its true distance, so a screen never changes a
+result. Matrices have one row per coordinate and one column per vector.
 """
 
 from __future__ import annotations

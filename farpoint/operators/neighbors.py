@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import smallest
+from farpoint.operators.search.groups import search_across, search_groups
 from farpoint.operators.search.kernel import Search
-from farpoint.operators.search.load import ROLES, with_roles
 from farpoint.operators.search.matching import match_by_broadcast, target_table
-from farpoint.operators.search.tiling import search_across, search_groups
+from farpoint.operators.search.roles import ROLES, as_queries, as_targets, with_roles
 from farpoint.operators.skew import first_rows
 from farpoint.sources.scratch import materialize
 
@@ -41,8 +41,8 @@ def knn_join(
     """Each query with its nearest ``targets``; ids of the two tables are unrelated."""
     if queries.schema["id"].dataType != targets.schema["id"].dataType:
         return _join_with_mixed_ids(queries, targets, search, by)
-    rows = with_roles(queries, True, False).unionByName(
-        with_roles(targets.select(*by, "id", "features"), False, True), allowMissingColumns=True
+    rows = as_queries(queries).unionByName(
+        as_targets(targets.select(*by, "id", "features")), allowMissingColumns=True
     )
     return search_groups(rows, by, search).drop(*ROLES)
 
@@ -73,7 +73,7 @@ def knn_lookup(
     """``knn_join`` for targets that are usually few: no shuffle while they can be broadcast."""
     side = target_table(targets, by)
     if side.is_small:
-        return match_by_broadcast(with_roles(queries, True, False), side, by, search).drop(*ROLES)
+        return match_by_broadcast(as_queries(queries), side, by, search).drop(*ROLES)
     return materialize(knn_join(queries, side.table, search, by), "nearest")
 
 
@@ -92,7 +92,7 @@ def knn_self_join(
     A point stops looking once it has k points within ``enough``, whether they are nearest or not.
     """
     asks = True if only is None else F.coalesce(only, F.lit(False))
-    rows = with_roles(points, asks, True, enough=enough)
+    rows = with_roles(points, query=asks, target=True, enough=enough)
     if include_self:
         return search_groups(rows, by, search).drop(*ROLES)
     others = {"distances": F.slice("distances", 2, search.k)}
@@ -115,7 +115,8 @@ def knn_across(
     come back infinite. That saves most of the work for a point that has a list to merge them into.
     """
     bound = math.inf if within is None else F.coalesce(within, F.lit(math.inf))
-    return search_across(with_roles(points, True, True, bound), by, side, search).drop(*ROLES)
+    rows = with_roles(points, query=True, target=True, bound=bound)
+    return search_across(rows, by, side, search).drop(*ROLES)
 
 
 def thin_copies(targets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:

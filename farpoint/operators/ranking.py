@@ -1,7 +1,7 @@
 """The highest-scoring share of a table, without a single-partition sort.
 
-A tenth of a large table is itself large, so ``orderBy(...).limit(...)`` and a global window, which
-both end in one task, are out. Ties go to the smallest id throughout.
+A tenth of a large table is itself large, while ``orderBy(...).limit(...)`` and a global window
+both end in one task. Here a task only ever sees a bounded part. Ties go to the smallest id.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def top_ranked(scored: DataFrame, count: int) -> DataFrame:
 
 
 def in_top_fraction(scored: DataFrame, fraction: float) -> Column:
-    """A condition that holds for exactly the rows of ``top_fraction``, found without a shuffle."""
+    """A condition that holds for exactly the rows of ``top_fraction``, and so spares a join."""
     rows = scored.count()
     return _in_top(scored, share_of(rows, fraction), rows)
 
@@ -73,25 +73,25 @@ def _in_top(scored: DataFrame, count: int, rows: int) -> Column:
     """
     if not 0 < count < rows:
         return F.lit(count > 0)
-    band, sortable = scored.select("ia", "id"), Limits.of(scored).tile_rows
+    left, sortable = scored.select("ia", "id"), Limits.of(scored).tile_rows
     while rows > sortable:
-        upper, lower = map(_down_to, _rows_around(band, count, rows))
-        to_upper, to_lower = band.agg(F.count_if(upper), F.count_if(lower)).first()
+        upper, lower = map(_down_to, _rows_around(left, count, rows))
+        to_upper, to_lower = left.agg(F.count_if(upper), F.count_if(lower)).first()
         if rows in (to_upper, to_lower - to_upper):
             raise ValueError("ids must be unique, or no rank can divide the rows")
         if count <= to_upper:
-            band, rows = band.where(upper), to_upper
+            left, rows = left.where(upper), to_upper
         elif count <= to_lower:
-            band, rows, count = band.where(lower & ~upper), to_lower - to_upper, count - to_upper
+            left, rows, count = left.where(lower & ~upper), to_lower - to_upper, count - to_upper
         else:
-            band, rows, count = band.where(~lower), rows - to_lower, count - to_lower
+            left, rows, count = left.where(~lower), rows - to_lower, count - to_lower
     last = F.max_by(F.struct("ia", "id"), F.struct(-F.col("ia"), "id"))
-    return _down_to(band.orderBy(F.desc("ia"), "id").limit(count).agg(last).first()[0].asDict())
+    return _down_to(left.orderBy(F.desc("ia"), "id").limit(count).agg(last).first()[0].asDict())
 
 
-def _rows_around(band: DataFrame, rank: int, rows: int) -> list[dict]:
+def _rows_around(left: DataFrame, rank: int, rows: int) -> list[dict]:
     """Two rows of a bounded sample that almost surely have the row at ``rank`` between them."""
-    sampled = band.where(one_in(math.ceil(rows / _SAMPLE_ROWS), "id", F.lit(rows)))
+    sampled = left.where(one_in(math.ceil(rows / _SAMPLE_ROWS), "id", F.lit(rows)))
     table = sampled.limit(2 * _SAMPLE_ROWS).toArrow()
     middle, margin = table.num_rows * rank // rows, 2 * math.isqrt(table.num_rows)
     places = [max(0, middle - margin), min(table.num_rows - 1, middle + margin)]

@@ -1,6 +1,9 @@
-"""The exact neighbour search behind ``operators.neighbors``.
+"""The exact neighbour search behind ``operators.neighbors``; start reading at ``groups``.
 
-``tiling`` cuts large groups into tiles and decides which tiles a query visits, ``load`` measures
-groups and spreads them over tasks, ``matching`` brings queries and targets together, and ``kernel``
-compares them inside one task. ``thinning`` first drops the targets that cannot matter.
+- ``roles`` marks each row as a query, a target or both.
+- ``load`` measures the groups from a sample and spreads them over tasks.
+- ``thinning`` drops the targets of oversized groups that cannot matter.
+- ``tiling`` cuts the groups that are still too large, and decides which tiles a query visits.
+- ``matching`` brings queries and targets together, by broadcast or by shuffle.
+- ``kernel`` compares them inside one task.
 """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,14 +13,9 @@ from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
 from farpoint.operators import skew
+from farpoint.operators.search.roles import IS_QUERY, IS_TARGET
 from farpoint.operators.skew import KEY
 
-# A row may be a query, a target or both; ``kernel.Queries`` explains the other two columns.
-IS_QUERY = "_is_query"
-IS_TARGET = "_is_target"
-BOUND = "_bound"
-ENOUGH = "_enough"
-ROLES = (IS_QUERY, IS_TARGET, BOUND, ENOUGH)
 # Marks the extra copies of a target that the slices of a hot group get.
 IS_COPY = "_is_copy"
 
@@ -30,17 +24,6 @@ _MAX_HEAVY_GROUPS = 65_536
 _MIN_SLICE_QUERIES = 2_048
 
 
-def with_roles(
-    rows: DataFrame,
-    query: bool | Column,
-    target: bool | Column,
-    bound: float | Column = math.inf,
-    enough: float | Column = 0.0,
-) -> DataFrame:
-    """Mark which rows look for neighbours and which can be found."""
-    return rows.withColumns(dict(zip(ROLES, map(F.lit, (query, target, bound, enough)))))
-
-
 @dataclass(frozen=True)
 class Load:
     """The size of a search, as estimated from one row in ``stride``.

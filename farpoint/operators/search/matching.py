@@ -27,15 +27,8 @@ from farpoint.operators.search.kernel import (
     Search,
     positions_by_value,
 )
-from farpoint.operators.search.load import (
-    BOUND,
-    ENOUGH,
-    IS_COPY,
-    IS_QUERY,
-    IS_TARGET,
-    Load,
-    distribute,
-)
+from farpoint.operators.search.load import IS_COPY, Load, distribute
+from farpoint.operators.search.roles import BOUND, ENOUGH, IS_QUERY, IS_TARGET
 from farpoint.operators.skew import KEY, SideTable
 
 IndexType = type[PointIndex] | type[BoxIndex]

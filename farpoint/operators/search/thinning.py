@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from farpoint.operators import skew
 from farpoint.operators.search.kernel import Search
-from farpoint.operators.search.load import IS_QUERY, IS_TARGET, Load, is_sampled, with_roles
+from farpoint.operators.search.load import Load, is_sampled
+from farpoint.operators.search.roles import IS_QUERY, IS_TARGET, as_targets
 from farpoint.sources.scratch import materialize
 
 _MIN_SAMPLED_COPIES = 32
@@ -74,5 +75,5 @@ def split_by_bands(
         *rows.columns, F.array_repeat(F.lit(0.0), search.k).alias("distances")
     )
     asking = queries.where(~is_settled).withColumn(IS_TARGET, F.lit(False))
-    left = asking.unionByName(with_roles(ends, False, True), allowMissingColumns=True)
+    left = asking.unionByName(as_targets(ends), allowMissingColumns=True)
     return settled, materialize(left.select(*rows.columns), "sparse")

@@ -1,7 +1,6 @@
-"""Exact neighbour search in groups of any size.
+"""Exact neighbour search in groups whose targets do not fit in a task.
 
-Groups that fit in a task take one shuffle. A larger group is cut into tiles of equal size at the
-medians of a sample, and searched in two passes:
+Such a group is cut into tiles of equal size at the medians of a sample, and searched in two passes:
 
 1. Each query searches the tile it falls in. Its k-th distance there bounds the true one.
 2. It then visits only those other tiles whose bounding box is nearer than that bound, and the
@@ -14,7 +13,6 @@ same way. Copies of one vector are divided by a hash of their id, so they fill t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from dataclasses import replace
 
 import pyarrow as pa
@@ -25,70 +23,30 @@ from pyspark.sql import functions as F
 from farpoint.functions.scores import nearest_entries, smallest
 from farpoint.operators import skew
 from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
-from farpoint.operators.search.load import (
-    BOUND,
-    ENOUGH,
-    IS_QUERY,
-    IS_TARGET,
-    ROLES,
-    Load,
-    estimate_load,
-    is_sampled,
-    with_roles,
-)
+from farpoint.operators.search.load import Load, estimate_load, is_sampled
 from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle, target_table
-from farpoint.operators.search.thinning import split_by_bands, without_spare_copies
+from farpoint.operators.search.roles import BOUND, ENOUGH, IS_QUERY, IS_TARGET, ROLES, as_targets
 from farpoint.sources.scratch import materialize
 
 _SAMPLES_PER_CUT = 64
 _BYTES_PER_CUT = 20
 
 
-def search_groups(rows: DataFrame, by: Sequence[str], search: Search) -> DataFrame:
-    """The queries among ``rows`` (see ``with_roles``) with the nearest targets of their group."""
-    by, load = list(by), estimate_load(rows, by)
-    if not load.fits and not search.settle_ties:
-        if search.metric.band and not search.with_ids:
-            settled, left = split_by_bands(rows, by, search)
-            return settled.unionByName(_search_tiles(left, by, search))
-        if (thinned := without_spare_copies(rows, by, search, load)) is not None:
-            return _search_tiles(thinned, by, search)
-    return _search_tiles(rows, by, search, load)
-
-
-def search_across(rows: DataFrame, by: Sequence[str], side: str, search: Search) -> DataFrame:
-    """``search_groups`` for rows with both roles, each of which only finds the other ``side``."""
-    load = estimate_load(rows, by)
-    if not load.fits and not search.settle_ties:
-        if (thinned := without_spare_copies(rows, [*by, side], search, load)) is not None:
-            rows, load = thinned, estimate_load(thinned, by)
-    if load.fits:
-        return match_by_shuffle(rows, by, search, load, across=side)
-
-    # Each side needs its own tiles, so a row goes in twice: as a query and as a target.
-    asks = F.col(IS_QUERY)
-    twice = (
-        rows.withColumn(IS_QUERY, F.explode(F.lit([True, False])))
-        .where(asks | F.col(IS_TARGET))
-        .withColumns({IS_TARGET: ~asks, "_target_side": F.col(side) != asks})
-    )
-    return _search_tiles(twice, [*by, "_target_side"], search).drop("_target_side")
-
-
-def _search_tiles(
+def search_tiles(
     rows: DataFrame,
     by: list[str],
     search: Search,
     load: Load | None = None,
     keep_targets: bool = False,
 ) -> DataFrame:
+    """Search every group, in tiles where it is too large; ``load`` spares measuring it again."""
     load = load or estimate_load(rows, by)
     if load.fits:
         return match_by_shuffle(rows, by, search, load, keep_targets=keep_targets)
 
     tile = f"_tile{len(by)}"
     tiled = _with_tile(rows, by, tile, load)
-    home = materialize(_search_tiles(tiled, [*by, tile], search, keep_targets=True), "tiles")
+    home = materialize(search_tiles(tiled, [*by, tile], search, keep_targets=True), "tiles")
 
     was_cut = F.col(tile).isNotNull()
     kth = F.least(F.get("distances", search.k - 1), BOUND)
@@ -99,7 +57,7 @@ def _search_tiles(
 
     targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
     visits = _visits(unsettled.withColumn(IS_TARGET, F.lit(False)), targets, by, tile, search)
-    away = _search_tiles(visits.unionByName(with_roles(targets, False, True)), [*by, tile], search)
+    away = search_tiles(visits.unionByName(as_targets(targets)), [*by, tile], search)
     return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
 
@@ -189,7 +147,7 @@ def _visits(
     if boxes.is_small:
         reached = match_by_broadcast(asking, boxes, by, naming, BoxIndex)
     else:
-        answering = with_roles(boxes.table.drop(skew.KEY), False, True)
+        answering = as_targets(boxes.table.drop(skew.KEY))
         rows = asking.unionByName(answering, allowMissingColumns=True)
         load = estimate_load(rows, by)
         reached = materialize(match_by_shuffle(rows, by, naming, load, BoxIndex), "reach")

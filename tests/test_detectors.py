@@ -177,11 +177,11 @@ def test_top_outliers_with_more_places_than_points(spark):
     }
 
 
-@pytest.mark.parametrize("count", [3, 150])
-def test_top_outliers_are_the_same_with_early_stops(spark, set_limits, count):
-    set_limits(tileRows=64)
-    scores = brute_force.scores(brute_force.neighbor_lists(POINTS, 5))
-    top = pruning.top_outliers(points_frame(spark, POINTS), count, prune_above=0)
+@pytest.mark.parametrize("count", [3, 600])
+def test_top_outliers_are_the_same_with_early_stops(spark, count):
+    points = brute_force.awkward_points(900)
+    scores = brute_force.scores(brute_force.neighbor_lists(points, 5))
+    top = pruning.top_outliers(points_frame(spark, points), count, prune_above=0)
     assert by_id(top, "score_rank", "ia") == {
         key: (rank, scores[key]) for rank, key in enumerate(brute_force.highest(scores, count), 1)
     }

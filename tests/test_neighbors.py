@@ -8,6 +8,7 @@ from farpoint.functions.distances import MANHATTAN, TRANSACTION
 from farpoint.operators import neighbors
 from farpoint.operators.neighbors import Search
 from farpoint.operators.search import load
+from farpoint.operators.search.roles import with_roles
 from tests import brute_force
 from tests.frames import by_id, frame, points_frame, tuples
 
@@ -125,7 +126,7 @@ def test_an_oversized_group_that_is_not_among_the_listed_ones(spark, set_limits,
     set_limits(tileRows=32)
     monkeypatch.setattr(load, "_MAX_HEAVY_GROUPS", 4)
     rows = spark.range(1_050).selectExpr("id", "array(0D) AS features", "id DIV 100 AS cell")
-    rows = load.with_roles(rows, query=True, target=F.col("id") >= 990)
+    rows = with_roles(rows, query=True, target=F.col("id") >= 990)
     estimate = load.estimate_load(rows, ["cell"])
     assert (estimate.rows, estimate.most_targets, estimate.fits) == (1_050, 50, False)
 
