@@ -41,11 +41,18 @@ def select_pivots(
     group, and ``fraction`` and ``seed`` may be among those columns.
     """
     candidates = _pivot_candidates(points, seed, by)
-    drawn = candidates.where(F.col("draw") < fraction)
-    if not by and not drawn.isEmpty():
+    is_drawn = F.col("draw") < fraction
+    drawn = candidates.where(is_drawn)
+    # Both checks read only the ids, whereas finding the lowest row carries every vector along.
+    if by:
+        lowest_draws = candidates.groupBy(*by).agg(F.min("draw").alias("draw"))
+        complete = lowest_draws.where(~is_drawn).isEmpty()
+    else:
+        complete = not drawn.isEmpty()
+    if complete:
         return drawn
     lowest = candidates.groupBy(*by).agg(F.min(F.struct("draw", "pivot_id", "features")).alias("p"))
-    return drawn.unionByName(lowest.select(*by, "p.*").where(F.col("draw") >= fraction))
+    return drawn.unionByName(lowest.select(*by, "p.*").where(~is_drawn))
 
 
 def low_drawing_pivots(points: DataFrame, count: int, seed: int = DEFAULT_SEED) -> DataFrame:

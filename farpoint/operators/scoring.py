@@ -38,7 +38,8 @@ def classify(
 
     This reads ``scored`` twice, so pass a stored table rather than a pending search.
     """
-    thresholds = score_stats(scored, sigmas, by).select(*by, "threshold")
+    threshold = scores.sigma_threshold(F.col("ia"), sigmas)
+    thresholds = scored.groupBy(*by).agg(threshold.alias("threshold"))
     if by:
         compared = lookup_join(scored.drop("threshold"), thresholds, by)
     else:
