@@ -102,18 +102,26 @@ def test_across_sides_when_all_some_or_no_groups_need_tiles(spark, set_limits, t
     }
 
 
-def test_groups_that_span_arrow_batches_and_pages(spark, set_limits):
+@pytest.mark.parametrize("join", [neighbors.knn_join, neighbors.knn_lookup])
+def test_groups_that_span_arrow_batches_and_pages(spark, set_limits, join):
     set_limits(tileRows=8)
     targets = dict(list(POINTS.items())[:8])
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
     try:
-        found = neighbors.knn_join(points_frame(spark, POINTS), points_frame(spark, targets), FIVE)
+        found = join(points_frame(spark, POINTS), points_frame(spark, targets), FIVE)
         lists = by_id(found, "distances")
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert lists == {key: brute_force.nearest(v, targets.values(), 5) for key, v in POINTS.items()}
 
 
+def test_places_beyond_the_bound_stay_empty(spark):
+    points = points_frame(spark, {1: [0], 2: [10]}).withColumn("late", F.col("id") == 2)
+    search, bound = Search(1, MANHATTAN, with_ids=True), F.when(~F.col("late"), 3.0)
+    found = neighbors.knn_across(points, "late", search, within=bound)
+    assert by_id(found, "distances", "neighbor_ids") == {1: ([math.inf], [None]), 2: ([10], [1])}
+
+
 def test_copies_of_one_query_are_spread_over_the_cores(spark):
     queries = spark.range(80_000).withColumn("features", F.lit([1.0, 2.0]))
     found = neighbors.knn_join(queries, points_frame(spark, {0: [0, 0]}), FIVE)
