@@ -1,0 +1,68 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farpoint.limits import Limits
+from farpoint.llm.joins import salted_lookup
+from farpoint.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``id, root`` for each id that a table of two id columns connects to a smaller one.
+
+    ``root`` is the smallest id reachable. Tasks of bounded size each reduce their share of the
+    links to stars. While there is more than one share, every id is hooked to its smallest
+    neighbour, each tree is merged into its root, and the smaller graph is solved in the same way.
+    """
+    links = materialize(links.toDF("id", "root").where("id != root").distinct(), "links")
+    tasks = max(1, math.ceil(links.count() / Limits.of(links).task_rows))
+    shares = links.repartition(tasks, "id", "root") if tasks > 1 else links.coalesce(1)
+    stars = materialize(shares.mapInArrow(_reduce_to_stars, "id long, root long"), "stars")
+    if tasks == 1:
+        return stars
+    trees = _flatten(stars.groupBy("id").agg(F.min("root").alias("root")))
+    reversed_links = _follow(stars, trees).toDF("root", "id")
+    merged = connected_components(_follow(reversed_links, trees))
+    return materialize(_follow(trees, merged).unionByName(merged), "components")
+
+
+def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each node from 0 to ``size``, the smallest that the links ``left[i]-right[i]`` reach."""
+    roots = np.arange(size)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+        left, right = roots[left], roots[right]
+        left, right = left[left != right], right[left != right]
+    return roots
+
+
+def _reduce_to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if links := [np.stack([batch["id"], batch["root"]]) for batch in batches]:
+        ids, ends = np.unique(np.concatenate(links, axis=1), return_inverse=True)
+        roots = ids[smallest_reachable(*ends.reshape(2, -1), len(ids))]
+        yield pa.record_batch({"id": ids[ids != roots], "root": roots[ids != roots]})
+
+
+def _follow(links: DataFrame, pointers: DataFrame) -> DataFrame:
+    """``links`` with each ``root`` that is an ``id`` in ``pointers`` replaced by its root there."""
+    onward = pointers.select(F.col("id").alias("root"), F.col("root").alias("onward"))
+    followed = salted_lookup(links, onward, "root", "id")
+    return followed.select("id", F.coalesce("onward", "root").alias("root"))
+
+
+def _flatten(trees: DataFrame) -> DataFrame:
+    """Point every id of a forest straight at its root, halving the depth with each pass."""
+    trees = materialize(trees, "trees")
+    while not trees.select(F.col("root").alias("id")).distinct().join(trees, "id").isEmpty():
+        trees = materialize(_follow(trees, trees), "trees")
+    return trees
