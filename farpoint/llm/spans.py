@@ -1,12 +1,13 @@
-"""Column expressions for spans of a text: arrays of ``struct<kind, start, end>``.
+"""Spans of a text, as columns of ``array<struct<kind, start, end>>``.
 
-Positions count code points from 0, and ``end`` is exclusive. Everything here works within a row,
-in Spark's own functions, and stays fast for texts with very many spans.
+Positions count code points from 0, and ``end`` is exclusive. The column expressions work within a
+row, in Spark's own functions, and stay fast for texts with very many spans.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -77,6 +78,17 @@ def redact(text: Column, spans: Column, marker: str) -> Column:
     return let(spans, lambda spans: F.when(F.size(spans) > 0, rewritten(spans)).otherwise(text))
 
 
+def surroundings(matches: Iterable[re.Match], margin: int) -> list[tuple[int, int]]:
+    """Start and end of each stretch of a text that lies within ``margin`` of some match."""
+    stretches = []
+    for match in matches:
+        start = max(0, match.start() - margin)
+        if stretches and start <= stretches[-1][1]:
+            start = stretches.pop()[0]
+        stretches.append((start, min(len(match.string), match.end() + margin)))
+    return stretches
+
+
 def _span(kind: Column, start: Column, end: Column) -> Column:
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
 
