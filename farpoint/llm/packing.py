@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farpoint.llm.batches import text_slices, whole_text
-from farpoint.llm.subwords import ENCODE_BYTES, END_ID, Subwords
+from farpoint.llm.subwords import ENCODE_BYTES, Subwords
 from farpoint.sources.scratch import materialize
 
+END_ID = 0
+
 _ID_BYTES = 4
 _BATCH_ROWS = 2_048
 _SEQUENCES_PER_TASK = 2**32
@@ -215,7 +217,7 @@ def _document_pieces(
 ) -> Iterator[Piece]:
     for batch in batches:
         for part in text_slices(batch["text"], ENCODE_BYTES):
-            encoded = subwords.encode(batch["text"][part])
+            encoded = subwords.encode(batch["text"][part], END_ID)
             for row, doc_id in enumerate(batch["doc_id"][part].to_pylist()):
                 ids = encoded.row(row).astype("<u4", copy=False)
                 for start in range(0, len(ids), capacity):

@@ -12,10 +12,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.llm import language, packing, secret_scan
+from farpoint.llm.decontamination import contamination_report
+from farpoint.llm.license_scan import scan_licenses
+from farpoint.llm.near_duplicates import find_near_duplicates
+from farpoint.llm.odd_sketch import MinHashSettings
+from farpoint.llm.pii.examples import compose_examples
+from farpoint.llm.pii.formats import KINDS
+from farpoint.llm.pii.scan import scan_personal_data
+from farpoint.llm.pii.tagger import train_tagger
+from farpoint.llm.scoring.neural import score_documents, tokenize_corpus, train_model
+from farpoint.llm.scoring.unigram import score_by_word_counts
 from farpoint.llm.spans import count_kind, format_spans
+from farpoint.llm.vectors.duplicates import find_similar_vectors
+from farpoint.llm.web.examples import compose_labelled_pages
+from farpoint.llm.web.extraction import extract_main_text, train_classifier
 from farpoint.sources.tables import read_table, spread
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share 85% of their five-word shingles."""
+    return find_near_duplicates(_documents(spark, sf_dir), MinHashSettings(min_percent=85))
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each document, whether it quotes a benchmark item, and which one at the most length."""
+    return contamination_report(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+
+
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's secrets: counts and a digest of those in known formats, and all spans."""
     found = secret_scan.scan_secrets(read_table(spark, sf_dir, "documents"))
@@ -23,6 +46,13 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return _span_report(found, formats, secret_scan.FORMAT_KINDS)
 
 
+def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of that in strict formats, and all spans."""
+    tagger = train_tagger(compose_examples(read_table(spark, sf_dir, "documents")))
+    found = scan_personal_data(_documents(spark, sf_dir), tagger)
+    return _span_report(found, F.col("strict"), KINDS)
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
     return packing.pack_documents(_documents(spark, sf_dir)).select(
@@ -36,6 +66,35 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's probability by word counts and by attention; a tenth is never learned from."""
+    docs, held_out = _documents(spark, sf_dir), _is_held_out(folds=10)
+    corpus = tokenize_corpus(docs, ~held_out)
+    scores = score_documents(corpus, train_model(corpus))
+    by_id = scores.groupBy(F.col("doc_id").alias("id")).agg(
+        F.max(F.struct("score", "n_subwords")).alias("attention")
+    )
+    joined = score_by_word_counts(docs, ~held_out).join(by_id, F.expr("doc_id <=> id"))
+    counted = ("n_tokens", "n_known", "train_tokens", "base_score")
+    return joined.select("doc_id", held_out.alias("held_out"), *counted, "attention.*")
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = read_table(spark, sf_dir, "pages")
+    return extract_main_text(spread(pages), train_classifier(compose_labelled_pages(pages)))
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, and the group that they form."""
+    return find_similar_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document states, with the place and wording of every notice."""
+    return scan_licenses(_documents(spark, sf_dir))
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by profiles that never saw the held-out fifth."""
     docs, held_out = _documents(spark, sf_dir), _is_held_out(folds=5)

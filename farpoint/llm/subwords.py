@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 
 from farpoint.llm.batches import Ragged, text_slices, utf8_bytes
 
-END_ID = 0
 ENCODE_BYTES = 4 * 2**20
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
@@ -37,14 +36,14 @@ class Subwords:
         self.vocabulary_size = Tokenizer.from_str(definition).get_vocab_size()
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
-    def encode(self, texts: pa.Array) -> Ragged:
-        """The ids of each text, exactly as the tokenizer gives them, and then ``END_ID``."""
+    def encode(self, texts: pa.Array, end_id: int) -> Ragged:
+        """The ids of each text, exactly as the tokenizer gives them, and then ``end_id``."""
         # A worker keeps a broadcast value between tasks, and with it the words it has met.
         state = self._shared.value
         if "encoder" not in state:
             state["encoder"] = _RememberingEncoder(state["definition"])
         ids = state["encoder"].encode(texts)
-        return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], END_ID), ids.lengths + 1)
+        return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
 
 
 def _splits_at_spaces(definition: dict) -> bool:

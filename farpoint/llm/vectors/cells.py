@@ -1,0 +1,83 @@
+"""Cells of about equal size, and for each vector the cells in which near duplicates may live."""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+
+from farpoint.llm.learning import sum_by_row
+
+_MAX_CENTRES = 256
+_LLOYD_STEPS = 8
+
+
+@dataclass(frozen=True)
+class CellIndex:
+    """Layers of centres, each for what the layers before leave of a vector.
+
+    A cell is one centre of each layer, so a few small layers name any number of cells.
+
+    Attributes:
+        layers: the centres of each layer.
+        spreads: for each two centres of a layer, the standard deviation by which a typical step of
+            length 1 changes the difference of a vector's squared distances to them.
+    """
+
+    layers: tuple[np.ndarray, ...] = ()
+    spreads: tuple[np.ndarray, ...] = ()
+
+    @classmethod
+    def fit(cls, units: np.ndarray, cells: int) -> CellIndex:
+        """Learn about ``cells`` cells by k-means from a sample of unit vectors in random order."""
+        depth = math.ceil(math.log(cells, _MAX_CENTRES))
+        moments = units.T @ units / len(units)
+        layers, spreads = [], []
+        for _ in range(depth):
+            centres = _k_means(units, math.ceil(cells ** (1 / depth)))
+            units = units - centres[_distances(units, centres).argmin(axis=1)]
+            # Steps may follow the data's own directions, or any direction alike.
+            variances = (_gaps(centres @ moments, centres), _gaps(centres, centres) / len(moments))
+            layers.append(centres)
+            spreads.append(2 * np.sqrt(np.maximum(np.maximum(*variances), 1e-30)))
+        return cls(tuple(layers), tuple(spreads))
+
+    def place(self, units: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, cell and whether it is the row's home, for each home and each cell it must visit.
+
+        A vector visits the cells whose border is within ``reach`` times the spread. It skips those
+        with a lower number than its home, since their vectors come to visit it.
+        """
+        rows, rest = np.arange(len(units)), units
+        cells, strayed, is_home = np.zeros_like(rows), np.zeros(len(rows)), np.ones(len(rows), bool)
+        for centres, spreads in zip(self.layers, self.spreads):
+            distances = _distances(rest, centres)
+            nearest = distances.argmin(axis=1)
+            detours = (distances - distances.min(axis=1, keepdims=True)) / spreads[nearest]
+            totals = strayed[:, None] + detours**2
+            kept, chosen = np.nonzero(totals <= reach**2)
+            rows, cells, strayed = rows[kept], cells[kept] * len(centres) + chosen, totals[kept, chosen]
+            rest, is_home = rest[kept] - centres[chosen], is_home[kept] & (chosen == nearest[kept])
+        needed = cells >= cells[is_home][rows]
+        return rows[needed], cells[needed], is_home[needed]
+
+
+def _distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, less each vector's own squared length."""
+    return (centres**2).sum(axis=1) - 2 * vectors @ centres.T
+
+
+def _gaps(mapped: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each two centres, the inner product of their difference with its mapped image."""
+    products = mapped @ centres.T
+    return products.diagonal()[:, None] + products.diagonal() - 2 * products
+
+
+def _k_means(vectors: np.ndarray, count: int) -> np.ndarray:
+    centres = vectors[:count]
+    for _ in range(_LLOYD_STEPS):
+        nearest = _distances(vectors, centres).argmin(axis=1)
+        sizes = np.bincount(nearest, minlength=len(centres))
+        centres = sum_by_row(nearest, vectors, len(centres))[sizes > 0] / sizes[sizes > 0, None]
+    return centres
