@@ -94,6 +94,7 @@ def contamination_report(
     """
     summaries = (
         find_overlaps(docs, benchmark, settings)
+        .distinct()
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(
             F.count("*").alias("n_overlaps"),

@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Apply decisions, which are narrow rows, to documents, which are wide ones."""
 
 from __future__ import annotations
 
@@ -8,33 +8,9 @@ from pyspark.sql import functions as F
 from farpoint.limits import Limits
 from farpoint.sources.scratch import materialize
 
-# One bit of a long for each salt. Adaptive execution splits what is still too large.
-_SALTS = 64
 _BROADCAST_BYTES_PER_KEY = 64
 
 
-def with_group_summary(
-    rows: DataFrame, key: str, row_id: str, having: Column | None = None, **summary: Column
-) -> DataFrame:
-    """Add aggregates of each row's group, and keep the groups whose summary meets ``having``.
-
-    Unlike a window, this never brings a group together: the aggregates are merged from partial
-    ones, and the rows of a group are salted by ``row_id``.
-    """
-    salted = _salted(rows, row_id)
-    groups = salted.groupBy(key).agg(
-        _used_salts(), *(value.alias(name) for name, value in summary.items())
-    )
-    return _join_by_salt(salted, groups if having is None else groups.where(having), key, "inner")
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, row_id: str) -> DataFrame:
-    """Left join to a table of any size with one row per key, salting ``rows`` by ``row_id``."""
-    salted = _salted(rows, row_id)
-    wanted = salted.groupBy(key).agg(_used_salts()).join(table, key)
-    return _join_by_salt(salted, wanted, key, "left")
-
-
 def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     """The rows whose ``key`` is (``semi``) or is not (``anti``) in a table of one narrow column.
 
@@ -45,19 +21,3 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> D
         keys = F.broadcast(keys)
     keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
     return keyed.join(keys, "key", how).select("row.*")
-
-
-def _salted(rows: DataFrame, row_id: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)).cast("int"))
-
-
-def _used_salts() -> Column:
-    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
-
-
-def _join_by_salt(salted: DataFrame, groups: DataFrame, key: str, how: str) -> DataFrame:
-    """Copy each group's row only to the salts that its members use, so light keys cost no more."""
-    every_salt = F.sequence(F.lit(0), F.lit(_SALTS - 1))
-    used = F.filter(every_salt, lambda salt: F.bit_get("_salts", salt) == 1)
-    copies = groups.withColumn("_salt", F.explode_outer(used)).drop("_salts")
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")

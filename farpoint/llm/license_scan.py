@@ -117,7 +117,7 @@ class LicenseScanner:
         self._cue = re.compile(cue)
         self._plain = zstandard.ZstdCompressor(_LEVEL)
         self._templates = [_Template(name, wording, self._plain) for name, wording in templates]
-        self._reach = 3 * max((len(wording) for _, wording in templates), default=1) // 2
+        self._reach = 2 * max((len(wording) for _, wording in templates), default=1)
 
     def scan(self, text: str) -> list[Finding]:
         """The notices of a text by start. Of overlapping ones the best fitting is kept."""
@@ -179,7 +179,7 @@ def _compare(block: list[_Word], saving: float, template: _Template) -> tuple[tu
     added += [spellings[i] for i in range(first, last) if i not in in_block]
 
     is_decisive = any(word in DECISIVE_WORDS or word[0].isdigit() for word in missing + added)
-    confirmed = not is_decisive and max(len(missing), len(added)) <= _MAX_CHANGED * size
+    confirmed = not is_decisive and len(missing + added) <= _MAX_CHANGED * (size + len(added))
     extent = block[first].start, block[last - 1].end
     finding = Finding(template.name, *extent, saving, confirmed, missing, added)
     return (confirmed, kept - len(missing) - len(added)), finding

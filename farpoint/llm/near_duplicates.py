@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.batches import Ragged, map_texts, whole_text
-from farpoint.llm.components import connected_components
-from farpoint.llm.joins import filter_by_keys, salted_lookup, with_group_summary
+from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.odd_sketch import (
     MinHashSettings,
     band_keys,
@@ -23,6 +22,8 @@ from farpoint.llm.odd_sketch import (
     shingle_sets,
 )
 from farpoint.llm.tiles import spanning_links
+from farpoint.operators.components import connected_components
+from farpoint.operators.salting import salted_lookup, with_group_summary
 from farpoint.sources.scratch import materialize
 
 _SIGNATURE = "doc_id long, n_shingles long, digest binary, bands array<long>, sketch array<long>"

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.joins import with_group_summary
+from farpoint.operators.salting import with_group_summary
 from farpoint.sources.scratch import materialize
 
 # Given a tile, a test of which of some of its rows are linked with one other row.

@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.batches import Ragged
-from farpoint.llm.components import connected_components, smallest_reachable
-from farpoint.llm.joins import salted_lookup
 from farpoint.llm.learning import bounded_sample
 from farpoint.llm.tiles import deal_into_tiles, map_tiles
 from farpoint.llm.vectors import codes
 from farpoint.llm.vectors.cells import CellIndex
+from farpoint.operators.components import connected_components, smallest_reachable
+from farpoint.operators.salting import salted_lookup
 from farpoint.sources.scratch import materialize
 
 _CODED_ROWS = 512
