@@ -59,6 +59,11 @@ class Ragged(NamedTuple):
         return pa.ListArray.from_arrays(self.offsets.astype(np.int32), self.values)
 
 
+def rows_as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow list column."""
+    return Ragged(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1)).to_lists()
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each start and length, one range after the other."""
     before = np.cumsum(lengths) - lengths

@@ -2,15 +2,39 @@
 
 A vector's code is the signs of its rotated coordinates. Its correction factor is the inner product
 of the vector with its own code. The inner product of another vector with the code, divided by that
-factor, is an unbiased estimate of their cosine.
+factor, is an unbiased estimate of their cosine. It stays unbiased if that other vector is rounded
+at random to four bits a coordinate.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 
 _ROTATION_ROUNDS = 3
 _CODE_WORD = 64
+_TOP_LEVEL = 15
+
+
+class Codes(NamedTuple):
+    """Vectors in about five bits a coordinate, with one row for each in every field.
+
+    Attributes:
+        signs: the binary code, as 64-bit words.
+        factor: its correction factor.
+        levels: the rotated coordinates in 16 levels around 0, as 64-bit words.
+        step: the distance between two levels.
+    """
+
+    signs: np.ndarray
+    factor: np.ndarray
+    levels: np.ndarray
+    step: np.ndarray
+
+    def rows(self, chosen: slice) -> Codes:
+        """The codes of some of the vectors."""
+        return Codes(*(field[chosen] for field in self))
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
@@ -19,31 +43,45 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def rotate(units: np.ndarray, seed: int) -> np.ndarray:
+def rotate(units: np.ndarray, draws: np.random.Generator) -> np.ndarray:
     """Rows padded to a multiple of 64 coordinates, and turned by one random orthogonal map.
 
     The map alternates random signs with the Hartley transform, so it needs no stored matrix.
     """
-    turned = np.pad(units, [(0, 0), (0, -units.shape[1] % _CODE_WORD)])
-    for signs in np.random.default_rng(seed).choice([-1, 1], (_ROTATION_ROUNDS, turned.shape[1])):
+    turned = np.pad(units.astype(np.float32), [(0, 0), (0, -units.shape[1] % _CODE_WORD)])
+    for signs in draws.choice(np.float32([-1, 1]), (_ROTATION_ROUNDS, turned.shape[1])):
         spectrum = np.fft.fft(turned * signs, norm="ortho")
         turned = spectrum.real - spectrum.imag
-    return turned.astype(np.float32)
+    return turned
 
 
-def encode(rotated: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The code of each rotated row as 64-bit words, and its correction factor."""
-    factors = np.abs(rotated).sum(axis=1) / rotated.shape[1] ** 0.5
-    return np.packbits(rotated > 0, axis=1).view(np.int64), factors
+def encode(units: np.ndarray, seed: int) -> Codes:
+    """The codes of unit vectors; those made with one seed can be compared."""
+    draws = np.random.default_rng(seed)
+    rotated = rotate(units, draws)
+    sizes, width = np.abs(rotated), rotated.shape[1]
+    step = 2 * sizes.max(axis=1) / _TOP_LEVEL
+    exact = rotated / step[:, None] + _TOP_LEVEL / 2
+    levels = np.clip(exact + draws.random(width), 0, _TOP_LEVEL).astype(np.uint8)
+    return Codes(
+        np.packbits(rotated > 0, axis=1).view(np.int64),
+        sizes.sum(axis=1) / width**0.5,
+        (levels[:, : width // 2] << 4 | levels[:, width // 2 :]).view(np.int64),
+        step,
+    )
 
 
-def estimate_cosines(codes: np.ndarray, factors: np.ndarray, rotated: np.ndarray) -> np.ndarray:
-    """Estimates with a row for each coded vector and a column for each rotated one."""
-    signs = 2 * np.unpackbits(codes.view(np.uint8), axis=1).astype(np.float32) - 1
-    return signs / (factors[:, None] * signs.shape[1] ** 0.5) @ rotated.T
+def estimate_cosines(coded: Codes, asking: Codes) -> np.ndarray:
+    """Estimates with a row for each ``coded`` vector and a column for each ``asking`` one."""
+    signs = 2 * np.unpackbits(coded.signs.view(np.uint8), axis=1).astype(np.float32) - 1
+    pairs = asking.levels.view(np.uint8)
+    rounded = (np.hstack([pairs >> 4, pairs & 15]) - np.float32(_TOP_LEVEL / 2)) * asking.step[:, None]
+    return signs / (coded.factor[:, None] * signs.shape[1] ** 0.5) @ rounded.T
 
 
-def error_bounds(factors: np.ndarray, bits: int, cosine: float, deviations: float) -> np.ndarray:
-    """For each coded vector, that many standard errors of an estimate of ``cosine`` or more."""
-    off_code = np.sqrt(np.maximum(1 - factors**2, 1e-6)) / factors
-    return deviations * off_code * (max(1 - cosine**2, 1e-6) / (bits - 1)) ** 0.5
+def standard_errors(coded: Codes, asking: Codes, cosine: float) -> np.ndarray:
+    """For each row of ``estimate_cosines``, a bound on the standard error from ``cosine`` up."""
+    width = _CODE_WORD * coded.signs.shape[1]
+    from_signs = np.maximum(1 - coded.factor**2, 0) * (1 - cosine**2) / (width - 1)
+    from_levels = asking.step.max(initial=0) ** 2 / 4
+    return np.sqrt(from_signs + from_levels) / coded.factor

@@ -12,16 +12,27 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged
+from farpoint.llm.batches import Ragged, bounded_slices, rows_as_lists
 from farpoint.llm.learning import bounded_sample
 from farpoint.llm.tiles import deal_into_tiles, map_tiles
-from farpoint.llm.vectors import codes
-from farpoint.llm.vectors.cells import CellIndex
+from farpoint.llm.vectors.bands import Banding
+from farpoint.llm.vectors.codes import (
+    Codes,
+    encode,
+    estimate_cosines,
+    standard_errors,
+    unit_vectors,
+)
 from farpoint.operators.components import connected_components, smallest_reachable
 from farpoint.operators.salting import salted_lookup
 from farpoint.sources.scratch import materialize
 
-_CODED_ROWS = 512
+_CODED_VALUES = 2**18
+_CODED = (
+    "id long, width long, keys array<long>, "
+    "signs array<long>, factor float, levels array<long>, step float"
+)
+_PLACE = ("group", "first_block", "second_block", "block", "band", "id")
 
 
 @dataclass(frozen=True)
@@ -30,33 +41,37 @@ class CosineSettings:
 
     Attributes:
         min_cosine: least cosine of two linked vectors.
-        cell_rows: vectors to aim for in a cell of the index.
-        sample_values: most numbers in the sample of vectors that the cells are fitted to.
-        cell_deviations: how far a vector looks into other cells, in standard deviations of the
-            step to a vector just at the threshold. 3.5 finds over 99% of such pairs.
+        miss_rate: chance that a pair just at the threshold shares no bucket. It falls quickly for
+            more similar pairs.
+        bucket_rows: unrelated vectors that a vector should meet in one of its buckets.
+        sample_rows: most vectors in the sample from which the length of the keys is chosen.
         code_deviations: standard errors by which an estimate may fall short of the threshold and
             still have its pair recomputed.
         block_rows: vectors in a block; a task compares two blocks at a time.
     """
 
     min_cosine: float = 0.95
-    cell_rows: int = 1_024
-    sample_values: int = 2**21
-    cell_deviations: float = 3.5
+    miss_rate: float = 1e-3
+    bucket_rows: int = 2_048
+    sample_rows: int = 1_024
     code_deviations: float = 5.0
     block_rows: int = 2_048
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        if not (0 < self.min_cosine < 1 and 0 < self.miss_rate < 1):
+            raise ValueError(f"min_cosine and miss_rate must lie between 0 and 1: {self}")
+
 
 def find_similar_vectors(
     embeddings: DataFrame, settings: CosineSettings = CosineSettings()
 ) -> DataFrame:
     """Link ``vec_id, embedding`` rows by cosine, and group them by chains of links.
 
-    Equal vectors are searched once. Each distinct vector is coded and placed in the cells of an
-    index. Within a cell, estimates from the codes and their confidence bounds rule out most pairs,
-    and the others are recomputed in double precision. So no link is below the threshold, and few
-    are missed. Links are counted and joined inside tasks, and never become rows.
+    Equal vectors are searched once. Only the codes of the others are shuffled to buckets, where
+    estimates and their confidence bounds rule out most pairs. The full vectors are fetched for the
+    rest, which are recomputed in double precision, so no link is below the threshold. Links are
+    counted and joined inside tasks, and never become rows.
 
     Returns, for every row, ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id of the group) and ``kept`` (the row has that id). A vector that is null, empty
@@ -72,9 +87,17 @@ def find_similar_vectors(
         .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
         "vectors",
     )
-    placed = materialize(_coded_and_placed(vectors, settings), "placed")
-    tiled = deal_into_tiles(placed, F.col("is_home"), settings.block_rows)
-    found = map_tiles(tiled, partial(_search_tile, settings), ("id", "root", "links"))
+    coded = materialize(_coded(vectors, settings), "codes")
+    bucket = F.xxhash64("width", "band", "key").alias("group")
+    members = coded.select("*", F.posexplode("keys").alias("band", "key")).select(
+        bucket, "id", F.lit(1).alias("weight"), "band", _earlier_keys(), *Codes._fields
+    )
+    tiled = deal_into_tiles(members, F.lit(True), settings.block_rows)
+    suspects = materialize(map_tiles(tiled, partial(_screen_tile, settings), _PLACE), "suspects")
+
+    full = suspects.join(coded, "id").join(vectors, "id")
+    full = full.select(*_PLACE, _earlier_keys(), *Codes._fields, "copies", "embedding")
+    found = map_tiles(full, partial(_confirm_tile, settings), ("id", "root", "links"))
     found = materialize(found, "found")
 
     groups = (
@@ -100,66 +123,81 @@ def _digest(vector: Column) -> Column:
     return F.when(is_usable, F.struct(*halves))
 
 
-def _fit_index(vectors: DataFrame, settings: CosineSettings) -> dict[int, CellIndex]:
-    """An index for each length that more than one cell's worth of vectors have."""
+def _earlier_keys() -> Column:
+    return F.slice("keys", 1, F.col("band").cast("int")).alias("earlier_keys")
+
+
+def _bandings(vectors: DataFrame, settings: CosineSettings) -> dict[int, Banding]:
+    """The banding for each length that more than one bucket's worth of vectors have."""
     width = F.size("embedding")
-    crowded = vectors.groupBy(width).count().where(F.col("count") > settings.cell_rows)
-    indexes = {}
+    crowded = vectors.groupBy(width).count().where(F.col("count") > settings.bucket_rows)
+    bandings = {}
     for size, count in crowded.collect():
         rows = vectors.where(width == size).select("id", "embedding")
-        sample = bounded_sample(rows, "id", max(1, settings.sample_values // size)).toArrow()
-        units = codes.unit_vectors(_matrix(sample["embedding"]))
-        indexes[size] = CellIndex.fit(units, math.ceil(count / settings.cell_rows))
-    return indexes
-
-
-def _coded_and_placed(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
-    """Each vector with its code and correction factor, once for every cell that it is searched in."""
-    indexes = _fit_index(vectors, settings)
-    reach = settings.cell_deviations * math.sqrt(2 - 2 * settings.min_cosine)
-
-    def place(batch: pa.RecordBatch) -> pa.RecordBatch:
-        units = codes.unit_vectors(_matrix(batch["embedding"]))
-        words, factors = codes.encode(codes.rotate(units, settings.seed))
-        lists = Ragged.of_lengths(words.ravel(), [words.shape[1]] * len(words)).to_lists()
-        rows, cells, is_home = indexes.get(units.shape[1], CellIndex()).place(units, reach)
-        columns = [*batch.take(rows).columns, lists.take(rows), factors[rows], cells, is_home]
-        return pa.record_batch(columns, [*batch.schema.names, "code", "factor", "cell", "is_home"])
-
-    def place_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = _numbers(bounded_sample(rows, "id", settings.sample_rows).toArrow()["embedding"])
+        bandings[size] = Banding.fit(
+            unit_vectors(sample), settings.bucket_rows / count, settings.min_cosine, settings.miss_rate
+        )
+    return bandings
+
+
+def _coded(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
+    """Each vector's ``id``, ``width``, bucket ``keys`` and the fields of its ``Codes``."""
+    bandings = _bandings(vectors, settings)
+
+    def code(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
+        units = unit_vectors(_numbers(batch["embedding"]))
+        keys = bandings.get(width, Banding()).keys(units, settings.seed)
+        fields = {"keys": keys} | encode(units, settings.seed)._asdict()
+        columns = {name: _column(values) for name, values in fields.items()}
+        return pa.record_batch({"id": batch["id"], "width": [width] * len(batch)} | columns)
+
+    def code_by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for length in np.unique(lengths):
-                alike = batch.filter(lengths == length)
-                for first in range(0, len(alike), _CODED_ROWS):
-                    yield place(alike[first : first + _CODED_ROWS])
+            widths = batch["embedding"].value_lengths().to_numpy()
+            for width in np.unique(widths).tolist():
+                alike = batch.filter(widths == width)
+                for part in bounded_slices(np.full(len(alike), width), _CODED_VALUES):
+                    yield code(alike[part], width)
 
-    rows = vectors.select("id", "copies", "embedding")
-    schema = f"{rows.schema.toDDL()}, code array<long>, factor float, cell long, is_home boolean"
-    group = F.xxhash64(F.size("embedding"), "cell")
-    placed = rows.mapInArrow(place_by_length, schema)
-    return placed.withColumns({"group": group, "weight": F.lit(1)}).drop("cell")
+    return vectors.select("id", "embedding").mapInArrow(code_by_width, _CODED)
 
 
-def _search_tile(settings: CosineSettings, tile: pa.RecordBatch, last_block: int) -> list:
-    """For each vector with links in a tile: its id, an id that they reach, and their number."""
+def _possible_pairs(
+    settings: CosineSettings, tile: pa.RecordBatch, last_block: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Two lists of rows, and which of their pairs the codes cannot rule out.
+
+    A pair counts only in the first bucket that it shares, so no link is counted twice.
+    """
     is_single = tile["first_block"][0] == tile["second_block"][0]
-    left, right = slice(0, None if is_single else last_block), slice(last_block, None)
-    units = codes.unit_vectors(_matrix(tile["embedding"]))
-    rotated = codes.rotate(units[right], settings.seed)
-    factors = tile["factor"].to_numpy()[left]
-    estimates = codes.estimate_cosines(_matrix(tile["code"])[left], factors, rotated)
-    bits, least = rotated.shape[1], settings.min_cosine
-    bounds = codes.error_bounds(factors, bits, least, settings.code_deviations)
-    is_possible = estimates >= (least - bounds)[:, None]
+    codes = Codes(*(_numbers(tile[name]) for name in Codes._fields))
+    left = codes.rows(slice(None if is_single else last_block))
+    right = codes.rows(slice(last_block, None))
+    doubt = settings.code_deviations * standard_errors(left, right, settings.min_cosine)
+    is_possible = estimate_cosines(left, right) >= (settings.min_cosine - doubt)[:, None]
     if is_single:
         is_possible = np.triu(is_possible, 1)
 
     firsts, seconds = (np.flatnonzero(is_possible.any(axis=axis)) for axis in (1, 0))
-    is_linked = is_possible[np.ix_(firsts, seconds)]
-    seconds += last_block
-    is_linked &= units[firsts] @ units[seconds].T >= least
-    ends = np.nonzero(is_linked)
+    is_possible, seconds = is_possible[np.ix_(firsts, seconds)], seconds + last_block
+    for keys in _numbers(tile["earlier_keys"]).T:
+        is_possible &= keys[firsts, None] != keys[seconds]
+    return firsts, seconds, is_possible
+
+
+def _screen_tile(settings: CosineSettings, tile: pa.RecordBatch, last_block: int) -> list:
+    """The places of the vectors that have a pair to recompute in this tile."""
+    firsts, seconds, is_possible = _possible_pairs(settings, tile, last_block)
+    rows = np.union1d(firsts[is_possible.any(axis=1)], seconds[is_possible.any(axis=0)])
+    return [tile[name].to_numpy()[rows] for name in _PLACE]
+
+
+def _confirm_tile(settings: CosineSettings, tile: pa.RecordBatch, last_block: int) -> list:
+    """For each vector with links in a tile: its id, an id that they reach, and their number."""
+    firsts, seconds, is_possible = _possible_pairs(settings, tile, last_block)
+    units = unit_vectors(_numbers(tile["embedding"]))
+    ends = np.nonzero(is_possible & (units[firsts] @ units[seconds].T >= settings.min_cosine))
     firsts, seconds = firsts.astype(np.int32)[ends[0]], seconds.astype(np.int32)[ends[1]]
 
     ids, copies, size = tile["id"].to_numpy(), tile["copies"].to_numpy(), len(tile)
@@ -168,5 +206,12 @@ def _search_tile(settings: CosineSettings, tile: pa.RecordBatch, last_block: int
     return [ids[links > 0], roots[links > 0], links[links > 0].astype(np.int64)]
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return Ragged.of_lists(lists).values.reshape(len(lists), -1)
+def _numbers(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of numbers as a vector, or one of equally long lists as a matrix."""
+    if pa.types.is_list(column.type):
+        return Ragged.of_lists(column).values.reshape(len(column), -1)
+    return column.to_numpy()
+
+
+def _column(values: np.ndarray) -> pa.Array:
+    return rows_as_lists(values) if values.ndim > 1 else pa.array(values)

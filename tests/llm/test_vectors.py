@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from farpoint.llm.vectors import codes
-from farpoint.llm.vectors.cells import CellIndex
+from farpoint.llm.vectors.bands import Banding
 from farpoint.llm.vectors.duplicates import CosineSettings, find_similar_vectors
 from tests.frames import frame, tuples
 from tests.llm.corpus import cluttered, keyed, smallest_connected
@@ -22,7 +22,7 @@ def at_cosine(units, cosines, draws):
     return cosines * units + np.sqrt(1 - cosines**2) * away
 
 
-@pytest.mark.parametrize("settings", [CosineSettings(), CosineSettings(cell_rows=40, block_rows=30)])
+@pytest.mark.parametrize("settings", [CosineSettings(), CosineSettings(bucket_rows=40, block_rows=30)])
 def test_links_and_groups_equal_brute_force(spark, settings):
     draws = np.random.default_rng(0)
     apart = codes.unit_vectors(draws.normal(size=(150, 48)))
@@ -57,22 +57,19 @@ def test_an_empty_table(spark):
 def test_estimates_are_unbiased_and_within_their_bounds():
     draws = np.random.default_rng(1)
     units = codes.unit_vectors(draws.normal(size=(2_000, 100)) ** 9)
-    coded, asked = (codes.rotate(rows, 0) for rows in (units, at_cosine(units, 0.95, draws)))
-    words, factors = codes.encode(coded)
-    errors = codes.estimate_cosines(words, factors, asked).diagonal() - 0.95
+    coded, asking = (codes.encode(rows, 0) for rows in (units, at_cosine(units, 0.95, draws)))
+    errors = codes.estimate_cosines(coded, asking).diagonal() - 0.95
+    deviations = errors / codes.standard_errors(coded, asking, 0.95)
     assert abs(errors.mean()) < 0.002
-    assert (errors / codes.error_bounds(factors, 128, 0.95, 1)).std() == pytest.approx(1, abs=0.1)
-    assert (np.abs(errors) < codes.error_bounds(factors, 128, 0.95, 5)).all()
+    assert 0.7 < deviations.std() < 1 and np.abs(deviations).max() < CosineSettings.code_deviations
 
 
-@pytest.mark.parametrize("cells", [50, 2_000])
-@pytest.mark.parametrize("decay", [1.0, 0.9], ids=["even", "uneven"])
-def test_the_index_recalls_pairs_just_at_the_threshold(cells, decay):
+@pytest.mark.parametrize("share", [1e-2, 1e-6])
+@pytest.mark.parametrize("offset", [0, 0.5], ids=["even", "one-sided"])
+def test_bands_recall_pairs_just_at_the_threshold_and_keep_others_apart(share, offset):
     draws = np.random.default_rng(2)
-    units = codes.unit_vectors(draws.normal(size=(2_000, 64)) * decay ** np.arange(64))
-    index, reach = CellIndex.fit(units, cells), CosineSettings.cell_deviations * math.sqrt(0.1)
-    placed = [index.place(rows, reach) for rows in (units[:500], at_cosine(units[:500], 0.95, draws))]
-    visits = [set(zip(rows, places)) for rows, places, _ in placed]
-    homes = [set(zip(rows[is_home], places[is_home])) for rows, places, is_home in placed]
-    assert len(homes[0] & visits[1] | homes[1] & visits[0]) >= 0.99 * 500
-    assert len(visits[0]) < 500 * cells / 3
+    units = codes.unit_vectors(draws.normal(offset, size=(2_000, 64)))
+    banding = Banding.fit(units[:500], share, 0.95, CosineSettings.miss_rate)
+    keys, partners = (banding.keys(rows, 0) for rows in (units, at_cosine(units, 0.95, draws)))
+    assert (keys == partners).any(axis=1).mean() >= 0.99
+    assert (keys[:500, None] == keys[500:1_000]).mean() < 2 * share
