@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 # A cast alone would also accept "NaN", "1d", "0x1p3" and tabs.
 _DECIMAL = r"\A *+[+-]?+(?:[0-9]++(?:\.[0-9]*+)?+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
@@ -32,6 +33,16 @@ def parse_integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
 
 
+def json_number(text: Column, key: str) -> Column:
+    """The number under ``key`` if the whole text is one JSON object; null for anything else."""
+    # The parser ignores what follows a value. So the text goes into a list, ahead of an entry that
+    # it cannot forge, and must leave that entry in second place.
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), F.md5(text), F.lit('"}]'))
+    entry = StructType().add(key, "double").add("_seal", "string")
+    entries = F.from_json(sealed, ArrayType(entry), {"allowSingleQuotes": "false"})
+    return F.when(F.get(entries, 1)["_seal"] == F.md5(text), F.get(entries, 0)[key])
+
+
 def truncate_to_int(number: Column) -> Column:
     """Cut a double toward zero and clamp it to the int range; null stays null."""
     clamped = F.least(F.greatest(number, F.lit(-(2.0**31))), F.lit(2.0**31 - 1))

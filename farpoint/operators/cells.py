@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import Metric
-from farpoint.operators.neighbors import Search, knn_lookup
+from farpoint.operators.neighbors import Search, prepared_lookup
+from farpoint.operators.skew import lookup_join
 
 
 def assign_cells(
@@ -18,11 +19,24 @@ def assign_cells(
 
     Ties go to the greatest ``pivot_id``. Few pivots are broadcast; many are searched by shuffle.
     """
+    return cell_assigner(pivots, metric, by)(points)
+
+
+def cell_assigner(
+    pivots: DataFrame, metric: Metric, by: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """``assign_cells`` as a function of the points, for several tables with the same pivots."""
     # Of equal pivots only the greatest can win, so a mass of copies costs one comparison.
     distinct = pivots.groupBy(*by, "features").agg(F.max("pivot_id").alias("id"))
-    nearest = knn_lookup(points, distinct, Search(1, metric, with_ids=True, settle_ties=True), by)
+    nearest = prepared_lookup(distinct, Search(1, metric, with_ids=True, settle_ties=True), by)
     cell = {"pivot_id": F.get("neighbor_ids", 0), "pivot_distance": F.get("distances", 0)}
-    return nearest.withColumns(cell).drop("neighbor_ids", "distances")
+    return lambda points: nearest(points).withColumns(cell).drop("neighbor_ids", "distances")
+
+
+def in_cells_of(members: DataFrame, others: DataFrame) -> DataFrame:
+    """The ``members`` whose ``pivot_id`` one of the ``others`` has; few cells take no shuffle."""
+    cells = others.select("pivot_id").distinct().withColumn("_shared", F.lit(True))
+    return lookup_join(members, cells, ["pivot_id"]).where("_shared").drop("_shared")
 
 
 def describe_cells(members: DataFrame) -> DataFrame:

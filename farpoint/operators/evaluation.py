@@ -24,6 +24,13 @@ def confusion_counts() -> list[Column]:
     return [count.alias(name) for count, name in zip((tp, tn, fp, fn), COUNTS)]
 
 
+def outcome() -> Column:
+    """Which of the ``COUNTS`` a row adds to; null if it has no label."""
+    label, flagged = F.col("label"), is_flagged()
+    normal = F.when(flagged, "fp").otherwise("tn")
+    return F.when(label == 0, normal).when((label == 1) & flagged, "tp").when(label != 0, "fn")
+
+
 def confusion_matrix(classified: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The four ``COUNTS`` for the table, or for each group."""
     return classified.groupBy(*by).agg(*confusion_counts())

@@ -9,7 +9,7 @@ in the ``by`` columns, where null is a value like any other. Groups may be of an
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from farpoint.functions.scores import smallest
 from farpoint.operators.search.groups import search_across, search_groups
 from farpoint.operators.search.kernel import Search
 from farpoint.operators.search.matching import match_by_broadcast, target_table
-from farpoint.operators.search.roles import ROLES, as_queries, as_targets, with_roles
+from farpoint.operators.search.roles import BOUND, ROLES, as_queries, as_targets, with_roles
 from farpoint.operators.skew import first_rows
 from farpoint.sources.scratch import materialize
 
@@ -31,6 +31,7 @@ __all__ = [
     "knn_lookup",
     "knn_self_join",
     "merge_k_smallest",
+    "prepared_lookup",
     "thin_copies",
 ]
 
@@ -71,10 +72,21 @@ def knn_lookup(
     queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str] = ()
 ) -> DataFrame:
     """``knn_join`` for targets that are usually few: no shuffle while they can be broadcast."""
+    return prepared_lookup(targets, search, by)(queries)
+
+
+def prepared_lookup(
+    targets: DataFrame, search: Search, by: Sequence[str] = ()
+) -> Callable[[DataFrame], DataFrame]:
+    """``knn_lookup`` as a function of the queries, with the targets measured and fetched once."""
     side = target_table(targets, by)
-    if side.is_small:
-        return match_by_broadcast(as_queries(queries), side, by, search).drop(*ROLES)
-    return materialize(knn_join(queries, side.table, search, by), "nearest")
+
+    def look_up(queries: DataFrame) -> DataFrame:
+        if side.is_small:
+            return match_by_broadcast(as_queries(queries), side, by, search).drop(*ROLES)
+        return materialize(knn_join(queries, side.table, search, by), "nearest")
+
+    return look_up
 
 
 def knn_self_join(
@@ -84,22 +96,32 @@ def knn_self_join(
     include_self: bool = False,
     only: Column | None = None,
     enough: float | Column = 0.0,
+    reach: Column | None = None,
 ) -> DataFrame:
     """Each point with its nearest points in the same table.
 
     An equal vector under another id always counts, at distance 0; the point itself counts only
     with ``include_self``. ``only`` restricts which points are returned, not which can be found.
     A point stops looking once it has k points within ``enough``, whether they are nearest or not.
+    Where ``reach`` is not null, the point is known to have k points within it, so nothing further
+    away is looked at; that cannot be combined with ids.
     """
+    if reach is not None and search.with_ids:
+        raise ValueError("a search with a known reach cannot name the points at that very distance")
     asks = True if only is None else F.coalesce(only, F.lit(False))
-    rows = with_roles(points, query=asks, target=True, enough=enough)
+    rows = with_roles(points, query=asks, target=True, bound=_bound(reach), enough=enough)
+    places = search.k + (not include_self)
+    found = search_groups(rows, by, replace(search, k=places))
+    if reach is not None:
+        # Whatever was not found below the reach lies exactly at it.
+        filled = smallest(F.concat("distances", F.array_repeat(reach, places)), places)
+        found = found.withColumn("distances", F.nvl2(reach, filled, F.col("distances")))
     if include_self:
-        return search_groups(rows, by, search).drop(*ROLES)
+        return found.drop(*ROLES)
     others = {"distances": F.slice("distances", 2, search.k)}
     if search.with_ids:
         others["neighbor_ids"] = F.slice(F.array_remove("neighbor_ids", F.col("id")), 1, search.k)
-    with_self = search_groups(rows, by, replace(search, k=search.k + 1))
-    return with_self.withColumns(others).drop(*ROLES)
+    return found.withColumns(others).drop(*ROLES)
 
 
 def knn_across(
@@ -114,11 +136,14 @@ def knn_across(
     Where ``within`` is not null, only the distances below it are looked for, and the others may
     come back infinite. That saves most of the work for a point that has a list to merge them into.
     """
-    bound = math.inf if within is None else F.coalesce(within, F.lit(math.inf))
-    rows = with_roles(points, query=True, target=True, bound=bound)
+    rows = with_roles(points, query=True, target=True, bound=_bound(within))
     return search_across(rows, by, side, search).drop(*ROLES)
 
 
+def _bound(distance: Column | None) -> float | Column:
+    return math.inf if distance is None else F.coalesce(distance, F.lit(math.inf))
+
+
 def thin_copies(targets: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
     """At most ``k`` copies of each vector: all that any list of k distances can take from them."""
     return first_rows(targets, [*by, "features"], ["id"], k)

@@ -46,6 +46,11 @@ def in_top_fraction(scored: DataFrame, fraction: float) -> Column:
     return _in_top(scored, share_of(rows, fraction), rows)
 
 
+def in_top(scored: DataFrame, count: int) -> Column:
+    """A condition that holds for exactly the rows of ``top_ranked``."""
+    return _in_top(scored, count, scored.count())
+
+
 def above_quantile(scored: DataFrame, fraction: float) -> DataFrame:
     """About the top ``fraction`` with no sort: all rows at or above a sketched ``cutoff`` score.
 

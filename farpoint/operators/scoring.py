@@ -62,4 +62,5 @@ def apply_refined_scores(local: DataFrame, refined: DataFrame) -> DataFrame:
 
 def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """``stored`` with the rows of ``changes`` put in by id. Doing it twice changes nothing more."""
-    return stored.join(changes.select("id"), "id", "left_anti").unionByName(changes)
+    kept = stored.join(changes.select("id"), "id", "left_anti")
+    return kept.unionByName(changes, allowMissingColumns=True)

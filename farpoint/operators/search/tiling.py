@@ -29,7 +29,7 @@ from farpoint.operators.search.roles import BOUND, ENOUGH, IS_QUERY, IS_TARGET,
 from farpoint.sources.scratch import materialize
 
 _SAMPLES_PER_CUT = 64
-_BYTES_PER_CUT = 20
+_BYTES_PER_CUT = 64
 
 
 def search_tiles(

@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
+
+from farpoint.functions.text import named
 from farpoint.limits import Limits
 from farpoint.sources.scratch import materialize
 
 KEY = "_key"
 
 _GUESSED_BYTES = {"array": 1_024, "string": 256}
+_VALUE_BYTES = 8
 _MAX_HOT_KEYS = 65_536
 _SAMPLES_PER_SLICE = 64
 
@@ -54,19 +65,36 @@ class SideTable(NamedTuple):
 def side_table(table: DataFrame, row_bytes: int | None = None) -> SideTable:
     """Measure ``table`` against the broadcast limit, and store it if one look does not see it all.
 
-    Every fetch has a row limit: first from ``row_bytes`` or else a generous guess at it, then from
-    the size of the rows seen.
+    Executors weigh each row before anything is fetched. The first look takes only rows within
+    ``row_bytes``, or else a generous guess at it, and only as many of them as the limit allows.
     """
     budget = Limits.of(table).broadcast_bytes
     guess = sum(_GUESSED_BYTES.get(field.dataType.typeName(), 16) for field in table.schema)
-    limit = budget // (row_bytes or guess) + 1
-    rows = table.limit(limit).toArrow()
-    if rows.num_rows == limit or rows.nbytes > budget:
-        table = materialize(table, "side")
-    while rows.num_rows == limit and rows.nbytes <= budget:
-        limit = math.ceil(1.1 * limit * budget / rows.nbytes)
-        rows = table.limit(limit).toArrow()
-    return SideTable(table, rows if rows.nbytes <= budget else None)
+    allowed = row_bytes or guess
+    size = sum(_bytes(named(field.name), field.dataType) for field in table.schema)
+    is_light = size <= allowed
+    blanked = table.select(*(F.when(is_light, named(n)).alias(n) for n in table.columns), is_light)
+    rows = blanked.limit(budget // allowed + 1).toArrow()
+    if rows.num_rows * allowed <= budget and pc.all(rows[-1], min_count=0).as_py():
+        return SideTable(table, rows.select(table.columns))
+    table = materialize(table, "side")
+    fits = table.agg(F.sum(size)).first()[0] <= budget
+    return SideTable(table, table.toArrow() if fits else None)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """About the size of a value in Arrow."""
+    if isinstance(kind, StructType):
+        return sum(_bytes(value[field.name], field.dataType) for field in kind)
+    if isinstance(kind, StringType | BinaryType):
+        size = F.octet_length(value)
+    elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        size = F.array_size(value).cast("long") * _VALUE_BYTES
+    elif isinstance(kind, ArrayType | MapType):
+        size = F.octet_length(value.cast("string")).cast("long") * _VALUE_BYTES
+    else:
+        return F.lit(_VALUE_BYTES)
+    return F.coalesce(size, F.lit(0)) + _VALUE_BYTES
 
 
 def hot_keys(keyed: DataFrame, slice_rows: int, slices: str, row_id: str = "id") -> DataFrame:

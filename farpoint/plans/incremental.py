@@ -12,16 +12,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import anomaly_index, smallest
-from farpoint.operators.cells import assign_cells
+from farpoint.operators.cells import assign_cells, cell_assigner, in_cells_of
 from farpoint.operators.neighbors import knn_across, knn_join
-from farpoint.operators.scoring import score
-from farpoint.operators.skew import lookup_join
+from farpoint.operators.scoring import score, upsert
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.pivot import draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
 from farpoint.sources.scratch import materialize
 
-_FOLD_DETAILS = ("pivot_id", "touched", "distances_before", "ia_before")
+_FOLD_DETAILS = ("pivot_id", "distances_before", "ia_before")
 # What every fold works out anew, and therefore ignores in the history.
 _DERIVED = (*_FOLD_DETAILS, "ia", "threshold", "classification")
 
@@ -49,10 +48,8 @@ def combine(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def score_against_history(new: DataFrame, old: DataFrame, settings: PivotSettings) -> DataFrame:
     """Score ``new`` against the ``old`` points with the same ``pivot_id``, changing neither."""
-    cells = new.select("pivot_id").distinct().withColumn("_touched", F.lit(True))
-    nearby = lookup_join(old.select("id", "features", "pivot_id"), cells, ["pivot_id"])
-    found = knn_join(new, nearby.where("_touched"), settings.search, ["pivot_id"])
-    return score(found, settings.metric)
+    nearby = in_cells_of(old.select("id", "features", "pivot_id"), new)
+    return score(knn_join(new, nearby, settings.search, ["pivot_id"]), settings.metric)
 
 
 def fold_in(
@@ -61,26 +58,49 @@ def fold_in(
     settings: PivotSettings = PivotSettings(),
     pivots: DataFrame | None = None,
 ) -> DataFrame:
-    """Score ``new`` and refresh ``history``, a nonempty table with ``distances``, in one search.
+    """Score ``new`` and refresh its cellmates in ``history``, a nonempty table with ``distances``.
 
-    Every point comes back with ``is_new``, ``pivot_id``, its current ``distances`` and ``ia``, its
-    ``distances_before`` and ``ia_before`` (null if new), and ``touched``: whether its cell holds
-    both old and new points.
+    Old points whose cell gets no new one are neither shuffled nor returned. The others come back
+    with ``is_new``, ``pivot_id``, their current ``distances`` and ``ia``, and their
+    ``distances_before`` and ``ia_before`` (null if new).
     """
     old = history.drop(*_DERIVED).withColumnRenamed("distances", "distances_before")
-    members = align_cells(old, new, settings, pivots)
+    assign = cell_assigner(draw_pivots(old, settings) if pivots is None else pivots, settings.metric)
+    arrivals = materialize(assign(new), "batch")
+    members = combine(in_cells_of(assign(old), arrivals), arrivals).drop("pivot_distance")
+
     before = F.col("distances_before")
     kth_before = F.get(before, settings.k - 1)
     found = knn_across(members, "is_new", settings.search, ["pivot_id"], within=kth_before)
-    pooled = F.coalesce(F.concat(before, "distances"), "distances")
     refreshed = {
-        "touched": F.size("distances") > 0,
-        "distances": smallest(pooled, settings.k),
+        "distances": smallest(F.coalesce(F.concat(before, "distances"), "distances"), settings.k),
         "ia_before": anomaly_index(before, settings.metric.score_decimals),
     }
     return score(found.withColumns(refreshed), settings.metric)
 
 
+def score_incremental(
+    history: DataFrame | None,
+    batch: DataFrame,
+    settings: PivotSettings = PivotSettings(),
+    pivots: DataFrame | None = None,
+    keep_untouched: bool = True,
+) -> DataFrame:
+    """The scores of ``detect_incremental``, for a caller that saves them itself.
+
+    Only the rows that change are stored here; all others are still read from ``history``.
+    """
+    if history is None or history.isEmpty():
+        scored = score_in_cells(materialize(batch, "batch"), settings, pivots)
+        return materialize(scored.withColumn("is_new", F.lit(True)).drop("pivot_id"), "scores")
+    folded = fold_in(history, unseen(batch, history), settings, pivots)
+    if not keep_untouched:
+        return materialize(folded.drop(*_FOLD_DETAILS), "scores")
+    changed = folded.where(~F.col("distances").eqNullSafe(F.col("distances_before")))
+    kept = score(history.drop(*_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
+    return upsert(kept, materialize(changed.drop(*_FOLD_DETAILS), "changes"))
+
+
 def detect_incremental(
     history: DataFrame | None,
     batch: DataFrame,
@@ -98,12 +118,5 @@ def detect_incremental(
         pivots: cell centres to use instead of drawing them from the history.
         keep_untouched: if false, old points whose cell got no new point are left out.
     """
-    if history is None or history.isEmpty():
-        new = materialize(batch, "batch")
-        scored = score_in_cells(new, settings, pivots).withColumn("is_new", F.lit(True))
-    elif (new := materialize(unseen(batch, history), "batch")).isEmpty() and keep_untouched:
-        scored = score(history.drop(*_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
-    else:
-        folded = fold_in(history, new, settings, pivots)
-        scored = folded if keep_untouched else folded.where(F.col("touched") | F.col("is_new"))
-    return store_and_classify(scored.drop(*_FOLD_DETAILS), settings)
+    scored = score_incremental(history, batch, settings, pivots, keep_untouched)
+    return store_and_classify(scored, settings)

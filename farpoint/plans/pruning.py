@@ -7,11 +7,14 @@ bound is too high to decide the question at hand.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.draws import draw
 from farpoint.operators.neighbors import knn_self_join
+from farpoint.operators.ranking import in_top, share_of
 from farpoint.operators.scoring import score
 from farpoint.plans.exact import score_exact
 from farpoint.settings import Settings
@@ -19,69 +22,90 @@ from farpoint.sources.scratch import materialize
 
 _PILOT_SHARE = 0.006
 _MIN_PILOT_ROWS = 2_000
+_SAMPLED_SEARCHES = 500
 
 
-def close_distance(points: DataFrame, rows: int, quantile: float, settings: Settings) -> float:
+def close_distance(points: DataFrame, quantile: float, settings: Settings) -> float:
     """A ``quantile`` of the k-th distances in a small random pilot, copies aside.
 
     The whole table is denser than its pilot, so more than that share of its points are this close.
     """
     lot, kth = draw("pilot", settings.seed), F.get("distances", settings.k - 1)
-    pilot = score_exact(points.where(lot < max(_PILOT_SHARE, _MIN_PILOT_ROWS / rows)), settings)
+    share = max(_PILOT_SHARE, _MIN_PILOT_ROWS / max(1, points.count()))
+    pilot = score_exact(points.where(lot < share), settings)
     # A sketch would depend on the order in which tasks finish; this bounded sample does not.
     measured = pilot.where(kth > 0).orderBy(lot, "id").limit(_MIN_PILOT_ROWS)
     return measured.agg(F.percentile(kth, quantile)).first()[0] or 0.0
 
 
+def with_reach(scored: DataFrame, settings: Settings) -> DataFrame:
+    """``reach`` in place of ``distances``: the k-th one, which bounds any later search."""
+    return scored.withColumn("reach", F.get("distances", settings.k - 1)).drop("distances")
+
+
 def score_until_close(
-    points: DataFrame, close: float, settings: Settings, thorough: Column | None = None
+    points: DataFrame, close: float, settings: Settings, include_self: bool = False
 ) -> DataFrame:
-    """The points, stored, with ``ia`` and two flags.
+    """The points, stored, with ``ia``, ``reach`` and whether they are ``exact``.
 
-    A point is ``crowded`` if it has k others within ``close``. Its ``ia`` is ``exact`` if it is
-    not, or if it is among the ``thorough`` points, which never stop early.
+    A point with k others within ``close`` stops there, and its score is only an upper bound.
     """
-    never_stops = F.lit(close == 0) | F.coalesce(F.lit(thorough), F.lit(False))
-    found = knn_self_join(points, settings.search, enough=F.when(never_stops, 0.0).otherwise(close))
-    crowded = F.coalesce(F.get("distances", settings.k - 1) <= close, F.lit(False))
-    marked = found.withColumns({"crowded": crowded, "exact": never_stops | ~crowded})
-    return materialize(score(marked, settings.metric).drop("distances"), "scores")
+    found = knn_self_join(points, settings.search, include_self=include_self, enough=close)
+    stopped = F.coalesce((F.col("reach") > 0) & (F.col("reach") <= close), F.lit(False))
+    scored = with_reach(score(found, settings.metric), settings)
+    return materialize(scored.withColumn("exact", ~stopped), "scores")
 
 
-def settle(scored: DataFrame, matters: Column, settings: Settings) -> DataFrame:
-    """A result of ``score_until_close`` with exact scores wherever the bound ``matters``."""
+def settle(
+    scored: DataFrame, matters: Column, settings: Settings, include_self: bool = False
+) -> DataFrame:
+    """A stored table of ``ia``, ``reach`` and ``exact``, made exact wherever the bound ``matters``."""
     doubtful = F.coalesce(matters & ~F.col("exact"), F.lit(False))
     if scored.where(doubtful).isEmpty():
         return scored
-    settled = score(knn_self_join(scored, settings.search, only=doubtful), settings.metric)
-    return scored.where(~doubtful).unionByName(
-        settled.drop("distances").withColumn("exact", F.lit(True))
+    found = knn_self_join(
+        scored, settings.search, include_self=include_self, only=doubtful, reach=F.col("reach")
     )
+    settled = with_reach(score(found, settings.metric), settings).withColumn("exact", F.lit(True))
+    return materialize(scored.where(~doubtful).unionByName(settled), "scores")
 
 
-def top_outliers(
-    points: DataFrame, count: int, settings: Settings = Settings(), prune_above: int = 25_000
-) -> DataFrame:
-    """A short report: ``id``, ``score_rank`` and ``ia`` of the ``count`` highest exact scores.
-
-    A table of more than ``prune_above`` rows is searched with early stops, to the same result.
-    """
+def top_outliers(points: DataFrame, count: int, settings: Settings = Settings()) -> DataFrame:
+    """A short report: ``id``, ``score_rank`` and ``ia`` of the ``count`` highest exact scores."""
 
     def highest(scored: DataFrame) -> DataFrame:
         return scored.select("id", "ia").orderBy(F.desc("ia"), "id").limit(count)
 
     points = points.select("id", "features")
-    if (rows := points.count()) > prune_above:
-        bounded = score_until_close(points, close_distance(points, rows, 0.8, settings), settings)
-        last_place = F.when(F.count("*") == count, F.min("ia")).otherwise(0.0)
-        bar = highest(bounded.where("exact")).agg(last_place).first()[0]
-        scored = settle(bounded, F.col("ia") >= bar, settings)
-    else:
-        scored = score_exact(points, settings)
+    bounded = score_until_close(points, close_distance(points, 0.8, settings), settings)
+    bar = _last_place(highest(bounded.where("exact")), count)
     ordered = F.sort_array(F.collect_list(F.struct(-F.col("ia"), "id", "ia")))
     return (
-        highest(scored)
+        highest(settle(bounded, F.col("ia") >= bar, settings))
         .agg(ordered.alias("entries"))
         .select(F.posexplode("entries").alias("position", "entry"))
         .select("entry.id", (F.col("position") + 1).alias("score_rank"), "entry.ia")
     )
+
+
+def top_share(points: DataFrame, fraction: float, settings: Settings) -> DataFrame:
+    """``id`` and ``ia`` of the ``fraction`` with the highest exact scores, each counting itself.
+
+    An exact search for a sample shows which scores are safely too low, and points stop there.
+    """
+    points, rows = points.select("id", "features"), points.count()
+    sampled = draw("pilot", settings.seed) < _SAMPLED_SEARCHES / max(1, rows)
+    pilot = score(knn_self_join(points, settings.search, include_self=True, only=sampled))
+    too_low = pilot.agg(F.percentile("ia", max(0.0, 0.98 - 1.5 * fraction))).first()[0] or 0.0
+    bounded = score_until_close(points, too_low / max(1, settings.k - 1), settings, True)
+
+    count, exact = share_of(rows, fraction), bounded.where("exact")
+    bar = _last_place(exact.where(in_top(exact, count)), count)
+    scored = settle(bounded, F.col("ia") >= bar, settings, include_self=True)
+    return scored.where(in_top(scored, count)).select("id", "ia")
+
+
+def _last_place(top: DataFrame, count: int) -> float:
+    """A score that the ``count`` highest all reach, given some of the highest exact scores."""
+    lowest, rows = top.agg(F.min("ia"), F.count("*")).first()
+    return 0.0 if rows < count else math.inf if lowest is None else lowest

@@ -18,6 +18,7 @@ from farpoint.operators.ranking import in_top_fraction, share_of, top_fraction
 from farpoint.operators.sampling import random_blocks
 from farpoint.operators.scoring import score
 from farpoint.plans.classification import store_and_classify
+from farpoint.plans.pruning import top_share, with_reach
 from farpoint.settings import Settings, TwoPhaseSettings
 from farpoint.sources.scratch import materialize
 
@@ -27,17 +28,22 @@ TRANSACTION_SETTINGS = TwoPhaseSettings(metric=TRANSACTION)
 def score_in_blocks(
     points: DataFrame, settings: TwoPhaseSettings = TwoPhaseSettings(), blocks: Sequence[str] = ()
 ) -> DataFrame:
-    """The points with ``ia`` within their block: the ``blocks`` columns, or else a random one."""
+    """The points with ``ia`` and ``reach`` in their block: by ``blocks``, or else a random one."""
     blocked = points if blocks else random_blocks(points, settings.block_rows, settings.seed)
     found = knn_self_join(blocked, settings.search, blocks or ["block"], include_self=True)
-    return score(found, settings.metric).select(*points.columns, "ia")
+    return with_reach(score(found, settings.metric), settings).select(*points.columns, "ia", "reach")
 
 
 def rescore(local: DataFrame, chosen: Column, settings: Settings) -> DataFrame:
-    """The ``chosen`` rows with ``ia`` against the whole table and their former ``local_ia``."""
+    """The ``chosen`` rows with ``ia`` against the whole table and their former ``local_ia``.
+
+    Each looks no further than the ``reach`` that its former score gave it.
+    """
     marked = local.withColumn("local_ia", F.col("ia"))
-    found = knn_self_join(marked, settings.search, include_self=True, only=chosen)
-    return score(found, settings.metric).drop("distances")
+    found = knn_self_join(
+        marked, settings.search, include_self=True, only=chosen, reach=F.col("reach")
+    )
+    return with_reach(score(found, settings.metric), settings)
 
 
 def refine_candidates(
@@ -61,24 +67,21 @@ def detect_two_phase(
     suspect = in_top_fraction(local, settings.refine_fraction)
     marked = local.withColumn("refined", suspect)
     refined = rescore(marked, suspect, settings).drop("local_ia")
-    return store_and_classify(marked.where(~suspect).unionByName(refined), settings)
+    return store_and_classify(marked.where(~suspect).unionByName(refined).drop("reach"), settings)
 
 
 def refine_until_stable(
     points: DataFrame, settings: TwoPhaseSettings = TwoPhaseSettings()
 ) -> DataFrame:
-    """The top ``refine_fraction`` by exact ``ia``, with the pass that reaches each: ``refined_in``.
+    """``id`` and exact ``ia`` of the top ``refine_fraction``, and the pass each is ``refined_in``.
 
     Rescoring the next most suspect share, pass after pass, ends when the top share holds only
     exact scores, and those are then the highest exact scores. The larger a table, the more its
-    block scores overstate, until the passes reach nearly every point. So one exact search stands
-    in for them, and a point's pass follows from the rank of its block score.
+    block scores overstate, until the passes reach nearly every point. So one search with early
+    stops stands in for them, and a point's pass follows from the rank of its block score.
     """
-    local = materialize(score_in_blocks(points, settings), "local")
+    local = materialize(score_in_blocks(points, settings).select("id", "ia"), "local")
     per_pass = max(1, share_of(local.count(), settings.refine_fraction))
-    passes = top_fraction(local, 1).withColumn(
-        "refined_in", F.ceil(F.col("score_rank") / per_pass).cast("int")
-    )
-    exact = rescore(passes.drop("score_rank"), F.lit(True), settings).drop("local_ia")
-    stored = materialize(exact, "exact")
-    return stored.where(in_top_fraction(stored, settings.refine_fraction))
+    refined_in = F.ceil(F.col("score_rank") / per_pass).cast("int").alias("refined_in")
+    passes = top_fraction(local, 1).select("id", refined_in)
+    return top_share(points, settings.refine_fraction, settings).join(passes, "id")

@@ -10,6 +10,7 @@ from farpoint.functions.distances import MANHATTAN, Metric, add_in_order
 from farpoint.jobs.detection import save_learned_pivots
 from farpoint.operators import cells, neighbors
 from farpoint.operators.neighbors import Search
+from farpoint.operators.pairwise import pairwise_distances
 from farpoint.operators.scoring import score, upsert
 from farpoint.operators.skew import lookup_join
 from farpoint.plans import incremental, pivot
@@ -76,8 +77,9 @@ def knn_custom_metric(spark: SparkSession, sf_dir: str) -> DataFrame:
 def k_smallest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each reading's five smallest distances to the analyst's spectra, and their sum."""
     spectra = inputs.given_pivots(spark, sf_dir).withColumnRenamed("pivot_id", "id")
-    nearest = neighbors.knn_lookup(inputs.history(spark, sf_dir), spectra, _SETTINGS.search)
-    return score(nearest).select("id", "distances", "ia")
+    points = inputs.history(spark, sf_dir)
+    pairs = pairwise_distances(points, spectra, MANHATTAN, width=inputs.BANDS, keep_unpaired=True)
+    return score(neighbors.k_smallest(pairs.withColumnRenamed("left_id", "id"), _SETTINGS.k))
 
 
 def merge_k_smallest(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -115,14 +117,13 @@ def knn_new_vs_history(spark: SparkSession, sf_dir: str) -> DataFrame:
 def refresh_history_neighbors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The old readings whose cell gets a new one, with their score before and after."""
     _, folded = _history_and_fold(spark, sf_dir)
-    refreshed = folded.where(~F.col("is_new") & F.col("touched"))
-    return refreshed.select("id", "ia_before", "distances", "ia")
+    return folded.where(~F.col("is_new")).select("id", "ia_before", "distances", "ia")
 
 
 def combine_scored(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All that a batch scores: its own readings and the old readings of the cells it touches."""
     _, folded = _history_and_fold(spark, sf_dir)
-    return folded.where("touched").select("id", "is_new", "distances", "ia")
+    return folded.select("id", "is_new", "distances", "ia")
 
 
 def upsert_batch_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from farpoint.parallel import side_by_side
 from farpoint.plans import comparisons, sweeps
 from farpoint.plans.centres import learn_pivots
 from farpoint.plans.classification import store_and_classify
-from farpoint.plans.incremental import fold_in
+from farpoint.plans.incremental import score_incremental
 from farpoint.plans.pivot import (
     detect_pivot,
     draw_pivots,
@@ -80,7 +80,7 @@ def incremental_vs_recompute(spark: SparkSession, sf_dir: str) -> DataFrame:
     old, new = inputs.stored_old_and_new(spark, sf_dir)
 
     def folded() -> DataFrame:
-        scored = fold_in(materialize(score_in_cells(old), "scores"), new)
+        scored = score_incremental(materialize(score_in_cells(old), "scores"), new)
         return store_and_classify(scored.select("id", "ia"), PivotSettings())
 
     results = side_by_side(spark, [folded, lambda: detect_pivot(old.unionByName(new))])

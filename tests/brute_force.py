@@ -4,6 +4,8 @@ import hashlib
 import math
 import random
 import statistics
+from collections import Counter
+from fractions import Fraction
 from functools import reduce
 from operator import add
 
@@ -94,11 +96,29 @@ def scores(lists):
     return {key: total(distances) for key, distances in lists.items()}
 
 
+def threshold(score_of, sigmas=3):
+    return statistics.mean(score_of.values()) + sigmas * statistics.stdev(score_of.values())
+
+
 def flagged(score_of, sigmas=3):
-    if len(score_of) < 2:
-        return set()
-    threshold = statistics.mean(score_of.values()) + sigmas * statistics.stdev(score_of.values())
-    return {key for key, score in score_of.items() if score > threshold}
+    bar = threshold(score_of, sigmas) if len(score_of) > 1 else math.inf
+    return {key for key, score in score_of.items() if score > bar}
+
+
+def confusion(alarms, labels):
+    outcomes = Counter((label, key in alarms) for key, label in labels.items() if label is not None)
+    tp, tn, fp = outcomes[1, True], outcomes[0, False], outcomes[0, True]
+    return tp, tn, fp, outcomes.total() - tp - tn - fp
+
+
+def rates(tp, tn, fp, fn):
+    def percent(part, whole):
+        return Fraction(math.floor(10_000 * Fraction(part, whole) + Fraction(1, 2)), 100)
+
+    precision, recall = percent(tp, tp + fp or 1), percent(tp, tp + fn)
+    f1 = percent(2 * precision * recall / 100, precision + recall or 1)
+    accuracy, specificity = percent(tp + tn, tp + tn + fp + fn), percent(tn, tn + fp)
+    return tuple(map(float, (accuracy, precision, recall, specificity, f1)))
 
 
 def highest(score_of, count):

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from farpoint.operators.neighbors import k_smallest
 from farpoint.plans.incremental import fold_in
 from farpoint.plans.pivot import build_cells, score_in_cells
-from farpoint.queries import distances, inputs
+from farpoint.queries import cells, distances, inputs
+from farpoint.sources.scratch import materialize
+from tests.frames import by_id, points_frame
 
 
 @pytest.fixture
@@ -31,6 +33,15 @@ def test_cells_take_no_shuffle_and_scoring_takes_one(spark, tables, plan):
     assert shuffles(plan(fold_in(old.withColumn("distances", F.lit([1.0])), new))) == 1
 
 
+def test_points_of_untouched_cells_skip_the_search_shuffle(spark, plan):
+    history = points_frame(spark, {1: [0], 2: [1], 3: [50], 4: [51]})
+    pivots = points_frame(spark, {1: [0], 3: [50]}, id_name="pivot_id")
+    history = materialize(history.withColumn("distances", F.lit([1.0])), "history")
+    folded = fold_in(history, points_frame(spark, {5: [2]}), pivots=pivots)
+    assert by_id(folded, "distances") == {1: [1, 2], 2: [1, 1], 5: [1, 2]}
+    assert re.search(r"\bExchange .*BroadcastHashJoin[^\n]*Inner", plan(folded), re.DOTALL)
+
+
 def test_scans_read_only_the_columns_they_need(spark, tables, plan):
     assert "struct<id:bigint,features:array<double>>" in plan(inputs.history(spark, tables))
     assert "memo" not in plan(inputs.movements(spark, tables))
@@ -42,6 +53,8 @@ def test_hot_ids_are_cut_down_before_the_shuffle(spark, tables, plan):
         assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan(reduced), re.DOTALL)
 
 
-@pytest.mark.parametrize("query", [distances.pairwise_euclidean, distances.pairwise_manhattan])
+@pytest.mark.parametrize(
+    "query", [distances.pairwise_euclidean, distances.pairwise_manhattan, cells.k_smallest]
+)
 def test_distance_tables_need_no_cross_join_and_no_python(spark, tables, plan, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan(query(spark, tables)))

@@ -54,3 +54,18 @@ def test_limits():
     assert limits.for_width(96).tile_rows * 6 <= limits.tile_rows
     with pytest.raises(ValueError):
         Limits(cores=8, fan_out=1)
+
+
+def test_rows_heavier_than_guessed_are_weighed_before_they_are_fetched(spark, set_limits, monkeypatch):
+    set_limits(broadcastBytes=100_000)
+    wide = spark.range(90).selectExpr("id", "array_repeat(DOUBLE(id), 5000) AS features")
+    to_arrow, fetched = type(wide).toArrow, []
+
+    def recording(table):
+        fetched.append(to_arrow(table))
+        return fetched[-1]
+
+    monkeypatch.setattr(type(wide), "toArrow", recording)
+    assert not skew.side_table(wide).is_small
+    assert skew.side_table(wide.where("id < 2")).rows.num_rows == 2
+    assert max(rows.nbytes for rows in fetched) <= 100_000
