@@ -5,13 +5,16 @@ from __future__ import annotations
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.functions.distances import METRICS
 from farpoint.functions.draws import MAX_BATCHES
 from farpoint.jobs import detection, experiments
-from farpoint.jobs.datasets import Dataset, quarantine_bad_rows
+from farpoint.jobs.datasets import Dataset
+from farpoint.jobs.results import SavedResult
+from farpoint.operators.evaluation import quality_metrics
 from farpoint.operators.features import Layout
 from farpoint.plans.two_phase import TRANSACTION_SETTINGS
 from farpoint.settings import PivotSettings, Settings, TwoPhaseSettings
@@ -60,11 +63,20 @@ def _parser() -> ArgumentParser:
         return sub
 
     pivot, two_phase, bank = PivotSettings(), TwoPhaseSettings(), TRANSACTION_SETTINGS
+    expire = command("expire", _expire, "remove old points from a saved result")
+    expire.add_argument("times", help="Parquet table with the id and captured_at of the points")
+    expire.add_argument("result", help="folder of the saved CSV result")
+    expire.add_argument(
+        "--before", type=datetime.fromisoformat, required=True, help="as in 2024-02-01T00:00Z"
+    )
+    _add_model_options(expire, pivot)
     for sub in (
+        expire,
         detector("pivot", detection.run_pivot, pivot, "classify a data set within pivot cells"),
         detector("update", detection.run_update, pivot, "fold a data set into a saved result"),
     ):
         sub.add_argument("--pivots", help="Parquet table of cell centres: pivot_id and features")
+        sub.add_argument("--label-last", action="store_true", help="saved vectors end with the label")
     detector("two-phase", detection.run_two_phase, two_phase, "score in blocks, rescore suspects")
     detector("transactions", detection.run_transactions, bank, "classify bank movements")
 
@@ -86,6 +98,8 @@ def _parser() -> ArgumentParser:
     _add_model_options(learn, pivot, only=("seed", "pivot_fraction"))
     evaluate = command("evaluate", _evaluate, "measure a saved result against the labels")
     _add_dataset_options(evaluate, "folder of the saved CSV result")
+    report = command("report", _report, "measure a result that was saved with --label-last")
+    report.add_argument("result", help="folder of the saved CSV result")
     quarantine = command("quarantine", _quarantine, "set aside the rows that cannot be used")
     _add_dataset_options(quarantine, "new folder for the tables 'clean' and 'quarantine'")
 
@@ -138,12 +152,26 @@ def _settings(options: Namespace) -> Settings:
 
 
 def _detect(spark: SparkSession, options: Namespace) -> DataFrame:
-    extras = {name: getattr(options, name) for name in ("batches", "fractions") if name in options}
-    if getattr(options, "pivots", None):
-        extras["pivots"] = spark.read.parquet(options.pivots)
+    names = ("batches", "fractions", "label_last")
+    extras = {name: getattr(options, name) for name in names if name in options}
+    if "pivots" in options:
+        extras["pivots"] = _pivots(spark, options)
     return options.job(spark, _dataset(options), options.result, _settings(options), **extras)
 
 
+def _pivots(spark: SparkSession, options: Namespace) -> DataFrame | None:
+    return spark.read.parquet(options.pivots) if options.pivots else None
+
+
+def _expire(spark: SparkSession, options: Namespace) -> DataFrame:
+    saved = SavedResult(spark, options.result, _settings(options), label_last=options.label_last)
+    return saved.expire(spark.read.parquet(options.times), options.before, _pivots(spark, options))
+
+
+def _report(spark: SparkSession, options: Namespace) -> DataFrame:
+    return quality_metrics(SavedResult(spark, options.result, label_last=True).read())
+
+
 def _learn(spark: SparkSession, options: Namespace) -> DataFrame:
     points = _dataset(options).points(spark)
     learned = detection.save_learned_pivots(points, options.result, _settings(options))
@@ -155,9 +183,8 @@ def _evaluate(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _quarantine(spark: SparkSession, options: Namespace) -> DataFrame:
-    dataset = _dataset(options)
     tables = f"{options.result}/clean", f"{options.result}/quarantine"
-    rejected = quarantine_bad_rows(dataset.rows(spark), *tables, dataset.layout)
+    rejected = _dataset(options).quarantine(spark, *tables)
     return rejected.groupBy("reason").sum("n_rows").toDF("reason", "n_rows").orderBy("reason")
 
 

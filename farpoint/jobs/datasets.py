@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.features import Layout, assemble_features, mark_bad_rows
-from farpoint.sources.csv_files import read_dataset
+from farpoint.sources.csv_files import MALFORMED_LINE, read_all_lines, read_dataset
 from farpoint.sources.scratch import materialize
 
 
@@ -36,18 +36,33 @@ class Dataset:
         """The validated points, parsed once and stored."""
         return materialize(assemble_features(self.rows(spark), self.layout, self.strict), "points")
 
+    def quarantine(self, spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+        """``quarantine_bad_rows`` for every data line, also those with the wrong field count."""
+        lines = materialize(read_all_lines(spark, self.path, self.multi_line), "lines")
+        fits = F.col(MALFORMED_LINE).isNull()
+        rows, malformed = lines.where(fits).drop(MALFORMED_LINE), lines.where(~fits)
+        return quarantine_bad_rows(rows, clean_path, quarantine_path, self.layout, malformed)
+
 
 def quarantine_bad_rows(
-    table: DataFrame, clean_path: str, quarantine_path: str, layout: Layout = Layout()
+    table: DataFrame,
+    clean_path: str,
+    quarantine_path: str,
+    layout: Layout = Layout(),
+    malformed: DataFrame | None = None,
 ) -> DataFrame:
     """Divide raw rows, unchanged, into a new clean table and a new quarantine table.
 
-    Quarantined rows gain their ``reason``. Returns how many (``n_rows``) there are for each
-    trimmed ``id`` and reason, with an empty id where it is missing.
+    Quarantined rows gain their ``reason``, which is ``malformed`` for the rows of that argument.
+    Returns how many (``n_rows``) there are for each trimmed ``id`` and reason, with an empty id
+    where it is missing.
     """
     marked = mark_bad_rows(table, layout)
     accepted = F.col("reason").isNull()
     marked.where(accepted).drop("reason").write.parquet(clean_path)
+    if malformed is not None:
+        unreadable = malformed.withColumn("reason", F.lit("malformed"))
+        marked = marked.unionByName(unreadable, allowMissingColumns=True)
     marked.where(~accepted).write.parquet(quarantine_path)
 
     rejected = table.sparkSession.read.schema(marked.schema).parquet(quarantine_path)

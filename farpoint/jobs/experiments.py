@@ -1,7 +1,7 @@
 """Jobs that run a detector several times on a labelled data set and report each run's quality.
 
-Every report line has the confusion counts, the five rates, and the ``seconds`` that detecting and
-saving took. Quality is measured on the result as read back from its folder.
+Every report line has the confusion counts, the five rates, and the ``seconds`` that detecting took.
+Quality is measured on the result as read back from its folder.
 """
 
 from __future__ import annotations
@@ -15,19 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.jobs.datasets import Dataset
-from farpoint.jobs.detection import update_result
-from farpoint.operators.evaluation import quality_metrics
+from farpoint.jobs.results import SavedResult
+from farpoint.operators.evaluation import COUNTS, RATES, quality_metrics
 from farpoint.operators.sampling import sample_fraction, split_weighted
 from farpoint.parallel import side_by_side
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.two_phase import detect_two_phase
 from farpoint.settings import PivotSettings, TwoPhaseSettings
-from farpoint.sources.csv_files import read_classes, write_result
-from farpoint.sources.scratch import scratch_scope
+from farpoint.sources.csv_files import read_classes, read_notes, write_result
+from farpoint.sources.scratch import release, scratch_scope
 
 DEFAULT_BATCHES = 5
 DEFAULT_FRACTIONS = (0.7, 0.8, 0.9, 1.0)
 
+_ONLINE_REPORT = pa.schema(
+    {"batch_no": "int32"}
+    | dict.fromkeys(COUNTS, "int64")
+    | dict.fromkeys((*RATES, "seconds"), "double")
+)
+
 
 def evaluate_result(points: DataFrame, folder: str) -> DataFrame:
     """One row of counts and rates for the result saved in ``folder``, by the points' labels."""
@@ -45,17 +51,28 @@ def run_online(
     """Split a data set into batches and fold them into the saved result, one line per ``batch_no``.
 
     Each batch after the first holds a tenth of the points. A result that is already in the folder
-    is continued, so a job that was cut short between batches can simply be run again.
+    is continued. The report so far is saved with each batch, so a job that was cut short can simply
+    be run again, and gives the rows and lines of an uninterrupted run.
     """
     points = split_weighted(dataset.points(spark), batches, settings.seed)
-    lines = []
-    for number in range(batches):
+    saved, labels = SavedResult(spark, folder, settings), points.select("id", "label")
+    split = points.agg(F.bit_xor(F.xxhash64("id", "batch_no", F.lit(batches)))).first()[0]
+    history, notes = saved.history(), read_notes(spark, folder)
+    report = notes.get("report", []) if notes.get("split") == split else []
+
+    for number in range(max(0, len(report) - 1), batches):
         with scratch_scope(spark):
-            started = time.perf_counter()
-            update_result(points.where(F.col("batch_no") == number), folder, settings)
-            seconds = time.perf_counter() - started
-            lines.append(_line(evaluate_result(points, folder), seconds, batch_no=number))
-    return spark.createDataFrame(pa.concat_tables(lines))
+            if number == len(report):
+                started = time.perf_counter()
+                result = saved.fold(history, points.where(F.col("batch_no") == number))
+                report.append({"batch_no": number, "seconds": time.perf_counter() - started})
+                saved.save(result, split=split, report=report)
+        # One reload serves both this batch's evaluation and the next batch.
+        if history is not None:
+            release(history)
+        history = saved.history()
+        report[number] |= quality_metrics(history.join(labels, "id")).first().asDict()
+    return spark.createDataFrame(pa.Table.from_pylist(report, _ONLINE_REPORT))
 
 
 def run_samples(
@@ -76,8 +93,8 @@ def run_samples(
     lines, started = [], time.perf_counter()
     with scratch_scope(spark):
         for result, fraction in zip(side_by_side(spark, runs, parallelism), fractions):
-            write_result(result, folder)
             seconds = time.perf_counter() - started
+            write_result(result, folder)
             lines.append(_line(evaluate_result(points, folder), seconds, fraction=float(fraction)))
             started = time.perf_counter()
     return spark.createDataFrame(pa.concat_tables(lines))

@@ -14,6 +14,19 @@ DETECT_TRANSACTIONS = sql.statement(
     "SELECT id, day_of_month, amount, ia, classification FROM result",
 )
 
+_DAY_AMOUNT_AND_MEMO = """(abs(a.features.day_of_month - b.features.day_of_month)
+    + least(abs(a.features.amount - b.features.amount), 2000) / 50
+    + CASE WHEN a.features.memo IS DISTINCT FROM b.features.memo THEN 10 ELSE 0 END)"""
+DETECT_BY_FORMULA = sql.statement(
+    tables.MOVEMENTS,
+    """records AS (
+        SELECT m.id, struct_pack(m.day_of_month, m.amount, memo) AS features
+        FROM movements m JOIN bank_movements USING (entry_no))""",
+    sql.cell_scores("scores", "records", _DAY_AMOUNT_AND_MEMO),
+    sql.classes("result", "scores"),
+    "SELECT id, pivot_id, ia, classification FROM result",
+)
+
 SCORE_WITHIN_ACCOUNTS = sql.statement(
     tables.MOVEMENTS,
     sql.block_scores("scores", "movements", sql.BANDED, "account_id"),

@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN
+from farpoint.functions.text import json_number
 from farpoint.jobs import detection, experiments
+from farpoint.jobs.results import SavedResult
 from farpoint.operators.features import unambiguous_points, usable_rows
 from farpoint.operators.sampling import split_weighted
-from farpoint.plans import approximate, exact, explanation, peeling, pivot, pruning
+from farpoint.plans import approximate, exact, explanation, incidents, peeling, pivot, pruning
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
-from farpoint.sources.csv_files import read_result, write_result
-from farpoint.sources.scratch import materialize, scratch_path
+from farpoint.sources.csv_files import read_result
+from farpoint.sources.scratch import materialize, scratch_path, scratch_scope
 from farpoint.sources.tables import read_table, spread
 
 _VERDICT = ("ia", "classification")
@@ -38,10 +40,10 @@ def online_detection_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def detect_incremental(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the scored history as CSV, then fold the whole feed into that result as one batch."""
-    folder = scratch_path(spark, "result")
-    write_result(pivot.detect_pivot(inputs.stored_history(spark, sf_dir)), folder)
-    result = detection.update_result(inputs.feed(spark, sf_dir), folder)
-    return result.select("id", "is_new", "distances", *_VERDICT)
+    saved = SavedResult(spark, scratch_path(spark, "result"), id_type="bigint")
+    with scratch_scope(spark):
+        saved.save(pivot.detect_pivot(inputs.stored_history(spark, sf_dir)))
+    return saved.update(inputs.feed(spark, sf_dir)).select("id", "is_new", "distances", *_VERDICT)
 
 
 def detect_two_phase(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def detect_event_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored_time = F.col("ts")
     if isinstance(events.schema["ts"].dataType, TimestampType):
         stored_time = F.to_utc_timestamp(stored_time, F.current_timezone())
-    property_k = F.from_json("props", "k double", {"allowSingleQuotes": "false"})["k"]
+    property_k = json_number(F.col("props"), "k")
     vectors = events.select(
         F.col("event_id").alias("id"),
         # Exploding a single vector keeps the checks below from parsing the JSON once each.
@@ -110,6 +112,11 @@ def explain_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return explanation.explain_outliers(inputs.stored_history(spark, sf_dir))
 
 
+def group_alerts_into_incidents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed's alerts against the history, with those that resemble each other grouped."""
+    return incidents.group_alerts(*inputs.stored_old_and_new(spark, sf_dir))
+
+
 def peel_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Three layers of outliers: each is found once the stronger ones before it are removed."""
     peeled = peeling.peel_outliers(inputs.stored_history(spark, sf_dir), layers=3)
@@ -122,12 +129,12 @@ def top_outliers_exact(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_knn_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Neighbours for every wide reading, with at least 95% of the scores within 10% of exact."""
+    """Neighbours for every wide reading, with every score within 10% of the exact one."""
     points = inputs.stored_wide_points(spark, sf_dir)
-    scored = approximate.score_in_overlapping_cells(points, slack=0.1, coverage=0.95)
+    scored = approximate.score_approximately(points, slack=0.1, with_ids=True)
     return scored.select("id", "neighbor_ids", "ia")
 
 
 def approx_detect(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Nearly the classes of ``detect_exact``, without searching crowded regions to the end."""
+    """The classes of ``detect_exact``, but for at most 5% missed outliers and 5% false alarms."""
     return approximate.detect_approximately(inputs.stored_history(spark, sf_dir)).drop("threshold")

@@ -121,3 +121,20 @@ TOP_OUTLIERS_EXACT = sql.statement(
     """SELECT id, (row_number() OVER (ORDER BY ia DESC, id))::INTEGER AS score_rank, ia
     FROM scores QUALIFY score_rank <= 100""",
 )
+
+_OLD_MATES = "a.pivot_id = b.pivot_id AND a.id <> b.id AND NOT b.is_new"
+GROUP_ALERTS_INTO_INCIDENTS = sql.statement(
+    f"RECURSIVE {tables.OLD_AND_NEW}",
+    sql.pivots("centres", "history"),
+    sql.cells("members", "together", "centres"),
+    sql.nearest("scores", "members", "members", sql.MANHATTAN, _OLD_MATES),
+    "bar AS (SELECT avg(ia) + 3 * stddev_samp(ia) AS threshold FROM scores WHERE NOT is_new)",
+    "alerts AS (FROM scores, bar WHERE is_new AND ia > threshold)",
+    f"""links AS (
+        SELECT a.id, b.id AS other FROM alerts a, alerts b WHERE {sql.MANHATTAN} <= a.threshold / 5
+    )""",
+    """chains AS (
+        FROM links UNION SELECT c.id, l.other FROM chains c JOIN links l ON c.other = l.id)""",
+    """SELECT id, ia, min(other) AS incident_id, count(*) AS n_alerts
+    FROM alerts JOIN chains USING (id) GROUP BY id, ia""",
+)

@@ -38,9 +38,11 @@ def stored_history(spark: SparkSession, folder: str, *columns: str) -> DataFrame
     return materialize(history(spark, folder, *columns), "points")
 
 
-def feed(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
-    """Each id of ``point_feed`` at its first usable arrival."""
+def feed(spark: SparkSession, folder: str, *columns: str, labelled: bool = False) -> DataFrame:
+    """Each id of ``point_feed`` at its first usable arrival, or its first such with a label."""
     arrivals = usable_rows(read_table(spark, folder, "point_feed"), BANDS)
+    if labelled:
+        arrivals = arrivals.dropna(subset="label")
     return first_per_id(arrivals, ["arrival_no"]).select("id", "features", *columns)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -41,3 +43,19 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder has run to its end."""
     files, marker = hadoop_path(spark, f"{folder}/{SUCCESS_MARKER}")
     return files.exists(marker)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file."""
+    files, location = hadoop_path(spark, path)
+    with closing(files.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file; ``None`` if there is none."""
+    files, location = hadoop_path(spark, path)
+    if not files.exists(location):
+        return None
+    with closing(files.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()

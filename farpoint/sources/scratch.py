@@ -2,7 +2,8 @@
 
 A written table survives the loss of any executor, cuts the lineage of iterative jobs, and lets
 later steps read only the columns they need. Everything lies in a subfolder that this process
-makes for itself, and goes with it when the process ends.
+makes for itself, and goes with it when the process ends. Only a local session may leave the
+setting out; its subfolder then lies in the machine's temporary folder.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +21,7 @@ from farpoint.sources.folders import hadoop_path
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _own_folders: dict[str, str] = {}
+_stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -32,7 +35,15 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     spark = table.sparkSession
     path = scratch_path(spark, name)
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    stored = spark.read.schema(table.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
+def release(stored: DataFrame) -> None:
+    """Remove a table that ``materialize`` returned, once nothing reads it any more."""
+    files, location = hadoop_path(stored.sparkSession, _stored_at.pop(stored))
+    files.delete(location, True)
 
 
 @contextmanager
@@ -55,8 +66,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="farpoint-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _own_folder(spark: SparkSession) -> str:

@@ -29,10 +29,14 @@ class VersionedTable:
         self.spark, self.folder, self.schema, self.keep = spark, folder, schema, keep
         self._written: list[str] = []
 
+    def version(self) -> Version:
+        """The version of the newest commit; empty before the first."""
+        newest = self._newest()
+        return newest[0] if newest else ()
+
     def has_reached(self, version: Version) -> bool:
         """Whether this version or a later one is committed."""
-        newest = self._newest()
-        return newest is not None and newest[0] >= version
+        return self.version() >= version
 
     def commit(self, version: Version, table: DataFrame) -> None:
         """Store ``table`` under ``version``; a replay of a version already reached does nothing."""

@@ -51,4 +51,6 @@ def regime(request, set_limits):
 
 @pytest.fixture(scope="session")
 def tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")

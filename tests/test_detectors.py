@@ -1,12 +1,15 @@
+import math
 import statistics
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN, METRICS
 from farpoint.operators.cells import assign_cells
 from farpoint.plans import approximate, centres, exact, explanation, pruning, sweeps, two_phase
+from farpoint.plans.formula import detect_by_formula
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.peeling import peel_outliers
 from farpoint.plans.pivot import detect_pivot
@@ -181,25 +184,21 @@ def test_top_outliers_with_more_places_than_points(spark):
 def test_top_outliers_are_the_same_with_early_stops(spark, count):
     points = brute_force.awkward_points(900)
     scores = brute_force.scores(brute_force.neighbor_lists(points, 5))
-    top = pruning.top_outliers(points_frame(spark, points), count, prune_above=0)
+    top = pruning.top_outliers(points_frame(spark, points), count)
     assert by_id(top, "score_rank", "ia") == {
         key: (rank, scores[key]) for rank, key in enumerate(brute_force.highest(scores, count), 1)
     }
 
 
-@pytest.mark.parametrize(("pivot_fraction", "passes_audit"), [(0.01, True), (0.2, False)])
-def test_overlapping_cells_keep_their_promise_or_give_way(spark, pivot_fraction, passes_audit):
+def test_every_approximate_score_of_a_larger_table_keeps_its_bound(spark):
     points = brute_force.awkward_points(6_000, width=6)
     table = materialize(points_frame(spark, points), "points")
-    settings = PivotSettings(pivot_fraction=pivot_fraction)
-    rough = approximate.score_in_overlapping_cells(table, 0.05, 0.85, settings, audit_rows=500)
+    rough = approximate.score_approximately(table, 0.3, with_ids=True)
     found, true = by_id(rough, "ia", "neighbor_ids"), by_id(exact.score_exact(table), "ia")
-    assert found.keys() == points.keys()
+    assert found.keys() == points.keys() and any(found[key][0] > true[key] for key in true)
     for key, (score, ids) in found.items():
-        assert len(set(ids) - {key}) == 5
+        assert true[key] <= score <= 1.3 * true[key] and len(set(ids) - {key}) == 5
         assert score == sum(brute_force.manhattan(points[key], points[other]) for other in ids)
-    coverage = statistics.mean(found[key][0] <= 1.05 * score for key, score in true.items())
-    assert 0.85 <= coverage < 1 if passes_audit else coverage == 1
 
 
 def test_approximate_scores_are_bounded_true_and_repeatable(spark, set_limits):
@@ -216,16 +215,47 @@ def test_approximate_scores_are_bounded_true_and_repeatable(spark, set_limits):
         assert rough == sum(brute_force.manhattan(POINTS[key], POINTS[other]) for other in ids)
 
 
-@pytest.mark.parametrize("sigmas", [3, 0])
-def test_approximate_classes_are_exact_for_a_nearly_exact_threshold(spark, set_limits, sigmas):
+def wrong_classes(table, settings, **options):
+    """The true outliers, and the larger of the numbers of misses and false alarms."""
+    true = anomalies(exact.detect_exact(table, settings))
+    result = approximate.detect_approximately(table, settings, **options)
+    assert result.count() == table.count()
+    called = anomalies(result)
+    return len(true), max(len(true - called), len(called - true))
+
+
+def test_approximate_classes_keep_their_allowance_on_uniform_noise(spark):
+    vectors = np.pad(np.random.default_rng(0).integers(0, 16384, (100_000, 6)) / 4, [(0, 0), (0, 6)])
+    table = materialize(points_frame(spark, dict(enumerate(vectors, 1_000_000))), "points")
+    outliers, wrong = wrong_classes(table, Settings())
+    assert outliers == 442 and wrong <= math.ceil(outliers / 20)
+
+
+@pytest.mark.parametrize(("sigmas", "allowance", "slack"), [(3, 0.05, 0.02), (0, 0.05, 2), (0, 0, 2)])
+def test_approximate_classes_keep_any_allowance(spark, set_limits, sigmas, allowance, slack):
     set_limits(tileRows=8_000)
     table = materialize(points_frame(spark, brute_force.awkward_points(20_000)), "points")
-    true = exact.detect_exact(table, Settings(sigmas=sigmas))
-    result = approximate.detect_approximately(table, Settings(sigmas=sigmas), 0.1, min_audit_rows=0)
-    threshold = result.first().threshold
-    assert threshold == pytest.approx(true.first().threshold, rel=0.02)
-    assert result.count() == 20_000
-    assert anomalies(result) == {key for key, ia in by_id(true, "ia").items() if ia > threshold}
+    outliers, wrong = wrong_classes(table, Settings(sigmas=sigmas), allowance=allowance, slack=slack)
+    assert outliers and wrong <= math.ceil(allowance * outliers)
+
+
+def test_a_formula_over_numbers_and_text_equals_brute_force(spark, regime):
+    records = {key: (vector[0], [None, "a", "a "][key % 5 % 3]) for key, vector in POINTS.items()}
+
+    def distance(a, b):
+        return abs(a[0] - b[0]) + 10 * (a[1] != b[1])
+
+    def formula(a, b):
+        return F.abs(a.x - b.x) + F.when(a.note.eqNullSafe(b.note), 0).otherwise(10)
+
+    centres = brute_force.pivots(records, 0.2 if regime == "cramped" else 0.02)
+    cells = {key: brute_force.cell(record, centres, distance) for key, record in records.items()}
+    lists = brute_force.neighbor_lists(records, 5, distance, cells.get)
+    table = frame(spark, [(key, *row) for key, row in records.items()], "id int, x double, note string")
+    settings = PivotSettings(pivot_fraction=0.2 if regime == "cramped" else 0.02)
+    result = detect_by_formula(table, formula, settings)
+    assert by_id(result, "pivot_id", "distances") == {key: (cells[key], lists[key]) for key in cells}
+    assert anomalies(result) == brute_force.flagged(brute_force.scores(lists))
 
 
 @pytest.mark.parametrize("points", [{}, {1: [0]}, dict.fromkeys(range(9), [1])])

@@ -139,3 +139,17 @@ def test_quarantine_keeps_every_row_in_one_of_two_tables(spark, tmp_path):
     assert tuples(summary) == [("", "missing_id", 2), ("a", "repeat", 1), ("b", "bad_number", 1)]
     stored = spark.read.parquet(clean).union(spark.read.parquet(quarantine).drop("reason"))
     assert tuples(stored) == tuples(table)
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_quarantine_accounts_for_lines_of_the_wrong_length(spark, tmp_path, multi_line):
+    # All lines but the first are made up to be invalid.
+    (tmp_path / "data.csv").write_text("id,x,label\n1,2,0\n2,?,0\n3,4\n4,5,0,9\n")
+    clean, quarantine = str(tmp_path / "clean"), str(tmp_path / "quarantine")
+    Dataset(str(tmp_path / "data.csv"), multi_line=multi_line).quarantine(spark, clean, quarantine)
+    assert tuples(spark.read.parquet(clean)) == [("1", "2", "0")]
+    assert tuples(spark.read.parquet(quarantine).select("id", "reason", "malformed_line")) == [
+        ("2", "bad_number", None),
+        ("3", "malformed", "3,4"),
+        ("4", "malformed", "4,5,0,9"),
+    ]

@@ -4,7 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
-from farpoint.sources.scratch import materialize, scratch_path, scratch_scope
+from farpoint.sources.scratch import materialize, release, scratch_path, scratch_scope
 from farpoint.sources.versions import VersionedTable
 from tests.frames import tuples
 
@@ -29,6 +29,23 @@ def test_a_cluster_must_name_a_shared_folder():
         scratch_path(session_with(cluster, None), "scores")
 
 
+def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark, tmp_path, monkeypatch):
+    context = spark.sparkContext
+    monkeypatch.setattr(context, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(context, "setCheckpointDir", pytest.fail)
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    assert Path(scratch_path(session_with(context, None), "scores")).parents[1] == tmp_path
+
+
+def test_only_a_stored_table_itself_can_be_released(spark):
+    stored = materialize(spark.range(3), "table")
+    folder = folder_of(stored)
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(folder)))
+    release(stored)
+    assert not folder.exists()
+
+
 def test_a_scope_removes_its_own_tables_only(spark):
     outside = folder_of(materialize(spark.range(3), "outside"))
     with scratch_scope(spark):
