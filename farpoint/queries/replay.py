@@ -1,0 +1,29 @@
+"""Run a streaming job over a stored feed, delivery by delivery and with its rows unchanged."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farpoint.sources.folders import list_names, move
+from farpoint.sources.scratch import scratch_path
+from farpoint.streaming.deliveries import DeliveryJob
+
+
+def redeliver(archive: DataFrame) -> Iterator[str]:
+    """Put the deliveries of a stored feed into a new inbox in order, yielding it after each."""
+    spark = archive.sparkSession
+    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
+    archive.withColumn("delivery", F.col("batch_no")).write.parquet(waiting, partitionBy="delivery")
+    names = [name for name in list_names(spark, waiting) if name.startswith("delivery=")]
+    for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
+        move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+        yield inbox
+
+
+def backfill(job: DeliveryJob, archive: DataFrame) -> None:
+    """Run a job over a stored feed, one micro-batch per delivery, as it would have run live."""
+    for inbox in redeliver(archive):
+        job.catch_up(inbox)

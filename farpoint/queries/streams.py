@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.queries import inputs
 from farpoint.queries.inputs import BANDS
+from farpoint.queries.replay import backfill, redeliver
 from farpoint.sources.scratch import materialize, scratch_path
 from farpoint.sources.tables import read_table, spread
 from farpoint.streaming import online
 from farpoint.streaming.admission import AdmissionGate
 from farpoint.streaming.cell_counts import CellCounter
-from farpoint.streaming.deliveries import backfill, redeliver
 from farpoint.streaming.frozen import FrozenScorer
 from farpoint.streaming.movements import MovementDetector
 from farpoint.streaming.online import OnlineDetector
@@ -72,7 +72,7 @@ def detect_movement_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     detector = MovementDetector(spark, scratch_path(spark, "job"))
     archive = read_table(spark, sf_dir, "bank_movements")
     backfill(detector, spread(archive.select(*detector.feed_schema.names)))
-    return detector.result().drop("features")
+    return detector.result().drop("features", "threshold")
 
 
 def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 A batch can change the score of any stored point and, through the threshold, the class of all of
 them. Per-key streaming state cannot express that, so jobs run in ``foreachBatch`` and keep their
-state in versioned tables. A commit carries its delivery's version, which makes a replay harmless.
+state in versioned tables. A commit carries its delivery's number, which makes a replay harmless,
+whether Spark repeats a micro-batch, the sender repeats a file, or the stream's checkpoint is lost.
 """
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from farpoint.sources.folders import list_names, move
-from farpoint.sources.scratch import scratch_path, scratch_scope
+from farpoint.sources.scratch import scratch_scope
 from farpoint.sources.versions import Version, VersionedTable
 
 READING_FEED = (
@@ -26,29 +26,39 @@ READING_FEED = (
 )
 MOVEMENT_FEED = "day_of_month string, amount string, id string, batch_no int, entry_no bigint"
 
-# Sorts before the version of every delivery, as micro-batches count from 0.
-BEFORE_THE_FEED: Version = (-1,)
+# Sorts before the version of every delivery.
+BEFORE_THE_FEED: Version = (-(2**63) - 1,)
+
+_log = logging.getLogger(__name__)
 
 
 class Delivery(NamedTuple):
-    """The rows of one ``batch_no`` within one micro-batch."""
+    """The rows of one ``batch_no``."""
 
     rows: DataFrame
-    micro_batch: int
     batch_no: int
 
     @property
     def version(self) -> Version:
-        """Rises from delivery to delivery, and repeats exactly when Spark replays one."""
-        return (self.micro_batch, self.batch_no)
+        """What the delivery's commits are stored under."""
+        return (self.batch_no,)
 
 
 class DeliveryJob(ABC):
-    """A job over a feed with a ``batch_no`` column. Its tables and progress lie under ``root``."""
+    """A job over a feed with a ``batch_no`` column. Its tables and progress lie under ``root``.
+
+    Attributes:
+        journal: each delivery as it first came, with rows that were sent twice only once. It is
+            committed before the delivery is applied, so every retry works on the same rows.
+        late: rows never seen before whose ``batch_no`` is null or was already passed. They are
+            not applied; send them again in a later delivery if they should be.
+    """
 
     def __init__(self, spark: SparkSession, root: str, feed_schema: str) -> None:
         self.spark, self.root = spark, root
         self.feed_schema = StructType.fromDDL(feed_schema)
+        self.journal = self.table("journal", self.feed_schema.names)
+        self.late = self.table("late", self.feed_schema.names)
 
     @abstractmethod
     def apply(self, delivery: Delivery) -> None:
@@ -56,7 +66,7 @@ class DeliveryJob(ABC):
 
     def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
         """Follow any streaming DataFrame from where the last run stopped."""
-        writer = feed.writeStream.foreachBatch(self._apply_micro_batch)
+        writer = feed.writeStream.foreachBatch(self._receive)
         writer = writer.option("checkpointLocation", f"{self.root}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -77,26 +87,29 @@ class DeliveryJob(ABC):
         fields += StructType.fromDDL(more).fields if more else []
         return VersionedTable(self.spark, f"{self.root}/{name}", StructType(fields), keep)
 
-    def _apply_micro_batch(self, rows: DataFrame, micro_batch: int) -> None:
+    def _receive(self, rows: DataFrame, _micro_batch: int) -> None:
+        # A crash may have come between journalling a delivery and applying it.
+        self._apply_newest()
         # After downtime one micro-batch holds several deliveries, which must stay apart.
-        for (batch_no,) in sorted(rows.select("batch_no").distinct().collect()):
+        numbers = {batch_no for (batch_no,) in rows.select("batch_no").distinct().collect()}
+        due = sorted(n for n in numbers if n is not None and not self.journal.has_reached((n,)))
+        if len(due) < len(numbers):
+            self._set_aside(rows, numbers.difference(due))
+        for batch_no in due:
+            self.journal.commit((batch_no,), rows.where(F.col("batch_no") == batch_no).distinct())
+            self._apply_newest()
+
+    def _apply_newest(self) -> None:
+        if version := self.journal.version():
             with scratch_scope(self.spark):
-                delivered = rows.where(F.col("batch_no") == batch_no)
-                self.apply(Delivery(delivered, micro_batch, batch_no))
-
-
-def redeliver(archive: DataFrame) -> Iterator[str]:
-    """Put the deliveries of a stored feed into a new inbox in order, yielding it after each."""
-    spark = archive.sparkSession
-    waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-    archive.withColumn("delivery", F.col("batch_no")).write.parquet(waiting, partitionBy="delivery")
-    names = [name for name in list_names(spark, waiting) if name.startswith("delivery=")]
-    for name in sorted(names, key=lambda name: int(name.partition("=")[2])):
-        move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        yield inbox
-
-
-def backfill(job: DeliveryJob, archive: DataFrame) -> None:
-    """Run a job over a stored feed, one micro-batch per delivery, as it would have run live."""
-    for inbox in redeliver(archive):
-        job.catch_up(inbox)
+                self.apply(Delivery(self.journal.latest(), *version))
+
+    def _set_aside(self, rows: DataFrame, past: set[int | None]) -> None:
+        """Keep those rows of ``past`` deliveries that were never seen before."""
+        is_past = F.col("batch_no").isNull() | F.col("batch_no").isin(list(past - {None}))
+        seen = self.journal.all_commits().union(self.late.all_commits()).where(is_past)
+        unseen = rows.to(self.feed_schema.toNullable()).where(is_past).subtract(seen)
+        if count := unseen.count():
+            (commits,) = self.late.version() or (0,)
+            self.late.commit((commits + 1,), unseen)
+            _log.warning("%d rows came after their delivery and are in %s", count, self.late.folder)

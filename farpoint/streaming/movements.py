@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.features import assemble_transactions
-from farpoint.plans.classification import store_and_classify
+from farpoint.operators.scoring import classify
 from farpoint.plans.incremental import combine, unseen
 from farpoint.plans.two_phase import TRANSACTION_SETTINGS, rescore
 from farpoint.settings import Settings
@@ -29,15 +29,14 @@ class MovementDetector(DeliveryJob):
         self.state = self.table(
             "state",
             [],
-            "id bigint, features array<double>, arrival_ia double, ia double, "
-            "classification string",
+            "id bigint, features array<double>, arrival_ia double, ia double, reach double",
             keep=2,
         )
 
     def apply(self, delivery: Delivery) -> None:
         if self.state.has_reached(delivery.version):
             return
-        history = self.result().drop("classification")
+        history = self.state.latest()
         batch = assemble_transactions(delivery.rows, ["entry_no"]).select("id", "features")
         everything = combine(history, materialize(unseen(batch, history), "batch"))
         # A full list of zeros cannot improve, and in a large bank most movements have one.
@@ -47,8 +46,9 @@ class MovementDetector(DeliveryJob):
         scored = everything.where(settled).unionByName(
             rescored.withColumn("arrival_ia", F.coalesce("arrival_ia", "ia"))
         )
-        self.state.commit(delivery.version, store_and_classify(scored, self.settings))
+        self.state.commit(delivery.version, scored)
 
     def result(self) -> DataFrame:
         """All movements so far, with their current class."""
-        return self.state.latest()
+        sigmas, anomaly_label = self.settings.sigmas, self.settings.anomaly_label
+        return classify(self.state.latest().drop("reach"), sigmas, anomaly_label=anomaly_label)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from farpoint.functions.scores import is_flagged
 from farpoint.operators.evaluation import quality_metrics
 from farpoint.operators.features import first_per_id, usable_rows
-from farpoint.plans.incremental import detect_incremental
-from farpoint.plans.pivot import detect_pivot
+from farpoint.operators.scoring import classify
+from farpoint.plans.incremental import score_incremental
+from farpoint.plans.pivot import score_in_cells
 from farpoint.settings import PivotSettings
 from farpoint.sources.versions import VersionedTable
 from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, Delivery, DeliveryJob
@@ -35,7 +36,8 @@ def quality(state: DataFrame) -> DataFrame:
 class OnlineDetector(DeliveryJob):
     """Runs the incremental detector on each delivery; its result is the next state.
 
-    An id enters with its first usable row, and never leaves.
+    An id enters with its first usable row, and never leaves. A delivery writes all scores once;
+    the threshold and the classes follow from them whenever the state is read.
 
     Args:
         width: the number of features in a usable row.
@@ -57,8 +59,7 @@ class OnlineDetector(DeliveryJob):
         self.state = self.table(
             "state",
             self._carried,
-            "features array<double>, distances array<double>, ia double, classification string, "
-            "was_flagged boolean",
+            "features array<double>, distances array<double>, ia double, was_flagged boolean",
             keep=2,
         )
         self._logs = {
@@ -69,20 +70,22 @@ class OnlineDetector(DeliveryJob):
     def start_from(self, points: DataFrame) -> None:
         """Score a table of points as the history before the feed, unless there is a state."""
         if not self.state.has_reached(BEFORE_THE_FEED):
-            self.state.commit(BEFORE_THE_FEED, detect_pivot(points, self.settings))
+            self.state.commit(BEFORE_THE_FEED, score_in_cells(points, self.settings))
 
     def apply(self, delivery: Delivery) -> None:
         if not self.state.has_reached(delivery.version):
-            history = self.result().withColumn("was_flagged", is_flagged()).drop("classification")
+            history = self.result().withColumn("was_flagged", is_flagged())
             batch = first_per_id(usable_rows(delivery.rows, self.width), ["arrival_no"])
             batch = batch.select(*self._carried, "features")
-            self.state.commit(delivery.version, detect_incremental(history, batch, self.settings))
+            self.state.commit(delivery.version, score_incremental(history, batch, self.settings))
         for log, table in self._logs.items():
-            table.commit(delivery.version, self._entries(log, delivery.batch_no))
+            if not table.has_reached(delivery.version):
+                table.commit(delivery.version, self._entries(log, delivery.batch_no))
 
     def result(self) -> DataFrame:
         """All points so far, with the ``batch_no`` they entered in and their current class."""
-        return self.state.latest()
+        sigmas, anomaly_label = self.settings.sigmas, self.settings.anomaly_label
+        return classify(self.state.latest(), sigmas, anomaly_label=anomaly_label)
 
     def logged(self, log: Log) -> DataFrame:
         """Everything recorded in one of the ``logs``, with the ``batch_no`` it followed."""
