@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from farpoint.llm.batches import text_slices, whole_text
-from farpoint.llm.subwords import ENCODE_BYTES, Subwords
+from farpoint.llm.subwords import Subwords
 from farpoint.sources.scratch import materialize
 
 END_ID = 0
@@ -216,7 +216,7 @@ def _document_pieces(
     batches: Iterator[pa.RecordBatch], subwords: Subwords, capacity: int
 ) -> Iterator[Piece]:
     for batch in batches:
-        for part in text_slices(batch["text"], ENCODE_BYTES):
+        for part in text_slices(batch["text"]):
             encoded = subwords.encode(batch["text"][part], END_ID)
             for row, doc_id in enumerate(batch["doc_id"][part].to_pylist()):
                 ids = encoded.row(row).astype("<u4", copy=False)

@@ -125,7 +125,9 @@ class AttentionModel:
 class _Pass:
     """One run of the network over a batch of windows.
 
-    Both softmaxes run along the first axis of their arrays, where NumPy reduces fastest.
+    The key map is applied to the queries and the value map after attending, which gives the same
+    result but only for the scored positions. Both softmaxes run along the first axis of their
+    arrays, where NumPy reduces fastest.
     """
 
     def __init__(self, model: AttentionModel, weights: Weights, windows: np.ndarray) -> None:
@@ -135,16 +137,15 @@ class _Pass:
         self.symbols = model.symbols.take(windows[:, :-1])
         self.inputs = weights["embedding"].take(self.symbols, axis=0) + weights["position"]
         self.asking = np.ascontiguousarray(self.inputs[:, -stride:])
-        self.queries = _project(self.asking, weights["query"])
-        self.keys = _project(self.inputs, weights["key"])
-        self.values = _project(self.inputs, weights["value"])
+        self.queries = _project(self.asking, weights["query"] @ weights["key"].T)
 
         affinities = np.empty((context, len(windows), stride), self.inputs.dtype)
-        np.matmul(self.keys, self.queries.swapaxes(1, 2), out=affinities.swapaxes(0, 1))
+        np.matmul(self.inputs, self.queries.swapaxes(1, 2), out=affinities.swapaxes(0, 1))
         for ahead in range(1, stride):
             affinities[context - stride + ahead, :, :ahead] = -np.inf
         self.attention = softmax(affinities, axis=0).swapaxes(0, 1)
-        states = self.asking + self.attention.swapaxes(1, 2) @ self.values
+        self.attended = self.attention.swapaxes(1, 2) @ self.inputs
+        states = self.asking + _project(self.attended, weights["value"])
         self.states = states.reshape(len(self.targets), -1)
         self.chances = softmax(weights["output"].T @ self.states.T + weights["bias"][:, None], 0)
         self.answers = model.classes.take(self.targets), np.arange(len(self.targets))
@@ -164,21 +165,23 @@ class _Pass:
         by_scores *= self.targets != self.model.filler
         by_states = (by_scores.T @ weights["output"].T).reshape(self.asking.shape)
 
-        by_values = attention @ by_states
-        by_affinities = attention * (self.values @ by_states.swapaxes(1, 2))
+        by_attended = _project(by_states, weights["value"].T)
+        by_affinities = attention * (self.inputs @ by_attended.swapaxes(1, 2))
         by_affinities -= attention * by_affinities.sum(axis=1, keepdims=True)
-        by_keys, by_queries = by_affinities @ self.queries, by_affinities.swapaxes(1, 2) @ self.keys
-        by_inputs = _project(by_keys, weights["key"].T) + _project(by_values, weights["value"].T)
-        by_inputs[:, -by_states.shape[1] :] += by_states + _project(by_queries, weights["query"].T)
+        by_queries = by_affinities.swapaxes(1, 2) @ self.inputs
+        by_inputs = by_affinities @ self.queries + attention @ by_attended
+        by_asking = by_states + _project(by_queries, weights["key"] @ weights["query"].T)
+        by_inputs[:, -by_asking.shape[1] :] += by_asking
 
         over, table = ([0, 1], [0, 1]), weights["embedding"]
+        by_both_maps = np.tensordot(self.asking, by_queries, over)
         by_rows = by_inputs.reshape(-1, table.shape[1])
         return {
             "embedding": sum_by_row(self.symbols.ravel(), by_rows, len(table)),
             "position": by_inputs.sum(axis=0),
-            "query": np.tensordot(self.asking, by_queries, over),
-            "key": np.tensordot(self.inputs, by_keys, over),
-            "value": np.tensordot(self.inputs, by_values, over),
+            "query": by_both_maps @ weights["key"],
+            "key": by_both_maps.T @ weights["query"],
+            "value": np.tensordot(self.attended, by_states, over),
             "output": (by_scores @ self.states).T,
             "bias": by_scores.sum(axis=1),
         }

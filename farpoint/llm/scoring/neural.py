@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farpoint.llm.batches import Ragged, map_texts, text_slices, whole_text
 from farpoint.llm.learning import Adam, Weights, fit
 from farpoint.llm.scoring.attention import AttentionModel, ModelShape
-from farpoint.llm.subwords import ENCODE_BYTES, Subwords
+from farpoint.llm.subwords import Subwords
 from farpoint.llm.words import mix
 from farpoint.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def tokenize_corpus(
         return [batch["doc_id"], batch["learns"], [ids.row(i).tobytes() for i in range(len(batch))]]
 
     texts = docs.select(F.col("doc_id").cast("long"), is_training.alias("learns"), whole_text())
-    rows = map_texts(texts, encode, "doc_id long, learns boolean, ids binary", ENCODE_BYTES)
+    rows = map_texts(texts, encode, "doc_id long, learns boolean, ids binary")
     return TokenizedCorpus(materialize(rows, "tokens"), end_id + 1)
 
 

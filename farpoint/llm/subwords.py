@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from farpoint.llm.batches import Ragged, text_slices, utf8_bytes
-
-ENCODE_BYTES = 4 * 2**20
+from farpoint.llm.batches import Ragged, ranges, text_slices, utf8_bytes
+from farpoint.llm.words import hash_spans
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_REMEMBERED_BYTES = 8 * 2**20
+_SLOTS = 2**22
+_REMEMBERED_IDS = 6 * 2**20
 _CALL_BYTES = 2**15
 
 
@@ -53,11 +53,12 @@ def _splits_at_spaces(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
+        and all(set(token["content"]).isdisjoint(" \n,.") for token in definition["added_tokens"])
     )
 
 
 class _RememberingEncoder:
-    """Remembers the ids of the first words it meets, which include the frequent ones."""
+    """Remembers the first words it meets, which include the frequent ones, by a 64-bit hash."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -68,28 +69,45 @@ class _RememberingEncoder:
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
             self._token_bytes[token_id] = len(token.content.encode())
-        self._words = pa.array([], pa.string())
-        self._ids = Ragged.of_lengths(np.empty(0, np.uint32), [])
+        self._hashes = np.zeros(_SLOTS, np.uint64)
+        self._extents = np.zeros((_SLOTS, 2), np.int32)
+        self._ids, self._used = np.zeros(_REMEMBERED_IDS, np.uint32), 0
 
     def encode(self, texts: pa.Array) -> Ragged:
-        words, first_words = _cut_before_spaces(texts)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = self._tokenize(coded.dictionary[known:])
-        table = Ragged(
-            np.concatenate([self._ids.values, fresh.values]),
-            np.concatenate([self._ids.offsets, fresh.offsets[1:] + len(self._ids.values)]),
-        )
-        if coded.dictionary.nbytes <= _REMEMBERED_BYTES:
-            self._words, self._ids = coded.dictionary, table
-        by_word = table.take(coded.indices.to_numpy()[known:])
-        return Ragged(by_word.values, by_word.offsets[first_words])
+        octets, offsets = utf8_bytes(texts)
+        cuts = _safe_cuts(octets, offsets)
+        hashes = hash_spans(octets, cuts[:-1], np.diff(cuts))
+        slots = (hashes & (_SLOTS - 1)).view(np.int64)
+        extents = self._extents.take(slots, axis=0)
+
+        unknown = np.flatnonzero(self._hashes.take(slots) != hashes)
+        _, firsts, repeats = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        buffers = pa.py_buffer(cuts), pa.py_buffer(octets)
+        words = pa.LargeStringArray.from_buffers(len(hashes), *buffers).take(unknown[firsts])
+        extents[unknown] = self._store(hashes[unknown[firsts]], self._tokenize(words))[repeats]
+
+        by_word = Ragged.of_lengths(self._ids.take(ranges(*extents.T)), extents[:, 1])
+        return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, offsets)])
+
+    def _store(self, hashes: np.ndarray, ids: Ragged) -> np.ndarray:
+        """Start and length of these words' ids. Once memory is full, the next call overwrites them."""
+        end = self._used + len(ids.values)
+        if end > len(self._ids):
+            self._ids = np.pad(self._ids, (0, 2 * len(ids.values)))
+        self._ids[self._used : end] = ids.values
+        extents = np.column_stack([self._used + ids.offsets[:-1], ids.lengths])
+        if end <= _REMEMBERED_IDS:
+            slots, words = np.unique(hashes & (_SLOTS - 1), return_index=True)
+            is_free = self._hashes[slots] == 0
+            slots, words = slots[is_free], words[is_free]
+            self._hashes[slots], self._extents[slots], self._used = hashes[words], extents[words], end
+        return extents
 
     def _tokenize(self, words: pa.Array) -> Ragged:
         parts = [np.empty(0, np.uint32)]
         for part in text_slices(words, _CALL_BYTES):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words[part].to_pylist()], is_pretokenized=True, add_special_tokens=False
+                [np.asarray(words[part]).tolist()], is_pretokenized=True, add_special_tokens=False
             )
             parts.append(np.array(encoding.ids, np.uint32))
         ids = np.concatenate(parts)
@@ -97,18 +115,17 @@ class _RememberingEncoder:
         return Ragged(ids, np.searchsorted(token_ends, utf8_bytes(words).offsets, "right"))
 
 
-def _cut_before_spaces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Pieces that tokenize alone as they do in their text, and each text's first piece.
+def _safe_cuts(octets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The borders of texts, and of words that tokenize alone just as they do in their text.
 
-    No token reaches from a visible character into the white space after it. Visible are, among
-    others, printable ASCII and the two-byte characters from U+00C0 on.
+    No token reaches from a visible character into the white space after it, or from a letter into
+    a comma or full stop. Visible are, among others, printable ASCII and U+00C0 to U+07FF.
     """
-    octets, offsets = utf8_bytes(texts)
-    ends_visible = (octets > 0x20) & (octets < 0x7F)
-    ends_visible[1:] |= (octets[:-1] >= 0xC3) & (octets[:-1] <= 0xDF)
+    is_visible = (octets > 0x20) & (octets < 0x7F)
+    is_visible[1:] |= (octets[:-1] >= 0xC3) & (octets[:-1] <= 0xDF)
+    is_letter = (octets | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(octets) + 1, bool)
-    is_cut[1:-1] = ends_visible[:-1] & ((octets[1:] == 0x20) | (octets[1:] == 0x0A))
+    for before, (one, other) in ((is_visible, b" \n"), (is_letter, b",.")):
+        is_cut[1:-1] |= before[:-1] & ((octets[1:] == one) | (octets[1:] == other))
     is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut).astype(np.int32)
-    pieces = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(octets))
-    return pieces, np.searchsorted(cuts, offsets)
+    return np.flatnonzero(is_cut)

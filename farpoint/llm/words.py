@@ -52,21 +52,25 @@ def hash_windows(words: np.ndarray, positions: Sequence[int]) -> np.ndarray:
     return hashes
 
 
-def _hash_runs(data: Ragged, inside: np.ndarray) -> Ragged:
-    """Hash the runs of bytes marked ``inside``, eight bytes of all runs at a time."""
-    edges = np.flatnonzero(np.diff(inside, prepend=False))
-    starts, sizes = edges[0::2], edges[1::2] - edges[0::2]
-    padded = np.concatenate([data.values, np.zeros(_LANE, np.uint8)])
-    lanes = np.ndarray(len(data.values), "<u8", padded, strides=(1,))
+def hash_spans(octets: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash non-empty spans of bytes, eight bytes of all spans at a time."""
+    padded = np.concatenate([octets, np.zeros(_LANE, np.uint8)])
+    lanes = np.ndarray(len(octets), "<u8", padded, strides=(1,))
 
-    def lane(runs: np.ndarray | slice, done: int) -> np.ndarray:
-        return lanes[starts[runs] + done] & _LANE_MASKS[np.minimum(sizes[runs] - done, _LANE)]
+    def lane(spans: np.ndarray | slice, done: int) -> np.ndarray:
+        return lanes[starts[spans] + done] & _LANE_MASKS[np.minimum(sizes[spans] - done, _LANE)]
 
-    hashes = mix(lane(slice(None), 0) + sizes.astype(np.uint64) * np.uint64(_GOLDEN))
+    hashes = mix(mix(lane(slice(None), 0)) + sizes.astype(np.uint64))
     longer = np.flatnonzero(sizes > _LANE)
     for done in range(_LANE, _LONG_WORD, _LANE):
         hashes[longer] = mix(hashes[longer] + lane(longer, done))
         longer = longer[sizes[longer] > done + _LANE]
-    for run in longer:
-        hashes[run] = xxhash.xxh3_64_intdigest(padded[starts[run] : starts[run] + sizes[run]])
-    return Ragged(hashes, np.searchsorted(starts, data.offsets))
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(padded[starts[span] : starts[span] + sizes[span]])
+    return hashes
+
+
+def _hash_runs(data: Ragged, inside: np.ndarray) -> Ragged:
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, sizes = edges[0::2], edges[1::2] - edges[0::2]
+    return Ragged(hash_spans(data.values, starts, sizes), np.searchsorted(starts, data.offsets))
