@@ -76,7 +76,7 @@ def _parser() -> ArgumentParser:
         detector("update", detection.run_update, pivot, "fold a data set into a saved result"),
     ):
         sub.add_argument("--pivots", help="Parquet table of cell centres: pivot_id and features")
-        sub.add_argument("--label-last", action="store_true", help="saved vectors end with the label")
+        sub.add_argument("--label-last", action="store_true", help="saved vectors end in the label")
     detector("two-phase", detection.run_two_phase, two_phase, "score in blocks, rescore suspects")
     detector("transactions", detection.run_transactions, bank, "classify bank movements")
 

@@ -65,7 +65,7 @@ class SavedResult:
         )
 
     def history(self) -> DataFrame | None:
-        """The saved rows, parsed once and stored, to continue from; ``None`` if nothing is saved."""
+        """The saved rows, parsed once and stored, to continue from; ``None`` without any."""
         if not has_result(self.spark, self.folder):
             return None
         notes = read_notes(self.spark, self.folder)
@@ -73,7 +73,8 @@ class SavedResult:
             if notes.get(name, value) != value:
                 raise SettingsMismatch(f"{self.folder} has {name}={notes[name]}, not {value}")
         # Another program may have saved the lists in any order.
-        return materialize(self.read().withColumn("distances", F.sort_array("distances")), "history")
+        rows = self.read().withColumn("distances", F.sort_array("distances"))
+        return materialize(rows, "history")
 
     def fold(
         self, history: DataFrame | None, batch: DataFrame, pivots: DataFrame | None = None

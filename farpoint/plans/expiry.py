@@ -35,7 +35,8 @@ def remove_points(
     just_beyond = F.coalesce(last * (1 + sys.float_info.epsilon) + sys.float_info.min, F.lit(0.0))
     nearest = knn_across(marked, "leaves", Search(1, settings.metric), within=just_beyond)
     relied = F.coalesce(F.get("distances", 0) <= last, F.lit(False))
-    staying = nearest.where(~F.col("leaves")).withColumn("relied", relied).drop("leaves", "distances")
+    staying = nearest.where(~F.col("leaves")).withColumn("relied", relied)
+    staying = staying.drop("leaves", "distances")
 
     pivots = draw_pivots(history, settings) if pivots is None else pivots
     members = assign_cells(materialize(staying, "staying"), pivots, settings.metric)

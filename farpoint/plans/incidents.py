@@ -22,7 +22,9 @@ from farpoint.sources.scratch import materialize
 _FIRST_LINKS = 16
 
 
-def group_alerts(old: DataFrame, new: DataFrame, settings: PivotSettings = PivotSettings()) -> DataFrame:
+def group_alerts(
+    old: DataFrame, new: DataFrame, settings: PivotSettings = PivotSettings()
+) -> DataFrame:
     """The alerts among ``new`` with ``ia``, ``incident_id`` and the ``n_alerts`` of that incident.
 
     An alert scores, against its old cellmates, above the threshold of the ``old`` points. Two

@@ -65,7 +65,8 @@ def fold_in(
     ``distances_before`` and ``ia_before`` (null if new).
     """
     old = history.drop(*_DERIVED).withColumnRenamed("distances", "distances_before")
-    assign = cell_assigner(draw_pivots(old, settings) if pivots is None else pivots, settings.metric)
+    pivots = draw_pivots(old, settings) if pivots is None else pivots
+    assign = cell_assigner(pivots, settings.metric)
     arrivals = materialize(assign(new), "batch")
     members = combine(in_cells_of(assign(old), arrivals), arrivals).drop("pivot_distance")
 

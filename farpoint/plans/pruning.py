@@ -59,7 +59,7 @@ def score_until_close(
 def settle(
     scored: DataFrame, matters: Column, settings: Settings, include_self: bool = False
 ) -> DataFrame:
-    """A stored table of ``ia``, ``reach`` and ``exact``, made exact wherever the bound ``matters``."""
+    """A stored table of ``ia``, ``reach`` and ``exact``, made exact where the bound ``matters``."""
     doubtful = F.coalesce(matters & ~F.col("exact"), F.lit(False))
     if scored.where(doubtful).isEmpty():
         return scored

@@ -31,7 +31,8 @@ def score_in_blocks(
     """The points with ``ia`` and ``reach`` in their block: by ``blocks``, or else a random one."""
     blocked = points if blocks else random_blocks(points, settings.block_rows, settings.seed)
     found = knn_self_join(blocked, settings.search, blocks or ["block"], include_self=True)
-    return with_reach(score(found, settings.metric), settings).select(*points.columns, "ia", "reach")
+    scored = with_reach(score(found, settings.metric), settings)
+    return scored.select(*points.columns, "ia", "reach")
 
 
 def rescore(local: DataFrame, chosen: Column, settings: Settings) -> DataFrame:

@@ -225,17 +225,23 @@ def wrong_classes(table, settings, **options):
 
 
 def test_approximate_classes_keep_their_allowance_on_uniform_noise(spark):
-    vectors = np.pad(np.random.default_rng(0).integers(0, 16384, (100_000, 6)) / 4, [(0, 0), (0, 6)])
+    vectors = np.pad(
+        np.random.default_rng(0).integers(0, 16384, (100_000, 6)) / 4, [(0, 0), (0, 6)]
+    )
     table = materialize(points_frame(spark, dict(enumerate(vectors, 1_000_000))), "points")
     outliers, wrong = wrong_classes(table, Settings())
     assert outliers == 442 and wrong <= math.ceil(outliers / 20)
 
 
-@pytest.mark.parametrize(("sigmas", "allowance", "slack"), [(3, 0.05, 0.02), (0, 0.05, 2), (0, 0, 2)])
+@pytest.mark.parametrize(
+    ("sigmas", "allowance", "slack"), [(3, 0.05, 0.02), (0, 0.05, 2), (0, 0, 2)]
+)
 def test_approximate_classes_keep_any_allowance(spark, set_limits, sigmas, allowance, slack):
     set_limits(tileRows=8_000)
     table = materialize(points_frame(spark, brute_force.awkward_points(20_000)), "points")
-    outliers, wrong = wrong_classes(table, Settings(sigmas=sigmas), allowance=allowance, slack=slack)
+    outliers, wrong = wrong_classes(
+        table, Settings(sigmas=sigmas), allowance=allowance, slack=slack
+    )
     assert outliers and wrong <= math.ceil(allowance * outliers)
 
 
@@ -251,10 +257,14 @@ def test_a_formula_over_numbers_and_text_equals_brute_force(spark, regime):
     centres = brute_force.pivots(records, 0.2 if regime == "cramped" else 0.02)
     cells = {key: brute_force.cell(record, centres, distance) for key, record in records.items()}
     lists = brute_force.neighbor_lists(records, 5, distance, cells.get)
-    table = frame(spark, [(key, *row) for key, row in records.items()], "id int, x double, note string")
+    table = frame(
+        spark, [(key, *row) for key, row in records.items()], "id int, x double, note string"
+    )
     settings = PivotSettings(pivot_fraction=0.2 if regime == "cramped" else 0.02)
     result = detect_by_formula(table, formula, settings)
-    assert by_id(result, "pivot_id", "distances") == {key: (cells[key], lists[key]) for key in cells}
+    assert by_id(result, "pivot_id", "distances") == {
+        key: (cells[key], lists[key]) for key in cells
+    }
     assert anomalies(result) == brute_force.flagged(brute_force.scores(lists))
 
 

@@ -8,7 +8,7 @@ from farpoint.operators.components import connected_components
 from farpoint.operators.salting import salted_lookup, with_group_summary
 from farpoint.plans.incidents import chain_within, group_alerts
 from farpoint.settings import PivotSettings
-from tests import brute_force
+from tests.brute_force import manhattan
 from tests.frames import by_id, frame, points_frame, tuples
 
 
@@ -27,8 +27,11 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, set_limits, task_rows
     chance = random.Random(0)
     chain = chance.sample(range(-200, 200), 400)
     noise = [(chance.randrange(300, 600), chance.randrange(300, 600)) for _ in range(150)]
-    links = [*zip(chain, chain[1:]), *((10**15, key) for key in range(700, 900)), *noise * 2, (5, 5)]
-    assert by_id(connected_components(frame(spark, links, "a long, b long")), "root") == roots_of(links)
+    links = [
+        *zip(chain, chain[1:]), *((10**15, key) for key in range(700, 900)), *noise * 2, (5, 5)
+    ]
+    found = connected_components(frame(spark, links, "a long, b long"))
+    assert by_id(found, "root") == roots_of(links)
 
 
 def test_salted_joins_spread_a_hot_key_and_keep_every_row(spark):
@@ -46,8 +49,9 @@ def test_dense_bursts_are_joined_by_links_that_no_nearest_list_holds(spark, radi
     starts = [0, 12, 24, 36.5, 48.5, 100, 200]
     vectors = [[start + n % 3, 0] for start in starts for n in range(60)] + [[111, 0], [500, 1]]
     points = dict(zip(random.Random(0).sample(range(1_000), len(vectors)), vectors))
-    near = [(a, b) for a in points for b in points if brute_force.manhattan(points[a], points[b]) <= radius]
-    assert by_id(chain_within(points_frame(spark, points), radius, MANHATTAN), "root") == roots_of(near)
+    near = [(a, b) for a in points for b in points if manhattan(points[a], points[b]) <= radius]
+    found = chain_within(points_frame(spark, points), radius, MANHATTAN)
+    assert by_id(found, "root") == roots_of(near)
 
 
 def test_alerts_form_incidents_only_if_there_is_a_threshold(spark):

@@ -51,7 +51,9 @@ def saved(spark, tmp_path):
 def test_a_crash_at_any_step_of_a_save_leaves_a_whole_result(spark, tmp_path, saved, new_process):
     before, after = brute_force.online_lists([OLD, NEW], 5, 0.03)
     folded = saved.fold(saved.history(), points_frame(spark, NEW))
-    broken = folded.withColumn("ia", F.when(F.col("id") < 530, 0.0).otherwise(F.raise_error(F.lit(""))))
+    broken = folded.withColumn(
+        "ia", F.when(F.col("id") < 530, 0.0).otherwise(F.raise_error(F.lit("")))
+    )
     with pytest.raises(SparkRuntimeException):
         saved.save(broken)
     assert by_id(saved.history(), "distances") == before
@@ -129,7 +131,9 @@ def test_expiry_repairs_scores_within_the_former_cells(spark, saved, regime):
     after = brute_force.neighbor_lists(remaining, 5, group=cells.get)
 
     result = saved.expire(capture_times(spark, OLD), CUTOFF)
-    assert by_id(result, "ia_before", "distances") == {key: (before[key], after[key]) for key in after}
+    assert by_id(result, "ia_before", "distances") == {
+        key: (before[key], after[key]) for key in after
+    }
 
 
 def test_expiry_after_updates_leaves_no_stale_distance_and_can_be_repeated(spark, tmp_path, saved):

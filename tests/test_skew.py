@@ -56,7 +56,9 @@ def test_limits():
         Limits(cores=8, fan_out=1)
 
 
-def test_rows_heavier_than_guessed_are_weighed_before_they_are_fetched(spark, set_limits, monkeypatch):
+def test_rows_heavier_than_guessed_are_weighed_before_they_are_fetched(
+    spark, set_limits, monkeypatch
+):
     set_limits(broadcastBytes=100_000)
     wide = spark.range(90).selectExpr("id", "array_repeat(DOUBLE(id), 5000) AS features")
     to_arrow, fetched = type(wide).toArrow, []

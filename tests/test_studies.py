@@ -80,7 +80,9 @@ def cell_scores(points=OLD, k=5, distance=manhattan, centres=None):
 
 def members_by_cell(points):
     cell = cells_of(points, brute_force.pivots(OLD, 0.001))
-    return {pivot: [key for key in points if cell[key] == pivot] for pivot in sorted({*cell.values()})}
+    return {
+        pivot: [key for key in points if cell[key] == pivot] for pivot in sorted({*cell.values()})
+    }
 
 
 def two_phase_scores(points, percent=10, blocks=1):
@@ -88,7 +90,9 @@ def two_phase_scores(points, percent=10, blocks=1):
         return scores(brute_force.neighbor_lists(points, 5, brute_force.euclidean_raw, group, True))
 
     local, exact = among(lambda key: brute_force.id_hash("block", key) % blocks), among(lambda _: 0)
-    return local | {key: exact[key] for key in brute_force.highest(local, len(local) * percent // 100)}
+    return local | {
+        key: exact[key] for key in brute_force.highest(local, len(local) * percent // 100)
+    }
 
 
 def line(choice, score_of):
@@ -96,7 +100,9 @@ def line(choice, score_of):
 
 
 def test_sweep_k(run):
-    assert tuples(run(studies.sweep_k)) == about(*(line(k, cell_scores(k=k)) for k in (1, 3, 5, 10, 30)))
+    assert tuples(run(studies.sweep_k)) == about(
+        *(line(k, cell_scores(k=k)) for k in (1, 3, 5, 10, 30))
+    )
 
 
 def test_sweep_sigmas(run):
@@ -112,7 +118,9 @@ def test_sweep_sigmas(run):
 def test_sweep_pivot_fraction(run):
     def expected(fraction):
         centres = brute_force.pivots(OLD, fraction)
-        sizes, alarms = Counter(cells_of(OLD, centres).values()), flagged(cell_scores(centres=centres))
+        sizes, alarms = Counter(cells_of(OLD, centres).values()), flagged(
+            cell_scores(centres=centres)
+        )
         return fraction, len(sizes), max(sizes.values()), *confusion(alarms, LABELS)
 
     assert tuples(run(studies.sweep_pivot_fraction)) == [expected(f) for f in (0.0005, 0.001, 0.01)]
@@ -136,7 +144,8 @@ def test_seed_stability(run):
     runs = [cell_scores(centres=brute_force.pivots(OLD, 0.001, seed)) for seed in studies.SEEDS]
     flags = Counter(key for score_of in runs for key in flagged(score_of))
     assert flags and tuples(run(studies.seed_stability)) == [
-        (key, flags[key], min(r[key] for r in runs), max(r[key] for r in runs)) for key in sorted(flags)
+        (key, flags[key], min(r[key] for r in runs), max(r[key] for r in runs))
+        for key in sorted(flags)
     ]
 
 
@@ -154,7 +163,8 @@ def test_compare_detectors(run):
 def test_incremental_vs_recompute(run):
     folded = scores(brute_force.online_lists([OLD, NEW], 5, 0.001)[-1])
     rows = verdicts(folded, cell_scores(OLD | NEW), "incremental", "recomputed")
-    assert tuples(run(studies.incremental_vs_recompute)) == [r for r in rows if r[3] != "both"] != []
+    differing = [row for row in rows if row[3] != "both"]
+    assert tuples(run(studies.incremental_vs_recompute)) == differing != []
 
 
 def test_pivot_score_error(run):
@@ -173,7 +183,9 @@ def test_pivot_score_error(run):
 def test_sample_quality_report(run):
     def expected(fraction):
         sample = {key: v for key, v in TEXT_POINTS.items() if draw("sample", key) < fraction}
-        counts = confusion(flagged(two_phase_scores(sample)), {key: TEXT_LABELS[key] for key in sample})
+        counts = confusion(
+            flagged(two_phase_scores(sample)), {key: TEXT_LABELS[key] for key in sample}
+        )
         return fraction, *counts, *brute_force.rates(*counts)
 
     assert tuples(run(quality.sample_quality_report)) == [expected(f) for f in (0.7, 0.8, 0.9, 1)]
@@ -185,7 +197,9 @@ def test_online_vs_two_phase_report(run):
         for tenths in range(6, 11)
     ]
     expected = []
-    for number, (points, lists) in enumerate(zip(so_far, brute_force.online_lists(so_far, 5, 0.001))):
+    for number, (points, lists) in enumerate(
+        zip(so_far, brute_force.online_lists(so_far, 5, 0.001))
+    ):
         for name, score_of in (("online", scores(lists)), ("two_phase", two_phase_scores(points))):
             counts = confusion(flagged(score_of), {key: TEXT_LABELS[key] for key in points})
             expected.append((number, name, *counts, *brute_force.rates(*counts)))
@@ -212,7 +226,9 @@ def test_monthly_detection_includes_the_unknown_month(run):
     for number, month in enumerate(MONTHS):
         score_of = movement_scores(key for key in MOVEMENTS if key % 3 == number)
         assert flagged(score_of) == {120 + number}
-        expected |= {k: (month, s, "anomaly" if k >= 120 else "normal") for k, s in score_of.items()}
+        expected |= {
+            k: (month, s, "anomaly" if k >= 120 else "normal") for k, s in score_of.items()
+        }
     assert by_id(run(bank.detect_monthly), "statement_month", "ia", "classification") == expected
 
 
@@ -237,7 +253,9 @@ def test_custom_metric(run):
 
 
 def test_cell_descriptions(run):
-    spans = {p: [manhattan(OLD[p], OLD[key]) for key in keys] for p, keys in members_by_cell(OLD).items()}
+    spans = {
+        p: [manhattan(OLD[p], OLD[key]) for key in keys] for p, keys in members_by_cell(OLD).items()
+    }
     assert tuples(run(cells.build_cells)) == about(
         *((pivot, len(span), max(span), statistics.mean(span)) for pivot, span in spans.items())
     )
