@@ -176,7 +176,7 @@ class _SeedIndex:
         return np.hstack([np.empty((5, 0), np.int64), *verified])
 
     def _hits(self, words: Ragged, settings: SeedSettings) -> Iterator[np.ndarray]:
-        """Text number, item number, and where in ``words`` the item would begin, for equal seeds."""
+        """For equal seeds: the text, the item, and where in ``words`` the item would begin."""
         for positions in settings.positions:
             seeds = hash_windows(words.values, positions)
             prefixes = (seeds >> (64 - _FILTER_BITS)).view(np.int64)

@@ -96,7 +96,7 @@ def train_profiles(
 
 
 def predict_language(profiles: LanguageProfiles, text_grams: int = 300) -> Column:
-    """``struct<lang_pred, score>`` from the ``text_grams`` most frequent n-grams of all of ``text``.
+    """``struct<lang_pred, score>`` from the ``text_grams`` commonest n-grams in all of ``text``.
 
     The score is 1 if every n-gram is in place and 0 if the language has none of them. A text that
     is null or has no letter is ``und`` with score 0, as is every text if nothing was learned. Ties
@@ -129,13 +129,14 @@ def keep_languages(
     wanted: Collection[str] | None = None,
     min_score: float = 0.2,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in a wanted language; by default a learned one.
+    """The rows of ``docs``, unchanged, in a wanted language; by default in any learned one.
 
     Texts without letters go, and so do those that score below ``min_score``, such as noise or a
     script that no profile knows.
     """
     rows = docs.select(F.struct("*").alias("row"), predict_language(profiles).alias("guess"))
-    is_wanted = F.col("guess.lang_pred").isin(list(profiles.languages if wanted is None else wanted))
+    languages = list(profiles.languages if wanted is None else wanted)
+    is_wanted = F.col("guess.lang_pred").isin(languages)
     return rows.where(is_wanted & (F.col("guess.score") >= min_score)).select("row.*")
 
 
@@ -170,7 +171,8 @@ def _count_grams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     for position in range(_LONGEST_GRAM):
         keys <<= 8
         keys |= octets[position : position + count]
-    keys = keys[octets[:count] != 0] | np.repeat(owners.astype(np.int64) << 8 * _LONGEST_GRAM, sizes)
+    keys = keys[octets[:count] != 0]
+    keys |= np.repeat(owners.astype(np.int64) << 8 * _LONGEST_GRAM, sizes)
     keys.sort()
 
     found, total, firsts = [], len(keys), np.arange(len(keys))

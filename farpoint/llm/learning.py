@@ -33,6 +33,11 @@ def sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(rows, column, size) for column in values.T], axis=1)
 
 
+def outer_sum(inputs: np.ndarray, by_outputs: np.ndarray) -> np.ndarray:
+    """The gradient by a matrix that maps ``inputs`` to outputs, over their first two axes."""
+    return np.tensordot(inputs, by_outputs, ([0, 1], [0, 1]))
+
+
 class Adam:
     """Gradient descent with running first and second moments (Kingma and Ba, 2015)."""
 
@@ -53,7 +58,9 @@ class Adam:
             self.weights[name] -= rate * mean / (np.sqrt(square) + 1e-8)
 
 
-def fit(weights: Weights, gradients: Callable[[Weights], Weights], steps: int, rate: float) -> Weights:
+def fit(
+    weights: Weights, gradients: Callable[[Weights], Weights], steps: int, rate: float
+) -> Weights:
     """The weights after ``steps`` of Adam, at a rate that falls from ``rate`` towards 0."""
     optimizer = Adam(weights)
     for step in range(steps):

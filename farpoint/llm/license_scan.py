@@ -130,7 +130,7 @@ class LicenseScanner:
         return sorted(found, key=lambda finding: finding.start)
 
     def _blocks(self, text: str) -> Iterator[list[_Word]]:
-        """The words around the cues. Long stretches are cut into blocks that overlap by a notice."""
+        """The words around the cues, with long stretches cut into overlapping blocks."""
         reach = self._reach
         for start, end in surroundings(self._cue.finditer(text), reach):
             for first in range(start, max(start + 1, end - reach), 2 * reach):
@@ -164,7 +164,9 @@ def _as_bytes(words: Sequence[str]) -> bytes:
     return f"        {' '.join(words)}        ".encode()
 
 
-def _compare(block: list[_Word], saving: float, template: _Template) -> tuple[tuple, Finding] | None:
+def _compare(
+    block: list[_Word], saving: float, template: _Template
+) -> tuple[tuple, Finding] | None:
     """How well the template's wording fits somewhere in the block, and the differences there."""
     spellings, size = [word.spelling for word in block], len(template.words)
     runs = _closest_runs(template.words, spellings)

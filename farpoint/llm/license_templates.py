@@ -5,8 +5,8 @@ _GNU_GRANT = (
     "as published by the Free Software Foundation, either version {} of the License"
 )
 _BSD_GRANT = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met"
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met"
 )
 # SPDX identifier, word before "General", and version of each GNU licence.
 _GNU = (

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged, map_texts, whole_text
+from farpoint.llm.batches import Ragged, map_texts, rows_as_lists, whole_text
 from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.odd_sketch import (
     MinHashSettings,
@@ -94,12 +94,12 @@ def drop_near_duplicates(
 def _sign(settings: MinHashSettings, batch: pa.RecordBatch) -> list:
     sets = shingle_sets(batch["text"], settings.shingle_words)
     samples = minhash_samples(sets, settings.samples)
-    tables = band_keys(samples, *settings.banding), odd_sketches(samples, settings.sketch_bits)
     return [
         batch["doc_id"],
         sets.lengths,
         [xxhash.xxh3_128_digest(sets.row(row)) for row in range(len(batch))],
-        *(pa.FixedSizeListArray.from_arrays(table.ravel(), table.shape[1]) for table in tables),
+        rows_as_lists(band_keys(samples, *settings.banding)),
+        rows_as_lists(odd_sketches(samples, settings.sketch_bits)),
     ]
 
 
@@ -126,10 +126,10 @@ def _neighbourhoods(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
     test = partial(_sketch_test, settings)
     joined = connected_components(spanning_links(members, sketches, test, settings.block_documents))
 
-    with_roots = joined.union(joined.select("root", "root").distinct())
+    with_roots = joined.union(joined.select("root", "root").distinct()).toDF("id", "group")
     least_weight = max(1, settings.block_shingles // settings.block_documents)
     weight = F.greatest("n_shingles", F.lit(least_weight)).alias("weight")
-    return with_roots.join(candidates, "id").select(F.col("root").alias("group"), "id", weight, "rank")
+    return with_roots.join(candidates, "id").select("group", "id", weight, "rank")
 
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
@@ -146,7 +146,8 @@ def _sketch_test(settings: MinHashSettings, tile: pa.RecordBatch) -> Callable:
     def may_be_linked(row: int, others: np.ndarray) -> np.ndarray:
         estimates = estimate_similarity(sketches[row], sketches[others], settings.samples)
         at_best = np.minimum(sizes[row], sizes[others])
-        return (estimates >= least_estimate) & _reaches(settings, at_best, sizes[row], sizes[others])
+        sizes_fit = _reaches(settings, at_best, sizes[row], sizes[others])
+        return sizes_fit & (estimates >= least_estimate)
 
     return may_be_linked
 

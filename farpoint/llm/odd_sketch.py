@@ -56,8 +56,8 @@ class MinHashSettings:
         similarity = self.min_percent / 100
         load = 2 * self.samples * (1 - similarity) / self.sketch_bits
         from_sampling = similarity * (1 - similarity) / self.samples
-        from_folding = self.sketch_bits * (math.expm1(4 * load) - 4 * load) / (4 * self.samples) ** 2
-        spread = math.sqrt(from_sampling + from_folding)
+        from_folding = self.sketch_bits * (math.expm1(4 * load) - 4 * load)
+        spread = math.sqrt(from_sampling + from_folding / (4 * self.samples) ** 2)
         # One more deviation than a normal law needs, as the estimate has a longer low tail.
         return NormalDist(similarity, spread).inv_cdf(self.miss_rate) - spread
 

@@ -51,7 +51,9 @@ def is_valid(text: str, span: Span, digit_counts: dict[str, range] = _POSSIBLE_D
     if span.kind == "ip":
         return len(numbers) == 4 and all(int(n.lstrip("0")[:4] or 0) <= 255 for n in numbers)
     digits = "".join(numbers)
-    return len(digits) in digit_counts[span.kind] and (span.kind == "phone" or luhn_sum(digits) == 0)
+    if len(digits) not in digit_counts[span.kind]:
+        return False
+    return span.kind == "phone" or luhn_sum(digits) == 0
 
 
 def luhn_sum(digits: str) -> int:

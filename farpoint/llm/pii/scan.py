@@ -33,7 +33,7 @@ def scan_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
 
 def redact_personal_data(docs: DataFrame, tagger: Tagger, marker: str = "[PRIVATE]") -> DataFrame:
-    """``docs`` with ``marker`` in place of all personal data in ``text``; a null text stays null."""
+    """``docs`` with ``marker`` in place of all personal data in ``text``; null stays null."""
     return docs.withColumn("text", redact(F.col("text"), _findings(tagger).spans, marker))
 
 

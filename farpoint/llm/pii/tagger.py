@@ -13,7 +13,7 @@ import numpy as np
 
 from farpoint.llm import crf
 from farpoint.llm.batches import Ragged, ranges
-from farpoint.llm.learning import Weights, fit
+from farpoint.llm.learning import Weights, fit, outer_sum
 from farpoint.llm.pii.examples import Example
 from farpoint.llm.pii.formats import KINDS, Span
 
@@ -138,13 +138,12 @@ class _Pass:
         by_gates = self._through_time(np.stack([ahead, behind[::-1]], axis=1))
 
         def by_matrix(inputs: np.ndarray) -> np.ndarray:
-            over = ([0, 1], [0, 1])
-            return np.stack([np.tensordot(inputs[:, way], by_gates[:, way], over) for way in (0, 1)])
+            return np.stack([outer_sum(inputs[:, way], by_gates[:, way]) for way in (0, 1)])
 
         return {
             "input": by_matrix(np.eye(_SYMBOLS, dtype=by_gates.dtype)[self.symbols]),
             "recurrent": by_matrix(self.states[:-1]),
-            "output": np.tensordot(self.joined, by_scores, ([0, 1], [0, 1])),
+            "output": outer_sum(self.joined, by_scores),
             "bias": by_scores.sum(axis=(0, 1)),
             "transitions": by_transitions,
         }

@@ -47,7 +47,7 @@ def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's personal data: counts and a digest of that in strict formats, and all spans."""
+    """Each document's personal data: counts and a digest of the strict spans, and all spans."""
     tagger = train_tagger(compose_examples(read_table(spark, sf_dir, "documents")))
     found = scan_personal_data(_documents(spark, sf_dir), tagger)
     return _span_report(found, F.col("strict"), KINDS)
@@ -67,7 +67,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's probability by word counts and by attention; a tenth is never learned from."""
+    """Each document's probability by word counts and by attention, with a tenth held out."""
     docs, held_out = _documents(spark, sf_dir), _is_held_out(folds=10)
     corpus = tokenize_corpus(docs, ~held_out)
     scores = score_documents(corpus, train_model(corpus))

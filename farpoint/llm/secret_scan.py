@@ -51,7 +51,7 @@ ALLOW_LIST = (
     r"(?i)abcdefgh|01234567|12345678",  # alphabets and counting
     r"^[0-9+/_-]++$",  # numbers and dates
     r"^(?:[A-Z]*+[a-z]*+(?:[+/_-]++|$))++$",  # plain words
-    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{3})|[/_-]v?[0-9]*+)++[0-9]{0,4}$",  # names, paths
+    r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{3})|[/_-]v?[0-9]*+)++[0-9]{0,4}$",  # names
 )
 
 
@@ -121,7 +121,7 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
             total = window.total + gain - loss
             counts = F.transform(
                 window.counts,
-                lambda n, symbol: n + (symbol == enters).cast("int") - (symbol == leaves).cast("int"),
+                lambda n, at: F.when(at == enters, n + 1).when(at == leaves, n - 1).otherwise(n),
             )
             least = F.when(i < width, total).otherwise(F.least(window.least, total))
             return F.when(enters == leaves, window).otherwise(state(counts, total, least))

@@ -54,7 +54,7 @@ def format_spans(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, marker: str) -> Column:
-    """``text`` with ``marker`` in place of each stretch that overlapping or touching spans cover."""
+    """``text`` with ``marker`` in place of each stretch that one or more spans cover."""
 
     def rewritten(spans: Column) -> Column:
         ends = F.array_sort(F.array_prepend(spans["end"], 0))

@@ -90,7 +90,7 @@ class _RememberingEncoder:
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, offsets)])
 
     def _store(self, hashes: np.ndarray, ids: Ragged) -> np.ndarray:
-        """Start and length of these words' ids. Once memory is full, the next call overwrites them."""
+        """Start and length of these words' ids; once memory is full, only until the next call."""
         end = self._used + len(ids.values)
         if end > len(self._ids):
             self._ids = np.pad(self._ids, (0, 2 * len(ids.values)))
@@ -100,7 +100,8 @@ class _RememberingEncoder:
             slots, words = np.unique(hashes & (_SLOTS - 1), return_index=True)
             is_free = self._hashes[slots] == 0
             slots, words = slots[is_free], words[is_free]
-            self._hashes[slots], self._extents[slots], self._used = hashes[words], extents[words], end
+            self._hashes[slots], self._extents[slots] = hashes[words], extents[words]
+            self._used = end
         return extents
 
     def _tokenize(self, words: pa.Array) -> Ragged:

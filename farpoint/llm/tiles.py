@@ -46,7 +46,9 @@ def deal_into_tiles(members: DataFrame, is_inner: Column, block_weight: int) ->
     )
     own = F.when(is_inner, _one_of(inner)).otherwise(inner + _one_of(outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, inner + outer).otherwise(inner) - 1)
-    copies = sized.select(*members.columns, own.alias("block"), F.explode(partners).alias("partner"))
+    copies = sized.select(
+        *members.columns, own.alias("block"), F.explode(partners).alias("partner")
+    )
     return copies.withColumns(
         {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
     ).drop("partner")

@@ -75,7 +75,8 @@ def estimate_cosines(coded: Codes, asking: Codes) -> np.ndarray:
     """Estimates with a row for each ``coded`` vector and a column for each ``asking`` one."""
     signs = 2 * np.unpackbits(coded.signs.view(np.uint8), axis=1).astype(np.float32) - 1
     pairs = asking.levels.view(np.uint8)
-    rounded = (np.hstack([pairs >> 4, pairs & 15]) - np.float32(_TOP_LEVEL / 2)) * asking.step[:, None]
+    levels = np.hstack([pairs >> 4, pairs & _TOP_LEVEL], dtype=np.float32)
+    rounded = (levels - _TOP_LEVEL / 2) * asking.step[:, None]
     return signs / (coded.factor[:, None] * signs.shape[1] ** 0.5) @ rounded.T
 
 

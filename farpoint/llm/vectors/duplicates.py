@@ -134,10 +134,9 @@ def _bandings(vectors: DataFrame, settings: CosineSettings) -> dict[int, Banding
     bandings = {}
     for size, count in crowded.collect():
         rows = vectors.where(width == size).select("id", "embedding")
-        sample = _numbers(bounded_sample(rows, "id", settings.sample_rows).toArrow()["embedding"])
-        bandings[size] = Banding.fit(
-            unit_vectors(sample), settings.bucket_rows / count, settings.min_cosine, settings.miss_rate
-        )
+        sample = bounded_sample(rows, "id", settings.sample_rows).toArrow()["embedding"]
+        units, share = unit_vectors(_numbers(sample)), settings.bucket_rows / count
+        bandings[size] = Banding.fit(units, share, settings.min_cosine, settings.miss_rate)
     return bandings
 
 

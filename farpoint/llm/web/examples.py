@@ -20,6 +20,8 @@ from farpoint.llm.web.blocks import Page, parse_page
 from farpoint.llm.web.features import CONTENT, ROLE_TAGS, ROLE_WORDS, ancestries
 
 _MAX_PAGE_BYTES = 2**17
+_ABOVE_ARTICLE = ("notice", "header", "menu", "advert", "sidebar")
+_BELOW_ARTICLE = ("comment", "sidebar", "form", "advert", "notice")
 _FILLER = "Some words stand here in place of a paragraph, since the crawl has none to offer. " * 4
 
 
@@ -78,8 +80,8 @@ class _Layout:
     def compose(self) -> LabelledPage:
         """Furniture, the article with a few inserts, and more furniture."""
         draws = self.draws
-        before = draws.sample(["notice", "header", "menu", "advert", "sidebar"], draws.randint(0, 4))
-        after = draws.sample(["comment", "sidebar", "form", "advert", "notice"], draws.randint(0, 3))
+        before = draws.sample(_ABOVE_ARTICLE, draws.randint(0, 4))
+        after = draws.sample(_BELOW_ARTICLE, draws.randint(0, 3))
         column, article = self._tags(draws.choice([None, None, CONTENT])), self._tags(CONTENT)
         parts = [(self._furniture(role), False) for role in before]
         parts += [(column[0] + article[0], False), *self._article(article[0]), (article[1], False)]
@@ -127,12 +129,13 @@ class _Layout:
         menu = draws.choice([f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links)])
         line = draws.choice(["{}", "<p>{}</p>"]).format(self._words(20))
         remarks = (f"<b>{self._words(2)}</b><p>{self._paragraph()}</p>" for _ in links[:3])
+        teaser = f"<p>{self._paragraph()}"
         item = draws.choice(["<div>{}</div>", "<ol><li>{}</li></ol>"])
         inner = {
             "menu": menu,
             "header": draws.choice([line, f"<{title}>{self._words(3)}</{title}>"]) + menu,
             "footer": draws.choice([f"&copy; {self._words(12)}", line + menu, line]),
-            "sidebar": f"<h3>{self._words(3)}</h3>" + draws.choice([menu, f"<p>{self._paragraph()}"]),
+            "sidebar": f"<h3>{self._words(3)}</h3>" + draws.choice([menu, teaser]),
             "form": f"{line}<label>{self._words(2)}</label><button>{self._words(2)}</button>",
             "comment": f"<h2>{self._words(2)}</h2>" + "".join(map(item.format, remarks)),
         }

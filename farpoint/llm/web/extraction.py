@@ -59,9 +59,11 @@ def train_classifier(
         blocks = pages.take(draws.integers(0, len(examples), _BATCH_PAGES))
         present = features.take(blocks.values)
         chains = Ragged(_block_scores(weights, present), blocks.offsets)
-        by_scores, by_moves = crf.loss_gradients(chains, weights["transitions"], labels[blocks.values])
+        true = labels[blocks.values]
+        by_scores, by_moves = crf.loss_gradients(chains, weights["transitions"], true)
         by_features = sum_by_row(present.values, by_scores[present.owners], len(numbers) + 1)
-        return {"features": by_features + _WEIGHT_DECAY * weights["features"], "transitions": by_moves}
+        by_features += _WEIGHT_DECAY * weights["features"]
+        return {"features": by_features, "transitions": by_moves}
 
     blank = {"features": np.zeros((len(numbers) + 1, 2)), "transitions": np.zeros((2, 2))}
     return BlockClassifier(numbers, fit(blank, gradients, steps, rate=0.2))

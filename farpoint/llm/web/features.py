@@ -1,4 +1,4 @@
-"""What tells the blocks of a page apart: their ancestors, their text and their place in the page."""
+"""What tells the blocks of a page apart: their ancestors, their text and their place."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ _HIDING = re.compile(r"""(?i)\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden=
 
 
 class Ancestry(NamedTuple):
-    """What an element and its ancestors say: tags, the roles of page furniture, and content marks."""
+    """What an element and its ancestors say: tags, roles of page furniture, and content marks."""
 
     tags: tuple[str, ...] = ()
     roles: frozenset[str] = frozenset()
@@ -127,5 +127,7 @@ def _heaviest_container(blocks: list[Block]) -> Element | None:
 
 def _descendants(page: Page, ancestor: Element | None) -> set[Element]:
     inside = {ancestor} - {None}
-    inside.update(element for element in page.elements if element.parent in inside)
+    for element in page.elements:
+        if element.parent in inside:
+            inside.add(element)
     return inside

@@ -38,7 +38,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
 
 def test_ties_go_to_the_lower_label():
-    assert crf.viterbi(Ragged.of_lengths(np.zeros((3, 2)), [3]), np.zeros((2, 2))).tolist() == [0] * 3
+    indifferent = Ragged.of_lengths(np.zeros((3, 2)), [3])
+    assert crf.viterbi(indifferent, np.zeros((2, 2))).tolist() == [0] * 3
 
 
 def test_gradients_equal_finite_differences():

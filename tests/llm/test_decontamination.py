@@ -40,7 +40,9 @@ def test_overlaps_equal_brute_force(spark, settings):
         texts[key] = f"{prose(key % 9, -key)} {', '.join(quoted).upper()}. {prose(key % 4, 99)}"
     items = {key: " ".join(item) for key, item in items.items()}
 
-    found = find_overlaps(documents(spark, texts.items()), benchmark(spark, items.items()), settings)
+    found = find_overlaps(
+        documents(spark, texts.items()), benchmark(spark, items.items()), settings
+    )
     expected = [(k, n, *o) for k in texts for n in items for o in brute_force(texts[k], items[n])]
     assert tuples(found.drop("text_hash")) == sorted(expected)
     assert 30 < len(expected) < 75
@@ -57,7 +59,9 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
 
 def test_odd_documents_and_items(spark):
     quote, short = " ".join(ITEM), "one two three four five six seven eight"
-    items = [(9, quote), (8, quote), (8, quote), (7, f"{quote}!"), (6, None), (5, ""), (4, "yes no")]
+    items = [
+        (9, quote), (8, quote), (8, quote), (7, f"{quote}!"), (6, None), (5, ""), (4, "yes no")
+    ]
     items = benchmark(spark, [*items, (None, short)])
     clean = [(1, None), (2, ""), (3, "yes no"), (4, short.replace("one", "1")), (None, "fine")]
     dirty = [(5, f"{prose(200_000, 0)} {quote}"), (6, short), (6, short), (None, quote), (3, quote)]
@@ -74,7 +78,8 @@ def test_odd_documents_and_items(spark):
 
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
-    assert drop_contaminated(documents(spark, [(1, prose(30, 0))]), benchmark(spark, [])).count() == 1
+    docs = documents(spark, [(1, prose(30, 0))])
+    assert drop_contaminated(docs, benchmark(spark, [])).count() == 1
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():

@@ -32,12 +32,16 @@ def profiles(spark):
 
 
 def test_predictions_equal_the_out_of_place_distance(spark, profiles):
-    learned = {name: ranks([t for _, t, lang in TRAINING if lang == name], 800) for name in LANGUAGES}
+    learned = {
+        name: ranks([t for _, t, lang in TRAINING if lang == name], 800) for name in LANGUAGES
+    }
 
     def predict(text):
         own = ranks([text], 300)
         distances = {
-            name: sum(abs(known[gram] - rank) if gram in known else 800 for gram, rank in own.items())
+            name: sum(
+                abs(known[gram] - rank) if gram in known else 800 for gram, rank in own.items()
+            )
             for name, known in learned.items()
         }
         nearest = min(distances, key=distances.get)
@@ -61,7 +65,9 @@ def test_texts_without_letters_are_undetermined_and_go(spark, profiles):
     unknown = [(2, None), (3, ""), (4, "12 ² _ 😀"), (5, "区区区 区")]
     docs = documents(spark, [english, english, german, *unknown])
     assert tuples(identify_languages(docs, profiles))[2:5] == [(key, "und", 0) for key in (2, 3, 4)]
-    assert tuples(keep_languages(docs, profiles)) == tuples(documents(spark, [english] * 2 + [german]))
+    assert tuples(keep_languages(docs, profiles)) == tuples(
+        documents(spark, [english] * 2 + [german])
+    )
     assert tuples(keep_languages(docs, profiles, ["de"])) == tuples(documents(spark, [german]))
 
 

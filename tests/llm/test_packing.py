@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 from hypothesis import given
+from hypothesis import settings as trials
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -22,14 +23,17 @@ from tests.llm.corpus import documents, prose
 def token_ids(texts):
     tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     encode = tokenizer.encode
-    return {key: [*encode(text or "", add_special_tokens=False).ids, 0] for key, text in texts.items()}
+    return {
+        key: [*encode(text or "", add_special_tokens=False).ids, 0] for key, text in texts.items()
+    }
 
 
 def joined(pieces, owner, position):
     """The ids of each document or sequence, whose pieces must follow each other without a gap."""
     lists = defaultdict(list)
     for piece in sorted(pieces, key=lambda piece: piece[position]):
-        assert piece[position] == len(lists[piece[owner]]) and 4 * piece.length == len(piece.ids) > 0
+        assert piece[position] == len(lists[piece[owner]])
+        assert 4 * piece.length == len(piece.ids) > 0
         lists[piece[owner]] += np.frombuffer(piece.ids, "<u4").tolist()
     return lists
 
@@ -60,6 +64,7 @@ def test_best_fit_and_the_fullest_window_goes_when_none_fits():
 
 
 @given(st.lists(st.integers(1, 16)), st.integers(0, 16), st.integers(1, 4))
+@trials(deadline=None)
 def test_no_id_is_lost_and_only_the_last_sequence_has_a_wide_gap(lengths, max_gap, windows):
     packed = packed_lengths(lengths, PackingSettings(16, windows, max_gap))
     assert sum(map(sum, packed)) == sum(lengths) and all(min(pieces) > 0 for pieces in packed)

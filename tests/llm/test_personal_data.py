@@ -49,7 +49,9 @@ def tagger(corpus):
 
 def test_strict_spans_equal_the_plain_patterns():
     chance = random.Random(0)
-    parts = [*"@@...+ -()aZ_é7", "255", "256", "0001", "1.2.3", "a.b", "4111 1111 1111 1111", "+49 30"]
+    parts = [
+        *"@@...+ -()aZ_é7", "255", "256", "0001", "1.2.3", "a.b", "4111 1111 1111 1111", "+49 30"
+    ]
     texts = ["".join(chance.choices(parts, k=25)) for _ in range(5_000)]
     expected = [brute_force(text) for text in texts]
     assert [strict_spans(text) for text in texts] == expected
@@ -103,7 +105,8 @@ def test_odd_rows_and_a_very_long_text(spark, tagger):
 
 def test_an_empty_table(spark):
     nothing = documents(spark, [])
-    assert scan_personal_data(nothing, train_tagger(compose_examples(nothing), steps=2)).count() == 0
+    barely_trained = train_tagger(compose_examples(nothing), steps=2)
+    assert scan_personal_data(nothing, barely_trained).count() == 0
 
 
 def test_training_from_annotated_passages(spark):

@@ -32,7 +32,9 @@ def documents(spark, texts):
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("tables")
     documents(spark, TEXTS).write.parquet(f"{path}/documents.parquet")
-    frame(spark, [(1, QUOTE)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    frame(spark, [(1, QUOTE)], "item_id long, text string").write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 

@@ -71,7 +71,9 @@ def test_packed_pieces(spark, tables, texts):
         part = np.array(ids[piece.doc_id][piece.start : piece.start + piece.length], "<u4")
         assert piece.ids_crc32 == zlib.crc32(part)
     tokens = sum(piece.length for piece in pieces)
-    assert sum(map(len, ids.values())) == tokens > 0.99 * 1_024 * len({p.sequence_id for p in pieces})
+    assert sum(map(len, ids.values())) == tokens > 0.99 * 1_024 * len(
+        {p.sequence_id for p in pieces}
+    )
 
 
 def test_language_model_scores(spark, tables, texts):
@@ -103,7 +105,9 @@ def test_embedding_groups(spark, tables):
 
 def test_license_findings(spark, tables, texts):
     found = keyed(queries.license_findings(spark, tables), "licenses")
-    notices = {"MIT": "Released under the MIT License", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0"}
+    notices = {
+        "MIT": "Released under the MIT License", "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0"
+    }
     for key, text in texts.items():
         assert {name for name, notice in notices.items() if notice in text} <= set(found[key])
         assert re.search("(?i)license|rights", text) or not found[key]

@@ -22,7 +22,9 @@ def at_cosine(units, cosines, draws):
     return cosines * units + np.sqrt(1 - cosines**2) * away
 
 
-@pytest.mark.parametrize("settings", [CosineSettings(), CosineSettings(bucket_rows=40, block_rows=30)])
+@pytest.mark.parametrize(
+    "settings", [CosineSettings(), CosineSettings(bucket_rows=40, block_rows=30)]
+)
 def test_links_and_groups_equal_brute_force(spark, settings):
     draws = np.random.default_rng(0)
     apart = codes.unit_vectors(draws.normal(size=(150, 48)))

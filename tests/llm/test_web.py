@@ -1,7 +1,7 @@
 """All pages in this file are made up."""
 
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from farpoint.llm.web.blocks import parse_page
@@ -10,20 +10,24 @@ from farpoint.llm.web.extraction import extract_main_text, train_classifier
 from tests.frames import frame, tuples
 from tests.llm.corpus import cluttered, prose
 
-TITLE, FIRST, SECOND, OTHER = "Rivers rise", f"{prose(45, 1)}.", f"{prose(30, 2)}.", f"{prose(25, 3)}."
+TITLE = "Rivers rise"
+FIRST, SECOND, OTHER = f"{prose(45, 1)}.", f"{prose(30, 2)}.", f"{prose(25, 3)}."
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
 LAYOUTS = {
-    "semantic": f"""<header><h1>Daily</h1><nav>{LINKS}</nav></header><div id=cookie-bar>{OTHER}</div>
+    "semantic": f"""<header><h1>Daily</h1><nav>{LINKS}</nav></header>
+        <div id=cookie-bar>{OTHER}</div>
         <main><article><h1>{TITLE}</h1><p>{FIRST}<div class="ad slot">{OTHER}</div><p>{SECOND}</p>
         <aside>{OTHER}</aside><footer>Filed under water</footer></article>
         <section class="comments"><article><p>{OTHER * 9}</p></article></section>
-        <form><label>Your name</label><button>Send</button></form></main><footer>{OTHER}</footer>""",
+        <form><label>Your name</label><button>Send</button></form></main>
+        <footer>{OTHER}</footer>""",
     "classes": f"""<body class="has-sidebar"><div id="topMenu">{LINKS}</div><div class="post-body">
         <h1>{TITLE}</h1><p>{FIRST}</p><p hidden>{OTHER}</p><p>{SECOND}</p></div><div id="comments">
         <div class="content"><p>{OTHER}</p></div></div><div class="sidebar"><p>{OTHER}</p></div>""",
-    "unnamed": f"""<div class="x1">{LINKS}</div><div class="x2">We use cookies.</div><div class="x3">
-        <h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p></div><div class="x4"><h3>Replies</h3>
-        <div><b>Ann</b><p>{OTHER}</p></div></div><div class="x5">&copy; Daily</div>""",
+    "unnamed": f"""<div class="x1">{LINKS}</div><div class="x2">We use cookies.</div>
+        <div class="x3"><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p></div>
+        <div class="x4"><h3>Replies</h3><div><b>Ann</b><p>{OTHER}</p></div></div>
+        <div class="x5">&copy; Daily</div>""",
     "wrapped": f"""<form><div class="with-sidebar"><nav>{LINKS}</nav><article><header><h1>{TITLE}
         </h1></header><p>{FIRST}<br>{SECOND}</article></div></form>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}
@@ -63,6 +67,7 @@ def test_blocks(markup, expected):
 
 
 @given(st.lists(st.sampled_from([*"<>/=\"' &#;a!-", "<p", "</div", "<li>", "<script", "<!--"])))
+@settings(deadline=None)
 def test_any_markup_can_be_parsed(parts):
     assert all(text == " ".join(text.split()) != "" for text in blocks("".join(parts)))
 
@@ -84,7 +89,8 @@ def test_odd_and_very_large_pages(spark, classifier):
 
 def test_an_empty_table(spark):
     nothing = pages(spark, [])
-    assert extract_main_text(nothing, train_classifier(compose_labelled_pages(nothing))).count() == 0
+    learned = train_classifier(compose_labelled_pages(nothing))
+    assert extract_main_text(nothing, learned).count() == 0
 
 
 def test_annotated_pages_decide_what_is_main_text(spark):

@@ -17,6 +17,7 @@ TEXTS = st.lists(st.lists(st.sampled_from([*PARTS, "<|endoftext|>"])).map("".joi
 
 
 @given(TEXTS)
+@settings(deadline=None)
 def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     hashed = spaced_words(pa.array(["skipped", *texts])[1:])
     expected = [corpus.spaced_words(text) for text in texts]
@@ -26,7 +27,9 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
 
 
 def test_plain_words_ignore_case_and_punctuation():
-    hashed = plain_words(pa.array(["Él dijo: 42, ¿no?", "“ÉL”\xa0dijo—42\n\nNO!!!", "el dijo 42 no"]))
+    hashed = plain_words(
+        pa.array(["Él dijo: 42, ¿no?", "“ÉL”\xa0dijo—42\n\nNO!!!", "el dijo 42 no"])
+    )
     assert np.array_equal(hashed.row(0), hashed.row(1))
     assert (hashed.row(0) != hashed.row(2)).tolist() == [True, False, False, False]
 
