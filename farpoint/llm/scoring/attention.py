@@ -16,7 +16,7 @@ from farpoint.llm.batches import Ragged, ranges
 from farpoint.llm.learning import Weights, softmax, sum_by_row
 
 _SMOOTHING = 0.1
-_SCORED_WINDOWS = 256
+_SCORED_WINDOWS = 1_024
 
 
 @dataclass(frozen=True)

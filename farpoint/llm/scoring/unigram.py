@@ -15,6 +15,7 @@ from farpoint.sources.scratch import materialize
 
 _END_WORD = 0
 _COUNTED_BYTES = 8 * 2**20
+_PREFIX_BITS = 20
 _PARTLY_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>"
 
 
@@ -65,18 +66,17 @@ def score_by_word_counts(
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-    """Each text's tokens as positions in a list of distinct hashes, and that list."""
+def _tokens(texts: pa.Array) -> Ragged:
     words = spaced_words(texts)
     hashes = np.insert(words.values, words.offsets[1:], _END_WORD).view(np.int64)
-    coded = pa.array(hashes).dictionary_encode()
-    return Ragged.of_lengths(coded.indices.to_numpy(), words.lengths + 1), coded.dictionary.to_numpy()
+    return Ragged.of_lengths(hashes, words.lengths + 1)
 
 
 def _count_words(batch: pa.RecordBatch) -> list[np.ndarray]:
-    tokens, words = _tokens(batch["text"])
-    learned = tokens.values[np.repeat(np.asarray(batch["learns"]), tokens.lengths)]
-    return [words, np.bincount(tokens.values), np.bincount(learned, minlength=len(words))]
+    tokens = _tokens(batch["text"])
+    words, uses = np.unique(tokens.values, return_counts=True)
+    unlearned = np.sort(tokens.values[np.repeat(~np.asarray(batch["learns"]), tokens.lengths)])
+    return [words, uses, uses - np.bincount(words.searchsorted(unlearned), minlength=len(words))]
 
 
 def _survey(vocabulary: DataFrame, common_words: int) -> tuple[int, int, int]:
@@ -95,24 +95,40 @@ def _survey(vocabulary: DataFrame, common_words: int) -> tuple[int, int, int]:
 def _score_common_words(texts: DataFrame, common: DataFrame, smoothing: float) -> DataFrame:
     """Stored and numbered rows, scored as if their ``rare`` words had never been seen."""
     table = common.select("word", "count").toArrow().sort_by("word")
-    shared = texts.sparkSession.sparkContext.broadcast([c.to_numpy() for c in table.columns])
+    listed = np.append(table["word"].to_numpy(), np.iinfo(np.int64).max)
+    shared = texts.sparkSession.sparkContext.broadcast(
+        (listed, np.append(table["count"].to_numpy(), -1), _first_places(listed))
+    )
 
     def score(batch: pa.RecordBatch) -> list:
-        listed, listed_counts = shared.value
-        tokens, words = _tokens(batch["text"])
-        places = np.searchsorted(listed, words)
-        is_listed = np.append(listed, 0)[places] == words
-        counts = np.where(is_listed, np.append(listed_counts, -1)[places], -1)
-        logs = np.log10(np.maximum(counts, 0) + smoothing)
-
-        def per_text(of_words: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(of_words[tokens.values], tokens.offsets[:-1])
-
-        rare = words[tokens.values[(counts < 0)[tokens.values]]]
-        rare_lists = Ragged.of_lengths(rare, per_text(counts < 0)).to_lists()
-        return [batch["doc_id"], tokens.lengths, per_text(counts > 0), per_text(logs), rare_lists]
+        tokens = _tokens(batch["text"])
+        counts = _look_up(tokens.values, *shared.value)
+        rare, known, logs = (
+            np.add.reduceat(of_tokens, tokens.offsets[:-1])
+            for of_tokens in (counts < 0, counts > 0, np.log10(np.maximum(counts, 0) + smoothing))
+        )
+        rare_lists = Ragged.of_lengths(tokens.values[counts < 0], rare).to_lists()
+        return [batch["doc_id"], tokens.lengths, known, logs, rare_lists]
 
     scored = map_texts(texts, score, _PARTLY_SCORED)
     stored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
     shared.destroy()
     return stored
+
+
+def _first_places(listed: np.ndarray) -> np.ndarray:
+    """For each value of the leading bits, where in the sorted hashes to start looking."""
+    prefixes = np.arange(2**_PREFIX_BITS) << (64 - _PREFIX_BITS)
+    return listed.searchsorted(prefixes).astype(np.int32)
+
+
+def _look_up(
+    words: np.ndarray, listed: np.ndarray, counts: np.ndarray, first_places: np.ndarray
+) -> np.ndarray:
+    """The count of each word, or -1 if it is not listed. Hashes are even, so few need a step."""
+    places = first_places.take(words >> (64 - _PREFIX_BITS)).astype(np.intp)
+    behind = np.flatnonzero(listed.take(places) < words)
+    while len(behind):
+        places[behind] += 1
+        behind = behind[listed[places[behind]] < words[behind]]
+    return np.where(listed.take(places) == words, counts.take(places), -1)
