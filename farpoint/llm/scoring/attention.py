@@ -1,8 +1,8 @@
 """A small causal self-attention language model in NumPy (Vaswani et al., 2017).
 
-One attention layer with a residual connection predicts the frequency class of the next subword.
-Within its class a subword has its share of the corpus counts (Goodman, 2001), which gives exact
-probabilities over the whole vocabulary at the cost of a softmax over the classes only.
+One attention layer with a residual connection predicts the class of the next subword. Within its
+class a subword has its share of the corpus counts (Goodman, 2001), which gives exact probabilities
+over the whole vocabulary at the cost of a softmax over the classes only.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 
 from farpoint.llm.batches import Ragged, ranges
-from farpoint.llm.learning import Weights, softmax, sum_by_row
+from farpoint.llm.learning import Weights, outer_sum, softmax, sum_by_row
 
 _SMOOTHING = 0.1
 _SCORED_WINDOWS = 1_024
@@ -29,7 +29,7 @@ class ModelShape:
             ``context - stride`` tokens before it.
         width: length of an embedding.
         embedded: most frequent subwords with an embedding of their own; others use their class's.
-        classes: most frequency classes.
+        classes: most classes of subwords.
     """
 
     context: int = 16
@@ -64,13 +64,19 @@ class AttentionModel:
     weights: Weights
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray, shape: ModelShape, seed: int = 0) -> AttentionModel:
-        """An untrained model, which gives each id its smoothed share of ``counts``."""
-        order = np.argsort(-counts, kind="stable")
+    def from_counts(
+        cls, counts: np.ndarray, forms: np.ndarray, shape: ModelShape, seed: int = 0
+    ) -> AttentionModel:
+        """An untrained model, which gives each id its smoothed share of ``counts``.
+
+        A class holds ids of one of the ``forms``, which are small numbers, and of like frequency.
+        """
         shares = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum()
-        ranks = np.argsort(order)
-        mass_before = (np.cumsum(shares[order]) - shares[order])[ranks]
-        classes = np.unique((mass_before * shape.classes).astype(int), return_inverse=True)[1]
+        order = np.lexsort((-counts, forms))
+        mass_before = (np.cumsum(shares[order]) - shares[order])[np.argsort(order)]
+        bins = (mass_before * max(1, shape.classes - int(forms.max()))).astype(int)
+        classes = np.unique(bins + forms, return_inverse=True)[1]
+        ranks = np.argsort(np.argsort(-counts, kind="stable"))
         class_shares = np.bincount(classes, shares)
         symbols = np.where(ranks < shape.embedded, 1 + len(class_shares) + ranks, 1 + classes)
 
@@ -173,15 +179,14 @@ class _Pass:
         by_asking = by_states + _project(by_queries, weights["key"] @ weights["query"].T)
         by_inputs[:, -by_asking.shape[1] :] += by_asking
 
-        over, table = ([0, 1], [0, 1]), weights["embedding"]
-        by_both_maps = np.tensordot(self.asking, by_queries, over)
+        table, by_both_maps = weights["embedding"], outer_sum(self.asking, by_queries)
         by_rows = by_inputs.reshape(-1, table.shape[1])
         return {
             "embedding": sum_by_row(self.symbols.ravel(), by_rows, len(table)),
             "position": by_inputs.sum(axis=0),
             "query": by_both_maps @ weights["key"],
             "key": by_both_maps.T @ weights["query"],
-            "value": np.tensordot(self.attended, by_states, over),
+            "value": outer_sum(self.attended, by_states),
             "output": (by_scores @ self.states).T,
             "bias": by_scores.sum(axis=1),
         }

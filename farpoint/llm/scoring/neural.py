@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged, map_texts, text_slices, whole_text
+from farpoint.llm.batches import Ragged, map_texts, rows_as_lists, text_slices, whole_text
 from farpoint.llm.learning import Adam, Weights, fit
 from farpoint.llm.scoring.attention import AttentionModel, ModelShape
 from farpoint.llm.subwords import Subwords
@@ -42,15 +42,18 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TokenizedCorpus:
-    """A stored table of ``doc_id``, ``learns`` and the packed ``ids`` of each text and its end."""
+    """A stored table of ``doc_id``, ``learns`` and the packed ``ids`` of each text and its end.
+
+    ``forms`` has the ``token_forms`` of every id, that of the end included.
+    """
 
     rows: DataFrame
-    vocabulary_size: int
+    forms: np.ndarray
 
     @property
     def id_type(self) -> np.dtype:
         """The smallest little-endian type that holds every id."""
-        return _id_type(self.vocabulary_size)
+        return _id_type(len(self.forms))
 
 
 def tokenize_corpus(
@@ -58,7 +61,8 @@ def tokenize_corpus(
 ) -> TokenizedCorpus:
     """Tokenize ``doc_id, text`` rows once, and mark those to learn from; a null mark is false."""
     subwords = Subwords(docs.sparkSession, tokenizer_path)
-    end_id = subwords.vocabulary_size
+    forms = subwords.token_forms()
+    end_id = len(forms)
 
     def encode(batch: pa.RecordBatch) -> list:
         ids = subwords.encode(batch["text"], end_id)
@@ -67,7 +71,7 @@ def tokenize_corpus(
 
     texts = docs.select(F.col("doc_id").cast("long"), is_training.alias("learns"), whole_text())
     rows = map_texts(texts, encode, "doc_id long, learns boolean, ids binary")
-    return TokenizedCorpus(materialize(rows, "tokens"), end_id + 1)
+    return TokenizedCorpus(materialize(rows, "tokens"), np.append(forms, forms.max()))
 
 
 def train_model(
@@ -78,7 +82,7 @@ def train_model(
     """Learn from the marked rows. Without any, the model finds all subwords equally probable."""
     corpus = replace(corpus, rows=corpus.rows.where("learns"))
     counts = _count_ids(corpus)
-    model = AttentionModel.from_counts(counts, shape, settings.seed)
+    model = AttentionModel.from_counts(counts, corpus.forms, shape, settings.seed)
     if not counts.any():
         return model
     share = 2 * settings.start_windows * shape.stride / counts.sum()
@@ -120,7 +124,7 @@ def _unpacked(packed: pa.Array, id_type: np.dtype) -> Iterator[tuple[slice, Ragg
 
 
 def _count_ids(corpus: TokenizedCorpus) -> np.ndarray:
-    size, id_type = corpus.vocabulary_size, corpus.id_type
+    size, id_type = len(corpus.forms), corpus.id_type
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size)
@@ -169,8 +173,7 @@ def _fit_sample(
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for draws, windows in _draw_windows(batches, model, share, id_type):
-            lists = Ragged.of_lengths(windows.ravel(), [windows.shape[1]] * len(windows)).to_lists()
-            yield pa.record_batch({"draw": draws, "window": lists})
+            yield pa.record_batch({"draw": draws, "window": rows_as_lists(windows)})
 
     drawn = _keyed(corpus, settings.seed).mapInArrow(sample, "draw double, window array<long>")
     lists = drawn.orderBy("draw", "window").limit(settings.start_windows).toArrow()["window"]
@@ -183,7 +186,9 @@ def _fit_sample(
     return fit(model.weights, gradients, settings.start_steps if size else 0, rate=0.02)
 
 
-def _fit_partitions(corpus: TokenizedCorpus, model: AttentionModel, share: float, seed: int) -> Weights:
+def _fit_partitions(
+    corpus: TokenizedCorpus, model: AttentionModel, share: float, seed: int
+) -> Weights:
     """Train a copy in each task, and average the copies by the number of their steps."""
     id_type, start = corpus.id_type, model.weights
 

@@ -15,6 +15,7 @@ from farpoint.llm.batches import Ragged, ranges, text_slices, utf8_bytes
 from farpoint.llm.words import hash_spans
 
 _DEFAULT_FILE = "byte_bpe_50k.json"
+_SPACE_SYMBOL = "Ġ"
 _SLOTS = 2**22
 _REMEMBERED_IDS = 6 * 2**20
 _CALL_BYTES = 2**15
@@ -33,9 +34,18 @@ class Subwords:
         definition = file.read_text("utf-8")
         if not _splits_at_spaces(json.loads(definition)):
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-        self.vocabulary_size = Tokenizer.from_str(definition).get_vocab_size()
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
+    def token_forms(self) -> np.ndarray:
+        """For each id, a number for whether its token follows a space and for its letter case."""
+        vocabulary = Tokenizer.from_str(self._shared.value["definition"]).get_vocab()
+        forms = np.zeros(max(vocabulary.values()) + 1, np.int8)
+        for token, token_id in vocabulary.items():
+            bare = token.removeprefix(_SPACE_SYMBOL)
+            case = [bare.isupper(), bare.istitle(), bare.islower(), True].index(True)
+            forms[token_id] = 2 * case + (bare != token)
+        return forms
+
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, exactly as the tokenizer gives them, and then ``end_id``."""
         # A worker keeps a broadcast value between tasks, and with it the words it has met.

@@ -25,7 +25,7 @@ ODD_ROWS = [(90, None), (91, ""), (92, "É é A a"), (92, "É é A a"), (None, "
 @pytest.fixture
 def model():
     draws, shape = np.random.default_rng(0), ModelShape(6, 4, width=5, embedded=3, classes=4)
-    blank = AttentionModel.from_counts(np.array([9, 0, 30, 2, 2, 14, 5]), shape)
+    blank = AttentionModel.from_counts(np.array([9, 0, 30, 2, 2, 14, 5]), np.arange(7) % 2, shape)
     return replace(
         blank, weights={n: draws.normal(0, 0.5, w.shape) for n, w in blank.weights.items()}
     )
