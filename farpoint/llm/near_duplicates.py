@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged, map_texts, rows_as_lists, whole_text
+from farpoint.llm.batches import Ragged, map_texts, rows_as_lists, run_starts, whole_text
 from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.odd_sketch import (
     MinHashSettings,
@@ -42,8 +42,8 @@ def find_near_duplicates(
     Returns, for every row, ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id of the
     group) and ``kept`` (the row has that id). Words lie between ASCII white space, with A to Z in
     lower case; a text with too few words is one shingle. A text that is null or has no words is
-    linked with nothing, and so is a row with a null id, which is kept with a null component. Rows
-    that share an id are in one group. Other columns are ignored.
+    linked with nothing, and so is a row with a null id, which is kept with a null component. A
+    repeated row gets the result of its twin. Other columns are ignored.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     signed = materialize(map_texts(texts, partial(_sign, settings), _SIGNATURE), "signatures")
@@ -53,7 +53,8 @@ def find_near_duplicates(
         .agg(F.min("doc_id").alias("id")),
         "sets",
     )
-    links = _confirmed_links(_neighbourhoods(sets, settings), texts, settings)
+    neighbourhoods = _neighbourhoods(_buckets(sets, texts, settings), sets, settings)
+    links = _confirmed_links(neighbourhoods, texts, settings)
     roots = sets.join(connected_components(links), "id", "left")
     components = roots.select("digest", F.coalesce("root", "id").alias("root"))
 
@@ -103,10 +104,11 @@ def _sign(settings: MinHashSettings, batch: pa.RecordBatch) -> list:
     ]
 
 
-def _neighbourhoods(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    """Members of the groups that bands and sketches connect, ranked by how crowded their bands are.
+def _buckets(sets: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """``group``, ``id`` and ``size`` for the members of each bucket that has more than one.
 
-    The original of many edited copies shares the most bands, so it comes to lead its group.
+    A common passage fills buckets with documents that have little else in common. Those that
+    cannot be linked in a crowded bucket leave it, so that they are not compared with all others.
     """
     shared = with_group_summary(
         sets.select("id", F.explode("bands").alias("band")),
@@ -118,6 +120,49 @@ def _neighbourhoods(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
         group=F.bit_xor(F.xxhash64("id")),
     )
     buckets = materialize(shared.select("group", "id", "size").distinct(), "buckets")
+    is_crowded = F.col("size") > settings.block_documents
+    crowded = buckets.where(is_crowded)
+    if crowded.isEmpty():
+        return buckets
+    loners = _too_distinct(_texts_of(crowded, texts), sets, settings)
+    staying = crowded.join(loners, "id", "anti")
+    return materialize(buckets.where(~is_crowded).unionByName(staying), "buckets")
+
+
+def _too_distinct(texts: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """The ids with so many shingles that no other of these texts has, that none is near them."""
+
+    def holders(batch: pa.RecordBatch) -> list[np.ndarray]:
+        shingles = shingle_sets(batch["text"], settings.shingle_words)
+        order = np.argsort(shingles.values)
+        ids = batch["id"].to_numpy()[shingles.owners[order]]
+        runs = run_starts(shingles.values[order])
+        extremes = np.minimum.reduceat(ids, runs), np.maximum.reduceat(ids, runs)
+        return [shingles.values[order[runs]].view(np.int64), *extremes]
+
+    return (
+        map_texts(texts, holders, "shingle long, id long, last long")
+        .groupBy("shingle")
+        .agg(F.min("id").alias("id"), F.max("last").alias("last"))
+        .where("id = last")
+        .groupBy("id")
+        .agg(F.count("*").alias("unique"))
+        .join(sets, "id")
+        .where(100 * F.col("unique") > (100 - settings.min_percent) * F.col("n_shingles"))
+        .select("id")
+    )
+
+
+def _texts_of(members: DataFrame, texts: DataFrame) -> DataFrame:
+    ids = members.select("id").distinct()
+    return filter_by_keys(texts.toDF("id", "text"), F.col("id"), ids, "semi")
+
+
+def _neighbourhoods(buckets: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
+    """Members of the groups that bands and sketches connect, ranked by how crowded their bands are.
+
+    The original of many edited copies shares the most bands, so it comes to lead its group.
+    """
     ranks = buckets.groupBy("id").agg(F.sum("size").alias("rank"))
     candidates = materialize(ranks.join(sets.select("id", "n_shingles", "sketch"), "id"), "ranked")
 
@@ -134,8 +179,7 @@ def _neighbourhoods(sets: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _confirmed_links(members: DataFrame, texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     members = materialize(members, "neighbourhoods")
-    needed = filter_by_keys(texts.toDF("id", "text"), F.col("id"), members.select("id"), "semi")
-    needed = materialize(needed.distinct(), "texts")
+    needed = materialize(_texts_of(members, texts).distinct(), "texts")
     return spanning_links(members, needed, partial(_exact_test, settings), settings.block_shingles)
 
 

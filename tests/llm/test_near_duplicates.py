@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from farpoint.llm import odd_sketch
+from farpoint.llm import near_duplicates, odd_sketch
 from farpoint.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from farpoint.llm.odd_sketch import MinHashSettings
 from tests.frames import tuples
@@ -54,6 +54,22 @@ def test_groups_equal_brute_force_around_the_threshold(spark, settings):
     assert 40 < sum(kept for *_, kept in expected.values()) < 150
 
 
+def test_documents_that_only_share_a_passage_leave_its_crowded_buckets(spark, monkeypatch):
+    texts = {key: f"{prose(200, -1)} {prose(45, key)}" for key in range(2, 400)}
+    texts[1] = f"{texts[2]} more"
+    link, bucket_rows = near_duplicates.spanning_links, []
+
+    def counting(members, *arguments):
+        bucket_rows.append(members.count())
+        return link(members, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "spanning_links", counting)
+    settings = MinHashSettings(85, block_documents=8)
+    found = keyed(find_near_duplicates(documents(spark, texts.items()), settings))
+    assert found == brute_force(texts, 85) and not found[2][-1]
+    assert bucket_rows[0] < len(texts) / 4
+
+
 def test_ties_short_empty_and_very_long_texts(spark):
     numbered, long = [f"w{n}" for n in range(24)], words(200_000, 0)
     texts = [numbered, numbered[:21], numbered[4:], long, long[:-9], ["a"] * 9, ["A"] * 5, ["a"]]
