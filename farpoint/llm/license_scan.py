@@ -25,9 +25,7 @@ _FINDINGS = (
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 _SLICE_BYTES = 2**23
-_LEVEL = 9
 _SHORTLIST = 8
-_MIN_SAVING = 0.2
 _MIN_KEPT, _MAX_CHANGED = 0.7, 0.25
 _MAX_GAP_WORDS = 4
 
@@ -100,7 +98,7 @@ class _Template:
         self.words = [word.spelling for word in _words(wording, 0, len(wording))]
         content = _as_bytes(self.words)
         dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(_LEVEL, dictionary)
+        self._compressor = _compressor(dictionary)
         self._full_saving = max(1, len(plain.compress(content)) - self._size(content))
 
     def saving(self, block: bytes, plain_size: int) -> float:
@@ -115,7 +113,7 @@ class LicenseScanner:
 
     def __init__(self, templates: Sequence[tuple[str, str]], cue: str) -> None:
         self._cue = re.compile(cue)
-        self._plain = zstandard.ZstdCompressor(_LEVEL)
+        self._plain = _compressor()
         self._templates = [_Template(name, wording, self._plain) for name, wording in templates]
         self._reach = 2 * max((len(wording) for _, wording in templates), default=1)
 
@@ -144,13 +142,23 @@ class LicenseScanner:
         plain_size = len(self._plain.compress(content))
         savings = [(template.saving(content, plain_size), template) for template in self._templates]
         ranked = sorted(savings, key=lambda entry: entry[0], reverse=True)[:_SHORTLIST]
-        fits = (_compare(block, *entry) for entry in ranked if entry[0] >= _MIN_SAVING)
+        fits = (_compare(block, *entry) for entry in ranked if entry[0] > 0)
         if best := max(filter(None, fits), key=lambda fit: fit[0], default=None):
             yield best
             yield from self._scan_block([word for word in block if word.end <= best[1].start])
             yield from self._scan_block([word for word in block if word.start >= best[1].end])
 
 
+def _compressor(
+    dictionary: zstandard.ZstdCompressionDict | None = None,
+) -> zstandard.ZstdCompressor:
+    """Optimal parsing without short matches, so that chance hardly moves a compressed size."""
+    parameters = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTOPT, min_match=6, search_log=4, target_length=64
+    )
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+
+
 def _words(text: str, start: int, end: int) -> list[_Word]:
     words = []
     for match in _WORD.finditer(text, start, end):

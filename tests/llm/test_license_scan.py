@@ -22,6 +22,14 @@ def test_every_template_is_told_from_its_relatives_in_any_layout(name, wording):
     assert verdicts(wording) == [(name, True, [], [])]
 
 
+def test_short_notices_stand_out_in_any_surroundings():
+    shortest = sorted(TEMPLATES, key=lambda template: len(template[1]))[:10]
+    for seed in range(1_000):
+        (name, wording), language = shortest[seed % 10], ("en", "de", "ru")[seed % 3]
+        text = f"{prose(seed % 70, seed, language)}\n{wording}.\n{prose(seed % 90, -seed, language)}"
+        assert verdicts(text) == [(name, True, [], [])]
+
+
 def test_harmless_differences_are_confirmed_and_listed():
     assert verdicts("Licenced under the terms of the GNU General Public Licence v3") == [
         ("GPL-3.0", True, [], ["the", "terms", "of"])
