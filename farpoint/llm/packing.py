@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, field
 from itertools import batched
 from typing import NamedTuple
@@ -21,7 +22,7 @@ from farpoint.sources.scratch import materialize
 END_ID = 0
 
 _ID_BYTES = 4
-_BATCH_ROWS = 2_048
+_BATCH_ROWS = 512
 _SEQUENCES_PER_TASK = 2**32
 _TASKS_PER_LEVEL = 2**26
 _PLACED = pa.schema(
@@ -83,7 +84,8 @@ def pack_documents(
         return _placed_rows(pack_pieces(pieces, settings, is_last=False), level=0)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    placed = materialize(texts.mapInArrow(pack, from_arrow_schema(_PLACED)), "packed")
+    with closing(subwords):
+        placed = materialize(texts.mapInArrow(pack, from_arrow_schema(_PLACED)), "packed")
     return _merge_leftovers(placed, settings, level=1).drop("is_leftover")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import closing
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -44,7 +45,7 @@ class TrainingSettings:
 class TokenizedCorpus:
     """A stored table of ``doc_id``, ``learns`` and the packed ``ids`` of each text and its end.
 
-    ``forms`` has the ``token_forms`` of every id, that of the end included.
+    ``forms`` has the ``Subwords.forms`` of every id, that of the end included.
     """
 
     rows: DataFrame
@@ -61,8 +62,7 @@ def tokenize_corpus(
 ) -> TokenizedCorpus:
     """Tokenize ``doc_id, text`` rows once, and mark those to learn from; a null mark is false."""
     subwords = Subwords(docs.sparkSession, tokenizer_path)
-    forms = subwords.token_forms()
-    end_id = len(forms)
+    end_id, forms = len(subwords.forms), np.append(subwords.forms, subwords.forms.max())
 
     def encode(batch: pa.RecordBatch) -> list:
         ids = subwords.encode(batch["text"], end_id)
@@ -71,7 +71,8 @@ def tokenize_corpus(
 
     texts = docs.select(F.col("doc_id").cast("long"), is_training.alias("learns"), whole_text())
     rows = map_texts(texts, encode, "doc_id long, learns boolean, ids binary")
-    return TokenizedCorpus(materialize(rows, "tokens"), np.append(forms, forms.max()))
+    with closing(subwords):
+        return TokenizedCorpus(materialize(rows, "tokens"), forms)
 
 
 def train_model(

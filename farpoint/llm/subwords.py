@@ -17,6 +17,7 @@ from farpoint.llm.words import hash_spans
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _SPACE_SYMBOL = "Ġ"
 _SLOTS = 2**22
+_REMEMBERED_WORDS = 3 * 2**19
 _REMEMBERED_IDS = 6 * 2**20
 _CALL_BYTES = 2**15
 
@@ -24,36 +25,48 @@ _CALL_BYTES = 2**15
 class Subwords:
     """A tokenizer that tasks can use. Only the machine that starts the job needs its file.
 
+    Workers remember the words they have met from task to task, until ``close`` is called.
+
     Args:
         path: a byte-level BPE file of the ``tokenizers`` library, without normalizer or prefix
             space. The default is ``byte_bpe_50k.json`` in the folder ``$TOKENIZER_DIR``.
+
+    Attributes:
+        forms: for each id, a number for its letter case and for whether it follows a space.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         file = Path(path or Path(os.environ["TOKENIZER_DIR"], _DEFAULT_FILE))
-        definition = file.read_text("utf-8")
-        if not _splits_at_spaces(json.loads(definition)):
+        definition = json.loads(content := file.read_bytes())
+        if not _splits_at_spaces(definition):
             raise ValueError(f"{file} is not a plain byte-level BPE tokenizer")
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
-
-    def token_forms(self) -> np.ndarray:
-        """For each id, a number for whether its token follows a space and for its letter case."""
-        vocabulary = Tokenizer.from_str(self._shared.value["definition"]).get_vocab()
-        forms = np.zeros(max(vocabulary.values()) + 1, np.int8)
-        for token, token_id in vocabulary.items():
-            bare = token.removeprefix(_SPACE_SYMBOL)
-            case = [bare.isupper(), bare.istitle(), bare.islower(), True].index(True)
-            forms[token_id] = 2 * case + (bare != token)
-        return forms
+        # Each character of these spellings stands for one byte.
+        spellings = {number: token for token, number in definition["model"]["vocab"].items()}
+        for added in definition["added_tokens"]:
+            spellings[added["id"]] = added["content"].encode().decode("latin-1")
+        tokens = [spellings.get(number, "") for number in range(max(spellings) + 1)]
+        self.forms = np.array([_form(token) for token in tokens], np.int8)
+        sizes = np.array([len(token) for token in tokens])
+        self._shared = spark.sparkContext.broadcast({"tokenizer": (content, sizes)})
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, exactly as the tokenizer gives them, and then ``end_id``."""
-        # A worker keeps a broadcast value between tasks, and with it the words it has met.
         state = self._shared.value
         if "encoder" not in state:
-            state["encoder"] = _RememberingEncoder(state["definition"])
+            state["encoder"] = _RememberingEncoder(*state["tokenizer"])
         ids = state["encoder"].encode(texts)
-        return Ragged.of_lengths(np.insert(ids.values, ids.offsets[1:], end_id), ids.lengths + 1)
+        ended = np.insert(ids.values.astype(np.uint32), ids.offsets[1:], end_id)
+        return Ragged.of_lengths(ended, ids.lengths + 1)
+
+    def close(self) -> None:
+        """Free the workers' memory. Tables that were encoded must be stored by now."""
+        self._shared.destroy()
+
+
+def _form(token: str) -> int:
+    bare = token.removeprefix(_SPACE_SYMBOL)
+    case = [bare.isupper(), bare.istitle(), bare.islower(), True].index(True)
+    return 2 * case + (bare != token)
 
 
 def _splits_at_spaces(definition: dict) -> bool:
@@ -68,51 +81,46 @@ def _splits_at_spaces(definition: dict) -> bool:
 
 
 class _RememberingEncoder:
-    """Remembers the first words it meets, which include the frequent ones, by a 64-bit hash."""
+    """Remembers the first words it meets, which include the frequent ones, by a 64-bit hash.
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    Words are numbered from 1, and a hash's low bits name the slot that holds its word's number.
+    """
+
+    def __init__(self, content: bytes, token_bytes: np.ndarray) -> None:
+        self._tokenizer, self._token_bytes = Tokenizer.from_buffer(content), token_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
-            self._token_bytes[token_id] = len(token.content.encode())
-        self._hashes = np.zeros(_SLOTS, np.uint64)
-        self._extents = np.zeros((_SLOTS, 2), np.int32)
-        self._ids, self._used = np.zeros(_REMEMBERED_IDS, np.uint32), 0
+        self._slots, self._count = np.zeros(_SLOTS, np.int32), 1
+        self._hashes = np.zeros(_REMEMBERED_WORDS, np.uint64)
+        self._offsets = np.zeros(_REMEMBERED_WORDS, np.int32)
+        self._ids = np.zeros(_REMEMBERED_IDS, np.min_scalar_type(len(token_bytes)))
 
     def encode(self, texts: pa.Array) -> Ragged:
         octets, offsets = utf8_bytes(texts)
         cuts = _safe_cuts(octets, offsets)
         hashes = hash_spans(octets, cuts[:-1], np.diff(cuts))
-        slots = (hashes & (_SLOTS - 1)).view(np.int64)
-        extents = self._extents.take(slots, axis=0)
+        numbers = self._slots.take((hashes & (_SLOTS - 1)).view(np.int64)).astype(np.intp)
 
-        unknown = np.flatnonzero(self._hashes.take(slots) != hashes)
-        _, firsts, repeats = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        unknown = np.flatnonzero(self._hashes.take(numbers) != hashes)
+        fresh, firsts, repeats = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        numbers[unknown] = self._count + repeats
         buffers = pa.py_buffer(cuts), pa.py_buffer(octets)
         words = pa.LargeStringArray.from_buffers(len(hashes), *buffers).take(unknown[firsts])
-        extents[unknown] = self._store(hashes[unknown[firsts]], self._tokenize(words))[repeats]
+        self._append(fresh, self._tokenize(words))
 
-        by_word = Ragged.of_lengths(self._ids.take(ranges(*extents.T)), extents[:, 1])
+        by_word = Ragged(self._ids, self._offsets).take(numbers)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(cuts, offsets)])
 
-    def _store(self, hashes: np.ndarray, ids: Ragged) -> np.ndarray:
-        """Start and length of these words' ids; once memory is full, only until the next call."""
-        end = self._used + len(ids.values)
-        if end > len(self._ids):
-            self._ids = np.pad(self._ids, (0, 2 * len(ids.values)))
-        self._ids[self._used : end] = ids.values
-        extents = np.column_stack([self._used + ids.offsets[:-1], ids.lengths])
-        if end <= _REMEMBERED_IDS:
-            slots, words = np.unique(hashes & (_SLOTS - 1), return_index=True)
-            is_free = self._hashes[slots] == 0
-            slots, words = slots[is_free], words[is_free]
-            self._hashes[slots], self._extents[slots] = hashes[words], extents[words]
-            self._used = end
-        return extents
+    def _append(self, hashes: np.ndarray, ids: Ragged) -> None:
+        """Give these words the next numbers; once memory is full, only until the next call."""
+        first, last = self._count, self._count + len(hashes)
+        self._ids = _written(self._ids, self._offsets[first], ids.values)
+        self._offsets = _written(self._offsets, first, self._offsets[first] + ids.offsets)
+        if last <= _REMEMBERED_WORDS and self._offsets[last] <= _REMEMBERED_IDS:
+            slots = hashes & (_SLOTS - 1)
+            placed = np.flatnonzero(self._slots[slots] == 0)
+            self._slots[slots[placed]] = first + placed
+            self._hashes[first:last], self._count = hashes, last
 
     def _tokenize(self, words: pa.Array) -> Ragged:
         parts = [np.empty(0, np.uint32)]
@@ -126,6 +134,14 @@ class _RememberingEncoder:
         return Ragged(ids, np.searchsorted(token_ends, utf8_bytes(words).offsets, "right"))
 
 
+def _written(array: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    """The array, lengthened if need be, with ``values`` from ``start`` on."""
+    if start + len(values) > len(array):
+        array = np.pad(array, (0, 2 * len(values)))
+    array[start : start + len(values)] = values
+    return array
+
+
 def _safe_cuts(octets: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The borders of texts, and of words that tokenize alone just as they do in their text.
 
