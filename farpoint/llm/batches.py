@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 SLICE_BYTES = 2**20
 MAX_SLICE_ROWS = 4_096
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Ragged(NamedTuple):
     """Rows of unequal length: row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
@@ -101,6 +103,15 @@ def utf8_bytes(texts: pa.Array, suffix: str = "") -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8, offsets[-1]), offsets)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have a session hand texts to Python in batches of 8 MB, unless it already names a size.
+
+    Both sides keep the memory of their largest batch, and the default is eight times as much.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "8m")
+
+
 def whole_text(name: str = "text") -> Column:
     """A column as ``text`` that tasks can rely on: null is empty, and broken bytes are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias("text")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.llm import language, packing, secret_scan
+from farpoint.llm.batches import use_small_batches
 from farpoint.llm.decontamination import contamination_report
 from farpoint.llm.license_scan import scan_licenses
 from farpoint.llm.near_duplicates import find_near_duplicates
@@ -103,6 +104,7 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    use_small_batches(spark)
     return spread(read_table(spark, sf_dir, "documents"))
 
 

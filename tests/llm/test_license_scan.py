@@ -26,8 +26,8 @@ def test_short_notices_stand_out_in_any_surroundings():
     shortest = sorted(TEMPLATES, key=lambda template: len(template[1]))[:10]
     for seed in range(1_000):
         (name, wording), language = shortest[seed % 10], ("en", "de", "ru")[seed % 3]
-        text = f"{prose(seed % 70, seed, language)}\n{wording}.\n{prose(seed % 90, -seed, language)}"
-        assert verdicts(text) == [(name, True, [], [])]
+        before, after = prose(seed % 70, seed, language), prose(seed % 90, -seed, language)
+        assert verdicts(f"{before}\n{wording}.\n{after}") == [(name, True, [], [])]
 
 
 def test_harmless_differences_are_confirmed_and_listed():
