@@ -60,18 +60,25 @@ def run_online(
     history, notes = saved.history(), read_notes(spark, folder)
     report = notes.get("report", []) if notes.get("split") == split else []
 
-    for number in range(max(0, len(report) - 1), batches):
+    def evaluate_last() -> None:
+        if report:
+            report[-1] |= quality_metrics(history.join(labels, "id")).first().asDict()
+
+    def fold_next() -> tuple[DataFrame, float]:
+        started = time.perf_counter()
+        result = saved.fold(history, points.where(F.col("batch_no") == len(report)))
+        return result, time.perf_counter() - started
+
+    # One reload of the folder serves both the evaluation of a batch and the next batch.
+    while len(report) < batches:
         with scratch_scope(spark):
-            if number == len(report):
-                started = time.perf_counter()
-                result = saved.fold(history, points.where(F.col("batch_no") == number))
-                report.append({"batch_no": number, "seconds": time.perf_counter() - started})
-                saved.save(result, split=split, report=report)
-        # One reload serves both this batch's evaluation and the next batch.
+            _, (result, seconds) = side_by_side(spark, [evaluate_last, fold_next])
+            report.append({"batch_no": len(report), "seconds": seconds})
+            saved.save(result, split=split, report=report)
         if history is not None:
             release(history)
         history = saved.history()
-        report[number] |= quality_metrics(history.join(labels, "id")).first().asDict()
+    evaluate_last()
     return spark.createDataFrame(pa.Table.from_pylist(report, _ONLINE_REPORT))
 
 

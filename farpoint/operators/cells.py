@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.distances import Metric
 from farpoint.operators.neighbors import Search, prepared_lookup
+from farpoint.operators.projection import without
 from farpoint.operators.skew import lookup_join
 
 
@@ -30,7 +31,7 @@ def cell_assigner(
     distinct = pivots.groupBy(*by, "features").agg(F.max("pivot_id").alias("id"))
     nearest = prepared_lookup(distinct, Search(1, metric, with_ids=True, settle_ties=True), by)
     cell = {"pivot_id": F.get("neighbor_ids", 0), "pivot_distance": F.get("distances", 0)}
-    return lambda points: nearest(points).withColumns(cell).drop("neighbor_ids", "distances")
+    return lambda points: without(nearest(points).withColumns(cell), "neighbor_ids", "distances")
 
 
 def in_cells_of(members: DataFrame, others: DataFrame) -> DataFrame:

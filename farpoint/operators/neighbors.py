@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import smallest
+from farpoint.operators.projection import without
 from farpoint.operators.search.groups import search_across, search_groups
 from farpoint.operators.search.kernel import Search
+from farpoint.operators.search.load import light_load
 from farpoint.operators.search.matching import match_by_broadcast, target_table
 from farpoint.operators.search.roles import BOUND, ROLES, as_queries, as_targets, with_roles
 from farpoint.operators.skew import first_rows
@@ -45,7 +47,7 @@ def knn_join(
     rows = as_queries(queries).unionByName(
         as_targets(targets.select(*by, "id", "features")), allowMissingColumns=True
     )
-    return search_groups(rows, by, search).drop(*ROLES)
+    return without(search_groups(rows, by, search), *ROLES)
 
 
 def _join_with_mixed_ids(
@@ -83,7 +85,7 @@ def prepared_lookup(
 
     def look_up(queries: DataFrame) -> DataFrame:
         if side.is_small:
-            return match_by_broadcast(as_queries(queries), side, by, search).drop(*ROLES)
+            return without(match_by_broadcast(as_queries(queries), side, by, search), *ROLES)
         return materialize(knn_join(queries, side.table, search, by), "nearest")
 
     return look_up
@@ -117,11 +119,11 @@ def knn_self_join(
         filled = smallest(F.concat("distances", F.array_repeat(reach, places)), places)
         found = found.withColumn("distances", F.nvl2(reach, filled, F.col("distances")))
     if include_self:
-        return found.drop(*ROLES)
+        return without(found, *ROLES)
     others = {"distances": F.slice("distances", 2, search.k)}
     if search.with_ids:
         others["neighbor_ids"] = F.slice(F.array_remove("neighbor_ids", F.col("id")), 1, search.k)
-    return found.withColumns(others).drop(*ROLES)
+    return without(found.withColumns(others), *ROLES)
 
 
 def knn_across(
@@ -130,14 +132,17 @@ def knn_across(
     search: Search,
     by: Sequence[str] = (),
     within: Column | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Each point with its nearest points on the other ``side``, a boolean column, in one search.
 
     Where ``within`` is not null, only the distances below it are looked for, and the others may
     come back infinite. That saves most of the work for a point that has a list to merge them into.
+    Naming the stored ``source`` that the points were chosen from spares sampling a small table.
     """
     rows = with_roles(points, query=True, target=True, bound=_bound(within))
-    return search_across(rows, by, side, search).drop(*ROLES)
+    load = None if source is None else light_load(source)
+    return without(search_across(rows, by, side, search, load), *ROLES)
 
 
 def _bound(distance: Column | None) -> float | Column:

@@ -27,9 +27,11 @@ def search_groups(rows: DataFrame, by: Sequence[str], search: Search) -> DataFra
     return search_tiles(rows, by, search, load)
 
 
-def search_across(rows: DataFrame, by: Sequence[str], side: str, search: Search) -> DataFrame:
+def search_across(
+    rows: DataFrame, by: Sequence[str], side: str, search: Search, load: Load | None = None
+) -> DataFrame:
     """``search_groups`` for rows with both roles, each of which only finds the other ``side``."""
-    load = estimate_load(rows, by)
+    load = load or estimate_load(rows, by)
     if not load.fits and not search.settle_ties:
         if (thinned := without_spare_copies(rows, [*by, side], search, load)) is not None:
             rows, load = thinned, estimate_load(thinned, by)

@@ -80,6 +80,17 @@ def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     return Load(total["rows"], total["queries"], most_targets or 0, limits, stride, heaviest)
 
 
+def light_load(points: DataFrame) -> Load | None:
+    """The load of any search among these stored points, if even all of them fit in one task."""
+    limits, rows = Limits.of(points), points.count()
+    if 0 < rows <= limits.tile_rows:
+        limits = limits.for_width(points.select(F.size("features")).first()[0])
+    if rows > limits.tile_rows:
+        return None
+    no_groups = pa.schema({KEY: "string", "rows": "int64", "queries": "int64"}).empty_table()
+    return Load(rows, rows, 0, limits, 1, no_groups)
+
+
 def distribute(rows: DataFrame, by: Sequence[str], load: Load) -> DataFrame:
     """Shuffle the rows so that those with one ``KEY`` share a task, and add ``IS_COPY``.
 

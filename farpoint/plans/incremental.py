@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from farpoint.functions.scores import anomaly_index, smallest
 from farpoint.operators.cells import assign_cells, cell_assigner, in_cells_of
 from farpoint.operators.neighbors import knn_across, knn_join
+from farpoint.operators.projection import without
 from farpoint.operators.scoring import score, upsert
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.pivot import draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
 from farpoint.sources.scratch import materialize
 
-_FOLD_DETAILS = ("pivot_id", "distances_before", "ia_before")
+_FOLD_DETAILS = ("pivot_id", "pivot_distance", "distances_before", "ia_before")
 # What every fold works out anew, and therefore ignores in the history.
 _DERIVED = (*_FOLD_DETAILS, "ia", "threshold", "classification")
 
@@ -61,18 +62,19 @@ def fold_in(
     """Score ``new`` and refresh its cellmates in ``history``, a nonempty table with ``distances``.
 
     Old points whose cell gets no new one are neither shuffled nor returned. The others come back
-    with ``is_new``, ``pivot_id``, their current ``distances`` and ``ia``, and their
+    with ``is_new``, their cell, their current ``distances`` and ``ia``, and their
     ``distances_before`` and ``ia_before`` (null if new).
     """
-    old = history.drop(*_DERIVED).withColumnRenamed("distances", "distances_before")
+    old = without(history, *_DERIVED).withColumnRenamed("distances", "distances_before")
     pivots = draw_pivots(old, settings) if pivots is None else pivots
     assign = cell_assigner(pivots, settings.metric)
     arrivals = materialize(assign(new), "batch")
-    members = combine(in_cells_of(assign(old), arrivals), arrivals).drop("pivot_distance")
+    members = combine(in_cells_of(assign(old), arrivals), arrivals)
 
     before = F.col("distances_before")
     kth_before = F.get(before, settings.k - 1)
-    found = knn_across(members, "is_new", settings.search, ["pivot_id"], within=kth_before)
+    source = history.select("features").union(arrivals.select("features"))
+    found = knn_across(members, "is_new", settings.search, ["pivot_id"], kth_before, source)
     refreshed = {
         "distances": smallest(F.coalesce(F.concat(before, "distances"), "distances"), settings.k),
         "ia_before": anomaly_index(before, settings.metric.score_decimals),
@@ -96,10 +98,10 @@ def score_incremental(
         return materialize(scored.withColumn("is_new", F.lit(True)).drop("pivot_id"), "scores")
     folded = fold_in(history, unseen(batch, history), settings, pivots)
     if not keep_untouched:
-        return materialize(folded.drop(*_FOLD_DETAILS), "scores")
+        return materialize(without(folded, *_FOLD_DETAILS), "scores")
     changed = folded.where(~F.col("distances").eqNullSafe(F.col("distances_before")))
-    kept = score(history.drop(*_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
-    return upsert(kept, materialize(changed.drop(*_FOLD_DETAILS), "changes"))
+    kept = score(without(history, *_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
+    return upsert(kept, materialize(without(changed, *_FOLD_DETAILS), "changes"))
 
 
 def detect_incremental(

@@ -13,7 +13,7 @@ SUCCESS_MARKER = "_SUCCESS"
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that serves ``path``, and ``path`` as that system takes it."""
     context = spark.sparkContext
-    location = context._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(context._jvm, "org.apache.hadoop.fs.Path")(path)
     files = location.getFileSystem(context._jsc.hadoopConfiguration())
     return files, files.makeQualified(location)
 

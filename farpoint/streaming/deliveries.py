@@ -89,20 +89,20 @@ class DeliveryJob(ABC):
 
     def _receive(self, rows: DataFrame, _micro_batch: int) -> None:
         # A crash may have come between journalling a delivery and applying it.
-        self._apply_newest()
+        if newest := self.journal.version():
+            self._apply_newest(*newest)
         # After downtime one micro-batch holds several deliveries, which must stay apart.
         numbers = {batch_no for (batch_no,) in rows.select("batch_no").distinct().collect()}
-        due = sorted(n for n in numbers if n is not None and not self.journal.has_reached((n,)))
+        due = sorted(n for n in numbers if n is not None and (n,) > newest)
         if len(due) < len(numbers):
             self._set_aside(rows, numbers.difference(due))
         for batch_no in due:
             self.journal.commit((batch_no,), rows.where(F.col("batch_no") == batch_no).distinct())
-            self._apply_newest()
+            self._apply_newest(batch_no)
 
-    def _apply_newest(self) -> None:
-        if version := self.journal.version():
-            with scratch_scope(self.spark):
-                self.apply(Delivery(self.journal.latest(), *version))
+    def _apply_newest(self, batch_no: int) -> None:
+        with scratch_scope(self.spark):
+            self.apply(Delivery(self.journal.latest(), batch_no))
 
     def _set_aside(self, rows: DataFrame, past: set[int | None]) -> None:
         """Keep those rows of ``past`` deliveries that were never seen before."""

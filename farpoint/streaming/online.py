@@ -74,10 +74,10 @@ class OnlineDetector(DeliveryJob):
 
     def apply(self, delivery: Delivery) -> None:
         if not self.state.has_reached(delivery.version):
-            history = self.result().withColumn("was_flagged", is_flagged())
             batch = first_per_id(usable_rows(delivery.rows, self.width), ["arrival_no"])
             batch = batch.select(*self._carried, "features")
-            self.state.commit(delivery.version, score_incremental(history, batch, self.settings))
+            scored = score_incremental(self._history(), batch, self.settings)
+            self.state.commit(delivery.version, scored)
         for log, table in self._logs.items():
             if not table.has_reached(delivery.version):
                 table.commit(delivery.version, self._entries(log, delivery.batch_no))
@@ -91,5 +91,11 @@ class OnlineDetector(DeliveryJob):
         """Everything recorded in one of the ``logs``, with the ``batch_no`` it followed."""
         return self._logs[log].all_commits()
 
+    def _history(self) -> DataFrame:
+        """The state, with its classes noted only if a log may want to compare with them."""
+        if self._logs:
+            return self.result().withColumn("was_flagged", is_flagged())
+        return self.state.latest()
+
     def _entries(self, log: Log, batch_no: int) -> DataFrame:
         return log(self.result()).select(F.lit(batch_no).alias("batch_no"), "*")
