@@ -44,7 +44,7 @@ def score_by_word_counts(
         .agg(F.floor(F.log2(F.sum("uses"))).alias("magnitude"), F.sum("count").alias("count")),
         "vocabulary",
     )
-    total, distinct, least_magnitude = _survey(vocabulary, common_words)
+    total, distinct, least_magnitude = _summarize(vocabulary, common_words)
     is_common = F.col("magnitude") >= least_magnitude
     partly = _score_common_words(texts, vocabulary.where(is_common), smoothing)
 
@@ -79,7 +79,7 @@ def _count_words(batch: pa.RecordBatch) -> list[np.ndarray]:
     return [words, uses, uses - np.bincount(words.searchsorted(unlearned), minlength=len(words))]
 
 
-def _survey(vocabulary: DataFrame, common_words: int) -> tuple[int, int, int]:
+def _summarize(vocabulary: DataFrame, common_words: int) -> tuple[int, int, int]:
     """All and distinct training tokens, and the magnitude from which there are few enough words."""
     levels = vocabulary.groupBy("magnitude").agg(
         F.count("*"), F.sum("count"), F.count_if(F.col("count") > 0)

@@ -76,17 +76,21 @@ class _Layout:
     def __init__(self, paragraphs: Sequence[str], draws: random.Random) -> None:
         self.paragraphs, self.draws = paragraphs, draws
         self.namings = draws.choice([["tag"], ["class"], ["none"], ["tag", "class", "none"]])
+        self.box = draws.choice([("<div>", "</div>")] * 3 + [("<table><tr><td>", "</table>")])
 
     def compose(self) -> LabelledPage:
         """Furniture, the article with a few inserts, and more furniture."""
         draws = self.draws
         before = draws.sample(_ABOVE_ARTICLE, draws.randint(0, 4))
         after = draws.sample(_BELOW_ARTICLE, draws.randint(0, 3))
-        column, article = self._tags(draws.choice([None, None, CONTENT])), self._tags(CONTENT)
+        article = self._tags(CONTENT)
+        column = draws.choice([self.box, ("<main>", "</main>")])
         parts = [(self._furniture(role), False) for role in before]
         parts += [(column[0] + article[0], False), *self._article(article[0]), (article[1], False)]
-        parts += [(self._furniture("comment", ["class"]), False)] * (draws.random() < 0.2)
-        parts += [(column[1], False)]
+        if draws.random() < 0.6:
+            namings = ["class", "none"] if article[0] == "<article>" else ["class"]
+            parts.append((self._furniture(draws.choice(_BELOW_ARTICLE), namings), False))
+        parts.append((column[1], False))
         parts += [(self._furniture(role), False) for role in [*after, "footer"]]
         is_main = [main for markup, main in parts for _ in parse_page(markup).blocks]
         return LabelledPage(parse_page("".join(markup for markup, _ in parts)), is_main)
@@ -94,7 +98,7 @@ class _Layout:
     def _article(self, opening: str) -> list[tuple[str, bool]]:
         draws = self.draws
         headings = ["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", ""]
-        headings += ["<header><h1>{}</h1></header>"] * (0 if "div" in opening else 3)
+        headings += ["<header><h1>{}</h1></header>"] * (3 if opening == "<article>" else 0)
         parts = [(draws.choice(headings).format(self._words(12)), True)]
         for _ in range(draws.choice([1, 2, 3, 5, 8, 12])):
             parts.append((f"<p>{self._paragraph()}</p>", True))
@@ -145,7 +149,7 @@ class _Layout:
     def _tags(self, role: str | None, namings: Sequence[str] = ()) -> tuple[str, str]:
         naming = self.draws.choice(namings or self.namings)
         if naming == "none" or role is None:
-            return "<div>", "</div>"
+            return self.box
         if naming == "tag" and role in ROLE_TAGS:
             tag = self.draws.choice(ROLE_TAGS[role]) if role == CONTENT else ROLE_TAGS[role][0]
             return f"<{tag}>", f"</{tag}>"

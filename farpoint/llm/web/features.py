@@ -40,11 +40,14 @@ _HIDING = re.compile(r"""(?i)\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden=
 
 
 class Ancestry(NamedTuple):
-    """What an element and its ancestors say: tags, roles of page furniture, and content marks."""
+    """What an element and its ancestors say: tags, roles of page furniture, and content marks.
+
+    The ``mark`` is 2 inside an article element, 1 inside any other named as content, and else 0.
+    """
 
     tags: tuple[str, ...] = ()
     roles: frozenset[str] = frozenset()
-    in_content: bool = False
+    mark: int = 0
 
 
 def ancestries(page: Page) -> dict[Element, Ancestry]:
@@ -63,15 +66,16 @@ def ancestries(page: Page) -> dict[Element, Ancestry]:
 
     found = {None: Ancestry()}
     for element in page.elements:
-        tags, roles, in_content = found[element.parent]
+        tags, roles, mark = found[element.parent]
         if element.tag not in _NEUTRAL_TAGS and element.tag not in tags:
             tags = (*tags[-_DEEPEST_TAGS:], element.tag)
         role = _role(element)
-        if role == CONTENT:
-            in_content = True
+        is_article = element.tag == "article"
+        if role == CONTENT or (is_article and element in headlines):
+            mark = max(mark, 1 + is_article)
         elif role and not (element in headlines and 2 * sizes[element] > sizes[None]):
             roles |= {role}
-        found[element] = Ancestry(tags, roles, in_content)
+        found[element] = Ancestry(tags, roles, mark)
     return found
 
 
@@ -79,21 +83,21 @@ def block_features(page: Page) -> list[list[str]]:
     """The names of the features of each block."""
     ancestry = ancestries(page)
     plain = [block for block in page.blocks if not ancestry[block.element].roles]
-    is_marked = any(ancestry[block.element].in_content for block in plain)
-    likely = [block for block in plain if ancestry[block.element].in_content == is_marked]
+    best_mark = max((ancestry[block.element].mark for block in plain), default=0)
+    likely = [block for block in plain if ancestry[block.element].mark == best_mark]
     headline = next((block for block in reversed(likely) if block.element.tag == "h1"), None)
     in_heaviest = _descendants(page, _heaviest_container(likely))
     by_headline = _descendants(page, headline and headline.element.parent)
 
     features = []
     for block in page.blocks:
-        tags, roles, in_content = ancestry[element := block.element]
-        standing = "furniture" if roles else "content" if in_content else f"unmarked:{is_marked}"
+        tags, roles, mark = ancestry[element := block.element]
+        standing = "furniture" if roles else f"mark:{mark}/{best_mark}"
         features.append(
             [
                 standing,
                 *(f"in:{tag}" for tag in tags),
-                *(f"role:{role}:{in_content}:{element.tag == 'h1'}" for role in sorted(roles)),
+                *(f"role:{role}:{mark}:{element.tag == 'h1'}" for role in sorted(roles)),
                 f"{standing}:tag:{element.tag}",
                 f"{standing}:place:{element in in_heaviest}:{headline and element in by_headline}",
                 f"{standing}:length:{min(len(block.text).bit_length(), 9)}",

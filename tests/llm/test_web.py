@@ -28,6 +28,9 @@ LAYOUTS = {
         <div class="x3"><h1>{TITLE}</h1><p>{FIRST}</p><p>{SECOND}</p></div>
         <div class="x4"><h3>Replies</h3><div><b>Ann</b><p>{OTHER}</p></div></div>
         <div class="x5">&copy; Daily</div>""",
+    "mixed": f"""<main><article class="post tag-social"><h1>{TITLE}</h1><p>{FIRST}</p>
+        <div><p>{SECOND}</p></div></article><div class="x9"><h2>Replies</h2>
+        <div><b>Ann</b><p>{OTHER * 9}</p></div></div></main>""",
     "wrapped": f"""<form><div class="with-sidebar"><nav>{LINKS}</nav><article><header><h1>{TITLE}
         </h1></header><p>{FIRST}<br>{SECOND}</article></div></form>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}
