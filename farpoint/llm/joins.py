@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
+from farpoint.operators.salting import salted_lookup
 from farpoint.sources.scratch import materialize
 
 _BROADCAST_BYTES_PER_KEY = 64
@@ -17,7 +18,17 @@ def filter_by_keys(rows: DataFrame, key: Column, keys: DataFrame, how: str) -> D
     The keys are counted, and broadcast if they are few, so that wide rows need no shuffle.
     """
     keys = materialize(keys.toDF("key"), "keys")
-    if keys.count() * _BROADCAST_BYTES_PER_KEY <= Limits.of(rows).broadcast_bytes:
-        keys = F.broadcast(keys)
     keyed = rows.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(keys, "key", how).select("row.*")
+    return keyed.join(F.broadcast(keys) if _are_few(keys) else keys, "key", how).select("row.*")
+
+
+def look_up(rows: DataFrame, numbers: DataFrame, key: str, row_id: str) -> DataFrame:
+    """Left join to a table with one number per key: broadcast if it is short, or else salted."""
+    numbers = materialize(numbers, "numbers")
+    if _are_few(numbers):
+        return rows.join(F.broadcast(numbers), key, "left")
+    return salted_lookup(rows, numbers, key, row_id)
+
+
+def _are_few(keys: DataFrame) -> bool:
+    return keys.count() * _BROADCAST_BYTES_PER_KEY <= Limits.of(keys).broadcast_bytes

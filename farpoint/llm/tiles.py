@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farpoint.llm.joins import look_up
 from farpoint.operators.salting import with_group_summary
 from farpoint.sources.scratch import materialize
 
@@ -25,33 +26,17 @@ _TILE = ("group", "first_block", "second_block")
 _BATCH_ROWS = 16_384
 
 
-def deal_into_tiles(members: DataFrame, is_inner: Column, block_weight: int) -> DataFrame:
-    """Copy members to tiles, so that each inner member meets each other one in exactly one tile.
+def deal_into_tiles(members: DataFrame, block_weight: int) -> DataFrame:
+    """Copy members to tiles, so that any two of a group meet in exactly one tile.
 
     A tile holds two blocks of a group, to be compared with each other, or one, to be compared
-    with itself. Its first block is always an inner one.
+    with itself. Only groups of several blocks are looked up, so wide members seldom need a shuffle
+    before the one that takes them to their tiles.
     """
-
-    def blocks(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
-
-    inner, outer = F.col("inner_blocks"), F.col("outer_blocks")
-    sized = with_group_summary(
-        members,
-        "group",
-        "id",
-        having=inner > 0,
-        inner_blocks=blocks(is_inner),
-        outer_blocks=blocks(~is_inner),
-    )
-    own = F.when(is_inner, _one_of(inner)).otherwise(inner + _one_of(outer))
-    partners = F.sequence(F.lit(0), F.when(is_inner, inner + outer).otherwise(inner) - 1)
-    copies = sized.select(
-        *members.columns, own.alias("block"), F.explode(partners).alias("partner")
-    )
-    return copies.withColumns(
-        {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
-    ).drop("partner")
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
+    sized = look_up(members, sizes.where("blocks > 1"), "group", "id")
+    blocks = F.coalesce("blocks", F.lit(1))
+    return _copy_to_partners(sized, members.columns, _one_of(blocks), blocks)
 
 
 def map_tiles(
@@ -115,7 +100,7 @@ def spanning_links(
     large, is_stray = labelled.where("blocks > 1"), F.col("reaches_leader") == 0
     if large.where(is_stray).isEmpty():
         return links
-    tiled = deal_into_tiles(large.distinct(), is_stray, block_weight).join(payloads, "id")
+    tiled = _deal_around_strays(large.distinct(), is_stray, block_weight).join(payloads, "id")
     return links.unionByName(map_tiles(tiled, link_across, ("id", "label")))
 
 
@@ -123,6 +108,37 @@ def _one_of(blocks: Column) -> Column:
     return F.pmod(F.hash("id"), blocks)
 
 
+def _copy_to_partners(
+    members: DataFrame, columns: Sequence[str], block: Column, partners: Column
+) -> DataFrame:
+    """Copy each member to the tiles of its ``block`` with the first ``partners`` blocks."""
+    partner = F.explode(F.sequence(F.lit(0), partners - 1))
+    copies = members.select(*columns, block.alias("block"), partner.alias("partner"))
+    return copies.withColumns(
+        {"first_block": F.least("block", "partner"), "second_block": F.greatest("block", "partner")}
+    ).drop("partner")
+
+
+def _deal_around_strays(members: DataFrame, is_stray: Column, block_weight: int) -> DataFrame:
+    """Tiles in which each stray meets each other member once. The first block is of strays."""
+
+    def blocks(chosen: Column) -> Column:
+        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / block_weight)
+
+    strays, others = F.col("stray_blocks"), F.col("other_blocks")
+    sized = with_group_summary(
+        members,
+        "group",
+        "id",
+        having=strays > 0,
+        stray_blocks=blocks(is_stray),
+        other_blocks=blocks(~is_stray),
+    )
+    own = F.when(is_stray, _one_of(strays)).otherwise(strays + _one_of(others))
+    partners = F.when(is_stray, strays + others).otherwise(strays)
+    return _copy_to_partners(sized, members.columns, own, partners)
+
+
 def _deal_with_leaders(members: DataFrame, block_weight: int) -> DataFrame:
     """Tiles of one block each, led by a copy of the group's leader."""
     sized = with_group_summary(

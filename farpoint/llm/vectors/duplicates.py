@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.batches import Ragged, bounded_slices, rows_as_lists
+from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.learning import bounded_sample
 from farpoint.llm.tiles import deal_into_tiles, map_tiles
 from farpoint.llm.vectors.bands import Banding
@@ -24,14 +25,15 @@ from farpoint.llm.vectors.codes import (
     unit_vectors,
 )
 from farpoint.operators.components import connected_components, smallest_reachable
-from farpoint.operators.salting import salted_lookup
+from farpoint.operators.salting import salted_lookup, with_group_summary
 from farpoint.sources.scratch import materialize
 
 _CODED_VALUES = 2**18
 _CODED = (
-    "id long, width long, keys array<long>, "
+    "vec_id long, digest struct<high: long, low: long>, width long, keys array<long>, "
     "signs array<long>, factor float, levels array<long>, step float"
 )
+_HALVES = ("high", "low")
 _PLACE = ("group", "first_block", "second_block", "block", "band", "id")
 
 
@@ -68,59 +70,88 @@ def find_similar_vectors(
 ) -> DataFrame:
     """Link ``vec_id, embedding`` rows by cosine, and group them by chains of links.
 
-    Equal vectors are searched once. Only the codes of the others are shuffled to buckets, where
-    estimates and their confidence bounds rule out most pairs. The full vectors are fetched for the
-    rest, which are recomputed in double precision, so no link is below the threshold. Links are
-    counted and joined inside tasks, and never become rows.
+    Every vector is coded where it lies, and equal ones are searched once. Only codes are shuffled
+    to buckets, where estimates and their confidence bounds rule out most pairs. The full vectors
+    are read again for the rest, which are recomputed in double precision, so no link is below the
+    threshold. Links are counted and joined inside tasks, and never become rows.
 
     Returns, for every row, ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id of the group) and ``kept`` (the row has that id). A vector that is null, empty
     or zero, or has a null or non-finite entry, links with nothing; nor do vectors of unequal
     lengths. A row with a null id links with nothing and is kept with a null component. A repeated
-    row links with its twin. Other columns are ignored.
+    row links with its twin; sharing only an id is no link. Other columns are ignored.
     """
     vec_id = F.col("vec_id").cast("long")
     rows = embeddings.select(vec_id, "embedding", _digest(F.col("embedding")).alias("digest"))
-    vectors = materialize(
-        rows.where("digest is not null")
-        .groupBy("digest", "embedding")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
-        "vectors",
-    )
-    coded = materialize(_coded(vectors, settings), "codes")
+    usable = rows.where(_is_usable(F.col("embedding")))
+    coded = materialize(_merge_copies(_coded(usable, settings)), "codes")
+
     bucket = F.xxhash64("width", "band", "key").alias("group")
     members = coded.select("*", F.posexplode("keys").alias("band", "key")).select(
         bucket, "id", F.lit(1).alias("weight"), "band", _earlier_keys(), *Codes._fields
     )
-    tiled = deal_into_tiles(members, F.lit(True), settings.block_rows)
+    tiled = deal_into_tiles(members, settings.block_rows).drop("weight")
     suspects = materialize(map_tiles(tiled, partial(_screen_tile, settings), _PLACE), "suspects")
 
-    full = suspects.join(coded, "id").join(vectors, "id")
+    vectors = _full_vectors(suspects, coded, rows)
+    full = suspects.join(vectors, "id")
     full = full.select(*_PLACE, _earlier_keys(), *Codes._fields, "copies", "embedding")
     found = map_tiles(full, partial(_confirm_tile, settings), ("id", "root", "links"))
-    found = materialize(found, "found")
+    groups = _groups(materialize(found, "found"), coded)
 
-    groups = (
-        vectors.select("digest", "id", "copies")
-        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
-        .join(connected_components(found.select("id", "root")), "id", "left")
-    )
-    n_links = F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))
-    component = F.coalesce("root", "id", "vec_id")
+    component = F.coalesce("component_id", "vec_id")
     return salted_lookup(rows.drop("embedding"), groups, "digest", "vec_id").select(
         "vec_id",
-        n_links.alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(vec_id).alias("kept"),
     )
 
 
-def _digest(vector: Column) -> Column:
-    """128 bits that are equal for equal vectors; null for a row that links with nothing."""
+def _is_usable(vector: Column) -> Column:
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
-    halves = (F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low"))
-    return F.when(is_usable, F.struct(*halves))
+    return F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
+
+
+def _digest(vector: Column) -> Column:
+    """128 bits that are equal for equal vectors; null for a row without an id.
+
+    A hash skips null entries, so the length goes in as well.
+    """
+    halves = (F.xxhash64(F.lit(half), F.size(vector), vector).alias(half) for half in _HALVES)
+    return F.when(F.col("vec_id").isNotNull(), F.struct(*halves))
+
+
+def _merge_copies(coded: DataFrame) -> DataFrame:
+    """A row for each distinct vector: its smallest ``vec_id``, its ``copies`` and a new ``id``."""
+    code = F.any_value(F.struct("width", "keys", *Codes._fields)).alias("code")
+    return (
+        coded.groupBy("digest")
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), code)
+        .select(F.monotonically_increasing_id().alias("id"), "digest", "vec_id", "copies", "code.*")
+    )
+
+
+def _full_vectors(suspects: DataFrame, coded: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of ``coded`` that are suspects anywhere, with their ``embedding``."""
+    needed = materialize(coded.join(suspects.select("id").distinct(), "id", "semi"), "needed")
+    key = F.struct("vec_id", "digest")
+    vectors = filter_by_keys(rows, key, needed.select(key), "semi")
+    return needed.join(vectors.select("digest", "embedding").dropDuplicates(["digest"]), "digest")
+
+
+def _groups(found: DataFrame, coded: DataFrame) -> DataFrame:
+    """``digest``, ``n_links`` and ``component_id`` of the vectors that have a copy or a link."""
+    n_links = (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+    linked = (
+        coded.select("id", "digest", "vec_id", "copies")
+        .join(found.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+        .join(connected_components(found.select("id", "root")), "id", "left")
+        .select("digest", "vec_id", n_links, F.coalesce("root", "id").alias("root"))
+    )
+    linked = materialize(linked.where("n_links > 0"), "linked")
+    named = with_group_summary(linked, "root", "vec_id", component_id=F.min("vec_id"))
+    return named.select("digest", "n_links", "component_id")
 
 
 def _earlier_keys() -> Column:
@@ -133,15 +164,15 @@ def _bandings(vectors: DataFrame, settings: CosineSettings) -> dict[int, Banding
     crowded = vectors.groupBy(width).count().where(F.col("count") > settings.bucket_rows)
     bandings = {}
     for size, count in crowded.collect():
-        rows = vectors.where(width == size).select("id", "embedding")
-        sample = bounded_sample(rows, "id", settings.sample_rows).toArrow()["embedding"]
+        rows = vectors.where(width == size).select("vec_id", "embedding")
+        sample = bounded_sample(rows, "vec_id", settings.sample_rows).toArrow()["embedding"]
         units, share = unit_vectors(_numbers(sample)), settings.bucket_rows / count
         bandings[size] = Banding.fit(units, share, settings.min_cosine, settings.miss_rate)
     return bandings
 
 
 def _coded(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
-    """Each vector's ``id``, ``width``, bucket ``keys`` and the fields of its ``Codes``."""
+    """Each row's ``vec_id``, ``digest``, ``width``, bucket ``keys`` and fields of ``Codes``."""
     bandings = _bandings(vectors, settings)
 
     def code(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
@@ -149,7 +180,8 @@ def _coded(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
         keys = bandings.get(width, Banding()).keys(units, settings.seed)
         fields = {"keys": keys} | encode(units, settings.seed)._asdict()
         columns = {name: _column(values) for name, values in fields.items()}
-        return pa.record_batch({"id": batch["id"], "width": [width] * len(batch)} | columns)
+        names = {"vec_id": batch["vec_id"], "digest": batch["digest"]}
+        return pa.record_batch(names | {"width": [width] * len(batch)} | columns)
 
     def code_by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -159,7 +191,7 @@ def _coded(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
                 for part in bounded_slices(np.full(len(alike), width), _CODED_VALUES):
                     yield code(alike[part], width)
 
-    return vectors.select("id", "embedding").mapInArrow(code_by_width, _CODED)
+    return vectors.mapInArrow(code_by_width, _CODED)
 
 
 def _possible_pairs(

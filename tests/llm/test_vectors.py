@@ -23,9 +23,15 @@ def at_cosine(units, cosines, draws):
 
 
 @pytest.mark.parametrize(
-    "settings", [CosineSettings(), CosineSettings(bucket_rows=40, block_rows=30)]
+    ("settings", "limits"),
+    [
+        (CosineSettings(), {}),
+        (CosineSettings(bucket_rows=40, block_rows=30), {}),
+        (CosineSettings(bucket_rows=40, block_rows=30), {"broadcastBytes": 0}),
+    ],
 )
-def test_links_and_groups_equal_brute_force(spark, settings):
+def test_links_and_groups_equal_brute_force(spark, set_limits, settings, limits):
+    set_limits(**limits)
     draws = np.random.default_rng(0)
     apart = codes.unit_vectors(draws.normal(size=(150, 48)))
     partners = at_cosine(apart[:60], draws.uniform(0.94, 1, 60), draws)
@@ -52,6 +58,23 @@ def test_odd_vectors_link_with_nothing(spark):
     ]
 
 
+def test_rows_that_share_only_an_id_keep_their_own_links(spark):
+    rows = [(5, [1, 0]), (5, [0, 1]), (5, [1, 0, 0]), (3, [1, 0.1]), (7, [0.1, 1]), (8, [0.2, 1])]
+    assert sorted(tuples(find_similar_vectors(embeddings(spark, rows)))) == [
+        (3, 1, 3, True),
+        (5, 0, 5, True),
+        (5, 1, 3, False),
+        (5, 2, 5, True),
+        (7, 2, 5, False),
+        (8, 2, 5, False),
+    ]
+
+
+def test_a_vector_with_a_null_is_no_copy_of_the_one_without(spark):
+    rows = [(1, [1, 2]), (2, [1, 2]), (3, [1, None, 2])]
+    assert keyed(find_similar_vectors(embeddings(spark, rows)))[3] == (0, 3, True)
+
+
 def test_an_empty_table(spark):
     assert find_similar_vectors(embeddings(spark, [])).count() == 0
 
