@@ -9,7 +9,7 @@ setting out; its subfolder then lies in the machine's temporary folder.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -32,12 +32,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 def materialize(table: DataFrame, name: str) -> DataFrame:
     """Compute ``table`` once and return a scan of the stored rows."""
-    spark = table.sparkSession
+    return _store(table, scratch_path(table.sparkSession, name))
+
+
+def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], name: str) -> DataFrame:
+    """``materialize`` the result of ``job``, and remove the scratch tables that led to it."""
     path = scratch_path(spark, name)
-    table.write.parquet(path)
-    stored = spark.read.schema(table.schema).parquet(path)
-    _stored_at[stored] = path
-    return stored
+    with scratch_scope(spark):
+        return _store(job(), path)
 
 
 def release(stored: DataFrame) -> None:
@@ -59,6 +61,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         files.delete(location, True)
 
 
+def _store(table: DataFrame, path: str) -> DataFrame:
+    table.write.parquet(path)
+    stored = table.sparkSession.read.schema(table.schema).parquet(path)
+    _stored_at[stored] = path
+    return stored
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

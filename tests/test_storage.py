@@ -4,7 +4,13 @@ from urllib.parse import urlparse
 
 import pytest
 
-from farpoint.sources.scratch import materialize, release, scratch_path, scratch_scope
+from farpoint.sources.scratch import (
+    materialize,
+    materialize_job,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 from farpoint.sources.versions import VersionedTable
 from tests.frames import tuples
 
@@ -37,6 +43,18 @@ def test_a_local_session_without_a_shared_folder_keeps_its_settings(spark, tmp_p
     assert Path(scratch_path(session_with(context, None), "scores")).parents[1] == tmp_path
 
 
+def test_a_stored_job_leaves_only_its_result(spark):
+    folders = []
+
+    def job():
+        step = materialize(spark.range(3), "step")
+        folders.append(folder_of(step))
+        return step.where("id > 0")
+
+    assert tuples(materialize_job(spark, job, "result")) == [(1,), (2,)]
+    assert not folders[0].exists()
+
+
 def test_only_a_stored_table_itself_can_be_released(spark):
     stored = materialize(spark.range(3), "table")
     folder = folder_of(stored)
