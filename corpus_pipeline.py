@@ -9,6 +9,7 @@ input tables. All but the last return the columns of the documents they were giv
 from __future__ import annotations
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from farpoint.llm.language import keep_languages, train_profiles
 from farpoint.llm.near_duplicates import drop_near_duplicates
 from farpoint.llm.packing import pack_documents
 from farpoint.llm.secret_scan import redact_secrets
-from farpoint.sources.scratch import scratch_path, scratch_scope
+from farpoint.sources.scratch import materialize_job, release
 from farpoint.sources.tables import read_table, spread
 
 
@@ -73,13 +74,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table, writing and rereading the result of each."""
-    table = spread(read_table(spark, sf_dir, "documents"))
+    """Apply the stages to the ``documents`` table, writing and rereading the result of each.
+
+    A result is removed once the next is written, so the corpus is never stored more than twice.
+    """
+    table = documents = spread(read_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        path = scratch_path(spark, name)
-        with scratch_scope(spark):
-            stage(spark, table, sf_dir).write.parquet(path)
-        table = spark.read.parquet(path)
+        result = materialize_job(spark, partial(stage, spark, table, sf_dir), name)
+        if table is not documents:
+            release(table)
+        table = result
     return table
 
 

@@ -1,6 +1,10 @@
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 import corpus_pipeline
+from farpoint.sources.scratch import scratch_scope
 from tests.frames import frame, tuples
 from tests.llm.corpus import cluttered, prose
 from tests.llm.test_packing import joined, token_ids
@@ -38,9 +42,12 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
-def test_only_clean_text_is_packed(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).collect()
-    assert joined(pieces, "doc_id", "start") == token_ids(KEPT)
+def test_only_clean_text_is_packed_and_no_earlier_stage_stays_stored(spark, folder):
+    with scratch_scope(spark):
+        pieces = corpus_pipeline.run(spark, folder)
+        assert joined(pieces.collect(), "doc_id", "start") == token_ids(KEPT)
+        stored = Path(urlparse(pieces.inputFiles()[0]).path).parent
+        assert list(stored.parent.iterdir()) == [stored]
 
 
 @pytest.mark.parametrize(
