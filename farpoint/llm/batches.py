@@ -117,6 +117,18 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit(""))).alias("text")
 
 
+def document_key() -> Column:
+    """``doc_id`` and ``text_hash``, which tell documents apart even if ids are null or repeated."""
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
+
+
+def keyed_texts(docs: DataFrame, *others: Column) -> DataFrame:
+    """The fields of each row's ``document_key``, its ``whole_text`` and the ``others``."""
+    keyed = docs.select(document_key().alias("key"), whole_text(), *others)
+    return keyed.select("key.*", *keyed.columns[1:])
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.RecordBatch], Sequence],

@@ -14,10 +14,19 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged, bounded_slices, map_texts, ranges, run_starts, whole_text
+from farpoint.llm.batches import (
+    Ragged,
+    bounded_slices,
+    document_key,
+    keyed_texts,
+    map_texts,
+    ranges,
+    run_starts,
+    whole_text,
+)
 from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.words import hash_windows, plain_words
 from farpoint.sources.scratch import materialize
@@ -74,7 +83,7 @@ def find_overlaps(
     mask is too generic to count, as are null and empty texts. Of items with equal texts the one
     with the smallest id is named. Null and repeated ids pass through; other columns are ignored.
     """
-    texts = docs.select(_document_key().alias("key"), whole_text()).select("key.*", "text")
+    texts = keyed_texts(docs)
     items = benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id"))
     items = materialize(items, "benchmark")
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -102,7 +111,7 @@ def contamination_report(
             F.min(F.struct(-F.col("matched"), "item_id")).item_id.alias("item_id"),
         )
     )
-    joined = docs.select(_document_key().alias("key")).join(summaries, "key", "left")
+    joined = docs.select(document_key().alias("key")).join(summaries, "key", "left")
     contaminated = F.col("n_overlaps").isNotNull().alias("contaminated")
     report = joined.select("key.doc_id", contaminated, "n_overlaps", "matched_words", "item_id")
     return report.fillna(0, ["n_overlaps", "matched_words"])
@@ -113,13 +122,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, whose text has no overlap in ``find_overlaps``."""
     keys = find_overlaps(docs, benchmark, settings).select(F.struct("doc_id", "text_hash"))
-    return filter_by_keys(docs, _document_key(), keys.distinct(), "anti")
-
-
-def _document_key() -> Column:
-    """Tells documents apart even if their ids are null or repeated."""
-    doc_id = F.col("doc_id").cast("long").alias("doc_id")
-    return F.struct(doc_id, F.xxhash64("text").alias("text_hash"))
+    return filter_by_keys(docs, document_key(), keys.distinct(), "anti")
 
 
 def _overlaps_with(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:

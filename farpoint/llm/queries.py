@@ -72,12 +72,11 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, held_out = _documents(spark, sf_dir), _is_held_out(folds=10)
     corpus = tokenize_corpus(docs, ~held_out)
     scores = score_documents(corpus, train_model(corpus))
-    by_id = scores.groupBy(F.col("doc_id").alias("id")).agg(
-        F.max(F.struct("score", "n_subwords")).alias("attention")
-    )
-    joined = score_by_word_counts(docs, ~held_out).join(by_id, F.expr("doc_id <=> id"))
+    key = F.struct("doc_id", "text_hash").alias("key")
+    by_key = scores.groupBy(key).agg(*(F.max(name).alias(name) for name in ("score", "n_subwords")))
+    joined = score_by_word_counts(docs, ~held_out).select("*", key).join(by_key, "key")
     counted = ("n_tokens", "n_known", "train_tokens", "base_score")
-    return joined.select("doc_id", held_out.alias("held_out"), *counted, "attention.*")
+    return joined.select("doc_id", held_out.alias("held_out"), *counted, "score", "n_subwords")
 
 
 def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged, map_texts, rows_as_lists, text_slices, whole_text
+from farpoint.llm.batches import Ragged, keyed_texts, map_texts, rows_as_lists, text_slices
 from farpoint.llm.learning import Adam, Weights, fit
 from farpoint.llm.scoring.attention import AttentionModel, ModelShape
 from farpoint.llm.subwords import Subwords
@@ -43,7 +43,7 @@ class TrainingSettings:
 
 @dataclass(frozen=True)
 class TokenizedCorpus:
-    """A stored table of ``doc_id``, ``learns`` and the packed ``ids`` of each text and its end.
+    """Stored ``doc_id``, ``text_hash``, ``learns`` and the packed ``ids`` of each text and its end.
 
     ``forms`` has the ``Subwords.forms`` of every id, that of the end included.
     """
@@ -67,10 +67,11 @@ def tokenize_corpus(
     def encode(batch: pa.RecordBatch) -> list:
         ids = subwords.encode(batch["text"], end_id)
         ids = Ragged(ids.values.astype(_id_type(end_id + 1)), ids.offsets)
-        return [batch["doc_id"], batch["learns"], [ids.row(i).tobytes() for i in range(len(batch))]]
+        packed = [ids.row(i).tobytes() for i in range(len(batch))]
+        return [batch["doc_id"], batch["text_hash"], batch["learns"], packed]
 
-    texts = docs.select(F.col("doc_id").cast("long"), is_training.alias("learns"), whole_text())
-    rows = map_texts(texts, encode, "doc_id long, learns boolean, ids binary")
+    texts = keyed_texts(docs, is_training.alias("learns"))
+    rows = map_texts(texts, encode, "doc_id long, text_hash long, learns boolean, ids binary")
     with closing(subwords):
         return TokenizedCorpus(materialize(rows, "tokens"), forms)
 
@@ -98,7 +99,7 @@ def score_documents(corpus: TokenizedCorpus, model: AttentionModel) -> DataFrame
     """``doc_id``, ``n_subwords`` and the log10 probability ``score`` of every whole text.
 
     Each subword and the end of the text are scored once. A null or empty text is its end alone.
-    Null and repeated ids pass through.
+    Null and repeated ids pass through; the last column, ``text_hash``, tells such rows apart.
     """
     id_type = corpus.id_type
 
@@ -109,8 +110,8 @@ def score_documents(corpus: TokenizedCorpus, model: AttentionModel) -> DataFrame
             scores[part] = model.log10_probabilities(texts)
         return pa.array(scores)
 
-    size = (F.octet_length("ids") / id_type.itemsize).cast("long")
-    return corpus.rows.select("doc_id", size.alias("n_subwords"), score("ids").alias("score"))
+    size = (F.octet_length("ids") / id_type.itemsize).cast("long").alias("n_subwords")
+    return corpus.rows.select("doc_id", size, score("ids").alias("score"), "text_hash")
 
 
 def _id_type(vocabulary_size: int) -> np.dtype:

@@ -9,14 +9,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import Ragged, map_texts, whole_text
+from farpoint.llm.batches import Ragged, keyed_texts, map_texts
 from farpoint.llm.words import spaced_words
 from farpoint.sources.scratch import materialize
 
 _END_WORD = 0
 _COUNTED_BYTES = 8 * 2**20
 _PREFIX_BITS = 20
-_PARTLY_SCORED = "doc_id long, n_tokens long, n_known long, log_counts double, rare array<long>"
+_PARTLY_SCORED = (
+    "doc_id long, text_hash long, n_tokens long, n_known long, log_counts double, rare array<long>"
+)
 
 
 def score_by_word_counts(
@@ -32,12 +34,12 @@ def score_by_word_counts(
     broadcast. The others are joined by a shuffle, which for that reason has no hot key.
 
     Returns, for every row, ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training),
-    ``train_tokens`` (N) and ``base_score``, the log10 probability of the text. A null or empty text
-    is the end mark alone. Repeated rows each count, null ids pass through, a null condition is
-    false, and other columns are ignored.
+    ``train_tokens`` (N), ``base_score`` (the log10 probability of the text) and ``text_hash``. A
+    null or empty text is the end mark alone. Repeated rows each count, null ids pass through, a
+    null condition is false, and other columns are ignored.
     """
     learns = F.coalesce(is_training, F.lit(False)).alias("learns")
-    texts = docs.select(F.col("doc_id").cast("long"), learns, whole_text())
+    texts = keyed_texts(docs, learns)
     vocabulary = materialize(
         map_texts(texts, _count_words, "word long, uses long, count long", _COUNTED_BYTES)
         .groupBy("word")
@@ -63,6 +65,7 @@ def score_by_word_counts(
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
+        "text_hash",
     )
 
 
@@ -108,7 +111,7 @@ def _score_common_words(texts: DataFrame, common: DataFrame, smoothing: float) -
             for of_tokens in (counts < 0, counts > 0, np.log10(np.maximum(counts, 0) + smoothing))
         )
         rare_lists = Ragged.of_lengths(tokens.values[counts < 0], rare).to_lists()
-        return [batch["doc_id"], tokens.lengths, known, logs, rare_lists]
+        return [batch["doc_id"], batch["text_hash"], tokens.lengths, known, logs, rare_lists]
 
     scored = map_texts(texts, score, _PARTLY_SCORED)
     stored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")

@@ -11,7 +11,7 @@ import pytest
 
 from farpoint.llm import queries
 from tests.llm import test_near_duplicates, test_personal_data, test_secret_scan
-from tests.llm.corpus import keyed, spaced_words
+from tests.llm.corpus import documents, keyed, prose, spaced_words
 from tests.llm.test_packing import token_ids
 
 
@@ -86,6 +86,16 @@ def test_language_model_scores(spark, tables, texts):
     assert all(-7 * row.n_subwords < row.score < 0 for row in rows)
 
 
+def test_texts_that_share_an_id_get_their_own_language_model_scores(spark, tmp_path):
+    short, long = prose(10, 0), prose(200, 1)
+    rows = [(1, short), (2, long), *((key, text) for key in (3, None) for text in (short, long))]
+    documents(spark, [*rows, (2, long)]).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.language_model_scores(spark, str(tmp_path)).collect()
+    by_length = {row.n_tokens: row.score for row in found if row.doc_id in (1, 2)}
+    assert len(found) == 7
+    assert [row.score for row in found] == pytest.approx([by_length[r.n_tokens] for r in found])
+
+
 def test_page_articles(spark, tables):
     def article(markup):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]

@@ -91,7 +91,7 @@ def test_odd_rows_and_nothing_to_learn_from(spark):
     corpus = tokenize_corpus(documents(spark, [*ODD_ROWS, (1, "a" + " a" * 299_999)]), F.lit(False))
     scored = tuples(score_documents(corpus, train_model(corpus)))
     assert [row[:2] for row in scored[:3]] == [(1, 300_001), (90, 1), (91, 1)] and len(scored) == 6
-    assert all(score == pytest.approx(-n * math.log10(50_258), 1e-5) for _, n, score in scored)
+    assert all(score == pytest.approx(-n * math.log10(50_258), 1e-5) for _, n, score, _ in scored)
 
 
 @pytest.mark.parametrize("common_words", [0, 30, 10**6])
@@ -106,7 +106,7 @@ def test_word_count_scores_equal_brute_force(spark, common_words):
         return key, len(text), sum(token in counts for token in text), counts.total(), score
 
     found = score_by_word_counts(documents(spark, rows), F.col("doc_id") % 3 > 0, 0.1, common_words)
-    assert tuples(found) == [expected(*row) for row in tokens]
+    assert tuples(found.drop("text_hash")) == [expected(*row) for row in tokens]
 
 
 def test_an_empty_table(spark):
