@@ -75,7 +75,8 @@ def pack_documents(
     little-endian 32-bit integers, ``length``, ``sequence_id`` (unique, not consecutive) and
     ``offset`` in the sequence. A null or empty text is the end id alone, and a long one is cut.
     Every row is packed, also a repeated one or one with a null id; other columns are ignored. Of
-    windows that fit equally well, the oldest is taken.
+    windows that fit equally well, the oldest is taken. The layout follows the partitions of
+    ``docs``, so a cluster of another size may give another, equally valid one.
     """
     subwords = Subwords(docs.sparkSession, tokenizer_path)
 
@@ -202,15 +203,17 @@ def _merge_leftovers(placed: DataFrame, settings: PackingSettings, level: int) -
         pieces = (Piece(**row) for batch in batches for row in batch.to_pylist())
         return _placed_rows(pack_pieces(pieces, settings, is_last=tasks == 1), level)
 
-    merged = (
+    # Stored even at the last level, as the sequences are numbered after the task that runs this.
+    merged = materialize(
         placed.where("is_leftover")
         .repartition(tasks, "sequence_id")
         .sortWithinPartitions(F.desc("length"), "sequence_id", "offset")
         .select(*Piece._fields)
-        .mapInArrow(repack, placed.schema)
+        .mapInArrow(repack, placed.schema),
+        "packed",
     )
     if tasks > 1:
-        merged = _merge_leftovers(materialize(merged, "packed"), settings, level + 1)
+        merged = _merge_leftovers(merged, settings, level + 1)
     return placed.where(~F.col("is_leftover")).unionByName(merged)
 
 

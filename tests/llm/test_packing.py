@@ -80,3 +80,8 @@ def test_odd_ids_are_packed_and_padding_spares_a_power_of_two(spark, rows, n_ids
 
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, [])).count() == 0
+
+
+def test_sequence_ids_do_not_depend_on_how_the_result_is_read(spark):
+    pieces = pack_documents(documents(spark, [(key, prose(500, key)) for key in range(6)]))
+    assert sorted(pieces.coalesce(1).collect()) == sorted(pieces.collect())
