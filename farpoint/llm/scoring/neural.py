@@ -29,14 +29,14 @@ class TrainingSettings:
     Attributes:
         start_windows: most windows in the sample that gives all tasks a common starting point.
         start_steps: gradient steps on that sample.
-        corpus_share: share of the windows of every partition that its task then trains on. The
-            tasks' weights are averaged. A share of 1 costs about three scoring passes.
-        passes: how often the tasks train and average, each time on newly drawn windows.
+        corpus_share: share of the windows of every partition that its task then trains on, by
+            default all of them. The tasks' weights are averaged.
+        passes: how often the tasks train and average, each time in a newly drawn order.
     """
 
     start_windows: int = 32_768
     start_steps: int = 500
-    corpus_share: float = 1 / 32
+    corpus_share: float = 1.0
     passes: int = 1
     seed: int = 0
 
@@ -162,7 +162,8 @@ def _draw_windows(
             ids, starts = model.lay_out(texts)
             keys = batch["key"][part].to_numpy() - starts.offsets[:-1]
             keys = keys[starts.owners] + np.arange(len(starts.values))
-            draws = mix(keys.view(np.uint64)) / 2.0**64
+            # A double holds 53 bits; with more, a draw could round up to 1 and lose its window.
+            draws = (mix(keys.view(np.uint64)) >> 11) / 2.0**53
             chosen = np.flatnonzero(draws < share)
             chosen = chosen[np.argsort(draws[chosen])]
             yield draws[chosen], model.cut(ids, starts.values[chosen])

@@ -87,6 +87,21 @@ def test_the_trained_model_prefers_held_out_text_in_the_right_order(spark, setti
     assert scores[0] > 0.5 * 900 * math.log10(1 / 12) > scores[-1]
 
 
+def test_every_training_subword_is_learned_from_once(spark, monkeypatch):
+    learned = spark.sparkContext.accumulator(0)
+
+    class CountingModel(AttentionModel):
+        def gradients(self, weights, windows):
+            learned.add(int((windows[:, -self.shape.stride :] != self.filler).sum()))
+            return super().gradients(weights, windows)
+
+    monkeypatch.setattr("farpoint.llm.scoring.neural.AttentionModel", CountingModel)
+    docs = documents(spark, [(key, "a" + " a" * 7 * key) for key in range(100)])
+    corpus = tokenize_corpus(docs, F.col("doc_id") >= 10)
+    train_model(corpus, settings=TrainingSettings(start_steps=0))
+    assert learned.value == sum(7 * key + 2 for key in range(10, 100))
+
+
 def test_odd_rows_and_nothing_to_learn_from(spark):
     corpus = tokenize_corpus(documents(spark, [*ODD_ROWS, (1, "a" + " a" * 299_999)]), F.lit(False))
     scored = tuples(score_documents(corpus, train_model(corpus)))
