@@ -1,8 +1,8 @@
 """A small causal self-attention language model in NumPy (Vaswani et al., 2017).
 
-One attention layer with a residual connection predicts the class of the next subword. Within its
-class a subword has its share of the corpus counts (Goodman, 2001), which gives exact probabilities
-over the whole vocabulary at the cost of a softmax over the classes only.
+One attention layer with a residual connection predicts the class of the next subword (Goodman,
+2001), and then the subword itself by the forks of a binary tree over that class (Morin and Bengio,
+2005). That gives exact probabilities over the whole vocabulary without a softmax over all of it.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import numpy as np
 
 from farpoint.llm.batches import Ragged, ranges
 from farpoint.llm.learning import Weights, outer_sum, softmax, sum_by_row
+from farpoint.llm.scoring.sparse import RowGradient
+from farpoint.llm.scoring.trees import class_trees
 
 _SMOOTHING = 0.1
 _SCORED_WINDOWS = 1_024
@@ -29,13 +31,14 @@ class ModelShape:
             ``context - stride`` tokens before it.
         width: length of an embedding.
         embedded: most frequent subwords with an embedding of their own; others use their class's.
+            By default every subword has its own.
         classes: most classes of subwords.
     """
 
     context: int = 16
     stride: int = 12
     width: int = 16
-    embedded: int = 2_048
+    embedded: int | None = None
     classes: int = 32
 
     def __post_init__(self) -> None:
@@ -52,7 +55,7 @@ class Windows(NamedTuple):
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """Weights, and for each id its input symbol, class and log probability within that class.
+    """Weights, and for each id its input symbol, class and path in ``class_trees``.
 
     The tables have one more entry than the vocabulary: the filler before and after a text.
     """
@@ -60,7 +63,7 @@ class AttentionModel:
     shape: ModelShape
     symbols: np.ndarray
     classes: np.ndarray
-    log_shares: np.ndarray
+    paths: Ragged
     weights: Weights
 
     @classmethod
@@ -78,18 +81,22 @@ class AttentionModel:
         classes = np.unique(bins + forms, return_inverse=True)[1]
         ranks = np.argsort(np.argsort(-counts, kind="stable"))
         class_shares = np.bincount(classes, shares)
-        symbols = np.where(ranks < shape.embedded, 1 + len(class_shares) + ranks, 1 + classes)
+        embedded = len(counts) if shape.embedded is None else shape.embedded
+        symbols = np.where(ranks < embedded, 1 + len(class_shares) + ranks, 1 + classes)
+        paths, log_odds = class_trees(shares, classes)
 
         draws, width = np.random.default_rng(seed), shape.width
         rows = {"embedding": symbols.max() + 1, "position": shape.context}
         rows |= dict.fromkeys(("query", "key", "value"), width)
         weights = {name: draws.normal(0, 0.5 * width**-0.5, (n, width)) for name, n in rows.items()}
         weights |= {"output": np.zeros((width, len(class_shares))), "bias": np.log(class_shares)}
+        # The last column of a fork is its bias.
+        weights["fork"] = np.column_stack([np.zeros((len(log_odds), width)), log_odds])
         return cls(
             shape,
             np.append(symbols, 0),
             np.append(classes, 0),
-            np.append(np.log(shares / class_shares[classes]), 0).astype(np.float32),
+            Ragged.of_lengths(paths.values, np.append(paths.lengths, 0)),
             {name: value.astype(np.float32) for name, value in weights.items()},
         )
 
@@ -123,7 +130,7 @@ class AttentionModel:
             totals[part] = _Pass(self, self.weights, windows).log_probabilities()
         return np.bincount(starts.owners, totals, len(texts.lengths)) / np.log(10)
 
-    def gradients(self, weights: Weights, windows: np.ndarray) -> Weights:
+    def gradients(self, weights: Weights, windows: np.ndarray) -> dict[str, RowGradient]:
         """Gradients, at ``weights``, of the negative log probability of some ``cut`` windows."""
         return _Pass(self, weights, windows).gradients()
 
@@ -156,20 +163,33 @@ class _Pass:
         self.chances = softmax(weights["output"].T @ self.states.T + weights["bias"][:, None], 0)
         self.answers = model.classes.take(self.targets), np.arange(len(self.targets))
 
+        paths = model.paths.take(self.targets)
+        self.forks, self.choosers = paths.values >> 1, paths.owners
+        self.signs = (2 * (paths.values & 1) - 1).astype(self.states.dtype)
+        self.fork_weights = weights["fork"].take(self.forks, axis=0)
+        with_ones = np.column_stack([self.states, np.ones(len(self.states), self.states.dtype)])
+        self.fork_states = with_ones.take(self.choosers, axis=0)
+        margins = self.signs * np.einsum("ij,ij->i", self.fork_states, self.fork_weights)
+        self.fork_logs = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of the tokens that each window scores."""
         chances = np.maximum(self.chances[self.answers], np.finfo(np.float32).tiny)
-        logs = np.log(chances) + self.model.log_shares.take(self.targets)
+        logs = np.log(chances) + np.bincount(self.choosers, self.fork_logs, len(chances))
         logs[self.targets == self.model.filler] = 0
         return logs.reshape(len(self.inputs), -1).sum(axis=1)
 
-    def gradients(self) -> Weights:
+    def gradients(self) -> dict[str, RowGradient]:
         """Back-propagate the negative sum of ``log_probabilities``."""
         weights, attention = self.weights, self.attention
         by_scores = self.chances.copy()
         by_scores[self.answers] -= 1
         by_scores *= self.targets != self.model.filler
-        by_states = (by_scores.T @ weights["output"].T).reshape(self.asking.shape)
+        by_odds = (self.signs * np.expm1(self.fork_logs))[:, None]
+        by_states = by_scores.T @ weights["output"].T
+        by_choices = (by_odds * self.fork_weights)[:, :-1]
+        by_states += sum_by_row(self.choosers, by_choices, len(by_states))
+        by_states = by_states.reshape(self.asking.shape)
 
         by_attended = _project(by_states, weights["value"].T)
         by_affinities = attention * (self.inputs @ by_attended.swapaxes(1, 2))
@@ -180,9 +200,8 @@ class _Pass:
         by_inputs[:, -by_asking.shape[1] :] += by_asking
 
         table, by_both_maps = weights["embedding"], outer_sum(self.asking, by_queries)
-        by_rows = by_inputs.reshape(-1, table.shape[1])
-        return {
-            "embedding": sum_by_row(self.symbols.ravel(), by_rows, len(table)),
+        by_rows, by_forks = by_inputs.reshape(-1, table.shape[1]), by_odds * self.fork_states
+        dense = {
             "position": by_inputs.sum(axis=0),
             "query": by_both_maps @ weights["key"],
             "key": by_both_maps.T @ weights["query"],
@@ -190,6 +209,10 @@ class _Pass:
             "output": (by_scores @ self.states).T,
             "bias": by_scores.sum(axis=1),
         }
+        return {name: RowGradient.whole(values) for name, values in dense.items()} | {
+            "embedding": RowGradient.summed(self.symbols.ravel(), by_rows, len(table)),
+            "fork": RowGradient.summed(self.forks, by_forks, len(weights["fork"])),
+        }
 
 
 def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:

@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.batches import Ragged, keyed_texts, map_texts, rows_as_lists, text_slices
-from farpoint.llm.learning import Adam, Weights, fit
+from farpoint.llm.learning import Weights
 from farpoint.llm.scoring.attention import AttentionModel, ModelShape
+from farpoint.llm.scoring.sparse import RowAdam
 from farpoint.llm.subwords import Subwords
 from farpoint.llm.words import mix
 from farpoint.sources.scratch import materialize
@@ -182,31 +183,39 @@ def _fit_sample(
     lists = drawn.orderBy("draw", "window").limit(settings.start_windows).toArrow()["window"]
     windows = Ragged.of_lists(lists).values.reshape(-1, model.shape.context + 1)
     draws, size = np.random.default_rng(settings.seed), min(_BATCH_WINDOWS, len(windows))
-
-    def gradients(weights: Weights) -> Weights:
-        return model.gradients(weights, draws.choice(windows, size))
-
-    return fit(model.weights, gradients, settings.start_steps if size else 0, rate=0.02)
+    optimizer, steps = RowAdam(model.weights), settings.start_steps if size else 0
+    for step in range(steps):
+        gradients = model.gradients(optimizer.weights, draws.choice(windows, size))
+        optimizer.step(gradients, rate=0.02 * (1 - step / steps))
+    return optimizer.weights
 
 
 def _fit_partitions(
     corpus: TokenizedCorpus, model: AttentionModel, share: float, seed: int
 ) -> Weights:
-    """Train a copy in each task, and average the copies by the number of their steps."""
+    """Train a copy in each task, and average each row's copies by the number of their steps."""
     id_type, start = corpus.id_type, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimizer = Adam(start)
+        optimizer = RowAdam(start)
         for _, windows in _draw_windows(batches, model, share, id_type):
             for first in range(0, len(windows), _BATCH_WINDOWS):
                 batch = windows[first : first + _BATCH_WINDOWS]
                 optimizer.step(model.gradients(optimizer.weights, batch), rate=0.003)
-        flat = np.concatenate([[1.0], *(value.ravel() for value in optimizer.weights.values())])
-        yield _entries(optimizer.steps * flat)
-
-    ends = np.cumsum([1, *(value.size for value in start.values())])
-    (steps,), *sums = np.split(_sum_over_tasks(_keyed(corpus, seed), train, ends[-1]), ends[:-1])
-    return {
-        name: (total / steps).reshape(value.shape).astype(value.dtype) if steps else value
-        for (name, value), total in zip(start.items(), sums)
-    }
+        tables = (
+            steps[:, None] * np.column_stack([np.ones(len(steps)), optimizer.weights[name]])
+            for name, steps in optimizer.steps.items()
+        )
+        yield _entries(np.concatenate([table.ravel() for table in tables]))
+
+    ends = np.cumsum([len(value) + value.size for value in start.values()])
+    sums = np.split(_sum_over_tasks(_keyed(corpus, seed), train, ends[-1]), ends[:-1])
+    return {name: _averaged(value, total) for (name, value), total in zip(start.items(), sums)}
+
+
+def _averaged(start: np.ndarray, sums: np.ndarray) -> np.ndarray:
+    """Each row's mean from its steps and weighted sums; without steps it stays at ``start``."""
+    rows = np.column_stack([start])
+    steps, totals = np.hsplit(sums.reshape(len(rows), 1 + rows.shape[1]), [1])
+    means = np.where(steps > 0, totals / np.maximum(steps, 1), rows)
+    return means.reshape(start.shape).astype(start.dtype)

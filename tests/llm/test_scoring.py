@@ -45,7 +45,10 @@ def one_token_at_a_time(model, text):
         attention = np.exp(inputs @ weights["key"] @ (inputs[-1] @ weights["query"]))
         state = inputs[-1] + attention / attention.sum() @ inputs @ weights["value"]
         odds = np.exp(state @ weights["output"] + weights["bias"])
-        total += math.log(odds[model.classes[token]] / odds.sum()) + float(model.log_shares[token])
+        total += math.log(odds[model.classes[token]] / odds.sum())
+        for fork, side in (divmod(turn, 2) for turn in model.paths.row(token)):
+            odds = 1, math.exp(weights["fork"][fork] @ [*state, 1])
+            total += math.log(odds[side] / sum(odds))
     return total / math.log(10)
 
 
@@ -65,7 +68,10 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
 def test_gradients_equal_finite_differences(model):
     text, draws = [2, 5, 0, 0, 6, 1, 3, 2, 2, 4], np.random.default_rng(1)
     ids, starts = model.lay_out(Ragged.of_lengths(np.array(text), [len(text)]))
-    for name, gradient in model.gradients(model.weights, model.cut(ids, starts.values)).items():
+    gradients = model.gradients(model.weights, model.cut(ids, starts.values))
+    for name, table in model.weights.items():
+        gradient = np.zeros_like(table)
+        gradient[gradients[name].rows] = gradients[name].values
         step = 1e-6 * draws.normal(size=gradient.shape)
         moved = (model.weights | {name: model.weights[name] + sign * step} for sign in (-1, 1))
         before, after = (log10_probabilities(replace(model, weights=w), [text])[0] for w in moved)
@@ -87,6 +93,24 @@ def test_the_trained_model_prefers_held_out_text_in_the_right_order(spark, setti
     assert scores[0] > 0.5 * 900 * math.log10(1 / 12) > scores[-1]
 
 
+def test_an_untrained_model_gives_each_subword_its_share_and_its_own_embedding():
+    counts = np.arange(3_000) % 50
+    model = AttentionModel.from_counts(counts, np.arange(3_000) % 2, ModelShape())
+    assert len(set(model.symbols)) == 3_001
+    found = 10 ** log10_probabilities(model, [[token] for token in range(3_000)])
+    assert found == pytest.approx((counts + 0.1) / (counts + 0.1).sum(), 1e-4)
+
+
+def test_the_context_decides_between_subwords_of_one_class(spark):
+    chance, phrases = random.Random(0), [" red fox", " blue bird"]
+    texts = ["".join(chance.choices(phrases, k=100)) for _ in range(20)]
+    held_out = [(-1, " red fox blue bird" * 20), (-2, " red bird blue fox" * 20)]
+    corpus = tokenize_corpus(documents(spark, [*enumerate(texts), *held_out]), F.col("doc_id") >= 0)
+    corpus = replace(corpus, forms=np.zeros_like(corpus.forms))
+    scores = keyed(score_documents(corpus, train_model(corpus, ModelShape(classes=1))), "score")
+    assert scores[-1] > scores[-2] + 20
+
+
 def test_every_training_subword_is_learned_from_once(spark, monkeypatch):
     learned = spark.sparkContext.accumulator(0)
 
