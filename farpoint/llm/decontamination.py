@@ -36,37 +36,51 @@ _FILTER_BITS = 24
 _STEP_VALUES = 2**20
 
 
+def _positions(masks: tuple[str, ...]) -> list[list[int]]:
+    return [[i for i, sign in enumerate(mask) if sign == "#"] for mask in masks]
+
+
 @dataclass(frozen=True)
 class SeedSettings:
     """What counts as an overlap, and how it is found.
 
     Attributes:
         window: an overlap holds this many consecutive words of a document and of an item.
-        substitutions: how many of those words may differ.
+        substitutions: how many of those words may differ. A shorter item counts as a whole, with
+            substitutions in proportion to its length, rounded down.
         masks: the seeds. They are checked to hit every such window, so none is missed.
         shard_bytes: benchmark text that is indexed and broadcast at once. A larger benchmark is
             cut into shards, each of which takes one pass over the documents.
+        min_words: an item shorter than both this and the window is too generic to count.
+        short_masks: the seeds of items shorter than the window, checked for each of their lengths.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###-#-###", "###-#----###")
     shard_bytes: int = 8 * 2**20
+    min_words: int = 7
+    short_masks: tuple[str, ...] = ("##-##",)
 
     def __post_init__(self) -> None:
-        placements = [
-            {start + position for position in positions}
-            for positions in self.positions
-            for start in range(self.window - positions[-1])
-        ]
-        for changed in combinations(range(self.window), self.substitutions):
-            if not any(placement.isdisjoint(changed) for placement in placements):
-                raise ValueError(f"no mask hits a window with substitutions at {changed}")
+        for size in (self.window, *range(self.min_words, self.window)):
+            placements = [
+                {start + position for position in positions}
+                for positions in _positions(self.masks if size == self.window else self.short_masks)
+                for start in range(size - positions[-1])
+            ]
+            for changed in combinations(range(size), self.allowed(size)):
+                if not any(placement.isdisjoint(changed) for placement in placements):
+                    raise ValueError(f"no mask hits {size} words with substitutions at {changed}")
+
+    def allowed(self, item_sizes: np.ndarray | int) -> np.ndarray:
+        """How many words of a window may differ, for items of these lengths."""
+        return np.minimum(item_sizes, self.window) * self.substitutions // self.window
 
     @property
     def positions(self) -> list[list[int]]:
-        """For each mask, the positions that it hashes."""
-        return [[i for i, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
+        """For each of ``masks`` and then of ``short_masks``, the positions that it hashes."""
+        return _positions((*self.masks, *self.short_masks))
 
 
 def find_overlaps(
@@ -79,9 +93,10 @@ def find_overlaps(
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the document's words from ``start`` to before
     ``end``, and how many of them are ``matched``. Words are runs of letters and digits in either
-    case. An item shorter than the window must occur whole and unchanged; one shorter than every
-    mask is too generic to count, as are null and empty texts. Of items with equal texts the one
-    with the smallest id is named. Null and repeated ids pass through; other columns are ignored.
+    case. An item shorter than the window must occur whole, but for its share of substitutions; one
+    under ``min_words`` is too generic to count, as are null and empty texts. Of items with equal
+    texts the one with the smallest id is named. Null and repeated ids pass through; other columns
+    are ignored.
     """
     texts = keyed_texts(docs)
     items = benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id"))
@@ -141,6 +156,25 @@ def _overlaps_with(texts: DataFrame, items: DataFrame, settings: SeedSettings) -
     return overlaps
 
 
+def _seeds(
+    words: Ragged, positions: list[int], wanted: np.ndarray | bool = True
+) -> tuple[np.ndarray, np.ndarray]:
+    """One mask's seeds within the ``wanted`` texts, and where in ``words`` each starts."""
+    starts = ranges(words.offsets[:-1], np.maximum(words.lengths - positions[-1], 0) * wanted)
+    return hash_windows(words.values, positions)[starts], starts
+
+
+def _item_seeds(words: Ragged, settings: SeedSettings) -> list[np.ndarray]:
+    """Seeds, starts and mask numbers, from the masks that suit the length of each item."""
+    is_long, entries = words.lengths >= settings.window, []
+    is_short = ~is_long & (words.lengths >= settings.min_words)
+    for mask, positions in enumerate(settings.positions):
+        wanted = is_long if mask < len(settings.masks) else is_short
+        seeds, starts = _seeds(words, positions, wanted)
+        entries.append((seeds, starts, np.full(len(seeds), mask, np.int16)))
+    return [np.concatenate(column) for column in zip(*entries)]
+
+
 @dataclass(frozen=True)
 class _SeedIndex:
     """The words of some items, and their sorted seeds with the item and position of each."""
@@ -152,35 +186,33 @@ class _SeedIndex:
     seed_items: np.ndarray
     seed_positions: np.ndarray
     is_seed_prefix: np.ndarray
+    used_masks: list[list[int]]
 
     @classmethod
     def build(cls, items: pa.Table, settings: SeedSettings) -> _SeedIndex:
-        words, entries = plain_words(items["text"].combine_chunks()), []
-        for positions in settings.positions:
-            counts = np.maximum(words.lengths - positions[-1], 0)
-            starts = ranges(words.offsets[:-1], counts)
-            entries.append((hash_windows(words.values, positions)[starts], starts))
-        seeds, starts = (np.concatenate(column) for column in zip(*entries))
+        words = plain_words(items["text"].combine_chunks())
+        seeds, starts, masks = _item_seeds(words, settings)
+        used = [settings.positions[mask] for mask in np.unique(masks)]
         order = np.argsort(seeds)
         seeds, starts = seeds[order], starts[order]
         owners = words.owners[starts]
         is_prefix = np.zeros(2**_FILTER_BITS, bool)
         is_prefix[seeds >> (64 - _FILTER_BITS)] = True
         ids = items["item_id"].combine_chunks()
-        return cls(ids, *words, seeds, owners, starts - words.offsets[owners], is_prefix)
+        return cls(ids, *words, seeds, owners, starts - words.offsets[owners], is_prefix, used)
 
     def overlaps(self, words: Ragged, settings: SeedSettings) -> np.ndarray:
         """Five rows: text number, item number, start, end and matched words of each overlap."""
         alignments = np.empty((3, 0), np.int64)
-        for hits in self._hits(words, settings):
+        for hits in self._hits(words):
             alignments = np.unique(np.hstack([alignments, hits]), axis=1)
         parts = bounded_slices(np.diff(self.offsets)[alignments[1]], _STEP_VALUES)
         verified = (self._verify(words, *alignments[:, part], settings) for part in parts)
         return np.hstack([np.empty((5, 0), np.int64), *verified])
 
-    def _hits(self, words: Ragged, settings: SeedSettings) -> Iterator[np.ndarray]:
+    def _hits(self, words: Ragged) -> Iterator[np.ndarray]:
         """For equal seeds: the text, the item, and where in ``words`` the item would begin."""
-        for positions in settings.positions:
+        for positions in self.used_masks:
             seeds = hash_windows(words.values, positions)
             prefixes = (seeds >> (64 - _FILTER_BITS)).view(np.int64)
             starts = np.flatnonzero(self.is_seed_prefix[prefixes])
@@ -211,7 +243,7 @@ class _SeedIndex:
         ends = starts + np.minimum(item_sizes, settings.window)[owners]
         fits = ends <= laid.offsets[owners + 1]
         starts, ends = starts[fits], ends[fits]
-        allowed = np.where(item_sizes >= settings.window, settings.substitutions, 0)
+        allowed = settings.allowed(item_sizes)
         changed = np.concatenate([[0], np.cumsum(~is_equal)])
         qualifies = changed[ends] - changed[starts] <= allowed[owners[starts]]
         reach = np.zeros(len(at), np.int64)

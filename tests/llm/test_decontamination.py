@@ -57,14 +57,32 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
     assert keyed(report, "contaminated") == {key: len(at) == 2 for key, at in enumerate(changes)}
 
 
+@pytest.mark.parametrize("settings", [SeedSettings(), SeedSettings(shard_bytes=500)])
+def test_short_items_are_caught_with_any_one_substitution_and_no_two(spark, settings):
+    items = {size: [f"item{size}word{n}" for n in range(size)] for size in range(6, 13)}
+    cases = [(size, at) for size in items for k in range(3) for at in combinations(range(size), k)]
+    # Quotes with words corrupted on purpose, made up for the test.
+    texts = [["x" if n in at else word for n, word in enumerate(items[size])] for size, at in cases]
+    found = find_overlaps(
+        documents(spark, [(key, f"before {' '.join(text)}") for key, text in enumerate(texts)]),
+        benchmark(spark, [(size, " ".join(item)) for size, item in items.items()]),
+        settings,
+    )
+    assert tuples(found.select("doc_id", "item_id", "matched")) == [
+        (key, n, n - len(at)) for key, (n, at) in enumerate(cases) if n >= 7 and len(at) < 2
+    ]
+
+
 def test_odd_documents_and_items(spark):
     quote, short = " ".join(ITEM), "one two three four five six seven eight"
     items = [
         (9, quote), (8, quote), (8, quote), (7, f"{quote}!"), (6, None), (5, ""), (4, "yes no")
     ]
     items = benchmark(spark, [*items, (None, short)])
-    clean = [(1, None), (2, ""), (3, "yes no"), (4, short.replace("one", "1")), (None, "fine")]
+    clean = [(1, None), (2, ""), (3, "yes no"), (4, short.replace("one two", "1 2"))]
+    clean += [(None, "fine")]
     dirty = [(5, f"{prose(200_000, 0)} {quote}"), (6, short), (6, short), (None, quote), (3, quote)]
+    dirty += [(7, short.replace("one", "1"))]
     docs = documents(spark, clean + dirty)
 
     assert tuples(drop_contaminated(docs, items)) == tuples(documents(spark, clean))
@@ -85,3 +103,5 @@ def test_empty_tables(spark):
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="no mask hits"):
         SeedSettings(masks=("#######",))
+    with pytest.raises(ValueError, match="no mask hits 7 words"):
+        SeedSettings(short_masks=("####",))
