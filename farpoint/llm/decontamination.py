@@ -6,10 +6,8 @@ substitution under a ``-`` does not break the hit (Ma, Tromp and Li, 2002).
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -29,10 +27,12 @@ from farpoint.llm.batches import (
 )
 from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.words import hash_windows, plain_words
-from farpoint.sources.scratch import materialize
+from farpoint.operators.salting import salted_lookup
+from farpoint.sources.scratch import materialize, release
 
 _OVERLAP = "doc_id long, text_hash long, item_id long, start long, end long, matched long"
 _FILTER_BITS = 24
+_SLOT_BITS = 22
 _STEP_VALUES = 2**20
 
 
@@ -49,8 +49,8 @@ class SeedSettings:
         substitutions: how many of those words may differ. A shorter item counts as a whole, with
             substitutions in proportion to its length, rounded down.
         masks: the seeds. They are checked to hit every such window, so none is missed.
-        shard_bytes: benchmark text that is indexed and broadcast at once. A larger benchmark is
-            cut into shards, each of which takes one pass over the documents.
+        shard_bytes: most benchmark text that is indexed and broadcast in one piece. A larger
+            benchmark stays in the tasks, and its seeds are joined to the documents' by a shuffle.
         min_words: an item shorter than both this and the window is too generic to count.
         short_masks: the seeds of items shorter than the window, checked for each of their lengths.
     """
@@ -88,8 +88,8 @@ def find_overlaps(
 ) -> DataFrame:
     """Every overlap of a ``doc_id, text`` row with an ``item_id, text`` row of the benchmark.
 
-    The benchmark's seeds are joined to those of each document where the document lies, so the
-    corpus is never shuffled and no passage is hot. Each hit is verified along its alignment.
+    A small benchmark's seeds meet those of each document where the document lies, so the corpus is
+    not shuffled. A large one takes a salted join. Each hit is verified along its alignment.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the document's words from ``start`` to before
     ``end``, and how many of them are ``matched``. Words are runs of letters and digits in either
@@ -100,12 +100,10 @@ def find_overlaps(
     """
     texts = keyed_texts(docs)
     items = benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id"))
-    items = materialize(items, "benchmark")
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "benchmark")
     size = items.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = max(1, math.ceil(size / settings.shard_bytes))
-    shard_of = F.pmod(F.xxhash64("text"), F.lit(shards))
-    found = (_overlaps_with(texts, items.where(shard_of == n), settings) for n in range(shards))
-    return reduce(DataFrame.union, found)
+    search = _overlaps_by_broadcast if size <= settings.shard_bytes else _overlaps_by_join
+    return search(texts, items, settings)
 
 
 def contamination_report(
@@ -140,8 +138,8 @@ def drop_contaminated(
     return filter_by_keys(docs, document_key(), keys.distinct(), "anti")
 
 
-def _overlaps_with(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
-    """The stored overlaps with one shard of the benchmark."""
+def _overlaps_by_broadcast(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
+    """The stored overlaps with a benchmark that every task can hold."""
     index = _SeedIndex.build(items.toArrow(), settings)
     shared = texts.sparkSession.sparkContext.broadcast(vars(index))
 
@@ -156,6 +154,77 @@ def _overlaps_with(texts: DataFrame, items: DataFrame, settings: SeedSettings) -
     return overlaps
 
 
+def _overlaps_by_join(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
+    """The stored overlaps with a benchmark of any size."""
+
+    def verify(batch: pa.RecordBatch) -> list:
+        words, item_words = plain_words(batch["text"]), plain_words(batch["item_text"])
+        shifts = Ragged.of_lists(batch["shifts"])
+        alignments = np.stack([shifts.owners, shifts.owners, shifts.values])
+        alignments[2] += words.offsets[alignments[0]]
+        rows, _, *extent = _verify_in_steps(words, item_words, alignments, settings)
+        return [*(batch[name].take(rows) for name in ("doc_id", "text_hash", "item_id")), *extent]
+
+    texts = texts.withColumn("doc", F.xxhash64("doc_id", "text_hash"))
+    candidates = _candidates(texts, items, settings)
+    pairs = texts.join(candidates.hint("merge"), "doc")
+    pairs = salted_lookup(pairs, items.withColumnRenamed("text", "item_text"), "item", "doc")
+    overlaps = materialize(map_texts(pairs, verify, _OVERLAP), "overlaps")
+    release(candidates)
+    return overlaps
+
+
+def _candidates(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
+    """Each ``doc`` and ``item`` with equal seeds, and the ``shifts`` at which the item would begin.
+
+    A Bloom filter of fixed size keeps most seeds that no item has out of the shuffle.
+    """
+
+    def of_items(batch: pa.RecordBatch) -> list:
+        words = plain_words(batch["text"])
+        seeds, starts, masks = _item_seeds(words, settings)
+        return [*_seed_columns(batch["item"], words, seeds, starts), masks, *_filter_bits(seeds)]
+
+    schema = "item long, seed long, item_at long, mask short, slot int, bits long"
+    item_seeds = materialize(map_texts(items, of_items, schema), "seeds")
+    used = [settings.positions[mask] for (mask,) in item_seeds.select("mask").distinct().collect()]
+    filled = item_seeds.groupBy("slot").agg(F.bit_or("bits")).toArrow()
+    bloom = np.zeros(2**_SLOT_BITS, np.int64)
+    bloom[filled[0].to_numpy()] = filled[1].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(bloom)
+
+    def of_documents(batch: pa.RecordBatch) -> list:
+        words, kept = plain_words(batch["text"]), [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+        for positions in used:
+            seeds, starts = _seeds(words, positions)
+            slots, bits = _filter_bits(seeds)
+            passes = (shared.value[slots] & bits) == bits
+            kept.append((seeds[passes], starts[passes]))
+        return _seed_columns(batch["doc"], words, *map(np.concatenate, zip(*kept)))
+
+    doc_seeds = map_texts(texts, of_documents, "doc long, seed long, doc_at long")
+    doc_seeds = materialize(doc_seeds, "seeds")
+    hits = salted_lookup(doc_seeds, item_seeds.select("seed", "item", "item_at"), "seed", "doc")
+    shifts = F.collect_set(F.col("doc_at") - F.col("item_at")).alias("shifts")
+    pairs = materialize(hits.dropna(subset="item").groupBy("doc", "item").agg(shifts), "candidates")
+    shared.destroy()
+    release(item_seeds)
+    release(doc_seeds)
+    return pairs
+
+
+def _seed_columns(keys: pa.Array, words: Ragged, seeds: np.ndarray, starts: np.ndarray) -> list:
+    """For each seed: the key of its text, the seed as a long, and its position in the text."""
+    rows = words.owners[starts]
+    return [keys.take(rows), seeds.view(np.int64), starts - words.offsets[rows]]
+
+
+def _filter_bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each seed's slot in the Bloom filter, and the up to three bits that it sets there."""
+    first, second, third = (np.uint64(1) << ((seeds >> shift) & 63) for shift in (24, 30, 36))
+    return (seeds >> (64 - _SLOT_BITS)).astype(np.int32), (first | second | third).view(np.int64)
+
+
 def _seeds(
     words: Ragged, positions: list[int], wanted: np.ndarray | bool = True
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -206,9 +275,7 @@ class _SeedIndex:
         alignments = np.empty((3, 0), np.int64)
         for hits in self._hits(words):
             alignments = np.unique(np.hstack([alignments, hits]), axis=1)
-        parts = bounded_slices(np.diff(self.offsets)[alignments[1]], _STEP_VALUES)
-        verified = (self._verify(words, *alignments[:, part], settings) for part in parts)
-        return np.hstack([np.empty((5, 0), np.int64), *verified])
+        return _verify_in_steps(words, Ragged(self.words, self.offsets), alignments, settings)
 
     def _hits(self, words: Ragged) -> Iterator[np.ndarray]:
         """For equal seeds: the text, the item, and where in ``words`` the item would begin."""
@@ -223,35 +290,45 @@ class _SeedIndex:
                 texts = np.searchsorted(words.offsets, at, "right") - 1
                 yield np.stack([texts, self.seed_items[entries], at - self.seed_positions[entries]])
 
-    def _verify(
-        self,
-        words: Ragged,
-        texts: np.ndarray,
-        items: np.ndarray,
-        shifts: np.ndarray,
-        settings: SeedSettings,
-    ) -> np.ndarray:
-        """Lay each item along its text, and measure the equal words in windows that qualify."""
-        item_sizes = np.diff(self.offsets)[items]
-        firsts = np.maximum(shifts, words.offsets[texts])
-        sizes = np.minimum(shifts + item_sizes, words.offsets[texts + 1]) - firsts
-        laid = Ragged.of_lengths(ranges(firsts, sizes), sizes)
-        at, owners = laid.values, laid.owners
-        is_equal = words.values[at] == self.words[at + (self.offsets[items] - shifts)[owners]]
-
-        starts = np.arange(len(at))
-        ends = starts + np.minimum(item_sizes, settings.window)[owners]
-        fits = ends <= laid.offsets[owners + 1]
-        starts, ends = starts[fits], ends[fits]
-        allowed = settings.allowed(item_sizes)
-        changed = np.concatenate([[0], np.cumsum(~is_equal)])
-        qualifies = changed[ends] - changed[starts] <= allowed[owners[starts]]
-        reach = np.zeros(len(at), np.int64)
-        reach[starts[qualifies]] = ends[qualifies]
-        matched = np.flatnonzero(is_equal & (np.maximum.accumulate(reach) > np.arange(len(at))))
-
-        runs = run_starts(owners[matched])
-        counts, found = np.diff(runs, append=len(matched)), owners[matched[runs]]
-        origins = words.offsets[texts[found]]
-        extent = at[matched[runs]] - origins, at[matched[runs + counts - 1]] + 1 - origins
-        return np.stack([texts[found], items[found], *extent, counts])
+
+def _verify_in_steps(
+    words: Ragged, item_words: Ragged, alignments: np.ndarray, settings: SeedSettings
+) -> np.ndarray:
+    parts = bounded_slices(item_words.lengths[alignments[1]], _STEP_VALUES)
+    verified = (_verify(words, item_words, *alignments[:, part], settings) for part in parts)
+    return np.hstack([np.empty((5, 0), np.int64), *verified])
+
+
+def _verify(
+    words: Ragged,
+    item_words: Ragged,
+    texts: np.ndarray,
+    items: np.ndarray,
+    shifts: np.ndarray,
+    settings: SeedSettings,
+) -> np.ndarray:
+    """Lay each item along its text, and measure the equal words in windows that qualify."""
+    item_sizes = item_words.lengths[items]
+    firsts = np.maximum(shifts, words.offsets[texts])
+    sizes = np.minimum(shifts + item_sizes, words.offsets[texts + 1]) - firsts
+    laid = Ragged.of_lengths(ranges(firsts, sizes), sizes)
+    at, owners = laid.values, laid.owners
+    in_items = at + (item_words.offsets[items] - shifts)[owners]
+    is_equal = words.values[at] == item_words.values[in_items]
+
+    starts = np.arange(len(at))
+    ends = starts + np.minimum(item_sizes, settings.window)[owners]
+    fits = ends <= laid.offsets[owners + 1]
+    starts, ends = starts[fits], ends[fits]
+    allowed = settings.allowed(item_sizes)
+    changed = np.concatenate([[0], np.cumsum(~is_equal)])
+    qualifies = changed[ends] - changed[starts] <= allowed[owners[starts]]
+    reach = np.zeros(len(at), np.int64)
+    reach[starts[qualifies]] = ends[qualifies]
+    matched = np.flatnonzero(is_equal & (np.maximum.accumulate(reach) > np.arange(len(at))))
+
+    runs = run_starts(owners[matched])
+    counts, found = np.diff(runs, append=len(matched)), owners[matched[runs]]
+    origins = words.offsets[texts[found]]
+    extent = at[matched[runs]] - origins, at[matched[runs + counts - 1]] + 1 - origins
+    return np.stack([texts[found], items[found], *extent, counts])

@@ -94,6 +94,23 @@ def test_odd_documents_and_items(spark):
     ]
 
 
+def test_a_large_benchmark_is_never_collected(spark, monkeypatch):
+    quote, large = " ".join(ITEM), SeedSettings(shard_bytes=0)
+    items = benchmark(spark, [(1, quote), (None, f"{quote} more"), (3, None), (4, prose(30, 0))])
+    rows = [*((key, f"{key} {quote}") for key in range(200)), (7, None), *[(None, quote)] * 2]
+    docs = documents(spark, [*rows, (8, prose(30, 0)), (9, "")])
+    expected, to_arrow = tuples(find_overlaps(docs, items)), type(docs).toArrow
+
+    def without_texts(table):
+        assert "text" not in table.columns
+        return to_arrow(table)
+
+    monkeypatch.setattr(type(docs), "toArrow", without_texts)
+    assert tuples(find_overlaps(docs, items, SeedSettings(shard_bytes=100))) == expected
+    assert len(expected) > 400
+    assert find_overlaps(docs, benchmark(spark, [(1, "yes no")]), large).count() == 0
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [(1, "a")])).count() == 0
     docs = documents(spark, [(1, prose(30, 0))])
