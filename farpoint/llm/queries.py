@@ -15,6 +15,7 @@ from farpoint.llm import language, packing, secret_scan
 from farpoint.llm.batches import use_small_batches
 from farpoint.llm.decontamination import contamination_report
 from farpoint.llm.license_scan import scan_licenses
+from farpoint.llm.mixing import cycling_weights, plan_mix
 from farpoint.llm.near_duplicates import find_near_duplicates
 from farpoint.llm.odd_sketch import MinHashSettings
 from farpoint.llm.pii.examples import compose_examples
@@ -102,6 +103,13 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's own size takes, if sources weigh 5, 2 and 1 in turn."""
+    docs = read_table(spark, sf_dir, "documents")
+    plan = plan_mix(spread(docs), cycling_weights(docs, (5, 2, 1)))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     use_small_batches(spark)
     return spread(read_table(spark, sf_dir, "documents"))
