@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farpoint.functions import scores
 from farpoint.functions.distances import Metric
+from farpoint.operators.membership import without_keys
 from farpoint.operators.skew import lookup_join
 
 
@@ -40,13 +41,16 @@ def classify(
     """
     threshold = scores.sigma_threshold(F.col("ia"), sigmas)
     thresholds = scored.groupBy(*by).agg(threshold.alias("threshold"))
-    if by:
-        compared = lookup_join(scored.drop("threshold"), thresholds, by)
-    else:
-        compared = scored.withColumn("threshold", F.lit(thresholds.first()[0]).cast("double"))
-    return compared.withColumn(
-        "classification", scores.classification(F.col("ia"), F.col("threshold"), anomaly_label)
-    )
+    if not by:
+        return classify_at(scored, thresholds.first()[0], anomaly_label)
+    return _compared(lookup_join(scored.drop("threshold"), thresholds, by), anomaly_label)
+
+
+def classify_at(
+    scored: DataFrame, threshold: float | None, anomaly_label: str = scores.ANOMALY
+) -> DataFrame:
+    """``classify`` by a threshold that is already known."""
+    return _compared(scored.withColumn("threshold", F.lit(threshold).cast("double")), anomaly_label)
 
 
 def apply_refined_scores(local: DataFrame, refined: DataFrame) -> DataFrame:
@@ -60,7 +64,15 @@ def apply_refined_scores(local: DataFrame, refined: DataFrame) -> DataFrame:
     return local.join(patches, "id", "left").withColumns(patched).drop("_patch")
 
 
-def upsert(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """``stored`` with the rows of ``changes`` put in by id. Doing it twice changes nothing more."""
-    kept = stored.join(changes.select("id"), "id", "left_anti")
+def upsert(stored: DataFrame, changes: DataFrame, id_bytes: int | None = None) -> DataFrame:
+    """``stored`` with the rows of ``changes`` put in by id. Doing it twice changes nothing more.
+
+    The other rows are not shuffled; ``id_bytes`` is the ``size`` that ``without_keys`` takes.
+    """
+    kept = without_keys(stored, changes.select("id"), id_bytes)
     return kept.unionByName(changes, allowMissingColumns=True)
+
+
+def _compared(scored: DataFrame, anomaly_label: str) -> DataFrame:
+    verdict = scores.classification(F.col("ia"), F.col("threshold"), anomaly_label)
+    return scored.withColumn("classification", verdict)

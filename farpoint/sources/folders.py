@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterable
 from contextlib import closing
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -26,8 +29,32 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(location))
 
 
+def list_files(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The size of every file below a folder, by its path from there."""
+    files, location = hadoop_path(spark, folder)
+    return _sizes(files, files.listStatus(location)) if files.exists(location) else {}
+
+
+def data_file_sizes(spark: SparkSession, pattern: str) -> list[int]:
+    """The sizes of the files that Spark reads for a file, a folder or a pattern of them."""
+    files, location = hadoop_path(spark, pattern)
+    sizes = _sizes(files, files.globStatus(location) or [])
+    return [size for name, size in sizes.items() if is_data(name)]
+
+
+def is_data(name: str) -> bool:
+    """Whether a file holds rows, rather than being a marker, a checksum or notes."""
+    return not name.rpartition("/")[2].startswith(("_", "."))
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a single file."""
+    files, location = hadoop_path(spark, path)
+    return files.exists(location) and files.getFileStatus(location).isFile()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that does not exist yet."""
+    """Rename a file or folder to a path that does not exist yet."""
     files, destination = hadoop_path(spark, target)
     files.mkdirs(destination.getParent())
     if files.exists(destination) or not files.rename(hadoop_path(spark, source)[1], destination):
@@ -59,3 +86,28 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return None
     with closing(files.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
+
+
+def read_record(spark: SparkSession, path: str) -> dict | None:
+    """The JSON object in a small file; ``None`` if there is none, and empty if it is torn."""
+    try:
+        text = read_text(spark, path)
+        return None if text is None else json.loads(text)
+    except json.JSONDecodeError:
+        return {}
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() != "ChecksumException":
+            raise
+        return {}
+
+
+def _sizes(files: JavaObject, entries: Iterable[JavaObject], prefix: str = "") -> dict[str, int]:
+    sizes = {}
+    for entry in entries:
+        location = entry.getPath()
+        name = prefix + location.getName()
+        if entry.isDirectory():
+            sizes |= _sizes(files, files.listStatus(location), f"{name}/")
+        else:
+            sizes[name] = entry.getLen()
+    return sizes

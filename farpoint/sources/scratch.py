@@ -15,13 +15,15 @@ from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from farpoint.sources.folders import hadoop_path
+from farpoint.sources.tables import write_measured
 
 _open_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _own_folders: dict[str, str] = {}
 _stored_at: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -35,6 +37,22 @@ def materialize(table: DataFrame, name: str) -> DataFrame:
     return _store(table, scratch_path(table.sparkSession, name))
 
 
+def materialize_measured(
+    table: DataFrame, name: str, **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """``materialize``, with the table's number of ``rows`` and some aggregates from that pass."""
+    path = scratch_path(table.sparkSession, name)
+    measures = write_measured(table, path, **aggregates)
+    stored = _scan(table, path)
+    _row_counts[stored] = measures["rows"]
+    return stored, measures
+
+
+def row_count(table: DataFrame) -> int:
+    """``count``, which is free for a table that ``materialize_measured`` returned."""
+    return _row_counts[table] if table in _row_counts else table.count()
+
+
 def materialize_job(spark: SparkSession, job: Callable[[], DataFrame], name: str) -> DataFrame:
     """``materialize`` the result of ``job``, and remove the scratch tables that led to it."""
     path = scratch_path(spark, name)
@@ -63,6 +81,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def _store(table: DataFrame, path: str) -> DataFrame:
     table.write.parquet(path)
+    return _scan(table, path)
+
+
+def _scan(table: DataFrame, path: str) -> DataFrame:
     stored = table.sparkSession.read.schema(table.schema).parquet(path)
     _stored_at[stored] = path
     return stored

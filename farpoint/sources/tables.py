@@ -1,16 +1,39 @@
-"""Parquet tables that lie side by side in one folder."""
+"""Reading and writing Parquet tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farpoint.limits import Limits
 
 
+def table_path(folder: str, name: str) -> str:
+    """Where a table lies among the others of its folder."""
+    return f"{folder}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
+
+
+def read_parts(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """The rows of some Parquet folders together; no rows without any folder."""
+    if paths:
+        return spark.read.schema(schema).parquet(*paths)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls)
+
+
+def write_measured(table: DataFrame, path: str, **aggregates: Column) -> dict:
+    """Write a new Parquet table, taking its number of ``rows`` and some aggregates on the way."""
+    observation, named = Observation(), {"rows": F.count("*"), **aggregates}
+    table.observe(observation, *(named[name].alias(name) for name in named)).write.parquet(path)
+    return observation.get
 
 
 def spread(scan: DataFrame) -> DataFrame:

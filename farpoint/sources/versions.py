@@ -5,10 +5,10 @@ from __future__ import annotations
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farpoint.sources.folders import hadoop_path, is_complete, list_names, marking_writer
+from farpoint.sources.tables import read_parts
 
 Version = tuple[int, ...]
 
@@ -70,7 +70,4 @@ class VersionedTable:
         ]
 
     def _read(self, paths: list[str]) -> DataFrame:
-        if paths:
-            return self.spark.read.schema(self.schema).parquet(*paths)
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-        return self.spark.range(0).select(*nulls)
+        return read_parts(self.spark, paths, self.schema)
