@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 from functools import reduce
 
@@ -39,6 +39,7 @@ class Metric:
             it is known. Only ``pairwise_distances`` needs it.
         monotone: true if moving one coordinate away from the other vector never shortens the
             distance. A search can then skip far regions; otherwise it compares every pair.
+        triangle: true if no detour is ever shorter, which lets a search skip more wide vectors.
         screen: a cheap estimate from queries, targets and radii that spares most calls of
             ``arrays``; it returns ``None`` for vectors that it cannot handle.
         band: gives a vector column a key such that vectors with one key are at distance 0, and
@@ -54,6 +55,7 @@ class Metric:
     screen: Callable[[np.ndarray, np.ndarray, np.ndarray], screens.Estimates | None] | None = None
     band: Callable[[Column], Column] | None = None
     score_decimals: int | None = None
+    triangle: bool = False
 
 
 def add_in_order(terms: np.ndarray) -> np.ndarray:
@@ -99,12 +101,14 @@ MANHATTAN = Metric(
     column=lambda a, b, width: _fold_gaps(a, b, width, lambda total, gap: total + gap),
     monotone=True,
     screen=screens.on_grid,
+    triangle=True,
 )
 CHEBYSHEV = Metric(
     "chebyshev",
     arrays=lambda a, b: _gaps(a, b).max(axis=0),
     column=lambda a, b, width: _fold_gaps(a, b, width, lambda most, gap: F.greatest(most, gap)),
     monotone=True,
+    triangle=True,
 )
 EUCLIDEAN = Metric(
     "euclidean",
@@ -112,9 +116,10 @@ EUCLIDEAN = Metric(
     column=lambda a, b, width: round_half_up(_euclidean_column(a, b, width), DECIMALS),
     monotone=True,
     screen=screens.by_dot_product,
+    triangle=True,
 )
-EUCLIDEAN_RAW = Metric(
-    "euclidean_raw", _euclidean, _euclidean_column, monotone=True, screen=screens.by_dot_product
+EUCLIDEAN_RAW = replace(
+    EUCLIDEAN, name="euclidean_raw", arrays=_euclidean, column=_euclidean_column
 )
 
 METRICS = {metric.name: metric for metric in (MANHATTAN, EUCLIDEAN, CHEBYSHEV, EUCLIDEAN_RAW)}

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import Metric
+from farpoint.operators.membership import likely_matches
 from farpoint.operators.neighbors import Search, prepared_lookup
 from farpoint.operators.projection import without
-from farpoint.operators.skew import lookup_join
+from farpoint.operators.skew import KEY, group_key, join_side_table, side_table
 
 
 def assign_cells(
@@ -27,17 +28,33 @@ def cell_assigner(
     pivots: DataFrame, metric: Metric, by: Sequence[str] = ()
 ) -> Callable[[DataFrame], DataFrame]:
     """``assign_cells`` as a function of the points, for several tables with the same pivots."""
-    # Of equal pivots only the greatest can win, so a mass of copies costs one comparison.
-    distinct = pivots.groupBy(*by, "features").agg(F.max("pivot_id").alias("id"))
-    nearest = prepared_lookup(distinct, Search(1, metric, with_ids=True, settle_ties=True), by)
     cell = {"pivot_id": F.get("neighbor_ids", 0), "pivot_distance": F.get("distances", 0)}
-    return lambda points: without(nearest(points).withColumns(cell), "neighbor_ids", "distances")
+    return _cell_setter(cell, pivots, metric, by)
+
+
+def offer_pivots(members: DataFrame, pivots: DataFrame, metric: Metric) -> DataFrame:
+    """Bring the result of ``assign_cells`` up to date with further ``pivots``.
+
+    A point meets only these, and looks no further than its own pivot. The cells are the same as if
+    all pivots had been there from the start.
+    """
+    own, own_distance = F.col("pivot_id"), F.col("pivot_distance")
+    rival, distance = F.get("neighbor_ids", 0), F.get("distances", 0)
+    wins = (distance < own_distance) | ((distance == own_distance) & (rival > own))
+    cell = {
+        "pivot_id": F.when(wins, rival).otherwise(own),
+        "pivot_distance": F.least(distance, own_distance),
+    }
+    return _cell_setter(cell, pivots, metric, within=own_distance)(members)
 
 
 def in_cells_of(members: DataFrame, others: DataFrame) -> DataFrame:
-    """The ``members`` whose ``pivot_id`` one of the ``others`` has; few cells take no shuffle."""
-    cells = others.select("pivot_id").distinct().withColumn("_shared", F.lit(True))
-    return lookup_join(members, cells, ["pivot_id"]).where("_shared").drop("_shared")
+    """The ``members`` whose ``pivot_id`` one of the ``others`` has; the rest take no shuffle."""
+    key = group_key(["pivot_id"]).alias(KEY)
+    cells = side_table(others.select(key).distinct().withColumn("_shared", F.lit(True)))
+    if not cells.is_small:
+        members = likely_matches(members, others.select("pivot_id"), cells.table.count())
+    return join_side_table(members, cells, ["pivot_id"]).where("_shared").drop("_shared")
 
 
 def describe_cells(members: DataFrame) -> DataFrame:
@@ -56,3 +73,23 @@ def describe_arrivals(members: DataFrame) -> DataFrame:
         F.count_if("is_new").alias("n_new"),
         F.bool_or("is_new").alias("touched"),
     )
+
+
+def _cell_setter(
+    cell: dict[str, Column],
+    pivots: DataFrame,
+    metric: Metric,
+    by: Sequence[str] = (),
+    within: Column | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """Sets the columns of ``cell``, which read the result of a search for the nearest pivot."""
+    # Of equal pivots only the greatest can win, so a mass of copies costs one comparison.
+    distinct = pivots.groupBy(*by, "features").agg(F.max("pivot_id").alias("id"))
+    search = Search(1, metric, with_ids=True, settle_ties=True)
+    nearest = prepared_lookup(distinct, search, by, within)
+
+    def set_cell(points: DataFrame) -> DataFrame:
+        found = nearest(points.withColumnRenamed("distances", "_own")).withColumns(cell)
+        return without(found, "neighbor_ids", "distances").withColumnRenamed("_own", "distances")
+
+    return set_cell

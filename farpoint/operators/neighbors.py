@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import smallest
+from farpoint.limits import Limits
 from farpoint.operators.projection import without
 from farpoint.operators.search.groups import search_across, search_groups
 from farpoint.operators.search.kernel import Search
@@ -39,19 +40,27 @@ __all__ = [
 
 
 def knn_join(
-    queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str] = ()
+    queries: DataFrame,
+    targets: DataFrame,
+    search: Search,
+    by: Sequence[str] = (),
+    within: Column | None = None,
 ) -> DataFrame:
-    """Each query with its nearest ``targets``; ids of the two tables are unrelated."""
+    """Each query with its nearest ``targets``; ids of the two tables are unrelated.
+
+    Where ``within`` is not null, only the distances below it are looked for, and the others may
+    come back infinite. That saves most of the work for a point that has a list to merge them into.
+    """
     if queries.schema["id"].dataType != targets.schema["id"].dataType:
-        return _join_with_mixed_ids(queries, targets, search, by)
-    rows = as_queries(queries).unionByName(
+        return _join_with_mixed_ids(queries, targets, search, by, within)
+    rows = as_queries(queries, _bound(within)).unionByName(
         as_targets(targets.select(*by, "id", "features")), allowMissingColumns=True
     )
     return without(search_groups(rows, by, search), *ROLES)
 
 
 def _join_with_mixed_ids(
-    queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str]
+    queries: DataFrame, targets: DataFrame, search: Search, by: Sequence[str], within: Column | None
 ) -> DataFrame:
     """Both tables share one id column during the search, so give it a field for each type."""
     no_query, no_target = (F.lit(None).cast(t.schema["id"].dataType) for t in (queries, targets))
@@ -64,6 +73,7 @@ def _join_with_mixed_ids(
         targets.withColumn("id", pair(no_query, F.col("id"))),
         search,
         by,
+        within,
     ).withColumn("id", F.col("id.query"))
     if search.with_ids:
         return found.withColumn("neighbor_ids", F.col("neighbor_ids.target"))
@@ -78,15 +88,16 @@ def knn_lookup(
 
 
 def prepared_lookup(
-    targets: DataFrame, search: Search, by: Sequence[str] = ()
+    targets: DataFrame, search: Search, by: Sequence[str] = (), within: Column | None = None
 ) -> Callable[[DataFrame], DataFrame]:
     """``knn_lookup`` as a function of the queries, with the targets measured and fetched once."""
     side = target_table(targets, by)
 
     def look_up(queries: DataFrame) -> DataFrame:
         if side.is_small:
-            return without(match_by_broadcast(as_queries(queries), side, by, search), *ROLES)
-        return materialize(knn_join(queries, side.table, search, by), "nearest")
+            asking = as_queries(queries, _bound(within))
+            return without(match_by_broadcast(asking, side, by, search), *ROLES)
+        return materialize(knn_join(queries, side.table, search, by, within), "nearest")
 
     return look_up
 
@@ -132,16 +143,15 @@ def knn_across(
     search: Search,
     by: Sequence[str] = (),
     within: Column | None = None,
-    source: DataFrame | None = None,
+    extent: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Each point with its nearest points on the other ``side``, a boolean column, in one search.
 
-    Where ``within`` is not null, only the distances below it are looked for, and the others may
-    come back infinite. That saves most of the work for a point that has a list to merge them into.
-    Naming the stored ``source`` that the points were chosen from spares sampling a small table.
+    ``within`` is as for ``knn_join``. Giving the ``extent``, the most rows that there can be and
+    the width of their vectors, spares sampling a small table.
     """
     rows = with_roles(points, query=True, target=True, bound=_bound(within))
-    load = None if source is None else light_load(source)
+    load = light_load(Limits.of(points), *extent) if extent else None
     return without(search_across(rows, by, side, search, load), *ROLES)
 
 

@@ -4,6 +4,7 @@
 - ``load`` measures the groups from a sample and spreads them over tasks.
 - ``thinning`` drops the targets of oversized groups that cannot matter.
 - ``tiling`` cuts the groups that are still too large, and decides which tiles a query visits.
+- ``outlines`` describes each tile by a box and some balls, for that decision.
 - ``matching`` brings queries and targets together, by broadcast or by shuffle.
 - ``kernel`` compares them inside one task.
 """

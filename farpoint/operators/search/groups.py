@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.operators.search.kernel import Search
-from farpoint.operators.search.load import estimate_load
+from farpoint.operators.search.load import Load, estimate_load
 from farpoint.operators.search.matching import match_by_shuffle
 from farpoint.operators.search.roles import IS_QUERY, IS_TARGET
 from farpoint.operators.search.thinning import split_by_bands, without_spare_copies

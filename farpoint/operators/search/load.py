@@ -31,13 +31,15 @@ class Load:
     Attributes:
         rows, queries: totals.
         most_targets: the most that any one group holds, if that is more than a tile.
-        limits: those for vectors of the width found.
+        width: that of the widest vector.
+        limits: those for that width.
         heaviest: ``KEY``, ``rows`` and ``queries`` of a bounded number of the largest groups.
     """
 
     rows: int
     queries: int
     most_targets: int
+    width: int
     limits: Limits
     stride: int
     heaviest: pa.Table
@@ -72,23 +74,22 @@ def estimate_load(rows: DataFrame, by: Sequence[str]) -> Load:
     )
     listed = counts.orderBy(F.desc("rows"), KEY).limit(1 + _MAX_HEAVY_GROUPS).toArrow()
     if not listed.num_rows:
-        return Load(0, 0, 0, limits, stride, listed)
+        return Load(0, 0, 0, 0, limits, stride, listed)
     (total,), heaviest = listed[:1].to_pylist(), listed[1:]
     limits, most_targets = limits.for_width(total["width"]), pc.max(heaviest["targets"]).as_py()
     if heaviest.num_rows == _MAX_HEAVY_GROUPS and heaviest["rows"][-1].as_py() > limits.tile_rows:
         most_targets = counts.where(~is_total).agg(F.max("targets")).first()[0]
-    return Load(total["rows"], total["queries"], most_targets or 0, limits, stride, heaviest)
+    totals = total["rows"], total["queries"], most_targets or 0, total["width"]
+    return Load(*totals, limits, stride, heaviest)
 
 
-def light_load(points: DataFrame) -> Load | None:
-    """The load of any search among these stored points, if even all of them fit in one task."""
-    limits, rows = Limits.of(points), points.count()
-    if 0 < rows <= limits.tile_rows:
-        limits = limits.for_width(points.select(F.size("features")).first()[0])
+def light_load(limits: Limits, rows: int, width: int) -> Load | None:
+    """The load of any search among so many vectors, if even all of them fit in one task."""
+    limits = limits.for_width(width)
     if rows > limits.tile_rows:
         return None
     no_groups = pa.schema({KEY: "string", "rows": "int64", "queries": "int64"}).empty_table()
-    return Load(rows, rows, 0, limits, 1, no_groups)
+    return Load(rows, rows, 0, width, limits, 1, no_groups)
 
 
 def distribute(rows: DataFrame, by: Sequence[str], load: Load) -> DataFrame:

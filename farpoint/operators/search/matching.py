@@ -6,7 +6,7 @@ Spark rows: a task compares them in NumPy and hands back one short list per quer
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
 from itertools import pairwise
 
@@ -31,7 +31,7 @@ from farpoint.operators.search.load import IS_COPY, Load, distribute
 from farpoint.operators.search.roles import BOUND, ENOUGH, IS_QUERY, IS_TARGET
 from farpoint.operators.skew import KEY, SideTable
 
-IndexType = type[PointIndex] | type[BoxIndex]
+IndexType = Callable[[np.ndarray, Search], PointIndex | BoxIndex]
 
 
 def target_table(targets: DataFrame, by: Sequence[str]) -> SideTable:

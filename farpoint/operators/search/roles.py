@@ -36,9 +36,9 @@ def with_roles(
     return rows.withColumns(dict(zip(ROLES, map(F.lit, (query, target, bound, enough)))))
 
 
-def as_queries(rows: DataFrame) -> DataFrame:
+def as_queries(rows: DataFrame, bound: float | Column = math.inf) -> DataFrame:
     """Rows that look for neighbours but cannot be found."""
-    return with_roles(rows, query=True, target=False)
+    return with_roles(rows, query=True, target=False, bound=bound)
 
 
 def as_targets(rows: DataFrame) -> DataFrame:

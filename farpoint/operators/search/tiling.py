@@ -3,7 +3,7 @@
 Such a group is cut into tiles of equal size at the medians of a sample, and searched in two passes:
 
 1. Each query searches the tile it falls in. Its k-th distance there bounds the true one.
-2. It then visits only those other tiles whose bounding box is nearer than that bound, and the
+2. It then visits only those other tiles whose outline is nearer than that bound, and the
    lists it gets there are merged with the first.
 
 Both passes are searches in smaller groups, so tiles that are still too large are cut again in the
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.scores import nearest_entries, smallest
 from farpoint.operators import skew
-from farpoint.operators.search.kernel import BoxIndex, Search, halvings, median_cuts
+from farpoint.operators.search.kernel import Search, halvings, median_cuts
 from farpoint.operators.search.load import Load, estimate_load, is_sampled
 from farpoint.operators.search.matching import match_by_broadcast, match_by_shuffle, target_table
+from farpoint.operators.search.outlines import OutlineIndex, ball_count, tile_outlines
 from farpoint.operators.search.roles import BOUND, ENOUGH, IS_QUERY, IS_TARGET, ROLES, as_targets
 from farpoint.sources.scratch import materialize
 
@@ -56,7 +58,8 @@ def search_tiles(
     settled = home.where(~may_improve & (F.col(IS_QUERY) | keep_targets))
 
     targets = home.where(was_cut & F.col(IS_TARGET)).select(*by, tile, "id", "features")
-    visits = _visits(unsettled.withColumn(IS_TARGET, F.lit(False)), targets, by, tile, search)
+    asking, balls = unsettled.withColumn(IS_TARGET, F.lit(False)), ball_count(search.metric, load)
+    visits = _visits(asking, targets, by, tile, search, balls)
     away = search_tiles(visits.unionByName(as_targets(targets)), [*by, tile], search)
     return _merge_lists(unsettled, away, by, search).unionByName(settled).drop(tile)
 
@@ -116,26 +119,14 @@ def _sample_cuts(
     return sampled.groupBy(*by).applyInArrow(cut, schema)
 
 
-def _tile_boxes(targets: DataFrame, by: list[str], tile: str) -> DataFrame:
-    """Each tile as a row: its number is the id, and its two corners are the features."""
-    sides = (
-        targets.select(*by, tile, F.posexplode("features").alias("_axis", "_value"))
-        .groupBy(*by, tile, "_axis")
-        .agg(F.min("_value").alias("_low"), F.max("_value").alias("_high"))
-        .groupBy(*by, tile)
-        .agg(F.sort_array(F.collect_list(F.struct("_axis", "_low", "_high"))).alias("_sides"))
-    )
-    corners = F.concat("_sides._low", "_sides._high")
-    return sides.select(*by, F.col(tile).alias("id"), corners.alias("features"))
-
-
 def _visits(
-    queries: DataFrame, targets: DataFrame, by: list[str], tile: str, search: Search
+    queries: DataFrame, targets: DataFrame, by: list[str], tile: str, search: Search, balls: int
 ) -> DataFrame:
     """One row per query and foreign tile that may hold a nearer target than its own tile did."""
-    boxes = target_table(_tile_boxes(targets, by, tile), by)
-    naming = replace(search, with_ids=True)
-    # Boxes and queries share the id column, which for queries only serves to spread them.
+    stored = materialize(tile_outlines(targets, by, tile, search.metric, balls), "outlines")
+    outlines = target_table(stored, by)
+    naming, index = replace(search, with_ids=True), partial(OutlineIndex, balls=balls)
+    # Tiles and queries share the id column, which for queries only serves to spread them.
     asking = queries.select(
         *by,
         F.col(tile).alias("_home"),
@@ -144,13 +135,13 @@ def _visits(
         "features",
         *ROLES,
     )
-    if boxes.is_small:
-        reached = match_by_broadcast(asking, boxes, by, naming, BoxIndex)
+    if outlines.is_small:
+        reached = match_by_broadcast(asking, outlines, by, naming, index)
     else:
-        answering = as_targets(boxes.table.drop(skew.KEY))
+        answering = as_targets(outlines.table.drop(skew.KEY))
         rows = asking.unionByName(answering, allowMissingColumns=True)
         load = estimate_load(rows, by)
-        reached = materialize(match_by_shuffle(rows, by, naming, load, BoxIndex), "reach")
+        reached = materialize(match_by_shuffle(rows, by, naming, load, index), "reach")
     foreign = F.explode(F.array_remove("neighbor_ids", F.col("_home")))
     return reached.select(*by, foreign.alias(tile), F.col("_query").alias("id"), "features", *ROLES)
 

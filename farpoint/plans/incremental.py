@@ -8,22 +8,24 @@ result therefore depends on where batches begin and end.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import anomaly_index, smallest
 from farpoint.operators.cells import assign_cells, cell_assigner, in_cells_of
+from farpoint.operators.membership import key_bytes
+from farpoint.operators.moments import Moments
 from farpoint.operators.neighbors import knn_across, knn_join
 from farpoint.operators.projection import without
-from farpoint.operators.scoring import score, upsert
+from farpoint.operators.scoring import classify_at, score, upsert
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.pivot import draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
-from farpoint.sources.scratch import materialize
+from farpoint.sources.scratch import materialize, materialize_measured, row_count
 
-_FOLD_DETAILS = ("pivot_id", "pivot_distance", "distances_before", "ia_before")
+_FOLD_DETAILS = ("pivot_id", "pivot_distance", "distances_before")
 # What every fold works out anew, and therefore ignores in the history.
-_DERIVED = (*_FOLD_DETAILS, "ia", "threshold", "classification")
+_DERIVED = (*_FOLD_DETAILS, "ia_before", "ia", "threshold", "classification")
 
 
 def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
@@ -53,6 +55,26 @@ def score_against_history(new: DataFrame, old: DataFrame, settings: PivotSetting
     return score(knn_join(new, nearby, settings.search, ["pivot_id"]), settings.metric)
 
 
+def meet_cellmates(
+    old: DataFrame, new: DataFrame, settings: PivotSettings, most_rows: int, width: int
+) -> DataFrame:
+    """``fold_in`` for points that have their ``pivot_id``, of which there are at most so many."""
+    members = combine(old.withColumnRenamed("distances", "distances_before"), new)
+    before = F.col("distances_before")
+    kth_before, extent = F.get(before, settings.k - 1), (most_rows, width)
+    found = knn_across(members, "is_new", settings.search, ["pivot_id"], kth_before, extent)
+    refreshed = {
+        "distances": smallest(F.coalesce(F.concat(before, "distances"), "distances"), settings.k),
+        "ia_before": anomaly_index(before, settings.metric.score_decimals),
+    }
+    return score(found.withColumns(refreshed), settings.metric)
+
+
+def has_new_list() -> Column:
+    """Whether a row of ``fold_in`` is new, or has other distances than before."""
+    return ~F.col("distances").eqNullSafe(F.col("distances_before"))
+
+
 def fold_in(
     history: DataFrame,
     new: DataFrame,
@@ -65,43 +87,40 @@ def fold_in(
     with ``is_new``, their cell, their current ``distances`` and ``ia``, and their
     ``distances_before`` and ``ia_before`` (null if new).
     """
-    old = without(history, *_DERIVED).withColumnRenamed("distances", "distances_before")
+    old = without(history, *_DERIVED)
     pivots = draw_pivots(old, settings) if pivots is None else pivots
     assign = cell_assigner(pivots, settings.metric)
-    arrivals = materialize(assign(new), "batch")
-    members = combine(in_cells_of(assign(old), arrivals), arrivals)
-
-    before = F.col("distances_before")
-    kth_before = F.get(before, settings.k - 1)
-    source = history.select("features").union(arrivals.select("features"))
-    found = knn_across(members, "is_new", settings.search, ["pivot_id"], kth_before, source)
-    refreshed = {
-        "distances": smallest(F.coalesce(F.concat(before, "distances"), "distances"), settings.k),
-        "ia_before": anomaly_index(before, settings.metric.score_decimals),
-    }
-    return score(found.withColumns(refreshed), settings.metric)
+    arrivals, sizes = materialize_measured(assign(new), "batch", width=F.max(F.size("features")))
+    nearby, rows = in_cells_of(assign(old), arrivals), row_count(history) + sizes["rows"]
+    return meet_cellmates(nearby, arrivals, settings, rows, sizes["width"] or 0)
 
 
-def score_incremental(
+def update_result(
     history: DataFrame | None,
     batch: DataFrame,
     settings: PivotSettings = PivotSettings(),
     pivots: DataFrame | None = None,
     keep_untouched: bool = True,
 ) -> DataFrame:
-    """The scores of ``detect_incremental``, for a caller that saves them itself.
+    """``detect_incremental`` for a caller that saves the result itself.
 
-    Only the rows that change are stored here; all others are still read from ``history``.
+    Only the rows that change are stored here. All others are still read from ``history``, and are
+    neither shuffled to make room for the changes nor joined to find the threshold.
     """
-    if history is None or history.isEmpty():
+    if history is None or not row_count(history):
         scored = score_in_cells(materialize(batch, "batch"), settings, pivots)
-        return materialize(scored.withColumn("is_new", F.lit(True)).drop("pivot_id"), "scores")
+        return _classified(scored.withColumn("is_new", F.lit(True)), settings)
     folded = fold_in(history, unseen(batch, history), settings, pivots)
     if not keep_untouched:
-        return materialize(without(folded, *_FOLD_DETAILS), "scores")
-    changed = folded.where(~F.col("distances").eqNullSafe(F.col("distances_before")))
-    kept = score(without(history, *_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
-    return upsert(kept, materialize(without(changed, *_FOLD_DETAILS), "changes"))
+        return _classified(folded, settings)
+
+    changed = without(folded.where(has_new_list()), *_FOLD_DETAILS)
+    changes, sizes = materialize_measured(changed, "changes", ids=F.sum(key_bytes("id")))
+    old = score(without(history, *_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
+    scores = changes.select("ia", "ia_before").unionByName(old.select("ia"), True)
+    merged = upsert(old, changes.drop("ia_before"), sizes["ids"] or 0)
+    threshold = Moments.of(scores).threshold(settings.sigmas)
+    return classify_at(merged, threshold, settings.anomaly_label)
 
 
 def detect_incremental(
@@ -121,5 +140,8 @@ def detect_incremental(
         pivots: cell centres to use instead of drawing them from the history.
         keep_untouched: if false, old points whose cell got no new point are left out.
     """
-    scored = score_incremental(history, batch, settings, pivots, keep_untouched)
-    return store_and_classify(scored, settings)
+    return materialize(update_result(history, batch, settings, pivots, keep_untouched), "scores")
+
+
+def _classified(scored: DataFrame, settings: PivotSettings) -> DataFrame:
+    return store_and_classify(without(scored, *_FOLD_DETAILS, "ia_before"), settings)

@@ -1,20 +1,22 @@
-"""The streaming jobs, run over the stored feeds with one micro-batch per delivery."""
+"""The streaming jobs, each run as one stream over a stored feed until it is exhausted."""
 
 from __future__ import annotations
 
+from statistics import median_low
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farpoint.queries import inputs
 from farpoint.queries.inputs import BANDS
-from farpoint.queries.replay import backfill, redeliver
 from farpoint.sources.scratch import materialize, scratch_path
-from farpoint.sources.tables import read_table, spread
+from farpoint.sources.tables import table_path
 from farpoint.streaming import online
 from farpoint.streaming.admission import AdmissionGate
 from farpoint.streaming.cell_counts import CellCounter
 from farpoint.streaming.frozen import FrozenScorer
 from farpoint.streaming.movements import MovementDetector
 from farpoint.streaming.online import OnlineDetector
+from farpoint.streaming.store import ScoreStore
 
 
 def detect_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,20 +36,30 @@ def stream_class_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume_stream_after_stop(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Online detection on top of the history, by a job that is started anew for each delivery."""
-    root = scratch_path(spark, "job")
-    detector = OnlineDetector(spark, root, BANDS)
-    detector.start_from(inputs.stored_history(spark, sf_dir))
-    for inbox in redeliver(_feed(spark, sf_dir)):
-        OnlineDetector(spark, root, BANDS).catch_up(inbox)
-    return detector.result().select("id", "distances", "ia", "classification")
+    """Online detection on top of the history, stopped halfway and finished by a new job."""
+    root, feed = scratch_path(spark, "job"), _feed(sf_dir)
+    stopped = OnlineDetector(spark, root, BANDS)
+    stopped.start_from(inputs.history(spark, sf_dir))
+    stopped.catch_up(feed, until=median_low(stopped.announce(feed) or [0]))
+
+    resumed = OnlineDetector(spark, root, BANDS)
+    resumed.catch_up(feed)
+    return resumed.result().select("id", "distances", "ia", "classification")
+
+
+def stream_versioned_result(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every list that a reading has had, and for which steps; the history is step 0."""
+    detector = OnlineDetector(spark, scratch_path(spark, "job"), BANDS)
+    detector.start_from(inputs.history(spark, sf_dir))
+    detector.backfill(_feed(sf_dir))
+    return ScoreStore(spark, detector.state.folder).revisions("distances", "ia")
 
 
 def stream_admission_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each delivery, how many rows were admitted and why the others were not."""
     known = materialize(inputs.history(spark, sf_dir).select("id"), "ids")
     gate = AdmissionGate(spark, scratch_path(spark, "job"), BANDS, known)
-    backfill(gate, _feed(spark, sf_dir))
+    gate.backfill(_feed(sf_dir))
     return gate.report()
 
 
@@ -55,7 +67,7 @@ def stream_score_against_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every usable row of the feed, scored against the history and its threshold."""
     history = inputs.stored_history(spark, sf_dir)
     scorer = FrozenScorer(spark, scratch_path(spark, "job"), BANDS, history)
-    backfill(scorer, _feed(spark, sf_dir))
+    scorer.backfill(_feed(sf_dir))
     return scorer.scores.all_commits()
 
 
@@ -63,23 +75,22 @@ def stream_cell_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Arrivals per given spectrum and capture day."""
     pivots = inputs.given_pivots(spark, sf_dir)
     counter = CellCounter(spark, scratch_path(spark, "job"), BANDS, pivots)
-    backfill(counter, _feed(spark, sf_dir))
+    counter.backfill(_feed(sf_dir))
     return counter.counts()
 
 
 def detect_movement_stream(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each bank movement's exact score when it arrived and at the end, and its final class."""
     detector = MovementDetector(spark, scratch_path(spark, "job"))
-    archive = read_table(spark, sf_dir, "bank_movements")
-    backfill(detector, spread(archive.select(*detector.feed_schema.names)))
+    detector.backfill(table_path(sf_dir, "bank_movements"))
     return detector.result().drop("features", "threshold")
 
 
-def _feed(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return spread(read_table(spark, sf_dir, "point_feed"))
+def _feed(sf_dir: str) -> str:
+    return table_path(sf_dir, "point_feed")
 
 
 def _detect_online(spark: SparkSession, sf_dir: str, *logs: online.Log) -> OnlineDetector:
     detector = OnlineDetector(spark, scratch_path(spark, "job"), BANDS, logs=logs)
-    backfill(detector, _feed(spark, sf_dir))
+    detector.backfill(_feed(sf_dir))
     return detector

@@ -41,6 +41,26 @@ RESUME_STREAM_AFTER_STOP = sql.statement(
     "SELECT id, distances, ia, classification FROM result",
 )
 
+STREAM_VERSIONED_RESULT = sql.statement(
+    tables.HISTORY,
+    tables.STREAMED,
+    """numbers AS (
+        SELECT batch_no, row_number() OVER (ORDER BY batch_no)::INTEGER AS number
+        FROM (SELECT DISTINCT batch_no FROM point_feed))""",
+    """batches AS (
+        SELECT id, features, 0 AS batch_no FROM history
+        UNION ALL
+        SELECT id, features, number FROM streamed JOIN numbers USING (batch_no)
+        WHERE id NOT IN (SELECT id FROM history))""",
+    sql.online_scores("scores", "batches"),
+    """changes AS (
+        FROM scores
+        QUALIFY distances IS DISTINCT FROM lag(distances) OVER (PARTITION BY id ORDER BY step))""",
+    """SELECT id, step AS valid_from, lead(step) OVER (PARTITION BY id ORDER BY step) AS valid_to,
+        distances, ia
+    FROM changes""",
+)
+
 STREAM_ADMISSION_REPORT = sql.statement(
     tables.HISTORY,
     tables.STREAMED,

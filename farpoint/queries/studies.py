@@ -9,8 +9,7 @@ from farpoint.functions.distances import CHEBYSHEV, EUCLIDEAN, MANHATTAN
 from farpoint.parallel import side_by_side
 from farpoint.plans import comparisons, sweeps
 from farpoint.plans.centres import learn_pivots
-from farpoint.plans.classification import store_and_classify
-from farpoint.plans.incremental import score_incremental
+from farpoint.plans.incremental import update_result
 from farpoint.plans.pivot import (
     detect_pivot,
     draw_pivots,
@@ -80,8 +79,7 @@ def incremental_vs_recompute(spark: SparkSession, sf_dir: str) -> DataFrame:
     old, new = inputs.stored_old_and_new(spark, sf_dir)
 
     def folded() -> DataFrame:
-        scored = score_incremental(materialize(score_in_cells(old), "scores"), new)
-        return store_and_classify(scored.select("id", "ia"), PivotSettings())
+        return update_result(materialize(score_in_cells(old), "scores"), new)
 
     results = side_by_side(spark, [folded, lambda: detect_pivot(old.unionByName(new))])
     flagged = comparisons.flagged_by_either(*results, "incremental", "recomputed")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from farpoint.functions.distances import EUCLIDEAN_RAW, MANHATTAN, Metric
@@ -65,6 +66,17 @@ class TwoPhaseSettings(Settings):
         _require(self.block_rows >= 1, "block_rows must be at least 1")
 
 
+class SettingsMismatch(ValueError):
+    """Stored scores were to be continued with other settings than they were made with."""
+
+
+def require_same(place: str, recorded: Mapping, wanted: Mapping) -> None:
+    """Refuse ``wanted`` settings that differ from those ``recorded`` with the scores in a place."""
+    for name, value in wanted.items():
+        if recorded.get(name, value) != value:
+            raise SettingsMismatch(f"{place} has {name}={recorded[name]}, not {value}")
+
+
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise ValueError(message)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.vectors import is_usable
 from farpoint.operators.skew import lookup_join
-from farpoint.streaming.deliveries import READING_FEED, Delivery, DeliveryJob
+from farpoint.streaming.deliveries import READING_FEED, DeliveryJob
+from farpoint.streaming.journal import Delivery
 
 REASONS = ("invalid", "known", "repeated")
 

@@ -10,7 +10,8 @@ from farpoint.operators.cells import assign_cells
 from farpoint.operators.features import first_per_id, usable_rows
 from farpoint.plans.incremental import unseen
 from farpoint.sources.scratch import materialize
-from farpoint.streaming.deliveries import READING_FEED, Delivery, DeliveryJob
+from farpoint.streaming.deliveries import READING_FEED, DeliveryJob
+from farpoint.streaming.journal import Delivery
 
 _SECONDS_PER_DAY = 86_400
 

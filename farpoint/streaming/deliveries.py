@@ -1,4 +1,4 @@
-"""What the streaming jobs share: numbered deliveries, each applied exactly once and in order.
+"""What the streaming jobs share: numbered deliveries, each applied whole, once and in order.
 
 A batch can change the score of any stored point and, through the threshold, the class of all of
 them. Per-key streaming state cannot express that, so jobs run in ``foreachBatch`` and keep their
@@ -8,17 +8,17 @@ whether Spark repeats a micro-batch, the sender repeats a file, or the stream's
 
 from __future__ import annotations
 
-import logging
+import math
 from abc import ABC, abstractmethod
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from farpoint.sources.folders import is_file
 from farpoint.sources.scratch import scratch_scope
 from farpoint.sources.versions import Version, VersionedTable
+from farpoint.streaming.journal import MARK, Delivery, Journal
 
 READING_FEED = (
     "arrival_no bigint, batch_no int, arrived_at timestamp, id bigint, sensor_id bigint, "
@@ -29,87 +29,100 @@ MOVEMENT_FEED = "day_of_month string, amount string, id string, batch_no int, en
 # Sorts before the version of every delivery.
 BEFORE_THE_FEED: Version = (-(2**63) - 1,)
 
-_log = logging.getLogger(__name__)
-
-
-class Delivery(NamedTuple):
-    """The rows of one ``batch_no``."""
-
-    rows: DataFrame
-    batch_no: int
-
-    @property
-    def version(self) -> Version:
-        """What the delivery's commits are stored under."""
-        return (self.batch_no,)
-
 
 class DeliveryJob(ABC):
     """A job over a feed with a ``batch_no`` column. Its tables and progress lie under ``root``.
 
     Attributes:
-        journal: each delivery as it first came, with rows that were sent twice only once. It is
-            committed before the delivery is applied, so every retry works on the same rows.
-        late: rows never seen before whose ``batch_no`` is null or was already passed. They are
-            not applied; send them again in a later delivery if they should be.
+        journal: holds the rows of each delivery until its mark says that it is whole.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feed_schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, feed_schema: str, sequence: str = "arrival_no"
+    ) -> None:
         self.spark, self.root = spark, root
         self.feed_schema = StructType.fromDDL(feed_schema)
-        self.journal = self.table("journal", self.feed_schema.names)
-        self.late = self.table("late", self.feed_schema.names)
+        self.journal = Journal(spark, f"{root}/journal", self.feed_schema, sequence)
 
     @abstractmethod
     def apply(self, delivery: Delivery) -> None:
         """Commit the effects of one delivery; a second call with it must change nothing."""
 
-    def start(self, feed: DataFrame, **trigger: object) -> StreamingQuery:
-        """Follow any streaming DataFrame from where the last run stopped."""
-        writer = feed.writeStream.foreachBatch(self._receive)
+    def start(self, feed: DataFrame, until: float = math.inf, **trigger: object) -> StreamingQuery:
+        """Follow any streaming DataFrame of rows and marks from where the last run stopped.
+
+        Deliveries with a ``batch_no`` above ``until`` are received, but left for a later run.
+        """
+
+        def receive(rows: DataFrame, _micro_batch: int) -> None:
+            self.journal.stage(rows)
+            self._apply_whole_deliveries(until)
+
+        # The last run may have ended between closing a delivery and applying it.
+        if delivery := self.journal.last_closed():
+            self._apply(delivery)
+        self._apply_whole_deliveries(until)
+        writer = feed.writeStream.foreachBatch(receive)
         writer = writer.option("checkpointLocation", f"{self.root}/progress")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def read_inbox(self, inbox: str) -> DataFrame:
-        """The Parquet files that appear anywhere below ``inbox``, as a stream."""
-        reader = self.spark.readStream.schema(self.feed_schema)
+    def read_inbox(self, inbox: str, files_per_trigger: int | None = None) -> DataFrame:
+        """The Parquet files that appear anywhere below ``inbox``, or that one file, as a stream."""
+        if is_file(self.spark, inbox):
+            # The file source takes only a folder or a pattern.
+            parent, slash, name = inbox.rpartition("/")
+            inbox = f"{parent}{slash}{{{name}}}"
+        reader = self.spark.readStream.schema(StructType([*self.feed_schema]).add(MARK, "long"))
+        if files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
         return reader.parquet(inbox, recursiveFileLookup=True)
 
-    def catch_up(self, inbox: str) -> None:
-        """Apply what has arrived in ``inbox`` since the last run, then stop."""
-        self.start(self.read_inbox(inbox), availableNow=True).awaitTermination()
+    def catch_up(
+        self,
+        inbox: str,
+        files_per_trigger: int | None = None,
+        until: float = math.inf,
+        needs_marks: bool = False,
+    ) -> None:
+        """Apply what has arrived in ``inbox`` since the last run, then stop.
+
+        A marked delivery always waits for all its rows. One without a mark is taken to have been
+        moved in whole, and is applied once the inbox is read to its end, unless ``needs_marks``.
+        """
+        feed = self.read_inbox(inbox, files_per_trigger)
+        self.start(feed, until, availableNow=True).awaitTermination()
+        self._apply_whole_deliveries(until, needs_marks)
+
+    def announce(self, archive: str) -> list[int]:
+        """Mark the deliveries of a finished Parquet table, and return their numbers in order."""
+        reader = self.spark.read.schema(self.feed_schema)
+        sizes = self.journal.count_deliveries(reader.parquet(archive, recursiveFileLookup=True))
+        self.journal.expect(sizes)
+        return sorted(sizes)
+
+    def backfill(self, archive: str, files_per_trigger: int | None = None) -> None:
+        """Stream a finished table, applying each delivery as soon as all its rows are read."""
+        self.announce(archive)
+        self.catch_up(archive, files_per_trigger)
+
+    def columns(self, feed_columns: list[str], more: str = "") -> StructType:
+        """Some columns of the feed, and ``more`` given as DDL."""
+        fields = [self.feed_schema[column] for column in feed_columns]
+        return StructType(fields + (StructType.fromDDL(more).fields if more else []))
 
     def table(
         self, name: str, feed_columns: list[str], more: str = "", keep: int | None = None
     ) -> VersionedTable:
-        """One of the job's tables: some columns of the feed, and ``more`` given as DDL."""
-        fields = [self.feed_schema[column] for column in feed_columns]
-        fields += StructType.fromDDL(more).fields if more else []
-        return VersionedTable(self.spark, f"{self.root}/{name}", StructType(fields), keep)
-
-    def _receive(self, rows: DataFrame, _micro_batch: int) -> None:
-        # A crash may have come between journalling a delivery and applying it.
-        if newest := self.journal.version():
-            self._apply_newest(*newest)
-        # After downtime one micro-batch holds several deliveries, which must stay apart.
-        numbers = {batch_no for (batch_no,) in rows.select("batch_no").distinct().collect()}
-        due = sorted(n for n in numbers if n is not None and (n,) > newest)
-        if len(due) < len(numbers):
-            self._set_aside(rows, numbers.difference(due))
-        for batch_no in due:
-            self.journal.commit((batch_no,), rows.where(F.col("batch_no") == batch_no).distinct())
-            self._apply_newest(batch_no)
-
-    def _apply_newest(self, batch_no: int) -> None:
+        """One of the job's tables, with these ``columns``."""
+        schema = self.columns(feed_columns, more)
+        return VersionedTable(self.spark, f"{self.root}/{name}", schema, keep)
+
+    def _apply_whole_deliveries(self, until: float, needs_marks: bool = True) -> None:
+        while min(self.journal.waiting(), default=until) <= until:
+            if not (delivery := self.journal.close_next(needs_marks)):
+                return
+            self._apply(delivery)
+
+    def _apply(self, delivery: Delivery) -> None:
         with scratch_scope(self.spark):
-            self.apply(Delivery(self.journal.latest(), batch_no))
-
-    def _set_aside(self, rows: DataFrame, past: set[int | None]) -> None:
-        """Keep those rows of ``past`` deliveries that were never seen before."""
-        is_past = F.col("batch_no").isNull() | F.col("batch_no").isin(list(past - {None}))
-        seen = self.journal.all_commits().union(self.late.all_commits()).where(is_past)
-        unseen = rows.to(self.feed_schema.toNullable()).where(is_past).subtract(seen)
-        if count := unseen.count():
-            (commits,) = self.late.version() or (0,)
-            self.late.commit((commits + 1,), unseen)
-            _log.warning("%d rows came after their delivery and are in %s", count, self.late.folder)
+            self.apply(delivery)

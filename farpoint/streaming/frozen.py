@@ -14,7 +14,8 @@ from farpoint.plans.pivot import build_cells, draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
 from farpoint.sources.scratch import materialize, scratch_scope
 from farpoint.sources.versions import VersionedTable
-from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, Delivery, DeliveryJob
+from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, DeliveryJob
+from farpoint.streaming.journal import Delivery
 
 
 class FrozenScorer(DeliveryJob):

@@ -6,16 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.operators.features import assemble_transactions
-from farpoint.operators.scoring import classify
 from farpoint.plans.incremental import combine, unseen
 from farpoint.plans.two_phase import TRANSACTION_SETTINGS, rescore
 from farpoint.settings import Settings
 from farpoint.sources.scratch import materialize
-from farpoint.streaming.deliveries import MOVEMENT_FEED, Delivery, DeliveryJob
+from farpoint.streaming.deliveries import MOVEMENT_FEED, DeliveryJob
+from farpoint.streaming.journal import Delivery
+from farpoint.streaming.store import ScoreStore
 
 
 class MovementDetector(DeliveryJob):
-    """Keeps every movement's ``ia`` against all movements so far, and its ``arrival_ia``."""
+    """Keeps every movement's ``ia`` against all movements so far, and its ``arrival_ia``.
+
+    A delivery writes only its own movements and those whose score it changes.
+    """
 
     def __init__(
         self,
@@ -24,31 +28,27 @@ class MovementDetector(DeliveryJob):
         settings: Settings = TRANSACTION_SETTINGS,
         feed_schema: str = MOVEMENT_FEED,
     ) -> None:
-        super().__init__(spark, root, feed_schema)
+        super().__init__(spark, root, feed_schema, "entry_no")
         self.settings = settings
-        self.state = self.table(
-            "state",
-            [],
-            "id bigint, features array<double>, arrival_ia double, ia double, reach double",
-            keep=2,
-        )
+        own = "id bigint, features array<double>, arrival_ia double, ia double, reach double"
+        self.state = ScoreStore(spark, f"{root}/state", self.columns([], own))
 
     def apply(self, delivery: Delivery) -> None:
-        if self.state.has_reached(delivery.version):
+        if self.state.has_reached(delivery.batch_no):
             return
-        history = self.state.latest()
         batch = assemble_transactions(delivery.rows, ["entry_no"]).select("id", "features")
-        everything = combine(history, materialize(unseen(batch, history), "batch"))
+        new = materialize(unseen(batch, self.state.unmerged_rows()), "batch")
+        before = {"ia_before": F.col("ia"), "reach_before": F.col("reach")}
+        everything = combine(self.state.rows().withColumns(before), new)
         # A full list of zeros cannot improve, and in a large bank most movements have one.
-        lists_are_full = F.lit(history.count() >= self.settings.k)
+        lists_are_full = F.lit(self.state.moments().count >= self.settings.k)
         settled = lists_are_full & F.col("ia").eqNullSafe(0.0)
-        rescored = rescore(everything, ~settled, self.settings).drop("local_ia")
-        scored = everything.where(settled).unionByName(
-            rescored.withColumn("arrival_ia", F.coalesce("arrival_ia", "ia"))
+        changed = rescore(everything, ~settled, self.settings).where(
+            "NOT (ia <=> ia_before AND reach <=> reach_before)"
         )
-        self.state.commit(delivery.version, scored)
+        scored = changed.withColumn("arrival_ia", F.coalesce("arrival_ia", "ia"))
+        self.state.commit(delivery.batch_no, scored)
 
     def result(self) -> DataFrame:
         """All movements so far, with their current class."""
-        sigmas, anomaly_label = self.settings.sigmas, self.settings.anomaly_label
-        return classify(self.state.latest().drop("reach"), sigmas, anomaly_label=anomaly_label)
+        return self.state.result(self.settings).drop("reach", "was_flagged")

@@ -4,44 +4,57 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.functions.draws import draw
 from farpoint.functions.scores import is_flagged
+from farpoint.operators.cells import assign_cells, offer_pivots
 from farpoint.operators.evaluation import quality_metrics
 from farpoint.operators.features import first_per_id, usable_rows
-from farpoint.operators.scoring import classify
-from farpoint.plans.incremental import score_incremental
-from farpoint.plans.pivot import score_in_cells
-from farpoint.settings import PivotSettings
+from farpoint.operators.membership import likely_matches
+from farpoint.operators.neighbors import knn_self_join
+from farpoint.operators.scoring import score
+from farpoint.parallel import side_by_side
+from farpoint.plans.incremental import has_new_list, meet_cellmates, unseen
+from farpoint.plans.pivot import build_cells, draw_pivots
+from farpoint.settings import PivotSettings, require_same
+from farpoint.sources.scratch import materialize_measured
 from farpoint.sources.versions import VersionedTable
-from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, Delivery, DeliveryJob
+from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, DeliveryJob
+from farpoint.streaming.journal import Delivery
+from farpoint.streaming.store import ScoreStore
 
-# Turns the state after a delivery into the rows to append to a log of the same name.
+# Turns the result after a delivery into the rows to append to a log of the same name.
 Log = Callable[[DataFrame], DataFrame]
 
 
-def class_changes(state: DataFrame) -> DataFrame:
+def class_changes(result: DataFrame) -> DataFrame:
     """A log of the alerts that a delivery has ``raised`` or ``cleared``."""
-    changed = is_flagged() != F.coalesce("was_flagged", F.lit(False))
-    change = F.when(is_flagged(), "raised").otherwise("cleared")
-    return state.where(changed).select("id", change.alias("change"), "ia")
+    change = F.when(is_flagged(), "raised").otherwise("cleared").alias("change")
+    return result.where(is_flagged() != F.col("was_flagged")).select("id", change, "ia")
 
 
-def quality(state: DataFrame) -> DataFrame:
+def quality(result: DataFrame) -> DataFrame:
     """A log of the counts and rates over all labelled points so far."""
-    return quality_metrics(state)
+    return quality_metrics(result)
 
 
 class OnlineDetector(DeliveryJob):
-    """Runs the incremental detector on each delivery; its result is the next state.
+    """Folds each delivery in as the incremental detector does, and stores only what that changes.
 
-    An id enters with its first usable row, and never leaves. A delivery writes all scores once;
-    the threshold and the classes follow from them whenever the state is read.
+    An id enters with its first usable row, and never leaves. So the drawn pivots only ever grow,
+    and each point's cell is kept with it: an old point meets just the pivots that are new. A
+    delivery scans the stored points, shuffles the cells that it touches, and writes the points
+    that are new, have a new list or have moved to a new cell.
 
     Args:
         width: the number of features in a usable row.
+        settings: the modelling choices. Those that shape the lists must stay the same across runs.
         logs: what to record after each delivery, such as ``class_changes`` or ``quality``.
+
+    Attributes:
+        state: has one step for the history, if there is one, and one for each delivery.
     """
 
     def __init__(
@@ -56,46 +69,97 @@ class OnlineDetector(DeliveryJob):
         super().__init__(spark, root, feed_schema)
         self.width, self.settings = width, settings
         self._carried = [c for c in ("id", "batch_no", "label") if c in self.feed_schema.names]
-        self.state = self.table(
-            "state",
-            self._carried,
-            "features array<double>, distances array<double>, ia double, was_flagged boolean",
-            keep=2,
-        )
+        cell = f"pivot_id {self.feed_schema['id'].dataType.simpleString()}, pivot_distance double"
+        own = f"features array<double>, distances array<double>, ia double, {cell}, entered int"
+        self.state = ScoreStore(spark, f"{root}/state", self.columns(self._carried, own))
+        self._model = {name: getattr(settings, name) for name in ("k", "seed", "pivot_fraction")}
+        self._model["metric"] = settings.metric.name
+        require_same(root, self.state.notes(), self._model)
         self._logs = {
-            log: VersionedTable(spark, f"{root}/{log.__name__}", self._entries(log, 0).schema)
+            log: VersionedTable(spark, f"{root}/{log.__name__}", self._entries(log, -1, 0).schema)
             for log in logs
         }
 
     def start_from(self, points: DataFrame) -> None:
         """Score a table of points as the history before the feed, unless there is a state."""
-        if not self.state.has_reached(BEFORE_THE_FEED):
-            self.state.commit(BEFORE_THE_FEED, score_in_cells(points, self.settings))
+        if not self.state.has_reached(*BEFORE_THE_FEED):
+            self._begin(*BEFORE_THE_FEED, points)
 
     def apply(self, delivery: Delivery) -> None:
-        if not self.state.has_reached(delivery.version):
+        if not self.state.has_reached(delivery.batch_no):
             batch = first_per_id(usable_rows(delivery.rows, self.width), ["arrival_no"])
             batch = batch.select(*self._carried, "features")
-            scored = score_incremental(self._history(), batch, self.settings)
-            self.state.commit(delivery.version, scored)
+            if self.state.moments().count:
+                self._fold(delivery, batch)
+            else:
+                self._begin(delivery.batch_no, batch)
         for log, table in self._logs.items():
             if not table.has_reached(delivery.version):
-                table.commit(delivery.version, self._entries(log, delivery.batch_no))
+                table.commit(delivery.version, self._entries(log, None, delivery.batch_no))
 
-    def result(self) -> DataFrame:
-        """All points so far, with the ``batch_no`` they entered in and their current class."""
-        sigmas, anomaly_label = self.settings.sigmas, self.settings.anomaly_label
-        return classify(self.state.latest(), sigmas, anomaly_label=anomaly_label)
+    def result(self, as_of: int | None = None) -> DataFrame:
+        """All points with their cell and class, now or after the delivery numbered ``as_of``."""
+        return self.state.result(self.settings, self.state.step_of(as_of)).drop("entered")
 
     def logged(self, log: Log) -> DataFrame:
         """Everything recorded in one of the ``logs``, with the ``batch_no`` it followed."""
         return self._logs[log].all_commits()
 
-    def _history(self) -> DataFrame:
-        """The state, with its classes noted only if a log may want to compare with them."""
-        if self._logs:
-            return self.result().withColumn("was_flagged", is_flagged())
-        return self.state.latest()
+    def _begin(self, version: int, points: DataFrame) -> None:
+        points, counts = self._enter(points)
+        members = build_cells(points, self.settings, self._pivots(points, counts["drawn"]))
+        found = knn_self_join(members, self.settings.search, ["pivot_id"])
+        scored = score(found, self.settings.metric) if counts["rows"] else None
+        self.state.commit(version, scored, met=counts["drawn"], unmet=0, **self._model)
+
+    def _fold(self, delivery: Delivery, batch: DataFrame) -> None:
+        """The state notes how many pivots its cells have ``met``, and how many entered since."""
+        state, notes, known = self.state, self.state.notes(), self.state.unmerged_rows()
+        stored, old_rows, step = state.rows(), state.moments().count, len(state.versions())
+
+        def place_new() -> tuple[DataFrame, dict]:
+            seen = likely_matches(known.select("id"), delivery.rows.select("id"), delivery.size)
+            pivots = self._pivots(known, notes["met"] + notes["unmet"])
+            return self._enter(assign_cells(unseen(batch, seen), pivots, self.settings.metric))
+
+        def place_old() -> DataFrame:
+            old, metric = stored.withColumn("cell_before", F.col("pivot_id")), self.settings.metric
+            if not notes["met"]:
+                # The one cell so far is that of a stand-in, which may have lost its place.
+                return assign_cells(old, self._pivots(known, notes["unmet"]), metric)
+            if not notes["unmet"]:
+                return old
+            newest = known.where(F.col("entered") == notes["unmet_step"])
+            return offer_pivots(old, self._pivots(newest, notes["unmet"]), metric)
+
+        (arrivals, counts), old = side_by_side(self.spark, [place_new, place_old])
+        if not counts["rows"]:
+            state.commit(delivery.batch_no, None)
+            return
+        has_moved = F.col("pivot_id") != F.col("cell_before")
+        nearby = likely_matches(old, arrivals.select("pivot_id"), counts["rows"], also=has_moved)
+        met = meet_cellmates(nearby, arrivals, self.settings, old_rows + counts["rows"], self.width)
+        state.commit(
+            delivery.batch_no,
+            met.where(has_new_list() | has_moved),
+            met=notes["met"] + notes["unmet"],
+            unmet=counts["drawn"],
+            unmet_step=step,
+        )
+
+    def _enter(self, points: DataFrame) -> tuple[DataFrame, dict]:
+        """Points stored with the step they enter in, and how many ``rows`` and ``drawn`` pivots."""
+        entering = points.withColumn("entered", F.lit(len(self.state.versions())))
+        return materialize_measured(entering, "batch", drawn=F.count_if(self._is_drawn()))
+
+    def _pivots(self, points: DataFrame, drawn: int) -> DataFrame:
+        if not drawn:
+            return draw_pivots(points, self.settings)
+        return points.where(self._is_drawn()).select(F.col("id").alias("pivot_id"), "features")
+
+    def _is_drawn(self) -> Column:
+        return draw("pivot", self.settings.seed) < self.settings.pivot_fraction
 
-    def _entries(self, log: Log, batch_no: int) -> DataFrame:
-        return log(self.result()).select(F.lit(batch_no).alias("batch_no"), "*")
+    def _entries(self, log: Log, step: int | None, batch_no: int) -> DataFrame:
+        entries = log(self.state.result(self.settings, step))
+        return entries.select(F.lit(batch_no).alias("batch_no"), "*")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN, METRICS
-from farpoint.operators.cells import assign_cells
+from farpoint.operators.cells import assign_cells, offer_pivots
 from farpoint.plans import approximate, centres, exact, explanation, pruning, sweeps, two_phase
 from farpoint.plans.formula import detect_by_formula
 from farpoint.plans.incremental import detect_incremental
@@ -66,9 +66,11 @@ def test_ties_go_to_the_greatest_pivot_however_pivots_are_searched(spark, regime
     names = ["", "z", "é", "\uffff", "\U0001f600"]
     pivots = {f"{names[key % 5]}{key}": [key * 2 % 14, key // 7 * 2 % 12] for key in range(60)}
     table = points_frame(spark, pivots, "string", "pivot_id")
-    assert by_id(assign_cells(points_frame(spark, points), table, MANHATTAN), "pivot_id") == {
-        key: brute_force.cell(vector, pivots) for key, vector in points.items()
-    }
+    expected = {key: brute_force.cell(vector, pivots) for key, vector in points.items()}
+    members, is_early = points_frame(spark, points), F.hash("pivot_id") > 0
+    assert by_id(assign_cells(members, table, MANHATTAN), "pivot_id") == expected
+    early = assign_cells(members, table.where(is_early), MANHATTAN)
+    assert by_id(offer_pivots(early, table.where(~is_early), MANHATTAN), "pivot_id") == expected
 
 
 def test_pivot_detector_equals_brute_force(spark, regime):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.operators.neighbors import k_smallest
-from farpoint.plans.incremental import fold_in
+from farpoint.plans.incremental import fold_in, update_result
 from farpoint.plans.pivot import build_cells, score_in_cells
 from farpoint.queries import cells, distances, inputs
 from farpoint.sources.scratch import materialize
@@ -42,6 +42,24 @@ def test_points_of_untouched_cells_skip_the_search_shuffle(spark, plan):
     assert re.search(r"\bExchange .*BroadcastHashJoin[^\n]*Inner", plan(folded), re.DOTALL)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [2**25, 40_000])
+def test_an_update_shuffles_no_unchanged_row(spark, tables, plan, set_limits, broadcast_bytes):
+    old, new = inputs.stored_old_and_new(spark, tables)
+    history = materialize(score_in_cells(old), "history")
+    set_limits(broadcastBytes=broadcast_bytes)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        text = plan(update_result(history, new))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    if broadcast_bytes == 2**25:
+        assert shuffles(text) == 0
+    else:
+        # The changed ids, and the rows that pass their Bloom filter.
+        assert shuffles(text) == 2
+        assert re.search(r"\bExchange [^\n]*\n[^\n]*\n[^\n]*BroadcastHashJoin[^\n]*_words", text)
+
+
 def test_scans_read_only_the_columns_they_need(spark, tables, plan):
     assert "struct<id:bigint,features:array<double>>" in plan(inputs.history(spark, tables))
     assert "memo" not in plan(inputs.movements(spark, tables))
