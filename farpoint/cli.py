@@ -18,7 +18,10 @@ from farpoint.operators.evaluation import quality_metrics
 from farpoint.operators.features import Layout
 from farpoint.plans.two_phase import TRANSACTION_SETTINGS
 from farpoint.settings import PivotSettings, Settings, TwoPhaseSettings
+from farpoint.sources.csv_files import write_result
+from farpoint.streaming.journal import send_deliveries
 from farpoint.streaming.online import OnlineDetector, class_changes, quality
+from farpoint.streaming.store import ScoreStore
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
 
@@ -70,8 +73,13 @@ def _parser() -> ArgumentParser:
         "--before", type=datetime.fromisoformat, required=True, help="as in 2024-02-01T00:00Z"
     )
     _add_model_options(expire, pivot)
+    correct = command("correct", _correct, "replace the points of a saved result that came again")
+    _add_dataset_options(correct, "folder or single file of the saved CSV result")
+    correct.add_argument("--into", help="folder for the repaired result, if not the same")
+    _add_model_options(correct, pivot)
     for sub in (
         expire,
+        correct,
         detector("pivot", detection.run_pivot, pivot, "classify a data set within pivot cells"),
         detector("update", detection.run_update, pivot, "fold a data set into a saved result"),
     ):
@@ -107,8 +115,18 @@ def _parser() -> ArgumentParser:
     stream.add_argument("inbox", help="folder in which the deliveries appear as Parquet files")
     stream.add_argument("state", help="folder for the job's progress, result and logs")
     stream.add_argument("--width", type=int, required=True, help="features in a usable row")
-    stream.add_argument("--every", help="keep running and look this often, as in '1 minute'")
+    stream.add_argument("--every", help="keep applying marked deliveries, as in '1 minute'")
+    stream.add_argument("--files-per-trigger", type=int, help="most files to take in at once")
+    stream.add_argument("--needs-marks", action="store_true", help="hold unmarked deliveries back")
     _add_model_options(stream, pivot)
+    send = command("send", _send, "put deliveries into an inbox, each with its mark")
+    send.add_argument("deliveries", help="Parquet table of whole deliveries, told by batch_no")
+    send.add_argument("inbox", help="folder that a stream follows")
+    snapshot = command("snapshot", _snapshot, "save a stream's result as it was after a delivery")
+    snapshot.add_argument("state", help="folder of the stream's job")
+    snapshot.add_argument("result", help="folder for the CSV result")
+    snapshot.add_argument("--as-of", type=int, help="batch_no of the delivery, if not the last")
+    _add_model_options(snapshot, pivot, only=("sigmas", "anomaly_label"))
     return parser
 
 
@@ -168,6 +186,12 @@ def _expire(spark: SparkSession, options: Namespace) -> DataFrame:
     return saved.expire(spark.read.parquet(options.times), options.before, _pivots(spark, options))
 
 
+def _correct(spark: SparkSession, options: Namespace) -> DataFrame:
+    saved = SavedResult(spark, options.result, _settings(options), label_last=options.label_last)
+    readings = _dataset(options).points(spark)
+    return saved.correct(readings, into=options.into, pivots=_pivots(spark, options))
+
+
 def _report(spark: SparkSession, options: Namespace) -> DataFrame:
     return quality_metrics(SavedResult(spark, options.result, label_last=True).read())
 
@@ -192,7 +216,22 @@ def _stream(spark: SparkSession, options: Namespace) -> DataFrame:
     logs = [class_changes, quality]
     job = OnlineDetector(spark, options.state, options.width, _settings(options), logs)
     if options.every:
-        job.start(job.read_inbox(options.inbox), processingTime=options.every).awaitTermination()
+        feed = job.read_inbox(options.inbox, options.files_per_trigger)
+        job.start(feed, processingTime=options.every).awaitTermination()
     else:
-        job.catch_up(options.inbox)
+        job.catch_up(options.inbox, options.files_per_trigger, needs_marks=options.needs_marks)
     return job.result()
+
+
+def _send(spark: SparkSession, options: Namespace) -> DataFrame:
+    rows = spark.read.parquet(options.deliveries)
+    send_deliveries(rows, options.inbox)
+    return rows.groupBy("batch_no").count().orderBy("batch_no")
+
+
+def _snapshot(spark: SparkSession, options: Namespace) -> DataFrame:
+    store = ScoreStore(spark, f"{options.state}/state")
+    result = store.result(_settings(options), store.step_of(options.as_of))
+    notes = {name: store.notes()[name] for name in ("k", "metric")}
+    write_result(result, options.result, notes=notes)
+    return result

@@ -1,4 +1,4 @@
-"""Checks on feature vectors."""
+"""Checks and sums of feature vectors."""
 
 from __future__ import annotations
 
@@ -15,3 +15,12 @@ def is_usable(width: int, features: str = "features") -> Column:
         # ``array_contains`` is null, not false, for an array that holds a null.
         usable &= ~F.array_contains(features, value)
     return F.coalesce(usable, F.lit(False))
+
+
+def sum_by_position(vectors: Column) -> Column:
+    """The sum of a list of vectors, added in their order; null for an empty list."""
+
+    def add(total: Column, vector: Column) -> Column:
+        return F.coalesce(F.zip_with(total, vector, lambda a, b: a + b), vector)
+
+    return F.aggregate(vectors, F.lit(None).cast("array<double>"), add)

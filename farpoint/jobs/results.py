@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.text import truncate_to_int
-from farpoint.operators.scoring import classify
+from farpoint.operators.features import first_per_id, usable_rows
 from farpoint.plans.classification import store_and_classify
+from farpoint.plans.corrections import correct_points
 from farpoint.plans.expiry import remove_points
-from farpoint.plans.incremental import score_incremental
-from farpoint.settings import PivotSettings
+from farpoint.plans.incremental import update_result
+from farpoint.settings import PivotSettings, require_same
 from farpoint.sources.csv_files import has_result, read_notes, read_result, write_result
-from farpoint.sources.scratch import materialize
-
-
-class SettingsMismatch(ValueError):
-    """A result was to be continued with another k, distance or layout than it was made with."""
+from farpoint.sources.replacement import finish_replacement
+from farpoint.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
@@ -28,6 +27,7 @@ class SavedResult:
 
     The k, the distance and the layout are saved beside the rows, and a result is only continued
     with the same ones. A result from another program has no such record and is taken on trust.
+    It may also be a single file of any size, which is read but never replaced.
 
     Attributes:
         label_last: each saved vector ends with the row's label, which is no feature.
@@ -66,24 +66,20 @@ class SavedResult:
 
     def history(self) -> DataFrame | None:
         """The saved rows, parsed once and stored, to continue from; ``None`` without any."""
+        finish_replacement(self.spark, self.folder)
         if not has_result(self.spark, self.folder):
             return None
-        notes = read_notes(self.spark, self.folder)
-        for name, value in self._recorded.items():
-            if notes.get(name, value) != value:
-                raise SettingsMismatch(f"{self.folder} has {name}={notes[name]}, not {value}")
+        require_same(self.folder, read_notes(self.spark, self.folder), self._recorded)
         # Another program may have saved the lists in any order.
         rows = self.read().withColumn("distances", F.sort_array("distances"))
-        return materialize(rows, "history")
+        return materialize_measured(rows, "history")[0]
 
     def fold(
         self, history: DataFrame | None, batch: DataFrame, pivots: DataFrame | None = None
     ) -> DataFrame:
         """A ``history`` and a batch, classified together and with ``is_new``; nothing is saved."""
-        settings = self.settings
         points = batch.select("id", "features", *["label"] * self.label_last)
-        scored = score_incremental(history, points, settings, pivots)
-        return classify(scored, settings.sigmas, anomaly_label=settings.anomaly_label)
+        return update_result(history, points, self.settings, pivots)
 
     def update(self, batch: DataFrame, pivots: DataFrame | None = None) -> DataFrame:
         """Fold points into the result, or start one if there is none, and return all its rows.
@@ -100,13 +96,37 @@ class SavedResult:
         ``times`` gives ``captured_at`` by ``id``; a point without a time stays. Returns the
         remaining rows with their ``ia_before``. The same cutoff again changes nothing.
         """
-        if (history := self.history()) is None:
-            raise FileNotFoundError(f"no saved result in {self.folder}")
         moment = F.lit(cutoff.isoformat()).cast(times.schema["captured_at"].dataType)
         expired = times.where(F.col("captured_at") < moment).select(F.col("id").cast(self.id_type))
-        repaired = remove_points(history, expired, self.settings, pivots)
+        repaired = remove_points(self._existing(), expired, self.settings, pivots)
         return self.save(store_and_classify(repaired, self.settings))
 
+    def correct(
+        self,
+        readings: DataFrame,
+        order: Sequence[str] = (),
+        into: str | None = None,
+        pivots: DataFrame | None = None,
+    ) -> DataFrame:
+        """Give points the ``features`` that were sent again for their ``id``, and repair scores.
+
+        Of an id's ``readings`` with as many finite numbers as the saved vectors, the last by
+        ``order`` counts. The result is saved here, or else ``into`` another folder, and is returned
+        with ``corrected`` and ``ia_before``.
+        """
+        history = self._existing()
+        (width,) = history.select(F.size("features")).first() or (0,)
+        usable = usable_rows(readings.withColumn("id", F.col("id").try_cast(self.id_type)), width)
+        latest = first_per_id(usable, [F.desc(name) for name in (*order, "features")])
+        repaired = correct_points(history, latest, self.settings, pivots)
+        target = replace(self, folder=into or self.folder)
+        return target.save(store_and_classify(repaired, self.settings))
+
+    def _existing(self) -> DataFrame:
+        if (history := self.history()) is None:
+            raise FileNotFoundError(f"no saved result in {self.folder}")
+        return history
+
     @property
     def _recorded(self) -> dict[str, object]:
         settings = self.settings

@@ -120,7 +120,7 @@ def usable_rows(table: DataFrame, width: int) -> DataFrame:
     return table.where(is_usable(width)).withColumn("features", doubles)
 
 
-def first_per_id(table: DataFrame, order: Sequence[str]) -> DataFrame:
+def first_per_id(table: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     """The first row of each id, however many it has."""
     return first_rows(table, ["id"], order)
 

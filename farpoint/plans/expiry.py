@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import sys
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.operators.cells import assign_cells, in_cells_of
@@ -32,16 +32,26 @@ def remove_points(
     marked = materialize(marked.join(marks, "id", "left").fillna(False, ["leaves"]), "marked")
 
     last = F.when(~F.col("leaves"), F.array_max("stored"))
-    just_beyond = F.coalesce(last * (1 + sys.float_info.epsilon) + sys.float_info.min, F.lit(0.0))
-    nearest = knn_across(marked, "leaves", Search(1, settings.metric), within=just_beyond)
+    within = F.coalesce(just_beyond(last), F.lit(0.0))
+    nearest = knn_across(marked, "leaves", Search(1, settings.metric), within=within)
     relied = F.coalesce(F.get("distances", 0) <= last, F.lit(False))
-    staying = nearest.where(~F.col("leaves")).withColumn("relied", relied)
-    staying = staying.drop("leaves", "distances")
+    staying = nearest.where(~F.col("leaves")).withColumn("affected", relied).drop("leaves")
 
     pivots = draw_pivots(history, settings) if pivots is None else pivots
-    members = assign_cells(materialize(staying, "staying"), pivots, settings.metric)
+    return rescore_affected(materialize(staying, "staying"), pivots, settings)
+
+
+def just_beyond(distance: Column) -> Column:
+    """A bound for a search that must also find what lies at exactly this distance."""
+    return distance * (1 + sys.float_info.epsilon) + sys.float_info.min
+
+
+def rescore_affected(points: DataFrame, pivots: DataFrame, settings: PivotSettings) -> DataFrame:
+    """Score the ``affected`` points among their cellmates; others keep their ``stored`` list."""
+    members = assign_cells(points.drop("distances"), pivots, settings.metric)
     members = materialize(members.drop("pivot_distance"), "members")
-    nearby = in_cells_of(members, members.where("relied"))
-    repaired = knn_self_join(nearby, settings.search, ["pivot_id"], only=F.col("relied"))
-    intact = members.where(~F.col("relied")).withColumn("distances", F.col("stored"))
-    return score(intact.unionByName(repaired), settings.metric).drop("stored", "relied", "pivot_id")
+    nearby = in_cells_of(members, members.where("affected"))
+    repaired = knn_self_join(nearby, settings.search, ["pivot_id"], only=F.col("affected"))
+    intact = members.where(~F.col("affected")).withColumn("distances", F.col("stored"))
+    scored = score(intact.unionByName(repaired), settings.metric)
+    return scored.drop("stored", "affected", "pivot_id")

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import is_flagged
+from farpoint.functions.vectors import sum_by_position
 from farpoint.operators.neighbors import knn_self_join
 from farpoint.operators.scoring import score
 from farpoint.operators.skew import lookup_join
@@ -37,7 +38,7 @@ def explain_outliers(points: DataFrame, settings: PivotSettings = PivotSettings(
     explained = (
         lookup_join(edges, needed, ["neighbor_id"])
         .groupBy("id", "ia")
-        .agg(_sum_by_position(F.sort_array(F.collect_list(differences))).alias("gaps"))
+        .agg(sum_by_position(F.sort_array(F.collect_list(differences))).alias("gaps"))
     )
     largest, total = F.array_max("gaps"), F.aggregate("gaps", F.lit(0.0), lambda a, b: a + b)
     return explained.withColumns(
@@ -46,10 +47,3 @@ def explain_outliers(points: DataFrame, settings: PivotSettings = PivotSettings(
             "top_share": F.try_divide(largest, total),
         }
     )
-
-
-def _sum_by_position(vectors: Column) -> Column:
-    def add(total: Column, vector: Column) -> Column:
-        return F.coalesce(F.zip_with(total, vector, lambda a, b: a + b), vector)
-
-    return F.aggregate(vectors, F.lit(None).cast("array<double>"), add)

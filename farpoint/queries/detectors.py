@@ -13,6 +13,7 @@ from farpoint.jobs.results import SavedResult
 from farpoint.operators.features import unambiguous_points, usable_rows
 from farpoint.operators.sampling import split_weighted
 from farpoint.plans import approximate, exact, explanation, incidents, peeling, pivot, pruning
+from farpoint.plans.incomplete import detect_incomplete
 from farpoint.queries import inputs
 from farpoint.settings import PivotSettings
 from farpoint.sources.csv_files import read_result
@@ -107,6 +108,12 @@ def detect_event_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     return pivot.detect_pivot(points).select("id", *_VERDICT)
 
 
+def score_incomplete_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Classify the readings that lack some bands, and fill those in from their neighbours."""
+    readings = read_table(spark, sf_dir, "points").select("id", "features").dropDuplicates(["id"])
+    return detect_incomplete(readings, inputs.BANDS).drop("threshold")
+
+
 def explain_outliers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each anomalous reading, the bands in which it differs from its neighbours."""
     return explanation.explain_outliers(inputs.stored_history(spark, sf_dir))

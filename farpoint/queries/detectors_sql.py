@@ -138,3 +138,31 @@ GROUP_ALERTS_INTO_INCIDENTS = sql.statement(
     """SELECT id, ia, min(other) AS incident_id, count(*) AS n_alerts
     FROM alerts JOIN chains USING (id) GROUP BY id, ia""",
 )
+
+_GAPS_WHERE_PRESENT = " + ".join(
+    f"coalesce(abs(a.features[{band}] - b.features[{band}]), 0)" for band in range(1, 13)
+)
+_FILLED = ", ".join(f"coalesce(own[{band}], avg(other[{band}]))" for band in range(1, 13))
+
+SCORE_INCOMPLETE_READINGS = sql.statement(
+    tables.HISTORY,
+    sql.nearest("complete", "history", "history", sql.MANHATTAN, "a.id <> b.id"),
+    """gappy AS (
+        SELECT *, (12 - list_count(features))::INTEGER AS n_missing
+        FROM (
+            SELECT DISTINCT ON (id) id,
+                list_transform(features, lambda x: CASE WHEN isfinite(x) THEN x END) AS features
+            FROM points WHERE len(points.features) = 12)
+        WHERE n_missing BETWEEN 1 AND 11)""",
+    f"""donors AS (
+        SELECT a.id, n_missing, a.features AS own, b.features AS other,
+            {_GAPS_WHERE_PRESENT} AS distance
+        FROM gappy a, history b
+        QUALIFY row_number() OVER (PARTITION BY a.id ORDER BY distance, b.id) <= 5)""",
+    f"""filled AS (
+        SELECT id, n_missing, [{_FILLED}] AS features, sum(distance) * 12 / (12 - n_missing) AS ia
+        FROM donors GROUP BY id, n_missing, own)""",
+    """SELECT *, CASE WHEN ia > (SELECT avg(ia) + 3 * stddev_samp(ia) FROM complete) THEN 'anomaly'
+        ELSE 'normal' END AS classification
+    FROM filled""",
+)

@@ -1,4 +1,4 @@
-"""Looking after saved results: taking one over, keeping several apart, and expiring old points."""
+"""Looking after saved results: taking over, keeping apart, correcting and expiring them."""
 
 from __future__ import annotations
 
@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import CHEBYSHEV
-from farpoint.jobs.results import SavedResult, SettingsMismatch
+from farpoint.jobs.results import SavedResult
 from farpoint.operators.evaluation import outcome, quality_metrics
 from farpoint.operators.scoring import classify
 from farpoint.parallel import side_by_side
 from farpoint.plans.exact import score_exact
 from farpoint.plans.pivot import build_cells, detect_pivot
 from farpoint.queries import inputs
-from farpoint.settings import PivotSettings
-from farpoint.sources.csv_files import read_notes, write_result
-from farpoint.sources.scratch import materialize, scratch_path
+from farpoint.settings import PivotSettings, SettingsMismatch
+from farpoint.sources.csv_files import export_result, read_notes, write_result
+from farpoint.sources.scratch import materialize, scratch_path, scratch_scope
+from farpoint.sources.tables import read_table
 
 RETAINED_FROM = datetime(2024, 2, 1, tzinfo=UTC)
 
@@ -63,6 +64,16 @@ def update_matching_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     return reduce(DataFrame.union, results)
 
 
+def apply_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take over the scored history from one CSV file, and apply what the feed sent again."""
+    inherited = SavedResult(spark, f"{scratch_path(spark, 'result')}.csv", id_type="bigint")
+    with scratch_scope(spark):
+        export_result(detect_pivot(inputs.stored_history(spark, sf_dir)), inherited.folder)
+    feed = read_table(spark, sf_dir, "point_feed")
+    result = inherited.correct(feed, ["arrival_no"], into=scratch_path(spark, "result"))
+    return result.select("id", "corrected", "ia_before", "distances", "ia", "classification")
+
+
 def expire_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Save the scored history, then remove January's readings and repair the other scores."""
     points = inputs.stored_history(spark, sf_dir, "captured_at")

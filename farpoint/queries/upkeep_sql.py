@@ -40,6 +40,23 @@ UPDATE_MATCHING_RESULTS = sql.statement(
     "SELECT k, metric, id, status, ia, classification FROM result",
 )
 
+APPLY_CORRECTIONS = sql.statement(
+    tables.HISTORY,
+    sql.pivots("centres", "history"),
+    sql.cell_scores("at_first", "history", centres="centres"),
+    f"""latest AS (
+        SELECT id, arg_max(features, arrival_no) AS correction FROM point_feed
+        WHERE {tables.usable(12)} GROUP BY id)""",
+    """present AS (
+        SELECT id, coalesce(correction <> at_first.features, false) AS corrected, ia AS ia_before,
+            coalesce(correction, at_first.features) AS features
+        FROM at_first LEFT JOIN latest USING (id))""",
+    sql.cells("members", "present", "centres"),
+    sql.nearest("scores", "members", "members", sql.MANHATTAN, _MATES),
+    sql.classes("result", "scores"),
+    "SELECT id, corrected, ia_before, distances, ia, classification FROM result",
+)
+
 EXPIRE_HISTORY = sql.statement(
     tables.HISTORY,
     sql.cell_scores("at_first", "history"),

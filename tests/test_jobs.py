@@ -131,6 +131,16 @@ def test_stream_command_takes_up_where_it_left_off(spark, tmp_path, folder, caps
         assert printed_rows(capsys)[1:] == [["normal", str(batch_no * 4)]]
 
 
+def test_sent_deliveries_can_be_read_back_as_of_each(spark, tmp_path, folder):
+    inbox, table, state = (str(tmp_path / name) for name in ("inbox", "table", "state"))
+    columns = "id AS arrival_no", "INT(id / 4) AS batch_no", "id", "array(DOUBLE(id)) AS features"
+    spark.range(8).selectExpr(*columns).write.parquet(table)
+    main(["send", table, inbox])
+    main(["stream", inbox, state, *"--width 1 --k 1 --needs-marks --files-per-trigger 4".split()])
+    main(["snapshot", state, folder, "--as-of", "0"])
+    assert by_id(read_result(spark, folder), "distances") == dict.fromkeys("0123", [1])
+
+
 def test_quarantine_keeps_every_row_in_one_of_two_tables(spark, tmp_path):
     rows = [(" a", "1", "0"), ("a", "1.0", "0"), ("b", "?", "0"), (None, "1", "0"), ("", "1", "0")]
     table = frame(spark, rows, "id string, x string, label string")

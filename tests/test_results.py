@@ -11,10 +11,10 @@ from farpoint.cli import main
 from farpoint.functions.distances import CHEBYSHEV
 from farpoint.jobs import experiments
 from farpoint.jobs.datasets import Dataset
-from farpoint.jobs.results import SavedResult, SettingsMismatch
-from farpoint.settings import PivotSettings
+from farpoint.jobs.results import SavedResult
+from farpoint.settings import PivotSettings, SettingsMismatch
 from farpoint.sources import replacement
-from farpoint.sources.csv_files import read_dataset, read_result
+from farpoint.sources.csv_files import export_result, read_dataset, read_result
 from tests import brute_force
 from tests.frames import by_id, frame, points_frame, tuples
 from tests.test_jobs import OUTLIERS, POINTS, printed_rows, write_csv
@@ -24,16 +24,20 @@ OLD, NEW = brute_force.awkward_points(120), brute_force.awkward_points(40, 3, 2,
 CUTOFF = datetime(2024, 2, 1, tzinfo=UTC)
 
 
-def fail_move(patch, number):
-    """Make the given one of the next renames fail. A replacement takes three, or two at first."""
-    move, calls = replacement.move, iter(range(1, 100))
+def fail_step(patch, number):
+    """Fail one of the next steps: a replacement writes its manifest, then renames once or twice."""
+    calls = iter(range(1, 100))
 
-    def failing(*arguments):
-        if next(calls) == number:
-            raise OSError("made-up outage")
-        move(*arguments)
+    def failing(step):
+        def attempt(spark, path, argument):
+            if "_written-by" not in path and next(calls) == number:
+                raise OSError("made-up outage")
+            step(spark, path, argument)
 
-    patch.setattr(replacement, "move", failing)
+        return attempt
+
+    for name in ("write_text", "move"):
+        patch.setattr(replacement, name, failing(getattr(replacement, name)))
 
 
 def files_in(folder):
@@ -60,7 +64,7 @@ def test_a_crash_at_any_step_of_a_save_leaves_a_whole_result(spark, tmp_path, sa
 
     for step, expected in enumerate([before, after, after], 1):
         with pytest.MonkeyPatch.context() as patch:
-            fail_move(patch, step)
+            fail_step(patch, step)
             with pytest.raises(OSError, match="made-up"):
                 saved.save(folded)
             if new_process:
@@ -80,7 +84,7 @@ def test_an_interrupted_online_job_ends_like_an_uninterrupted_one(spark, tmp_pat
     expected = run("steady")
     for _ in ("before the second batch counts", "halfway through its swap"):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(OSError, match="made-up"):
-            fail_move(patch, 3)
+            fail_step(patch, 3)
             run("troubled")
     assert run("troubled") == run("troubled") == expected
 
@@ -147,3 +151,36 @@ def test_expiry_after_updates_leaves_no_stale_distance_and_can_be_repeated(spark
         assert set(distances) <= {brute_force.manhattan(vector, row[0]) for row in rows.values()}
     main(command)
     assert by_id(saved.read(), "features", "distances", "classification") == rows
+
+
+def test_corrections_are_validated_and_repair_every_score(spark, tmp_path, saved, regime):
+    centres = brute_force.pivots(OLD, 0.03)
+    changes = {min(centres): [41.0, 39.0, 40.0], 3: [7.0, 7.0, 7.5], 1: [7.0] * 3, 2: [900.0] * 3}
+    rows = [(key, 5, vector) for key, vector in changes.items()]
+    rows += [(3, 4, [0.0] * 3), (3, 6, [1.0]), (4, 6, [1.0, None, 2.0]), (6, 1, OLD[6])]
+    readings = frame(spark, [*rows, (999, 1, OLD[6])], "id long, sent int, features array<double>")
+
+    def lists(points):
+        cells = {key: brute_force.cell(vector, centres) for key, vector in points.items()}
+        return brute_force.neighbor_lists(points, 5, group=cells.get)
+
+    export_result(saved.read(), file := str(tmp_path / "one.csv"))
+    inherited = SavedResult(spark, file, SETTINGS, "bigint")
+    result = inherited.correct(readings, ["sent"], into=saved.folder)
+    before, after = brute_force.scores(lists(OLD)), lists(OLD | changes)
+    assert by_id(result, "corrected", "ia_before", "distances") == {
+        key: (key in changes, before[key], after[key]) for key in OLD
+    }
+    assert by_id(saved.read(), "features") == OLD | changes
+
+
+def test_the_same_corrections_again_change_nothing(spark, tmp_path):
+    folder, options = str(tmp_path / "result"), ["--pivot-fraction", "0.05"]
+    main(["pivot", write_csv(tmp_path / "data.csv", POINTS), folder, *options])
+    moved = {key: [x + 9, y, z] for key, (x, y, z) in brute_force.pivots(POINTS, 0.05).items()}
+    command = ["correct", write_csv(tmp_path / "again.csv", moved), folder, *options]
+    main(command)
+    once = tuples(read_result(spark, folder))
+    main(command)
+    assert tuples(read_result(spark, folder)) == once
+    assert {row[0]: row[3] for row in once} == POINTS | moved
