@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass, replace
@@ -21,23 +22,24 @@ from farpoint.llm.words import mix
 from farpoint.sources.scratch import materialize
 
 _BATCH_WINDOWS = 128
+# Up to the largest size, shards grow in number and in size alike: many keep a cluster busy, but
+# each learns only from its own texts.
+_MIN_SHARD_TOKENS, _MAX_SHARD_TOKENS = 2**18, 2**26
 
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How much the attention weights learn from. The subword counts always cover every token.
+    """How the attention weights are learned.
 
     Attributes:
         start_windows: most windows in the sample that gives all tasks a common starting point.
         start_steps: gradient steps on that sample.
-        corpus_share: share of the windows of every partition that its task then trains on, by
-            default all of them. The tasks' weights are averaged.
-        passes: how often the tasks train and average, each time in a newly drawn order.
+        passes: how often copies then train on every window of their shard of the corpus and are
+            averaged, each time with newly drawn shards.
     """
 
     start_windows: int = 32_768
     start_steps: int = 500
-    corpus_share: float = 1.0
     passes: int = 1
     seed: int = 0
 
@@ -82,7 +84,11 @@ def train_model(
     shape: ModelShape = ModelShape(),
     settings: TrainingSettings = TrainingSettings(),
 ) -> AttentionModel:
-    """Learn from the marked rows. Without any, the model finds all subwords equally probable."""
+    """Learn from the marked rows. Without any, the model finds all subwords equally probable.
+
+    Shards and their order follow from a hash of each document, so the model is the same however
+    the rows are ordered or partitioned.
+    """
     corpus = replace(corpus, rows=corpus.rows.where("learns"))
     counts = _count_ids(corpus)
     model = AttentionModel.from_counts(counts, corpus.forms, shape, settings.seed)
@@ -90,17 +96,19 @@ def train_model(
         return model
     share = 2 * settings.start_windows * shape.stride / counts.sum()
     model = replace(model, weights=_fit_sample(corpus, model, share, settings))
+    tokens = counts.sum()
+    shards = math.ceil(max(math.sqrt(tokens / _MIN_SHARD_TOKENS), tokens / _MAX_SHARD_TOKENS))
     for number in range(1, settings.passes + 1):
-        weights = _fit_partitions(corpus, model, settings.corpus_share, settings.seed + number)
-        model = replace(model, weights=weights)
+        model = replace(model, weights=_fit_shards(corpus, model, shards, settings.seed + number))
     return model
 
 
 def score_documents(corpus: TokenizedCorpus, model: AttentionModel) -> DataFrame:
     """``doc_id``, ``n_subwords`` and the log10 probability ``score`` of every whole text.
 
-    Each subword and the end of the text are scored once. A null or empty text is its end alone.
-    Null and repeated ids pass through; the last column, ``text_hash``, tells such rows apart.
+    Each subword and the end of the text are scored once, however long it is. A null or empty text
+    is its end alone. Null and repeated ids pass through; the last column, ``text_hash``, tells such
+    rows apart. An empty table gives no rows, and further columns were ignored when tokenizing.
     """
     id_type = corpus.id_type
 
@@ -151,7 +159,18 @@ def _sum_over_tasks(rows: DataFrame, task: Callable, size: int) -> np.ndarray:
 
 
 def _keyed(corpus: TokenizedCorpus, seed: int) -> DataFrame:
-    return corpus.rows.select(F.xxhash64("doc_id", F.lit(seed)).alias("key"), "ids")
+    return corpus.rows.select(F.xxhash64("doc_id", "text_hash", F.lit(seed)).alias("key"), "ids")
+
+
+def _recut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in slices that follow from their sizes alone, not from how they were sent."""
+    rest = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        *full, last = text_slices(rows["ids"])
+        yield from (rows[part] for part in full)
+        rest = [rows[last]]
+    yield from rest
 
 
 def _draw_windows(
@@ -190,15 +209,13 @@ def _fit_sample(
     return optimizer.weights
 
 
-def _fit_partitions(
-    corpus: TokenizedCorpus, model: AttentionModel, share: float, seed: int
-) -> Weights:
-    """Train a copy in each task, and average each row's copies by the number of their steps."""
+def _fit_shards(corpus: TokenizedCorpus, model: AttentionModel, shards: int, seed: int) -> Weights:
+    """Train a copy on each shard, and average each row's copies by the number of their steps."""
     id_type, start = corpus.id_type, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         optimizer = RowAdam(start)
-        for _, windows in _draw_windows(batches, model, share, id_type):
+        for _, windows in _draw_windows(_recut(batches), model, 1, id_type):
             for first in range(0, len(windows), _BATCH_WINDOWS):
                 batch = windows[first : first + _BATCH_WINDOWS]
                 optimizer.step(model.gradients(optimizer.weights, batch), rate=0.003)
@@ -209,7 +226,8 @@ def _fit_partitions(
         yield _entries(np.concatenate([table.ravel() for table in tables]))
 
     ends = np.cumsum([len(value) + value.size for value in start.values()])
-    sums = np.split(_sum_over_tasks(_keyed(corpus, seed), train, ends[-1]), ends[:-1])
+    dealt = _keyed(corpus, seed).repartitionById(shards, F.pmod("key", F.lit(shards)).cast("int"))
+    sums = np.split(_sum_over_tasks(dealt.sortWithinPartitions("key"), train, ends[-1]), ends[:-1])
     return {name: _averaged(value, total) for (name, value), total in zip(start.items(), sums)}
 
 

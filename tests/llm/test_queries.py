@@ -96,6 +96,15 @@ def test_texts_that_share_an_id_get_their_own_language_model_scores(spark, tmp_p
     assert [row.score for row in found] == pytest.approx([by_length[r.n_tokens] for r in found])
 
 
+def test_language_model_scores_do_not_depend_on_the_layout(spark, tmp_path):
+    docs, found = documents(spark, [(key, prose(400, key)) for key in range(400)]), []
+    for files, batch_rows in ((1, 7), (16, 10_000)):
+        docs.repartition(files).write.parquet(f"{tmp_path}/{files}/documents.parquet")
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        found.append(keyed(queries.language_model_scores(spark, f"{tmp_path}/{files}"), "score"))
+    assert found[0] == pytest.approx(found[1], 1e-6)
+
+
 def test_page_articles(spark, tables):
     def article(markup):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
