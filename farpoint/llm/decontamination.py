@@ -6,7 +6,7 @@ substitution under a ``-`` does not break the hit (Ma, Tromp and Li, 2002).
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -22,6 +22,7 @@ from farpoint.llm.batches import (
     keyed_texts,
     map_texts,
     ranges,
+    rows_as_lists,
     run_starts,
     whole_text,
 )
@@ -30,7 +31,7 @@ from farpoint.llm.words import hash_windows, plain_words
 from farpoint.operators.salting import salted_lookup
 from farpoint.sources.scratch import materialize, release
 
-_OVERLAP = "doc_id long, text_hash long, item_id long, start long, end long, matched long"
+_OVERLAP = ("doc_id", "text_hash", "item_id", "start", "end", "matched", "item_words")
 _FILTER_BITS = 24
 _SLOT_BITS = 22
 _STEP_VALUES = 2**20
@@ -51,19 +52,21 @@ class SeedSettings:
         masks: the seeds. They are checked to hit every such window, so none is missed.
         shard_bytes: most benchmark text that is indexed and broadcast in one piece. A larger
             benchmark stays in the tasks, and its seeds are joined to the documents' by a shuffle.
-        min_words: an item shorter than both this and the window is too generic to count.
+        telling_words: an item with fewer words may well occur by chance. It is found and reported
+            like any other, but does not make a document contaminated.
         short_masks: the seeds of items shorter than the window, checked for each of their lengths.
+            An item too short for any substitution is its own seed.
     """
 
     window: int = 13
     substitutions: int = 2
     masks: tuple[str, ...] = ("#######", "###-#-###", "###-#----###")
     shard_bytes: int = 8 * 2**20
-    min_words: int = 7
+    telling_words: int = 5
     short_masks: tuple[str, ...] = ("##-##",)
 
     def __post_init__(self) -> None:
-        for size in (self.window, *range(self.min_words, self.window)):
+        for size in range(self.longest_exact + 1, self.window + 1):
             placements = [
                 {start + position for position in positions}
                 for positions in _positions(self.masks if size == self.window else self.short_masks)
@@ -77,10 +80,16 @@ class SeedSettings:
         """How many words of a window may differ, for items of these lengths."""
         return np.minimum(item_sizes, self.window) * self.substitutions // self.window
 
+    @property
+    def longest_exact(self) -> int:
+        """The most words of an item that is shorter than the window and must occur unchanged."""
+        return sum(not self.allowed(size) for size in range(1, self.window))
+
     @property
     def positions(self) -> list[list[int]]:
-        """For each of ``masks`` and then of ``short_masks``, the positions that it hashes."""
-        return _positions((*self.masks, *self.short_masks))
+        """The positions that ``masks`` hash, then ``short_masks``, then whole items."""
+        solid = ("#" * size for size in range(1, self.longest_exact + 1))
+        return _positions((*self.masks, *self.short_masks, *solid))
 
 
 def find_overlaps(
@@ -89,14 +98,16 @@ def find_overlaps(
     """Every overlap of a ``doc_id, text`` row with an ``item_id, text`` row of the benchmark.
 
     A small benchmark's seeds meet those of each document where the document lies, so the corpus is
-    not shuffled. A large one takes a salted join. Each hit is verified along its alignment.
+    not shuffled. A large one takes a salted join of seeds, each with hashes of the few words around
+    it, so no text is shuffled then either. Each hit is verified along its alignment.
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the document's words from ``start`` to before
-    ``end``, and how many of them are ``matched``. Words are runs of letters and digits in either
-    case. An item shorter than the window must occur whole, but for its share of substitutions; one
-    under ``min_words`` is too generic to count, as are null and empty texts. Of items with equal
-    texts the one with the smallest id is named. Null and repeated ids pass through; other columns
-    are ignored.
+    ``end``, how many of them are ``matched``, and the ``item_words``. Words are as in
+    ``plain_words``, and texts of any length are read whole. An item shorter than the window must
+    occur whole, but for its share of substitutions. Only texts without words, such as null and
+    empty ones, match nothing; ``wordless_items`` lists those items. Of items with equal texts the
+    one with the smallest id is named. Null and repeated ids pass through, an empty table gives no
+    rows, and further columns are ignored, whatever their names.
     """
     texts = keyed_texts(docs)
     items = benchmark.groupBy(whole_text()).agg(F.min("item_id").cast("long").alias("item_id"))
@@ -106,6 +117,16 @@ def find_overlaps(
     return search(texts, items, settings)
 
 
+def wordless_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` of each item that cannot be looked for, as it has no word."""
+
+    def wordless(batch: pa.RecordBatch) -> list:
+        return [batch["item_id"].filter(plain_words(batch["text"]).lengths == 0)]
+
+    items = benchmark.select(F.col("item_id").cast("long"), whole_text())
+    return map_texts(items, wordless, "item_id long")
+
+
 def contamination_report(
     docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()
 ) -> DataFrame:
@@ -113,28 +134,34 @@ def contamination_report(
 
     The columns are ``doc_id``, ``contaminated``, ``n_overlaps``, and the ``matched_words`` and
     ``item_id`` of the longest overlap. Ties go to the smallest item id; without overlap it is null.
+    Overlaps with items of under ``telling_words`` count only in ``n_generic_overlaps``.
     """
+    is_telling = F.col("item_words") >= settings.telling_words
+    longest = F.min(F.when(is_telling, F.struct(-F.col("matched"), "item_id", "matched")))
     summaries = (
         find_overlaps(docs, benchmark, settings)
         .distinct()
         .groupBy(F.struct("doc_id", "text_hash").alias("key"))
         .agg(
-            F.count("*").alias("n_overlaps"),
-            F.max("matched").alias("matched_words"),
-            F.min(F.struct(-F.col("matched"), "item_id")).item_id.alias("item_id"),
+            F.count_if(is_telling).alias("n_overlaps"),
+            longest.matched.alias("matched_words"),
+            longest.item_id.alias("item_id"),
+            F.count_if(~is_telling).alias("n_generic_overlaps"),
         )
     )
     joined = docs.select(document_key().alias("key")).join(summaries, "key", "left")
-    contaminated = F.col("n_overlaps").isNotNull().alias("contaminated")
-    report = joined.select("key.doc_id", contaminated, "n_overlaps", "matched_words", "item_id")
-    return report.fillna(0, ["n_overlaps", "matched_words"])
+    counted = joined.fillna(0, ["n_overlaps", "matched_words", "n_generic_overlaps"])
+    contaminated = (F.col("n_overlaps") > 0).alias("contaminated")
+    return counted.select("key.doc_id", contaminated, *summaries.columns[1:])
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, settings: SeedSettings = SeedSettings()
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text has no overlap in ``find_overlaps``."""
-    keys = find_overlaps(docs, benchmark, settings).select(F.struct("doc_id", "text_hash"))
+    """The rows of ``docs``, unchanged, that ``contamination_report`` finds uncontaminated."""
+    overlaps = find_overlaps(docs, benchmark, settings)
+    telling = overlaps.where(F.col("item_words") >= settings.telling_words)
+    keys = telling.select(F.struct("doc_id", "text_hash"))
     return filter_by_keys(docs, document_key(), keys.distinct(), "anti")
 
 
@@ -147,45 +174,69 @@ def _overlaps_by_broadcast(texts: DataFrame, items: DataFrame, settings: SeedSet
         index = _SeedIndex(**shared.value)
         rows, items, *extent = index.overlaps(plain_words(batch["text"]), settings)
         keys = batch["doc_id"].take(rows), batch["text_hash"].take(rows)
-        return [*keys, index.item_ids.take(items), *extent]
+        return [*keys, index.item_ids.take(items), *extent, np.diff(index.offsets)[items]]
 
-    overlaps = materialize(map_texts(texts, search, _OVERLAP), "overlaps")
+    overlaps = materialize(map_texts(texts, search, _longs(_OVERLAP)), "overlaps")
     shared.destroy()
     return overlaps
 
 
 def _overlaps_by_join(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
-    """The stored overlaps with a benchmark of any size."""
-
-    def verify(batch: pa.RecordBatch) -> list:
-        words, item_words = plain_words(batch["text"]), plain_words(batch["item_text"])
-        shifts = Ragged.of_lists(batch["shifts"])
-        alignments = np.stack([shifts.owners, shifts.owners, shifts.values])
-        alignments[2] += words.offsets[alignments[0]]
-        rows, _, *extent = _verify_in_steps(words, item_words, alignments, settings)
-        return [*(batch[name].take(rows) for name in ("doc_id", "text_hash", "item_id")), *extent]
-
-    texts = texts.withColumn("doc", F.xxhash64("doc_id", "text_hash"))
-    candidates = _candidates(texts, items, settings)
-    pairs = texts.join(candidates.hint("merge"), "doc")
-    pairs = salted_lookup(pairs, items.withColumnRenamed("text", "item_text"), "item", "doc")
-    overlaps = materialize(map_texts(pairs, verify, _OVERLAP), "overlaps")
-    release(candidates)
+    """The stored overlaps with a benchmark of any size.
+
+    Every qualifying window holds a seed, so the windows around the hits add up to the overlap. Hits
+    are verified as the join makes them, and only their matched positions are shuffled, as bits.
+    """
+    alignment = ["row", "item", "shift", "doc_id", "text_hash", "item_id", "item_words"]
+    found = ["block", "bits", "start", "end"]
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hits, *columns = _matched_around(batch, settings)
+            keys = batch.select(alignment).take(hits).columns
+            yield pa.record_batch([*keys, *columns], alignment + found)
+
+    doc_seeds, item_seeds = _stored_seeds(texts, items, settings)
+    hits = salted_lookup(doc_seeds, item_seeds, "seed", "row").dropna(subset="item")
+    hits = hits.withColumn("shift", F.col("doc_at") - F.col("item_at"))
+    extent = F.min("start").alias("start"), F.max("end").alias("end")
+    overlaps = materialize(
+        hits.select(*alignment, "doc_at", "doc_around", "item_around")
+        .mapInArrow(verify, _longs(alignment + found))
+        .groupBy(*alignment, "block")
+        .agg(F.bit_or("bits").alias("bits"), *extent)
+        .groupBy(*alignment)
+        .agg(F.sum(F.bit_count("bits")).alias("matched"), *extent)
+        .select(*_OVERLAP),
+        "overlaps",
+    )
+    release(doc_seeds)
+    release(item_seeds)
     return overlaps
 
 
-def _candidates(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> DataFrame:
-    """Each ``doc`` and ``item`` with equal seeds, and the ``shifts`` at which the item would begin.
+def _stored_seeds(
+    texts: DataFrame, items: DataFrame, settings: SeedSettings
+) -> tuple[DataFrame, DataFrame]:
+    """The seeds of the documents and of the items, each with its place and the words around it.
 
-    A Bloom filter of fixed size keeps most seeds that no item has out of the shuffle.
+    A Bloom filter of fixed size keeps out most seeds that no item has.
     """
 
+    def described(words: Ragged, seeds: np.ndarray, starts: np.ndarray) -> list:
+        rows = words.owners[starts]
+        around = rows_as_lists(_words_around(words, starts, settings.window - 1))
+        return [rows, seeds.view(np.int64), starts - words.offsets[rows], around]
+
     def of_items(batch: pa.RecordBatch) -> list:
         words = plain_words(batch["text"])
         seeds, starts, masks = _item_seeds(words, settings)
-        return [*_seed_columns(batch["item"], words, seeds, starts), masks, *_filter_bits(seeds)]
+        rows, *columns = described(words, seeds, starts)
+        keys = batch.select(["item", "item_id"]).take(rows).columns
+        return [*keys, words.lengths[rows], *columns, masks, *_filter_bits(seeds)]
 
-    schema = "item long, seed long, item_at long, mask short, slot int, bits long"
+    schema = _longs(["item", "item_id", "item_words", "seed", "item_at"])
+    schema += ", item_around array<int>, mask short, slot int, bits long"
     item_seeds = materialize(map_texts(items, of_items, schema), "seeds")
     used = [settings.positions[mask] for (mask,) in item_seeds.select("mask").distinct().collect()]
     filled = item_seeds.groupBy("slot").agg(F.bit_or("bits")).toArrow()
@@ -200,23 +251,46 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: SeedSettings) -> D
             slots, bits = _filter_bits(seeds)
             passes = (shared.value[slots] & bits) == bits
             kept.append((seeds[passes], starts[passes]))
-        return _seed_columns(batch["doc"], words, *map(np.concatenate, zip(*kept)))
+        rows, *columns = described(words, *map(np.concatenate, zip(*kept)))
+        return [*batch.select(["row", "doc_id", "text_hash"]).take(rows).columns, *columns]
 
-    doc_seeds = map_texts(texts, of_documents, "doc long, seed long, doc_at long")
-    doc_seeds = materialize(doc_seeds, "seeds")
-    hits = salted_lookup(doc_seeds, item_seeds.select("seed", "item", "item_at"), "seed", "doc")
-    shifts = F.collect_set(F.col("doc_at") - F.col("item_at")).alias("shifts")
-    pairs = materialize(hits.dropna(subset="item").groupBy("doc", "item").agg(shifts), "candidates")
+    numbered = texts.withColumn("row", F.monotonically_increasing_id())
+    schema = _longs(["row", "doc_id", "text_hash", "seed", "doc_at"]) + ", doc_around array<int>"
+    doc_seeds = materialize(map_texts(numbered, of_documents, schema), "seeds")
     shared.destroy()
-    release(item_seeds)
-    release(doc_seeds)
-    return pairs
+    return doc_seeds, item_seeds
+
 
+def _longs(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
+def _words_around(words: Ragged, starts: np.ndarray, reach: int) -> np.ndarray:
+    """Odd 32-bit hashes of the words within ``reach`` of each start, and 0 beyond its text."""
+    rows, at = words.owners[starts, None], starts[:, None] + np.arange(-reach, reach + 1)
+    exists = (words.offsets[rows] <= at) & (at < words.offsets[rows + 1])
+    return (words.values.astype(np.int32) | 1).take(at, mode="clip") * exists
+
+
+def _matched_around(hits: pa.RecordBatch, settings: SeedSettings) -> list[np.ndarray]:
+    """By hit and block of 64 words of the document: the matched ones as bits, and their extent."""
+    own, other = (
+        Ragged.of_lists(hits[name]).values.reshape(len(hits), -1)
+        for name in ("doc_around", "item_around")
+    )
+    is_equal, sizes = own == other, np.minimum(hits["item_words"].to_numpy(), settings.window)
+    faults = np.where((own == 0) | (other == 0), settings.window, ~is_equal)
+    faults_before = np.pad(faults.cumsum(axis=1), [(0, 0), (1, 0)])
+    firsts, places = np.arange(settings.window), np.arange(own.shape[1])
+    ends = firsts + sizes[:, None]
+    in_window = np.take_along_axis(faults_before, ends, axis=1) - faults_before[:, firsts]
+    reach = np.maximum.accumulate(ends * (in_window <= settings.allowed(sizes)[:, None]), axis=1)
+    hit, place = np.nonzero(is_equal & (reach.take(places, axis=1, mode="clip") > places))
 
-def _seed_columns(keys: pa.Array, words: Ragged, seeds: np.ndarray, starts: np.ndarray) -> list:
-    """For each seed: the key of its text, the seed as a long, and its position in the text."""
-    rows = words.owners[starts]
-    return [keys.take(rows), seeds.view(np.int64), starts - words.offsets[rows]]
+    at = hits["doc_at"].to_numpy()[hit] + place - (settings.window - 1)
+    runs = np.union1d(run_starts(hit), run_starts(at >> 6))
+    bits, last = np.bitwise_or.reduceat(1 << (at & 63), runs), np.maximum.reduceat(at, runs)
+    return [hit[runs], at[runs] >> 6, bits, at[runs], last + 1]
 
 
 def _filter_bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -235,10 +309,12 @@ def _seeds(
 
 def _item_seeds(words: Ragged, settings: SeedSettings) -> list[np.ndarray]:
     """Seeds, starts and mask numbers, from the masks that suit the length of each item."""
-    is_long, entries = words.lengths >= settings.window, []
-    is_short = ~is_long & (words.lengths >= settings.min_words)
-    for mask, positions in enumerate(settings.positions):
-        wanted = is_long if mask < len(settings.masks) else is_short
+    is_long, exact_sizes = words.lengths >= settings.window, range(1, settings.longest_exact + 1)
+    is_short = ~is_long & (words.lengths > settings.longest_exact)
+    suited = [is_long] * len(settings.masks) + [is_short] * len(settings.short_masks)
+    suited += [words.lengths == size for size in exact_sizes]
+    entries = []
+    for mask, (positions, wanted) in enumerate(zip(settings.positions, suited)):
         seeds, starts = _seeds(words, positions, wanted)
         entries.append((seeds, starts, np.full(len(seeds), mask, np.int16)))
     return [np.concatenate(column) for column in zip(*entries)]

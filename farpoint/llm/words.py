@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from farpoint.llm.batches import Ragged, utf8_bytes
+from farpoint.llm.batches import Ragged, ranges, utf8_bytes
 
 # Odd multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -17,6 +17,26 @@ _LANE = 8
 _LANE_MASKS = np.array([256**size - 1 for size in range(_LANE + 1)], np.uint64)
 _LONG_WORD = 8 * _LANE
 
+# First and last code points of the scripts that are written without spaces: Thai to Myanmar, Khmer,
+# kana to the Han ideographs, compatibility ideographs, half-width kana and the rare ideographs.
+_UNSPACED = (
+    (0x0E00, 0x109F),
+    (0x1780, 0x17FF),
+    (0x3040, 0x9FFF),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9F),
+    (0x20000, 0x3FFFF),
+)
+# The same for typographic quotes, dashes, spaces and symbols, and for full-width punctuation.
+_PUNCTUATION = (
+    (0x0080, 0x00BF),
+    (0x2000, 0x303F),
+    (0xFF01, 0xFF0F),
+    (0xFF1A, 0xFF20),
+    (0xFF3B, 0xFF40),
+    (0xFF5B, 0xFF65),
+)
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one, so that every bit depends on all others."""
@@ -32,14 +52,18 @@ def spaced_words(texts: pa.Array) -> Ragged:
 
 
 def plain_words(texts: pa.Array) -> Ragged:
-    """The runs of letters and digits in lower case, so that punctuation and layout don't count."""
+    """The runs of letters and digits in lower case, so that punctuation and layout don't count.
+
+    In scripts without spaces, each character is a word.
+    """
     data = utf8_bytes(pc.utf8_lower(texts), " ")
     octets = data.values
     inside = (octets - ord("a") < 26) | (octets - ord("0") < 10) | (octets >= 0x80)
-    # U+0080 to U+00BF and U+2000 to U+2FFF hold typographic quotes, dashes, spaces and symbols.
-    for lead, size in ((0xC2, 2), (0xE2, 3)):
-        inside[np.flatnonzero(octets == lead)[:, None] + np.arange(size)] = False
-    return _hash_runs(data, inside)
+    starts = np.flatnonzero((octets == 0xC2) | (octets >= 0xE0))
+    codes, sizes = _decode(octets, starts)
+    is_mark, is_word = (_in_ranges(codes, spans) for spans in (_PUNCTUATION, _UNSPACED))
+    inside[ranges(starts[is_mark | is_word], sizes[is_mark | is_word])] = False
+    return _hash_runs(data, inside, starts[is_word], sizes[is_word])
 
 
 def hash_windows(words: np.ndarray, positions: Sequence[int]) -> np.ndarray:
@@ -70,7 +94,26 @@ def hash_spans(octets: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
     return hashes
 
 
-def _hash_runs(data: Ragged, inside: np.ndarray) -> Ragged:
+def _decode(octets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The code points and lengths of some characters of several bytes."""
+    leads = octets[starts].astype(np.int64)
+    sizes = 2 + (leads >= 0xE0) + (leads >= 0xF0)
+    codes = leads & (0x7F >> sizes)
+    for place in range(1, 4):
+        longer = np.flatnonzero(sizes > place)
+        codes[longer] = codes[longer] << 6 | octets[starts[longer] + place] & 0x3F
+    return codes, sizes
+
+
+def _in_ranges(codes: np.ndarray, spans: Sequence[tuple[int, int]]) -> np.ndarray:
+    return np.searchsorted(np.add(spans, (0, 1)).ravel(), codes, "right") % 2 == 1
+
+
+def _hash_runs(data: Ragged, inside: np.ndarray, *others: np.ndarray) -> Ragged:
+    """Hash the runs of ``inside``, and among them any ``others``, given as starts and sizes."""
     edges = np.flatnonzero(np.diff(inside, prepend=False))
     starts, sizes = edges[0::2], edges[1::2] - edges[0::2]
+    if others and len(others[0]):
+        places = np.searchsorted(starts, others[0])
+        starts, sizes = (np.insert(own, places, more) for own, more in zip((starts, sizes), others))
     return Ragged(hash_spans(data.values, starts, sizes), np.searchsorted(starts, data.offsets))

@@ -9,7 +9,9 @@ from farpoint.llm.decontamination import (
     contamination_report,
     drop_contaminated,
     find_overlaps,
+    wordless_items,
 )
+from farpoint.sources.scratch import materialize
 from tests.frames import frame, tuples
 from tests.llm.corpus import cluttered, documents, keyed, prose, words
 
@@ -44,7 +46,7 @@ def test_overlaps_equal_brute_force(spark, settings):
         documents(spark, texts.items()), benchmark(spark, items.items()), settings
     )
     expected = [(k, n, *o) for k in texts for n in items for o in brute_force(texts[k], items[n])]
-    assert tuples(found.drop("text_hash")) == sorted(expected)
+    assert tuples(found.drop("text_hash", "item_words")) == sorted(expected)
     assert 30 < len(expected) < 75
 
 
@@ -58,8 +60,8 @@ def test_any_two_substitutions_are_caught_and_no_three(spark):
 
 
 @pytest.mark.parametrize("settings", [SeedSettings(), SeedSettings(shard_bytes=500)])
-def test_short_items_are_caught_with_any_one_substitution_and_no_two(spark, settings):
-    items = {size: [f"item{size}word{n}" for n in range(size)] for size in range(6, 13)}
+def test_short_items_are_caught_with_their_share_of_substitutions(spark, settings):
+    items = {size: [f"item{size}word{n}" for n in range(size)] for size in range(1, 13)}
     cases = [(size, at) for size in items for k in range(3) for at in combinations(range(size), k)]
     # Quotes with words corrupted on purpose, made up for the test.
     texts = [["x" if n in at else word for n, word in enumerate(items[size])] for size, at in cases]
@@ -69,7 +71,7 @@ def test_short_items_are_caught_with_any_one_substitution_and_no_two(spark, sett
         settings,
     )
     assert tuples(found.select("doc_id", "item_id", "matched")) == [
-        (key, n, n - len(at)) for key, (n, at) in enumerate(cases) if n >= 7 and len(at) < 2
+        (key, n, n - len(at)) for key, (n, at) in enumerate(cases) if len(at) <= (n >= 7)
     ]
 
 
@@ -87,11 +89,43 @@ def test_odd_documents_and_items(spark):
 
     assert tuples(drop_contaminated(docs, items)) == tuples(documents(spark, clean))
     report = contamination_report(docs, items)
-    assert tuples(report.where("doc_id in (1, 5, 6)")) == [
-        (1, False, 0, 0, None),
-        (5, True, 2, 13, 7),
-        *[(6, True, 1, 8, None)] * 2,
+    assert tuples(report.where("doc_id in (1, 3, 5, 6)")) == [
+        (1, False, 0, 0, None, 0),
+        (3, False, 0, 0, None, 1),
+        (3, True, 2, 13, 7, 0),
+        (5, True, 2, 13, 7, 0),
+        *[(6, True, 1, 8, None, 0)] * 2,
     ]
+    assert drop_contaminated(docs, items, SeedSettings(telling_words=1)).count() == len(clean) - 1
+    assert tuples(wordless_items(items)) == [(5,), (6,)]
+
+
+@pytest.mark.parametrize("settings", [SeedSettings(), SeedSettings(shard_bytes=0)])
+def test_a_six_word_item_and_scripts_without_spaces(spark, settings):
+    # Made-up questions.
+    chinese = "一列火车从甲站开往乙站，每小时行驶八十公里，三小时后还剩多少公里？"
+    items = {1: "Which planet has the shortest day?", 2: chinese}
+    items |= {3: "แมวสามตัวมีกี่ขา", 4: "𠮷野家は何店"}
+    texts = {key: f"答：{item}好" for key, item in items.items()}
+    texts |= {5: chinese.replace("，", ", ").replace("八", "九")[4:24], 6: "一列火车每天从北京开往上海。"}
+    docs, questions = documents(spark, texts.items()), benchmark(spark, items.items())
+    found = keyed(contamination_report(docs, questions, settings), "item_id", "matched_words")
+    assert found == {1: (1, 6), 2: (2, 30), 3: (3, 16), 4: (4, 6), 5: (2, 15), 6: (None, 0)}
+
+
+def test_a_common_opening_multiplies_nothing_that_is_stored_or_shuffled(spark, monkeypatch):
+    opening, stored = prose(8, 0), []
+    docs = documents(spark, [(key, f"{opening} {prose(500, key)}") for key in range(1, 201)])
+    items = benchmark(spark, [(key, f"{opening} {prose(20, key, 'de')}") for key in range(500)])
+
+    def recording(table, name):
+        stored.append((table.columns, (result := materialize(table, name)).count()))
+        return result
+
+    monkeypatch.setattr("farpoint.llm.decontamination.materialize", recording)
+    assert find_overlaps(docs, items, SeedSettings(shard_bytes=0)).count() == 0
+    assert [rows for columns, rows in stored if "text" in columns] == [500]
+    assert sum(rows for columns, rows in stored if "doc_id" in columns) < 5 * 200
 
 
 def test_a_large_benchmark_is_never_collected(spark, monkeypatch):
