@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.spans import find_spans, let, redact
+from farpoint.llm.spans import find_spans, find_within, let, redact
 
 FORMAT_KINDS = ("assign", "access", "hex")
 
@@ -24,6 +24,8 @@ _ASSIGNMENT = (
 _MIN_ASSIGNED_LENGTH = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX_KEY = "[0-9a-f]{32,}"
+# A shorter piece between the slashes of a random key looks like a word too often.
+_MIN_SEGMENT_LENGTH = 3
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,10 @@ CHARACTER_CLASSES = (
     CharacterClass("entropy_base64", string.ascii_letters + string.digits + "+/_-", 20, 3.75),
 )
 
+# The parts of a name: a word, and what may stand between two, such as XML, By, v2 or 2018.
+_WORD = "[A-Za-z][a-z]{2,}+"
+_JOINT = "(?:[A-Z]{2,5}(?![a-z])|[A-Z][a-z](?![a-z])|(?<![A-Za-z0-9])[a-z]{1,2}+(?![a-z]))"
+
 # Candidates that look random but are no credentials.
 ALLOW_LIST = (
     r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",  # UUIDs
@@ -52,6 +58,7 @@ ALLOW_LIST = (
     r"^[0-9+/_-]++$",  # numbers and dates
     r"^(?:[A-Z]*+[a-z]*+(?:[+/_-]++|$))++$",  # plain words
     r"^(?:[A-Z]?[a-z]{3,}+|[A-Z][a-z](?=[A-Z][a-z]{3})|[/_-]v?[0-9]*+)++[0-9]{0,4}$",  # names
+    rf"^(?=.*[A-Z_-])(?=.*[a-z]{{5}})(?:{_JOINT}?[0-9]{{0,4}}+(?:{_WORD}|[_-]|$))++$",  # compounds
 )
 
 
@@ -62,8 +69,8 @@ def scan_secrets(
 ) -> DataFrame:
     """``doc_id`` and the ``secret_spans`` of the whole ``text`` as ``spans``, for every row.
 
-    A null or empty text has no spans. Null and repeated ids pass through, and other columns are
-    ignored.
+    A null or empty text has no spans, and a very long one is scanned whole. Null and repeated ids
+    pass through, an empty table gives no rows, and other columns are ignored, whatever their names.
     """
     return docs.select("doc_id", secret_spans(F.col("text"), classes, allow_list).alias("spans"))
 
@@ -83,6 +90,7 @@ def secret_spans(
     The formats are a value of 8 or more characters assigned to a name such as ``password``, an
     access key id, and 32 or more hex digits. They are always reported. Each class adds the runs of
     its alphabet that reach its entropy, unless a pattern of ``allow_list`` matches in the run.
+    The segments of a path are held against that list one by one, and only those it matches go.
     """
     text = F.coalesce(text, F.lit(""))
 
@@ -99,11 +107,12 @@ def secret_spans(
     return F.sort_array(keyed)["span"]
 
 
-def peak_entropy(run: Column, characters: CharacterClass) -> Column:
+def peak_entropy(run: Column, characters: CharacterClass, enough: float = math.inf) -> Column:
     """The highest Shannon entropy, in bits, of any window of a run that fills at least one.
 
     A window of w characters with counts c has entropy ``log2(w) - sum(c * log2(c)) / w``. Each step
-    changes two counts, so that sum is updated rather than computed again.
+    changes two counts, so that sum is updated rather than computed again. Counting stops at the
+    first window with more than ``enough`` bits.
     """
     width = characters.window
     terms = [0.0, *(count * math.log2(count) for count in range(1, width + 2))]
@@ -124,7 +133,10 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
                 lambda n, at: F.when(at == enters, n + 1).when(at == leaves, n - 1).otherwise(n),
             )
             least = F.when(i < width, total).otherwise(F.least(window.least, total))
-            return F.when(enters == leaves, window).otherwise(state(counts, total, least))
+            is_done = (i >= width) & (window.least < (math.log2(width) - enough) * width - 1e-9)
+            return F.when(is_done | (enters == leaves), window).otherwise(
+                state(counts, total, least)
+            )
 
         empty = state(F.array_repeat(F.lit(0), len(characters.alphabet)), F.lit(0.0), F.lit(0.0))
         return F.aggregate(F.sequence(F.lit(0), F.size(symbols) - 1), empty, slide).least
@@ -136,9 +148,18 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
 def _random_runs(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
     member = f"[{re.escape(characters.alphabet)}]"
     allowed = "|".join(f"(?:{pattern})" for pattern in allow_list) or "(?!)"
+    runs = f"(?<!{member}){member}{{{characters.window},}}"
 
-    def is_secret(run: Column) -> Column:
-        return ~run.rlike(allowed) & (peak_entropy(run, characters) >= characters.min_bits)
+    def is_random(run: Column) -> Column:
+        return peak_entropy(run, characters, characters.min_bits) >= characters.min_bits
 
-    runs = f"(?<!{member}){member}{{{characters.window},}}"
-    return find_spans(text, characters.kind, runs, is_secret)
+    def blanked(segment: Column) -> Column:
+        is_harmless = (F.length(segment) >= _MIN_SEGMENT_LENGTH) & segment.rlike(allowed)
+        return F.when(is_harmless, F.repeat(F.lit(" "), F.length(segment))).otherwise(segment)
+
+    def secrets(run: Column) -> Column:
+        rest = F.array_join(F.transform(F.split(run, "/"), blanked), "/")
+        rest = F.regexp_replace(rest, "(?<= )/|/(?= )", " ")
+        return find_spans(rest, characters.kind, runs, lambda r: ~r.rlike(allowed) & is_random(r))
+
+    return find_within(text, runs, secrets)

@@ -27,19 +27,20 @@ def find_spans(
 ) -> Column:
     """The leftmost non-overlapping matches of ``pattern``, less those that ``accept`` refuses."""
 
-    def located(matches: Column) -> Column:
-        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
-        steps = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
-        return F.array_compact(F.zip_with(matches, _running_totals(steps), span))
+    def span(match: Column, start: Column) -> Column:
+        found = F.array(_span(F.lit(kind), start, start + F.length(match)))
+        return F.when(accept(match), found).otherwise(_no_spans()) if accept else found
 
-    def span(match: Column, end: Column) -> Column:
-        found = _span(F.lit(kind), end - F.length(match), end)
-        return F.when(accept(match), found) if accept else found
+    return _for_matches(text, pattern, span)
 
-    return let(
-        F.regexp_extract_all(text, F.lit(pattern), 0),
-        lambda matches: F.when(F.size(matches) > 0, located(matches)).otherwise(_no_spans()),
-    )
+
+def find_within(text: Column, pattern: str, find: Callable[[Column], Column]) -> Column:
+    """The spans that ``find`` gives for each match of ``pattern``, at their places in ``text``."""
+
+    def shifted(match: Column, start: Column) -> Column:
+        return F.transform(find(match), lambda s: _span(s.kind, start + s.start, start + s.end))
+
+    return _for_matches(text, pattern, shifted)
 
 
 def count_kind(spans: Column, kind: str) -> Column:
@@ -89,6 +90,21 @@ def surroundings(matches: Iterable[re.Match], margin: int) -> list[tuple[int, in
     return stretches
 
 
+def _for_matches(text: Column, pattern: str, spans: Callable[[Column, Column], Column]) -> Column:
+    """All ``spans`` of the matches of ``pattern``, given each match and its start."""
+
+    def located(matches: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
+        ends = _running_totals(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
+        found = F.zip_with(matches, ends, lambda match, end: spans(match, end - F.length(match)))
+        return F.flatten(found)
+
+    return let(
+        F.regexp_extract_all(text, F.lit(pattern), 0),
+        lambda matches: F.when(F.size(matches) > 0, located(matches)).otherwise(_no_spans()),
+    )
+
+
 def _span(kind: Column, start: Column, end: Column) -> Column:
     return F.struct(kind.alias("kind"), start.alias("start"), end.alias("end"))
 

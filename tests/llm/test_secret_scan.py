@@ -31,6 +31,19 @@ def entropy(run, width):
     return max(-sum(n / width * math.log2(n / width) for n in counts) for counts in windows)
 
 
+def is_allowed(run):
+    return any(re.search(pattern, run) for pattern in ALLOW_LIST)
+
+
+def without_harmless_segments(text, alphabet):
+    signs, member = list(text), re.escape(alphabet.replace("/", ""))
+    for segment in re.finditer(f"[{member}]{{3,}}", text):
+        if is_allowed(segment[0]):
+            for at in range(max(0, segment.start() - 1), min(len(text), segment.end() + 1)):
+                signs[at] = " "
+    return "".join(signs)
+
+
 def brute_force(text):
     found = [("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 8]
     found += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 16]
@@ -38,10 +51,13 @@ def brute_force(text):
     found += [
         (characters.kind, *run.span())
         for characters in CHARACTER_CLASSES
-        for run in re.finditer(f"[{re.escape(characters.alphabet)}]+", text)
+        for run in re.finditer(
+            f"[{re.escape(characters.alphabet)}]+",
+            without_harmless_segments(text, characters.alphabet),
+        )
         if len(run[0]) >= characters.window
         and entropy(run[0], characters.window) >= characters.min_bits
-        and not any(re.search(pattern, run[0]) for pattern in ALLOW_LIST)
+        and not is_allowed(run[0])
     ]
     return sorted(found, key=lambda span: span[1])
 
@@ -89,6 +105,32 @@ def test_the_allow_list_spares_look_alikes_but_no_known_format(spark):
     assert (buried, known) == ([("entropy_base64", 0, 123)], [("assign", 0, 14)])
 
 
+def test_links_and_identifiers_survive_but_not_a_key_among_them(spark):
+    harmless = [
+        "https://en.wikipedia.org/wiki/2018_FIFA_World_Cup_qualification",
+        "XMLHttpRequestUploadHandler",
+        "parseJSONFromUTF8ByteBuffer",
+        "src/main/java/org/acme/WebMvcConfigurerAdapter",
+        "com/2024/05/17/why-jazz-is-back-in-vogue/amp",
+        "lib/x86_64-linux-gnu/qt5/plugins",
+    ]
+    slashed = f"{RANDOM_KEY[:9]}/{RANDOM_KEY[9:17]}/a/{RANDOM_KEY[17:]}"
+    keys = [f"org/dummy/{RANDOM_KEY}", f"com/hooks/{RANDOM_KEY}/status", slashed]
+    masked = keyed(redact_secrets(documents(spark, enumerate(harmless + keys)), "*"), "text")
+    assert masked == dict(enumerate([*harmless, "org/dummy/*", "com/hooks/*/status", "*"]))
+
+
+def test_random_keys_seldom_pass_for_names():
+    chance, alphabet = random.Random(0), string.ascii_letters + string.digits + "+/"
+    keys = ["".join(chance.choices(alphabet, k=40)) for _ in range(2_000)]
+    assert sum(not brute_force(key) for key in keys) <= 4
+
+
+def test_one_very_long_run(spark):
+    run = "".join(random.Random(0).choices("GHJKLMNPQRghjkmnpqr089+", k=400_000))
+    assert scanned(spark, [run]) == [[("entropy_base64", 0, len(run))]]
+
+
 def test_a_very_long_text_with_very_many_secrets(spark):
     text = f"{prose(100_000, 0)} é {'token=abcdefgh 😀 ' * 5_000}{RANDOM_KEY}"
     assert scanned(spark, [text]) == [brute_force(text)]
