@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -28,6 +28,28 @@ def viterbi(emissions: Ragged, transitions: np.ndarray) -> np.ndarray:
     return labels
 
 
+def viterbi_in_pieces(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """``viterbi`` for one long sequence, whose ``scores`` are by place, label and piece.
+
+    All pieces are decoded at once as if nothing lay beside them. Each is then redone from what its
+    neighbour really ended with, but only until it runs into its earlier result, which mostly takes
+    a few steps (Maleki, Musuvathi and Mytkowicz, 2014).
+    """
+    best, labels = np.empty_like(scores), np.empty(scores[:, 0].shape, np.int8)
+
+    def forward(place: int, pieces: np.ndarray | slice, before: np.ndarray) -> np.ndarray:
+        reached = (before[:, None] + transitions[..., None]).max(axis=0) + scores[place][:, pieces]
+        return reached - reached.max(axis=0)
+
+    def backward(place: int, pieces: np.ndarray | slice, after: np.ndarray) -> np.ndarray:
+        ending = best[::-1, :, ::-1][place][:, pieces].T
+        return (ending + transitions.T.take(after, axis=0)).argmax(axis=1)
+
+    _settle(best, scores[0] - scores[0].max(axis=0), forward)
+    _settle(labels[::-1, ::-1], best[-1].argmax(axis=0)[::-1], backward)
+    return labels.T.ravel()
+
+
 def loss_gradients(
     emissions: Ragged, transitions: np.ndarray, labels: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -48,6 +70,25 @@ def loss_gradients(
     return by_emissions, by_transitions
 
 
+def _settle(table: np.ndarray, guess: np.ndarray, step: Callable[..., np.ndarray]) -> None:
+    """Fill a table by place and piece, in which each entry follows from the one before it.
+
+    Every piece starts from its ``guess``, which need only be right for the first.
+    """
+    table[0] = guess
+    for place in range(1, len(table)):
+        table[place] = step(place, slice(None), table[place - 1])
+    pieces = np.arange(1, table.shape[-1])
+    while len(pieces):
+        for place in range(len(table)):
+            found = step(place, pieces, table[place - 1][..., pieces - (place == 0)])
+            differs = np.atleast_2d(found != table[place][..., pieces]).any(axis=0)
+            table[place][..., pieces], pieces = found, pieces[differs]
+            if not len(pieces):
+                return
+        pieces = pieces[pieces + 1 < table.shape[-1]] + 1
+
+
 def _steps(sequences: Ragged, backwards: bool = False) -> Iterator[np.ndarray]:
     """The second positions of all sequences that have one, then the third ones, and so on."""
     order = np.argsort(sequences.lengths)

@@ -15,7 +15,8 @@ from farpoint.llm.batches import whole_text
 from farpoint.llm.learning import bounded_sample
 from farpoint.llm.pii.formats import KINDS, Span, luhn_sum, shaped_spans
 
-# Spellings of each kind: # is a digit, ~ a number up to 255, * a name and ^ a top-level domain.
+# Spellings of each kind: # is a digit, ~ a number up to 255, * a name, ^ a top-level domain, and
+# = one separator that is the same throughout.
 _SPELLINGS = {
     "email": (
         "*@*.^",
@@ -28,66 +29,50 @@ _SPELLINGS = {
         "* at * dot ^",
     ),
     "ip": ("~.~.~.~", "~.~.~.~", "~[.]~[.]~[.]~", "~.~.~[.]~"),
-    "card": (
-        "################",
-        "#### #### #### ####",
-        "####-####-####-####",
-        "####.####.####.####",
-        "3### ###### #####",
-        "3##############",
-    ),
+    "card": ("################", "####=####=####=####", "3###=######=#####", "3##############"),
     "phone": (
         "+# (###) ###-####",
-        "+## ## #### ####",
+        "+##=##=####=####",
         "+###########",
-        "+#-###-###-####",
-        "(###) ###-####",
-        "###-###-####",
-        "###.###.####",
-        "0# ## ## ## ##",
+        "+#=###=###=####",
+        "(###) ###=####",
+        "(0##) ####=####",
+        "###=###=####",
+        "###=###=####",
+        "1=8##=###=####",
+        "0#=##=##=##=##",
+        "0##=####=####",
+        "0###=###=###",
+        "0##=###=##=##",
+        "0#### ######",
+        "0##/#######",
     ),
 }
 # Things that look alike but identify nobody, in the same notation; & is a hex digit.
 _LOOK_ALIKES = (
-    "#",
-    "~",
-    "20##",
-    "(19##)",
-    "19##-20##",
-    "20##-0#-1#",
+    *"# ~ 20## (19##) 19##-20## 20##-0#-1# ##.0#.20## ##/##/20## ##:## #.# v#.~.~ ~.~.~".split(),
+    *"$~,###.## ~,###,### +~ +#.#% ###### ######### ############ @* *@* *.^ www.*#.^/*".split(),
     "20##-0#-2# 1#:##:##",
-    "##.0#.20##",
-    "##/##/20##",
-    "##:##",
-    "#.#",
     "version #.#.",
-    "v#.~.~",
-    "~.~.~",
-    "$~,###.##",
     "~ ### ###",
-    "~,###,###",
-    "+~",
-    "+#.#%",
     "+# ###",
     "pp. ~-~",
     "~ ~ ~ ~",
-    "######",
-    "#########",
-    "############",
     "ISBN 978-#-###-#####-#",
-    "@*",
     "* @ ~",
-    "*@*",
-    "*.^",
-    "www.*#.^/*",
     "* dot *",
     "at ~",
     "&&&&&&&&-&&&&-&&&&",
-    '* = "' + "&" * 40 + '"',
+    '*: "' + "&" * 40 + '"',
 )
+# Spellings that only the words before them tell from a phone number, and such words.
+_DOUBTFUL = ("###=###=####", "###=###=####", "##########", "0#########", "0##=####=####")
+_PHONE_CUES = "tel|phone|telephone|call|call us on|mobile|fax|cell|phone no|phone number".split("|")
+_OTHER_CUES = "part|order|invoice|serial|item|ref|sku|model|ticket|case|code|id".split("|")
 _DOMAINS = ("com", "org", "net", "edu", "io", "de", "fr", "es")
-_FRAMES = ("{}",) * 8 + ("{}.", "{},", "{}!!", "{}***", "({})", "<{}>", '"{}"', "tel: {}", "| {} |")
-_PASSAGE_CHARS = 400
+_FRAMES = ("{}",) * 8 + ("{}.", "{},", "{}!!", "{}***", "({})", "<{}>", '"{}"', "| {} |")
+# Frequent words, so that prose unlike the corpus's own does not surprise the tagger.
+_COMMON_WORDS = "at at the to or of on my me is for with you number today please write from".split()
 
 
 class Example(NamedTuple):
@@ -107,45 +92,66 @@ def sample_examples(labelled: DataFrame, size: int = 6_000) -> list[Example]:
 
 
 def compose_examples(
-    docs: DataFrame, size: int = 6_000, passages: int = 1_000, seed: int = 0
+    docs: DataFrame,
+    size: int = 12_000,
+    passages: int = 1_000,
+    passage_chars: int = 400,
+    seed: int = 0,
 ) -> list[Example]:
-    """``size`` examples whose surrounding words come from at most ``passages`` documents."""
-    openings = docs.select("doc_id", F.left(whole_text(), F.lit(_PASSAGE_CHARS)).alias("text"))
-    sampled = [row.text for row in bounded_sample(openings, "doc_id", passages).collect()]
-    words = " ".join(text for text in sampled if not any(shaped_spans(text))).split()
-    draws = random.Random(seed)
+    """``size`` examples among the words of at most so many passages, from anywhere in the texts."""
+    room = F.greatest(F.length("text") - passage_chars + 1, F.lit(1))
+    passage = F.substring(whole_text(), F.pmod(F.hash("doc_id"), room) + 1, passage_chars)
+    sampled = bounded_sample(docs.select("doc_id", passage.alias("text")), "doc_id", passages)
+    clean = (text for _, text in sampled.collect() if not any(shaped_spans(text)))
+    words, draws = " ".join(clean).split(), random.Random(seed)
     return [_compose(words, draws) for _ in range(size)]
 
 
 def _compose(words: Sequence[str], draws: random.Random) -> Example:
     text, spans = "", []
     for _ in range(draws.randint(1, 3)):
-        text += _prose(words, draws)
-        kind = draws.choice([*KINDS, None, None, None])
-        written = _spell(kind, draws)
-        frame = draws.choice(_FRAMES)
+        kind = draws.choice([*KINDS, "phone", None, None, None, None])
+        text, spellings = text + _prose(words, draws), _SPELLINGS.get(kind, _LOOK_ALIKES)
+        if kind in ("phone", None) and draws.random() < 0.35:
+            text, spellings = text + _cue(kind, draws), _DOUBTFUL
+        written, frame = _spell(kind, draws.choice(spellings), draws), draws.choice(_FRAMES)
         if kind:
             start = len(text) + frame.index("{")
             spans.append(Span(kind, start, start + len(written)))
         text += frame.format(written) + draws.choice("   \n")
-    return Example((text + _prose(words, draws)).rstrip(), spans)
+    blank = " " * draws.choice([0] * 30 + [40])
+    return Example((text + _prose(words, draws)).rstrip() + blank, spans)
 
 
 def _prose(words: Sequence[str], draws: random.Random) -> str:
     start = draws.randint(0, len(words))
-    return "".join(f"{word} " for word in words[start : start + draws.randint(0, 4)])
+    chosen = [*words[start : start + draws.choice([0, 1, 1, 2, 3] * 8 + [25])]]
+    other = draws.choice(["", "", "", _name(draws), draws.choice(_COMMON_WORDS)])
+    chosen.insert(draws.randint(0, len(chosen)), other)
+    return "".join(f"{word} " for word in chosen if word)
+
+
+def _cue(kind: str | None, draws: random.Random) -> str:
+    if kind:
+        return draws.choice(_PHONE_CUES) + draws.choice([" ", ": ", ". "])
+    return draws.choice(_OTHER_CUES) + draws.choice([" ", ": ", " #", " no ", " no. ", " number "])
+
+
+def _name(draws: random.Random) -> str:
+    return "".join(draws.choices(string.ascii_lowercase + "aeinorst" * 3, k=draws.randint(2, 10)))
 
 
-def _spell(kind: str | None, draws: random.Random) -> str:
+def _spell(kind: str | None, spelling: str, draws: random.Random) -> str:
+    separator = draws.choice("  --.")
     fillers = {
         "#": lambda: draws.choice(string.digits),
         "~": lambda: str(draws.randrange(draws.choice([10, 100, 256, 256]))),
-        "*": lambda: "".join(draws.choices(string.ascii_lowercase, k=draws.randint(2, 9))),
+        "*": lambda: _name(draws),
         "^": lambda: draws.choice(_DOMAINS),
         "&": lambda: draws.choice("0123456789abcdef"),
+        "=": lambda: separator,
     }
-    spelling = draws.choice(_SPELLINGS.get(kind, _LOOK_ALIKES))
-    written = re.sub("[#~*^&]", lambda sign: fillers[sign[0]](), spelling)
+    written = re.sub("[#~*^&=]", lambda sign: fillers[sign[0]](), spelling)
     if kind == "card":
         return written[:-1] + str(-luhn_sum(re.sub("[^0-9]", "", written)[:-1] + "0") % 10)
-    return draws.choices([written, written.capitalize(), written.upper()], [8, 1, 1])[0]
+    return written

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from farpoint.llm.batches import text_slices, whole_text
 from farpoint.llm.pii.formats import KINDS, Span, is_valid, strict_spans
 from farpoint.llm.pii.tagger import Tagger
-from farpoint.llm.spans import SPANS_TYPE, redact, surroundings
+from farpoint.llm.spans import SPANS_TYPE, redact
 
-# No span passes ``is_valid`` without one of these, so text far from all of them holds none.
-_ANCHOR = r"(?i)[0-9@]|[\[(]at[\])]| dot "
-_SLICE_BYTES = 2**18
+# Every strict format has one of these.
+_STRICT_SIGNS = "[0-9@]"
+_SLICE_BYTES = 2**19
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
 
@@ -27,7 +27,8 @@ def scan_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     Returns ``doc_id``, the ``strict`` spans that have a standard format, and all ``spans``: those,
     and the valid ones that the tagger finds elsewhere, such as national phone numbers or disguised
     addresses. Both are ordered by kind as in ``KINDS``, then by start. A null or empty text has no
-    spans. Null and repeated ids pass through, and other columns are ignored.
+    spans, and the tagger reads all of a very long one. Null and repeated ids pass through, an empty
+    table gives no rows, and other columns are ignored, whatever their names.
     """
     return docs.select("doc_id", _findings(tagger).alias("found")).select("doc_id", "found.*")
 
@@ -39,25 +40,16 @@ def redact_personal_data(docs: DataFrame, tagger: Tagger, marker: str = "[PRIVAT
 
 def find_personal_data(texts: pa.Array, tagger: Tagger) -> list[tuple[list[Span], list[Span]]]:
     """The strict spans and all spans of each text."""
-    strict, added = ([[] for _ in range(len(texts))] for _ in range(2))
-    passages, places = [], []
-    for row in np.flatnonzero(pc.match_substring_regex(texts, _ANCHOR)):
-        text = texts[row].as_py()
-        strict[row] = strict_spans(text)
-        is_taken = np.zeros(len(text), bool)
-        for span in strict[row]:
+    plain, found = texts.to_pylist(), []
+    has_signs = pc.match_substring_regex(texts, _STRICT_SIGNS).to_pylist()
+    for text, may_have_strict, tagged in zip(plain, has_signs, tagger.tag(plain)):
+        strict, is_taken = strict_spans(text) if may_have_strict else [], np.zeros(len(text), bool)
+        for span in strict:
             is_taken[span.start : span.end] = True
-        for start, end in surroundings(re.finditer(_ANCHOR, text), tagger.window):
-            passages.append(text[start:end])
-            places.append((row, start, is_taken[start:end]))
-
-    for passage, (row, start, is_taken), spans in zip(passages, places, tagger.tag(passages)):
-        added[row] += [
-            Span(span.kind, start + span.start, start + span.end)
-            for span in spans
-            if not is_taken[span.start : span.end].any() and _stands_alone(passage, span)
-        ]
-    return [(known, sorted(known + more, key=_by_kind)) for known, more in zip(strict, added)]
+        free = (span for span in tagged if not is_taken[span.start : span.end].any())
+        added = [span for span in free if _stands_alone(text, span)]
+        found.append((strict, sorted(strict + added, key=_by_kind)))
+    return found
 
 
 def _stands_alone(text: str, span: Span) -> bool:

@@ -1,77 +1,103 @@
 """A character-level bidirectional LSTM with CRF transitions (Huang, Xu and Yu, 2015), in NumPy.
 
-Arrays are laid out as time, direction, window, unit. The backward direction gets its input
-reversed, so that one loop runs both.
+Arrays are laid out as time, direction, unit, window. The backward direction gets its input
+reversed, so that one loop runs both. Gates and cells are squashed by ``x / sqrt(1 + x²)``, which
+costs a fifth of ``tanh`` and so lets the network read every character.
 """
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 from farpoint.llm import crf
-from farpoint.llm.batches import Ragged, ranges
-from farpoint.llm.learning import Weights, fit, outer_sum
+from farpoint.llm.batches import Ragged
+from farpoint.llm.learning import Weights, fit, sum_by_row
 from farpoint.llm.pii.examples import Example
 from farpoint.llm.pii.formats import KINDS, Span
 
-# Characters with a symbol of their own. The others are digits, letters, spaces or the rest.
-_DISTINCT = "0@.,:+-_/()[]adot"
-_SPACE, _DIGIT, _LETTER, _OTHER = range(4)
-_SYMBOLS = 4 + len(_DISTINCT)
+# Characters with a symbol of their own. Any other is a space, a letter or the rest.
+_DISTINCT = string.digits + string.punctuation
+_SPACE, _LETTER, _OTHER = range(3)
+# A letter from A to Z, in either case, takes its symbol from itself and the two characters before.
+_FIRST_TRIGRAM, _TRIGRAMS = 3 + len(_DISTINCT), 4_093
+_SYMBOLS = _FIRST_TRIGRAM + _TRIGRAMS
+# A symbol's embedding is that of its family, such as all letters, plus a small part of its own.
+_FAMILIES = np.array([0, 1, 2, 3, *[4] * 9, *range(13, _FIRST_TRIGRAM), *[_LETTER] * _TRIGRAMS])
+_OWN_SHARE, _OWN_DECAY = 0.5, 0.02
 # Label 0 is outside any span. Label 2k + 1 begins a span of kind k, and 2k + 2 continues it.
 _LABELS = 1 + 2 * len(KINDS)
-_IMPOSSIBLE = -50.0
-_TRAINING_WINDOWS = 32
-_TAGGED_WINDOWS = 256
+_IMPOSSIBLE = -1e4
+_EMBEDDING = 8
+_TRAINING_WINDOWS, _TRAINING_CHARS = 24, 80
+_TAGGED_WINDOWS = 400
 
 
 @dataclass(frozen=True)
 class Tagger:
-    """A trained network that reads ``window`` characters at a time."""
+    """A trained network. Windows begin every ``stride`` characters and overlap by two margins."""
 
     weights: Weights
-    window: int
+    stride: int = 160
+    margin: int = 40
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
-        """The spans of each text, of any length.
+        """The spans of each whole text, of any length.
 
-        Windows overlap by half. Each character gets the label scores of its windows, weighted
-        towards the one that has it nearer its middle. One Viterbi pass over the whole text then
-        reconciles them, so a span may cross any number of window borders.
+        A window scores the characters between its margins, which only give it context. The windows
+        are decoded side by side and then reconciled into the best labelling of the whole text, so a
+        span may cross any number of their borders. No window holds more than one text.
         """
-        symbols = Ragged.of_lengths(_symbols("".join(texts)), [len(text) for text in texts])
-        scores = Ragged(self._blended_scores(symbols), symbols.offsets)
-        scores.values[symbols.offsets[:-1][symbols.lengths > 0], 2::2] += _IMPOSSIBLE
-        labels = Ragged(crf.viterbi(scores, self.weights["transitions"]), symbols.offsets)
-        return [_spans(labels.row(row)) for row in range(len(texts))]
-
-    def _blended_scores(self, symbols: Ragged) -> np.ndarray:
-        stride, steps = self.window // 2, np.arange(self.window)[:, None]
-        counts = np.maximum(-(-symbols.lengths // stride) - 1, 1)
-        starts = symbols.offsets[:-1].repeat(counts) + stride * ranges(0 * counts, counts)
-        ends = symbols.offsets[1:].repeat(counts)
-        trust = np.minimum(steps + 1, self.window - steps).astype(np.float32) ** 2
-
-        # The last row stands for all positions past the end of a text, which read as spaces.
-        padded = np.append(symbols.values, _SPACE)
-        totals = np.zeros((len(padded), _LABELS), np.float32)
-        trusted = np.full(len(padded), 1e-9, np.float32)
-        for first in range(0, len(starts), _TAGGED_WINDOWS):
-            part = slice(first, first + _TAGGED_WINDOWS)
-            at = np.where(starts[part] + steps < ends[part], starts[part] + steps, -1)
-            np.add.at(totals, at, _Pass(self.weights, padded[at]).scores * trust[..., None])
-            np.add.at(trusted, at, np.broadcast_to(trust, at.shape))
-        return (totals / trusted[:, None])[:-1]
+        if not texts:
+            return []
+        lengths = np.array([len(text) for text in texts])
+        sizes = -(-(lengths + self.margin) // self.stride) * self.stride
+        firsts = np.cumsum(sizes) - sizes
+        laid = "".join(text.ljust(size) for text, size in zip(texts, sizes))
+        scores = self._scores(_symbols(f"{' ' * self.margin}{laid}{' ' * self.margin}"))
+
+        # What follows a text is outside any span, which also keeps the texts' labellings apart.
+        ends = (firsts + lengths).repeat(sizes // self.stride)
+        is_past = np.arange(self.stride)[:, None] >= ends - self.stride * np.arange(len(ends))
+        scores[:, 1:] += (is_past * np.float32(_IMPOSSIBLE))[:, None]
+        scores[0, 2::2, :1] += _IMPOSSIBLE
+        labels = crf.viterbi_in_pieces(scores, self.weights["transitions"])
+
+        found = [[] for _ in texts]
+        tagged = np.flatnonzero(labels)
+        begins = np.flatnonzero(labels[tagged] % 2)
+        for start, length in zip(tagged[begins], np.diff(begins, append=len(tagged)).tolist()):
+            row = firsts.searchsorted(start, "right") - 1
+            at = int(start - firsts[row])
+            found[row].append(Span(KINDS[labels[start] // 2], at, at + length))
+        return found
+
+    def _scores(self, symbols: np.ndarray) -> np.ndarray:
+        """Label scores by place, label and window. Only the current step's state is kept."""
+        weights, stride, margin = self.weights, self.stride, self.margin
+        starts, steps = np.arange(0, len(symbols) - 2 * margin, stride), np.arange(stride + margin)
+        embedding, parts = np.ascontiguousarray(_embedding(weights).T), []
+        for some in np.array_split(starts, -(-len(starts) // _TAGGED_WINDOWS)):
+            parts.append(scores := np.tile(weights["bias"][:, None], (stride, 1, len(some))))
+            for way, places in enumerate([steps, stride + 2 * margin - 1 - steps]):
+                read = symbols.take(some + places[:, None]).astype(np.intp)
+                cell, output = _Cell(weights["gates"][way], len(some)), weights["output"][way]
+                for step, place in enumerate((places - margin).tolist()):
+                    embedding.take(read[step], axis=1, out=cell.letters, mode="clip")
+                    cell.advance()
+                    if step >= margin:
+                        scores[place] += output @ cell.state
+        return np.concatenate(parts, axis=2)
 
 
 def train_tagger(
-    examples: Sequence[Example], window: int = 64, units: int = 24, steps: int = 400, seed: int = 0
+    examples: Sequence[Example], units: int = 16, steps: int = 1_200, seed: int = 0
 ) -> Tagger:
     """Fit a tagger with ``units`` cells in each direction to random windows of the examples."""
-    symbols = _symbols(" ".join([*(example.text for example in examples), " " * window]))
+    symbols = _symbols(" ".join([*(example.text for example in examples), " " * _TRAINING_CHARS]))
     labels, offset = np.zeros(len(symbols), np.int64), 0
     for text, spans in examples:
         for kind, start, end in spans:
@@ -81,109 +107,145 @@ def train_tagger(
     draws = np.random.default_rng(seed)
 
     def gradients(weights: Weights) -> Weights:
-        starts = draws.integers(0, len(symbols) - window + 1, _TRAINING_WINDOWS)
-        at = starts + np.arange(window)[:, None]
-        return _Pass(weights, symbols[at]).gradients(labels[at])
+        starts = draws.integers(0, len(symbols) - _TRAINING_CHARS + 1, _TRAINING_WINDOWS)
+        at = starts + np.arange(_TRAINING_CHARS)[:, None]
+        found = _Pass(weights, symbols[at]).gradients(labels[at])
+        return found | {"symbol": found["symbol"] + _OWN_DECAY * weights["symbol"]}
 
-    return Tagger(fit(_initial_weights(units, draws), gradients, steps, rate=0.03), window)
+    return Tagger(fit(_initial_weights(units, draws), gradients, steps, rate=0.04))
 
 
 def _initial_weights(units: int, draws: np.random.Generator) -> Weights:
-    shapes = {
-        "input": (2, _SYMBOLS, 4 * units),
-        "recurrent": (2, units, 4 * units),
-        "output": (2 * units, _LABELS),
-    }
+    shapes = {"gates": (2, 4 * units, units + _EMBEDDING + 1), "output": (2, _LABELS, units)}
     weights = {name: draws.normal(0, units**-0.5, shape) for name, shape in shapes.items()}
-    weights["input"][..., units : 2 * units] += 0.5
-    weights["bias"] = np.zeros(_LABELS)
+    weights["gates"][:, units : 2 * units, -1] += 1.5
+    weights["family"] = draws.normal(0, 1, (_FIRST_TRIGRAM, _EMBEDDING))
+    weights |= {"symbol": np.zeros((_SYMBOLS, _EMBEDDING)), "bias": np.zeros(_LABELS)}
     before, after = np.indices((_LABELS, _LABELS))
     continues = (after > 0) & (after % 2 == 0)
     weights["transitions"] = _IMPOSSIBLE * (continues & (before != after) & (before != after - 1))
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
+def _embedding(weights: Weights) -> np.ndarray:
+    return weights["family"].take(_FAMILIES, axis=0) + _OWN_SHARE * weights["symbol"]
+
+
+class _Cell:
+    """The LSTM's memory for many windows, in one direction or both, updated in place.
+
+    Its ``inputs`` are the ``state``, the embedded ``letters`` and a constant 1.
+    """
+
+    def __init__(self, weights: np.ndarray, windows: int) -> None:
+        *ways, rows, columns = weights.shape
+        self._weights, units = weights, rows // 4
+        self.inputs = np.ones((*ways, columns, windows), weights.dtype)
+        self.state, self.letters, _ = np.split(self.inputs, [units, -1], axis=-2)
+        self.gates, self._spare = np.empty((2, *ways, rows, windows), weights.dtype)
+        self._parts = np.split(self.gates, 4, axis=-2)
+        self._shares, self._small = self.gates[..., :-units, :], self._spare[..., :units, :]
+        self.memory, self.squashed = np.zeros((2, *self.state.shape), weights.dtype)
+        self.state[:] = 0
+
+    def advance(self) -> None:
+        """Read the ``letters``."""
+        admit, retain, reveal, fresh = self._parts
+        np.matmul(self._weights, self.inputs, out=self.gates)
+        _squash(self.gates, self._spare, out=self.gates)
+        self._shares *= 0.5
+        self._shares += 0.5
+        self.memory *= retain
+        self.memory += np.multiply(admit, fresh, out=self._small)
+        np.multiply(reveal, _squash(self.memory, self._small, out=self.squashed), out=self.state)
+
+
+def _squash(values: np.ndarray, spare: np.ndarray, out: np.ndarray) -> np.ndarray:
+    np.square(values, out=spare)
+    spare += 1
+    return np.divide(values, np.sqrt(spare, out=spare), out=out)
+
+
+def _slope(squashed: np.ndarray) -> np.ndarray:
+    rest = np.abs(1 - squashed * squashed)
+    return rest * np.sqrt(rest)
+
+
 class _Pass:
     """One run of the network over windows of symbols, kept for back-propagation through time."""
 
     def __init__(self, weights: Weights, symbols: np.ndarray) -> None:
-        self.weights = weights
-        self.symbols = np.stack([symbols, symbols[::-1]], axis=1)
-        self.gates = weights["input"][np.arange(2)[:, None], self.symbols]
-        units = weights["recurrent"].shape[1]
-        shape = (len(symbols) + 1, 2, symbols.shape[1], units)
-        self.cells, self.states = np.zeros((2, *shape), self.gates.dtype)
-        admit, retain, reveal, fresh = np.split(self.gates, 4, axis=-1)
-        for step, gates in enumerate(self.gates):
-            gates += self.states[step] @ weights["recurrent"]
-            # The three gates are logistic, which (1 + tanh) / 2 gives in the same call.
-            np.tanh(gates, out=gates)
-            gates[..., : 3 * units] = 0.5 + 0.5 * gates[..., : 3 * units]
-            self.cells[step + 1] = retain[step] * self.cells[step] + admit[step] * fresh[step]
-            self.states[step + 1] = reveal[step] * np.tanh(self.cells[step + 1])
-        self.joined = np.concatenate([self.states[1:, 0], self.states[:0:-1, 1]], axis=-1)
-        self.scores = self.joined @ weights["output"] + weights["bias"]
+        self.weights, self.symbols = weights, np.stack([symbols, symbols[::-1]], axis=1)
+        cell = _Cell(weights["gates"], symbols.shape[1])
+        self.inputs, self.gates, self.memories, self.squashed, self.states = (
+            np.empty((len(symbols), *now.shape), now.dtype)
+            for now in (cell.inputs, cell.gates, cell.memory, cell.squashed, cell.state)
+        )
+        for step, letters in enumerate(_embedding(weights)[self.symbols].swapaxes(2, 3)):
+            cell.letters[:] = letters
+            self.inputs[step], self.memories[step] = cell.inputs, cell.memory
+            cell.advance()
+            self.gates[step], self.squashed[step] = cell.gates, cell.squashed
+            self.states[step] = cell.state
+        ahead, behind = (weights["output"] @ self.states).swapaxes(0, 1)
+        self.scores = ahead + behind[::-1] + weights["bias"][:, None]
 
     def gradients(self, labels: np.ndarray) -> Weights:
         """Gradients of the negative log-likelihood of the true labels, by each weight."""
-        steps, windows = labels.shape
-        by_window = self.scores.swapaxes(0, 1).reshape(-1, _LABELS)
-        by_scores, by_transitions = crf.loss_gradients(
-            Ragged.of_lengths(by_window, [steps] * windows),
-            self.weights["transitions"],
-            labels.T.ravel(),
-        )
-        by_scores = by_scores.astype(self.gates.dtype).reshape(windows, steps, -1).swapaxes(0, 1)
-        ahead, behind = np.split(by_scores @ self.weights["output"].T, 2, axis=-1)
-        by_gates = self._through_time(np.stack([ahead, behind[::-1]], axis=1))
-
-        def by_matrix(inputs: np.ndarray) -> np.ndarray:
-            return np.stack([outer_sum(inputs[:, way], by_gates[:, way]) for way in (0, 1)])
-
+        (steps, windows), weights = labels.shape, self.weights
+        by_window = self.scores.transpose(2, 0, 1).reshape(-1, _LABELS)
+        chains, true = Ragged.of_lengths(by_window, [steps] * windows), labels.T.ravel()
+        by_scores, by_transitions = crf.loss_gradients(chains, weights["transitions"], true)
+        by_scores = by_scores.reshape(windows, steps, -1).transpose(1, 2, 0)
+        by_outputs = np.stack([by_scores, by_scores[::-1]], axis=1).astype(self.gates.dtype, "C")
+        by_gates, by_letters = self._through_time(weights["output"].mT @ by_outputs)
+        by_uses = by_letters.mT.reshape(-1, _EMBEDDING)
+        by_symbols = sum_by_row(self.symbols.ravel(), by_uses, _SYMBOLS)
         return {
-            "input": by_matrix(np.eye(_SYMBOLS, dtype=by_gates.dtype)[self.symbols]),
-            "recurrent": by_matrix(self.states[:-1]),
-            "output": outer_sum(self.joined, by_scores),
-            "bias": by_scores.sum(axis=(0, 1)),
+            "family": sum_by_row(_FAMILIES, by_symbols, _FIRST_TRIGRAM),
+            "symbol": _OWN_SHARE * by_symbols,
+            "gates": (by_gates @ self.inputs.mT).sum(axis=0),
+            "output": (by_outputs @ self.states.mT).sum(axis=0),
+            "bias": by_scores.sum(axis=(0, 2)),
             "transitions": by_transitions,
         }
 
-    def _through_time(self, by_states: np.ndarray) -> np.ndarray:
-        admit, retain, reveal, fresh = np.split(self.gates, 4, axis=-1)
-        squashed = np.tanh(self.cells[1:])
-        by_gates = 2 * self.gates * (1 - self.gates)
-        by_admit, by_retain, by_reveal, by_fresh = np.split(by_gates, 4, axis=-1)
-        by_fresh[...] = 1 - fresh**2
-        by_state = by_cell = np.zeros_like(by_states[0])
+    def _through_time(self, by_states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        admit, retain, reveal, fresh = np.split(self.gates, 4, axis=2)
+        by_gates = 0.5 * _slope(2 * self.gates - 1)
+        by_admit, by_retain, by_reveal, by_fresh = np.split(by_gates, 4, axis=2)
+        by_admit *= fresh
+        by_retain *= self.memories
+        by_reveal *= self.squashed
+        by_fresh[:] = admit * _slope(fresh)
+        to_memory, units = reveal * _slope(self.squashed), fresh.shape[2]
+
+        by_inputs, backwards = np.empty_like(self.inputs), self.weights["gates"].mT.copy()
+        by_state = by_memory = np.zeros_like(by_states[0])
         for step in reversed(range(len(by_gates))):
             by_state = by_state + by_states[step]
-            by_cell = by_cell + by_state * reveal[step] * (1 - squashed[step] ** 2)
-            by_admit[step] *= by_cell * fresh[step]
-            by_retain[step] *= by_cell * self.cells[step]
-            by_reveal[step] *= by_state * squashed[step]
-            by_fresh[step] *= by_cell * admit[step]
-            by_state = by_gates[step] @ self.weights["recurrent"].swapaxes(1, 2)
-            by_cell = by_cell * retain[step]
-        return by_gates
+            by_memory = by_memory + by_state * to_memory[step]
+            by_reveal[step] *= by_state
+            for by_gate in (by_admit, by_retain, by_fresh):
+                by_gate[step] *= by_memory
+            by_state = np.matmul(backwards, by_gates[step], out=by_inputs[step])[:, :units]
+            by_memory = by_memory * retain[step]
+        return by_gates, by_inputs[:, :, units:-1]
 
 
 def _symbol(character: str) -> int:
-    if character.lower() in _DISTINCT:
-        return 4 + _DISTINCT.index(character.lower())
-    if character.isalnum():
-        return _DIGIT if character.isdigit() else _LETTER
-    return _SPACE if character.isspace() else _OTHER
+    if character in _DISTINCT:
+        return 3 + _DISTINCT.index(character)
+    if character in string.ascii_letters:
+        return _FIRST_TRIGRAM + string.ascii_lowercase.index(character.lower())
+    return _SPACE if character.isspace() else _LETTER if character.isalnum() else _OTHER
 
 
 def _symbols(text: str) -> np.ndarray:
-    codes, places = np.unique(np.frombuffer(text.encode("utf-32-le"), "<u4"), return_inverse=True)
-    return np.array([_symbol(chr(code)) for code in codes], np.uint8)[places]
-
-
-def _spans(labels: np.ndarray) -> list[Span]:
-    """Each label that begins a span, up to the next label that does not continue one."""
-    cuts = np.flatnonzero(np.append((labels == 0) | (labels % 2 == 1), True))
-    return [
-        Span(KINDS[labels[cuts[i]] // 2], int(cuts[i]), int(cuts[i + 1]))
-        for i in np.flatnonzero(labels[cuts[:-1]])
-    ]
+    codes = np.frombuffer(f"  {text}".encode("utf-32-le"), "<i4").astype(np.intp)
+    table = np.bincount(codes).astype(np.int32)
+    present = np.flatnonzero(table)
+    table[present] = [_symbol(chr(code)) for code in present]
+    plain = table.take(codes)
+    trigrams = ((plain[:-2] * 71 + plain[1:-1]) * 71 + plain[2:]) % _TRIGRAMS
+    return np.where(plain[2:] < _FIRST_TRIGRAM, plain[2:], _FIRST_TRIGRAM + trigrams)

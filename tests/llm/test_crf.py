@@ -53,3 +53,14 @@ def test_gradients_equal_finite_differences():
 
     expected = (by_emissions * along_emissions).sum() + (by_transitions * along_transitions).sum()
     assert slope(loss, 0, 1) == pytest.approx(expected)
+
+
+@pytest.mark.parametrize(("places", "pieces", "stickiness"), [(1, 9, 0), (30, 1, 0), (7, 60, 9)])
+def test_reconciled_pieces_give_the_best_labels_of_the_whole(places, pieces, stickiness):
+    for seed in range(20):
+        draws = np.random.default_rng(seed)
+        transitions = draws.normal(size=(4, 4)) + stickiness * np.eye(4)
+        scores = draws.normal(size=(places, 4, pieces))
+        whole = Ragged.of_lengths(scores.transpose(2, 0, 1).reshape(-1, 4), [places * pieces])
+        expected = crf.viterbi(whole, transitions)
+        assert crf.viterbi_in_pieces(scores, transitions).tolist() == expected.tolist()

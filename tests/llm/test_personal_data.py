@@ -3,13 +3,15 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
+from farpoint.llm.pii import tagger as network
 from farpoint.llm.pii.examples import compose_examples, sample_examples
 from farpoint.llm.pii.formats import Span, strict_spans
 from farpoint.llm.pii.scan import find_personal_data, redact_personal_data, scan_personal_data
-from farpoint.llm.pii.tagger import train_tagger
+from farpoint.llm.pii.tagger import Tagger, train_tagger
 from farpoint.llm.spans import SPANS_TYPE
 from tests.frames import frame, tuples
 from tests.llm.corpus import documents, prose
@@ -62,6 +64,72 @@ def test_strict_spans_take_linear_time_on_long_runs():
     assert strict_spans(f"@ {'a' * 300_000} {'7' * 300_000}.1.1.1 +1{'(' * 300_000}") == []
 
 
+def one_character_at_a_time(weights, symbols):
+    def squash(x):
+        return x / np.sqrt(1 + x * x)
+
+    scores = np.tile(weights["bias"], (len(symbols), 1))
+    for way, places in enumerate([range(len(symbols)), reversed(range(len(symbols)))]):
+        state = memory = np.zeros(weights["output"].shape[2])
+        for place in places:
+            inputs = [*state, *network._embedding(weights)[symbols[place]], 1]
+            admit, retain, reveal, fresh = np.split(squash(weights["gates"][way] @ inputs), 4)
+            memory = (1 + retain) / 2 * memory + (1 + admit) / 2 * fresh
+            state = (1 + reveal) / 2 * squash(memory)
+            scores[place] += weights["output"][way] @ state
+    return scores
+
+
+@pytest.fixture
+def weights():
+    draws = np.random.default_rng(0)
+    return {n: draws.normal(0, 0.5, w.shape) for n, w in network._initial_weights(3, draws).items()}
+
+
+def test_batched_windows_equal_a_plain_loop_over_each(weights):
+    symbols = network._symbols("Call +49 30 é at a@b.de!")
+    scores = Tagger(weights, stride=6, margin=3)._scores(symbols)
+    for window in range(3):
+        expected = one_character_at_a_time(weights, symbols[6 * window :][:12])[3:-3]
+        assert scores[:, :, window] == pytest.approx(expected)
+
+
+def test_gradients_equal_finite_differences(weights):
+    symbols, labels = network._symbols("at 1.2 a"), np.array([0, 0, 0, 3, 4, 4, 0, 1])
+
+    def loss(moved):
+        scores, transitions = one_character_at_a_time(moved, symbols), moved["transitions"]
+        totals = scores[0]
+        for row in scores[1:]:
+            totals = np.logaddexp.reduce(totals[:, None] + transitions) + row
+        true = scores[range(8), labels].sum() + transitions[labels[:-1], labels[1:]].sum()
+        return np.logaddexp.reduce(totals) - true
+
+    gradients = network._Pass(weights, symbols[:, None]).gradients(labels[:, None])
+    for name, value in weights.items():
+        step = 1e-6 * np.random.default_rng(1).normal(size=value.shape)
+        before, after = (loss(weights | {name: value + sign * step}) for sign in (-1, 1))
+        assert (after - before) / 2 == pytest.approx((gradients[name] * step).sum(), 1e-4)
+
+
+def test_spellings_and_sentences_that_no_example_has(tagger):
+    private = ["0161 496 0000", "02 9876 5432", "(0113) 496-0123", "0800 123 4567", "06-12345678"]
+    private += ["212/555-0147", "03-1234-5678", "(20) 7946 0958", "089 / 123 456 78", "415 5550132"]
+    frames = ["Ring {} tomorrow", "Our office: {}.", "You can reach Maria on {} after six"]
+    cases = [(frame.format(written), written) for written in private for frame in frames]
+    found = find_personal_data(pa.array([text for text, _ in cases]), tagger)
+    exact = sum(
+        [text[span.start : span.end] for span in spans] == [written]
+        for (text, written), (_, spans) in zip(cases, found)
+    )
+    assert exact >= 0.5 * len(cases), exact
+
+
+def test_the_words_before_a_number_count(tagger):
+    texts = [f"thely {cue} 415-555-0132 whered" for cue in ("phone", "part no", "Order number")]
+    assert [len(spans) for spans in tagger.tag(texts)] == [1, 0, 0]
+
+
 def test_the_tagger_finds_held_out_spans(corpus, tagger):
     examples = compose_examples(corpus, size=500, seed=1)
     tagged = tagger.tag([example.text for example in examples])
