@@ -12,7 +12,14 @@ _OPAQUE = {"script", "style", "title", "textarea", "noscript", "template", "ifra
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd mark nobr q s samp small "
-    "span strike strong sub sup time tt u var wbr".split()
+    "span strike strong sub sup time tt u var wbr ruby rb rp rt".split()
+)
+# Tags that are in neither list do not break a line, as in a browser, but may still hold blocks.
+_BLOCK_LEVEL = _VOID | set(
+    "address article aside audio blockquote body button canvas caption center dd details dialog "
+    "div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup html "
+    "label legend li main menu nav object ol option p pre section select summary table tbody td "
+    "tfoot th thead tr ul video".split()
 )
 # Open elements that the start of another one ends.
 _ENDED_BY = {
@@ -36,7 +43,7 @@ _OVERLONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """A block-level element. Inline elements only lend their text to the block around them."""
+    """An element that can hold blocks. Inline ones only lend their text to the block around."""
 
     tag: str
     attributes: str
@@ -103,11 +110,14 @@ class _PageBuilder:
             if tag == "br":
                 self._parts.append(" ")
             return
-        self.end_block()
-        if tag in _VOID:
+        if tag in _BLOCK_LEVEL:
+            self.end_block()
+            if tag in _VOID:
+                return
+            while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
+                self._leave()
+        elif attributes.endswith("/"):
             return
-        while self._current.tag == "p" or self._current.tag in _ENDED_BY.get(tag, ()):
-            self._leave()
         self._current = Element(tag, attributes, self._current)
         self.page.elements.append(self._current)
         self._open_tags[tag] += 1
@@ -116,7 +126,6 @@ class _PageBuilder:
         if tag == "a":
             self._in_link = False
         elif self._open_tags[tag]:
-            self.end_block()
             while self._leave() != tag:
                 continue
 
@@ -128,6 +137,9 @@ class _PageBuilder:
             self._parts, self._linked_size = [], 0
 
     def _leave(self) -> str:
-        left, self._current, self._in_link = self._current, self._current.parent, False
+        if self._current.tag in _BLOCK_LEVEL:
+            self.end_block()
+            self._in_link = False
+        left, self._current = self._current, self._current.parent
         self._open_tags[left.tag] -= 1
         return left.tag

@@ -1,27 +1,21 @@
-"""Labelled pages for a crawl that has none.
-
-Pages that mark their article with semantic tags label themselves. Their paragraphs are then set
-into made-up layouts, with and without such tags, so that the model also learns other signs.
-"""
+"""Labelled pages: from annotations, or else made up around paragraphs of the crawl itself."""
 
 from __future__ import annotations
 
-import html
 import random
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import whole_text
+from farpoint.llm.batches import map_texts, whole_text
 from farpoint.llm.learning import bounded_sample
 from farpoint.llm.web.blocks import Page, parse_page
-from farpoint.llm.web.features import CONTENT, ROLE_TAGS, ROLE_WORDS, ancestries
+from farpoint.llm.web.layouts import Layout
 
-_MAX_PAGE_BYTES = 2**17
-_ABOVE_ARTICLE = ("notice", "header", "menu", "advert", "sidebar")
-_BELOW_ARTICLE = ("comment", "sidebar", "form", "advert", "notice")
+_PARAGRAPH_CHARS = range(60, 2_000)
 _FILLER = "Some words stand here in place of a paragraph, since the crawl has none to offer. " * 4
 
 
@@ -33,9 +27,9 @@ class LabelledPage(NamedTuple):
 
 
 def sample_labelled_pages(annotated: DataFrame, size: int = 400) -> list[LabelledPage]:
-    """At most ``size`` pages of up to 128 KB from rows of ``html`` and its true main ``text``."""
-    rows = annotated.where(F.col("text").isNotNull()).select(_small_html(), "text")
-    labelled = []
+    """At most ``size`` whole pages from rows of ``html`` and its true main ``text``."""
+    rows = annotated.where(F.col("text").isNotNull())
+    rows, labelled = rows.select(whole_text("html").alias("html"), "text"), []
     for markup, text in bounded_sample(rows, "html", size).collect():
         page, rest, is_main = parse_page(markup), f"{' '.join(text.split())} ", []
         for block in page.blocks:
@@ -46,118 +40,24 @@ def sample_labelled_pages(annotated: DataFrame, size: int = 400) -> list[Labelle
 
 
 def compose_labelled_pages(
-    pages: DataFrame, sampled: int = 200, composed: int = 800, seed: int = 0
+    pages: DataFrame, sampled: int = 200, composed: int = 2_500, seed: int = 0
 ) -> list[LabelledPage]:
-    """Self-labelled ones of at most ``sampled`` pages of up to 128 KB, and ``composed`` more."""
-    rows = bounded_sample(pages.select("page_id", _small_html()), "page_id", sampled).collect()
-    found = [labelled for row in rows if any((labelled := _label_by_tags(row.html)).is_main)]
-    paragraphs = [
-        block.text for page, is_main in found for block, main in zip(page.blocks, is_main) if main
-    ]
-    draws = random.Random(seed)
-    return found + [_Layout(paragraphs or [_FILLER], draws).compose() for _ in range(composed)]
-
-
-def _small_html() -> Column:
-    is_small = F.octet_length("html") <= _MAX_PAGE_BYTES
-    return F.when(is_small, whole_text("html")).otherwise("").alias("html")
-
-
-def _label_by_tags(markup: str) -> LabelledPage:
-    page = parse_page(markup)
-    ancestry = ancestries(page)
-    above = (ancestry[block.element] for block in page.blocks)
-    return LabelledPage(page, ["article" in tags and not roles for tags, roles, _ in above])
-
-
-class _Layout:
-    """One made-up page. It names its parts by tags, by classes, by either, or not at all."""
-
-    def __init__(self, paragraphs: Sequence[str], draws: random.Random) -> None:
-        self.paragraphs, self.draws = paragraphs, draws
-        self.namings = draws.choice([["tag"], ["class"], ["none"], ["tag", "class", "none"]])
-        self.box = draws.choice([("<div>", "</div>")] * 3 + [("<table><tr><td>", "</table>")])
-
-    def compose(self) -> LabelledPage:
-        """Furniture, the article with a few inserts, and more furniture."""
-        draws = self.draws
-        before = draws.sample(_ABOVE_ARTICLE, draws.randint(0, 4))
-        after = draws.sample(_BELOW_ARTICLE, draws.randint(0, 3))
-        article = self._tags(CONTENT)
-        column = draws.choice([self.box, ("<main>", "</main>")])
-        parts = [(self._furniture(role), False) for role in before]
-        parts += [(column[0] + article[0], False), *self._article(article[0]), (article[1], False)]
-        if draws.random() < 0.6:
-            namings = ["class", "none"] if article[0] == "<article>" else ["class"]
-            parts.append((self._furniture(draws.choice(_BELOW_ARTICLE), namings), False))
-        parts.append((column[1], False))
-        parts += [(self._furniture(role), False) for role in [*after, "footer"]]
+    """``composed`` made-up pages, filled with paragraphs of at most ``sampled`` whole pages."""
+
+    def paragraphs(batch: pa.RecordBatch) -> list:
+        blocks = (block for page in batch["text"].to_pylist() for block in parse_page(page).blocks)
+        return [[block.text for block in blocks if len(block.text) in _PARAGRAPH_CHARS]]
+
+    some = bounded_sample(pages.select("page_id", whole_text("html")), "page_id", sampled)
+    found = map_texts(some, paragraphs, "text string").orderBy(F.xxhash64("text"))
+    return make_up_pages([row.text for row in found.limit(composed).collect()], composed, seed)
+
+
+def make_up_pages(paragraphs: Sequence[str], count: int, seed: int = 0) -> list[LabelledPage]:
+    """Pages in random layouts around these paragraphs."""
+    draws, pages = random.Random(seed), []
+    for _ in range(count):
+        parts = Layout(paragraphs or [_FILLER], draws).compose()
         is_main = [main for markup, main in parts for _ in parse_page(markup).blocks]
-        return LabelledPage(parse_page("".join(markup for markup, _ in parts)), is_main)
-
-    def _article(self, opening: str) -> list[tuple[str, bool]]:
-        draws = self.draws
-        headings = ["<h1>{}</h1>"] * 5 + ["<h2>{}</h2>", ""]
-        headings += ["<header><h1>{}</h1></header>"] * (3 if opening == "<article>" else 0)
-        parts = [(draws.choice(headings).format(self._words(12)), True)]
-        for _ in range(draws.choice([1, 2, 3, 5, 8, 12])):
-            parts.append((f"<p>{self._paragraph()}</p>", True))
-            if draws.random() < 0.3:
-                parts.append((self._other_content(), True))
-            if draws.random() < 0.15:
-                role = draws.choice([role for role in ROLE_WORDS if role != CONTENT])
-                parts.append((self._furniture(role, ["tag", "class"], "p"), False))
-        return parts
-
-    def _other_content(self) -> str:
-        shape = self.draws.choice(
-            [
-                "<h2>{0}</h2>",
-                "<h3>{0}</h3>",
-                "<ul><li>{0}<li>{1}</ul>",
-                "<ol><li>{2}<li>{1}</ol>",
-                "<blockquote><p>{2}</p></blockquote>",
-                "<blockquote>{2}</blockquote>",
-                "<pre>{2}</pre>",
-                "<div>{2}</div>",
-                "<section><h2>{0}</h2><p>{2}</p></section>",
-                "<table><tr><th>{0}<td>{1}</table>",
-                '<p>{2} <a href="/">{0}</a> {1}</p>',
-            ]
-        )
-        return shape.format(self._words(5), self._words(12), self._paragraph())
-
-    def _furniture(self, role: str, namings: Sequence[str] = (), title: str = "h1") -> str:
-        draws = self.draws
-        links = [f'<a href="/">{self._words(3)}</a>' for _ in range(draws.randint(1, 6))]
-        menu = draws.choice([f"<ul><li>{'<li>'.join(links)}</ul>", " | ".join(links)])
-        line = draws.choice(["{}", "<p>{}</p>"]).format(self._words(20))
-        remarks = (f"<b>{self._words(2)}</b><p>{self._paragraph()}</p>" for _ in links[:3])
-        teaser = f"<p>{self._paragraph()}"
-        item = draws.choice(["<div>{}</div>", "<ol><li>{}</li></ol>"])
-        inner = {
-            "menu": menu,
-            "header": draws.choice([line, f"<{title}>{self._words(3)}</{title}>"]) + menu,
-            "footer": draws.choice([f"&copy; {self._words(12)}", line + menu, line]),
-            "sidebar": f"<h3>{self._words(3)}</h3>" + draws.choice([menu, teaser]),
-            "form": f"{line}<label>{self._words(2)}</label><button>{self._words(2)}</button>",
-            "comment": f"<h2>{self._words(2)}</h2>" + "".join(map(item.format, remarks)),
-        }
-        opening, closing = self._tags(role, namings)
-        return opening + inner.get(role, line + draws.choice(["", links[0]])) + closing
-
-    def _tags(self, role: str | None, namings: Sequence[str] = ()) -> tuple[str, str]:
-        naming = self.draws.choice(namings or self.namings)
-        if naming == "none" or role is None:
-            return self.box
-        if naming == "tag" and role in ROLE_TAGS:
-            tag = self.draws.choice(ROLE_TAGS[role]) if role == CONTENT else ROLE_TAGS[role][0]
-            return f"<{tag}>", f"</{tag}>"
-        tag = self.draws.choice(["div", "div", "section", *["article"] * (role == "comment")])
-        return f'<{tag} class="{self.draws.choice(ROLE_WORDS[role])}">', f"</{tag}>"
-
-    def _paragraph(self) -> str:
-        return html.escape(self.draws.choice(self.paragraphs))
-
-    def _words(self, most: int) -> str:
-        return " ".join(self._paragraph().split()[: self.draws.randint(1, most)])
+        pages.append(LabelledPage(parse_page("".join(markup for markup, _ in parts)), is_main))
+    return pages

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import compress
@@ -43,13 +44,17 @@ class BlockClassifier:
 
 
 def train_classifier(
-    examples: Sequence[LabelledPage], steps: int = 200, seed: int = 0
+    examples: Sequence[LabelledPage], steps: int = 400, seed: int = 0
 ) -> BlockClassifier:
     """Fit the field to labelled pages by their conditional likelihood."""
-    names = [block for page, _ in examples for block in block_features(page)]
+    described = [block_features(page) for page, _ in examples]
+    names = [block for blocks in described for block in blocks]
     if not names:
         raise ValueError("the labelled pages have no text to learn from")
-    numbers = {name: n for n, name in enumerate(sorted({n for block in names for n in block}), 1)}
+    pages_with = Counter(name for blocks in described for name in set().union(*blocks))
+    # What only one page has could only help to learn that page by heart.
+    shared = sorted(name for name, count in pages_with.items() if count > min(1, len(examples) - 1))
+    numbers = {name: number for number, name in enumerate(shared, 1)}
     features = _numbered(names, numbers)
     labels = np.array([label for _, is_main in examples for label in is_main], np.int64)
     pages = Ragged.of_lengths(np.arange(len(labels)), [len(is_main) for _, is_main in examples])
@@ -63,6 +68,7 @@ def train_classifier(
         by_scores, by_moves = crf.loss_gradients(chains, weights["transitions"], true)
         by_features = sum_by_row(present.values, by_scores[present.owners], len(numbers) + 1)
         by_features += _WEIGHT_DECAY * weights["features"]
+        by_features[0] = 0
         return {"features": by_features, "transitions": by_moves}
 
     blank = {"features": np.zeros((len(numbers) + 1, 2)), "transitions": np.zeros((2, 2))}
@@ -75,7 +81,8 @@ def extract_main_text(pages: DataFrame, classifier: BlockClassifier) -> DataFram
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are left
     out. The text is empty if the html is null or has no article, and a block that scores the same
     either way is left out. Every row gives one row, without a shuffle; null and repeated ids and
-    urls pass through, and other columns are ignored.
+    urls pass through, and other columns are ignored, whatever their names. A very large page is
+    read whole, and an empty table gives no rows.
     """
 
     @F.arrow_udf("string")

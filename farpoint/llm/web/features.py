@@ -1,137 +1,143 @@
-"""What tells the blocks of a page apart: their ancestors, their text and their place."""
+"""What tells the blocks of a page apart: their ancestors, their text and their place.
+
+Features only describe. Whether a word in a class name marks page furniture, and when it does not,
+as in ``has-sidebar`` around the whole page, is left to the trained weights.
+"""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from typing import NamedTuple
 
 from farpoint.llm.web.blocks import Block, Element, Page
 
-CONTENT = "content"
-
-# The roles that tags announce, and those that words in a class, id or role attribute announce.
-ROLE_TAGS = {
-    CONTENT: ("article", "main"),
-    "menu": ("nav", "menu"),
-    "header": ("header",),
-    "footer": ("footer",),
-    "sidebar": ("aside",),
-    "notice": ("dialog",),
-    "form": ("form", "button", "select", "label"),
-}
-ROLE_WORDS = {
-    "comment": "comment comments reply replies respond responses discussion".split(),
-    "advert": "ad ads advert adverts advertisement advertising sponsor sponsored promo".split(),
-    "notice": "cookie cookies consent notice banner alert popup modal disclaimer".split(),
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs pagination toolbar".split(),
-    "sidebar": "sidebar side aside widget related recommended complementary share social".split(),
-    "form": "form search login signup subscribe newsletter".split(),
-    "footer": "footer foot contentinfo copyright legal".split(),
-    "header": "header masthead topbar byline".split(),
-    CONTENT: "article main content post entry story".split(),
-}
+_HEADINGS = {f"h{level}" for level in range(1, 7)}
+_PARAGRAPHS = _HEADINGS | {"p", "pre", "blockquote", "li", "dd"}
 # Tags that say nothing about what their element is for.
-_NEUTRAL_TAGS = {"", "html", "body", "div"}
-_DEEPEST_TAGS = 12
-_ROLE_OF_TAG = {tag: role for role, tags in ROLE_TAGS.items() for tag in tags}
-_NAMING = re.compile(r"""(?i)(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"']+)""")
-_HIDING = re.compile(r"""(?i)\shidden(?:[\s=]|$)|display\s*:\s*none|aria-hidden=["']?true""")
-
-
-class Ancestry(NamedTuple):
-    """What an element and its ancestors say: tags, roles of page furniture, and content marks.
-
-    The ``mark`` is 2 inside an article element, 1 inside any other named as content, and else 0.
-    """
-
-    tags: tuple[str, ...] = ()
-    roles: frozenset[str] = frozenset()
-    mark: int = 0
-
-
-def ancestries(page: Page) -> dict[Element, Ancestry]:
-    """The ancestry of each element.
-
-    An element with a headline and most of the page's text is a wrapper, whatever it is called: a
-    form around the whole page, say, or a class such as ``with-sidebar``.
-    """
-    sizes, headlines = Counter(), Counter()
-    for block in page.blocks:
-        (headlines if block.element.tag == "h1" else sizes)[block.element] += len(block.text)
-    for element in reversed(page.elements):
-        sizes[element.parent] += sizes[element]
-        if element in headlines:
-            headlines[element.parent] = 1
-
-    found = {None: Ancestry()}
-    for element in page.elements:
-        tags, roles, mark = found[element.parent]
-        if element.tag not in _NEUTRAL_TAGS and element.tag not in tags:
-            tags = (*tags[-_DEEPEST_TAGS:], element.tag)
-        role = _role(element)
-        is_article = element.tag == "article"
-        if role == CONTENT or (is_article and element in headlines):
-            mark = max(mark, 1 + is_article)
-        elif role and not (element in headlines and 2 * sizes[element] > sizes[None]):
-            roles |= {role}
-        found[element] = Ancestry(tags, roles, mark)
-    return found
+_NEUTRAL_TAGS = {"", "html", "body", "div", "p"}
+# A block has the features of its nearest ancestors, however deep it lies.
+_ANCESTOR_FEATURES = 96
+_ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_INVISIBLE = re.compile(r"(?i)display\s*:\s*none|visibility\s*:\s*hidden")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_STEM = 6
 
 
 def block_features(page: Page) -> list[list[str]]:
     """The names of the features of each block."""
-    ancestry = ancestries(page)
-    plain = [block for block in page.blocks if not ancestry[block.element].roles]
-    best_mark = max((ancestry[block.element].mark for block in plain), default=0)
-    likely = [block for block in plain if ancestry[block.element].mark == best_mark]
-    headline = next((block for block in reversed(likely) if block.element.tag == "h1"), None)
-    in_heaviest = _descendants(page, _heaviest_container(likely))
-    by_headline = _descendants(page, headline and headline.element.parent)
+    outline = _Outline(page)
+    inherited = {None: ((), False, False)}
+    for element in page.elements:
+        above, in_story, by_headline = inherited[element.parent]
+        if element in outline.first and (own := outline.describe(element, in_story or by_headline)):
+            above = tuple(dict.fromkeys([*above, *own]))[-_ANCESTOR_FEATURES:]
+        place = in_story or element is outline.story, by_headline or element is outline.headed
+        inherited[element] = above, *place
 
     features = []
     for block in page.blocks:
-        tags, roles, mark = ancestry[element := block.element]
-        standing = "furniture" if roles else f"mark:{mark}/{best_mark}"
+        above, in_story, by_headline = inherited[block.element]
+        is_inside = in_story or by_headline
         features.append(
             [
-                standing,
-                *(f"in:{tag}" for tag in tags),
-                *(f"role:{role}:{mark}:{element.tag == 'h1'}" for role in sorted(roles)),
-                f"{standing}:tag:{element.tag}",
-                f"{standing}:place:{element in in_heaviest}:{headline and element in by_headline}",
-                f"{standing}:length:{min(len(block.text).bit_length(), 9)}",
-                f"{standing}:links:{int(3 * block.link_share + 0.4)}",
-                f"{standing}:sentence:{block.text[-1] in '.!?。'}",
-                f"{standing}:copyright:{'©' in block.text}",
+                *above,
+                f"place:{in_story}:{outline.headed and by_headline}",
+                f"headed:{by_headline}:{outline.headed and outline.headed.tag}",
+                f"tag:{block.element.tag}:{is_inside}",
+                f"length:{min(len(block.text).bit_length(), 9)}:{is_inside}",
+                f"links:{int(3 * block.link_share + 0.4)}:{is_inside}",
+                f"sentence:{block.text[-1] in '.!?。'}:{is_inside}",
+                f"copyright:{'©' in block.text}",
+                f"title:{block is outline.title}",
             ]
         )
     return features
 
 
-def _role(element: Element) -> str | None:
-    role = _ROLE_OF_TAG.get(element.tag)
-    if not element.attributes or element.tag in ("html", "body", "main"):
-        return role
-    if _HIDING.search(element.attributes):
-        return "notice"
-    names = " ".join(_NAMING.findall(element.attributes))
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)}
-    named = next((name for name, known in ROLE_WORDS.items() if not words.isdisjoint(known)), None)
-    return role if role and named in (None, CONTENT) else named
-
-
-def _heaviest_container(blocks: list[Block]) -> Element | None:
-    """The element whose paragraphs hold the most text outside links."""
-    weights = Counter()
-    for block in blocks:
-        weights[block.element.parent] += len(block.text) * (1 - block.link_share)
-    return max(weights, key=weights.get, default=None)
+class _Outline:
+    """Where the text of a page lies, whatever its elements are called.
 
+    Attributes:
+        first: the first block in each element that has any.
+        headed: the smallest element with the last headline and some running text.
+        story: the element with the most text in its own paragraphs, best under a heading.
+        title: a heading with which the story begins, or which stands right before it.
+    """
 
-def _descendants(page: Page, ancestor: Element | None) -> set[Element]:
-    inside = {ancestor} - {None}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
+    def __init__(self, page: Page) -> None:
+        self.first: dict[Element, Block] = {}
+        self._sizes, self._links, running, own = Counter(), Counter(), Counter(), Counter()
+        parents = {element.parent for element in page.elements}
+        for block in page.blocks:
+            element, size = block.element, len(block.text) * (1 - block.link_share)
+            is_bare = element.tag == "div" and not element.attributes and element not in parents
+            own[element.parent if is_bare or element.tag in _PARAGRAPHS else element] += size
+            running[element] += size * (element.tag == "p")
+            self._sizes[element] += size
+            self._links[element] += len(block.text) - size
+            while element and element not in self.first:
+                self.first[element], element = block, element.parent
+        for element in reversed(page.elements):
+            for totals in (self._sizes, self._links, running):
+                totals[element.parent] += totals[element]
+
+        headlines = [block.element for block in page.blocks if block.element.tag == "h1"]
+        above = _lineage(headlines[-1]) if headlines else []
+        self.headed = next((element for element in above if running[element]), None)
+        is_whole_page = self._sizes[self.headed] == self._sizes[None] > 2 * own[self.headed]
+        if self.headed and is_whole_page and self.headed is not headlines[-1].parent:
+            self.headed = None
+
+        def appeal(element: Element) -> float:
+            opening = self.first[element].element.tag
+            is_headed = self.headed and self.headed in (element, element.parent)
+            return own[element] * (4 if is_headed else 2 if opening in _HEADINGS else 1)
+
+        self.story = max(own, key=appeal, default=None)
+        self._around = set(_lineage(self.story))
+        start = next((n for n, b in enumerate(page.blocks) if b is self.first[self.story]), 0)
+        openings = reversed(page.blocks[max(0, start - 1) : start + 1])
+        self.title = next((block for block in openings if block.element.tag in _HEADINGS), None)
+
+    def describe(self, element: Element, is_inside: bool) -> list[str]:
+        """What an element's tag and names say, given how it stands to the story."""
+        is_plain = element.tag in _NEUTRAL_TAGS and not element.attributes
+        if is_plain or element.tag in ("html", "body"):
+            return []
+        standing = "around" if element in self._around else "inside" if is_inside else "apart"
+        size, links = self._sizes[element], self._links[element]
+        opening = self.first[element]
+        features = [] if element.tag in _NEUTRAL_TAGS else [f"in:{element.tag}:{standing}"]
+        if element.tag not in _PARAGRAPHS:
+            features.append(f"linked:{standing}:{int(3 * links / (size + links) + 0.5)}")
+        if element.tag == "article":
+            share = min(3, int(4 * size / max(1, self._sizes[self.story])))
+            features.append(f"article:{standing}:{share}:{opening.element.tag == 'h1'}")
+
+        pairs = _ATTRIBUTE.findall(element.attributes)
+        values = {name.lower(): value.strip("\"'") for name, value in reversed(pairs)}
+        is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
+        if is_hidden or _INVISIBLE.search(values.get("style", "")):
+            features.append("hidden")
+
+        names = [*values.get("class", "").split(), values.get("role", "")]
+        names += [element.tag] * ("-" in element.tag)
+        # A section's id mostly repeats its heading, for links to point at.
+        is_anchor = element.tag == "section" or element.tag in _HEADINGS
+        for name, kind in [*((name, "name") for name in names), (values.get("id", ""), "id")]:
+            words = [word.lower()[:_STEM] for word in _NAME_WORD.findall(name)]
+            kind = "anchor" if kind == "id" and is_anchor and len(words) > 1 else "name"
+            for place, word in enumerate(words):
+                part = "whole" if len(words) == 1 else "later" if place else "first"
+                features.append(f"{kind}:{word}:{standing == 'around'}:{part}")
+                features.append(f"{kind}:{word}:{standing == 'around' and part == 'later'}")
+        return features
+
+
+def _lineage(element: Element | None) -> list[Element]:
+    """An element and its ancestors, nearest first."""
+    found = []
+    while element:
+        found.append(element)
+        element = element.parent
+    return found

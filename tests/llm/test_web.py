@@ -9,10 +9,12 @@ from farpoint.llm.web.examples import compose_labelled_pages, sample_labelled_pa
 from farpoint.llm.web.extraction import extract_main_text, train_classifier
 from tests.frames import frame, tuples
 from tests.llm.corpus import cluttered, prose
+from tests.llm.held_out_pages import PAGES
 
 TITLE = "Rivers rise"
 FIRST, SECOND, OTHER = f"{prose(45, 1)}.", f"{prose(30, 2)}.", f"{prose(25, 3)}."
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
+STORY = f"<h2>{TITLE}</h2><p>{FIRST}</p><p>{SECOND}</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1>Daily</h1><nav>{LINKS}</nav></header>
         <div id=cookie-bar>{OTHER}</div>
@@ -35,6 +37,16 @@ LAYOUTS = {
         </h1></header><p>{FIRST}<br>{SECOND}</article></div></form>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1><p>{FIRST}<p>{SECOND}
         <tr><td>&copy; Daily</table>""",
+    "has sidebar": f"""<div class="layout has-sidebar"><nav>{LINKS}</nav><article>{STORY}</article>
+        <div class="sidebar"><p>{OTHER}</p></div></div>""",
+    "page-wide form": f"<form><nav>{LINKS}</nav><article>{STORY}</article></form>",
+    "tagged": f'<nav>{LINKS}</nav><article class="post tag-social">{STORY}</article>',
+    "anchors": f"""<article><h1>{TITLE}</h1><section id="binary-search"><p>{FIRST}</p></section>
+        <section id="side-effects"><p>{SECOND}</p></section></article>""",
+    "tooltip": f'<article><h1>{TITLE}</h1><p title="the hidden cost">{FIRST}<p>{SECOND}</article>',
+    "teaser": f"<div>{STORY}</div><article><h3>Also today</h3><p>{prose(9, 4)}</p></article>",
+    "comment list": f'<article>{STORY}<ol class="commentlist"><li><p>{OTHER}</ol></article>',
+    "thread": f'<article>{STORY}<div id="disqus_thread"><p>{OTHER}</p></div></article>',
 }
 
 
@@ -62,8 +74,9 @@ def classifier(spark):
         ('<script>"</p>x<!--"</SCRIPT >a<!-- <p>b --><style>p{}</style>c', ["ac"]),
         ('<!DOCTYPE html><title>t</title><a title="x > y">a</a></div>b<p class="cut', ["ab"]),
         (f"&#{'0' * 9_000}65; &#{'9' * 9_000};", ["A �"]),
+        ("<p>un<x-b>f</x-b>it <ruby>漢<rt>k</ruby>字<x-y><p>z</x-y>", ["unfit 漢k字", "z"]),
     ],
-    ids=["spaces", "references", "scripts", "broken", "long references"],
+    ids=["spaces", "references", "scripts", "broken", "long references", "unknown tags"],
 )
 def test_blocks(markup, expected):
     assert blocks(markup) == expected
@@ -76,10 +89,16 @@ def test_any_markup_can_be_parsed(parts):
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_unseen_layouts(classifier, layout):
+def test_the_article_is_found_in_hand_written_layouts(classifier, layout):
     assert classifier.main_texts([LAYOUTS[layout]]) == [f"{TITLE} {FIRST} {SECOND}"]
 
 
+def test_accuracy_on_layouts_that_were_never_tuned_on(classifier):
+    fields = {"title": TITLE, "first": FIRST, "second": SECOND, "other": OTHER, "links": LINKS}
+    found = classifier.main_texts([page.format(**fields) for page in PAGES.values()])
+    assert found.count(f"{TITLE} {FIRST} {SECOND}") >= 0.8 * len(PAGES)
+
+
 def test_odd_and_very_large_pages(spark, classifier):
     twice, deep = (1, None, "<article>😀 é</article>"), f"{'<div>' * 20_000}<main><p>{FIRST}"
     long = f"<article>{f'<p>{SECOND}' * 10_000}"
