@@ -1,10 +1,11 @@
-"""Licence notices in text, found by conditional compression and confirmed word by word."""
+"""Licences in text, found by conditional compression and confirmed word by word."""
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.llm.batches import map_texts, whole_text
-from farpoint.llm.license_templates import CUES, DECISIVE_WORDS, NEGATIONS, TEMPLATES
+from farpoint.llm.license_templates import (
+    CUES,
+    DECISIVE_WORDS,
+    DENIALS,
+    RESTRICTIONS,
+    TEMPLATES,
+    license_bodies,
+)
 from farpoint.llm.spans import surroundings
 
 _FINDINGS = (
@@ -28,6 +36,13 @@ _SLICE_BYTES = 2**23
 _SHORTLIST = 8
 _MIN_KEPT, _MAX_CHANGED = 0.7, 0.25
 _MAX_GAP_WORDS = 4
+# A template of so many words is a licence's whole body. Copies of one differ in names, addresses
+# and numbering, so it is lined up by runs of several words, and may differ a little anywhere.
+_BODY_WORDS, _BODY_RUN, _BODY_GAP_WORDS = 100, 3, 200
+_MIN_BODY_SAVING, _MAX_BODY_CHANGED = 0.5, 0.1
+_DENIAL = re.compile(rf"(?i)({DENIALS})(?:[^\w.!?]+\w+){{0,3}}[^\w.!?]*\Z")
+_RESTRICTION = re.compile(f"(?i){RESTRICTIONS}")
+_CONTEXT_CHARS = 200
 
 
 class Finding(NamedTuple):
@@ -36,9 +51,10 @@ class Finding(NamedTuple):
     Attributes:
         saving: bytes that the template saved in compressing the block around the notice, as a
             share of what it saves on its own wording.
-        confirmed: at most a quarter of the wording differs, and in no name, number or negation.
+        confirmed: at most a quarter of the wording differs, and in no name, number or negation; of
+            a whole body, at most a tenth. Nothing in or around it denies or restricts the grant.
         missing: words of the template that the notice lacks.
-        added: words of the notice that the template lacks.
+        added: words of the notice that the template lacks, and any such denial or restriction.
     """
 
     license: str
@@ -51,25 +67,30 @@ class Finding(NamedTuple):
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, cues: str = CUES
+    docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, cues: str = CUES
 ) -> DataFrame:
     """The licence notices in the whole ``text`` of every row, without a shuffle.
 
     The text around every match of the pattern ``cues`` is a candidate block. It is compressed once
     with each template, a licence and its wording, as the dictionary. The templates that save the
-    most are compared with it word by word.
+    most are compared with it word by word. By default they are the standard notices and the whole
+    bodies of common licences; what a body merely mentions is not a finding of its own.
 
     Returns ``doc_id``, ``has_license``, the sorted ``licenses`` that are confirmed, and all
     ``findings`` by start; an unconfirmed ``Finding`` is an altered notice for a person to read. Of
     templates that fit equally well, the one that saves more wins, then the first. A null or empty
-    text has no findings. Null and repeated ids pass through, and other columns are ignored.
+    text has no findings, and a very long one is scanned whole. Null and repeated ids pass through,
+    an empty table gives no rows, and other columns are ignored, whatever their names.
     """
+    templates = [*TEMPLATES, *license_bodies()] if templates is None else templates
     cue = f"(?i){cues}"
     if unmarked := [name for name, wording in templates if not re.search(cue, wording)]:
         raise ValueError(f"a template of {unmarked[0]} has no cue, so it could never be found")
 
+    scanner = LicenseScanner(templates, cue)
+
     def scan(batch: pa.RecordBatch) -> list:
-        scanner, found = LicenseScanner(templates, cue), [[] for _ in range(len(batch))]
+        found = [[] for _ in range(len(batch))]
         for row in np.flatnonzero(pc.match_substring_regex(batch["text"], cue)):
             found[row] = scanner.scan(batch["text"][row].as_py())
         return [batch["doc_id"], found]
@@ -93,13 +114,13 @@ class _Word(NamedTuple):
 class _Template:
     """A licence's wording, with a compressor that has it as its raw dictionary."""
 
-    def __init__(self, name: str, wording: str, plain: zstandard.ZstdCompressor) -> None:
-        self.name = name
-        self.words = [word.spelling for word in _words(wording, 0, len(wording))]
-        content = _as_bytes(self.words)
-        dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = _compressor(dictionary)
-        self._full_saving = max(1, len(plain.compress(content)) - self._size(content))
+    def __init__(self, name: str, wording: str) -> None:
+        self.name, self.length = name, len(wording)
+        self.words = [_spelling(word) for word in _WORD.findall(wording)]
+        self.is_body, content = len(self.words) >= _BODY_WORDS, _as_bytes(self.words)
+        self._compressor = _compressor(self.is_body, content)
+        plain_size = len(_compressor(self.is_body).compress(content))
+        self._full_saving = max(1, plain_size - self._size(content))
 
     def saving(self, block: bytes, plain_size: int) -> float:
         return (plain_size - self._size(block)) / self._full_saving
@@ -109,62 +130,76 @@ class _Template:
 
 
 class LicenseScanner:
-    """Finds the notices of some templates in single texts."""
+    """Finds the notices and bodies of some templates in single texts."""
 
     def __init__(self, templates: Sequence[tuple[str, str]], cue: str) -> None:
-        self._cue = re.compile(cue)
-        self._plain = _compressor()
-        self._templates = [_Template(name, wording, self._plain) for name, wording in templates]
-        self._reach = 2 * max((len(wording) for _, wording in templates), default=1)
+        self._wordings, self._cue = templates, re.compile(cue)
 
     def scan(self, text: str) -> list[Finding]:
-        """The notices of a text by start. Of overlapping ones the best fitting is kept."""
-        fits = [fit for block in self._blocks(text) for fit in self._scan_block(block)]
+        """The findings of a text by start. Of overlapping ones, a body or the best fit is kept."""
         is_taken, found = np.zeros(len(text), bool), []
-        for _, finding in sorted(fits, key=lambda fit: fit[0], reverse=True):
-            if not is_taken[finding.start : finding.end].any():
-                is_taken[finding.start : finding.end] = True
-                found.append(finding)
+        for templates in self._groups:
+            blocks = self._blocks(text, is_taken, 2 * max(each.length for each in templates))
+            fits = [fit for block in blocks for fit in self._scan_block(text, block, templates)]
+            for _, finding in sorted(fits, key=lambda fit: fit[0], reverse=True):
+                if not is_taken[finding.start : finding.end].any():
+                    is_taken[finding.start : finding.end] = True
+                    found.append(finding)
         return sorted(found, key=lambda finding: finding.start)
 
-    def _blocks(self, text: str) -> Iterator[list[_Word]]:
-        """The words around the cues, with long stretches cut into overlapping blocks."""
-        reach = self._reach
-        for start, end in surroundings(self._cue.finditer(text), reach):
+    @cached_property
+    def _groups(self) -> list[list[_Template]]:
+        """The bodies, then the notices. Compressors cannot travel, so each task makes its own."""
+        templates = [_Template(*pair) for pair in self._wordings]
+        groups = ([each for each in templates if each.is_body == kind] for kind in (True, False))
+        return [group for group in groups if group]
+
+    def _blocks(self, text: str, is_taken: np.ndarray, reach: int) -> Iterator[list[_Word]]:
+        """The words around the free cues, with long stretches cut into overlapping blocks."""
+        cues = (cue for cue in self._cue.finditer(text) if not is_taken[cue.start()])
+        for start, end in surroundings(cues, reach):
             for first in range(start, max(start + 1, end - reach), 2 * reach):
                 yield _words(text, first, min(end, first + 3 * reach))
 
-    def _scan_block(self, block: list[_Word]) -> Iterator[tuple[tuple, Finding]]:
-        """The best fitting notice of a block, and those in the words on either side of it."""
-        content = _as_bytes([word.spelling for word in block])
+    def _scan_block(
+        self, text: str, block: list[_Word], templates: list[_Template]
+    ) -> Iterator[tuple[tuple, Finding]]:
+        """The best fit in a block, and those in the words on either side of it."""
+        content, is_body = _as_bytes([word.spelling for word in block]), templates[0].is_body
         if not self._cue.search(content.decode()):
             return
-        plain_size = len(self._plain.compress(content))
-        savings = [(template.saving(content, plain_size), template) for template in self._templates]
+        plain_size = len(_compressor(is_body).compress(content))
+        savings = [(template.saving(content, plain_size), template) for template in templates]
         ranked = sorted(savings, key=lambda entry: entry[0], reverse=True)[:_SHORTLIST]
-        fits = (_compare(block, *entry) for entry in ranked if entry[0] > 0)
+        least = _MIN_BODY_SAVING if is_body else 0
+        fits = (_compare(text, block, *entry) for entry in ranked if entry[0] > least)
         if best := max(filter(None, fits), key=lambda fit: fit[0], default=None):
             yield best
-            yield from self._scan_block([word for word in block if word.end <= best[1].start])
-            yield from self._scan_block([word for word in block if word.start >= best[1].end])
+            before = [word for word in block if word.end <= best[1].start]
+            after = [word for word in block if word.start >= best[1].end]
+            for side in (before, after):
+                yield from self._scan_block(text, side, templates)
+
+
+def _compressor(is_body: bool, wording: bytes | None = None) -> zstandard.ZstdCompressor:
+    """Notices get optimal parsing without short matches, so that chance hardly moves a size."""
+    if is_body:
+        parameters = zstandard.ZstdCompressionParameters.from_level(6, source_size=2**18)
+    else:
+        parameters = zstandard.ZstdCompressionParameters(
+            strategy=zstandard.STRATEGY_BTOPT, min_match=6, search_log=4, target_length=64
+        )
+    dictionary = wording and zstandard.ZstdCompressionDict(wording, zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
-def _compressor(
-    dictionary: zstandard.ZstdCompressionDict | None = None,
-) -> zstandard.ZstdCompressor:
-    """Optimal parsing without short matches, so that chance hardly moves a compressed size."""
-    parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_BTOPT, min_match=6, search_log=4, target_length=64
-    )
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
+def _spelling(word: str) -> str:
+    plain = word.lower().removesuffix(".0")
+    return _SPELLINGS.get(plain, plain)
 
 
 def _words(text: str, start: int, end: int) -> list[_Word]:
-    words = []
-    for match in _WORD.finditer(text, start, end):
-        spelling = match[0].lower().removesuffix(".0")
-        words.append(_Word(_SPELLINGS.get(spelling, spelling), *match.span()))
-    return words
+    return [_Word(_spelling(word[0]), *word.span()) for word in _WORD.finditer(text, start, end)]
 
 
 def _as_bytes(words: Sequence[str]) -> bytes:
@@ -173,11 +208,11 @@ def _as_bytes(words: Sequence[str]) -> bytes:
 
 
 def _compare(
-    block: list[_Word], saving: float, template: _Template
+    text: str, block: list[_Word], saving: float, template: _Template
 ) -> tuple[tuple, Finding] | None:
     """How well the template's wording fits somewhere in the block, and the differences there."""
     spellings, size = [word.spelling for word in block], len(template.words)
-    runs = _closest_runs(template.words, spellings)
+    runs = _closest_runs(template, spellings)
     kept = sum(run.size for run in runs)
     if kept < _MIN_KEPT * size:
         return None
@@ -185,21 +220,32 @@ def _compare(
     in_template = {run.a + i for run in runs for i in range(run.size)}
     in_block = {run.b + i for run in runs for i in range(run.size)}
     missing = [word for i, word in enumerate(template.words) if i not in in_template]
-    added = [word for word in spellings[max(0, first - runs[0].a - 1) : first] if word in NEGATIONS]
-    added += [spellings[i] for i in range(first, last) if i not in in_block]
-
-    is_decisive = any(word in DECISIVE_WORDS or word[0].isdigit() for word in missing + added)
-    confirmed = not is_decisive and len(missing + added) <= _MAX_CHANGED * (size + len(added))
-    extent = block[first].start, block[last - 1].end
-    finding = Finding(template.name, *extent, saving, confirmed, missing, added)
-    return (confirmed, kept - len(missing) - len(added)), finding
-
-
-def _closest_runs(wording: list[str], block: list[str]) -> list[Match]:
+    added = [spellings[i] for i in range(first, last) if i not in in_block]
+
+    start, end, changed = block[first].start, block[last - 1].end, missing + added
+    denial = _DENIAL.search(text[max(0, start - _CONTEXT_CHARS) : start])
+    sentence = re.split(r"[.!?]\s", text[end : end + _CONTEXT_CHARS])[0]
+    restriction = "-NC" not in template.name and _RESTRICTION.search(" ".join([*added, sentence]))
+    if template.is_body:
+        is_close = len(changed) <= _MAX_BODY_CHANGED * size
+    else:
+        is_decisive = any(word in DECISIVE_WORDS or word[0].isdigit() for word in changed)
+        is_close = not is_decisive and len(changed) <= _MAX_CHANGED * (size + len(added))
+    objections = (denial and denial[1], restriction and restriction[0])
+    added += [words.lower() for words in objections if words]
+    confirmed = is_close and not any(objections)
+    finding = Finding(template.name, start, end, saving, confirmed, missing, added)
+    return (is_close, kept - len(changed)), finding
+
+
+def _closest_runs(template: _Template, block: list[str]) -> list[Match]:
     """The runs of equal words in the stretch of the block that shares the most with the wording."""
-    stretches: list[list[Match]] = []
-    for run in SequenceMatcher(None, wording, block, autojunk=False).get_matching_blocks()[:-1]:
-        if not stretches or run.b - stretches[-1][-1].b - stretches[-1][-1].size > _MAX_GAP_WORDS:
+    least, gap = (_BODY_RUN, _BODY_GAP_WORDS) if template.is_body else (1, _MAX_GAP_WORDS)
+    sides = (list(zip(*(words[n:] for n in range(least)))) for words in (template.words, block))
+    stretches, done = [], Match(0, 0, 0)
+    for a, b, size in SequenceMatcher(None, *sides, autojunk=False).get_matching_blocks()[:-1]:
+        if not stretches or b - done.b - done.size > gap:
             stretches.append([])
-        stretches[-1].append(run)
+        shared = max(0, done.a + done.size - a, done.b + done.size - b)
+        stretches[-1].append(done := Match(a + shared, b + shared, size + least - 1 - shared))
     return max(stretches, key=lambda runs: sum(run.size for run in runs), default=[])

@@ -1,5 +1,7 @@
 """The wordings by which texts usually state their licence."""
 
+from importlib.resources import files
+
 _GNU_GRANT = (
     "you can redistribute it and/or modify it under the terms of the GNU {}General Public License "
     "as published by the Free Software Foundation, either version {} of the License"
@@ -30,8 +32,7 @@ def _spelled_out(terms: str) -> str:
     return "-".join(_COMMONS_TERMS[term] for term in terms.split("-"))
 
 
-# Pairs of a licence, by its SPDX identifier where it has one, and a standard notice or grant.
-TEMPLATES = (
+_NOTICES = (
     ("MIT", "Released under the MIT License"),
     ("MIT", "Licensed under the MIT License"),
     (
@@ -65,18 +66,35 @@ TEMPLATES = (
         (f"CC-{terms}-4.0", f"Creative Commons {_spelled_out(terms)} 4.0 International License")
         for terms in _COMMONS
     ),
-    *(
-        (name, f"SPDX-License-Identifier: {name}")
-        for name in ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0")
-    ),
 )
+_IDENTIFIERS = sorted({name for name, _ in _NOTICES} - {"BSD", "All-Rights-Reserved"})
+
+# Pairs of a licence, by its SPDX identifier where it has one, and a standard notice or grant.
+TEMPLATES = (*_NOTICES, *((name, f"SPDX-License-Identifier: {name}") for name in _IDENTIFIERS))
 
 # Every template has one of these, and so has any text that keeps its wording.
-CUES = "licen[cs]e|rights\\W+reserved|permission|redistribut|public\\W+domain"
+CUES = (
+    r"licen[cs]e|rights\W+reserved|permission|redistribut|public\W+domain|creative\W+commons"
+    r"|released\W+under|hereby\W+granted|unencumbered|mozilla|spdx|cc0|cc\W+by"
+)
 
-# Words that, like any number, make a different licence or none when they are added or missing.
-NEGATIONS = frozenset("not never neither nor".split())
-DECISIVE_WORDS = NEGATIONS | frozenset(
-    "mit apache bsd mozilla gpl lgpl agpl lesser library affero cc nc nd sa attribution "
-    "noncommercial noderivatives sharealike without".split()
+# Words that, like any number, make a different licence or none when a notice gains or loses them.
+DECISIVE_WORDS = frozenset(
+    "not never neither nor under without mit isc unlicense apache bsd mozilla mpl gpl lgpl agpl "
+    "lesser library affero cc nc nd sa attribution noncommercial noderivatives sharealike".split()
+)
+# Wordings that take a grant back, right before it, or that narrow it, within it or right after.
+DENIALS = r"\b(?:not|never|neither|nor|no\s+longer|formerly|previously|cannot|\w+n['’]t)\b"
+RESTRICTIONS = (
+    r"\bnon\W?commercial|\b(?:not|no)\b(?:\W+\w+){0,4}\W+commercial"
+    r"|\b(?:personal|educational|academic|research|evaluation|internal)\W+(?:use|purposes)\W+only"
 )
+
+
+def license_bodies() -> list[tuple[str, str]]:
+    """Pairs of a licence and its published terms, without any appendix on how to apply them."""
+    texts = sorted(files(__package__).joinpath("license_texts").iterdir(), key=str)
+    return [
+        (text.name.removesuffix(".txt"), text.read_text("utf-8").partition("END OF TERMS")[0])
+        for text in texts
+    ]

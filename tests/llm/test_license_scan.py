@@ -1,11 +1,15 @@
+import random
+
 import pytest
 
+from farpoint.llm import license_scan
 from farpoint.llm.license_scan import LicenseScanner, scan_licenses
-from farpoint.llm.license_templates import CUES, TEMPLATES
+from farpoint.llm.license_templates import CUES, TEMPLATES, license_bodies
 from tests.frames import tuples
 from tests.llm.corpus import documents, keyed, prose
 
-SCANNER = LicenseScanner(TEMPLATES, f"(?i){CUES}")
+BODIES = dict(license_bodies())
+SCANNER = LicenseScanner([*TEMPLATES, *BODIES.items()], f"(?i){CUES}")
 MIT = "Released under the MIT License."
 
 
@@ -43,12 +47,46 @@ def test_harmless_differences_are_confirmed_and_listed():
         "Licensed under the Apache License, Version 1.1",
         "Licensed under the GNU General Public License, version 4",
         "Released under the Acme License.",
+        "It is no longer released under the MIT License.",
+        "This file isn't licensed under the MIT License.",
+        "Released under the MIT License, for non-commercial purposes only.",
+        f"{TEMPLATES[2][1]} for non-commercial purposes only.",
+        "A Secondary License means the GNU General Public License, Version 2.0.",
+        BODIES["MIT"].replace("to do so,", "to do so, for academic use only,"),
     ],
+    ids=lambda text: text[-30:],
 )
 def test_decisive_differences_are_reported_but_not_confirmed(text):
     assert [confirmed for _, confirmed, _, _ in verdicts(text)] == [False]
 
 
+@pytest.mark.parametrize("name", BODIES)
+def test_a_whole_body_is_its_own_licence_and_none_that_it_mentions(name):
+    commented = BODIES[name].replace("51 Franklin", "59 Temple").replace("\n", "\n # ")
+    text = f"{prose(300, 1)}\n{commented}\n{prose(300, 2)}\nLicensed under CC BY 4.0."
+    assert [verdict[:2] for verdict in verdicts(text)] == [(name, True), ("CC-BY-4.0", True)]
+
+
+def test_bodies_one_after_the_other():
+    names = ["LGPL-3.0", "GPL-3.0", "MIT", "MIT", "BSD-2-Clause", "BSD-3-Clause"]
+    text = "\n".join(BODIES[name] for name in names)
+    assert [verdict[:2] for verdict in verdicts(text)] == [(name, True) for name in names]
+
+
+def test_cues_and_the_shortlist_lose_nothing_that_a_diff_of_every_template_confirms():
+    chance, templates = random.Random(0), [license_scan._Template(*pair) for pair in TEMPLATES]
+    for seed in range(300):
+        wording = chance.choice(TEMPLATES)[1].split()
+        at = chance.randrange(len(wording))
+        wording[at : at + seed % 2] = chance.choice([[], ["also"], ["not"], ["9"]])
+        text = f"{prose(30, seed)}. {' '.join(wording)}. {prose(30, -seed)}"
+        block = license_scan._words(text, 0, len(text))
+        fits = filter(None, (license_scan._compare(text, block, 0, each) for each in templates))
+        _, best = max(fits, key=lambda fit: fit[0], default=(0, None))
+        expected = [best.license] if best and best.confirmed else []
+        assert [name for name, confirmed, _, _ in verdicts(text) if confirmed] == expected, text
+
+
 def test_talk_about_licences_is_no_notice():
     assert verdicts("She lost her driving licence, and with it the permission to park.") == []
 
