@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 import numpy as np
@@ -103,13 +104,20 @@ def utf8_bytes(texts: pa.Array, suffix: str = "") -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8, offsets[-1]), offsets)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have a session hand texts to Python in batches of 8 MB, unless it already names a size.
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Hand texts to Python in batches of 8 MB during this block, unless the session names a size.
 
     Both sides keep the memory of their largest batch, and the default is eight times as much.
     """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, "8m")
+    if spark.conf.get(_BATCH_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_BATCH_SETTING, "8m")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_BATCH_SETTING)
 
 
 def whole_text(name: str = "text") -> Column:

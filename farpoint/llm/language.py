@@ -7,6 +7,7 @@ each of the text's n-grams is out of place in the language's profile.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -16,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import map_texts, ranges, run_starts, text_slices, whole_text
+from farpoint.llm.batches import (
+    document_key,
+    map_texts,
+    ranges,
+    run_starts,
+    text_slices,
+    whole_text,
+)
+from farpoint.llm.joins import filter_by_keys
+from farpoint.sources.scratch import materialize
 
 UNDETERMINED = "und"
 
@@ -25,6 +35,8 @@ _MAX_LANGUAGES = 1_024
 _SLICE_BYTES = 2**18
 _COUNT_BITS, _INDEX_BITS = 21, 30
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LanguageProfiles:
@@ -132,12 +144,17 @@ def keep_languages(
     """The rows of ``docs``, unchanged, in a wanted language; by default in any learned one.
 
     Texts without letters go, and so do those that score below ``min_score``, such as noise or a
-    script that no profile knows.
+    script that no profile knows. If no language was learned and none is asked for, nothing can be
+    held against a text with letters, so all of those stay.
     """
-    rows = docs.select(F.struct("*").alias("row"), predict_language(profiles).alias("guess"))
+    if wanted is None and not profiles.languages:
+        _log.warning("no language was learned, so only texts without letters are removed")
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guessed = docs.select(document_key().alias("key"), predict_language(profiles).alias("guess"))
+    guessed, guess = materialize(guessed, "languages"), F.col("guess")
     languages = list(profiles.languages if wanted is None else wanted)
-    is_wanted = F.col("guess.lang_pred").isin(languages)
-    return rows.where(is_wanted & (F.col("guess.score") >= min_score)).select("row.*")
+    rejected = guessed.where(~guess.lang_pred.isin(languages) | (guess.score < min_score))
+    return filter_by_keys(docs, document_key(), rejected.select("key"), "anti")
 
 
 def _count_by_language(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -43,7 +43,8 @@ def find_near_duplicates(
     group) and ``kept`` (the row has that id). Words lie between ASCII white space, with A to Z in
     lower case; a text with too few words is one shingle. A text that is null or has no words is
     linked with nothing, and so is a row with a null id, which is kept with a null component. A
-    repeated row gets the result of its twin. Other columns are ignored.
+    repeated row gets the result of its twin. A very long text counts whole, an empty table gives no
+    rows, and other columns are ignored, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text())
     signed = materialize(map_texts(texts, partial(_sign, settings), _SIGNATURE), "signatures")

@@ -76,7 +76,8 @@ def pack_documents(
     ``offset`` in the sequence. A null or empty text is the end id alone, and a long one is cut.
     Every row is packed, also a repeated one or one with a null id; other columns are ignored. Of
     windows that fit equally well, the oldest is taken. The layout follows the partitions of
-    ``docs``, so a cluster of another size may give another, equally valid one.
+    ``docs``, so a cluster of another size may give another, equally valid one. An empty table gives
+    no pieces.
     """
     subwords = Subwords(docs.sparkSession, tokenizer_path)
 

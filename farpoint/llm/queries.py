@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.llm import language, packing, secret_scan
-from farpoint.llm.batches import use_small_batches
+from farpoint.llm.batches import small_batches
 from farpoint.llm.decontamination import contamination_report
 from farpoint.llm.license_scan import scan_licenses
 from farpoint.llm.mixing import cycling_weights, plan_mix
@@ -33,12 +33,15 @@ from farpoint.sources.tables import read_table, spread
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that share 85% of their five-word shingles."""
-    return find_near_duplicates(_documents(spark, sf_dir), MinHashSettings(min_percent=85))
+    with small_batches(spark):
+        return find_near_duplicates(_documents(spark, sf_dir), MinHashSettings(min_percent=85))
 
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each document, whether it quotes a benchmark item, and which one at the most length."""
-    return contamination_report(_documents(spark, sf_dir), read_table(spark, sf_dir, "benchmark"))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    with small_batches(spark):
+        return contamination_report(_documents(spark, sf_dir), benchmark)
 
 
 def secret_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +60,9 @@ def personal_data_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 1,024 tokens, with its checksum."""
-    return packing.pack_documents(_documents(spark, sf_dir)).select(
+    with small_batches(spark):
+        pieces = packing.pack_documents(_documents(spark, sf_dir))
+    return pieces.select(
         "doc_id",
         "start",
         "length",
@@ -71,11 +76,13 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's probability by word counts and by attention, with a tenth held out."""
     docs, held_out = _documents(spark, sf_dir), _is_held_out(folds=10)
-    corpus = tokenize_corpus(docs, ~held_out)
-    scores = score_documents(corpus, train_model(corpus))
+    with small_batches(spark):
+        corpus = tokenize_corpus(docs, ~held_out)
+        scores = score_documents(corpus, train_model(corpus))
+        by_counts = score_by_word_counts(docs, ~held_out)
     key = F.struct("doc_id", "text_hash").alias("key")
     by_key = scores.groupBy(key).agg(*(F.max(name).alias(name) for name in ("score", "n_subwords")))
-    joined = score_by_word_counts(docs, ~held_out).select("*", key).join(by_key, "key")
+    joined = by_counts.select("*", key).join(by_key, "key")
     counted = ("n_tokens", "n_known", "train_tokens", "base_score")
     return joined.select("doc_id", held_out.alias("held_out"), *counted, "score", "n_subwords")
 
@@ -111,7 +118,6 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    use_small_batches(spark)
     return spread(read_table(spark, sf_dir, "documents"))
 
 

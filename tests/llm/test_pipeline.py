@@ -70,3 +70,18 @@ def test_each_stage_passes_odd_rows_on_with_their_columns(spark, folder, name, i
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_each_stage_takes_an_empty_table(spark, folder, name, stage):
     assert stage(spark, documents(spark, []), folder).count() == 0
+
+
+def test_the_packing_stage_takes_odd_rows(spark, folder):
+    texts = {1: None, 2: "", 3: CLEAN[10], 4: prose(50_000, 0), None: CLEAN[11]}
+    docs = documents(spark, [*texts.items(), (3, texts[3])])
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder)
+    assert dict(pieces.groupBy("doc_id").sum("length").collect()) == {
+        key: len(ids) * (2 if key == 3 else 1) for key, ids in token_ids(texts).items()
+    }
+
+
+def test_a_corpus_without_language_labels_keeps_its_prose(spark, folder, caplog):
+    docs = documents(spark, TEXTS).selectExpr("* EXCEPT (lang)", "STRING(NULL) AS lang")
+    assert corpus_pipeline.filter_languages(spark, docs, folder).count() == len(TEXTS) - 2
+    assert "no language was learned" in caplog.text

@@ -4,15 +4,21 @@ import hashlib
 import html
 import re
 import zlib
+from collections import Counter
+from itertools import cycle
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from farpoint.llm import queries
+from farpoint.llm.vectors.codes import unit_vectors
 from tests.llm import test_near_duplicates, test_personal_data, test_secret_scan
 from tests.llm.corpus import documents, keyed, prose, spaced_words
+from tests.llm.test_mixing import expected_targets
 from tests.llm.test_packing import token_ids
+from tests.llm.test_vectors import at_cosine
 
 
 def column(tables, name, key, value):
@@ -122,6 +128,34 @@ def test_embedding_groups(spark, tables):
     assert keyed(queries.embedding_groups(spark, tables), "n_links") == dict(zip(vectors, links))
 
 
+def test_embedding_groups_finds_planted_links_across_buckets(spark, tmp_path):
+    draws = np.random.default_rng(0)
+    apart = unit_vectors(draws.normal(size=(5_000, 64)))
+    units = np.vstack([apart, at_cosine(apart[:400], draws.uniform(0.93, 1, 400), draws)])
+    table = pa.table({"vec_id": np.arange(len(units)), "embedding": list(units)})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    links = (units @ units.T >= 0.95).sum(axis=1) - 1
+    found = keyed(queries.embedding_groups(spark, str(tmp_path)), "n_links")
+    assert found == dict(enumerate(links)) and links.sum() > 500
+
+
+def test_source_mix(spark, tables, texts):
+    sources, sizes = column(tables, "documents", "doc_id", "source"), Counter()
+    for key, text in texts.items():
+        sizes[sources[key]] += len(spaced_words(text))
+    targets = expected_targets(sizes, dict(zip(sorted(sizes), cycle((5, 2, 1)))))
+    mix = queries.source_mix(spark, tables)
+    assert keyed(mix, "target") == pytest.approx({k: float(targets[sources[k]]) for k in texts})
+    taken = keyed(mix.groupBy("source").sum("taken"))
+    assert taken == {source: int(target + 0.5) for source, target in targets.items()}
+
+
+def test_the_queries_leave_the_session_as_it_was(spark, tables):
+    before = spark.conf.getAll
+    queries.benchmark_contamination(spark, tables)
+    assert spark.conf.getAll == before
+
+
 def test_license_findings(spark, tables, texts):
     found = keyed(queries.license_findings(spark, tables), "licenses")
     notices = {
