@@ -3,6 +3,9 @@
 Each stage is a function of a session, the documents that the stage before kept, and the folder of
 input tables. All but the last return the columns of the documents they were given.
 
+Every stage reads very long texts whole, turns an empty table into an empty one, and takes further
+columns of any name: the first four pass them on unchanged, and the last ignores them.
+
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>
 """
 
@@ -14,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm.batches import use_small_batches
+from farpoint.llm.batches import small_batches
 from farpoint.llm.decontamination import drop_contaminated
 from farpoint.llm.language import keep_languages, train_profiles
 from farpoint.llm.near_duplicates import drop_near_duplicates
@@ -28,10 +31,11 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """Keep the documents that are written in one of the languages their ``lang`` column teaches.
 
     Null and empty texts, texts without letters and texts unlike every language go. A null ``lang``
-    does not count against a document, but without any labelled document no language is known.
+    does not count against a document, and repeated rows share their fate. Without any labelled
+    document no language can be judged, so all texts with letters stay, and a warning is logged.
     """
-    use_small_batches(spark)
-    return keep_languages(docs, train_profiles(docs))
+    with small_batches(spark):
+        return keep_languages(docs, train_profiles(docs))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +43,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents without words or without an id are in no group, and stay.
     """
-    use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    with small_batches(spark):
+        return drop_near_duplicates(docs)
 
 
 def remove_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the ``benchmark`` table; null and empty texts quote nothing."""
-    use_small_batches(spark)
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    with small_batches(spark):
+        return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +64,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, as pieces of sequences of 1,024; a null text is the end id alone."""
-    use_small_batches(spark)
-    return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
+    with small_batches(spark):
+        return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

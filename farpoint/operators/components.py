@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
 from farpoint.operators.salting import salted_lookup
-from farpoint.sources.scratch import materialize
+from farpoint.sources.scratch import materialize, materialize_job, release
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,16 +22,22 @@ def connected_components(links: DataFrame) -> DataFrame:
     links to stars. While there is more than one share, every id is hooked to its smallest
     neighbour, each tree is merged into its root, and the smaller graph is solved in the same way.
     """
+    return materialize_job(links.sparkSession, lambda: _components(links), "components")
+
+
+def _components(links: DataFrame) -> DataFrame:
     links = materialize(links.toDF("id", "root").where("id != root").distinct(), "links")
     tasks = max(1, math.ceil(links.count() / Limits.of(links).task_rows))
     shares = links.repartition(tasks, "id", "root") if tasks > 1 else links.coalesce(1)
-    stars = materialize(shares.mapInArrow(_reduce_to_stars, "id long, root long"), "stars")
+    stars = shares.mapInArrow(_reduce_to_stars, "id long, root long")
     if tasks == 1:
         return stars
+    stars = materialize(stars, "stars")
+    release(links)
     trees = _flatten(stars.groupBy("id").agg(F.min("root").alias("root")))
     reversed_links = _follow(stars, trees).toDF("root", "id")
     merged = connected_components(_follow(reversed_links, trees))
-    return materialize(_follow(trees, merged).unionByName(merged), "components")
+    return _follow(trees, merged).unionByName(merged)
 
 
 def smallest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -64,5 +70,6 @@ def _flatten(trees: DataFrame) -> DataFrame:
     """Point every id of a forest straight at its root, halving the depth with each pass."""
     trees = materialize(trees, "trees")
     while not trees.select(F.col("root").alias("id")).distinct().join(trees, "id").isEmpty():
-        trees = materialize(_follow(trees, trees), "trees")
+        trees, deeper = materialize(_follow(trees, trees), "trees"), trees
+        release(deeper)
     return trees
