@@ -232,6 +232,6 @@ def _send(spark: SparkSession, options: Namespace) -> DataFrame:
 def _snapshot(spark: SparkSession, options: Namespace) -> DataFrame:
     store = ScoreStore(spark, f"{options.state}/state")
     result = store.result(_settings(options), store.step_of(options.as_of))
-    notes = {name: store.notes()[name] for name in ("k", "metric")}
+    notes = {name: store.notes()[0][name] for name in ("k", "metric")}
     write_result(result, options.result, notes=notes)
     return result

@@ -47,7 +47,7 @@ class AdmissionGate(DeliveryJob):
             delivery.rows.where(usable)
             .groupBy("id")
             .agg(F.min("arrival_no").alias("_first"), F.count("*").alias("_rows"))
-            .join(seen, "id", "left")
+            .join(delivery.namesakes(seen), "id", "left")
             .where(F.col("_seen").isNotNull() | (F.col("_rows") > 1))
         )
         reason = F.coalesce(

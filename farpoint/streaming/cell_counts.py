@@ -45,7 +45,8 @@ class CellCounter(DeliveryJob):
         batch = first_per_id(usable_rows(delivery.rows, self.width), ["arrival_no"]).select(
             "id", "features", F.date_from_unix_date(days).alias("capture_day")
         )
-        new = materialize(unseen(batch, self.counted_ids.all_commits()), "batch")
+        counted = delivery.namesakes(self.counted_ids.all_commits())
+        new = materialize(unseen(batch, counted), "batch")
         additions = assign_cells(new, self.pivots, self.metric).select(
             "pivot_id",
             "capture_day",

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farpoint.operators.membership import likely_matches
 from farpoint.sources.commit_log import CommitLog
 from farpoint.sources.scratch import materialize, scratch_scope
 from farpoint.sources.tables import read_parts
@@ -39,6 +40,14 @@ class Delivery(NamedTuple):
         """What the delivery's commits are stored under."""
         return (self.batch_no,)
 
+    def namesakes(self, stored: DataFrame) -> DataFrame:
+        """The stored rows with an ``id`` that the delivery has too, and few others.
+
+        Joining those instead of all stored rows keeps a small delivery's shuffle small.
+        """
+        ids = self.rows.select(F.col("id").try_cast(stored.schema["id"].dataType))
+        return likely_matches(stored, ids, self.size)
+
 
 class Progress(NamedTuple):
     """How many rows of a delivery have come, and how many its mark announces, if it has one."""

@@ -37,7 +37,7 @@ class MovementDetector(DeliveryJob):
         if self.state.has_reached(delivery.batch_no):
             return
         batch = assemble_transactions(delivery.rows, ["entry_no"]).select("id", "features")
-        new = materialize(unseen(batch, self.state.unmerged_rows()), "batch")
+        new = materialize(unseen(batch, delivery.namesakes(self.state.unmerged_rows())), "batch")
         before = {"ia_before": F.col("ia"), "reach_before": F.col("reach")}
         everything = combine(self.state.rows().withColumns(before), new)
         # A full list of zeros cannot improve, and in a large bank most movements have one.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.functions.draws import draw
@@ -20,6 +22,7 @@ from farpoint.plans.incremental import has_new_list, meet_cellmates, unseen
 from farpoint.plans.pivot import build_cells, draw_pivots
 from farpoint.settings import PivotSettings, require_same
 from farpoint.sources.scratch import materialize_measured
+from farpoint.sources.tables import read_parts
 from farpoint.sources.versions import VersionedTable
 from farpoint.streaming.deliveries import BEFORE_THE_FEED, READING_FEED, DeliveryJob
 from farpoint.streaming.journal import Delivery
@@ -69,12 +72,15 @@ class OnlineDetector(DeliveryJob):
         super().__init__(spark, root, feed_schema)
         self.width, self.settings = width, settings
         self._carried = [c for c in ("id", "batch_no", "label") if c in self.feed_schema.names]
-        cell = f"pivot_id {self.feed_schema['id'].dataType.simpleString()}, pivot_distance double"
-        own = f"features array<double>, distances array<double>, ia double, {cell}, entered int"
+        pivot = f"pivot_id {self.feed_schema['id'].dataType.simpleString()}, features array<double>"
+        own = f"{pivot}, pivot_distance double, distances array<double>, ia double"
         self.state = ScoreStore(spark, f"{root}/state", self.columns(self._carried, own))
+        self._pivot_schema = self.columns([], pivot)
+        self._is_drawn = draw("pivot", settings.seed) < settings.pivot_fraction
         self._model = {name: getattr(settings, name) for name in ("k", "seed", "pivot_fraction")}
         self._model["metric"] = settings.metric.name
-        require_same(root, self.state.notes(), self._model)
+        for recorded in self.state.notes()[:1]:
+            require_same(root, recorded, self._model)
         self._logs = {
             log: VersionedTable(spark, f"{root}/{log.__name__}", self._entries(log, -1, 0).schema)
             for log in logs
@@ -99,66 +105,67 @@ class OnlineDetector(DeliveryJob):
 
     def result(self, as_of: int | None = None) -> DataFrame:
         """All points with their cell and class, now or after the delivery numbered ``as_of``."""
-        return self.state.result(self.settings, self.state.step_of(as_of)).drop("entered")
+        return self.state.result(self.settings, self.state.step_of(as_of))
 
     def logged(self, log: Log) -> DataFrame:
         """Everything recorded in one of the ``logs``, with the ``batch_no`` it followed."""
         return self._logs[log].all_commits()
 
     def _begin(self, version: int, points: DataFrame) -> None:
-        points, counts = self._enter(points)
-        members = build_cells(points, self.settings, self._pivots(points, counts["drawn"]))
+        points, counts = materialize_measured(points, "batch", drawn=F.count_if(self._is_drawn))
+        drawn = self._store_pivots(points, counts["drawn"])
+        members = build_cells(points, self.settings, drawn and self._pivots([drawn]))
         found = knn_self_join(members, self.settings.search, ["pivot_id"])
         scored = score(found, self.settings.metric) if counts["rows"] else None
-        self.state.commit(version, scored, met=counts["drawn"], unmet=0, **self._model)
+        self.state.commit(version, scored, pivots=drawn, is_first=True, **self._model)
 
     def _fold(self, delivery: Delivery, batch: DataFrame) -> None:
-        """The state notes how many pivots its cells have ``met``, and how many entered since."""
-        state, notes, known = self.state, self.state.notes(), self.state.unmerged_rows()
-        stored, old_rows, step = state.rows(), state.moments().count, len(state.versions())
+        state, known, metric = self.state, self.state.unmerged_rows(), self.settings.metric
+        batches = [notes for notes in state.notes() if "pivots" in notes]
+        drawn = [notes["pivots"] for notes in batches if notes["pivots"]]
+        pivots = self._pivots(drawn) if drawn else draw_pivots(known, self.settings)
+        # Pivots count from the batch after their own, except in the first.
+        unmet = None if batches[-1].get("is_first") else batches[-1]["pivots"]
+        stored = state.rows().withColumn("cell_before", F.col("pivot_id"))
 
         def place_new() -> tuple[DataFrame, dict]:
-            seen = likely_matches(known.select("id"), delivery.rows.select("id"), delivery.size)
-            pivots = self._pivots(known, notes["met"] + notes["unmet"])
-            return self._enter(assign_cells(unseen(batch, seen), pivots, self.settings.metric))
+            placed = assign_cells(unseen(batch, delivery.namesakes(known)), pivots, metric)
+            return materialize_measured(placed, "batch", drawn=F.count_if(self._is_drawn))
 
         def place_old() -> DataFrame:
-            old, metric = stored.withColumn("cell_before", F.col("pivot_id")), self.settings.metric
-            if not notes["met"]:
+            if drawn in ([], [unmet]):
                 # The one cell so far is that of a stand-in, which may have lost its place.
-                return assign_cells(old, self._pivots(known, notes["unmet"]), metric)
-            if not notes["unmet"]:
-                return old
-            newest = known.where(F.col("entered") == notes["unmet_step"])
-            return offer_pivots(old, self._pivots(newest, notes["unmet"]), metric)
+                return assign_cells(stored, pivots, metric)
+            return offer_pivots(stored, self._pivots([unmet]), metric) if unmet else stored
 
         (arrivals, counts), old = side_by_side(self.spark, [place_new, place_old])
         if not counts["rows"]:
             state.commit(delivery.batch_no, None)
             return
-        has_moved = F.col("pivot_id") != F.col("cell_before")
-        nearby = likely_matches(old, arrivals.select("pivot_id"), counts["rows"], also=has_moved)
-        met = meet_cellmates(nearby, arrivals, self.settings, old_rows + counts["rows"], self.width)
-        state.commit(
-            delivery.batch_no,
-            met.where(has_new_list() | has_moved),
-            met=notes["met"] + notes["unmet"],
-            unmet=counts["drawn"],
-            unmet_step=step,
-        )
-
-    def _enter(self, points: DataFrame) -> tuple[DataFrame, dict]:
-        """Points stored with the step they enter in, and how many ``rows`` and ``drawn`` pivots."""
-        entering = points.withColumn("entered", F.lit(len(self.state.versions())))
-        return materialize_measured(entering, "batch", drawn=F.count_if(self._is_drawn()))
-
-    def _pivots(self, points: DataFrame, drawn: int) -> DataFrame:
-        if not drawn:
-            return draw_pivots(points, self.settings)
-        return points.where(self._is_drawn()).select(F.col("id").alias("pivot_id"), "features")
-
-    def _is_drawn(self) -> Column:
-        return draw("pivot", self.settings.seed) < self.settings.pivot_fraction
+
+        def find_changes() -> DataFrame:
+            has_moved = F.col("pivot_id") != F.col("cell_before")
+            nearby = likely_matches(old, arrivals.select("pivot_id"), counts["rows"], has_moved)
+            met = meet_cellmates(nearby, arrivals, self.settings, rows, self.width)
+            return met.where(has_new_list() | has_moved)
+
+        rows = state.moments().count + counts["rows"]
+        store_pivots = partial(self._store_pivots, arrivals, counts["drawn"])
+        changes, newly_drawn = side_by_side(self.spark, [find_changes, store_pivots])
+        state.commit(delivery.batch_no, changes, pivots=newly_drawn)
+
+    def _store_pivots(self, points: DataFrame, count: int) -> str | None:
+        """Keep a batch's pivots under a new name, so that finding them takes no scan."""
+        if not count:
+            return None
+        pivots = points.where(self._is_drawn).select(F.col("id").alias("pivot_id"), "features")
+        name = uuid4().hex
+        pivots.write.parquet(f"{self.root}/pivots/{name}")
+        return name
+
+    def _pivots(self, names: Sequence[str]) -> DataFrame:
+        paths = [f"{self.root}/pivots/{name}" for name in names]
+        return read_parts(self.spark, paths, self._pivot_schema)
 
     def _entries(self, log: Log, step: int | None, batch_no: int) -> DataFrame:
         entries = log(self.state.result(self.settings, step))

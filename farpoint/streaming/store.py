@@ -24,7 +24,7 @@ from farpoint.sources.commit_log import CommitLog
 from farpoint.sources.tables import read_parts, write_measured
 
 _LINEAGE = "step int, replaces int, ia_before double"
-_BEFORE_ANY_COMMIT = {"step": -1, "layers": [], "moments": Moments().as_text(), "notes": {}}
+_BEFORE_ANY_COMMIT = {"step": -1, "layers": [], "moments": Moments().as_text()}
 
 
 class ScoreStore:
@@ -66,9 +66,9 @@ class ScoreStore:
         """Whether this version or a later one is committed."""
         return any(record["version"] >= version for record in self._log.records()[-1:])
 
-    def notes(self) -> dict:
-        """The newest value of everything that was noted with a commit."""
-        return self._record()["notes"]
+    def notes(self) -> list[dict]:
+        """What was noted with each step."""
+        return [*{record["step"]: record["notes"] for record in self._log.records()}.values()]
 
     def moments(self, step: int | None = None) -> Moments:
         """The moments of all scores, without reading any."""
@@ -113,7 +113,7 @@ class ScoreStore:
         last = self._record()
         step = last["step"] + 1
         record = {name: last[name] for name in ("layers", "moments")}
-        record |= {"version": version, "step": step, "delta": None, "notes": last["notes"] | notes}
+        record |= {"version": version, "step": step, "delta": None, "notes": notes}
         if not step:
             record["schema"] = self.schema.jsonValue()
         if changes is not None:
