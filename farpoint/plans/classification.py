@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.draws import DEFAULT_SEED, draw
-from farpoint.functions.scores import classification
+from farpoint.functions.scores import classification, sigma_threshold
 from farpoint.operators.evaluation import COUNTS, confusion_matrix
-from farpoint.operators.scoring import classify, score_stats
+from farpoint.operators.scoring import classify, classify_at, score_stats
 from farpoint.settings import Settings
-from farpoint.sources.scratch import materialize
+from farpoint.sources.scratch import materialize, materialize_measured
 
 
 def store_and_classify(scored: DataFrame, settings: Settings, by: Sequence[str] = ()) -> DataFrame:
     """Run the search behind ``scored`` once, then add ``threshold`` and ``classification``."""
-    return classify(materialize(scored, "scores"), settings.sigmas, by, settings.anomaly_label)
+    if by:
+        return classify(materialize(scored, "scores"), settings.sigmas, by, settings.anomaly_label)
+    threshold = sigma_threshold(F.col("ia"), settings.sigmas)
+    stored, measures = materialize_measured(scored, "scores", threshold=threshold)
+    return classify_at(stored, measures["threshold"], settings.anomaly_label)
 
 
 def sweep_sigmas(scored: DataFrame, choices: Sequence[float], by: Sequence[str] = ()) -> DataFrame:

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.operators.membership import key_bytes, likely_matches
-from farpoint.operators.neighbors import Search, prepared_lookup
 from farpoint.operators.scoring import upsert
-from farpoint.plans.expiry import just_beyond, rescore_affected
+from farpoint.plans.expiry import rescore_near
 from farpoint.plans.pivot import draw_pivots
 from farpoint.settings import PivotSettings
 from farpoint.sources.scratch import materialize_measured
@@ -30,18 +29,14 @@ def correct_points(
     """
     offered = corrections.select("id", F.col("features").alias("correction"))
     offered, counts = materialize_measured(offered, "corrections")
-    before = history.withColumnsRenamed({"ia": "ia_before", "distances": "stored"})
-    paired = likely_matches(before, offered.select("id"), counts["rows"]).join(offered, "id")
+    paired = likely_matches(history, offered.select("id"), counts["rows"]).join(offered, "id")
     changed = paired.where(F.col("features") != F.col("correction"))
     changed, sizes = materialize_measured(changed, "changed", ids=F.sum(key_bytes("id")))
     replaced = changed.withColumns({"features": F.col("correction"), "corrected": F.lit(True)})
-    points = before.withColumn("corrected", F.lit(False))
+    points = history.withColumn("corrected", F.lit(False))
     points = upsert(points, replaced.drop("correction"), sizes["ids"] or 0)
 
     moved = changed.select(F.explode(F.array("features", "correction")).alias("features"))
-    moved = moved.distinct().withColumn("id", F.xxhash64("features"))
-    reach = F.coalesce(F.get("stored", settings.k - 1), F.lit(math.inf))
-    nearest = prepared_lookup(moved, Search(1, settings.metric), within=just_beyond(reach))(points)
-    affected = F.col("corrected") | F.coalesce(F.get("distances", 0) <= reach, F.lit(False))
+    reach = F.coalesce(F.get("distances", settings.k - 1), F.lit(math.inf))
     pivots = draw_pivots(history, settings) if pivots is None else pivots
-    return rescore_affected(nearest.withColumn("affected", affected), pivots, settings)
+    return rescore_near(points, moved, reach, pivots, settings)

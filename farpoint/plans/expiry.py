@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.operators.cells import assign_cells, in_cells_of
-from farpoint.operators.neighbors import Search, knn_across, knn_self_join
+from farpoint.operators.membership import key_bytes, likely_matches, without_keys
+from farpoint.operators.neighbors import Search, knn_self_join, prepared_lookup
 from farpoint.operators.scoring import score
 from farpoint.plans.pivot import draw_pivots
 from farpoint.settings import PivotSettings
-from farpoint.sources.scratch import materialize
+from farpoint.sources.scratch import materialize, materialize_measured
 
 
 def remove_points(
@@ -23,32 +24,34 @@ def remove_points(
 ) -> DataFrame:
     """The stored ``history`` without the ids of ``leaving``, with ``ia`` and its ``ia_before``.
 
-    A point relied on a leaving one if that is as near as its last stored distance. This is checked
-    across all cells, as the stored list may date from other pivots. Such a point is scored again
-    among its remaining cellmates. Cells are those from before, even if their pivot leaves.
+    A point relied on a leaving one if that is as near as its last stored distance. Such a point is
+    scored again among its remaining cellmates. Cells are those from before, even if their pivot
+    leaves.
     """
-    marks = leaving.select("id").distinct().withColumn("leaves", F.lit(True))
-    marked = history.withColumnsRenamed({"ia": "ia_before", "distances": "stored"})
-    marked = materialize(marked.join(marks, "id", "left").fillna(False, ["leaves"]), "marked")
-
-    last = F.when(~F.col("leaves"), F.array_max("stored"))
-    within = F.coalesce(just_beyond(last), F.lit(0.0))
-    nearest = knn_across(marked, "leaves", Search(1, settings.metric), within=within)
-    relied = F.coalesce(F.get("distances", 0) <= last, F.lit(False))
-    staying = nearest.where(~F.col("leaves")).withColumn("affected", relied).drop("leaves")
-
+    ids = leaving.select("id").distinct()
+    ids, sizes = materialize_measured(ids, "leaving", bytes=F.sum(key_bytes("id")))
+    gone = likely_matches(history, ids, sizes["rows"]).join(ids, "id", "left_semi")
+    staying = without_keys(history, ids, sizes["bytes"] or 0)
     pivots = draw_pivots(history, settings) if pivots is None else pivots
-    return rescore_affected(materialize(staying, "staying"), pivots, settings)
-
+    return rescore_near(staying, gone, F.array_max("distances"), pivots, settings)
 
-def just_beyond(distance: Column) -> Column:
-    """A bound for a search that must also find what lies at exactly this distance."""
-    return distance * (1 + sys.float_info.epsilon) + sys.float_info.min
 
+def rescore_near(
+    points: DataFrame, vectors: DataFrame, reach: Column, pivots: DataFrame, settings: PivotSettings
+) -> DataFrame:
+    """Score those points anew in their cell that have one of the ``vectors`` within ``reach``.
 
-def rescore_affected(points: DataFrame, pivots: DataFrame, settings: PivotSettings) -> DataFrame:
-    """Score the ``affected`` points among their cellmates; others keep their ``stored`` list."""
-    members = assign_cells(points.drop("distances"), pivots, settings.metric)
+    That is checked across all cells, as a stored list may date from other pivots. Every point
+    keeps its former score as ``ia_before``.
+    """
+    stored = points.withColumn("reach", reach).withColumnRenamed("distances", "stored")
+    just_beyond = F.col("reach") * (1 + sys.float_info.epsilon) + sys.float_info.min
+    targets = vectors.select("features").distinct().withColumn("id", F.xxhash64("features"))
+    found = prepared_lookup(targets, Search(1, settings.metric), within=just_beyond)(stored)
+    is_near = F.coalesce(F.get("distances", 0) <= F.col("reach"), F.lit(False))
+    marked = found.withColumn("affected", is_near).drop("distances", "reach")
+
+    members = assign_cells(marked, pivots, settings.metric).withColumnRenamed("ia", "ia_before")
     members = materialize(members.drop("pivot_distance"), "members")
     nearby = in_cells_of(members, members.where("affected"))
     repaired = knn_self_join(nearby, settings.search, ["pivot_id"], only=F.col("affected"))
