@@ -46,5 +46,17 @@ class Banding:
         return by_band @ (1 << np.arange(self.bits))
 
 
+def pack_keys(keys: np.ndarray, bits: int) -> np.ndarray:
+    """Each row of keys as one signature in 32-bit words, with no bit to spare between the keys."""
+    signs = (keys[..., None] >> np.arange(bits) & 1).reshape(len(keys), -1)
+    return np.packbits(np.pad(signs, [(0, 0), (0, 32 - signs.shape[1] % 32)]), 1).view(np.int32)
+
+
+def first_keys(signatures: np.ndarray, bands: int, bits: int) -> np.ndarray:
+    """The keys of the first ``bands`` in each row of ``pack_keys``."""
+    signs = np.unpackbits(signatures.view(np.uint8), axis=1)[:, : bands * bits]
+    return signs.reshape(len(signs), bands, bits) @ (1 << np.arange(bits))
+
+
 def _agreement(cosines: np.ndarray | float) -> np.ndarray:
     return 1 - np.arccos(np.maximum(cosines, -1)) / math.pi

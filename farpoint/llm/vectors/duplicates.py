@@ -16,7 +16,7 @@ from farpoint.llm.batches import Ragged, bounded_slices, rows_as_lists
 from farpoint.llm.joins import filter_by_keys
 from farpoint.llm.learning import bounded_sample
 from farpoint.llm.tiles import deal_into_tiles, map_tiles
-from farpoint.llm.vectors.bands import Banding
+from farpoint.llm.vectors.bands import Banding, first_keys, pack_keys
 from farpoint.llm.vectors.codes import (
     Codes,
     encode,
@@ -31,10 +31,13 @@ from farpoint.sources.scratch import materialize
 _CODED_VALUES = 2**18
 _CODED = (
     "vec_id long, digest struct<high: long, low: long>, width long, keys array<long>, "
-    "signs array<long>, factor float, levels array<long>, step float"
+    "bits long, signature array<int>, signs array<long>, factor float, levels array<long>, "
+    "step float"
 )
 _HALVES = ("high", "low")
 _PLACE = ("group", "first_block", "second_block", "block", "band", "id")
+# What travels to every bucket of a vector.
+_CODE = ("bits", "signature", *Codes._fields)
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,8 @@ class CosineSettings:
         min_cosine: least cosine of two linked vectors.
         miss_rate: chance that a pair just at the threshold shares no bucket. It falls quickly for
             more similar pairs.
-        bucket_rows: unrelated vectors that a vector should meet in one of its buckets.
+        bucket_rows: unrelated vectors that a vector should meet in one of its buckets. With no more
+            vectors than this, all share one bucket and no pair is missed.
         sample_rows: most vectors in the sample from which the length of the keys is chosen.
         code_deviations: standard errors by which an estimate may fall short of the threshold and
             still have its pair recomputed.
@@ -79,7 +83,8 @@ def find_similar_vectors(
     (the smallest id of the group) and ``kept`` (the row has that id). A vector that is null, empty
     or zero, or has a null or non-finite entry, links with nothing; nor do vectors of unequal
     lengths. A row with a null id links with nothing and is kept with a null component. A repeated
-    row links with its twin; sharing only an id is no link. Other columns are ignored.
+    row links with its twin; sharing only an id is no link. An empty table gives no rows, and other
+    columns are ignored, whatever their names.
     """
     vec_id = F.col("vec_id").cast("long")
     rows = embeddings.select(vec_id, "embedding", _digest(F.col("embedding")).alias("digest"))
@@ -88,14 +93,14 @@ def find_similar_vectors(
 
     bucket = F.xxhash64("width", "band", "key").alias("group")
     members = coded.select("*", F.posexplode("keys").alias("band", "key")).select(
-        bucket, "id", F.lit(1).alias("weight"), "band", _earlier_keys(), *Codes._fields
+        bucket, "id", F.lit(1).alias("weight"), "band", *_CODE
     )
     tiled = deal_into_tiles(members, settings.block_rows).drop("weight")
     suspects = materialize(map_tiles(tiled, partial(_screen_tile, settings), _PLACE), "suspects")
 
     vectors = _full_vectors(suspects, coded, rows)
     full = suspects.join(vectors, "id")
-    full = full.select(*_PLACE, _earlier_keys(), *Codes._fields, "copies", "embedding")
+    full = full.select(*_PLACE, *_CODE, "copies", "embedding")
     found = map_tiles(full, partial(_confirm_tile, settings), ("id", "root", "links"))
     groups = _groups(materialize(found, "found"), coded)
 
@@ -124,7 +129,7 @@ def _digest(vector: Column) -> Column:
 
 def _merge_copies(coded: DataFrame) -> DataFrame:
     """A row for each distinct vector: its smallest ``vec_id``, its ``copies`` and a new ``id``."""
-    code = F.any_value(F.struct("width", "keys", *Codes._fields)).alias("code")
+    code = F.any_value(F.struct("width", "keys", *_CODE)).alias("code")
     return (
         coded.groupBy("digest")
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), code)
@@ -154,10 +159,6 @@ def _groups(found: DataFrame, coded: DataFrame) -> DataFrame:
     return named.select("digest", "n_links", "component_id")
 
 
-def _earlier_keys() -> Column:
-    return F.slice("keys", 1, F.col("band").cast("int")).alias("earlier_keys")
-
-
 def _bandings(vectors: DataFrame, settings: CosineSettings) -> dict[int, Banding]:
     """The banding for each length that more than one bucket's worth of vectors have."""
     width = F.size("embedding")
@@ -172,13 +173,15 @@ def _bandings(vectors: DataFrame, settings: CosineSettings) -> dict[int, Banding
 
 
 def _coded(vectors: DataFrame, settings: CosineSettings) -> DataFrame:
-    """Each row's ``vec_id``, ``digest``, ``width``, bucket ``keys`` and fields of ``Codes``."""
+    """Each row's ``vec_id``, ``digest``, ``width``, bucket ``keys`` and ``_CODE``."""
     bandings = _bandings(vectors, settings)
 
     def code(batch: pa.RecordBatch, width: int) -> pa.RecordBatch:
         units = unit_vectors(_numbers(batch["embedding"]))
-        keys = bandings.get(width, Banding()).keys(units, settings.seed)
-        fields = {"keys": keys} | encode(units, settings.seed)._asdict()
+        banding = bandings.get(width, Banding())
+        keys, bits = banding.keys(units, settings.seed), np.full(len(batch), banding.bits)
+        fields = {"keys": keys, "bits": bits, "signature": pack_keys(keys, banding.bits)}
+        fields |= encode(units, settings.seed)._asdict()
         columns = {name: _column(values) for name, values in fields.items()}
         names = {"vec_id": batch["vec_id"], "digest": batch["digest"]}
         return pa.record_batch(names | {"width": [width] * len(batch)} | columns)
@@ -212,8 +215,10 @@ def _possible_pairs(
 
     firsts, seconds = (np.flatnonzero(is_possible.any(axis=axis)) for axis in (1, 0))
     is_possible, seconds = is_possible[np.ix_(firsts, seconds)], seconds + last_block
-    for keys in _numbers(tile["earlier_keys"]).T:
-        is_possible &= keys[firsts, None] != keys[seconds]
+    signatures, (band, bits) = _numbers(tile["signature"]), (tile[n][0] for n in ("band", "bits"))
+    earlier = (first_keys(signatures[rows], int(band), int(bits)).T for rows in (firsts, seconds))
+    for own, other in zip(*earlier):
+        is_possible &= own[:, None] != other
     return firsts, seconds, is_possible
 
 
