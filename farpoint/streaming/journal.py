@@ -110,7 +110,9 @@ class Journal:
         ]
         with scratch_scope(self.spark):
             if earlier or any(piece.numbered < piece.size for piece in pieces):
-                rows = materialize(rows.subtract(self._read(earlier).to(rows.schema)), "fresh")
+                numbers, count = rows.select(self.sequence), sum(piece.size for piece in pieces)
+                seen = likely_matches(self._read(earlier), numbers, count)
+                rows = materialize(rows.subtract(seen.to(rows.schema)), "fresh")
                 pieces, _ = self._survey(rows)
             if pieces:
                 delivery = F.coalesce(F.col("batch_no").cast("string"), F.lit("None"))
