@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from functools import cache
 from typing import NamedTuple
 
 STATES = START, SYSTEM, USER, ASSISTANT = range(4)
@@ -25,6 +26,8 @@ _MISSING = (0, 2, 1, 0)
 
 # The initial of a turn's role, and its fault if it has one.
 Turn = tuple[str, str | None]
+# For each state, what finishing from it costs more than from the best one.
+Costs = tuple[float, ...]
 
 
 class EditCosts(NamedTuple):
@@ -56,69 +59,82 @@ class Repair(NamedTuple):
         return "".join(step.edit for step in self.steps)
 
 
-def cheapest_repair(
-    turns: Sequence[Turn], prices: EditCosts, state: int = START, end: int | None = None
-) -> Repair:
-    """The cheapest way through ``turns`` from ``state``; of equals, that with the least audit.
+class Editor:
+    """Finds cheapest repairs at fixed prices.
 
-    With ``end`` the conversation goes on, and the last turn must leave it in that state.
+    Only the differences within a cost vector matter, and those take few values. So each step from
+    a vector through a turn is worked out once and then looked up.
     """
-    stride = math.isqrt(len(turns)) + 1
-    starts = range(0, len(turns), stride)
-    if end is None:
-        checkpoints = [[missing * prices.insert for missing in _MISSING]]
-    else:
-        checkpoints = [[0 if last == end else math.inf for last in STATES]]
-    for start in reversed(starts):
-        checkpoints.append(_costs_to_go(turns[start : start + stride], checkpoints[-1], prices)[0])
-
-    repair = Repair(checkpoints.pop()[state], [])
-    if repair.cost == math.inf:
+
+    def __init__(self, prices: EditCosts = EditCosts()) -> None:
+        if min(prices.rerole, prices.delete, prices.insert) <= 0 or prices.truncated < 0:
+            raise ValueError(f"edits must have positive prices: {prices}")
+        self.prices = prices
+        self._back, self._forth = cache(self._step_back), cache(self._tight_edits)
+
+    def repair(self, turns: Sequence[Turn], state: int = START, end: int | None = None) -> Repair:
+        """The cheapest way through ``turns`` from ``state``; of equals, that with the least audit.
+
+        With ``end`` the conversation goes on, and the last turn must leave it in that state.
+        """
+        if end is None:
+            costs = tuple(missing * self.prices.insert for missing in _MISSING)
+        else:
+            costs = tuple(0 if last == end else math.inf for last in STATES)
+        stride, checkpoints, least = math.isqrt(len(turns)) + 1, [costs], 0
+        for position in reversed(range(len(turns))):
+            costs, rise = self._back(turns[position], costs)
+            least += rise
+            if position % stride == 0:
+                checkpoints.append(costs)
+        repair = Repair(least + checkpoints.pop()[state], [])
+        if repair.cost == math.inf:
+            return repair
+
+        for start in range(0, len(turns), stride):
+            block, ahead = turns[start : start + stride], [checkpoints.pop()]
+            for turn in block[:0:-1]:
+                ahead.append(self._back(turn, ahead[-1])[0])
+            for position, turn in enumerate(block, start):
+                chosen, state = self._forth(turn, state, ahead.pop())
+                for edit, role in chosen:
+                    repair.steps.append(Step(edit, None if edit == INSERT else position, role))
+        while end is None and _MISSING[state]:
+            state = _DUE[state]
+            repair.steps.append(Step(INSERT, None, _NAMES[state]))
         return repair
-    for start in starts:
-        block = turns[start : start + stride]
-        costs, at = _costs_to_go(block, checkpoints.pop(), prices), 0
-        while at < len(block):
-            moves = [(INSERT, prices.insert, _DUE[state]), *_moves(block[at], state, prices)]
-            edit, state = min(
-                (edit, after)
-                for edit, price, after in moves
-                if price + costs[at + (edit != INSERT)][after] == costs[at][state]
-            )
-            role = _NAMES[state] if edit in (INSERT, REROLE) else None
-            repair.steps.append(Step(edit, None if edit == INSERT else start + at, role))
-            at += edit != INSERT
-    while end is None and _MISSING[state]:
-        state = _DUE[state]
-        repair.steps.append(Step(INSERT, None, _NAMES[state]))
-    return repair
-
-
-def _moves(turn: Turn, state: int, prices: EditCosts) -> Iterator[tuple[str, int, int]]:
-    """The edits that use up a turn, each with its price and the state after it."""
-    initial, fault = turn
-    yield DELETE, prices.delete, state
-    if fault in (BLANK, DUPLICATE):
-        return
-    extra, due = prices.truncated if fault == TRUNCATED else 0, _DUE[state]
-    if initial == _NAMES[due][0]:
-        yield KEEP, extra, due
-    else:
-        yield REROLE, extra + prices.rerole, due
-    if initial == "s" and state == START:
-        yield KEEP, extra, SYSTEM
-
-
-def _costs_to_go(block: Sequence[Turn], last: list[float], prices: EditCosts) -> list[list[float]]:
-    """The cost from each state before each turn of a block, followed by those after its last."""
-    vectors = [last]
-    for turn in reversed(block):
+
+    def _step_back(self, turn: Turn, ahead: Costs) -> tuple[Costs, float]:
+        """The vector before a turn, and by how much its least cost exceeds the one ``ahead``."""
         costs = [
-            min(price + vectors[-1][after] for _, price, after in _moves(turn, state, prices))
+            min(price + ahead[after] for _, price, after in self._moves(turn, state))
             for state in STATES
         ]
         # A third insertion in a row would only lead back to the state after the first.
         for _ in range(2):
-            costs = [min(cost, prices.insert + costs[due]) for cost, due in zip(costs, _DUE)]
-        vectors.append(costs)
-    return vectors[::-1]
+            costs = [min(cost, self.prices.insert + costs[due]) for cost, due in zip(costs, _DUE)]
+        return tuple(cost - min(costs) for cost in costs), min(costs)
+
+    def _tight_edits(self, turn: Turn, state: int, ahead: Costs) -> tuple[list[tuple], int]:
+        """Any insertions and the edit that uses up a turn, with their roles; and the next state."""
+        (here, rise), chosen, edit = self._back(turn, ahead), [], INSERT
+        while edit == INSERT:
+            totals = [(self.prices.insert + rise + here[_DUE[state]], INSERT, _DUE[state])]
+            totals += [(cost + ahead[to], name, to) for name, cost, to in self._moves(turn, state)]
+            _, edit, state = min(totals)
+            chosen.append((edit, _NAMES[state] if edit in (INSERT, REROLE) else None))
+        return chosen, state
+
+    def _moves(self, turn: Turn, state: int) -> Iterator[tuple[str, int, int]]:
+        """The edits that use up a turn, each with its price and the state after it."""
+        (initial, fault), prices = turn, self.prices
+        yield DELETE, prices.delete, state
+        if fault in (BLANK, DUPLICATE):
+            return
+        extra, due = prices.truncated if fault == TRUNCATED else 0, _DUE[state]
+        if initial == _NAMES[due][0]:
+            yield KEEP, extra, due
+        else:
+            yield REROLE, extra + prices.rerole, due
+        if initial == "s" and state == START:
+            yield KEEP, extra, SYSTEM

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from farpoint.llm.batches import whole_text
 from farpoint.llm.conversations import edits
-from farpoint.llm.conversations.edits import FAULTS, STATES, EditCosts, Turn, cheapest_repair
+from farpoint.llm.conversations.edits import FAULTS, STATES, EditCosts, Editor, Turn
 from farpoint.llm.prefix_sums import with_prefix_sums
 from farpoint.operators.salting import with_group_summary
 from farpoint.operators.skew import KEY, group_key, lookup_join
@@ -150,28 +150,24 @@ def _cut_segments(rows: DataFrame, segment_bytes: int) -> DataFrame:
 
 
 def _with_borders(segments: DataFrame, prices: EditCosts) -> DataFrame:
-    def crossings(turns: tuple[Turn, ...], is_last: bool) -> dict:
-        """By first and last state, the least cost and the alphabetical rank of its audit."""
-        ends = [None if is_last else end for end in STATES]
-        found = [cheapest_repair(turns, prices, state, end) for state in STATES for end in ends]
-        audits = [repair.audit for repair in found]
-        ranks = [sum(other < audit for other in audits) for audit in audits]
-        return {"costs": [float(repair.cost) for repair in found], "ranks": ranks}
-
-    last = F.element_at("turns", -1)
-    summaries = segments.select(
-        KEY,
-        "segment",
-        last.shape.initial.alias("initial"),
-        last.turn.alias("turn"),
-        _by_shape(crossings, "costs array<double>, ranks array<int>", "is_last").alias("crossing"),
-    ).select(KEY, "segment", "initial", "turn", "crossing.*")
+    crossing = _by_shape(_crossings, prices, "costs array<double>, ranks array<int>", "is_last")
+    summaries = segments.withColumns({"last": F.element_at("turns", -1), "crossing": crossing})
+    summaries = summaries.select(KEY, "segment", "last.shape.initial", "last.turn", "crossing.*")
     schema = StructType([*summaries.select(KEY, "segment").schema, *from_arrow_schema(_BORDERS)])
     borders = summaries.groupBy(KEY).applyInArrow(_link_segments, schema.toNullable())
     linked = segments.join(borders, [KEY, "segment"]).drop(KEY, "is_last")
     return linked.withColumn("split", F.lit(True))
 
 
+def _crossings(editor: Editor, turns: tuple[Turn, ...], is_last: bool) -> dict:
+    """By a segment's first and last state, the least cost and its audit's alphabetical rank."""
+    ends = [None if is_last else end for end in STATES]
+    found = [editor.repair(turns, state, end) for state in STATES for end in ends]
+    audits = [repair.audit for repair in found]
+    ranks = [sum(other < audit for other in audits) for audit in audits]
+    return {"costs": [float(repair.cost) for repair in found], "ranks": ranks}
+
+
 def _link_segments(summaries: pa.Table) -> pa.Table:
     """The backward pass and the forward walk once more, with whole segments for turns."""
     summaries = summaries.sort_by("segment")
@@ -191,14 +187,14 @@ def _link_segments(summaries: pa.Table) -> pa.Table:
     return borders.add_column(0, KEY, summaries[KEY]).add_column(1, "segment", summaries["segment"])
 
 
-def _by_shape(function: Callable[..., dict], ddl: str, *others: str) -> Column:
-    """``function`` of a segment's initials and faults, which few differ in; no text is sent."""
+def _by_shape(function: Callable[..., dict], prices: EditCosts, ddl: str, *others: str) -> Column:
+    """``function`` of an editor and a segment's initials and faults; no text goes to Python."""
     result = StructType.fromDDL(ddl)
     arrow_type = to_arrow_type(result)
 
     @F.arrow_udf(result)
     def apply(segments: pa.Array) -> pa.Array:
-        once = cache(function)
+        once = cache(partial(function, Editor(prices)))
         found = [
             once(tuple((turn["initial"], turn["fault"]) for turn in shape), *rest)
             for shape, *rest in map(dict.values, segments.to_pylist())
@@ -208,12 +204,13 @@ def _by_shape(function: Callable[..., dict], ddl: str, *others: str) -> Column:
     return apply(F.struct("turns.shape", *others))
 
 
-def _repair(segments: DataFrame, prices: EditCosts) -> DataFrame:
-    def solve(turns: tuple[Turn, ...], state: int, end: int | None) -> dict:
-        repair = cheapest_repair(turns, prices, state, end)
-        staying = [step._asdict() for step in repair.steps if step.edit != edits.DELETE]
-        return {"cost": repair.cost, "audit": repair.audit, "steps": staying}
+def _solve(editor: Editor, turns: tuple[Turn, ...], state: int, end: int | None) -> dict:
+    repair = editor.repair(turns, state, end)
+    staying = [step._asdict() for step in repair.steps if step.edit != edits.DELETE]
+    return {"cost": repair.cost, "audit": repair.audit, "steps": staying}
+
 
+def _repair(segments: DataFrame, prices: EditCosts) -> DataFrame:
     def mended(step: Column) -> Column:
         source = F.get("turns", step.position)
         return F.struct(
@@ -235,7 +232,7 @@ def _repair(segments: DataFrame, prices: EditCosts) -> DataFrame:
     illegal = F.size(F.filter("turns", is_illegal))
     counts = (F.coalesce(gaps, F.lit(0)), *map(having, FAULTS), illegal, F.col("repair.cost"))
     ddl = "cost long, audit string, steps array<struct<edit: string, position: int, role: string>>"
-    return segments.withColumn("repair", _by_shape(solve, ddl, "state", "end")).select(
+    return segments.withColumn("repair", _by_shape(_solve, prices, ddl, "state", "end")).select(
         "conv_id",
         "segment",
         "split",

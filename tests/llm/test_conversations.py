@@ -9,7 +9,7 @@ from itertools import count, pairwise, product
 import pytest
 
 from farpoint.llm.conversations import edits
-from farpoint.llm.conversations.edits import EditCosts, cheapest_repair
+from farpoint.llm.conversations.edits import EditCosts, Editor
 from farpoint.llm.conversations.repair import repair_conversations, repair_report, repaired_turns
 from tests.frames import frame, tuples
 from tests.llm.corpus import cluttered, keyed
@@ -112,24 +112,25 @@ def test_short_conversations_get_the_least_of_their_cheapest_audits(length):
     chats = list(product([*kinds, ("user", "", "blank")], repeat=length))
     for turns in random.Random(0).sample(chats, min(len(chats), 800)):
         cost = next(cost for cost in count() if list(every_repair(turns, cost)))
-        repair = cheapest_repair([(role[0], fault) for role, _, fault in turns], EditCosts())
+        repair = Editor().repair([(role[0], fault) for role, _, fault in turns])
         assert (repair.cost, repair.audit) == (cost, min(every_repair(turns, cost)))
         assert forward_repair(turns)[:2] == (cost, repair.audit)
 
 
 def test_cost_vectors_take_square_root_memory():
     turns = [("ua"[number % 7 % 2], None) for number in range(10_000)]
+    editor = Editor()
     tracemalloc.start()
-    repair = cheapest_repair(turns, EditCosts())
+    repair = editor.repair(turns)
     result, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
-    assert len(repair.audit) > len(turns) and peak - result < 15 * len(turns)
+    assert len(repair.audit) > len(turns) and peak - result < len(turns)
 
 
 def test_prices_change_the_repair():
     turns = [("u", None), ("u", None), ("a", None)]
-    assert cheapest_repair(turns, EditCosts()).audit == "KIKK"
-    assert cheapest_repair(turns, EditCosts(delete=2)).audit == "DKK"
+    assert Editor().repair(turns).audit == "KIKK"
+    assert Editor(EditCosts(delete=2)).repair(turns).audit == "DKK"
 
 
 @pytest.mark.parametrize("segment_bytes", [2**21, 2_000, 1])
