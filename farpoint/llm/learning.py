@@ -24,18 +24,25 @@ def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     """Probabilities in proportion to ``exp(scores)``."""
     weights = scores - scores.max(axis, keepdims=True)
     np.exp(weights, out=weights)
-    weights /= weights.sum(axis, keepdims=True)
+    weights *= 1 / weights.sum(axis, keepdims=True)
     return weights
 
 
 def sum_by_row(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     """A table of ``size`` rows, each the sum of the ``values`` that ``rows`` assigns to it."""
-    return np.stack([np.bincount(rows, column, size) for column in values.T], axis=1)
+    sums = np.zeros((size, *values.shape[1:]), values.dtype)
+    cells, terms = sums, np.ascontiguousarray(values)
+    if values.ndim == 2 and values.shape[1] % 2 == 0:
+        # One complex addition adds two neighbouring columns.
+        cells, terms = (table.view(np.result_type(table, np.complex64)) for table in (cells, terms))
+    places = np.arange(cells.size).reshape(cells.shape).take(rows, axis=0)
+    np.add.at(cells.reshape(-1), places.ravel(), terms.ravel())
+    return sums
 
 
 def outer_sum(inputs: np.ndarray, by_outputs: np.ndarray) -> np.ndarray:
     """The gradient by a matrix that maps ``inputs`` to outputs, over their first two axes."""
-    return np.tensordot(inputs, by_outputs, ([0, 1], [0, 1]))
+    return inputs.reshape(-1, inputs.shape[2]).T @ by_outputs.reshape(-1, by_outputs.shape[2])
 
 
 class Adam:

@@ -14,11 +14,13 @@ import numpy as np
 
 from farpoint.llm.batches import Ragged, ranges
 from farpoint.llm.learning import Weights, outer_sum, softmax, sum_by_row
-from farpoint.llm.scoring.sparse import RowGradient
+from farpoint.llm.scoring.sparse import RowGradient, RowUses
 from farpoint.llm.scoring.trees import class_trees
 
 _SMOOTHING = 0.1
-_SCORED_WINDOWS = 1_024
+_SCORED_WINDOWS = 256
+# Keeps the odds at a fork within the range of 32-bit numbers.
+_MAX_LOG_ODDS = 80
 
 
 @dataclass(frozen=True)
@@ -90,13 +92,12 @@ class AttentionModel:
         rows |= dict.fromkeys(("query", "key", "value"), width)
         weights = {name: draws.normal(0, 0.5 * width**-0.5, (n, width)) for name, n in rows.items()}
         weights |= {"output": np.zeros((width, len(class_shares))), "bias": np.log(class_shares)}
-        # The last column of a fork is its bias.
-        weights["fork"] = np.column_stack([np.zeros((len(log_odds), width)), log_odds])
+        weights |= {"fork": np.zeros((len(log_odds), width)), "fork_bias": log_odds}
         return cls(
             shape,
             np.append(symbols, 0),
             np.append(classes, 0),
-            Ragged.of_lengths(paths.values, np.append(paths.lengths, 0)),
+            Ragged.of_lengths(paths.values.astype(np.intp), np.append(paths.lengths, 0)),
             {name: value.astype(np.float32) for name, value in weights.items()},
         )
 
@@ -148,59 +149,66 @@ class _Pass:
         self.model, self.weights = model, weights
         self.targets = windows[:, -stride:].ravel()
         self.symbols = model.symbols.take(windows[:, :-1])
-        self.inputs = weights["embedding"].take(self.symbols, axis=0) + weights["position"]
+        self.inputs = weights["embedding"].take(self.symbols, axis=0)
+        self.inputs += weights["position"]
         self.asking = np.ascontiguousarray(self.inputs[:, -stride:])
-        self.queries = _project(self.asking, weights["query"] @ weights["key"].T)
-
-        affinities = np.empty((context, len(windows), stride), self.inputs.dtype)
-        np.matmul(self.inputs, self.queries.swapaxes(1, 2), out=affinities.swapaxes(0, 1))
+        affinities = self._meetings(weights["key"] @ weights["query"].T, self.asking)
         for ahead in range(1, stride):
             affinities[context - stride + ahead, :, :ahead] = -np.inf
-        self.attention = softmax(affinities, axis=0).swapaxes(0, 1)
-        self.attended = self.attention.swapaxes(1, 2) @ self.inputs
-        states = self.asking + _project(self.attended, weights["value"])
+        self.attention = softmax(affinities, axis=0)
+        self.attended = self.attention.transpose(1, 2, 0) @ self.inputs
+        states = _project(self.attended, weights["value"])
+        states += self.asking
         self.states = states.reshape(len(self.targets), -1)
-        self.chances = softmax(weights["output"].T @ self.states.T + weights["bias"][:, None], 0)
-        self.answers = model.classes.take(self.targets), np.arange(len(self.targets))
+        scores = weights["output"].T @ self.states.T
+        scores += weights["bias"][:, None]
+        self.chances = softmax(scores, axis=0)
+        tokens = np.arange(len(self.targets))
+        self.answers = model.classes.take(self.targets) * len(tokens) + tokens
 
         paths = model.paths.take(self.targets)
         self.forks, self.choosers = paths.values >> 1, paths.owners
-        self.signs = (2 * (paths.values & 1) - 1).astype(self.states.dtype)
+        self.signs = (1 - 2 * (paths.values & 1)).astype(self.states.dtype)
         self.fork_weights = weights["fork"].take(self.forks, axis=0)
-        with_ones = np.column_stack([self.states, np.ones(len(self.states), self.states.dtype)])
-        self.fork_states = with_ones.take(self.choosers, axis=0)
-        margins = self.signs * np.einsum("ij,ij->i", self.fork_states, self.fork_weights)
-        self.fork_logs = np.minimum(margins, 0) - np.log1p(np.exp(-np.abs(margins)))
+        self.fork_states = self.states.take(self.choosers, axis=0)
+        log_odds = (self.fork_states * self.fork_weights) @ np.ones_like(self.states[0])
+        log_odds += weights["fork_bias"].take(self.forks)
+        self.odds_against = np.exp(np.minimum(self.signs * log_odds, _MAX_LOG_ODDS))
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of the tokens that each window scores."""
-        chances = np.maximum(self.chances[self.answers], np.finfo(np.float32).tiny)
-        logs = np.log(chances) + np.bincount(self.choosers, self.fork_logs, len(chances))
+        logs = np.log(np.maximum(self.chances.take(self.answers), np.finfo(np.float32).tiny))
+        logs = logs - np.bincount(self.choosers, np.log(1 + self.odds_against), len(logs))
         logs[self.targets == self.model.filler] = 0
         return logs.reshape(len(self.inputs), -1).sum(axis=1)
 
     def gradients(self) -> dict[str, RowGradient]:
-        """Back-propagate the negative sum of ``log_probabilities``."""
-        weights, attention = self.weights, self.attention
-        by_scores = self.chances.copy()
-        by_scores[self.answers] -= 1
-        by_scores *= self.targets != self.model.filler
-        by_odds = (self.signs * np.expm1(self.fork_logs))[:, None]
-        by_states = by_scores.T @ weights["output"].T
-        by_choices = (by_odds * self.fork_weights)[:, :-1]
-        by_states += sum_by_row(self.choosers, by_choices, len(by_states))
+        """Back-propagate the negative sum of ``log_probabilities``. This uses the pass up."""
+        weights, attention, by_scores = self.weights, self.attention, self.chances
+        by_scores.reshape(-1)[self.answers] -= 1
+        by_scores[:, np.flatnonzero(self.targets == self.model.filler)] = 0
+        by_odds = self.signs * self.odds_against / (1 + self.odds_against)
+        spread_out = by_odds.repeat(self.states.shape[1]).reshape(self.fork_states.shape)
+        self.fork_weights *= spread_out
+        self.fork_states *= spread_out
+        by_states = sum_by_row(self.choosers, self.fork_weights, len(self.states))
+        by_states += by_scores.T @ weights["output"].T
         by_states = by_states.reshape(self.asking.shape)
 
-        by_attended = _project(by_states, weights["value"].T)
-        by_affinities = attention * (self.inputs @ by_attended.swapaxes(1, 2))
-        by_affinities -= attention * by_affinities.sum(axis=1, keepdims=True)
-        by_queries = by_affinities.swapaxes(1, 2) @ self.inputs
-        by_inputs = by_affinities @ self.queries + attention @ by_attended
-        by_asking = by_states + _project(by_queries, weights["key"] @ weights["query"].T)
+        by_affinities = self._meetings(weights["value"], by_states)
+        by_affinities -= (attention * by_affinities).sum(axis=0)
+        by_affinities *= attention
+        by_queries = by_affinities.transpose(1, 2, 0) @ self.inputs
+        queries = _project(self.asking, weights["query"] @ weights["key"].T)
+        by_inputs = by_affinities.swapaxes(0, 1) @ queries
+        by_inputs += attention.swapaxes(0, 1) @ _project(by_states, weights["value"].T)
+        by_asking = _project(by_queries, weights["key"] @ weights["query"].T)
+        by_asking += by_states
         by_inputs[:, -by_asking.shape[1] :] += by_asking
 
         table, by_both_maps = weights["embedding"], outer_sum(self.asking, by_queries)
-        by_rows, by_forks = by_inputs.reshape(-1, table.shape[1]), by_odds * self.fork_states
+        symbols = RowUses(self.symbols.ravel(), len(table))
+        forks = RowUses(self.forks, len(weights["fork"]))
         dense = {
             "position": by_inputs.sum(axis=0),
             "query": by_both_maps @ weights["key"],
@@ -210,10 +218,19 @@ class _Pass:
             "bias": by_scores.sum(axis=1),
         }
         return {name: RowGradient.whole(values) for name, values in dense.items()} | {
-            "embedding": RowGradient.summed(self.symbols.ravel(), by_rows, len(table)),
-            "fork": RowGradient.summed(self.forks, by_forks, len(weights["fork"])),
+            "embedding": symbols.summed(by_inputs.reshape(-1, table.shape[1])),
+            "fork": forks.summed(self.fork_states),
+            "fork_bias": forks.summed(by_odds),
         }
 
+    def _meetings(self, matrix: np.ndarray, scored: np.ndarray) -> np.ndarray:
+        """``input @ matrix @ scored``, by the input's position, the window and the scored one."""
+        windows, stride, width = scored.shape
+        mapped = (matrix @ scored.reshape(-1, width).T).reshape(width, windows, stride)
+        products = np.empty((self.inputs.shape[1], windows, stride), scored.dtype)
+        np.matmul(self.inputs, mapped.swapaxes(0, 1), out=products.swapaxes(0, 1))
+        return products
+
 
 def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``vectors @ matrix`` as one large product rather than one for each window."""

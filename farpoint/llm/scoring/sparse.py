@@ -12,22 +12,29 @@ from farpoint.llm.learning import Weights, sum_by_row
 class RowGradient(NamedTuple):
     """The gradient by some distinct ``rows`` of a table; that by the others is 0."""
 
-    rows: np.ndarray
+    rows: np.ndarray | slice
     values: np.ndarray
 
     @classmethod
     def whole(cls, values: np.ndarray) -> RowGradient:
         """The gradient by every row."""
-        return cls(np.arange(len(values)), values)
+        return cls(slice(None), values)
 
-    @classmethod
-    def summed(cls, rows: np.ndarray, values: np.ndarray, size: int) -> RowGradient:
-        """The sums of ``values`` by their ``rows``, which may repeat, of a table of ``size``."""
-        is_used, places = np.zeros(size, bool), np.empty(size, np.intp)
-        is_used[rows] = True
-        used = np.flatnonzero(is_used)
-        places[used] = np.arange(len(used))
-        return cls(used, sum_by_row(places.take(rows), values, len(used)).astype(values.dtype))
+
+class RowUses:
+    """Uses of the rows of tables of one ``size``, of which any row may have many."""
+
+    def __init__(self, rows: np.ndarray, size: int) -> None:
+        # Only the entries of used rows are ever touched; each ends up naming one of its uses.
+        places, uses = np.empty(size, np.intp), np.arange(len(rows))
+        places[rows] = uses
+        self._distinct = rows.compress(places.take(rows) == uses)
+        places[self._distinct] = uses[: len(self._distinct)]
+        self._places = places.take(rows)
+
+    def summed(self, values: np.ndarray) -> RowGradient:
+        """The gradient from one value for each use."""
+        return RowGradient(self._distinct, sum_by_row(self._places, values, len(self._distinct)))
 
 
 class RowAdam:
@@ -36,7 +43,8 @@ class RowAdam:
     def __init__(self, weights: Weights) -> None:
         self.weights = {name: value.copy() for name, value in weights.items()}
         self.steps = {name: np.zeros(len(value)) for name, value in weights.items()}
-        self._means = {name: np.zeros_like(value) for name, value in weights.items()}
+        # Decaying sums, which are 10 and 100 times the running means, and cheaper to update.
+        self._sums = {name: np.zeros_like(value) for name, value in weights.items()}
         self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
         self._calls = 0
 
@@ -45,11 +53,31 @@ class RowAdam:
         self._calls += 1
         rate *= (1 - 0.99**self._calls) ** 0.5 / (1 - 0.9**self._calls)
         for name, (rows, gradient) in gradients.items():
-            tables = self._means[name], self._squares[name], self.weights[name]
-            mean, square, weight = (table.take(rows, axis=0) for table in tables)
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient * gradient - square)
-            weight -= rate * mean / (np.sqrt(square) + 1e-8)
-            for table, values in zip(tables, (mean, square, weight)):
-                table[rows] = values
+            tables = self._sums[name], self._squares[name], self.weights[name]
             self.steps[name][rows] += 1
+            if isinstance(rows, slice):
+                _move(*tables, gradient, rate)
+                continue
+            parts = [table.take(rows, axis=0) for table in tables]
+            _move(*parts, gradient, rate)
+            for table, part in zip(tables, parts):
+                _whole_rows(table)[rows] = _whole_rows(part)
+
+
+def _move(
+    total: np.ndarray, square: np.ndarray, weight: np.ndarray, gradient: np.ndarray, rate: float
+) -> None:
+    total *= 0.9
+    total += gradient
+    square *= 0.99
+    square += (step := np.square(gradient))
+    np.sqrt(square, out=step)
+    step += 1e-7
+    np.divide(total, step, out=step)
+    step *= rate
+    weight -= step
+
+
+def _whole_rows(table: np.ndarray) -> np.ndarray:
+    """A view with each row as one item, which NumPy moves several times faster."""
+    return table if table.ndim == 1 else table.view(f"V{table.itemsize * table.shape[1]}")[:, 0]

@@ -47,7 +47,7 @@ def one_token_at_a_time(model, text):
         odds = np.exp(state @ weights["output"] + weights["bias"])
         total += math.log(odds[model.classes[token]] / odds.sum())
         for fork, side in (divmod(turn, 2) for turn in model.paths.row(token)):
-            odds = 1, math.exp(weights["fork"][fork] @ [*state, 1])
+            odds = 1, math.exp(weights["fork"][fork] @ state + weights["fork_bias"][fork])
             total += math.log(odds[side] / sum(odds))
     return total / math.log(10)
 
@@ -80,7 +80,7 @@ def test_gradients_equal_finite_differences(model):
 
 @pytest.mark.parametrize(
     "settings",
-    [TrainingSettings(), TrainingSettings(start_steps=0, corpus_share=1, passes=5)],
+    [TrainingSettings(), TrainingSettings(start_steps=0, passes=5)],
     ids=["default", "only in tasks"],
 )
 def test_the_trained_model_prefers_held_out_text_in_the_right_order(spark, settings):
