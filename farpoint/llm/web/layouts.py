@@ -38,6 +38,7 @@ _AFTER = "box area list wrapper container section bar block slot thread links co
 _LAYOUT = "row col container wrapper clearfix flex layout page inner grid".split()
 _TURNING = "has with no tag category".split()
 _STATES = "open closed left right enabled layout".split()
+_TITLE_NAMES = "title headline heading post-title entry-title article-title page-title".split()
 _ABOVE_ARTICLE = ("notice", "header", "menu", "advert", "sidebar")
 _BELOW_ARTICLE = ("comment", "sidebar", "form", "advert", "notice")
 _HIDING = ("hidden", 'style="display: none"', 'aria-hidden="true"')
@@ -73,8 +74,10 @@ class Layout:
         self.has_tables = draws.random() < 0.15
 
     def compose(self) -> list[Part]:
-        """Furniture, the article with a few inserts, and more furniture."""
+        """Furniture, the article with a few inserts, and more furniture; or a mere stub."""
         draws = self.draws
+        if self._at(0.02):
+            return _wrap(self._tags("content", ["tag"]), [(self._words(2), True)])
         article = self._article() if draws.random() < 0.97 or "none" in self.namings else []
         if draws.random() < 0.5:
             namings = ["class", "none"] if article and "<article" in article[0][0] else ["class"]
@@ -102,12 +105,19 @@ class Layout:
                 body.append(self._furniture(role, ["tag", "class", "class"], "p"))
             if self._at(0.04):
                 body.append((f"<p {draws.choice(_HIDING)}>{self._paragraph()}</p>", False))
-        if self._at(0.25):
+        if self._at(0.12):
+            lines = "<br>".join(self._paragraph() for _ in range(draws.randint(2, 4)))
+            body = _wrap(self._tags("content", ["class"]), [(lines, True)])
+        elif self._at(0.25):
             body = _wrap(self._tags("content", ["class"]), body)
+        if self._at(0.1):
+            body.append(self._furniture("footer", ["tag", "class"]))
         if self._at(0.2):
             body.append(self._furniture("comment", ["class"]))
 
-        title = draws.choice(["<h1>{}</h1>"] * 4 + ["<h2>{}</h2>"] * 2 + [""])
+        title = draws.choice(["<h1>{}</h1>"] * 4 + ["<h2>{}</h2>"] * 2 + ["<h3>{}</h3>", ""])
+        if self._at(0.3):
+            title = title.replace(">", f' class="{draws.choice(_TITLE_NAMES)}">', 1)
         opening, closing = self._tags("content")
         if opening.startswith("<article") and self._at(0.3):
             title = f"<header{draws.choice(['', ' class=entry-header'])}>{title}</header>"
@@ -139,13 +149,15 @@ class Layout:
         naming = draws.choice(namings or self.namings)
         is_wordy = naming != "none" and self._at(0.4)
         line = draws.choice(["{}", "<p>{}</p>"]).format(self._words(200 if is_wordy else 20))
-        remarks = (f"<b>{self._words(2)}</b><p>{self._paragraph()}</p>" for _ in links[:3])
+        remarks = (f"<b>{self._words(2)}</b><p>{self._remark()}</p>" for _ in links[:3])
         item = draws.choice(["<div>{}</div>", "<ol><li>{}</li></ol>", "<article>{}</article>"])
         heading = draws.choice(["<h2>{}</h2>", "<h3>{}</h3>", ""]).format(self._words(3))
         thread = "".join(map(item.format, remarks))
+        site_class = draws.choice(["", "", " class=title", " class=site-title", " class=logo"])
+        site = f"<{title}{site_class}>{self._words(3)}</{title}>"
         inner = {
             "menu": menu,
-            "header": draws.choice([line, f"<{title}>{self._words(3)}</{title}>"]) + menu,
+            "header": draws.choice([line + menu, site + menu, site + menu * (naming == "none")]),
             "footer": draws.choice([f"&copy; {line}", line + menu, line]),
             "sidebar": heading + draws.choice([menu, line]),
             "form": f"{line}<label>{self._words(2)}</label><button>{self._words(2)}</button>",
@@ -190,6 +202,10 @@ class Layout:
     def _paragraph(self) -> str:
         return html.escape(self.draws.choice(self.paragraphs))
 
+    def _remark(self) -> str:
+        """A reader's comment, which now and then is longer than the article."""
+        return " ".join(self._paragraph() for _ in range(12 if self._at(0.06) else 1))
+
     def _words(self, most: int) -> str:
         return " ".join(self._paragraph().split()[: self.draws.randint(1, most)])
 

@@ -49,11 +49,20 @@ PAGES = {
     "old style": """<center><table width="600"><tr><td bgcolor="navy">{links}</td></tr><tr><td>
         <h2>{title}</h2><font size="2">{first}<br><br>{second}</font></td></tr>
         <tr><td><hr><small>Last updated in May</small></td></tr></table></center>""",
-    "hosted blog": """<div class="header-outer"><h1 class="title">Daily</h1></div>
-        <div class="main-outer"><div class="post hentry"><h3 class="post-title entry-title">{title}
-        </h3><div class="post-body entry-content">{first}<br>{second}</div>
-        <div class="post-footer">Posted by Ann</div></div><div class="comments" id="comments">
-        <dl><dt>Bob said<dd><p>{other}</p></dl></div></div>""",
+    "static site": """<header class="site-header"><h1><a href="/">Daily</a></h1>{links}</header>
+        <div class="page-content"><div class="wrapper"><div class="post">
+        <h2 class="post-title">{title}</h2><div class="post-content"><p>{first}</p><p>{second}</p>
+        </div></div></div></div><footer class="site-footer"><p>{other}</p></footer>""",
+    "content manager": """<div id="header"><div id="site-slogan">News for all</div>{links}</div>
+        <div id="main-wrapper"><div class="region region-content"><h1 class="page-header">{title}
+        </h1><div class="node node-article"><div class="field field-name-body"><p>{first}</p>
+        <p>{second}</p></div></div></div><div class="region region-sidebar-first">
+        <div class="block"><h2>About</h2><p>{other}</p></div></div></div>""",
+    "newsletter": """<div class="main-menu">{links}</div><article class="typography single-post">
+        <div class="post-header"><h1 class="post-title">{title}</h1></div>
+        <div class="available-content"><div class="body markup"><p>{first}</p>
+        <div class="subscribe-widget"><p>Get new posts by mail.</p></div><p>{second}</p></div></div>
+        </article><div class="comments-section"><div class="comment"><p>{other}</p></div></div>""",
     "utility classes": """<div class="sticky top-0 flex">{links}</div>
         <div class="mx-auto max-w-3xl px-4"><h1 class="text-3xl font-bold">{title}</h1>
         <div class="prose prose-lg"><p>{first}</p><p>{second}</p></div></div>

@@ -47,6 +47,11 @@ LAYOUTS = {
     "teaser": f"<div>{STORY}</div><article><h3>Also today</h3><p>{prose(9, 4)}</p></article>",
     "comment list": f'<article>{STORY}<ol class="commentlist"><li><p>{OTHER}</ol></article>',
     "thread": f'<article>{STORY}<div id="disqus_thread"><p>{OTHER}</p></div></article>',
+    "hosted blog": f"""<div class="header-outer"><h1 class="title">Daily</h1></div>
+        <div class="main-outer"><div class="post hentry"><h3 class="post-title entry-title">{TITLE}
+        </h3><div class="post-body entry-content">{FIRST}<br>{SECOND}</div>
+        <div class="post-footer">Posted by Ann</div></div><div class="comments" id="comments">
+        <dl><dt>Bob said<dd><p>{OTHER}</p></dl></div></div>""",
 }
 
 
