@@ -48,6 +48,10 @@ _SPELLINGS = {
         "0##/#######",
     ),
 }
+# The parts of national phone numbers, which are combined freely.
+_AREA_CODES = ("0#", "0##", "0##", "0###", "0####", "###", "###")
+_AREA_MARKS = ("{}=", "{}=", "{} ", "{}-", "({}) ", "({}) ", "({})", "{}/", "{} / ")
+_GROUPINGS = "###=### ##=##=## ###### ###=#### ###=##=## ####### ####=#### ########".split()
 # Things that look alike but identify nobody, in the same notation; & is a hex digit.
 _LOOK_ALIKES = (
     *"# ~ 20## (19##) 19##-20## 20##-0#-1# ##.0#.20## ##/##/20## ##:## #.# v#.~.~ ~.~.~".split(),
@@ -114,6 +118,8 @@ def _compose(words: Sequence[str], draws: random.Random) -> Example:
         text, spellings = text + _prose(words, draws), _SPELLINGS.get(kind, _LOOK_ALIKES)
         if kind in ("phone", None) and draws.random() < 0.35:
             text, spellings = text + _cue(kind, draws), _DOUBTFUL
+        elif kind == "phone" and draws.random() < 0.6:
+            spellings = [_national_spelling(draws)]
         written, frame = _spell(kind, draws.choice(spellings), draws), draws.choice(_FRAMES)
         if kind:
             start = len(text) + frame.index("{")
@@ -131,6 +137,13 @@ def _prose(words: Sequence[str], draws: random.Random) -> str:
     return "".join(f"{word} " for word in chosen if word)
 
 
+def _national_spelling(draws: random.Random) -> str:
+    """An area code, set off in any common way, and a subscriber's number in any common grouping."""
+    area = draws.choice(_AREA_CODES)
+    number = draws.choice([n for n in _GROUPINGS if 9 <= len(area) + n.count("#") <= 11])
+    return draws.choice(_AREA_MARKS).format(area) + number
+
+
 def _cue(kind: str | None, draws: random.Random) -> str:
     if kind:
         return draws.choice(_PHONE_CUES) + draws.choice([" ", ": ", ". "])

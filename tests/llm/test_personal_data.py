@@ -112,17 +112,28 @@ def test_gradients_equal_finite_differences(weights):
         assert (after - before) / 2 == pytest.approx((gradients[name] * step).sum(), 1e-4)
 
 
-def test_spellings_and_sentences_that_no_example_has(tagger):
-    private = ["0161 496 0000", "02 9876 5432", "(0113) 496-0123", "0800 123 4567", "06-12345678"]
-    private += ["212/555-0147", "03-1234-5678", "(20) 7946 0958", "089 / 123 456 78", "415 5550132"]
+def exact_share(tagger, numbers):
     frames = ["Ring {} tomorrow", "Our office: {}.", "You can reach Maria on {} after six"]
-    cases = [(frame.format(written), written) for written in private for frame in frames]
+    cases = [(frame.format(written), written) for written in numbers for frame in frames]
     found = find_personal_data(pa.array([text for text, _ in cases]), tagger)
-    exact = sum(
-        [text[span.start : span.end] for span in spans] == [written]
-        for (text, written), (_, spans) in zip(cases, found)
+    return np.mean(
+        [
+            [text[span.start : span.end] for span in spans] == [written]
+            for (text, written), (_, spans) in zip(cases, found)
+        ]
     )
-    assert exact >= 0.5 * len(cases), exact
+
+
+def test_national_numbers_in_sentences_that_no_example_has(tagger):
+    private = ["0161 496 0000", "02 9876 5432", "(0113) 496-0123", "0800 123 4567", "06-12345678"]
+    private += ["212/555-0147", "03-1234-5678", "(20) 7946 0958", "089 / 123 456 78", "415 5550132"]
+    assert exact_share(tagger, private) >= 0.7
+
+
+def test_groupings_that_no_example_has(tagger):
+    private = ["98765 43210", "612 345 678", "(11) 91234-5678", "55 1234 5678", "0412 34 567"]
+    private += ["138 0013 8000", "(61) 5550 1234", "030 12345 678", "91 123 45 67", "021 5550 123"]
+    assert exact_share(tagger, private) >= 0.5
 
 
 def test_the_words_before_a_number_count(tagger):
