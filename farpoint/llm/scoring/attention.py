@@ -7,20 +7,27 @@ One attention layer with a residual connection predicts the class of the next su
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
 from farpoint.llm.batches import Ragged, ranges
-from farpoint.llm.learning import Weights, outer_sum, softmax, sum_by_row
-from farpoint.llm.scoring.sparse import RowGradient, RowUses
+from farpoint.llm.learning import Weights, outer_sum, softmax
+from farpoint.llm.scoring.sparse import RowGradient, RowUses, add_rows
 from farpoint.llm.scoring.trees import class_trees
 
+# The tables of which a batch uses only some rows.
+SPARSE_TABLES = ("embedding", "fork", "fork_bias")
+
 _SMOOTHING = 0.1
 _SCORED_WINDOWS = 256
 # Keeps the odds at a fork within the range of 32-bit numbers.
 _MAX_LOG_ODDS = 80
+# Odds whose total lies between this and its inverse have neither overflowed nor lost digits.
+_SAFE_TOTAL = 1e12
 
 
 @dataclass(frozen=True)
@@ -97,7 +104,7 @@ class AttentionModel:
             shape,
             np.append(symbols, 0),
             np.append(classes, 0),
-            Ragged.of_lengths(paths.values.astype(np.intp), np.append(paths.lengths, 0)),
+            Ragged.of_lengths(paths.values, np.append(paths.lengths, 0)),
             {name: value.astype(np.float32) for name, value in weights.items()},
         )
 
@@ -106,6 +113,18 @@ class AttentionModel:
         """The id that stands before the first token of a text, and after its last."""
         return len(self.symbols) - 1
 
+    @cached_property
+    def _path_spans(self) -> np.ndarray:
+        return np.column_stack([self.paths.offsets[1:], self.paths.lengths]).astype(np.int32)
+
+    def forks_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Every ``2 * fork + side`` on the paths of ``ids``, and the place of its id."""
+        ends, lengths = self._path_spans.take(ids, axis=0).T
+        owners = np.arange(len(ids)).repeat(lengths)
+        places = (ends - lengths.cumsum()).take(owners)
+        places += np.arange(len(places))
+        return self.paths.values.take(places), owners
+
     def lay_out(self, texts: Ragged) -> Windows:
         """Overlapping windows in which each token of each text is scored exactly once."""
         stride, lead = self.shape.stride, self.shape.context - self.shape.stride + 1
@@ -141,97 +160,163 @@ class _Pass:
 
     The key map is applied to the queries and the value map after attending, which gives the same
     result but only for the scored positions. Both softmaxes run along the first axis of their
-    arrays, where NumPy reduces fastest.
+    arrays, where NumPy reduces fastest. The work is bound by the processor's cache, so arrays are
+    changed in place, and each output layer goes there and back before the next one begins.
     """
 
     def __init__(self, model: AttentionModel, weights: Weights, windows: np.ndarray) -> None:
-        context, stride = model.shape.context, model.shape.stride
-        self.model, self.weights = model, weights
+        self.model, self.weights, stride = model, weights, model.shape.stride
         self.targets = windows[:, -stride:].ravel()
+        self.unscored = (self.targets == model.filler).nonzero()[0]
         self.symbols = model.symbols.take(windows[:, :-1])
         self.inputs = weights["embedding"].take(self.symbols, axis=0)
         self.inputs += weights["position"]
-        self.asking = np.ascontiguousarray(self.inputs[:, -stride:])
-        affinities = self._meetings(weights["key"] @ weights["query"].T, self.asking)
-        for ahead in range(1, stride):
-            affinities[context - stride + ahead, :, :ahead] = -np.inf
-        self.attention = softmax(affinities, axis=0)
+        self.asking = self.inputs[:, -stride:].copy()
+        self.both_maps = weights["query"] @ weights["key"].T
+        self.attention = self._attend()
         self.attended = self.attention.transpose(1, 2, 0) @ self.inputs
         states = _project(self.attended, weights["value"])
         states += self.asking
         self.states = states.reshape(len(self.targets), -1)
-        scores = weights["output"].T @ self.states.T
-        scores += weights["bias"][:, None]
-        self.chances = softmax(scores, axis=0)
-        tokens = np.arange(len(self.targets))
-        self.answers = model.classes.take(self.targets) * len(tokens) + tokens
-
-        paths = model.paths.take(self.targets)
-        self.forks, self.choosers = paths.values >> 1, paths.owners
-        self.signs = (1 - 2 * (paths.values & 1)).astype(self.states.dtype)
-        self.fork_weights = weights["fork"].take(self.forks, axis=0)
-        self.fork_states = self.states.take(self.choosers, axis=0)
-        log_odds = (self.fork_states * self.fork_weights) @ np.ones_like(self.states[0])
-        log_odds += weights["fork_bias"].take(self.forks)
-        self.odds_against = np.exp(np.minimum(self.signs * log_odds, _MAX_LOG_ODDS))
 
     def log_probabilities(self) -> np.ndarray:
         """The natural log probability of the tokens that each window scores."""
-        logs = np.log(np.maximum(self.chances.take(self.answers), np.finfo(np.float32).tiny))
-        logs = logs - np.bincount(self.choosers, np.log(1 + self.odds_against), len(logs))
-        logs[self.targets == self.model.filler] = 0
-        return logs.reshape(len(self.inputs), -1).sum(axis=1)
+        windows = len(self.inputs)
+        del self.inputs, self.asking, self.attention, self.attended
+        logs = self._class_logs() + self._fork_logs()
+        logs[self.unscored] = 0
+        return logs.reshape(windows, -1).sum(axis=1)
 
     def gradients(self) -> dict[str, RowGradient]:
-        """Back-propagate the negative sum of ``log_probabilities``. This uses the pass up."""
-        weights, attention, by_scores = self.weights, self.attention, self.chances
-        by_scores.reshape(-1)[self.answers] -= 1
-        by_scores[:, np.flatnonzero(self.targets == self.model.filler)] = 0
-        by_odds = self.signs * self.odds_against / (1 + self.odds_against)
-        spread_out = by_odds.repeat(self.states.shape[1]).reshape(self.fork_states.shape)
-        self.fork_weights *= spread_out
-        self.fork_states *= spread_out
-        by_states = sum_by_row(self.choosers, self.fork_weights, len(self.states))
-        by_states += by_scores.T @ weights["output"].T
-        by_states = by_states.reshape(self.asking.shape)
-
-        by_affinities = self._meetings(weights["value"], by_states)
-        by_affinities -= (attention * by_affinities).sum(axis=0)
+        """Back-propagate the negative sum of ``log_probabilities``."""
+        found = {}
+        by_states = self._back_from_classes(found)
+        by_states += self._back_from_forks(found)
+        self._back_through_attention(by_states.reshape(self.asking.shape), found)
+        return found
+
+    def _attend(self) -> np.ndarray:
+        scores = self._meetings(self.asking, self.both_maps)
+        scores += _causal_mask(*scores.shape)
+        # Affinities keep growing with training, so unlike class scores they are always shifted.
+        scores -= scores.max(axis=0)
+        np.exp(scores, out=scores)
+        scores *= 1 / scores.sum(axis=0)
+        return scores
+
+    def _class_scores(self) -> np.ndarray:
+        inputs = np.empty((self.states.shape[1] + 1, len(self.states)), self.states.dtype)
+        inputs[:-1], inputs[-1] = self.states.T, 1
+        layer = self.weights["output"].T, self.weights["bias"][:, None]
+        return np.concatenate(layer, axis=1) @ inputs
+
+    def _class_odds(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The odds by class and token, each token's total, and the flat places of the true ones."""
+        count = len(self.targets)
+        answers = self.model.classes.take(self.targets) * count + np.arange(count)
+        return *_odds(self._class_scores), answers
+
+    def _class_logs(self) -> np.ndarray:
+        odds, totals, answers = self._class_odds()
+        return np.log(np.maximum(odds.take(answers) / totals, np.finfo(np.float32).tiny))
+
+    def _back_from_classes(self, found: dict[str, RowGradient]) -> np.ndarray:
+        by_scores, totals, answers = self._class_odds()
+        by_scores.reshape(-1)[answers] -= totals
+        totals[self.unscored] = np.inf
+        by_scores *= 1 / totals
+        found["output"] = RowGradient.whole((by_scores @ self.states).T)
+        found["bias"] = RowGradient.whole(by_scores @ np.ones(len(totals), totals.dtype))
+        return by_scores.T @ self.weights["output"].T
+
+    def _choices(self) -> _Choices:
+        turns, tokens = self.model.forks_of(self.targets)
+        forks, signs = (turns >> 1).astype(np.intp), (1 - 2 * (turns & 1)).astype(self.states.dtype)
+        weights, states = self.weights["fork"].take(forks, axis=0), self.states.take(tokens, axis=0)
+        odds = np.einsum("ij,ij->i", weights, states)
+        odds += self.weights["fork_bias"].take(forks)
+        odds *= signs
+        np.exp(np.minimum(odds, _MAX_LOG_ODDS, out=odds), out=odds)
+        return _Choices(forks, tokens, signs, weights, states, odds)
+
+    def _fork_logs(self) -> np.ndarray:
+        made = self._choices()
+        return -np.bincount(made.tokens, np.log(1 + made.odds_against), len(self.targets))
+
+    def _back_from_forks(self, found: dict[str, RowGradient]) -> np.ndarray:
+        forks, tokens, by_odds, weights, states, odds_against = self._choices()
+        by_odds *= odds_against / (1 + odds_against)
+        uses = RowUses(forks, len(self.weights["fork"]))
+        spread_out = by_odds.repeat(states.shape[1]).reshape(states.shape)
+        states *= spread_out
+        weights *= spread_out
+        del spread_out
+        by_states = add_rows(tokens, weights, len(self.states))
+        found["fork"], found["fork_bias"] = uses.summed(states), uses.summed(by_odds)
+        return by_states
+
+    def _back_through_attention(self, by_states: np.ndarray, found: dict[str, RowGradient]) -> None:
+        weights, attention = self.weights, self.attention
+        found["value"] = RowGradient.whole(outer_sum(self.attended, by_states))
+        del self.attended, self.states
+        backwards = weights["value"].T.copy()
+        by_inputs = attention.swapaxes(0, 1) @ _project(by_states, backwards)
+        by_affinities = self._meetings(by_states, backwards)
+        by_affinities -= np.einsum("ijk,ijk->jk", attention, by_affinities)
         by_affinities *= attention
+        by_inputs += by_affinities.swapaxes(0, 1) @ _project(self.asking, self.both_maps)
         by_queries = by_affinities.transpose(1, 2, 0) @ self.inputs
-        queries = _project(self.asking, weights["query"] @ weights["key"].T)
-        by_inputs = by_affinities.swapaxes(0, 1) @ queries
-        by_inputs += attention.swapaxes(0, 1) @ _project(by_states, weights["value"].T)
-        by_asking = _project(by_queries, weights["key"] @ weights["query"].T)
-        by_asking += by_states
-        by_inputs[:, -by_asking.shape[1] :] += by_asking
-
-        table, by_both_maps = weights["embedding"], outer_sum(self.asking, by_queries)
-        symbols = RowUses(self.symbols.ravel(), len(table))
-        forks = RowUses(self.forks, len(weights["fork"]))
-        dense = {
-            "position": by_inputs.sum(axis=0),
-            "query": by_both_maps @ weights["key"],
-            "key": by_both_maps.T @ weights["query"],
-            "value": outer_sum(self.attended, by_states),
-            "output": (by_scores @ self.states).T,
-            "bias": by_scores.sum(axis=1),
-        }
-        return {name: RowGradient.whole(values) for name, values in dense.items()} | {
-            "embedding": symbols.summed(by_inputs.reshape(-1, table.shape[1])),
-            "fork": forks.summed(self.fork_states),
-            "fork_bias": forks.summed(by_odds),
-        }
-
-    def _meetings(self, matrix: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """``input @ matrix @ scored``, by the input's position, the window and the scored one."""
+        by_both_maps = outer_sum(self.asking, by_queries)
+        by_states += _project(by_queries, self.both_maps.T.copy())
+        by_inputs[:, -by_states.shape[1] :] += by_states
+
+        table = weights["embedding"]
+        found["query"] = RowGradient.whole(by_both_maps @ weights["key"])
+        found["key"] = RowGradient.whole(by_both_maps.T @ weights["query"])
+        found["position"] = RowGradient.whole(by_inputs.sum(axis=0))
+        uses = RowUses(self.symbols.ravel(), len(table))
+        found["embedding"] = uses.summed(by_inputs.reshape(-1, table.shape[1]))
+
+    def _meetings(self, scored: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        """``scored @ matrix @ input``, by the input's position, the window and the scored one."""
         windows, stride, width = scored.shape
-        mapped = (matrix @ scored.reshape(-1, width).T).reshape(width, windows, stride)
+        mapped = (matrix.T @ scored.reshape(-1, width).T).reshape(width, windows, stride)
         products = np.empty((self.inputs.shape[1], windows, stride), scored.dtype)
         np.matmul(self.inputs, mapped.swapaxes(0, 1), out=products.swapaxes(0, 1))
         return products
 
 
+class _Choices(NamedTuple):
+    """For each fork on a token's path: the side as a sign, both vectors, and the odds against."""
+
+    forks: np.ndarray
+    tokens: np.ndarray
+    signs: np.ndarray
+    weights: np.ndarray
+    states: np.ndarray
+    odds_against: np.ndarray
+
+
+@lru_cache(maxsize=4)
+def _causal_mask(context: int, windows: int, stride: int) -> np.ndarray:
+    """What to add to ``_meetings`` so that no position attends to a later one."""
+    is_later = np.arange(context)[:, None, None] > np.arange(context - stride, context)
+    return np.where(is_later, -np.inf, 0).astype(np.float32).repeat(windows, axis=1)
+
+
+def _odds(scores: Callable[[], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers in proportion to ``exp(scores())`` along the first axis, and their totals.
+
+    Only scores that turn out to be extreme are worked out again and shifted by their maximum.
+    """
+    odds = scores()
+    with np.errstate(over="ignore"):
+        totals = np.exp(odds, out=odds).sum(axis=0)
+    if totals.min() < 1 / _SAFE_TOTAL or totals.max() > _SAFE_TOTAL:
+        return softmax(scores(), axis=0), np.ones_like(totals)
+    return odds, totals
+
+
 def _project(vectors: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """``vectors @ matrix`` as one large product rather than one for each window."""
     return (vectors.reshape(-1, len(matrix)) @ matrix).reshape(vectors.shape)

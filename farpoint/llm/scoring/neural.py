@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.batches import Ragged, keyed_texts, map_texts, rows_as_lists, text_slices
 from farpoint.llm.learning import Weights
-from farpoint.llm.scoring.attention import AttentionModel, ModelShape
+from farpoint.llm.scoring.attention import SPARSE_TABLES, AttentionModel, ModelShape
 from farpoint.llm.scoring.sparse import RowAdam
 from farpoint.llm.subwords import Subwords
 from farpoint.llm.words import mix
@@ -202,7 +202,7 @@ def _fit_sample(
     lists = drawn.orderBy("draw", "window").limit(settings.start_windows).toArrow()["window"]
     windows = Ragged.of_lists(lists).values.reshape(-1, model.shape.context + 1)
     draws, size = np.random.default_rng(settings.seed), min(_BATCH_WINDOWS, len(windows))
-    optimizer, steps = RowAdam(model.weights), settings.start_steps if size else 0
+    optimizer, steps = RowAdam(model.weights, SPARSE_TABLES), settings.start_steps if size else 0
     for step in range(steps):
         gradients = model.gradients(optimizer.weights, draws.choice(windows, size))
         optimizer.step(gradients, rate=0.02 * (1 - step / steps))
@@ -214,7 +214,7 @@ def _fit_shards(corpus: TokenizedCorpus, model: AttentionModel, shards: int, see
     id_type, start = corpus.id_type, model.weights
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        optimizer = RowAdam(start)
+        optimizer = RowAdam(start, SPARSE_TABLES)
         for _, windows in _draw_windows(_recut(batches), model, 1, id_type):
             for first in range(0, len(windows), _BATCH_WINDOWS):
                 batch = windows[first : first + _BATCH_WINDOWS]

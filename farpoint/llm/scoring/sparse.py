@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
 
-from farpoint.llm.learning import Weights, sum_by_row
+from farpoint.llm.learning import Weights
+
+_SUM_DECAY, _SQUARE_DECAY, _LEAST_ROOT = 0.9, 0.99, 1e-7
+# So many rows and their places stay in the processor's cache.
+_ROWS_AT_ONCE = 2_048
+_STEPS_COUNTED_AT_ONCE = 64
 
 
 class RowGradient(NamedTuple):
@@ -25,59 +32,111 @@ class RowUses:
     """Uses of the rows of tables of one ``size``, of which any row may have many."""
 
     def __init__(self, rows: np.ndarray, size: int) -> None:
-        # Only the entries of used rows are ever touched; each ends up naming one of its uses.
-        places, uses = np.empty(size, np.intp), np.arange(len(rows))
-        places[rows] = uses
-        self._distinct = rows.compress(places.take(rows) == uses)
-        places[self._distinct] = uses[: len(self._distinct)]
+        is_used, places = np.zeros(size, bool), np.empty(size, np.intp)
+        is_used[rows] = True
+        self._distinct = is_used.nonzero()[0]
+        places[self._distinct] = np.arange(len(self._distinct))
         self._places = places.take(rows)
 
     def summed(self, values: np.ndarray) -> RowGradient:
         """The gradient from one value for each use."""
-        return RowGradient(self._distinct, sum_by_row(self._places, values, len(self._distinct)))
+        return RowGradient(self._distinct, add_rows(self._places, values, len(self._distinct)))
+
+
+def add_rows(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """``sum_by_row`` for contiguous values and the small tables that recur in every step."""
+    sums = np.zeros((size, *values.shape[1:]), values.dtype)
+    if values.ndim == 1:
+        np.add.at(sums, rows, values)
+        return sums
+    cell, places = _cell_places(values.dtype, values.shape[1], size.bit_length())
+    cells, terms = sums.view(cell).ravel(), values.view(cell)
+    for first in range(0, len(rows), _ROWS_AT_ONCE):
+        part = slice(first, first + _ROWS_AT_ONCE)
+        np.add.at(cells, places.take(rows[part], axis=0).ravel(), terms[part].ravel())
+    return sums
 
 
 class RowAdam:
-    """Adam (Kingma and Ba, 2015) in which only rows with a gradient take one of their ``steps``."""
-
-    def __init__(self, weights: Weights) -> None:
-        self.weights = {name: value.copy() for name, value in weights.items()}
-        self.steps = {name: np.zeros(len(value)) for name, value in weights.items()}
-        # Decaying sums, which are 10 and 100 times the running means, and cheaper to update.
-        self._sums = {name: np.zeros_like(value) for name, value in weights.items()}
-        self._squares = {name: np.zeros_like(value) for name, value in weights.items()}
+    """Adam (Kingma and Ba, 2015) in which only rows with a gradient take one of their ``steps``.
+
+    The tables that are not ``sparse`` always have a whole gradient, and move as one vector.
+    """
+
+    def __init__(self, weights: Weights, sparse: Collection[str]) -> None:
+        self._dense = [name for name in weights if name not in sparse]
+        self._joint = _with_sums(np.concatenate([weights[name] for name in self._dense], axis=None))
+        self._tables = {name: _SparseTable(weights[name]) for name in sparse}
+        ends = np.cumsum([weights[name].size for name in self._dense])
+        views = dict(zip(self._dense, np.split(self._joint[0], ends)))
+        views |= {name: table.state[0] for name, table in self._tables.items()}
+        self.weights = {name: views[name].reshape(value.shape) for name, value in weights.items()}
         self._calls = 0
 
+    @property
+    def steps(self) -> dict[str, np.ndarray]:
+        """How often each row of each table has moved."""
+        always = {name: np.full(len(value), self._calls) for name, value in self.weights.items()}
+        return always | {name: table.steps() for name, table in self._tables.items()}
+
     def step(self, gradients: dict[str, RowGradient], rate: float) -> None:
-        """Move ``weights`` against the gradients of a loss."""
+        """Move ``weights`` against the gradients of a loss, which this uses up."""
         self._calls += 1
-        rate *= (1 - 0.99**self._calls) ** 0.5 / (1 - 0.9**self._calls)
-        for name, (rows, gradient) in gradients.items():
-            tables = self._sums[name], self._squares[name], self.weights[name]
-            self.steps[name][rows] += 1
-            if isinstance(rows, slice):
-                _move(*tables, gradient, rate)
-                continue
-            parts = [table.take(rows, axis=0) for table in tables]
-            _move(*parts, gradient, rate)
-            for table, part in zip(tables, parts):
-                _whole_rows(table)[rows] = _whole_rows(part)
-
-
-def _move(
-    total: np.ndarray, square: np.ndarray, weight: np.ndarray, gradient: np.ndarray, rate: float
-) -> None:
-    total *= 0.9
+        rate *= (1 - _SQUARE_DECAY**self._calls) ** 0.5 / (1 - _SUM_DECAY**self._calls)
+        for name, table in self._tables.items():
+            table.move(*gradients[name], rate)
+        joint = np.concatenate([gradients[name].values for name in self._dense], axis=None)
+        _move(self._joint, joint, rate)
+
+
+class _SparseTable:
+    """A table ``_with_sums``, and the number of ``steps`` that each of its rows has taken."""
+
+    def __init__(self, weights: np.ndarray) -> None:
+        self.state = _with_sums(np.column_stack([weights]))
+        self._steps, self._uncounted = np.zeros(len(weights), np.int64), []
+        # With each row as one item, NumPy puts rows back several times faster.
+        self._items = self.state.view(f"V{self.state.itemsize * self.state.shape[2]}")
+
+    def move(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        moved = self.state.take(rows, axis=1)
+        _move(moved.reshape(3, -1), gradient.ravel(), rate)
+        for table, items in zip(self._items, moved.view(self._items.dtype)):
+            table.put(rows, items)
+        self._uncounted.append(rows)
+        if len(self._uncounted) == _STEPS_COUNTED_AT_ONCE:
+            self.steps()
+
+    def steps(self) -> np.ndarray:
+        if self._uncounted:
+            self._steps += np.bincount(np.concatenate(self._uncounted), minlength=len(self._steps))
+            self._uncounted = []
+        return self._steps
+
+
+def _with_sums(weights: np.ndarray) -> np.ndarray:
+    """Weights and two decaying sums, which are 10 and 100 times Adam's running means."""
+    state = np.zeros((3, *weights.shape), weights.dtype)
+    state[0] = weights
+    return state
+
+
+def _move(state: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+    weight, total, square = state
+    total *= _SUM_DECAY
     total += gradient
-    square *= 0.99
-    square += (step := np.square(gradient))
-    np.sqrt(square, out=step)
-    step += 1e-7
+    square *= _SQUARE_DECAY
+    square += np.square(gradient, out=gradient)
+    step = np.sqrt(square, out=gradient)
+    step += _LEAST_ROOT
     np.divide(total, step, out=step)
     step *= rate
     weight -= step
 
 
-def _whole_rows(table: np.ndarray) -> np.ndarray:
-    """A view with each row as one item, which NumPy moves several times faster."""
-    return table if table.ndim == 1 else table.view(f"V{table.itemsize * table.shape[1]}")[:, 0]
+@cache
+def _cell_places(number: np.dtype, width: int, row_bits: int) -> tuple[np.dtype, np.ndarray]:
+    """The type and the flat places of a table's cells; a complex one holds two columns."""
+    cell = number if width % 2 else np.result_type(number, np.complex64)
+    columns = width * number.itemsize // cell.itemsize
+    return cell, np.arange(columns << row_bits).reshape(-1, columns)

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farpoint.llm.batches import Ragged
+from farpoint.llm.learning import Adam
 from farpoint.llm.scoring.attention import AttentionModel, ModelShape
 from farpoint.llm.scoring.neural import (
     TrainingSettings,
@@ -15,6 +16,7 @@ from farpoint.llm.scoring.neural import (
     tokenize_corpus,
     train_model,
 )
+from farpoint.llm.scoring.sparse import RowAdam, RowGradient, add_rows
 from farpoint.llm.scoring.unigram import score_by_word_counts
 from tests.frames import tuples
 from tests.llm.corpus import documents, keyed, prose, spaced_words
@@ -65,6 +67,39 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(model):
     assert sum(continued) == pytest.approx(so_far)
 
 
+@pytest.mark.parametrize("shift", [-2_000, 2_000])
+def test_extreme_scores_neither_overflow_nor_vanish(model, shift):
+    text, weights = [2, 5, 0, 0, 6, 1, 3], model.weights
+    sharp = replace(model, weights=weights | {"key": 30 * weights["key"]})
+    shifted = replace(sharp, weights=sharp.weights | {"bias": weights["bias"] + shift})
+    assert log10_probabilities(shifted, [text]) == pytest.approx([one_token_at_a_time(sharp, text)])
+
+
+@pytest.mark.parametrize("shape", [(), (3,), (16,)])
+def test_rows_are_added_up_like_in_a_plain_loop(shape):
+    draws = np.random.default_rng(0)
+    rows, values = draws.integers(0, 40, 5_000), draws.normal(size=(5_000, *shape))
+    expected = np.array([values[rows == row].sum(axis=0) for row in range(41)])
+    assert add_rows(rows, values, 41) == pytest.approx(expected)
+
+
+def test_used_rows_move_as_in_plain_adam_and_the_others_stay():
+    draws, used = np.random.default_rng(0), np.array([4, 1])
+    shapes = {"matrix": (3, 2), "table": (6, 4), "vector": (5,), "list": (6,)}
+    start = {name: draws.normal(size=shape) for name, shape in shapes.items()}
+    plain, by_row = Adam(start), RowAdam(start, ["table", "list"])
+    for _ in range(70):
+        whole = {name: draws.normal(size=shape) for name, shape in shapes.items()}
+        parts = {name: RowGradient.whole(value.copy()) for name, value in whole.items()}
+        for name in ("table", "list"):
+            whole[name][[0, 2, 3, 5]], parts[name] = 0, RowGradient(used, whole[name][used])
+        plain.step(whole, 0.01)
+        by_row.step(parts, 0.01)
+    assert all(by_row.weights[name] == pytest.approx(plain.weights[name]) for name in shapes)
+    assert by_row.steps["table"].tolist() == [0, 70, 0, 0, 70, 0]
+    assert list(by_row.steps) == list(shapes) and by_row.steps["matrix"].tolist() == [70] * 3
+
+
 def test_gradients_equal_finite_differences(model):
     text, draws = [2, 5, 0, 0, 6, 1, 3, 2, 2, 4], np.random.default_rng(1)
     ids, starts = model.lay_out(Ragged.of_lengths(np.array(text), [len(text)]))
