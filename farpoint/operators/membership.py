@@ -21,6 +21,11 @@ from farpoint.operators.projection import without
 _ENTRY_BYTES = 32
 # Each key sets a few bits of one 64-bit word. With two keys to a word, one row in 2,000 slips by.
 _BITS_PER_KEY, _KEYS_PER_WORD, _WORDS_PER_BLOCK = 5, 2, 64
+# A filter passes through the driver for every job that uses it. So beyond a megabyte it is packed
+# more densely, until one row in 30 slips by.
+_SPARSE_WORDS, _MOST_KEYS_PER_WORD = 2**17, 8
+# More keys than this are cheaper to send as a filter than as their digests.
+_MAX_DIGESTS = 2**17
 
 
 def key_bytes(*columns: str) -> Column:
@@ -36,7 +41,7 @@ def without_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> D
         return rows
     if size <= Limits.of(rows).broadcast_bytes:
         return rows.join(F.broadcast(keys), keys.columns, "left_anti").to(rows.schema)
-    filtered, may_match = _through_filter(rows, keys, size // _ENTRY_BYTES)
+    filtered, may_match = _through_filter(rows, keys, keys.count())
     clear, doubtful = (filtered.where(side).to(rows.schema) for side in (~may_match, may_match))
     return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))
 
@@ -48,7 +53,7 @@ def likely_matches(
 
     No row is shuffled, however many keys there are.
     """
-    if count * _ENTRY_BYTES > Limits.of(rows).broadcast_bytes:
+    if count > _MAX_DIGESTS or count * _ENTRY_BYTES > Limits.of(rows).broadcast_bytes:
         filtered, may_match = _through_filter(rows, keys, count)
     else:
         digest = _digest(rows, keys)
@@ -69,7 +74,8 @@ def _digest(rows: DataFrame, keys: DataFrame) -> Column:
 
 def _through_filter(rows: DataFrame, keys: DataFrame, count: int) -> tuple[DataFrame, Column]:
     """The rows beside their block of a Bloom filter of the keys, and the test against it."""
-    wanted = min(count // _KEYS_PER_WORD, Limits.of(rows).broadcast_bytes // 8)
+    wanted = max(min(count // _KEYS_PER_WORD, _SPARSE_WORDS), count // _MOST_KEYS_PER_WORD)
+    wanted = min(wanted, Limits.of(rows).broadcast_bytes // 8)
     words = np.zeros((max(1, wanted // _WORDS_PER_BLOCK), _WORDS_PER_BLOCK), np.int64)
 
     digest, one = _digest(rows, keys), F.lit(1).cast("long")
