@@ -76,3 +76,13 @@ def test_hot_ids_are_cut_down_before_the_shuffle(spark, tables, plan):
 )
 def test_distance_tables_need_no_cross_join_and_no_python(spark, tables, plan, query):
     assert not re.search("Cartesian|NestedLoop|Python|Arrow", plan(query(spark, tables)))
+
+
+def test_rounded_distances_stay_short_enough_for_the_jvm_to_compile(spark, tables, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        distances.pairwise_euclidean(spark, tables).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
