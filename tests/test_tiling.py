@@ -1,9 +1,14 @@
 """Searches in groups that are cut many times."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN
 from farpoint.operators.neighbors import Search, knn_join
+from farpoint.operators.search import tiling
+from farpoint.operators.search.load import estimate_load
+from farpoint.operators.search.roles import as_targets
 from tests.frames import by_id
 
 
@@ -13,3 +18,19 @@ def test_a_hot_tile_under_many_cuts_is_planned_in_bounded_memory(spark, set_limi
     queries = targets.withColumn("features", F.array(F.lit(5.25)))
     found = knn_join(queries, targets, Search(3, MANHATTAN))
     assert by_id(found, "distances") == dict.fromkeys(range(5_000), [0.25, 0.75, 1.25])
+
+
+def test_the_way_to_thousands_of_tiles_is_short_enough_for_the_jvm_to_compile(
+    spark, set_limits, capsys
+):
+    set_limits(tileRows=4)
+    rows = as_targets(spark.range(2**13).selectExpr("id", "array(DOUBLE(id % 100)) AS features"))
+    tiled = tiling._with_tile(rows, [], "tile", estimate_load(rows, []))
+    assert [size for _, size in tiled.groupBy("tile").count().collect()] == [2] * 2**12
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        tiled.explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
