@@ -18,6 +18,7 @@ from farpoint.operators.membership import likely_matches
 from farpoint.operators.neighbors import Search, knn_join, thin_copies
 from farpoint.operators.salting import salted_lookup
 from farpoint.operators.scoring import classify_at, score, score_stats
+from farpoint.operators.skew import shuffled
 from farpoint.parallel import side_by_side
 from farpoint.plans.exact import score_exact
 from farpoint.settings import Settings
@@ -69,6 +70,7 @@ def _fill_gaps(incomplete: DataFrame, complete: DataFrame, k: int) -> DataFrame:
     donors = materialize(thin_copies(complete, k).withColumn("id", F.bitwise_not("id")), "donors")
     search = Search(k, MANHATTAN_WHERE_PRESENT, with_ids=True, settle_ties=True)
     found, counts = materialize_measured(score(knn_join(incomplete, donors, search)), "nearest")
+    found = shuffled(found)
 
     edges = found.select("id", F.posexplode("neighbor_ids").alias("rank", "donor"))
     vectors = donors.select(F.col("id").alias("donor"), "features")

@@ -46,3 +46,11 @@ def test_one_complete_reading_and_none(spark):
     assert detect_incomplete(frame(spark, rows[:1], READINGS), 2).count() == 0
     with pytest.raises(ValueError, match="manhattan"):
         detect_incomplete(frame(spark, rows, READINGS), 2, Settings(metric=CHEBYSHEV))
+
+
+def test_no_table_that_grows_with_the_gaps_is_broadcast(spark, capsys):
+    rows = [(key, [float(key), 1.0 if key % 5 else None]) for key in range(40)]
+    detect_incomplete(frame(spark, rows, READINGS), 2).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    # Only the bounded set of key digests.
+    assert joins and all("_digest" in line for line in joins)
