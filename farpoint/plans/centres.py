@@ -50,15 +50,18 @@ def _fit(points: DataFrame, centres: DataFrame, rows: int, width: int) -> tuple[
     medians = (F.percentile_approx(F.get("features", axis), 0.5) for axis in range(width))
     cells = (
         cluster_by(assign_cells(points, centres, MANHATTAN), ["pivot_id"], rows)
-        .groupBy("pivot_id")
+        .groupBy(F.col("pivot_id").alias("cell"))
         .agg(
             F.count("*").alias("n_points"),
             F.sum("pivot_distance").alias("total_distance"),
             F.array(*medians).alias("median"),
         )
     )
+    # For a plain equality Spark would first drop the points without a cell, and to that end assign
+    # all points a second time, in a second Python worker for each task.
     fit = materialize(
-        centres.join(cells, "pivot_id", "left")
+        centres.join(cells, F.col("pivot_id").eqNullSafe(F.col("cell")), "left")
+        .drop("cell")
         .fillna(0, ["n_points", "total_distance"])
         .withColumn("median", F.coalesce("median", "features")),
         "centres",
