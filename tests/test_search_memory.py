@@ -34,3 +34,18 @@ def test_a_group_with_few_targets_is_answered_in_small_pages():
     pages = list(matching._pages(rows.to_batches(10_000), Limits.tile_rows))
     assert sum(page[IS_QUERY].true_count for page in pages) == 200_000
     assert all(page[IS_TARGET].true_count == 10 and len(page) < 20_000 for page in pages)
+
+
+def test_a_large_group_is_copied_once_however_many_batches_bring_it(monkeypatch):
+    copied, concat = [], pa.concat_batches
+
+    def measured(parts):
+        copied.extend(map(len, parts))
+        return concat(parts)
+
+    monkeypatch.setattr(pa, "concat_batches", measured)
+    keys, yes = np.repeat(["a", "b", "c"], [50_000, 49_500, 500]), np.ones(100_000, bool)
+    rows = pa.table({KEY: keys, IS_TARGET: yes, IS_QUERY: yes, IS_COPY: ~yes})
+    pages = matching._pages(rows.to_batches(1_000), Limits.tile_rows)
+    assert [len(page) for page in pages] == [50_000, 49_500, 500]
+    assert sum(copied) <= 100_000
