@@ -130,7 +130,9 @@ class OnlineDetector(DeliveryJob):
 
         def place_new() -> tuple[DataFrame, dict]:
             placed = assign_cells(unseen(batch, delivery.namesakes(known)), pivots, metric)
-            return materialize_measured(placed, "batch", drawn=F.count_if(self._is_drawn))
+            sizes = {"drawn": F.count_if(self._is_drawn)}
+            sizes["cells"] = F.approx_count_distinct("pivot_id")
+            return materialize_measured(placed, "batch", **sizes)
 
         def place_old() -> DataFrame:
             if drawn in ([], [unmet]):
@@ -145,7 +147,7 @@ class OnlineDetector(DeliveryJob):
 
         def find_changes() -> DataFrame:
             has_moved = F.col("pivot_id") != F.col("cell_before")
-            nearby = likely_matches(old, arrivals.select("pivot_id"), counts["rows"], has_moved)
+            nearby = likely_matches(old, arrivals.select("pivot_id"), counts["cells"], has_moved)
             met = meet_cellmates(nearby, arrivals, self.settings, rows, self.width)
             return met.where(has_new_list() | has_moved)
 

@@ -3,7 +3,13 @@
 import pyarrow.compute as pc
 import pytest
 
+from farpoint.operators import membership
 from farpoint.operators.membership import likely_matches, without_keys
+from farpoint.settings import PivotSettings
+from farpoint.streaming.journal import Delivery
+from farpoint.streaming.online import OnlineDetector
+from tests import brute_force
+from tests.frames import by_id, points_frame
 
 
 @pytest.mark.parametrize("is_anti", [False, True])
@@ -23,3 +29,21 @@ def test_a_million_keys_travel_as_about_a_byte_each(spark, monkeypatch, is_anti)
         assert (even, odd) == (0, 100_000)
     else:
         assert even == 100_000 and odd < 4_000
+
+
+def test_a_large_delivery_into_few_cells_sends_no_filter_for_them(spark, tmp_path, monkeypatch):
+    filtered, through_filter = [], membership._through_filter
+
+    def recording(rows, keys, count):
+        filtered.extend(keys.columns)
+        return through_filter(rows, keys, count)
+
+    monkeypatch.setattr(membership, "_through_filter", recording)
+    monkeypatch.setattr(membership, "_MAX_DIGESTS", 20)
+    old, new = brute_force.awkward_points(120), brute_force.awkward_points(40, 3, 2, 500)
+    detector = OnlineDetector(spark, str(tmp_path), 3, PivotSettings(pivot_fraction=0.03))
+    detector.start_from(points_frame(spark, old))
+    sent = points_frame(spark, new).selectExpr("*", "id arrival_no", "1 batch_no", "0 label")
+    detector.apply(Delivery(sent, 1, len(new)))
+    assert by_id(detector.result(), "distances") == brute_force.online_lists([old, new], 5, 0.03)[1]
+    assert filtered == ["id"]
