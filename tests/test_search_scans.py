@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.distances import MANHATTAN
 from farpoint.operators.neighbors import Search, knn_across
-from tests.frames import by_id
+from farpoint.operators.sampling import select_pivots
+from tests.frames import by_id, tuples
 
 
 def test_a_search_across_many_copies_reads_its_input_twice(spark, set_limits):
@@ -22,3 +23,19 @@ def test_a_search_across_many_copies_reads_its_input_twice(spark, set_limits):
     found = knn_across(points, "side", Search(2, MANHATTAN), ["cell"])
     assert by_id(found, "distances") == dict.fromkeys(range(1_000), [1.0, 1.0])
     assert seen.value == 2 * 1_000
+
+
+def test_the_pivots_of_several_seeds_are_drawn_once_however_often_they_are_read(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("double")
+    def counted_fraction(seeds: pa.Array) -> pa.Array:
+        seen.add(len(seeds))
+        return pa.repeat(0.05, len(seeds))
+
+    points = spark.range(0, 1_000, 1, 2).selectExpr("id", "array(DOUBLE(id)) AS features")
+    runs = points.withColumn("seed", F.explode(F.lit([1, 2])))
+    pivots = select_pivots(runs, counted_fraction("seed"), F.col("seed"), ["seed"])
+    rows = tuples(pivots)
+    assert rows == [(s, *row) for s in (1, 2) for row in tuples(select_pivots(points, 0.05, s))]
+    assert tuples(pivots) == rows and seen.value == 2 * 1_000
