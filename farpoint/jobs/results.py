@@ -17,13 +17,18 @@ from farpoint.plans.expiry import remove_points
 from farpoint.plans.incremental import update_result
 from farpoint.settings import PivotSettings, require_same
 from farpoint.sources.csv_files import has_result, read_notes, read_result, write_result
+from farpoint.sources.parquet_results import (
+    is_parquet_result,
+    read_parquet_result,
+    write_parquet_result,
+)
 from farpoint.sources.replacement import finish_replacement
 from farpoint.sources.scratch import materialize_measured
 
 
 @dataclass(frozen=True)
 class SavedResult:
-    """A CSV result folder, and the settings with which a job reads and writes it.
+    """A result folder, and the settings with which a job reads and writes it.
 
     The k, the distance and the layout are saved beside the rows, and a result is only continued
     with the same ones. A result from another program has no such record and is taken on trust.
@@ -31,6 +36,7 @@ class SavedResult:
 
     Attributes:
         label_last: each saved vector ends with the row's label, which is no feature.
+        as_parquet: save Parquet instead of CSV. A folder that holds Parquet stays so either way.
     """
 
     spark: SparkSession
@@ -38,13 +44,20 @@ class SavedResult:
     settings: PivotSettings = PivotSettings()
     id_type: str = "string"
     label_last: bool = False
+    as_parquet: bool = False
 
     @classmethod
     def under(
-        cls, spark: SparkSession, root: str, settings: PivotSettings, id_type: str = "string"
+        cls,
+        spark: SparkSession,
+        root: str,
+        settings: PivotSettings,
+        id_type: str = "string",
+        as_parquet: bool = False,
     ) -> SavedResult:
         """The result for these settings, among the results of one data set in ``root``."""
-        return cls(spark, f"{root}/k{settings.k}-{settings.metric.name}", settings, id_type)
+        folder = f"{root}/k{settings.k}-{settings.metric.name}"
+        return cls(spark, folder, settings, id_type, as_parquet=as_parquet)
 
     def save(self, result: DataFrame, **notes: object) -> DataFrame:
         """Replace the saved rows with a classified table, which is returned, and some notes."""
@@ -52,12 +65,15 @@ class SavedResult:
         if self.label_last:
             label = F.coalesce("label", F.raise_error("this layout needs a label in every row"))
             rows = result.withColumn("features", F.array_append("features", label.cast("double")))
-        write_result(rows, self.folder, notes=self._recorded | notes)
+        as_parquet = self.as_parquet or is_parquet_result(self.spark, self.folder)
+        write = write_parquet_result if as_parquet else write_result
+        write(rows, self.folder, notes=self._recorded | notes)
         return result
 
     def read(self) -> DataFrame:
         """The saved rows, with ``label`` split off the ``features`` if the layout has it."""
-        rows = read_result(self.spark, self.folder, self.id_type)
+        read = read_parquet_result if is_parquet_result(self.spark, self.folder) else read_result
+        rows = read(self.spark, self.folder, self.id_type)
         if not self.label_last:
             return rows
         return rows.withColumn("label", truncate_to_int(F.element_at("features", -1))).withColumn(

@@ -47,7 +47,7 @@ def update_matching_results(spark: SparkSession, sf_dir: str) -> DataFrame:
     root, old = scratch_path(spark, "results"), inputs.stored_history(spark, sf_dir)
 
     def save_and_offer(settings: PivotSettings) -> DataFrame:
-        saved = SavedResult.under(spark, root, settings, "bigint")
+        saved = SavedResult.under(spark, root, settings, "bigint", as_parquet=True)
         saved.save(detect_pivot(old, settings))
         try:
             SavedResult(spark, saved.folder, id_type="bigint").update(inputs.feed(spark, sf_dir))

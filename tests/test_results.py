@@ -184,3 +184,18 @@ def test_the_same_corrections_again_change_nothing(spark, tmp_path):
     main(command)
     assert tuples(read_result(spark, folder)) == once
     assert {row[0]: row[3] for row in once} == POINTS | moved
+
+
+def test_a_parquet_result_is_continued_like_a_csv_one_and_stays_parquet(spark, tmp_path, saved):
+    compact = SavedResult.under(spark, str(tmp_path / "compact"), SETTINGS, "bigint", True)
+    compact.update(points_frame(spark, OLD))
+    before = files_in(tmp_path / "compact")
+    with pytest.raises(SettingsMismatch):
+        SavedResult(spark, compact.folder, PivotSettings(k=6)).update(points_frame(spark, NEW))
+    assert files_in(tmp_path / "compact") == before
+
+    for folder in (saved.folder, compact.folder):
+        SavedResult(spark, folder, SETTINGS, "bigint").update(points_frame(spark, NEW))
+    assert compact.read().dtypes == saved.read().dtypes
+    assert tuples(compact.read()) == tuples(saved.read())
+    assert {path.suffix for path in (tmp_path / "compact").rglob("part-*")} == {".parquet"}
