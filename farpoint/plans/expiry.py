@@ -1,4 +1,4 @@
-"""Take points out of a result, searching again only for the points that had them as neighbours."""
+"""Take points out of a result, and score anew the points that had them as neighbours."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ import sys
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.operators.cells import assign_cells, in_cells_of
+from farpoint.limits import Limits
+from farpoint.operators.cells import assign_cells, cell_assigner, in_cells_of
 from farpoint.operators.membership import key_bytes, likely_matches, without_keys
-from farpoint.operators.neighbors import Search, knn_self_join, prepared_lookup
+from farpoint.operators.neighbors import Search, knn_join, knn_self_join, prepared_lookup
 from farpoint.operators.scoring import score
 from farpoint.plans.pivot import draw_pivots
 from farpoint.settings import PivotSettings
-from farpoint.sources.scratch import materialize, materialize_measured
+from farpoint.sources.scratch import materialize, materialize_measured, row_count
+
+# If about this share of the lists loses a neighbour, it is cheaper to search for all of them.
+_WIDESPREAD = 0.25
 
 
 def remove_points(
@@ -33,7 +37,10 @@ def remove_points(
     gone = likely_matches(history, ids, sizes["rows"]).join(ids, "id", "left_semi")
     staying = without_keys(history, ids, sizes["bytes"] or 0)
     pivots = draw_pivots(history, settings) if pivots is None else pivots
-    return rescore_near(staying, gone, F.array_max("distances"), pivots, settings)
+    is_large = sizes["rows"] > Limits.of(history).tile_rows
+    is_widespread = is_large and sizes["rows"] * settings.k >= _WIDESPREAD * row_count(history)
+    rescore = _rescore_by_cell if is_widespread else rescore_near
+    return rescore(staying, gone, F.array_max("distances"), pivots, settings)
 
 
 def rescore_near(
@@ -45,11 +52,8 @@ def rescore_near(
     keeps its former score as ``ia_before``.
     """
     stored = points.withColumn("reach", reach).withColumnRenamed("distances", "stored")
-    just_beyond = F.col("reach") * (1 + sys.float_info.epsilon) + sys.float_info.min
-    targets = vectors.select("features").distinct().withColumn("id", F.xxhash64("features"))
-    found = prepared_lookup(targets, Search(1, settings.metric), within=just_beyond)(stored)
-    is_near = F.coalesce(F.get("distances", 0) <= F.col("reach"), F.lit(False))
-    marked = found.withColumn("affected", is_near).drop("distances", "reach")
+    look_up = prepared_lookup(_distinct(vectors), Search(1, settings.metric), within=_just_beyond())
+    marked = look_up(stored).withColumn("affected", _is_near()).drop("distances", "reach")
 
     members = assign_cells(marked, pivots, settings.metric).withColumnRenamed("ia", "ia_before")
     members = materialize(members.drop("pivot_distance"), "members")
@@ -58,3 +62,44 @@ def rescore_near(
     intact = members.where(~F.col("affected")).withColumn("distances", F.col("stored"))
     scored = score(intact.unionByName(repaired), settings.metric)
     return scored.drop("stored", "affected", "pivot_id")
+
+
+def _rescore_by_cell(
+    points: DataFrame, vectors: DataFrame, reach: Column, pivots: DataFrame, settings: PivotSettings
+) -> DataFrame:
+    """The rows of ``rescore_near``, for so many ``vectors`` that they touch most cells.
+
+    Every point is searched in its cell first. It only matters whether a vector is within reach
+    where that gives another list, and then the vector nearly always lies in the same cell. So few
+    points, if any, are checked across cells.
+    """
+    metric = settings.metric
+    assign, nearest = cell_assigner(pivots, metric), Search(1, metric)
+    targets = materialize(_distinct(vectors), "vectors")
+    stored = points.withColumn("reach", reach).withColumnRenamed("distances", "stored")
+    found = knn_self_join(assign(stored).drop("pivot_distance"), settings.search, ["pivot_id"])
+    searched = materialize(found.withColumnRenamed("distances", "fresh"), "searched")
+
+    is_same = F.col("fresh").eqNullSafe(F.col("stored"))
+    met = knn_join(searched.where(~is_same), assign(targets), nearest, ["pivot_id"], _just_beyond())
+    checked, counts = materialize_measured(met, "checked", doubtful=F.count_if(~_is_near()))
+    if counts["doubtful"]:
+        doubtful = checked.where(~_is_near()).drop("distances")
+        across = knn_join(doubtful, targets, nearest, within=_just_beyond())
+        checked = checked.where(_is_near()).unionByName(across)
+    rows = searched.where(is_same).unionByName(checked, allowMissingColumns=True)
+    lists = F.when(_is_near(), F.col("fresh")).otherwise(F.col("stored"))
+    scored = score(rows.withColumnRenamed("ia", "ia_before").withColumn("distances", lists), metric)
+    return scored.drop("stored", "fresh", "reach", "pivot_id")
+
+
+def _distinct(vectors: DataFrame) -> DataFrame:
+    return vectors.select("features").distinct().withColumn("id", F.xxhash64("features"))
+
+
+def _just_beyond() -> Column:
+    return F.col("reach") * (1 + sys.float_info.epsilon) + sys.float_info.min
+
+
+def _is_near() -> Column:
+    return F.coalesce(F.get("distances", 0) <= F.col("reach"), F.lit(False))
