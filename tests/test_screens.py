@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -51,3 +52,15 @@ def test_little_more_than_the_nearest_pass(metric):
     assert 5 * 200 <= rows.size < 6 * 200
     rows, _ = metric.screen(queries, targets, np.full(200, 0.1)).shortlist(5)
     assert not rows.size
+
+
+def test_the_grid_holds_no_number_for_each_coordinate_of_each_pair():
+    queries, targets = np.random.default_rng(0).normal(1_000, 1, size=(2, 96, 200))
+    tracemalloc.start()
+    try:
+        rows, _ = MANHATTAN.screen(queries, targets, np.full(200, np.inf)).shortlist(5)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 96 * 200 * 200 / 2
+    assert 5 * 200 <= rows.size < 9 * 200
