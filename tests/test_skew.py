@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +73,24 @@ def test_rows_heavier_than_guessed_are_weighed_before_they_are_fetched(
     assert not skew.side_table(wide).is_small
     assert skew.side_table(wide.where("id < 2")).rows.num_rows == 2
     assert max(rows.nbytes for rows in fetched) <= 100_000
+
+
+def test_small_tables_are_broadcast_under_a_number_and_not_a_text(spark, capsys):
+    rows = spark.range(100).selectExpr("id", "id % 3 AS sensor")
+    lookup = frame(spark, [(1, "one")], "sensor bigint, name string")
+    keyed = skew.lookup_join(rows, lookup, ["sensor"]).withColumn(skew.KEY, skew.group_key(["id"]))
+    hot = frame(spark, [("4:1", 7)], f"{skew.KEY} string, slices int")
+    joined = skew.with_slice_count(keyed, hot, "slices")
+    joined.explain()
+    keys = re.findall(r"BroadcastMode\(List\((.*)\),false\)", capsys.readouterr().out)
+    assert len(keys) == 2
+    assert all(re.fullmatch(r"input\[\d+, bigint, \w+\]", key) for key in keys)
+    expected = {n: ("one" if n % 3 == 1 else None, 7 if n == 4 else 1) for n in range(100)}
+    assert by_id(joined, "name", "slices") == expected
+
+
+def test_keys_with_one_hash_stay_apart(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda key: F.length(key).cast("long"))
+    lookup = frame(spark, [(1, "one"), (2, "two")], "id bigint, name string")
+    joined = skew.lookup_join(spark.range(3), lookup, ["id"])
+    assert by_id(joined, "name") == {0: None, 1: "one", 2: "two"}
