@@ -49,3 +49,13 @@ def test_a_large_group_is_copied_once_however_many_batches_bring_it(monkeypatch)
     pages = matching._pages(rows.to_batches(1_000), Limits.tile_rows)
     assert [len(page) for page in pages] == [50_000, 49_500, 500]
     assert sum(copied) <= 100_000
+
+
+def test_gathered_queries_are_held_once_while_they_are_answered():
+    before = pa.total_allocated_bytes()
+    pages = matching._gathered(((pa.repeat(1.0, 10_000),) for _ in range(25)), 100_000)
+    for rows in (100_000, 100_000, 50_000):
+        (page,) = next(pages)
+        assert len(page) == rows
+        assert pa.total_allocated_bytes() - before < 1.5 * page.nbytes
+    assert next(pages, None) is None
