@@ -18,12 +18,12 @@ from farpoint.functions.draws import MAX_BATCHES, batch_number
 from farpoint.functions.scores import is_flagged, smallest
 from farpoint.operators.cells import assign_cells
 from farpoint.operators.evaluation import COUNTS, confusion_counts, confusion_matrix
-from farpoint.operators.neighbors import knn_across
+from farpoint.operators.neighbors import knn_across, knn_self_join
 from farpoint.operators.ranking import in_top_fraction
 from farpoint.operators.sampling import select_pivots
 from farpoint.operators.scoring import classify, score
 from farpoint.plans.classification import store_and_classify
-from farpoint.plans.pivot import draw_pivots, score_in_cells
+from farpoint.plans.pivot import build_cells, draw_pivots, score_in_cells
 from farpoint.plans.two_phase import rescore, score_in_blocks
 from farpoint.settings import PivotSettings, Settings, TwoPhaseSettings
 from farpoint.sources.scratch import materialize
@@ -129,23 +129,32 @@ def sweep_batch_count(
     """
     if not all(1 <= batches <= MAX_BATCHES for batches in choices):
         raise ValueError(f"batch counts must be from 1 to {MAX_BATCHES}, got {choices}")
-    tenths = points.withColumn("tenth", batch_number(MAX_BATCHES, settings.seed))
+    tenths = _stored_tenths(points, settings)
     first_filled = tenths.agg(F.min("tenth")).first()[0] or 0
     starts = sorted({max(first_filled, MAX_BATCHES - batches) for batches in choices})
-
-    def up_to(steps: Sequence[int]) -> DataFrame:
-        return _per_choice(tenths, "step", steps).where(F.col("tenth") <= F.col("step"))
+    # A pivot of several tenths, even a stand-in, is also a pivot of its own tenth.
+    eligible = draw_pivots(tenths, settings, ["tenth"]).withColumnRenamed("pivot_id", "id")
+    tenth, step = F.col("tenth"), F.col("step")
+
+    def cells(steps: Sequence[int], last_eligible: Column) -> DataFrame:
+        """The points up to each step, in cells whose pivots come from the tenths up to this one."""
+        candidates = _per_choice(eligible, "step", steps).where(tenth <= last_eligible)
+        pivots = draw_pivots(candidates, settings, ["step"])
+        members = _per_choice(tenths, "step", steps).where(tenth <= step)
+        # The nearest of all pivots is also the nearest in every step that has it.
+        stays = F.col("pivot_tenth") <= last_eligible
+        moved = assign_cells(members.where(~stays), pivots, settings.metric, ["step"])
+        return members.where(stays).unionByName(moved.select(*members.columns)).drop("pivot_tenth")
 
     def lists(found: DataFrame, is_start: bool) -> DataFrame:
         entry = F.struct("step", F.lit(is_start).alias("is_start"), "distances")
         return found.select("id", "label", entry.alias("entry"))
 
-    partials = lists(score_in_cells(up_to(starts), settings, by=["step"]), True)
+    cell = ["step", "pivot_id"]
+    partials = lists(knn_self_join(cells(starts, step), settings.search, cell), True)
     if folds := range(min(starts) + 1, MAX_BATCHES):
-        arrivals = up_to(folds).withColumn("is_new", F.col("tenth") == F.col("step"))
-        pivots = draw_pivots(arrivals.where(~F.col("is_new")), settings, ["step"])
-        members = assign_cells(arrivals, pivots, settings.metric, ["step"])
-        found = knn_across(members, "is_new", settings.search, ["step", "pivot_id"])
+        members = cells(folds, step - 1).withColumn("is_new", tenth == step)
+        found = knn_across(members, "is_new", settings.search, cell)
         partials = partials.unionByName(lists(found, False))
 
     def in_run(entry: Column) -> Column:
@@ -158,6 +167,16 @@ def sweep_batch_count(
     return _report(score(runs, settings.metric), "n_batches", choices, settings)
 
 
+def _stored_tenths(points: DataFrame, settings: PivotSettings) -> DataFrame:
+    """The points with their ``tenth``, their cell in the whole table, and its ``pivot_tenth``."""
+    tenths = (
+        batch_number(MAX_BATCHES, settings.seed, id_column).alias(name)
+        for id_column, name in (("id", "tenth"), ("pivot_id", "pivot_tenth"))
+    )
+    members = build_cells(points, settings).select("id", "label", "features", "pivot_id", *tenths)
+    return materialize(members, "tenths")
+
+
 def _per_choice(table: DataFrame, name: str, choices: Sequence) -> DataFrame:
     return table.withColumn(name, F.explode(F.lit(list(choices))))
 
