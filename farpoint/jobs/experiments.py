@@ -18,6 +18,7 @@ from farpoint.jobs.datasets import Dataset
 from farpoint.jobs.results import SavedResult
 from farpoint.operators.evaluation import COUNTS, RATES, quality_metrics
 from farpoint.operators.sampling import sample_fraction, split_weighted
+from farpoint.operators.skew import shuffled
 from farpoint.parallel import side_by_side
 from farpoint.plans.incremental import detect_incremental
 from farpoint.plans.two_phase import detect_two_phase
@@ -37,8 +38,7 @@ _ONLINE_REPORT = pa.schema(
 
 def evaluate_result(points: DataFrame, folder: str) -> DataFrame:
     """One row of counts and rates for the result saved in ``folder``, by the points' labels."""
-    classes = read_classes(points.sparkSession, folder)
-    return quality_metrics(classes.join(points.select("id", "label"), "id"))
+    return _quality(read_classes(points.sparkSession, folder), points)
 
 
 def run_online(
@@ -55,14 +55,14 @@ def run_online(
     be run again, and gives the rows and lines of an uninterrupted run.
     """
     points = split_weighted(dataset.points(spark), batches, settings.seed)
-    saved, labels = SavedResult(spark, folder, settings), points.select("id", "label")
+    saved = SavedResult(spark, folder, settings)
     split = points.agg(F.bit_xor(F.xxhash64("id", "batch_no", F.lit(batches)))).first()[0]
     history, notes = saved.history(), read_notes(spark, folder)
     report = notes.get("report", []) if notes.get("split") == split else []
 
     def evaluate_last() -> None:
         if report:
-            report[-1] |= quality_metrics(history.join(labels, "id")).first().asDict()
+            report[-1] |= _quality(history, points).first().asDict()
 
     def fold_next() -> tuple[DataFrame, float]:
         started = time.perf_counter()
@@ -144,6 +144,10 @@ def online_versus_two_phase(
     return spark.createDataFrame(report.sort_by("batch_no"))
 
 
+def _quality(classes: DataFrame, points: DataFrame) -> DataFrame:
+    return quality_metrics(classes.join(shuffled(points.select("id", "label")), "id"))
+
+
 def _line(quality: DataFrame, seconds: float, **run: object) -> pa.Table:
     """The one report line of a run, computed now because the next run replaces its result."""
     names = (F.lit(value).alias(name) for name, value in run.items())

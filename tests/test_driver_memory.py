@@ -5,7 +5,9 @@ import re
 import pytest
 
 from farpoint.functions.distances import MANHATTAN
+from farpoint.jobs.experiments import evaluate_result
 from farpoint.operators.neighbors import Search, knn_self_join
+from farpoint.sources.csv_files import write_result
 from farpoint.sources.scratch import materialize
 from tests import brute_force
 from tests.frames import points_frame
@@ -35,3 +37,11 @@ def test_lists_from_other_tiles_are_merged_by_shuffle(points, collect, set_limit
     set_limits(tileRows=32)
     rows = collect(knn_self_join(points, Search(5, MANHATTAN)))
     assert {row.id: row.distances for row in rows} == brute_force.neighbor_lists(POINTS, 5)
+
+
+def test_saved_classes_meet_their_labels_by_shuffle(points, collect, tmp_path):
+    labelled = points.selectExpr("STRING(id)", "features", "INT(id % 4 = 0) AS label")
+    folder = str(tmp_path / "result")
+    write_result(labelled.selectExpr("*", "0d AS ia", "'normal' AS classification"), folder)
+    (quality,) = collect(evaluate_result(labelled, folder))
+    assert (quality.tp, quality.tn, quality.fp, quality.fn) == (0, 150, 0, 50)
