@@ -7,6 +7,7 @@ import pytest
 from farpoint.functions.distances import MANHATTAN
 from farpoint.jobs.experiments import evaluate_result
 from farpoint.operators.neighbors import Search, knn_self_join
+from farpoint.plans.comparisons import cell_score_error
 from farpoint.sources.csv_files import write_result
 from farpoint.sources.scratch import materialize
 from tests import brute_force
@@ -45,3 +46,9 @@ def test_saved_classes_meet_their_labels_by_shuffle(points, collect, tmp_path):
     write_result(labelled.selectExpr("*", "0d AS ia", "'normal' AS classification"), folder)
     (quality,) = collect(evaluate_result(labelled, folder))
     assert (quality.tp, quality.tn, quality.fp, quality.fn) == (0, 150, 0, 50)
+
+
+def test_exact_scores_reach_their_cells_by_shuffle(points, collect, set_limits):
+    set_limits(tileRows=32)
+    total = sum(cell.n_points * cell.mean_exact for cell in collect(cell_score_error(points)))
+    assert total == pytest.approx(sum(map(sum, brute_force.neighbor_lists(POINTS, 5).values())))
