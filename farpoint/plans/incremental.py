@@ -18,6 +18,7 @@ from farpoint.operators.moments import Moments
 from farpoint.operators.neighbors import knn_across, knn_join
 from farpoint.operators.projection import without
 from farpoint.operators.scoring import classify_at, score, upsert
+from farpoint.operators.skew import shuffled
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.pivot import draw_pivots, score_in_cells
 from farpoint.settings import PivotSettings
@@ -30,7 +31,7 @@ _DERIVED = (*_FOLD_DETAILS, "ia_before", "ia", "threshold", "classification")
 
 def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
     """The rows of ``batch`` whose id is new; a point sent twice must not be its own neighbour."""
-    return batch.join(history.select("id"), "id", "left_anti")
+    return batch.join(shuffled(history.select("id")), "id", "left_anti")
 
 
 def align_cells(

@@ -8,6 +8,7 @@ from farpoint.functions.distances import MANHATTAN
 from farpoint.jobs.experiments import evaluate_result
 from farpoint.operators.neighbors import Search, knn_self_join
 from farpoint.plans.comparisons import cell_score_error
+from farpoint.plans.incremental import unseen
 from farpoint.sources.csv_files import write_result
 from farpoint.sources.scratch import materialize
 from tests import brute_force
@@ -52,3 +53,8 @@ def test_exact_scores_reach_their_cells_by_shuffle(points, collect, set_limits):
     set_limits(tileRows=32)
     total = sum(cell.n_points * cell.mean_exact for cell in collect(cell_score_error(points)))
     assert total == pytest.approx(sum(map(sum, brute_force.neighbor_lists(POINTS, 5).values())))
+
+
+def test_known_ids_are_left_out_by_shuffle(spark, points, collect):
+    new = collect(unseen(spark.range(190, 203), points))
+    assert sorted(row.id for row in new) == [200, 201, 202]
