@@ -51,6 +51,11 @@ def score_until_close(
     A point with k others within ``close`` stops there, and its score is only an upper bound.
     """
     found = knn_self_join(points, settings.search, include_self=include_self, enough=close)
+    if include_self:
+        # A point may stop before it has met itself, and its bound would be too loose to decide.
+        with_self = F.slice(F.array_prepend("distances", 0.0), 1, settings.k)
+        is_missed = F.get("distances", 0) > 0
+        found = found.withColumn("distances", F.coalesce(F.when(is_missed, with_self), "distances"))
     stopped = F.coalesce((F.col("reach") > 0) & (F.col("reach") <= close), F.lit(False))
     scored = with_reach(score(found, settings.metric), settings)
     return materialize(scored.withColumn("exact", ~stopped), "scores")

@@ -17,6 +17,7 @@ from farpoint.operators.neighbors import knn_self_join
 from farpoint.operators.ranking import in_top_fraction, share_of, top_fraction
 from farpoint.operators.sampling import random_blocks
 from farpoint.operators.scoring import score
+from farpoint.operators.skew import shuffled
 from farpoint.plans.classification import store_and_classify
 from farpoint.plans.pruning import top_share, with_reach
 from farpoint.settings import Settings, TwoPhaseSettings
@@ -85,4 +86,4 @@ def refine_until_stable(
     per_pass = max(1, share_of(local.count(), settings.refine_fraction))
     refined_in = F.ceil(F.col("score_rank") / per_pass).cast("int").alias("refined_in")
     passes = top_fraction(local, 1).select("id", refined_in)
-    return top_share(points, settings.refine_fraction, settings).join(passes, "id")
+    return top_share(points, settings.refine_fraction, settings).join(shuffled(passes), "id")

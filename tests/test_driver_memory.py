@@ -9,6 +9,7 @@ from farpoint.jobs.experiments import evaluate_result
 from farpoint.operators.neighbors import Search, knn_self_join
 from farpoint.plans.comparisons import cell_score_error
 from farpoint.plans.incremental import unseen
+from farpoint.plans.two_phase import refine_until_stable
 from farpoint.sources.csv_files import write_result
 from farpoint.sources.scratch import materialize
 from tests import brute_force
@@ -58,3 +59,9 @@ def test_exact_scores_reach_their_cells_by_shuffle(points, collect, set_limits):
 def test_known_ids_are_left_out_by_shuffle(spark, points, collect):
     new = collect(unseen(spark.range(190, 203), points))
     assert sorted(row.id for row in new) == [200, 201, 202]
+
+
+def test_the_top_share_meets_its_passes_by_shuffle(points, collect):
+    lists = brute_force.neighbor_lists(POINTS, 5, brute_force.euclidean_raw, include_self=True)
+    highest = brute_force.highest(brute_force.scores(lists), 20)
+    assert sorted(row.id for row in collect(refine_until_stable(points))) == sorted(highest)
