@@ -77,7 +77,7 @@ def run_online(
             saved.save(result, split=split, report=report)
         if history is not None:
             release(history)
-        history = saved.history()
+        history = saved.history() if len(report) < batches else saved.read()
     evaluate_last()
     return spark.createDataFrame(pa.Table.from_pylist(report, _ONLINE_REPORT))
 

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farpoint.functions.scores import anomaly_index, smallest
+from farpoint.functions.text import named
+from farpoint.limits import Limits
 from farpoint.operators.cells import assign_cells, cell_assigner, in_cells_of
 from farpoint.operators.membership import key_bytes
 from farpoint.operators.moments import Moments
@@ -27,6 +29,8 @@ from farpoint.sources.scratch import materialize, materialize_measured, row_coun
 _FOLD_DETAILS = ("pivot_id", "pivot_distance", "distances_before")
 # What every fold works out anew, and therefore ignores in the history.
 _DERIVED = (*_FOLD_DETAILS, "ia_before", "ia", "threshold", "classification")
+# A batch is broad if it reaches this share of the cells and can enter this share of the lists.
+_BROAD_CELL_SHARE, _BROAD_LIST_SHARE = 0.8, 0.3
 
 
 def unseen(batch: DataFrame, history: DataFrame) -> DataFrame:
@@ -88,12 +92,8 @@ def fold_in(
     with ``is_new``, their cell, their current ``distances`` and ``ia``, and their
     ``distances_before`` and ``ia_before`` (null if new).
     """
-    old = without(history, *_DERIVED)
-    pivots = draw_pivots(old, settings) if pivots is None else pivots
-    assign = cell_assigner(pivots, settings.metric)
-    arrivals, sizes = materialize_measured(assign(new), "batch", width=F.max(F.size("features")))
-    nearby, rows = in_cells_of(assign(old), arrivals), row_count(history) + sizes["rows"]
-    return meet_cellmates(nearby, arrivals, settings, rows, sizes["width"] or 0)
+    members, arrivals, extent = _place(history, new, settings, pivots)
+    return meet_cellmates(in_cells_of(members, arrivals), arrivals, settings, *extent)
 
 
 def update_result(
@@ -106,18 +106,27 @@ def update_result(
     """``detect_incremental`` for a caller that saves the result itself.
 
     Only the rows that change are stored here. All others are still read from ``history``, and are
-    neither shuffled to make room for the changes nor joined to find the threshold.
+    neither shuffled to make room for the changes nor joined to find the threshold. If the batch
+    reaches nearly all of a large history, though, storing every row is cheaper than merging.
     """
     if history is None or not row_count(history):
         scored = score_in_cells(materialize(batch, "batch"), settings, pivots)
         return _classified(scored.withColumn("is_new", F.lit(True)), settings)
-    folded = fold_in(history, unseen(batch, history), settings, pivots)
+    members, arrivals, extent = _place(history, unseen(batch, history), settings, pivots)
+    old = score(without(history, *_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
+    if keep_untouched and _is_broad(arrivals, history, settings, pivots):
+        whole = meet_cellmates(members, arrivals, settings, *extent)
+        kept = dict.fromkeys(old.columns + without(whole, *_FOLD_DETAILS, "ia_before").columns)
+        stored = materialize(whole.select(*map(named, kept)), "scores")
+        moments = Moments.of(stored.select("ia", F.lit(None).cast("double").alias("ia_before")))
+        return classify_at(stored, moments.threshold(settings.sigmas), settings.anomaly_label)
+
+    folded = meet_cellmates(in_cells_of(members, arrivals), arrivals, settings, *extent)
     if not keep_untouched:
         return _classified(folded, settings)
 
     changed = without(folded.where(has_new_list()), *_FOLD_DETAILS)
     changes, sizes = materialize_measured(changed, "changes", ids=F.sum(key_bytes("id")))
-    old = score(without(history, *_DERIVED), settings.metric).withColumn("is_new", F.lit(False))
     scores = changes.select("ia", "ia_before").unionByName(old.select("ia"), True)
     merged = upsert(old, changes.drop("ia_before"), sizes["ids"] or 0)
     threshold = Moments.of(scores).threshold(settings.sigmas)
@@ -144,5 +153,27 @@ def detect_incremental(
     return materialize(update_result(history, batch, settings, pivots, keep_untouched), "scores")
 
 
+def _place(
+    history: DataFrame, new: DataFrame, settings: PivotSettings, pivots: DataFrame | None
+) -> tuple[DataFrame, DataFrame, tuple[int, int]]:
+    """The old and the stored new points with their cells, and the number and width of them all."""
+    old = without(history, *_DERIVED)
+    pivots = draw_pivots(old, settings) if pivots is None else pivots
+    assign = cell_assigner(pivots, settings.metric)
+    arrivals, sizes = materialize_measured(assign(new), "batch", width=F.max(F.size("features")))
+    return assign(old), arrivals, (row_count(history) + sizes["rows"], sizes["width"] or 0)
+
+
+def _is_broad(
+    arrivals: DataFrame, history: DataFrame, settings: PivotSettings, pivots: DataFrame | None
+) -> bool:
+    """Whether so much of a large history may change that picking out the changes saves nothing."""
+    rows, places = row_count(history), settings.k * row_count(arrivals)
+    if rows <= Limits.of(history).tile_rows or places < _BROAD_LIST_SHARE * rows:
+        return False
+    cells = rows * settings.pivot_fraction if pivots is None else pivots.count()
+    return arrivals.select("pivot_id").distinct().count() >= _BROAD_CELL_SHARE * cells
+
+
 def _classified(scored: DataFrame, settings: PivotSettings) -> DataFrame:
     return store_and_classify(without(scored, *_FOLD_DETAILS, "ia_before"), settings)
