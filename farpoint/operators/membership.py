@@ -1,7 +1,7 @@
 """Pick rows of a large, wide table by a set of keys, without shuffling all the other rows.
 
-Keys within the broadcast limit go to every executor as they are. More of them go as a Bloom filter
-of bounded size, which still settles nearly every row where it lies. ``keys`` has only the key
+A few megabytes of keys go to every executor as they are. More of them go as a Bloom filter of
+bounded size, which still settles nearly every row where it lies. ``keys`` has only the key
 columns, under the names that they have in ``rows``, and may repeat.
 """
 
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farpoint.limits import Limits
 from farpoint.operators.projection import without
+from farpoint.operators.skew import shuffled
 
 # What a key takes in a hash table, beside its own bytes.
 _ENTRY_BYTES = 32
@@ -26,6 +27,8 @@ _BITS_PER_KEY, _KEYS_PER_WORD, _WORDS_PER_BLOCK = 5, 2, 64
 _SPARSE_WORDS, _MOST_KEYS_PER_WORD = 2**17, 8
 # More keys than this are cheaper to send as a filter than as their digests.
 _MAX_DIGESTS = 2**17
+# Likewise for whole keys, of which the driver builds a hash table three times this size.
+_MAX_KEY_BYTES = 2**22
 
 
 def key_bytes(*columns: str) -> Column:
@@ -39,11 +42,11 @@ def without_keys(rows: DataFrame, keys: DataFrame, size: int | None = None) -> D
         size = keys.agg(F.sum(key_bytes(*keys.columns))).first()[0]
     if not size:
         return rows
-    if size <= Limits.of(rows).broadcast_bytes:
+    if size <= min(_MAX_KEY_BYTES, Limits.of(rows).broadcast_bytes):
         return rows.join(F.broadcast(keys), keys.columns, "left_anti").to(rows.schema)
     filtered, may_match = _through_filter(rows, keys, keys.count())
     clear, doubtful = (filtered.where(side).to(rows.schema) for side in (~may_match, may_match))
-    return clear.unionByName(doubtful.join(keys, keys.columns, "left_anti"))
+    return clear.unionByName(doubtful.join(shuffled(keys), keys.columns, "left_anti"))
 
 
 def likely_matches(

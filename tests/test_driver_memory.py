@@ -6,6 +6,7 @@ import pytest
 
 from farpoint.functions.distances import MANHATTAN
 from farpoint.jobs.experiments import evaluate_result
+from farpoint.operators.membership import without_keys
 from farpoint.operators.neighbors import Search, knn_self_join
 from farpoint.plans.comparisons import cell_score_error
 from farpoint.plans.incremental import unseen
@@ -65,3 +66,8 @@ def test_the_top_share_meets_its_passes_by_shuffle(points, collect):
     lists = brute_force.neighbor_lists(POINTS, 5, brute_force.euclidean_raw, include_self=True)
     highest = brute_force.highest(brute_force.scores(lists), 20)
     assert sorted(row.id for row in collect(refine_until_stable(points))) == sorted(highest)
+
+
+def test_many_replaced_rows_are_left_out_by_filter_and_shuffle(spark, collect):
+    kept = without_keys(spark.range(400_000), spark.range(0, 400_000, 2))
+    assert collect(kept.selectExpr("count(*)", "count_if(id % 2 = 1)")) == [(200_000, 200_000)]
