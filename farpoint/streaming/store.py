@@ -47,6 +47,7 @@ class ScoreStore:
     ) -> None:
         self.spark, self.folder, self.max_layers = spark, folder, max(1, max_layers)
         self._log = CommitLog(spark, f"{folder}/log")
+        self._last_merge: tuple[list[dict], DataFrame] | None = None
         if records := self._log.records():
             self.schema = StructType.fromJson(records[0]["schema"])
         elif columns is None:
@@ -157,9 +158,14 @@ class ScoreStore:
         return read_parts(self.spark, paths, self.schema)
 
     def _merged(self, layers: list[dict]) -> DataFrame:
+        """Layers never change, so readers of the same ones share one filter of the hidden keys."""
+        if (last := self._last_merge) and last[0] == layers:
+            return last[1]
         hiding = self._read([layer for layer in layers if layer["hides"]])
         hidden = hiding.select("id", F.col("replaces").alias("step")).dropna()
-        return without_keys(self._read(layers), hidden, sum(layer["hides"] for layer in layers))
+        rows = without_keys(self._read(layers), hidden, sum(layer["hides"] for layer in layers))
+        self._last_merge = layers, rows
+        return rows
 
 
 def _first_outweighed(layers: list[dict]) -> int:

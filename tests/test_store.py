@@ -9,6 +9,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farpoint.operators import membership
 from farpoint.operators.membership import likely_matches, without_keys
 from farpoint.operators.moments import Moments
 from farpoint.settings import Settings
@@ -104,3 +105,24 @@ def test_a_torn_record_is_no_commit_and_a_second_writer_is_refused(spark, tmp_pa
     with pytest.raises(Py4JJavaError, match="already exists"):
         second.append({"number": 3})
     assert second.records() == [{"number": 0}, {"number": 2}]
+
+
+def test_readers_of_one_step_share_its_filter_of_hidden_rows(
+    spark, tmp_path, set_limits, monkeypatch
+):
+    store = new_store(spark, tmp_path)
+    put(store, 0, {"a": 1.0, "b": 2.0})
+    put(store, 1, {"a": 3.0})
+    filters, through_filter = [], membership._through_filter
+
+    def recording(rows, keys, count):
+        filters.append(count)
+        return through_filter(rows, keys, count)
+
+    monkeypatch.setattr(membership, "_through_filter", recording)
+    set_limits(broadcastBytes=0)
+    assert by_id(store.result(), "ia") == by_id(store.rows(), "ia") == {"a": 3, "b": 2}
+    put(store, 2, {"b": 4.0})
+    assert by_id(store.result(), "ia") == by_id(store.rows(), "ia") == {"a": 3, "b": 4}
+    assert filters == [1, 2]
+    assert by_id(store.rows(1), "ia") == {"a": 3, "b": 2}
