@@ -72,7 +72,8 @@ class Tagger:
         for start, length in zip(tagged[begins], np.diff(begins, append=len(tagged)).tolist()):
             row = firsts.searchsorted(start, "right") - 1
             at = int(start - firsts[row])
-            found[row].append(Span(KINDS[labels[start] // 2], at, at + length))
+            first = _word_start(texts[row], at, found[row][-1].end if found[row] else 0)
+            found[row].append(Span(KINDS[labels[start] // 2], first, at + length))
         return found
 
     def _scores(self, symbols: np.ndarray) -> np.ndarray:
@@ -93,6 +94,13 @@ class Tagger:
         return np.concatenate(parts, axis=2)
 
 
+def _word_start(text: str, at: int, earliest: int) -> int:
+    """A span that begins inside a word takes its first letters too, or they would stay unmasked."""
+    while at > earliest and (pair := text[at - 1 : at + 1]).isascii() and pair.isalpha():
+        at -= 1
+    return at
+
+
 def train_tagger(
     examples: Sequence[Example], units: int = 16, steps: int = 1_200, seed: int = 0
 ) -> Tagger:
